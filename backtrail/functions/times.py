@@ -32,6 +32,11 @@ def datetime_to_tick(time: Column, epoch: datetime = EPOCH, tick_seconds: int =
     return F.floor(seconds_between(moment(epoch), time) / tick_seconds).cast("long")
 
 
+def epoch_micros(time: Column) -> Column:
+    """A timestamp as an integer that sorts like it."""
+    return (seconds_between(moment(EPOCH), time) * 1_000_000).cast("long")
+
+
 def tick_day(tick: Column) -> Column:
     """The date of a tick that counts seconds since 1970."""
     return F.date_from_unix_date(F.floor(tick / DAY_SECONDS).cast("int"))
@@ -47,6 +52,6 @@ def retention_cutoff(end: Column, now: Column, min_age_days: int = MIN_RETENTION
     return F.when(F.datediff(now, end) > min_age_days, end).otherwise(oldest_protected)
 
 
-def cutoff_tick(now: datetime, end: datetime | None = None) -> Column:
-    """The tick of the guarded cutoff, as a constant that reaches the scan."""
-    return datetime_to_tick(retention_cutoff(moment(end), moment(now)))
+def guarded_cutoff(now: datetime, end: datetime | None = None) -> Column:
+    """The `retention_cutoff` of one call, as a constant that reaches the scan."""
+    return retention_cutoff(moment(end), moment(now))

@@ -25,6 +25,7 @@ BACKUP_COLUMNS = (
     "backup_finish_date",
     "backup_size",
 )
+CHAIN_INPUT_COLUMNS = ("db", *BACKUP_COLUMNS, "is_copy_only", "backup_start_date")
 
 
 def packed_backup() -> Column:

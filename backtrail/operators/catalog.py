@@ -1,6 +1,6 @@
 """The backup catalog, and which of its backups and files a restore can use."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -15,8 +15,11 @@ from backtrail.functions.labels import (
     type_letter,
 )
 from backtrail.functions.names import fold
+from backtrail.scaling.joins import lookup
 from backtrail.sources.tables import conform, read_table
 
+Databases = Sequence[str] | DataFrame | None
+
 FILE_KEY = ("backup_set_id", "family_sequence_number", "mirror")
 
 
@@ -32,10 +35,12 @@ def scan_media_families(source: DataFrame) -> DataFrame:
     return conform(source, "backup_media")
 
 
-def filter_database(backups: DataFrame, databases: Sequence[str] | None) -> DataFrame:
-    """Keep the named databases, however they are spelled; None keeps all."""
+def filter_database(backups: DataFrame, databases: Databases) -> DataFrame:
+    """Keep the databases named in any spelling, or listed in a frame of `db`; None keeps all."""
     if databases is None:
         return backups
+    if isinstance(databases, DataFrame):
+        return lookup(backups, databases, ["db"], "left_semi", salt_by=["backup_set_id"])
     if isinstance(databases, str):
         databases = [databases]
     return backups.where(F.col("db").isin([fold(F.lit(name)) for name in databases]))
@@ -60,11 +65,25 @@ def join_backup_media(
     backups: DataFrame, media: DataFrame, how: str = "inner", also: Column | None = None
 ) -> DataFrame:
     """Match each backup with the stripes of its media set that lie in its family range."""
-    stripes = media.withColumnRenamed("media_set_id", "_media_set_id")
-    match = (F.col("media_set_id") == F.col("_media_set_id")) & F.col(
-        "family_sequence_number"
-    ).between(F.col("first_family_number"), F.col("last_family_number"))
-    return backups.join(stripes, match if also is None else match & also, how).drop("_media_set_id")
+    match = _is_stripe_of(F.col) if also is None else _is_stripe_of(F.col) & also
+    return backups.join(_stripes(media), match, how).drop("_stripe_set_id")
+
+
+def has_file(media: DataFrame) -> Column:
+    """Whether `join_backup_media` would find a stripe for the backup in the current row."""
+    return _stripes(media).where(_is_stripe_of(lambda name: F.col(name).outer())).exists()
+
+
+def _stripes(media: DataFrame) -> DataFrame:
+    """Media with their own name for the set. The alias hides the old one from a subquery."""
+    return media.withColumnRenamed("media_set_id", "_stripe_set_id").alias("stripes")
+
+
+def _is_stripe_of(backup: Callable[[str], Column]) -> Column:
+    in_range = F.col("family_sequence_number").between(
+        backup("first_family_number"), backup("last_family_number")
+    )
+    return (F.col("_stripe_set_id") == backup("media_set_id")) & in_range
 
 
 def file_labels() -> list[Column]:
@@ -83,10 +102,14 @@ def list_files(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Catalog:
-    """Backup history, as `scan_backup_sets` gives it, together with its media."""
+    """Backup history, as `scan_backup_sets` gives it, together with its media.
+
+    `all_usable` says that every backup is already known to be usable, which saves a join.
+    """
 
     backups: DataFrame
     media: DataFrame
+    all_usable: bool = False
 
     @classmethod
     def of(cls, backup_sets: DataFrame, backup_media: DataFrame) -> "Catalog":
@@ -101,8 +124,8 @@ class Catalog:
             read_table(spark, data_dir, "backup_media"),
         )
 
-    def only(self, databases: Sequence[str] | None) -> "Catalog":
-        """The catalog of the named databases; None keeps all."""
+    def only(self, databases: Databases) -> "Catalog":
+        """The catalog of some databases; see `filter_database`."""
         return replace(self, backups=filter_database(self.backups, databases))
 
     @cached_property
@@ -121,9 +144,22 @@ class Catalog:
         """The media rows that name a real file or device."""
         return filter_null_device(self.media)
 
+    @cached_property
+    def flagged(self) -> DataFrame:
+        """Every backup, with whether it is `usable`."""
+        regular = (
+            F.col("db").isNotNull()
+            & ~F.col("is_copy_only")
+            & F.col("backup_type").isin(*CHAIN_TYPES)
+        )
+        usable = F.coalesce(regular, F.lit(False)) & has_file(self.kept_media)
+        return self.backups.withColumn("usable", usable)
+
     def usable(self, *letters: str) -> DataFrame:
         """The regular backups that have a file, each once; optionally of some types only."""
         backups = filter_backup_type(self.regular, *letters) if letters else self.regular
+        if self.all_usable:
+            return backups
         return join_backup_media(backups, self.kept_media, "left_semi")
 
     def discarded(self, *letters: str) -> DataFrame:

@@ -30,16 +30,22 @@ def restore_order(files: DataFrame, by: Sequence[str] = ("db",)) -> DataFrame:
     return running(files, [*by, "family_sequence_number"], ["bak_id"], restore_order=rows_so_far())
 
 
+def chain_files(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
+    """The files of every database's chain, with all that is known about them."""
+    return catalog.files(current_chains(catalog, max_full_date).backups)
+
+
 def planned_files(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
-    """The files of every database's chain with `bak_id` and all that is known about them."""
-    return chain_sequence(catalog.files(current_chains(catalog, max_full_date).backups))
+    """`chain_files` with their `bak_id`."""
+    return chain_sequence(chain_files(catalog, max_full_date))
 
 
-def as_plan(files: DataFrame, by: Sequence[str] = ("db",)) -> DataFrame:
-    """Numbered files as a plan."""
+def as_plan(files: DataFrame, by: Sequence[str] = ("db",), also: Sequence[str] = ()) -> DataFrame:
+    """Numbered files as a plan, optionally keeping more of their columns."""
     ordered = restore_order(files, by)
     numbers = [F.col(name).cast("int") for name in ("bak_id", "restore_order")]
-    return no_larger_than(ordered, ordered.select(*by, *numbers, "backup_set_id", *file_labels()))
+    plan = ordered.select(*by, *numbers, "backup_set_id", *file_labels(), *also)
+    return no_larger_than(ordered, plan)
 
 
 def restore_plan(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
@@ -47,6 +53,11 @@ def restore_plan(catalog: Catalog, max_full_date: date | None = None) -> DataFra
     return as_plan(planned_files(catalog, max_full_date))
 
 
+def sort_plan(plan: DataFrame, by: str = "bak_id") -> DataFrame:
+    """A plan in reading order: by `bak_id`, or by `restore_order` as scripts have it."""
+    return plan.orderBy("db", by, "bak_id")
+
+
 def project_chain_columns(files: DataFrame) -> DataFrame:
     """The evidence behind each numbered file. Only the full keeps its `checkpoint_lsn`."""
     return files.select(

@@ -1,0 +1 @@
+SELECT db, full_set_id, diff_set_id FROM ($restore_base_backups)

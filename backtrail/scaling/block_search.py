@@ -29,6 +29,7 @@ def search_block(links: pa.Table, by: Sequence[str]) -> Iterator[pa.RecordBatch]
                 "cost": cost,
                 "hops": hops,
                 "clock": clock,
+                "via": links["source"].take(last_link),
                 "ends_at_portal": links["ends_at_portal"].take(last_link),
             }
         ).to_batches()

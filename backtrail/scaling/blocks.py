@@ -23,6 +23,15 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if rows <= task_rows(frame.sparkSession) else frame
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to facts about their groups. As in grouping, a null key equals a null key."""
+    renamed = {name: f"_group_{name}" for name in by}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def oversized_groups(frame: DataFrame, by: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than a task should hold, with the `PIECES` each needs, or None.
 
@@ -33,7 +42,6 @@ def oversized_groups(frame: DataFrame, by: Sequence[str]) -> DataFrame | None:
     groups, found = measure(
         frame.select(*by)
         .sample(fraction=expected / limit, seed=0)
-        .dropna()
         .groupBy(*by)
         .agg(F.ceil(F.count("*") / expected).alias(PIECES))
         .where(F.col(PIECES) > 1)
@@ -53,8 +61,8 @@ def split_oversized(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Dat
         return frame, None
     keys = broadcast_if_small(groups)
     return (
-        no_larger_than(frame, frame.join(keys, list(by), "left_anti")),
-        no_larger_than(frame, frame.join(keys, list(by), "left_semi")),
+        no_larger_than(frame, join_groups(frame, keys, by, "left_anti")),
+        no_larger_than(frame, join_groups(frame, keys, by, "left_semi")),
     )
 
 

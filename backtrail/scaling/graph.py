@@ -52,7 +52,7 @@ def best_routes(graph: Graph, starts: DataFrame) -> DataFrame:
 
     `starts` has `start`, some or all of the `by` columns, and optionally a `deadline`: a route
     whose clock has reached it need not be extended. The result has the `by` columns, `start`,
-    `node`, `cost`, `hops` and `clock`.
+    `node`, `cost`, `hops`, `clock` and `via`, the node before the last.
     """
     by = list(graph.by)
     links = graph.links.select(
@@ -106,7 +106,7 @@ def components(graph: Graph) -> DataFrame:
 
 
 def _routes(links: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
-    """`best_routes` on normalised links. A route has the same columns as a link."""
+    """`best_routes` on normalised links. A route can itself serve as a link."""
     start_keys = [name for name in starts.columns if name != "deadline"]
     starts, _ = measure(starts)
     ordinary, oversized = split_oversized(links, by)
@@ -129,9 +129,10 @@ def _routes(links: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
     )
     solve = _routes if 2 * shortcut_count <= link_count else _relax
     onward = _extend(first_legs, solve(shortcuts, gates, by), by)
-    arrivals = lookup(_keep_best(first_legs.drop("deadline").unionByName(onward), by), starts, start_keys)
+    arrivals = _keep_best(first_legs.drop("deadline").unionByName(onward), by)
+    stitched = _extend(lookup(arrivals, starts, start_keys), local, by)
     direct = lookup(local.drop("ends_at_portal"), starts, start_keys, "left_semi")
-    return routes.unionByName(_keep_best(direct.unionByName(_extend(arrivals, local, by)), by))
+    return routes.unionByName(_keep_best(direct.unionByName(stitched), by))
 
 
 def _relax(links: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
@@ -150,10 +151,10 @@ def _search(blocks: DataFrame, by: list[str]) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return search_block(pa.Table.from_batches(batches), by)
 
-    route_columns = [*by, "source", "target", *_MEASURES, "ends_at_portal"]
-    schema = blocks.select(*route_columns).schema.toNullable()
-    grouped = blocks.select(*route_columns, "deadline", BLOCK).groupBy(BLOCK)
-    return grouped.applyInArrow(search, schema)
+    link_columns = [*by, "source", "target", *_MEASURES]
+    routes = blocks.select(*link_columns, F.col("source").alias("via"), "ends_at_portal")
+    grouped = blocks.select(*link_columns, "ends_at_portal", "deadline", BLOCK).groupBy(BLOCK)
+    return grouped.applyInArrow(search, routes.schema.toNullable())
 
 
 def _extend(routes: DataFrame, legs: DataFrame, by: list[str]) -> DataFrame:
@@ -171,13 +172,14 @@ def _extend(routes: DataFrame, legs: DataFrame, by: list[str]) -> DataFrame:
             (F.col("so_far.cost") + F.col("cost")).alias("cost"),
             (F.col("so_far.hops") + F.col("hops")).alias("hops"),
             F.greatest("so_far.clock", "clock").alias("clock"),
+            "via",
         )
     )
 
 
 def _keep_best(routes: DataFrame, by: list[str]) -> DataFrame:
     keys = [*by, "source", "target"]
-    best = F.min(F.struct(*_MEASURES)).alias("best")
+    best = F.min(F.struct(*_MEASURES, "via")).alias("best")
     return routes.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
@@ -238,7 +240,10 @@ def _node_labels(labelled: DataFrame, by: list[str]) -> DataFrame:
 
 def _merge_neighbours(links: DataFrame, by: list[str], seed: int) -> DataFrame:
     """Randomised contraction: each node joins whichever of it and its neighbours hashes lowest."""
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("source", "target")]
+    ends = [
+        F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node"))
+        for end in ("source", "target")
+    ]
     return stage(
         _node_labels(links.withColumn("component", F.least(*ends)), by)
         .groupBy(*by, "node")

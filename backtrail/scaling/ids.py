@@ -6,7 +6,7 @@ sparse they are. Counting rows per block is a map-side aggregation.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backtrail.scaling.blocks import BLOCK, broadcast_if_small
@@ -22,7 +22,7 @@ def id_blocks(rows: DataFrame, id_col: str) -> DataFrame:
 
 def ids_at_ranks(rows: DataFrame, id_col: str, ranks: Iterable[int]) -> dict[int, int]:
     """The id at each of a few ranks, from 1. Ranks beyond the table are left out."""
-    wanted = _integers(sorted(set(ranks)))
+    wanted = integer_array(sorted(set(ranks)))
     ids = id_blocks(rows.select(F.col(id_col).alias("id")), "id")
     sizes = ids.groupBy(BLOCK).agg(
         F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high")
@@ -46,6 +46,22 @@ def ids_at_ranks(rows: DataFrame, id_col: str, ranks: Iterable[int]) -> dict[int
     return dict(found.collect())
 
 
+def ranks_of_ids(rows: DataFrame, id_col: str, ids: Iterable[int]) -> DataFrame:
+    """For each of a few ids of the table: `id`, its `rank` from 1, and the table's `lowest_id`."""
+    bands = (
+        with_ceiling(rows, id_col, ids)
+        .where(F.col("ceiling").isNotNull())
+        .groupBy(F.col("ceiling").alias("id"))
+        .agg(F.count("*").alias("rows"), F.min(id_col).alias("lowest_id"))
+    )
+    so_far = Window.orderBy("id")
+    return bands.select(
+        "id",
+        F.sum("rows").over(so_far).alias("rank"),
+        F.min("lowest_id").over(so_far).alias("lowest_id"),
+    )
+
+
 def with_ceiling(rows: DataFrame, column: str, limits: Iterable[int]) -> DataFrame:
     """Add `ceiling`, the least of the limits that the column does not exceed, or null.
 
@@ -53,7 +69,7 @@ def with_ceiling(rows: DataFrame, column: str, limits: Iterable[int]) -> DataFra
     unrolled into projections, so it stays in generated code.
     """
     limits = sorted(set(limits))
-    ladder, below = _integers(limits), F.col("_below")
+    ladder, below = integer_array(limits), F.col("_below")
     rows = rows.withColumn("_below", F.when(F.col(column).isNotNull(), 0))
     for bit in reversed(range(len(limits).bit_length())):
         exceeds = F.col(column) > F.get(ladder, below + (2**bit - 1))
@@ -61,5 +77,6 @@ def with_ceiling(rows: DataFrame, column: str, limits: Iterable[int]) -> DataFra
     return rows.withColumn("ceiling", F.get(ladder, below)).drop("_below")
 
 
-def _integers(values: list[int]):
+def integer_array(values: list[int]) -> Column:
+    """A list of integers as one literal, however long it is."""
     return F.from_json(F.lit(str(values)), "array<bigint>")

@@ -5,19 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.scaling.blocks import PIECES, broadcast_if_small, oversized_groups
+from backtrail.scaling.blocks import PIECES, broadcast_if_small, join_groups, oversized_groups
 from backtrail.settings import task_rows
 from backtrail.sources.scratch import measure
 
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Join `rows` to `table` without sending any key of `rows` to a single task.
 
     A table measured to be small is broadcast. Otherwise the hot keys of `rows` are salted and
     only their partners are copied. Adaptive skew handling is not enough here, since it skips
     joins that share their shuffle with an aggregation.
+
+    The salt is a hash of `salt_by`, by default the whole row, so a retried task repeats it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of its table: {how}")
@@ -30,9 +38,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
         return rows.join(table, on, how)
     hot = broadcast_if_small(hot)
     pieces = F.coalesce(PIECES, F.lit(1))
-    salted = rows.join(hot, on, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), pieces).alias(_SALT)
-    )
+    salt = F.pmod(F.xxhash64(*(salt_by or rows.columns)), pieces)
+    salted = join_groups(rows, hot, on, "left").select(*rows.columns, salt.alias(_SALT))
     copied = table.join(hot, on, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias(_SALT)
     )

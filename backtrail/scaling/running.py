@@ -16,6 +16,7 @@ from backtrail.scaling.blocks import (
     BLOCK,
     POSITION,
     broadcast_if_small,
+    join_groups,
     ordered_blocks,
     split_oversized,
 )
@@ -65,30 +66,35 @@ def running_in_blocks(
 ) -> DataFrame:
     """`running` for rows that already have a `BLOCK` of bounded size that rises with the order."""
     keys = [*by, BLOCK]
-    block_totals = blocks.groupBy(*keys).agg(
+    block_totals = blocks.groupBy(*by, F.col(BLOCK).alias("_turn")).agg(
         *(total.aggregate(total.value).alias(name) for name, total in totals.items())
     )
     earlier = {
         f"_earlier_{name}": replace(total, value=name, inclusive=False)
         for name, total in totals.items()
     }
-    carried = broadcast_if_small(running(block_totals, by, [BLOCK], **earlier)).drop(*totals)
+    carried = broadcast_if_small(running(block_totals, by, ["_turn"], **earlier)).select(
+        *by, F.col("_turn").alias(BLOCK), *earlier
+    )
     merged = {
         name: total.merge(F.col(f"_earlier_{name}"), F.col(name)) for name, total in totals.items()
     }
     scanned = _scan(blocks, keys, order, totals)
-    return scanned.join(carried, keys).withColumns(merged).drop(BLOCK, *earlier)
+    return join_groups(scanned, carried, keys).withColumns(merged).drop(BLOCK, *earlier)
 
 
 def best_as_of(
     probes: DataFrame, history: DataFrame, by: Sequence[str], at: str, value: str
 ) -> DataFrame:
-    """An as-of join: give each probe the greatest `value` in `history` at or before its `at`."""
-    events = probes.withColumn("_is_probe", F.lit(True)).unionByName(
-        history.select(*by, at, F.col(value).alias("_offer"), F.lit(False).alias("_is_probe")).where(
-            F.col(at).isNotNull()
-        ),
-        allowMissingColumns=True,
+    """An as-of join: give each probe the greatest `value` in `history` at or before its `at`.
+
+    As in any join, null keys match nothing.
+    """
+    offers = history.dropna(subset=[*by, at]).select(
+        *by, at, F.col(value).alias("_offer"), F.lit(False).alias("_is_probe")
+    )
+    events = offers.unionByName(
+        probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
     )
     scanned = running(events, by, [at, "_is_probe"], **{value: max_so_far("_offer")})
     return scanned.where("_is_probe").select(*probes.columns, value)

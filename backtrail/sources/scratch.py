@@ -35,9 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, now, and return it as read back."""
-    spark = frame.sparkSession
+def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once, now, and return it as read back by its own or another session."""
+    spark = spark or frame.sparkSession
     name = f"backtrail-stage-{uuid.uuid4().hex}"
     if (scope := _staged_in_scope.get()) is not None:
         scope.append(name)

@@ -8,6 +8,7 @@ tables committed together are always seen together. A store takes one writer at
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -16,98 +17,67 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from backtrail.scaling.joins import lookup
-from backtrail.settings import table_buckets
 from backtrail.sources.folders import Folder
-from backtrail.sources.scratch import measure, shared_folder
+from backtrail.sources.scratch import scratch_scope, shared_folder
+
+log = logging.getLogger(__name__)
 
 _COMMITS = "_commits"
 _PART = "part"
 
 
-class Store:
-    """The last commit of an output folder, and the way to add the next one."""
+class Snapshot:
+    """The tables and the state of a store at one commit.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A table can be kept in parts, one for each value of an expression that yields short plain
+    text, such as a date. Parts can be read, replaced and dropped without touching the others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: Folder, manifest: dict[str, Any]):
         self.spark = spark
-        self.folder = Folder(spark, path)
-        commits = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
-        self._manifest = {"version": 0, "state": {}, "tables": {}}
-        if commits:
-            self._manifest = json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}"))
-        self._last_used_in: dict[str, int] = {}
+        self.folder = folder
+        self.manifest = manifest
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        return self._manifest["version"]
+        return self.manifest["version"]
 
     @property
     def state(self) -> dict[str, Any]:
         """The small values committed with the tables, such as counts and progress marks."""
-        return self._manifest["state"]
-
-    def __contains__(self, table: str) -> bool:
-        return table in self._manifest["tables"]
-
-    def parts(self, table: str) -> dict[str, list[str]]:
-        """The full paths of a table's folders, by the part of the table that they hold."""
-        parts = self._manifest["tables"][table]["parts"] if table in self else {}
-        return {part: [self.folder.child(name) for name in names] for part, names in parts.items()}
+        return self.manifest["state"]
 
-    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """A table, or only some of its parts."""
-        entry = self._manifest["tables"][table]
-        stored = self.parts(table)
-        paths = [path for part in (stored if parts is None else parts) for path in stored.get(part, [])]
-        return self.spark.read.load(paths, format=entry["format"], schema=entry["schema"])
-
-    @contextmanager
-    def commit(self, **state: Any) -> Iterator["Commit"]:
-        """Gather writes; they and the state become visible together if the block succeeds."""
-        manifest = copy.deepcopy(self._manifest)
-        manifest["version"] += 1
-        manifest["state"].update(state)
-        commit = Commit(self, manifest["tables"], manifest["state"])
-        yield commit
-        self.folder.create_text(f"{_COMMITS}/{manifest['version']:012d}.json", json.dumps(manifest))
-        self._manifest = manifest
-        own = {*self._last_used_in, *commit.folders_written}
-        self._last_used_in.update(dict.fromkeys(own & self._folders_in_use(), self.version))
-
-    def publish(self, table: str, rows: DataFrame, **state: Any) -> DataFrame:
-        """Commit one table and return it as read back."""
-        with self.commit(**state) as commit:
-            commit.put(table, rows)
-        return self.read(table)
+    @property
+    def _tables(self) -> dict[str, dict]:
+        return self.manifest["tables"]
 
-    def remove_superseded(self, spare_commits: int = 0) -> None:
-        """Delete folders that this object wrote and the last commit no longer uses.
+    def __contains__(self, table: str) -> bool:
+        return table in self._tables
 
-        Those of `spare_commits` earlier commits stay, for readers that are still on them.
-        """
-        for name, version in list(self._last_used_in.items()):
-            if version < self.version - spare_commits:
-                self.folder.remove(name)
-                del self._last_used_in[name]
+    def parts(self, table: str) -> list[str]:
+        """The parts that a table has."""
+        return sorted(self._tables[table]["parts"])
 
-    def _folders_in_use(self) -> set[str]:
-        tables = self._manifest["tables"].values()
-        return {name for entry in tables for names in entry["parts"].values() for name in names}
+    def paths(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold a table, or some of its parts."""
+        stored = self._tables[table]["parts"]
+        wanted = stored if parts is None else parts
+        return [self.folder.child(name) for part in wanted for name in stored.get(part, [])]
 
+    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """A table, or some of its parts."""
+        entry = self._tables[table]
+        return self.spark.read.load(self.paths(table, parts), entry["format"], entry["schema"])
 
-class Commit:
-    """The writes of one commit.
 
-    A table can be kept in parts, one folder for each value of an expression that yields short
-    plain text, such as a date. Parts can then be replaced or dropped without touching the rest.
-    """
+class Commit(Snapshot):
+    """The next snapshot of a store while it is being written."""
 
-    def __init__(self, store: Store, tables: dict[str, dict], state: dict[str, Any]):
-        self.state = state
+    def __init__(self, previous: Snapshot):
+        super().__init__(previous.spark, previous.folder, copy.deepcopy(previous.manifest))
+        self.manifest["version"] += 1
         self.folders_written: list[str] = []
-        self._store = store
-        self._tables = tables
 
     def put(self, table: str, rows: DataFrame, part: Column | None = None) -> int:
         """Replace a table. Returns the number of rows written."""
@@ -117,26 +87,26 @@ class Commit:
     def put_text(self, name: str, lines: DataFrame) -> None:
         """Replace a folder of text. Read in name order, its files keep the order of `lines`."""
         folder = self._new_folder(name)
-        lines.write.text(self._store.folder.child(folder))
+        lines.write.text(self.folder.child(folder))
         self._tables[name] = {"format": "text", "schema": "value string", "parts": {}}
         self._register(name, "", folder)
 
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> int:
         """Add rows to a table, creating it if need be. Returns the number of rows written."""
-        self._tables.setdefault(
-            table, {"format": "parquet", "schema": rows.schema.toNullable().toDDL(), "parts": {}}
-        )
+        if table not in self:
+            schema = rows.schema.toNullable().toDDL()
+            self._tables[table] = {"format": "parquet", "schema": schema, "parts": {}}
         folder = self._new_folder(table)
         if part is not None:
             rows = rows.withColumn(_PART, part.cast("string")).hint("rebalance", _PART)
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(
-            self._store.folder.child(folder), partitionBy=None if part is None else _PART
+            self.folder.child(folder), partitionBy=None if part is None else _PART
         )
         if part is None:
             self._register(table, "", folder)
         else:
-            for name in self._store.folder.names(folder):
+            for name in self.folder.names(folder):
                 if name.startswith(f"{_PART}="):
                     self._register(table, name.removeprefix(f"{_PART}="), f"{folder}/{name}")
         return written.get["rows"]
@@ -146,38 +116,71 @@ class Commit:
         for part in parts:
             self._tables[table]["parts"].pop(part, None)
 
-    def upsert(self, table: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Replace the stored rows that match `keys` by `rows`, which must all match `keys`.
-
-        The table is kept in hash buckets of the key columns, and only those hit are rewritten.
-        """
-        if table in self._store:
-            buckets = self._tables[table]["buckets"]
-        else:
-            buckets = table_buckets(rows.sparkSession)
-        bucket = F.pmod(F.xxhash64(*keys.columns), F.lit(buckets)).cast("string")
-        if table in self._store:
-            keys, _ = measure(keys.select(F.struct(*keys.columns).alias("_key"), bucket.alias(_PART)))
-            hit = [row[_PART] for row in keys.select(_PART).distinct().collect()]
-            key = F.struct(*keys.schema["_key"].dataType.names)
-            stored = self._store.read(table, hit).withColumn("_key", key)
-            rows = rows.unionByName(lookup(stored, keys, ["_key"], "left_anti").drop("_key"))
-            self.drop_parts(table, hit)
-        self.append(table, rows, bucket)
-        self._tables[table]["buckets"] = buckets
-
     def _new_folder(self, table: str) -> str:
-        return f"{table}/v{self._store.version + 1}-{uuid.uuid4().hex[:12]}"
+        return f"{table}/v{self.version}-{uuid.uuid4().hex[:12]}"
 
     def _register(self, table: str, part: str, folder: str) -> None:
         self._tables[table]["parts"].setdefault(part, []).append(folder)
         self.folders_written.append(folder)
 
 
-def open_output(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
-    """The store that a job writes to. Refuses one inside the job's input."""
+class Store(Snapshot):
+    """The last commit of an output folder, and the way to add the next one."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        folder = Folder(spark, path)
+        manifest = {"version": 0, "state": {}, "tables": {}}
+        if commits := [name for name in folder.names(_COMMITS) if name.endswith(".json")]:
+            manifest = json.loads(folder.read_text(f"{_COMMITS}/{commits[-1]}"))
+        super().__init__(spark, folder, manifest)
+        self._own_folders: dict[str, int] = {}
+
+    @contextmanager
+    def commit(self, **state: Any) -> Iterator[Commit]:
+        """Gather writes; they and the state become visible together if the block succeeds."""
+        commit = Commit(self)
+        commit.state.update(state)
+        yield commit
+        name = f"{_COMMITS}/{commit.version:012d}.json"
+        self.folder.create_text(name, json.dumps(commit.manifest))
+        self.manifest = commit.manifest
+        log.info("committed version %d of %s: %s", self.version, self.folder.path, self.state)
+
+        parts = (names for entry in self._tables.values() for names in entry["parts"].values())
+        in_use = {name for names in parts for name in names}
+        own = in_use & {*self._own_folders, *commit.folders_written}
+        self._own_folders.update(dict.fromkeys(own, self.version))
+
+    def publish(self, table: str, rows: DataFrame, **state: Any) -> DataFrame:
+        """Commit one table and return it as read back."""
+        with self.commit(**state) as commit:
+            commit.put(table, rows)
+        return self.read(table)
+
+    def reopened(self) -> "Store":
+        """The store as a restarted job finds it, with nothing kept in memory."""
+        return Store(self.spark, self.folder.path)
+
+    def remove_superseded(self, spare_commits: int = 0) -> None:
+        """Delete the folders that this object wrote and the last commit no longer uses.
+
+        Those of `spare_commits` earlier commits stay, for readers that are still on them.
+        """
+        for name, last_used_in in list(self._own_folders.items()):
+            if last_used_in < self.version - spare_commits:
+                self.folder.remove(name)
+                del self._own_folders[name]
+
+
+@contextmanager
+def job_output(spark: SparkSession, data_dir: str, out_dir: str | None) -> Iterator[Store]:
+    """The store that a job writes to; whatever the job stages meanwhile is removed afterwards.
+
+    Refuses a store inside the job's input.
+    """
     if out_dir is None:
         out_dir = f"{shared_folder(spark)}/backtrail-output-{uuid.uuid4().hex}"
     elif Folder(spark, data_dir).contains(Folder(spark, out_dir)):
         raise ValueError(f"the target {out_dir} lies inside the input {data_dir}")
-    return Store(spark, out_dir)
+    with scratch_scope(spark):
+        yield Store(spark, out_dir)

@@ -1,7 +1,14 @@
 """Reading the input tables against their declared schemas."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from backtrail.sources.schemas import LSN, TABLES, ddl
 
@@ -50,6 +57,12 @@ def read_rewrites(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     return [(rule.old_text, rule.new_text) for rule in rules]
 
 
+def lsns_as_text(result: DataFrame) -> DataFrame:
+    """LSNs as plain digits. Most tools that read reports would turn such decimals into doubles."""
+    lsns = [field.name for field in result.schema if isinstance(field.dataType, DecimalType)]
+    return result.withColumns({name: result[name].cast("string") for name in lsns})
+
+
 def scan_counters(source: DataFrame, id_col: str = "id", time_col: str = "tick") -> DataFrame:
     """Check that a table can be purged: it needs an integer id, and a tick or a timestamp."""
     found = {field.name: field.dataType for field in source.schema}

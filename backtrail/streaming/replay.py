@@ -1,0 +1,56 @@
+"""Backfilling a streaming job from stored tables, as if their rows were arriving now."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from backtrail.sources.store import Store
+from backtrail.sources.tables import read_stream, read_table
+
+LANDING = "_landing"
+DELIVERIES = 3
+
+_WAITING = "_waiting"
+
+
+def replay(
+    data_dir: str, tables: Sequence[str], store: Store, job: Callable[..., DataStreamWriter]
+) -> Store:
+    """Feed all rows of the tables, unchanged, to `job(*streams, store)`; returns the final store.
+
+    The rows are dealt to a few deliveries regardless of time, so most of them arrive late. The
+    job is stopped before the last delivery and resumes from its checkpoint alone.
+    """
+    for table in tables:
+        _deal(data_dir, table, store)
+    for session in (range(DELIVERIES - 1), [DELIVERIES - 1]):
+        store = store.reopened()
+        _deliver(store, tables, session[0])
+        streams = [read_stream(store.spark, store.folder.child(LANDING), name) for name in tables]
+        query = job(*streams, store).start()
+        try:
+            for delivery in session:
+                _deliver(store, tables, delivery)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    return store
+
+
+def _deal(data_dir: str, table: str, store: Store) -> None:
+    if store.folder.exists(f"{_WAITING}/{table}/_SUCCESS"):
+        return
+    rows = read_table(store.spark, data_dir, table)
+    path = store.folder.child(f"{_WAITING}/{table}")
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(DELIVERIES))
+    rows.withColumn("delivery", turn).write.parquet(path, partitionBy="delivery")
+    if rows.isEmpty():
+        rows.write.parquet(f"{path}/delivery=0")
+
+
+def _deliver(store: Store, tables: Sequence[str], delivery: int) -> None:
+    for table in tables:
+        waiting = f"{_WAITING}/{table}/delivery={delivery}"
+        if store.folder.exists(waiting):
+            store.folder.move(waiting, f"{LANDING}/{table}/{delivery}")
