@@ -14,24 +14,33 @@ _SHARE_HOST = r"\A(\\\\)[^\\]*"
 
 def replace_ignoring_case(text: Column, old: Column, new: Column) -> Column:
     """Replace every literal occurrence of `old`; the rest of the text keeps its case."""
-    caseless = [F.collate(column, "UTF8_LCASE") for column in (text, old, new)]
-    return F.collate(F.replace(*caseless), "UTF8_BINARY").cast("string")
+    replaced = F.regexp_replace(text, F.concat(F.lit("(?iu)"), _literal(old)), _literal(new))
+    return F.when(old == "", text).otherwise(replaced)
 
 
 def trace_rewrites(path: Column, rewrites: Rewrites) -> Column:
-    """Apply (old, new) pairs in order; gives a struct of `path` and `rules_applied`."""
-    rules = F.from_json(F.lit(json.dumps(list(rewrites))), "array<array<string>>")
+    """Apply (old, new) pairs in order; gives a struct with `path` and `rules_applied`.
+
+    The rules are data, so their number does not deepen the plan. Most rules miss most paths, so
+    a plain search in a caseless copy of the path comes before each costly replacement.
+    """
+    rules = [{"old": old, "new": new, "caseless": old.lower().upper()} for old, new in rewrites]
+    schema = "array<struct<old string, new string, caseless string>>"
 
     def state(text: Column, applied: Column) -> Column:
-        return F.struct(text.alias("path"), applied.alias("rules_applied"))
+        caseless = F.upper(F.lower(text)).alias("caseless")
+        return F.struct(text.alias("path"), caseless, applied.alias("rules_applied"))
 
     def apply(before: Column, rule: Column) -> Column:
-        after = replace_ignoring_case(before["path"], rule[0], rule[1])
-        return F.when(after == before["path"], before).otherwise(
-            state(after, before["rules_applied"] + 1)
-        )
+        def advanced(after: Column) -> Column:
+            return state(after, before["rules_applied"] + (after != before["path"]).cast("int"))
+
+        # Going through a one-element array evaluates the replacement only once.
+        replaced = F.array(replace_ignoring_case(before["path"], rule["old"], rule["new"]))
+        may_match = before["caseless"].contains(rule["caseless"])
+        return F.when(may_match, F.transform(replaced, advanced)[0]).otherwise(before)
 
-    return F.when(path.isNotNull(), F.aggregate(rules, state(path, F.lit(0)), apply))
+    return F.aggregate(F.from_json(F.lit(json.dumps(rules)), schema), state(path, F.lit(0)), apply)
 
 
 def rewrite_path(path: Column, rewrites: Rewrites) -> Column:
@@ -48,3 +57,8 @@ def storage_host(path: Column) -> Column:
 def mask_share_host(path: Column) -> Column:
     """The path with the host of a share hidden."""
     return F.regexp_replace(path, _SHARE_HOST, "$1masked")
+
+
+def _literal(text: Column) -> Column:
+    """Text that stands for itself, both in a pattern and in a replacement."""
+    return F.regexp_replace(text, r"\p{Punct}", r"\\$0")

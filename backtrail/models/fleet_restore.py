@@ -18,7 +18,7 @@ from backtrail.models.restore_time import DurationModel
 from backtrail.operators.bases import recency
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import max_so_far, rows_so_far, running, sum_so_far
-from backtrail.sources.scratch import no_larger_than, stage
+from backtrail.sources.scratch import stage, view_of
 
 TAPE_LIBRARY = "tape library"
 
@@ -63,9 +63,9 @@ def schedule_restores(
     urgency = [F.col("rpo_minutes").asc_nulls_last(), "seconds", "db"]
     ranked = stage(running(totals.join(homes, "db"), [], urgency, priority=rows_so_far()))
 
-    local = F.concat(F.lit("devices of "), "server")
+    local, on_tape = F.concat(F.lit("devices of "), "server"), F.col("source") == TAPE_LIBRARY
     fetches = _queue(
-        lookup(loads, no_larger_than(ranked, ranked.drop("bytes", "seconds")), ["db"]).withColumns(
+        lookup(loads, view_of(ranked, ranked.drop("bytes", "seconds")), ["db"]).withColumns(
             {
                 "phase": F.lit("fetch"),
                 "resource": F.coalesce("source", local),
@@ -73,7 +73,7 @@ def schedule_restores(
                 "ready": F.lit(0),
             }
         ),
-        F.when(F.col("source") == TAPE_LIBRARY, capacity.tape_drives).otherwise(capacity.host_lanes),
+        F.when(on_tape, capacity.tape_drives).otherwise(capacity.host_lanes),
     )
     fetched = fetches.groupBy("db").agg(F.max("finish_seconds").alias("ready"))
     restores = _queue(
@@ -123,7 +123,7 @@ def _queue(work: DataFrame, lanes: Column) -> DataFrame:
     items forced on the lane.
     """
     dealt = running(work, ["resource"], ["priority"], turn=rows_so_far())
-    placed = no_larger_than(dealt, dealt.withColumn("lane", (F.col("turn") - 1) % lanes + 1))
+    placed = view_of(dealt, dealt.withColumn("lane", (F.col("turn") - 1) % lanes + 1))
     lane = ["resource", "lane"]
     summed = running(placed, lane, ["priority"], busy=sum_so_far("seconds", inclusive=False))
     timed = running(summed, lane, ["priority"], idle=max_so_far(F.col("ready") - F.col("busy")))

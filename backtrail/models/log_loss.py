@@ -58,4 +58,5 @@ class LossModel:
         """For a row of `log_records`, the chance of at least one loss in the coming days."""
         coming_logs = F.col("past_logs") / F.col("past_days") * days_ahead
         seen = F.col("past_logs") + self.prior_logs
-        return 1 - F.pow(seen / (seen + coming_logs), F.col("past_discarded") + self.prior_discarded)
+        lost = F.col("past_discarded") + self.prior_discarded
+        return 1 - F.pow(seen / (seen + coming_logs), lost)

@@ -66,11 +66,11 @@ def past_restores(history: DataFrame, backups: DataFrame, media: DataFrame) -> D
         "first_family_number",
         "last_family_number",
     )
-    original_first = F.when(F.isnotnull("device_type"), F.struct("mirror", "family_sequence_number"))
+    preference = F.when(F.isnotnull("device_type"), F.struct("mirror", "family_sequence_number"))
     return (
         join_backup_media(restores, media, "left")
         .groupBy(*restores.columns)
-        .agg(F.min_by("device_type", original_first).alias("device_type"))
+        .agg(F.min_by("device_type", preference).alias("device_type"))
     )
 
 

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backtrail.functions.labels import DIFFERENTIAL, FULL
 from backtrail.scaling.intervals import least_cover
 from backtrail.scaling.joins import lookup
 
@@ -45,8 +46,7 @@ def recency() -> Column:
 
 def filter_max_full_date(fulls: DataFrame, max_full_date: date | None = None) -> DataFrame:
     """Keep fulls that started on or before a day. A full without a start never qualifies."""
-    start = F.col("backup_start_date")
-    return fulls.where(start.isNotNull() if max_full_date is None else start.cast("date") <= max_full_date)
+    return fulls.where(_started_by(max_full_date))
 
 
 def latest_full(fulls: DataFrame, max_full_date: date | None = None) -> DataFrame:
@@ -67,11 +67,33 @@ def latest_diff(diffs: DataFrame) -> DataFrame:
     )
 
 
-def join_diff_to_full(fulls: DataFrame, diffs: DataFrame, one_per_db: bool = True) -> DataFrame:
+def join_diff_to_full(fulls: DataFrame, diffs: DataFrame) -> DataFrame:
     """Add to each `full` its latest `diff`, or null."""
-    fulls, latest, keys = full_checkpoint_lsn(fulls), latest_diff(diffs), ["db", "checkpoint_lsn"]
-    joined = fulls.join(latest, keys, "left") if one_per_db else lookup(fulls, latest, keys, "left")
-    return joined.drop("checkpoint_lsn")
+    keys = ["db", "checkpoint_lsn"]
+    return lookup(full_checkpoint_lsn(fulls), latest_diff(diffs), keys, "left").drop(keys[1])
+
+
+def latest_full_and_diff(backups: DataFrame, max_full_date: date | None = None) -> DataFrame:
+    """`latest_full` and `join_diff_to_full` in one pass over fulls and differentials together."""
+    kind = F.col("backup_type")
+    checkpoint = F.when(kind == FULL, F.col("checkpoint_lsn")).otherwise(
+        F.col("database_backup_lsn")
+    )
+
+    def latest(condition: Column) -> Column:
+        return F.max_by(packed_backup(), F.when(condition, recency()))
+
+    pairs = backups.groupBy("db", checkpoint).agg(
+        latest((kind == FULL) & _started_by(max_full_date)).alias("full"),
+        latest((kind == DIFFERENTIAL) & checkpoint.isNotNull()).alias("diff"),
+    )
+    return (
+        pairs.where(F.isnotnull("full"))
+        .select("db", "full", "diff", "full.backup_finish_date", "full.backup_set_id")
+        .groupBy("db")
+        .agg(F.max_by(F.struct("full", "diff"), recency()).alias("pair"))
+        .select("db", "pair.*")
+    )
 
 
 def restore_base_lsn(pairs: DataFrame) -> DataFrame:
@@ -82,7 +104,7 @@ def restore_base_lsn(pairs: DataFrame) -> DataFrame:
 def logs_from(logs: DataFrame, bases: DataFrame) -> DataFrame:
     """The logs that end at or after the one `base_lsn` of their database, with that LSN."""
     return (
-        lookup(logs.select("db", *BACKUP_COLUMNS), bases, ["db"])
+        lookup(logs, bases, ["db"], salt_by=["backup_set_id"])
         .where(F.col("last_lsn") >= F.col("base_lsn"))
         .select("db", *BACKUP_COLUMNS, "base_lsn")
     )
@@ -119,5 +141,10 @@ def first_log_per_base(logs: DataFrame, bases: DataFrame) -> DataFrame:
     )
 
 
+def _started_by(day: date | None) -> Column:
+    start = F.col("backup_start_date")
+    return start.isNotNull() if day is None else start.cast("date") <= day
+
+
 def _by_finish() -> Column:
     return F.struct("backup_finish_date", "backup_set_id", packed_backup().alias("backup"))

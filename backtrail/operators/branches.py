@@ -10,10 +10,10 @@ from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.chain import Chains
 from backtrail.operators.roll_forward import base_steps, log_steps
 from backtrail.operators.tail import LINEAGE, filter_empty_logs
-from backtrail.scaling.graph import Graph, best_routes, follow
+from backtrail.scaling.graph import Graph, follow
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import max_so_far, running
-from backtrail.sources.scratch import no_larger_than, stage
+from backtrail.sources.scratch import no_larger_than, stage, view_of
 
 _STEP_COLUMNS = ("db", "step_no", "backup_set_id", "backup_type")
 
@@ -51,7 +51,7 @@ def single_branch(chains: Chains) -> DataFrame:
     tail = ["db", "backup_set_id", (F.col("log_level") + 1).alias("step")]
     first = chains.heads.select("db", "first_log.backup_set_id", F.lit(1).alias("step")).dropna()
     logs = first.union(last.select(*tail)).union(before.select(*tail))
-    bases = no_larger_than(
+    bases = view_of(
         chains.heads,
         chains.heads.select("db", "full_set_id", F.col("diff.backup_set_id").alias("diff_set_id")),
     )
@@ -79,33 +79,25 @@ def cheapest_paths(catalog: Catalog) -> CheapestPaths:
     bases = stage(_priced_bases(backups))
     logs = filter_empty_logs(filter_backup_type(backups, LOG))
     points = _scan_points(logs, bases)
-    ends = _furthest_ends(points)
-
-    graph = Graph(_moves(logs, points), ["db"], "to_lsn", "from_lsn", cost="bytes", hops="backups")
-    arrived = ends.select("db", "start", F.col("start").alias("node"))
-    to_end = stage(
-        best_routes(graph, ends)
-        .unionByName(arrived, allowMissingColumns=True)
-        .fillna(0, ["cost", "hops"])
-        .withColumnsRenamed({"start": "end_lsn", "node": "start"})
-    )
+    to_end = _routes_to_end(_moves(logs, points), _furthest_ends(points))
     choice = F.struct(
-        (F.col("bytes") + F.col("cost")).alias("total_bytes"),
-        (F.col("backups") + F.col("hops")).alias("backups"),
+        (F.col("bytes") + F.col("bytes_to_end")).alias("total_bytes"),
+        (F.col("backups") + F.col("logs_to_end")).alias("backups"),
         "full_set_id",
         "diff_set_id",
         "start",
         "end_lsn",
     )
     best = stage(
-        lookup(bases, to_end, ["db", "start"])
+        lookup(bases.withColumn("from_lsn", F.col("start")), to_end, ["db", "from_lsn"])
         .groupBy("db")
         .agg(F.min(choice).alias("choice"))
         .select("db", "choice.*")
     )
+    route = follow(Graph(to_end, ["db"], "from_lsn", "to_lsn", hops="logs"), best)
     return CheapestPaths(
         best.select("db", "end_lsn", "total_bytes", "backups", "full_set_id"),
-        _sequence(best, _logs_on_route(logs, to_end, best)),
+        _sequence(best, route.where(F.col("logs") == 1).select("db", "step", "backup_set_id")),
     )
 
 
@@ -170,24 +162,28 @@ def _moves(logs: DataFrame, points: DataFrame) -> DataFrame:
 
     The slides stand for all pairs of a position and a log that contains it, in linear space.
     """
-    applying = logs.select("db", "first_lsn", "last_lsn", "bytes", F.lit(1))
+    applying = logs.select("db", "first_lsn", "last_lsn", "bytes", F.lit(1), "backup_set_id")
     sliding = points.where(F.col("earlier_reach") > F.col("lsn")).select(
-        "db", "lsn", "previous", F.lit(0).alias("bytes"), F.lit(0)
-    )
-    return applying.union(sliding).toDF("db", "from_lsn", "to_lsn", "bytes", "backups")
-
-
-def _logs_on_route(logs: DataFrame, to_end: DataFrame, best: DataFrame) -> DataFrame:
-    """The logs, with their `step`, on the cheapest route from each chosen base to the end."""
-    moves = to_end.select(
-        "db",
-        F.col("start").alias("first_lsn"),
-        F.col("via").alias("last_lsn"),
-        (F.col("via") > F.col("start")).cast("int").alias("backups"),
-    )
-    route = Graph(no_larger_than(to_end, moves), ["db"], "first_lsn", "last_lsn", hops="backups")
-    return (
-        lookup(logs, follow(route, best), ["db", "first_lsn", "last_lsn"])
-        .groupBy("db", "step")
-        .agg(F.min(F.struct("bytes", "backup_set_id"))["backup_set_id"].alias("backup_set_id"))
+        "db", "lsn", "previous", F.lit(0).alias("bytes"), F.lit(0).alias("logs"), F.lit(None)
+    )
+    moves = applying.union(sliding)
+    return moves.toDF("db", "from_lsn", "to_lsn", "bytes", "logs", "backup_set_id")
+
+
+def _routes_to_end(moves: DataFrame, ends: DataFrame) -> DataFrame:
+    """For every LSN from which the end can be reached: the price, and the next move to make."""
+    backwards = follow(Graph(moves, ["db"], "to_lsn", "from_lsn", cost="bytes", hops="logs"), ends)
+    arrived = ends.withColumn("from_lsn", F.col("start"))
+    option = F.struct(
+        F.zeroifnull(F.col("cost_before") + F.col("bytes")).alias("bytes_to_end"),
+        F.zeroifnull(F.col("hops_before") + F.col("logs")).alias("logs_to_end"),
+        "backup_set_id",
+        "to_lsn",
+        "logs",
+    )
+    return stage(
+        backwards.unionByName(arrived, allowMissingColumns=True)
+        .groupBy("db", F.col("start").alias("end_lsn"), "from_lsn")
+        .agg(F.min(option).alias("best"))
+        .select("db", "end_lsn", "from_lsn", "best.*")
     )

@@ -157,10 +157,13 @@ class Catalog:
 
     def usable(self, *letters: str) -> DataFrame:
         """The regular backups that have a file, each once; optionally of some types only."""
-        backups = filter_backup_type(self.regular, *letters) if letters else self.regular
+        return self.with_a_file(filter_backup_type(self.regular, *letters or CHAIN_TYPES))
+
+    def with_a_file(self, regular: DataFrame) -> DataFrame:
+        """The usable ones among some regular backups."""
         if self.all_usable:
-            return backups
-        return join_backup_media(backups, self.kept_media, "left_semi")
+            return regular
+        return join_backup_media(regular, self.kept_media, "left_semi")
 
     def discarded(self, *letters: str) -> DataFrame:
         """The regular backups of the given types that have no file."""

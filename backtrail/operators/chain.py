@@ -1,5 +1,6 @@
 """Restore chains: a full, its latest differential, the first log and the tail after it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -13,16 +14,17 @@ from backtrail.operators.bases import (
     first_log,
     first_log_per_base,
     join_diff_to_full,
-    latest_full,
+    latest_full_and_diff,
     logs_from,
     restore_base_lsn,
 )
-from backtrail.operators.catalog import Catalog
+from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.tail import log_chain
 from backtrail.scaling.joins import lookup
 from backtrail.sources.scratch import no_larger_than, stage
 
-FULL_STAGE, DIFF_STAGE, FIRST_LOG_STAGE, TAIL_STAGE = 1, 2, 3, 4
+# The stages in between are the differential and the first log.
+FULL_STAGE, TAIL_STAGE = 1, 4
 CHAIN_ORDER = ("stage", "log_level", "backup_set_id")
 
 
@@ -45,41 +47,43 @@ class Chains:
 
     @cached_property
     def backups(self) -> DataFrame:
-        """One row per chain and backup, with `full_set_id`, `stage` and `log_level`."""
+        """For one chain per database: a row per `db` and backup, with `stage` and `log_level`."""
         return union_chain(self.heads, self.tails)
 
 
 def current_chains(catalog: Catalog, max_full_date: date | None = None) -> Chains:
     """The chain of every database, from its latest full started by the given day."""
-    fulls = latest_full(catalog.usable(FULL), max_full_date)
-    bases = stage(restore_base_lsn(join_diff_to_full(fulls, catalog.usable(DIFFERENTIAL))))
-    logs = stage(logs_from(catalog.usable(LOG), bases))
+    pairs = latest_full_and_diff(catalog.usable(FULL, DIFFERENTIAL), max_full_date)
+    bases = stage(restore_base_lsn(pairs))
+    logs = _candidate_logs(catalog, bases)
     return Chains(_heads(bases.join(first_log(logs), ["db", "base_lsn"], "left")), logs)
 
 
 def chains_from(catalog: Catalog, fulls: DataFrame) -> Chains:
     """The chain of each given `db` and `full`; a database may have any number of them."""
-    pairs = join_diff_to_full(fulls, catalog.usable(DIFFERENTIAL), one_per_db=False)
-    bases = stage(restore_base_lsn(pairs))
+    bases = stage(restore_base_lsn(join_diff_to_full(fulls, catalog.usable(DIFFERENTIAL))))
     earliest = no_larger_than(bases, bases.groupBy("db").agg(F.min("base_lsn").alias("base_lsn")))
-    logs = stage(logs_from(catalog.usable(LOG), earliest))
+    logs = _candidate_logs(catalog, earliest)
     first_logs = first_log_per_base(logs, bases)
     return Chains(_heads(lookup(bases, first_logs, ["db", "base_lsn"], "left")), logs)
 
 
-def union_chain(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """The four stages of every chain as rows of backups."""
+def union_chain(heads: DataFrame, tails: DataFrame, by: Sequence[str] = ("db",)) -> DataFrame:
+    """The four stages of every chain as rows of backups; `by` tells the chains apart."""
     leading = (
-        heads.select("db", "full_set_id", F.posexplode(F.array("full", "diff", "first_log")))
+        heads.select(*by, F.posexplode(F.array("full", "diff", "first_log")))
         .where(F.col("col").isNotNull())
-        .select("db", "full_set_id", "col.*", (F.col("pos") + FULL_STAGE).alias("stage"))
-    )
-    following = lookup(tails, heads, ["db", "seed_lsn"]).select(
-        "db", "full_set_id", *BACKUP_COLUMNS, F.lit(TAIL_STAGE).alias("stage"), "log_level"
+        .select(*by, "col.*", (F.col("pos") + FULL_STAGE).alias("stage"))
     )
+    following = tails.select(*by, *BACKUP_COLUMNS, F.lit(TAIL_STAGE).alias("stage"), "log_level")
     return leading.unionByName(following, allowMissingColumns=True)
 
 
+def _candidate_logs(catalog: Catalog, bases: DataFrame) -> DataFrame:
+    """Most logs end before the base, so that test comes ahead of the join with the media."""
+    return stage(catalog.with_a_file(logs_from(filter_backup_type(catalog.regular, LOG), bases)))
+
+
 def _heads(bases: DataFrame) -> DataFrame:
     keys = {"full_set_id": F.col("full.backup_set_id"), "seed_lsn": F.col("first_log.last_lsn")}
     return stage(bases.withColumns(keys))

@@ -155,7 +155,7 @@ def expire_days(commit: Commit, table: str, last_expired_tick: int) -> int:
 
 
 def daily_effect(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per day of a table before a purge: the rows deleted and left, and what became of its folder."""
+    """Per day of a purged table: the rows deleted and left, and what became of its folder."""
     day = tick_day(F.col("tick")).alias("sample_day")
     rows = before.select(day, F.lit(False).alias("left")).union(after.select(day, F.lit(True)))
     left = F.count_if("left")

@@ -84,7 +84,7 @@ def decode_changes(feed: DataFrame) -> DataFrame:
     body, entries = F.col("body"), F.col("entries")
     decoded = (
         feed.distinct()
-        .withColumn("body", _one_object(F.col("payload")))
+        .transform(_with_body)
         .withColumn("entries", body["files"].try_cast("array<variant>"))
         .select(
             "*",
@@ -204,18 +204,19 @@ def plan_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _one_object(payload: Column) -> Column:
-    """The declared fields of a payload, or null unless it is exactly one JSON object.
+def _with_body(feed: DataFrame) -> DataFrame:
+    """Add `body`: the payload's declared fields, or null unless it is exactly one JSON object.
 
     The parser ignores whatever follows its first value. So the payload is read as a list that
     ends in a marker, which is only reached if nothing else comes between. Being the payload's
     own hash, the marker cannot be part of it.
     """
     fields = ", ".join(f"{name} variant" for name in (*BACKUP_FIELDS, "files"))
-    marker = F.md5(payload)
-    text = F.concat(F.lit("["), payload, F.lit(',{"end_marker":"'), marker, F.lit('"}]'))
-    items = F.from_json(text, f"array<struct<{fields}, end_marker string>>", _STRICT_JSON)
-    return F.when(F.get(items, 1)["end_marker"] == marker, F.get(items, 0))
+    payload, marker = F.col("payload"), F.xxhash64("payload")
+    text = F.concat(F.lit("["), payload, F.lit(',{"end_marker":'), marker, F.lit("}]"))
+    items = F.from_json(text, f"array<struct<{fields}, end_marker bigint>>", _STRICT_JSON)
+    body = F.when(F.get("items", 1)["end_marker"] == marker, F.get("items", 0))
+    return feed.withColumn("items", items).select(*feed.columns, body.alias("body"))
 
 
 def _field(entry: Column, name: str) -> Column:

@@ -9,7 +9,7 @@ from backtrail.scaling.graph import Graph, components
 from backtrail.scaling.intervals import merge_intervals
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import max_so_far, running, sum_so_far
-from backtrail.sources.scratch import no_larger_than, stage
+from backtrail.sources.scratch import no_larger_than, stage, view_of
 
 _INTERVAL = ("db", "first_lsn", "last_lsn")
 
@@ -154,11 +154,10 @@ def _without_loose_ends(logs: DataFrame) -> DataFrame:
     marked, ends = logs, []
     for end in ("first_lsn", "last_lsn"):
         marks = loose.withColumnsRenamed({"lsn": end, "loose": f"{end}_loose"})
-        marked = lookup(marked, no_larger_than(loose, marks), [*LINEAGE, end], "left")
+        marked = lookup(marked, view_of(loose, marks), [*LINEAGE, end], "left")
         ends.append(F.when(F.isnull(f"{end}_loose"), F.col(end)))
-    return marked.select(
-        *logs.columns, F.coalesce(*ends).alias("one_end"), F.coalesce(*ends[::-1]).alias("other_end")
-    )
+    one_end, other_end = F.coalesce(*ends), F.coalesce(*reversed(ends))
+    return marked.select(*logs.columns, one_end.alias("one_end"), other_end.alias("other_end"))
 
 
 def _both_ends(intervals: DataFrame) -> DataFrame:

@@ -16,18 +16,25 @@ from backtrail.operators.catalog import Catalog, file_labels
 from backtrail.operators.chain import CHAIN_ORDER, FULL_STAGE, current_chains
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import rows_so_far, running
-from backtrail.sources.scratch import no_larger_than
-
-
-def chain_sequence(files: DataFrame, by: Sequence[str] = ("db",)) -> DataFrame:
-    """Add `bak_id`, the position of each file in its chain."""
-    order = [*CHAIN_ORDER, "family_sequence_number", "mirror"]
-    return running(files, by, order, bak_id=rows_so_far())
+from backtrail.sources.scratch import no_larger_than, view_of
+
+FILE_ORDER = (*CHAIN_ORDER, "family_sequence_number", "mirror")
+PLAN_COLUMNS = (
+    "bak_id",
+    "restore_order",
+    "backup_set_id",
+    "restore_type",
+    "device_type",
+    "physical_file_name",
+)
 
 
-def restore_order(files: DataFrame, by: Sequence[str] = ("db",)) -> DataFrame:
-    """Add `restore_order`, the position of each file among those with its stripe number."""
-    return running(files, [*by, "family_sequence_number"], ["bak_id"], restore_order=rows_so_far())
+def number_files(files: DataFrame, by: Sequence[str] = ("db",)) -> DataFrame:
+    """Add each file's position: `bak_id` in its chain, `restore_order` within its stripe number."""
+    numbers = {"bak_id": rows_so_far(), "restore_order": rows_so_far("family_sequence_number")}
+    numbered = running(files, by, FILE_ORDER, **numbers)
+    narrowed = numbered.withColumns({name: F.col(name).cast("int") for name in numbers})
+    return view_of(numbered, narrowed)
 
 
 def chain_files(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
@@ -36,21 +43,19 @@ def chain_files(catalog: Catalog, max_full_date: date | None = None) -> DataFram
 
 
 def planned_files(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
-    """`chain_files` with their `bak_id`."""
-    return chain_sequence(chain_files(catalog, max_full_date))
+    """`chain_files` with their positions."""
+    return number_files(chain_files(catalog, max_full_date))
 
 
 def as_plan(files: DataFrame, by: Sequence[str] = ("db",), also: Sequence[str] = ()) -> DataFrame:
-    """Numbered files as a plan, optionally keeping more of their columns."""
-    ordered = restore_order(files, by)
-    numbers = [F.col(name).cast("int") for name in ("bak_id", "restore_order")]
-    plan = ordered.select(*by, *numbers, "backup_set_id", *file_labels(), *also)
-    return no_larger_than(ordered, plan)
+    """The files of chains as a plan, optionally keeping some of the columns that order them."""
+    numbered = number_files(files.select(*by, *FILE_ORDER, *file_labels()), by)
+    return view_of(numbered, numbered.select(*by, *PLAN_COLUMNS, *also))
 
 
 def restore_plan(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
     """The plan of every database, from its latest full started by the given day."""
-    return as_plan(planned_files(catalog, max_full_date))
+    return as_plan(chain_files(catalog, max_full_date))
 
 
 def sort_plan(plan: DataFrame, by: str = "bak_id") -> DataFrame:
@@ -62,7 +67,7 @@ def project_chain_columns(files: DataFrame) -> DataFrame:
     """The evidence behind each numbered file. Only the full keeps its `checkpoint_lsn`."""
     return files.select(
         "db",
-        F.col("bak_id").cast("int"),
+        "bak_id",
         "stage",
         "log_level",
         "backup_set_id",

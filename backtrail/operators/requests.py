@@ -7,8 +7,8 @@ from backtrail.functions.names import fold
 from backtrail.functions.paths import Rewrites
 from backtrail.operators.bases import filter_max_full_date, packed_backup, recency
 from backtrail.operators.catalog import Catalog
-from backtrail.operators.chain import chains_from
-from backtrail.operators.plan import as_plan, chain_sequence, relocate_plan
+from backtrail.operators.chain import chains_from, union_chain
+from backtrail.operators.plan import PLAN_COLUMNS, as_plan, relocate_plan
 from backtrail.operators.scripts import (
     PLAN,
     PLAN_MODES,
@@ -73,15 +73,15 @@ def choose_fulls(calls: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def plans_per_full(catalog: Catalog, fulls: DataFrame) -> DataFrame:
     """The plan that starts from each given `db` and `full`, keyed by `full_set_id`."""
-    backups = chains_from(catalog, fulls.select("db", "full")).backups
-    return as_plan(chain_sequence(catalog.files(backups), _CHAIN), _CHAIN)
+    chains = chains_from(catalog, fulls.select("db", "full"))
+    tails = lookup(chains.tails, chains.heads, ["db", "seed_lsn"], salt_by=["backup_set_id"])
+    return as_plan(catalog.files(union_chain(chains.heads, tails, _CHAIN)), _CHAIN)
 
 
 def plans_for_calls(calls: DataFrame, plans: DataFrame) -> DataFrame:
     """The plan rows of every call from `choose_fulls` that asks for a plan."""
     asking = no_larger_than(calls, calls.where(F.col("output_mode").isin(*PLAN_MODES)))
-    columns = [name for name in plans.columns if name not in _CHAIN]
-    return lookup(plans, asking, _CHAIN).select("request_id", "database_name", *columns)
+    return lookup(plans, asking, _CHAIN).select("request_id", "database_name", *PLAN_COLUMNS)
 
 
 def scripts_for_calls(calls: DataFrame, plans: DataFrame, rewrites: Rewrites) -> DataFrame:

@@ -11,15 +11,15 @@ from backtrail.functions.labels import DIFFERENTIAL, FULL, LOG
 from backtrail.functions.names import fold
 from backtrail.functions.times import epoch_micros
 from backtrail.operators.bases import (
-    filter_max_full_date,
-    join_diff_to_full,
+    CHAIN_INPUT_COLUMNS,
     latest_full,
+    latest_full_and_diff,
     lowest_id_wins,
     packed_backup,
     recency,
     restore_base_lsn,
 )
-from backtrail.operators.catalog import Catalog
+from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.tail import filter_empty_logs
 from backtrail.scaling.graph import Graph, follow
 from backtrail.scaling.joins import lookup
@@ -73,10 +73,10 @@ def point_in_time_steps(catalog: Catalog, calls: DataFrame) -> DataFrame:
 
 def fallback_steps(catalog: Catalog) -> DataFrame:
     """For each database, the backups that restore it without its latest full."""
-    fulls = stage(filter_max_full_date(catalog.usable(FULL)).drop("description"))
-    latest = no_larger_than(fulls, latest_full(fulls).select("full.backup_set_id"))
-    second = latest_full(lookup(fulls, latest, ["backup_set_id"], "left_anti"))
-    steps = _steps_from(catalog, join_diff_to_full(second, catalog.usable(DIFFERENTIAL)))
+    backups = stage(catalog.usable(FULL, DIFFERENTIAL).select(*CHAIN_INPUT_COLUMNS))
+    latest = latest_full(filter_backup_type(backups, FULL)).select("full.backup_set_id")
+    others = lookup(backups, no_larger_than(backups, latest), ["backup_set_id"], "left_anti")
+    steps = _steps_from(catalog, latest_full_and_diff(others))
     return steps.select("db", "step_no", "backup_set_id", "backup_type")
 
 
@@ -154,12 +154,11 @@ def _next_logs(logs: DataFrame, walkers: DataFrame) -> DataFrame:
         .agg(F.max("offer").alias("offer"))
     )
     scanned = running(positions, ["db"], ["position"], best=max_so_far("offer"))
-    return stage(
-        scanned.where(F.col("best.last_lsn") > F.col("position")).select(
-            "db",
-            "position",
-            "best.last_lsn",
-            F.bitwise_not("best.inverse_id").alias("backup_set_id"),
-            "best.finished",
-        )
+    links = scanned.where(F.col("best.last_lsn") > F.col("position")).select(
+        "db",
+        "position",
+        "best.last_lsn",
+        F.bitwise_not("best.inverse_id").alias("backup_set_id"),
+        "best.finished",
     )
+    return no_larger_than(scanned, links)

@@ -28,7 +28,7 @@ def missing_files(files: DataFrame, scan: DataFrame) -> DataFrame:
     """The numbered disk files of chains that the scan did not find, or found empty."""
     disks = files.where(_on_disk()).select(
         "db",
-        F.col("bak_id").cast("int"),
+        "bak_id",
         "backup_set_id",
         F.col("physical_device_name").alias("physical_file_name"),
         _path(),
@@ -103,7 +103,7 @@ def tapes_needed(files: DataFrame) -> DataFrame:
             F.count("*").alias("backups"),
             F.count_if(F.col("backup_type") == FULL).alias("fulls"),
             F.count_distinct("db").alias("dbs"),
-            F.min("bak_id").cast("int").alias("first_needed"),
+            F.min("bak_id").alias("first_needed"),
         )
     )
 

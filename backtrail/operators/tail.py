@@ -4,19 +4,24 @@ A log continues another if it starts where that one ends and both have the same
 is the `database_backup_lsn` of the full they are based on.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.scaling.graph import Graph, best_routes
+from backtrail.scaling.graph import Graph, follow
 from backtrail.scaling.joins import lookup
-from backtrail.sources.scratch import measure, no_larger_than, stage
+from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 LINEAGE = ("db", "database_backup_lsn")
 
+# One digit longer than any LSN. A log without a lineage can be an anchor, but nothing follows it.
+_NO_LINEAGE = Decimal(10**25)
+
 
 def filter_empty_logs(logs: DataFrame) -> DataFrame:
     """Keep the logs that move forward; empty, inverted and unknown intervals do not."""
-    return no_larger_than(logs, logs.where(F.col("first_lsn") < F.col("last_lsn")))
+    return view_of(logs, logs.where(F.col("first_lsn") < F.col("last_lsn")))
 
 
 def join_log_anchor(logs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -46,13 +51,17 @@ def log_chain(logs: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     logs, _ = measure(logs)
     seeds, _ = measure(seeds)
-    links = filter_empty_logs(logs)
-    starts = no_larger_than(seeds, seeds.select("db", F.col("seed_lsn").alias("start")))
-    reached = best_routes(Graph(links, LINEAGE, "first_lsn", "last_lsn"), starts).select(
-        *LINEAGE,
-        F.col("node").alias("first_lsn"),
+    pointer = F.col("database_backup_lsn")
+    links = filter_empty_logs(logs).withColumns(
+        {
+            "lineage": F.coalesce(pointer, F.lit(_NO_LINEAGE)),
+            "continues_at": F.when(pointer.isNotNull(), F.col("last_lsn")),
+        }
+    )
+    graph = Graph(view_of(logs, links), ["db", "lineage"], "first_lsn", "continues_at")
+    starts = view_of(seeds, seeds.select("db", F.col("seed_lsn").alias("start")))
+    return follow(graph, starts).select(
+        *logs.columns,
         F.col("start").alias("seed_lsn"),
-        (F.col("hops") + 1).cast("int").alias("log_level"),
+        F.col("step").cast("int").alias("log_level"),
     )
-    anchors = join_log_anchor(logs, seeds).withColumn("log_level", F.lit(1))
-    return anchors.unionByName(lookup(links, reached, [*LINEAGE, "first_lsn"]))

@@ -110,7 +110,9 @@ def full_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def fulls_with_differentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each latest full with the latest differential based on it, or null."""
     ids = [F.col(f"{name}.backup_set_id").alias(f"{name}_set_id") for name in ("full", "diff")]
-    return _pairs(spark, data_dir).select("db", *ids)
+    catalog = Catalog.read(spark, data_dir)
+    fulls = bases.latest_full(catalog.usable(FULL))
+    return bases.join_diff_to_full(fulls, catalog.usable(DIFFERENTIAL)).select("db", *ids)
 
 
 def latest_differentials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,14 +174,13 @@ def chain_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every planned file in its chain."""
-    files = plan.planned_files(Catalog.read(spark, data_dir))
-    return files.select("db", F.col("bak_id").cast("int"), *FILE_KEY)
+    return plan.planned_files(Catalog.read(spark, data_dir)).select("db", "bak_id", *FILE_KEY)
 
 
 def stripe_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of every planned file among those with the same stripe number."""
-    files = plan.restore_order(plan.planned_files(Catalog.read(spark, data_dir)))
-    return files.select("db", F.col("restore_order").cast("int"), *FILE_KEY)
+    files = plan.planned_files(Catalog.read(spark, data_dir))
+    return files.select("db", "restore_order", *FILE_KEY)
 
 
 def plan_in_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,9 +210,7 @@ def recovery_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog = Catalog.read(spark, data_dir)
-    fulls = bases.latest_full(catalog.usable(FULL))
-    return bases.join_diff_to_full(fulls, catalog.usable(DIFFERENTIAL))
+    return bases.latest_full_and_diff(Catalog.read(spark, data_dir).usable(FULL, DIFFERENTIAL))
 
 
 def _chosen(choices: DataFrame, backup: str) -> DataFrame:

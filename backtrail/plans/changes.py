@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from backtrail.operators import feed
 from backtrail.operators.catalog import Catalog
-from backtrail.operators.plan import as_plan, planned_files
+from backtrail.operators.plan import as_plan, chain_files
 from backtrail.sources.scratch import stage
 from backtrail.sources.store import job_output
 from backtrail.sources.tables import lsns_as_text, read_table
@@ -14,7 +14,9 @@ from backtrail.sources.upsert import Upsert, key_bucket
 SHOWN_FIELDS = ("database_name", "backup_type", "first_lsn", "last_lsn", "backup_finish_date")
 
 
-def catalog_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalog_feed_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Decode the change feed; returns each change with its status and main fields.
 
     Publishes the typed changes as `accepted` and the bad ones, raw, as `quarantine`.
@@ -50,7 +52,8 @@ def media_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Merge the file lists inside the feed's messages into the media catalog."""
     media = read_table(spark, data_dir, "backup_media")
     with job_output(spark, data_dir, out_dir) as store:
-        return store.publish("backup_media", feed.merge_media(media, _decoded_feed(spark, data_dir)))
+        merged = feed.merge_media(media, _decoded_feed(spark, data_dir))
+        return store.publish("backup_media", merged)
 
 
 def restore_plan_refresh(
@@ -69,7 +72,9 @@ def restore_plan_refresh(
                 commit.put("current_plan", old_plans, key_bucket(commit, ["db"]))
         changes = _decoded_feed(spark, data_dir)
         affected = stage(feed.affected_databases(backup_sets, changes))
-        merged = Catalog.of(feed.merge_backups(backup_sets, changes), feed.merge_media(media, changes))
+        merged = Catalog.of(
+            feed.merge_backups(backup_sets, changes), feed.merge_media(media, changes)
+        )
         new_plans = _plan_by_file(merged.only(affected))
         with store.commit() as commit:
             databases = Upsert(commit, affected, ["db"])
@@ -84,4 +89,4 @@ def _decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plan_by_file(catalog: Catalog) -> DataFrame:
-    return as_plan(planned_files(catalog), also=["family_sequence_number", "mirror"])
+    return as_plan(chain_files(catalog), also=["family_sequence_number", "mirror"])

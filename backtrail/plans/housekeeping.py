@@ -12,7 +12,9 @@ from backtrail.sources.store import job_output
 from backtrail.sources.tables import read_rewrites, read_table
 
 
-def obsolete_backups(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def obsolete_backups(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The backups that no restore within the retention period needs."""
     marked = obsolete.mark_obsolete(*_catalog_tables(spark, data_dir), now)
     return marked.where("obsolete").select(
@@ -55,14 +57,17 @@ def orphan_storage_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def relocated_media_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish `backup_media` with every path rewritten after a storage move; returns the changes."""
+    """Publish `backup_media` with its paths rewritten after a move; returns the changes."""
     media = read_table(spark, data_dir, "backup_media")
     old, new = F.col("physical_device_name"), F.col("new_path")
     with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
         moved = stage(storage.relocate_media(media, read_rewrites(spark, data_dir)))
-        commit.put("backup_media", moved.withColumn("physical_device_name", new).select(media.columns))
-        changed = moved.where(old != new)
-        commit.put("changes", changed.select(*storage.MEDIA_KEY, old.alias("old_path"), new, "rules_applied"))
+        updated = moved.withColumn("physical_device_name", new).select(media.columns)
+        changes = moved.where(old != new).select(
+            *storage.MEDIA_KEY, old.alias("old_path"), new, "rules_applied"
+        )
+        commit.put("backup_media", updated)
+        commit.put("changes", changes)
         return commit.read("changes")
 
 

@@ -30,7 +30,9 @@ def cutoffs_at_backups(
     return read_table(spark, data_dir, "backup_sets").select("backup_set_id", cutoff)
 
 
-def expired_readings(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def expired_readings(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The readings that are older than the retention period."""
     return purge.filter_expired(counter_readings(spark, data_dir), guarded_cutoff(now))
 

@@ -74,7 +74,7 @@ def relocated_plan_and_script(
     databases: Sequence[str] | None = None,
     max_full_date: date | None = None,
 ) -> DataFrame:
-    """Both the plan and the script after the files have moved; returns statements with their files."""
+    """The plan and the script after the files have moved; returns each statement with its file."""
     return relocated_outputs(
         spark, data_dir, out_dir, databases, max_full_date, scripts.PLAN_AND_SCRIPT
     )
@@ -193,7 +193,7 @@ def restore_point_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog.read(spark, data_dir)
     calendar = requests.full_calendar(catalog.usable(FULL))
     diff_set_id = F.col("diff.backup_set_id").alias("diff_set_id")
-    return join_diff_to_full(calendar, catalog.usable(DIFFERENTIAL), one_per_db=False).select(
+    return join_diff_to_full(calendar, catalog.usable(DIFFERENTIAL)).select(
         "full_set_id", "db", "valid_from", "valid_to", diff_set_id
     )
 

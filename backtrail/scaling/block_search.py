@@ -3,42 +3,44 @@
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-NO_CLOCK = -(2**63)
-NO_DEADLINE = 2**63 - 1
+SOURCE, TARGET = "_source", "_target"
+LINK_MEASURES = ("_cost", "_hops", "_clock")
+ROUTE_MEASURES = ("cost_before", "hops_before", "clock_before")
+LINK_ID, IS_EXIT, IS_PORTAL = "_link_id", "_is_exit", "_is_portal"
 
 _OUTPUT_BATCH_ROWS = 50_000
 
 
-def search_block(links: pa.Table, by: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The best route from every start in the block to every node it reaches inside the block.
+def search_block(
+    rows: pa.Table, by: Sequence[str], link_columns: Sequence[str], to_portals: bool
+) -> Iterator[pa.RecordBatch]:
+    """Every link that each start reaches inside the block, with the best route up to it.
 
-    A link's source is a start if the link has a `deadline`. Routes end at portals.
+    A row is a link. It also carries a `start` and a route if that start enters the block at the
+    link's source, and it is repeated, with the same `LINK_ID`, if several do. With `to_portals`
+    the routes end at the first portal, and only the links that arrive there are returned.
     """
-    for routes in batched(_best_routes(links, by), _OUTPUT_BATCH_ROWS):
-        first_link, last_link, cost, hops, clock = np.array(routes, dtype=np.int64).T
+    visits = _visits(rows, by, to_portals)
+    while batch := list(islice(visits, _OUTPUT_BATCH_ROWS)):
+        entries, links, *measures = np.array(batch, dtype=np.int64).T
         yield from pa.table(
             {
-                **{name: links[name].take(last_link) for name in by},
-                "source": links["source"].take(first_link),
-                "target": links["target"].take(last_link),
-                "cost": cost,
-                "hops": hops,
-                "clock": clock,
-                "via": links["source"].take(last_link),
-                "ends_at_portal": links["ends_at_portal"].take(last_link),
+                **{name: rows[name].take(links) for name in link_columns},
+                **{name: rows[name].take(entries) for name in ("start", "deadline")},
+                **dict(zip(ROUTE_MEASURES, measures)),
             }
         ).to_batches()
 
 
 def label_block(links: pa.Table, by: Sequence[str]) -> pa.Table:
     """Add `component`, the lowest source among the links that each link is connected with."""
-    links = links.sort_by("source")
-    sources, targets = _number_nodes(links, by)
+    links = links.sort_by(SOURCE)
+    sources, targets = _number_nodes(links, by, [SOURCE, TARGET]).tolist()
     parent = list(range(2 * len(sources)))
 
     def root(node: int) -> int:
@@ -51,43 +53,49 @@ def label_block(links: pa.Table, by: Sequence[str]) -> pa.Table:
         parent[root(target)] = root(source)
     first_links: dict[int, int] = {}
     firsts = [first_links.setdefault(root(source), link) for link, source in enumerate(sources)]
-    return links.append_column("component", links["source"].take(firsts))
+    return links.append_column("component", links[SOURCE].take(firsts))
 
 
-def _best_routes(links: pa.Table, by: Sequence[str]) -> Iterator[tuple[int, ...]]:
-    """Dijkstra's search per start: (a link from the start, last link, cost, hops, clock)."""
-    sources, targets = _number_nodes(links, by)
-    costs, lengths, clocks, at_portal = (
-        links[name].to_numpy().tolist() for name in ("cost", "hops", "clock", "ends_at_portal")
-    )
+def _visits(rows: pa.Table, by: Sequence[str], to_portals: bool) -> Iterator[tuple[int, ...]]:
+    """Dijkstra's search for each start: (a row of the start, link, cost, hops, clock)."""
+    nodes = _number_nodes(rows, by, [SOURCE, TARGET, "start"])
+    stops = np.zeros(rows.num_rows, dtype=bool)
+    if to_portals:
+        portals = nodes[0][rows[IS_PORTAL].is_valid().to_numpy()]
+        stops = rows[IS_EXIT].to_numpy() | np.isin(nodes[1], portals)
+    (sources, targets, starts), stops = nodes.tolist(), stops.tolist()
+    costs, lengths, clocks = (rows[name].to_numpy().tolist() for name in LINK_MEASURES)
+
     leaving = defaultdict(list)
-    for link, source in enumerate(sources):
-        leaving[source].append(link)
-    starts = {sources[link]: link for link in np.flatnonzero(links["deadline"].is_valid()).tolist()}
-
-    for start, first_link in starts.items():
-        deadline = links["deadline"][first_link].as_py()
-        settled = {start}
-        frontier = sorted((costs[i], lengths[i], clocks[i], i) for i in leaving[start])
+    for link in np.unique(rows[LINK_ID], return_index=True)[1].tolist():
+        leaving[sources[link]].append(link)
+    entries = defaultdict(list)
+    for row in np.flatnonzero(rows["start"].is_valid()).tolist():
+        entries[starts[row]].append(row)
+
+    measures, deadlines = [rows[name] for name in ROUTE_MEASURES], rows["deadline"]
+    for entered in entries.values():
+        deadline, settled = deadlines[entered[0]].as_py(), set()
+        frontier = sorted((*(m[row].as_py() for m in measures), sources[row]) for row in entered)
         while frontier:
-            cost, hops, clock, link = heapq.heappop(frontier)
-            node = targets[link]
-            if node in settled:
+            cost, hops, clock, node = heapq.heappop(frontier)
+            if node in settled or clock >= deadline:
                 continue
             settled.add(node)
-            yield first_link, link, cost, hops, clock
-            if clock < deadline and not at_portal[link]:
-                for i in leaving.get(node, ()):
-                    route = cost + costs[i], hops + lengths[i], max(clock, clocks[i]), i
-                    heapq.heappush(frontier, route)
-
-
-def _number_nodes(links: pa.Table, by: Sequence[str]) -> tuple[list[int], list[int]]:
-    """Small integers for both ends of every link, equal exactly where the nodes are."""
-    count = links.num_rows
-    numbers = np.zeros(2 * count, dtype=np.int64)
-    for at_source, at_target in [*zip(by, by), ("source", "target")]:
-        values = pa.concat_arrays(links[at_source].chunks + links[at_target].chunks)
+            for link in leaving.get(node, ()):
+                if stops[link] or not to_portals:
+                    yield entered[0], link, cost, hops, clock
+                if not stops[link]:
+                    route = cost + costs[link], hops + lengths[link], max(clock, clocks[link])
+                    heapq.heappush(frontier, (*route, targets[link]))
+
+
+def _number_nodes(rows: pa.Table, by: Sequence[str], columns: Sequence[str]) -> np.ndarray:
+    """For each column of nodes, small integers that are equal exactly where the nodes are."""
+    size = len(columns) * rows.num_rows
+    numbers = np.zeros(size, dtype=np.int64)
+    for names in (*([key] * len(columns) for key in by), columns):
+        values = pa.concat_arrays([chunk for name in names for chunk in rows[name].chunks])
         codes = values.dictionary_encode(null_encoding="encode").indices.to_numpy()
-        numbers = np.unique(numbers * 2 * count + codes, return_inverse=True)[1]
-    return numbers[:count].tolist(), numbers[count:].tolist()
+        numbers = np.unique(numbers * size + codes, return_inverse=True)[1]
+    return numbers.reshape(len(columns), -1)

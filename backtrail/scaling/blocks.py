@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.settings import task_rows
-from backtrail.sources.scratch import measure, no_larger_than, stage
+from backtrail.sources.scratch import measure, stage, view_of
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -61,8 +61,8 @@ def split_oversized(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Dat
         return frame, None
     keys = broadcast_if_small(groups)
     return (
-        no_larger_than(frame, join_groups(frame, keys, by, "left_anti")),
-        no_larger_than(frame, join_groups(frame, keys, by, "left_semi")),
+        view_of(frame, join_groups(frame, keys, by, "left_anti")),
+        view_of(frame, join_groups(frame, keys, by, "left_semi")),
     )
 
 

@@ -2,9 +2,10 @@
 
 Joining once per level would take as many shuffles as a chain has logs. Instead the links are
 divided into blocks of bounded size and all blocks are searched at once. Graphs that fit a task
-share a block and need nothing more. A larger graph is cut along its node order. The nodes at
-which a route can leave a block are its portals, and the routes between portals form a far
-smaller graph, which is solved in the same way and joined back.
+share a block and need nothing more. A larger graph is cut along its node order, and the nodes at
+which a route can leave a block are its portals. A first search finds the shortcuts from portal
+to portal. They form a far smaller graph, which is solved in the same way and tells a second
+search where every route enters every block.
 
 If cutting does not shrink a graph, most links jump out of their block. Such a graph is wide and
 shallow, and plain joins finish it.
@@ -19,188 +20,161 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.scaling import block_search
-from backtrail.scaling.block_search import NO_CLOCK, NO_DEADLINE, label_block, search_block
+from backtrail.scaling.block_search import (
+    IS_EXIT,
+    IS_PORTAL,
+    LINK_ID,
+    LINK_MEASURES,
+    ROUTE_MEASURES,
+    SOURCE,
+    TARGET,
+    label_block,
+    search_block,
+)
 from backtrail.scaling.blocks import BLOCK, POSITION, ordered_blocks, packed_blocks, split_oversized
 from backtrail.scaling.joins import lookup
-from backtrail.sources.scratch import measure, no_larger_than, stage
+from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 # The block search travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(block_search)
 
-_MEASURES = ("cost", "hops", "clock")
+_NO_CLOCK = -(2**63)
+_NO_DEADLINE = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Graph:
     """One directed graph per value of `by`, given by the names of columns of `links`.
 
-    `cost` is a non-negative integer that adds up along a route. `clock` is an integer time, of
-    which a route keeps the latest. A link with a null in `by` or at either end leads nowhere.
+    `cost` and `hops` are non-negative integers that add up along a route; they default to 0 and
+    1. `clock` is an integer time, of which a route keeps the latest. Links with a null in `by`
+    or `source` are ignored, and those with a null `target` lead nowhere.
     """
 
     links: DataFrame
     by: Sequence[str]
-    source: str = "source"
-    target: str = "target"
+    source: str
+    target: str
     cost: str | None = None
     hops: str | None = None
     clock: str | None = None
 
 
-def best_routes(graph: Graph, starts: DataFrame) -> DataFrame:
-    """For each start, the cheapest and then shortest route to every other node it reaches.
-
-    `starts` has `start`, some or all of the `by` columns, and optionally a `deadline`: a route
-    whose clock has reached it need not be extended. The result has the `by` columns, `start`,
-    `node`, `cost`, `hops`, `clock` and `via`, the node before the last.
-    """
-    by = list(graph.by)
-    links = graph.links.select(
-        *by,
-        F.col(graph.source).alias("source"),
-        F.col(graph.target).alias("target"),
-        *(
-            F.coalesce(column or F.lit(None), F.lit(default)).cast("long").alias(name)
-            for name, column, default in zip(
-                _MEASURES, (graph.cost, graph.hops, graph.clock), (0, 1, NO_CLOCK)
-            )
-        ),
-    ).dropna()
-    deadline = F.col("deadline") if "deadline" in starts.columns else F.lit(NO_DEADLINE)
-    distinct_starts = starts.groupBy(
-        *(name for name in by if name in starts.columns), F.col("start").alias("source")
-    ).agg(F.max(deadline).alias("deadline"))
-    routes = _routes(
-        no_larger_than(graph.links, links), no_larger_than(starts, distinct_starts), by
-    )
-    return routes.withColumnsRenamed({"source": "start", "target": "node"})
-
-
 def follow(graph: Graph, starts: DataFrame) -> DataFrame:
-    """Every link that a start leads to, with `start`, its `step` from 1 and `clock_before` it.
+    """Every link once for each `start` that leads to it, with its `step` from 1.
 
-    `starts` is as for `best_routes`, but must have all the `by` columns.
+    `cost_before`, `hops_before` and `clock_before` describe the cheapest, then shortest, route to
+    the link. `starts` has `start`, some or all of the `by` columns, and optionally a `deadline`
+    at which a route's clock ends it. Of equal starts, the latest deadline counts.
     """
     by = list(graph.by)
-    unmoved = starts.select(
-        *by, "start", F.col("start").alias("node"), F.lit(0).alias("hops"), F.lit(NO_CLOCK)
-    ).distinct()
-    reached = best_routes(graph, starts).select(*by, "start", "node", "hops", "clock")
-    visits = reached.union(unmoved).select(
-        *by,
-        "start",
-        F.col("node").alias(graph.source),
-        (F.col("hops") + 1).alias("step"),
-        F.col("clock").alias("clock_before"),
+    given = (graph.cost, graph.hops, graph.clock)
+    measures = {
+        name: (F.coalesce(column, F.lit(default)) if column else F.lit(default)).cast("long")
+        for name, column, default in zip(LINK_MEASURES, given, (0, 1, _NO_CLOCK))
+    }
+    links = _with_ends(graph).dropna(subset=[*by, SOURCE]).withColumns(measures)
+    deadline = F.col("deadline") if "deadline" in starts.columns else F.lit(_NO_DEADLINE)
+    distinct_starts = starts.groupBy(*_shared(by, starts), F.col("start").alias(SOURCE)).agg(
+        F.max(deadline).alias("deadline")
     )
-    return lookup(graph.links, visits, [*by, graph.source])
+    followed = _follow(view_of(graph.links, links), no_larger_than(starts, distinct_starts), by)
+    step = (F.col("hops_before") + 1).alias("step")
+    return followed.select(*graph.links.columns, "start", step, *ROUTE_MEASURES)
 
 
 def components(graph: Graph) -> DataFrame:
     """The links with a `component`: one node that stands for all the links connected with it."""
-    by = list(graph.by)
-    ends = {"source": F.col(graph.source), "target": F.col(graph.target)}
-    links = graph.links.withColumns(ends).dropna(subset=[*by, *ends])
-    labelled = _components(no_larger_than(graph.links, links), by)
+    links = _with_ends(graph).dropna(subset=[*graph.by, SOURCE, TARGET])
+    labelled = _components(view_of(graph.links, links), list(graph.by))
     return labelled.select(*graph.links.columns, "component")
 
 
-def _routes(links: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
-    """`best_routes` on normalised links. A route can itself serve as a link."""
-    start_keys = [name for name in starts.columns if name != "deadline"]
+def _follow(links: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
     starts, _ = measure(starts)
     ordinary, oversized = split_oversized(links, by)
-    whole = lookup(packed_blocks(ordinary, by), starts, start_keys, "left")
-    routes = _search(whole.withColumn("ends_at_portal", F.lit(False)), by).drop("ends_at_portal")
+    packed = packed_blocks(ordinary, by).withColumn(LINK_ID, F.monotonically_increasing_id())
+    followed = _search(packed, _departures(starts), by, links.columns)
     if oversized is None:
-        return routes
-
-    blocks, link_count = measure(ordered_blocks(oversized, [*by, "source", "target"]))
-    marked = _mark_portals(lookup(blocks, starts, start_keys, "left"), _portals(blocks, by), by)
-    deadline = F.when(F.col("starts_at_portal"), NO_DEADLINE).otherwise(F.col("deadline"))
-    local = stage(_search(marked.withColumn("deadline", deadline), by))
-
-    to_portals = stage(_keep_best(local.where("ends_at_portal"), by))
-    portals = to_portals.select(*by, F.col("target").alias("source")).distinct()
-    shortcuts, shortcut_count = measure(lookup(to_portals, portals, [*by, "source"], "left_semi"))
-    first_legs = lookup(to_portals, starts, start_keys)
-    gates = first_legs.groupBy(*by, F.col("target").alias("source")).agg(
-        F.max("deadline").alias("deadline")
+        return followed
+
+    blocks, link_count = _cut(oversized, by)
+    gates = stage(
+        lookup(blocks.select(*by, SOURCE, LINK_ID), starts, [*_shared(by, starts), SOURCE])
+        .unionByName(_portals(blocks, by, SOURCE), allowMissingColumns=True)
+        .groupBy(*by, SOURCE)
+        .agg(F.max("deadline").alias("deadline"), F.max(IS_PORTAL).alias(IS_PORTAL))
     )
-    solve = _routes if 2 * shortcut_count <= link_count else _relax
-    onward = _extend(first_legs, solve(shortcuts, gates, by), by)
-    arrivals = _keep_best(first_legs.drop("deadline").unionByName(onward), by)
-    stitched = _extend(lookup(arrivals, starts, start_keys), local, by)
-    direct = lookup(local.drop("ends_at_portal"), starts, start_keys, "left_semi")
-    return routes.unionByName(_keep_best(direct.unionByName(stitched), by))
-
-
-def _relax(links: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
-    """`_routes` by joins alone, extending the improved routes until none improves."""
-    keys = [*by, "source", "target"]
-    best, improvements = measure(lookup(links, starts, [*by, "source"], "left_semi"))
-    improved = best
-    while improvements:
-        longer = _extend(lookup(improved, starts, [*by, "source"]), links, by)
-        previous, best = best, stage(_keep_best(best.unionByName(longer), by))
-        improved, improvements = measure(best.join(previous, [*keys, *_MEASURES], "left_anti"))
-    return best
-
+    deadline = F.when(F.col(IS_PORTAL), _NO_DEADLINE).otherwise(F.col("deadline"))
+    from_gates = _departures(view_of(gates, gates.withColumn("deadline", deadline)))
+    bare = [*by, SOURCE, TARGET, *LINK_MEASURES]
+    at_portals = _best(_arrivals(_search(blocks, from_gates, by, bare, to_portals=True), by), by)
+    shortcuts, count = measure(at_portals.select(*by, "start", SOURCE, *ROUTE_MEASURES).toDF(*bare))
+
+    own_starts = no_larger_than(gates, gates.drop(IS_PORTAL).dropna())
+    entries = _departures(own_starts)
+    if 2 * count <= link_count:
+        entries = _best(entries.unionByName(_arrivals(_follow(shortcuts, own_starts, by), by)), by)
+    else:
+        entries = _relax(shortcuts, entries, by)
+    return followed.unionByName(_search(blocks, entries, by, links.columns))
+
+
+def _search(
+    blocks: DataFrame,
+    entries: DataFrame,
+    by: list[str],
+    link_columns: list[str],
+    to_portals: bool = False,
+) -> DataFrame:
+    """Search all blocks. An entry says by which route a start has arrived at a node."""
 
-def _search(blocks: DataFrame, by: list[str]) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return search_block(pa.Table.from_batches(batches), by)
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        return search_block(rows, by, link_columns, to_portals)
 
-    link_columns = [*by, "source", "target", *_MEASURES]
-    routes = blocks.select(*link_columns, F.col("source").alias("via"), "ends_at_portal")
-    grouped = blocks.select(*link_columns, "ends_at_portal", "deadline", BLOCK).groupBy(BLOCK)
-    return grouped.applyInArrow(search, routes.schema.toNullable())
+    links = blocks.select(*link_columns, BLOCK, LINK_ID, *([IS_EXIT] if to_portals else []))
+    rows = lookup(links, entries, [*_shared(by, entries), SOURCE], "left", salt_by=link_columns)
+    schema = rows.select(*link_columns, "start", "deadline", *ROUTE_MEASURES).schema
+    return rows.groupBy(BLOCK).applyInArrow(search, schema.toNullable())
 
 
-def _extend(routes: DataFrame, legs: DataFrame, by: list[str]) -> DataFrame:
-    """Continue each route that has time left with each leg that begins at its end."""
-    open_routes = routes.where(F.col("clock") < F.col("deadline")).select(
-        *by, F.struct("source", *_MEASURES).alias("so_far"), F.col("target").alias("source")
-    )
-    return (
-        lookup(legs, open_routes, [*by, "source"])
-        .where(F.col("so_far.source") != F.col("target"))
-        .select(
-            *by,
-            "so_far.source",
-            "target",
-            (F.col("so_far.cost") + F.col("cost")).alias("cost"),
-            (F.col("so_far.hops") + F.col("hops")).alias("hops"),
-            F.greatest("so_far.clock", "clock").alias("clock"),
-            "via",
-        )
-    )
+def _departures(starts: DataFrame) -> DataFrame:
+    """Each start as an entry at its own node."""
+    nothing = (F.lit(value).cast("long") for value in (0, 0, _NO_CLOCK))
+    entries = starts.withColumns({"start": F.col(SOURCE), **dict(zip(ROUTE_MEASURES, nothing))})
+    return view_of(starts, entries)
 
 
-def _keep_best(routes: DataFrame, by: list[str]) -> DataFrame:
-    keys = [*by, "source", "target"]
-    best = F.min(F.struct(*_MEASURES, "via")).alias("best")
-    return routes.groupBy(*keys).agg(best).select(*keys, "best.*")
+def _arrivals(followed: DataFrame, by: list[str]) -> DataFrame:
+    """Each followed link as an entry at its target."""
+    (cost, hops, clock), (link_cost, link_hops, link_clock) = ROUTE_MEASURES, LINK_MEASURES
+    return followed.where(F.isnotnull(TARGET)).select(
+        *by,
+        "start",
+        "deadline",
+        F.col(TARGET).alias(SOURCE),
+        (F.col(cost) + F.col(link_cost)).alias(cost),
+        (F.col(hops) + F.col(link_hops)).alias(hops),
+        F.greatest(clock, link_clock).alias(clock),
+    )
 
 
-def _portals(blocks: DataFrame, by: list[str]) -> DataFrame:
-    """The targets that are not strictly inside the range of sources of their link's block."""
-    ranges = blocks.groupBy(*by, BLOCK).agg(
-        F.min("source").alias("_lowest"), F.max("source").alias("_highest")
-    )
-    return stage(
-        lookup(blocks.select(*by, BLOCK, "target"), ranges, [*by, BLOCK])
-        .where((F.col("target") <= F.col("_lowest")) | (F.col("target") >= F.col("_highest")))
-        .select(*by, F.col("target").alias("node"))
-        .distinct()
-    )
+def _best(entries: DataFrame, by: list[str]) -> DataFrame:
+    keys = [*by, "start", "deadline", SOURCE]
+    best = F.min(F.struct(*ROUTE_MEASURES)).alias("best")
+    return entries.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
-def _mark_portals(links: DataFrame, portals: DataFrame, by: list[str]) -> DataFrame:
-    for end, flag in (("source", "starts_at_portal"), ("target", "ends_at_portal")):
-        marks = portals.select(*by, F.col("node").alias(end), F.lit(True).alias(flag))
-        links = lookup(links, no_larger_than(portals, marks), [*by, end], "left")
-    return links.fillna(False, ["starts_at_portal", "ends_at_portal"])
+def _relax(links: DataFrame, entries: DataFrame, by: list[str]) -> DataFrame:
+    """The best entry at every node, by joins alone: extend what improved until nothing does."""
+    improved, improvements = measure(entries)
+    while improvements:
+        stepped = lookup(links, improved, [*by, SOURCE])
+        in_time = stepped.where(F.col("clock_before") < F.col("deadline"))
+        previous, entries = entries, stage(_best(entries.unionByName(_arrivals(in_time, by)), by))
+        improved, improvements = measure(entries.join(previous, entries.columns, "left_anti"))
+    return entries
 
 
 def _components(links: DataFrame, by: list[str], depth: int = 0) -> DataFrame:
@@ -209,19 +183,19 @@ def _components(links: DataFrame, by: list[str], depth: int = 0) -> DataFrame:
     if oversized is None:
         return labelled
 
-    blocks, link_count = measure(ordered_blocks(oversized, [*by, "source", "target"]))
-    local = stage(_label(blocks.drop(POSITION), by))
-    bridges, bridge_count = measure(
-        lookup(_node_labels(local, by), _portals(blocks, by), [*by, "node"], "left_semi")
-        .select(*by, F.col("component").alias("source"), F.col("node").alias("target"))
-        .where(F.col("source") != F.col("target"))
+    blocks, link_count = _cut(oversized, by)
+    local = stage(_label(blocks.select(*links.columns, BLOCK), by))
+    bridges, count = measure(
+        lookup(_node_labels(local, by), _portals(blocks, by, "node"), [*by, "node"], "left_semi")
+        .select(*by, F.col("component").alias(SOURCE), F.col("node").alias(TARGET))
+        .where(F.col(SOURCE) != F.col(TARGET))
         .distinct()
     )
-    if 2 * bridge_count > link_count:
+    if 2 * count > link_count:
         merged = _merge_neighbours(bridges, by, seed=depth)
         local = _relabel(local, "component", merged, by)
-        bridges = _relabel(_relabel(bridges, "source", merged, by), "target", merged, by)
-        bridges = bridges.where(F.col("source") != F.col("target")).distinct()
+        bridges = _relabel(_relabel(bridges, SOURCE, merged, by), TARGET, merged, by)
+        bridges = bridges.where(F.col(SOURCE) != F.col(TARGET)).distinct()
     joined = _node_labels(_components(bridges, by, depth + 1), by).distinct()
     return labelled.unionByName(_relabel(local, "component", joined, by))
 
@@ -230,19 +204,18 @@ def _label(blocks: DataFrame, by: list[str]) -> DataFrame:
     def label(links: pa.Table) -> pa.Table:
         return label_block(links.drop_columns(BLOCK), by)
 
-    schema = blocks.drop(BLOCK).withColumn("component", F.col("source")).schema
-    return blocks.groupBy(BLOCK).applyInArrow(label, schema)
+    schema = blocks.drop(BLOCK).withColumn("component", F.col(SOURCE)).schema
+    return blocks.groupBy(BLOCK).applyInArrow(label, schema.toNullable())
 
 
 def _node_labels(labelled: DataFrame, by: list[str]) -> DataFrame:
-    return labelled.select(*by, F.explode(F.array("source", "target")).alias("node"), "component")
+    return labelled.select(*by, F.explode(F.array(SOURCE, TARGET)).alias("node"), "component")
 
 
 def _merge_neighbours(links: DataFrame, by: list[str], seed: int) -> DataFrame:
     """Randomised contraction: each node joins whichever of it and its neighbours hashes lowest."""
     ends = [
-        F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node"))
-        for end in ("source", "target")
+        F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in (SOURCE, TARGET)
     ]
     return stage(
         _node_labels(links.withColumn("component", F.least(*ends)), by)
@@ -255,7 +228,39 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, by: list[str]) ->
     """Replace the nodes in a column by their components, where `labels` gives one."""
     renamed = labels.select(*by, F.col("node").alias(column), F.col("component").alias("_label"))
     return (
-        lookup(rows, no_larger_than(labels, renamed), [*by, column], "left")
+        lookup(rows, view_of(labels, renamed), [*by, column], "left")
         .withColumn(column, F.coalesce("_label", column))
         .drop("_label")
     )
+
+
+def _cut(links: DataFrame, by: list[str]) -> tuple[DataFrame, int]:
+    """The links in ordered blocks, and their number.
+
+    A link is an exit unless its target lies strictly inside the range of its block's sources.
+    """
+    blocks, count = measure(ordered_blocks(links, [*by, SOURCE, TARGET]))
+    ranges = blocks.groupBy(*by, BLOCK).agg(
+        F.min(SOURCE).alias("_lowest"), F.max(SOURCE).alias("_highest")
+    )
+    outside = (F.col(TARGET) <= F.col("_lowest")) | (F.col(TARGET) >= F.col("_highest"))
+    marked = lookup(blocks, ranges, [*by, BLOCK]).select(
+        *links.columns,
+        BLOCK,
+        F.col(POSITION).alias(LINK_ID),
+        F.coalesce(outside, F.lit(False)).alias(IS_EXIT),
+    )
+    return marked, count
+
+
+def _portals(blocks: DataFrame, by: list[str], name: str) -> DataFrame:
+    exits = blocks.where(IS_EXIT)
+    return exits.select(*by, F.col(TARGET).alias(name), F.lit(True).alias(IS_PORTAL)).distinct()
+
+
+def _with_ends(graph: Graph) -> DataFrame:
+    return graph.links.withColumns({SOURCE: F.col(graph.source), TARGET: F.col(graph.target)})
+
+
+def _shared(by: list[str], frame: DataFrame) -> list[str]:
+    return [name for name in by if name in frame.columns]

@@ -47,7 +47,11 @@ def least_cover(points: DataFrame, intervals: DataFrame, by: Sequence[str]) -> D
     ranked = stage(
         running(events, by, [at, "side"], rank=points_before)
         .groupBy(*by, "low", "high")
-        .agg(F.min("rank").alias("rank"), F.max("rank").alias("beyond"), F.min("value").alias("value"))
+        .agg(
+            F.min("rank").alias("rank"),
+            F.max("rank").alias("beyond"),
+            F.min("value").alias("value"),
+        )
         .where(F.col("high").isNull() | (F.col("rank") < F.col("beyond")))
     )
     widest = ranked.agg(F.max(F.col("beyond") - F.col("rank"))).first()[0] or 1

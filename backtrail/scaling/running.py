@@ -20,7 +20,7 @@ from backtrail.scaling.blocks import (
     ordered_blocks,
     split_oversized,
 )
-from backtrail.sources.scratch import no_larger_than
+from backtrail.sources.scratch import view_of
 
 Order = Sequence[Column | str]
 
@@ -34,6 +34,7 @@ class Total:
     aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
     of_nothing: int | None
+    within: tuple[str, ...] = ()
 
 
 def sum_so_far(value: Column | str, inclusive: bool = True) -> Total:
@@ -46,9 +47,9 @@ def max_so_far(value: Column | str, inclusive: bool = True) -> Total:
     return Total(value, inclusive, F.max, F.greatest, None)
 
 
-def rows_so_far() -> Total:
-    """The row's number, from 1."""
-    return sum_so_far(F.lit(1))
+def rows_so_far(*within: str) -> Total:
+    """The row's number from 1, optionally among the rows that agree in some further columns."""
+    return replace(sum_so_far(F.lit(1)), within=within)
 
 
 def running(frame: DataFrame, by: Sequence[str], order: Order, **totals: Total) -> DataFrame:
@@ -56,7 +57,7 @@ def running(frame: DataFrame, by: Sequence[str], order: Order, **totals: Total)
     ordinary, oversized = split_oversized(frame, by)
     result = _scan(ordinary, by, order, totals)
     if oversized is None:
-        return no_larger_than(ordinary, result)
+        return view_of(ordinary, result)
     blocks = ordered_blocks(oversized, [*by, *order])
     return result.unionByName(running_in_blocks(blocks, by, [POSITION], **totals).drop(POSITION))
 
@@ -65,22 +66,11 @@ def running_in_blocks(
     blocks: DataFrame, by: Sequence[str], order: Order, **totals: Total
 ) -> DataFrame:
     """`running` for rows that already have a `BLOCK` of bounded size that rises with the order."""
-    keys = [*by, BLOCK]
-    block_totals = blocks.groupBy(*by, F.col(BLOCK).alias("_turn")).agg(
-        *(total.aggregate(total.value).alias(name) for name, total in totals.items())
-    )
-    earlier = {
-        f"_earlier_{name}": replace(total, value=name, inclusive=False)
-        for name, total in totals.items()
-    }
-    carried = broadcast_if_small(running(block_totals, by, ["_turn"], **earlier)).select(
-        *by, F.col("_turn").alias(BLOCK), *earlier
-    )
-    merged = {
-        name: total.merge(F.col(f"_earlier_{name}"), F.col(name)) for name, total in totals.items()
-    }
-    scanned = _scan(blocks, keys, order, totals)
-    return join_groups(scanned, carried, keys).withColumns(merged).drop(BLOCK, *earlier)
+    scanned = _scan(blocks, [*by, BLOCK], order, totals)
+    for within in dict.fromkeys(total.within for total in totals.values()):
+        alike = {name: total for name, total in totals.items() if total.within == within}
+        scanned = _add_earlier_blocks(scanned, blocks, [*by, *within], alike)
+    return scanned.drop(BLOCK)
 
 
 def best_as_of(
@@ -103,10 +93,28 @@ def best_as_of(
 def _scan(
     frame: DataFrame, by: Sequence[str], order: Order, totals: Mapping[str, Total]
 ) -> DataFrame:
-    window = Window.partitionBy(*by).orderBy(*order)
-
     def column(total: Total) -> Column:
+        window = Window.partitionBy(*by, *total.within).orderBy(*order)
         rows = window.rowsBetween(Window.unboundedPreceding, 0 if total.inclusive else -1)
         return F.coalesce(total.aggregate(total.value).over(rows), F.lit(total.of_nothing))
 
     return frame.withColumns({name: column(total) for name, total in totals.items()})
+
+
+def _add_earlier_blocks(
+    scanned: DataFrame, blocks: DataFrame, by: Sequence[str], totals: Mapping[str, Total]
+) -> DataFrame:
+    block_totals = blocks.groupBy(*by, F.col(BLOCK).alias("_turn")).agg(
+        *(total.aggregate(total.value).alias(name) for name, total in totals.items())
+    )
+    earlier = {
+        f"_earlier_{name}": replace(total, value=name, inclusive=False, within=())
+        for name, total in totals.items()
+    }
+    carried = broadcast_if_small(running(block_totals, by, ["_turn"], **earlier)).select(
+        *by, F.col("_turn").alias(BLOCK), *earlier
+    )
+    merged = {
+        name: total.merge(F.col(f"_earlier_{name}"), F.col(name)) for name, total in totals.items()
+    }
+    return join_groups(scanned, carried, [*by, BLOCK]).withColumns(merged).drop(*earlier)

@@ -15,6 +15,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from backtrail.settings import task_rows
 from backtrail.sources.folders import Folder
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -57,7 +58,17 @@ def measure(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def no_larger_than(source: DataFrame, derived: DataFrame) -> DataFrame:
-    """Return `derived`, noting that it is cheap to compute from `source` and has no more rows."""
+    """Return `derived`, which has at most the rows of `source`.
+
+    If the source is known to be small, so is the result, and measuring it needs no staging.
+    """
+    if source in _row_bounds and _row_bounds[source] <= task_rows(source.sparkSession):
+        _row_bounds[derived] = _row_bounds[source]
+    return derived
+
+
+def view_of(source: DataFrame, derived: DataFrame) -> DataFrame:
+    """Return `derived`, a mere filter or projection of `source` that is never worth staging."""
     if source in _row_bounds:
         _row_bounds[derived] = _row_bounds[source]
     return derived

@@ -29,7 +29,12 @@ def conform(source: DataFrame, table: str) -> DataFrame:
     for name, kind in declared.items():
         if kind == LSN and isinstance(found[name], FloatType | DoubleType):
             raise SchemaError(f"{table}.{name} is floating point and cannot hold 25 digits")
-    return source.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()))
+    return source.select(
+        *(
+            name if found[name].simpleString() == kind else source[name].cast(kind).alias(name)
+            for name, kind in declared.items()
+        )
+    )
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

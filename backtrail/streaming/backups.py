@@ -16,7 +16,7 @@ from backtrail.operators.log_health import covered_stretches, gaps_between
 from backtrail.operators.plan import restore_plan
 from backtrail.operators.tail import filter_empty_logs
 from backtrail.settings import stream_join_salts
-from backtrail.sources.scratch import no_larger_than, stage
+from backtrail.sources.scratch import stage, view_of
 from backtrail.sources.store import Commit, Store
 from backtrail.sources.upsert import Upsert
 from backtrail.streaming.sink import CHECKPOINT, commit_each_batch
@@ -88,7 +88,7 @@ def maintain_windows(backup_sets: DataFrame, store: Store) -> DataStreamWriter:
     """Keep `backup_windows` current; a late backup can join two stored windows into one."""
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        arrived = no_larger_than(batch, single_backup_windows(batch))
+        arrived = view_of(batch, single_backup_windows(batch))
         Upsert(commit, arrived, ["server"]).merge(WINDOWS, arrived, merge_windows)
 
     return commit_each_batch(backup_sets, store, update)

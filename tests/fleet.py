@@ -144,12 +144,14 @@ class Fleet:
         media_set_id = self._one(*self.media)["media_set_id"] if shared else next(self._ids)
         families, start = self._one(1, 1, 1, 2, 3), self._time(progress)
         size = self._maybe(self._one(0, -5, 100, 200, 200, 400, 900, 10**12))
+        finish = start + timedelta(hours=self._one(0, 0, 12, 60, -1))
+        letter = self._one("F", "x", None) if self._chance(dirt) else self._spelled(kind)
         self.backups.append(
             {
                 "backup_set_id": next(self._ids),
                 "media_set_id": media_set_id,
                 "database_name": self._maybe(self._spelled(name), dirt),
-                "backup_type": self._one("F", "x", None) if self._chance(dirt) else self._spelled(kind),
+                "backup_type": letter,
                 "is_copy_only": self._maybe(self._chance(dirt), dirt),
                 "first_family_number": 2 if self._chance(dirt) else 1,
                 "last_family_number": families,
@@ -158,7 +160,7 @@ class Fleet:
                 "database_backup_lsn": lsn(lineage),
                 "checkpoint_lsn": lsn(first),
                 "backup_start_date": self._maybe(start),
-                "backup_finish_date": self._maybe(start + timedelta(hours=self._one(0, 0, 12, 60, -1))),
+                "backup_finish_date": self._maybe(finish),
                 "server_name": self._maybe(self._spelled(self._one("sql-a", "sql-b"))),
                 "backup_size": size,
                 "compressed_backup_size": self._maybe(size),
@@ -166,15 +168,19 @@ class Fleet:
         )
         for family in range(1, 1 if shared else families + self._one(1, 1, 1, 2)):
             for mirror in range(self._one(1, 1, 1, 2, 1 if family == 1 else 0)):
-                self.media.append(self._file(name, family, mirror, dirt) | {"media_set_id": media_set_id})
+                file = self._file(name, family, mirror, dirt)
+                self.media.append(file | {"media_set_id": media_set_id})
 
     def _file(self, name: str, family: int, mirror: int, dirt: float) -> dict:
         suffix = self._one("bak", "BAK", "trn", "full", "bak ")
-        path = f"{self._one(*FOLDERS)}\\{name}\\{name.upper()}_{self._random.randrange(200)}.{suffix}"
+        folder, number = self._one(*FOLDERS), self._random.randrange(200)
+        path = f"{folder}\\{name}\\{name.upper()}_{number}.{suffix}"
+        if self._chance(3 * dirt):
+            path = self._one("NUL", "Nul: ", None)
         return {
             "family_sequence_number": family,
             "mirror": mirror,
-            "physical_device_name": self._one("NUL", "Nul: ", None) if self._chance(3 * dirt) else path,
+            "physical_device_name": path,
             "device_type": self._one(2, 2, 2, 102, 5, 105, 7, 9, None),
         }
 
