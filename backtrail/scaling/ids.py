@@ -23,23 +23,23 @@ def id_blocks(rows: DataFrame, id_col: str) -> DataFrame:
 def ids_at_ranks(rows: DataFrame, id_col: str, ranks: Iterable[int]) -> dict[int, int]:
     """The id at each of a few ranks, from 1. Ranks beyond the table are left out."""
     wanted = integer_array(sorted(set(ranks)))
-    ids = id_blocks(rows.select(F.col(id_col).alias("id")), "id")
-    sizes = ids.groupBy(BLOCK).agg(
+    ids = id_blocks(rows.select(id_col), id_col).toDF("id", "block")
+    sizes = ids.groupBy("block").agg(
         F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high")
     )
     before = F.col("before")
     hit = stage(
-        running(sizes, [], [BLOCK], before=sum_so_far("rows", inclusive=False)).where(
+        running(sizes, [], ["block"], before=sum_so_far("rows", inclusive=False)).where(
             F.exists(wanted, lambda rank: rank.between(before + 1, before + F.col("rows")))
         )
     )
     low, high = hit.agg(F.min("low"), F.max("high")).first()
     if low is None:
         return {}
-    rank = before + F.row_number().over(Window.partitionBy(BLOCK).orderBy("id"))
+    rank = before + F.row_number().over(Window.partitionBy("block").orderBy("id"))
     found = (
         ids.where(F.col("id").between(low, high))
-        .join(broadcast_if_small(hit), BLOCK)
+        .join(broadcast_if_small(hit), "block")
         .select(rank.alias("rank"), "id")
         .where(F.array_contains(wanted, F.col("rank")))
     )

@@ -10,7 +10,13 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from backtrail.sources.folders import Folder
 from backtrail.sources.schemas import LSN, TABLES, ddl
+from backtrail.sources.store import Store
+
+# File formats and their reader options. Paths are full of backslashes, so CSV must not escape
+# with them.
+FORMATS = {"parquet": {}, "orc": {}, "csv": {"header": True, "escape": '"', "mode": "FAILFAST"}}
 
 # Rule and request tables are written by hand; one beyond this size is a mistake.
 MAX_SETTINGS_ROWS = 100_000
@@ -38,8 +44,18 @@ def conform(source: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The Parquet file or folder `<data_dir>/<table>.parquet`, in its declared schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
+    """A table of a data folder, in its declared schema.
+
+    It is the file or folder `<table>.parquet`, `.orc` or `.csv`. The data folder may also be the
+    output of an earlier job that published the table.
+    """
+    folder = Folder(spark, data_dir)
+    for kind, options in FORMATS.items():
+        if folder.exists(f"{table}.{kind}"):
+            return conform(spark.read.load(folder.child(f"{table}.{kind}"), kind, **options), table)
+    if table in (store := Store(spark, data_dir)):
+        return conform(store.read(table), table)
+    raise FileNotFoundError(f"{data_dir} holds no table {table}")
 
 
 def read_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
