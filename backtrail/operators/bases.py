@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from backtrail.functions.labels import DIFFERENTIAL, FULL
 from backtrail.scaling.intervals import least_cover
 from backtrail.scaling.joins import lookup
+from backtrail.sources.scratch import view_of
 
 BACKUP_COLUMNS = (
     "backup_set_id",
@@ -127,7 +128,7 @@ def first_log(later_logs: DataFrame) -> DataFrame:
 def first_log_per_base(logs: DataFrame, bases: DataFrame) -> DataFrame:
     """`first_log` for any number of bases per database, without pairing bases and logs."""
     covers = least_cover(
-        bases.select("db", F.col("base_lsn").alias("point")),
+        view_of(bases, bases.select("db", F.col("base_lsn").alias("point"))),
         logs.select(
             "db",
             F.col("first_lsn").alias("low"),

@@ -61,12 +61,9 @@ def filter_null_device(media: DataFrame) -> DataFrame:
     return media.where(~fold("physical_device_name").isin(*NULL_DEVICES))
 
 
-def join_backup_media(
-    backups: DataFrame, media: DataFrame, how: str = "inner", also: Column | None = None
-) -> DataFrame:
+def join_backup_media(backups: DataFrame, media: DataFrame, how: str = "inner") -> DataFrame:
     """Match each backup with the stripes of its media set that lie in its family range."""
-    match = _is_stripe_of(F.col) if also is None else _is_stripe_of(F.col) & also
-    return backups.join(_stripes(media), match, how).drop("_stripe_set_id")
+    return backups.join(_stripes(media), _is_stripe_of(F.col), how).drop("_stripe_set_id")
 
 
 def has_file(media: DataFrame) -> Column:
@@ -160,15 +157,15 @@ class Catalog:
         return self.with_a_file(filter_backup_type(self.regular, *letters or CHAIN_TYPES))
 
     def with_a_file(self, regular: DataFrame) -> DataFrame:
-        """The usable ones among some regular backups."""
-        if self.all_usable:
-            return regular
-        return join_backup_media(regular, self.kept_media, "left_semi")
+        """The usable ones among some regular backups.
+
+        Unlike a semi join, the subquery stays behind any join that has thinned out the backups.
+        """
+        return regular if self.all_usable else regular.where(has_file(self.kept_media))
 
     def discarded(self, *letters: str) -> DataFrame:
         """The regular backups of the given types that have no file."""
-        backups = filter_backup_type(self.regular, *letters)
-        return join_backup_media(backups, self.kept_media, "left_anti")
+        return filter_backup_type(self.regular, *letters).where(~has_file(self.kept_media))
 
     def files(self, backups: DataFrame | None = None) -> DataFrame:
         """One row per usable file of the given backups, by default of all regular ones."""

@@ -4,7 +4,7 @@ Fields are first read as variants, which keep their JSON type. Reading them stra
 columns would accept `12` for `"12"` and could not tell a malformed value from an absent one.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -40,15 +40,16 @@ def _flag(value: Column) -> Column:
 
 
 def _byte(value: Column) -> Column:
-    return F.when(_typed(value, "BIGINT").between(0, 255), value.try_cast("smallint"))
+    number = value.try_cast("smallint")
+    return F.when((F.schema_of_variant(value) == "BIGINT") & number.between(0, 255), number)
 
 
 def _lsn(value: Column) -> Column:
-    return F.when(_text(value).rlike(_LSN_FORM), value.cast("string").try_cast(LSN))
+    return F.regexp_extract(_text(value), _LSN_FORM, 0).try_cast(LSN)
 
 
 def _time(value: Column) -> Column:
-    return F.when(_text(value).rlike(_TIME_FORM), value.cast("string").try_cast("timestamp_ntz"))
+    return F.regexp_extract(_text(value), _TIME_FORM, 0).try_cast("timestamp_ntz")
 
 
 # The declared fields of a payload. A decoder gives null for a value of the wrong form.
@@ -85,15 +86,15 @@ def decode_changes(feed: DataFrame) -> DataFrame:
     decoded = (
         feed.distinct()
         .transform(_with_body)
-        .withColumn("entries", body["files"].try_cast("array<variant>"))
+        .withColumn("entries", body["files"].try_cast(f"array<struct<{_variants(FILE_FIELDS)}>>"))
         .select(
             "*",
-            *(decode(body[name]).alias(name) for name, decode in BACKUP_FIELDS.items()),
-            F.transform(entries, _decode_file).alias("files"),
+            *_decoded(body, BACKUP_FIELDS),
+            F.transform(entries, lambda sent: F.struct(_decoded(sent, FILE_FIELDS))).alias("files"),
         )
     )
     malformed = _any(
-        *(_is_given(body[name]) & F.isnull(name) for name in BACKUP_FIELDS),
+        *(F.isnull(name) & _is_given(body[name]) for name in BACKUP_FIELDS),
         _is_given(body["files"]) & entries.isNull(),
         F.array_contains(F.zip_with(entries, "files", _is_malformed_file), True),
     )
@@ -211,7 +212,7 @@ def _with_body(feed: DataFrame) -> DataFrame:
     ends in a marker, which is only reached if nothing else comes between. Being the payload's
     own hash, the marker cannot be part of it.
     """
-    fields = ", ".join(f"{name} variant" for name in (*BACKUP_FIELDS, "files"))
+    fields = _variants([*BACKUP_FIELDS, "files"])
     payload, marker = F.col("payload"), F.xxhash64("payload")
     text = F.concat(F.lit("["), payload, F.lit(',{"end_marker":'), marker, F.lit("}]"))
     items = F.from_json(text, f"array<struct<{fields}, end_marker bigint>>", _STRICT_JSON)
@@ -219,22 +220,18 @@ def _with_body(feed: DataFrame) -> DataFrame:
     return feed.withColumn("items", items).select(*feed.columns, body.alias("body"))
 
 
-def _field(entry: Column, name: str) -> Column:
-    return F.try_variant_get(entry, f"$.{name}", "variant")
+def _variants(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} variant" for name in names)
 
 
-def _decode_file(entry: Column) -> Column:
-    return F.struct(
-        *(decode(_field(entry, name)).alias(name) for name, decode in FILE_FIELDS.items())
-    )
+def _decoded(sent: Column, fields: Mapping[str, Decoder]) -> list[Column]:
+    return [decode(sent[name]).alias(name) for name, decode in fields.items()]
 
 
 def _is_malformed_file(entry: Column, decoded: Column) -> Column:
-    is_object = F.coalesce(F.schema_of_variant(entry).startswith("OBJECT"), F.lit(False))
-    return _any(
-        ~is_object,
-        *(_is_given(_field(entry, name)) & decoded[name].isNull() for name in FILE_FIELDS),
-    )
+    """Whether a list entry is no object, or has a value that did not survive decoding."""
+    lost = (decoded[name].isNull() & _is_given(entry[name]) for name in FILE_FIELDS)
+    return _any(entry.isNull(), *lost)
 
 
 def _is_given(value: Column) -> Column:

@@ -75,29 +75,6 @@ def stop_reasons(chains: Chains, databases: DataFrame) -> DataFrame:
     )
 
 
-def chain_reach(chains: Chains) -> DataFrame:
-    """One row per chain: its members, the size of its tail and the LSN where it ends."""
-    tails = chains.tails.groupBy("db", "seed_lsn").agg(
-        F.count("*").alias("tail_logs"),
-        F.max("log_level").alias("tail_depth"),
-        F.max("last_lsn").alias("tail_end"),
-    )
-    end = F.greatest("full.last_lsn", "diff.last_lsn", "seed_lsn", "tail_end")
-    return (
-        lookup(chains.heads, tails, ["db", "seed_lsn"], "left")
-        .fillna(0, ["tail_logs", "tail_depth"])
-        .select(
-            "full_set_id",
-            "db",
-            F.col("diff.backup_set_id").alias("diff_set_id"),
-            F.col("first_log.backup_set_id").alias("first_log_set_id"),
-            "tail_logs",
-            "tail_depth",
-            end.alias("end_lsn"),
-        )
-    )
-
-
 def exposure(planned: DataFrame, targets: DataFrame, now: datetime) -> DataFrame:
     """How much each registered database would lose if its `planned` backups were restored now."""
     reached = planned.groupBy("db").agg(F.max("backup_finish_date").alias("recoverable_until"))

@@ -17,7 +17,7 @@ from backtrail.operators.scripts import (
     recovery_steps,
     statement_of_step,
 )
-from backtrail.scaling.joins import lookup
+from backtrail.scaling.joins import join_many, lookup
 from backtrail.scaling.running import best_as_of
 from backtrail.sources.scratch import no_larger_than, stage
 
@@ -81,14 +81,14 @@ def plans_per_full(catalog: Catalog, fulls: DataFrame) -> DataFrame:
 def plans_for_calls(calls: DataFrame, plans: DataFrame) -> DataFrame:
     """The plan rows of every call from `choose_fulls` that asks for a plan."""
     asking = no_larger_than(calls, calls.where(F.col("output_mode").isin(*PLAN_MODES)))
-    return lookup(plans, asking, _CHAIN).select("request_id", "database_name", *PLAN_COLUMNS)
+    return join_many(plans, asking, _CHAIN).select("request_id", "database_name", *PLAN_COLUMNS)
 
 
 def scripts_for_calls(calls: DataFrame, plans: DataFrame, rewrites: Rewrites) -> DataFrame:
     """The statements of every call that asks for a script, in the caller's own spelling."""
     asking = no_larger_than(calls, calls.where(F.col("output_mode").isin(*SCRIPT_MODES)))
     needed = no_larger_than(plans, lookup(plans, asking, _CHAIN, "left_semi"))
-    files = lookup(relocate_plan(number_statements(needed, _CHAIN), rewrites), asking, _CHAIN)
+    files = join_many(relocate_plan(number_statements(needed, _CHAIN), rewrites), asking, _CHAIN)
     steps = files.unionByName(recovery_steps(asking, needed, _CHAIN), allowMissingColumns=True)
     return steps.select(
         "request_id",

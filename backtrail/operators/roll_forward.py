@@ -22,7 +22,7 @@ from backtrail.operators.bases import (
 from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.tail import filter_empty_logs
 from backtrail.scaling.graph import Graph, follow
-from backtrail.scaling.joins import lookup
+from backtrail.scaling.joins import join_many, lookup
 from backtrail.scaling.running import best_as_of, max_so_far, running
 from backtrail.sources.scratch import measure, no_larger_than, stage
 
@@ -36,7 +36,7 @@ def roll_forward(logs: DataFrame, walkers: DataFrame) -> DataFrame:
     walkers, _ = measure(walkers)
     links = _next_logs(logs, walkers)
     steps = follow(Graph(links, ["db"], "position", "last_lsn", clock="finished"), walkers)
-    walked = lookup(steps, walkers, ["db", "start"])
+    walked = join_many(steps, walkers, ["db", "start"])
     if "deadline" in walkers.columns:
         walked = walked.where(F.col("clock_before") < F.col("deadline"))
     return walked.select(*walkers.columns, "step", "backup_set_id", "finished")

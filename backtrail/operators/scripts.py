@@ -19,7 +19,7 @@ from backtrail.functions.statements import (
 from backtrail.operators.catalog import Catalog
 from backtrail.operators.chain import CHAIN_ORDER
 from backtrail.operators.plan import relocate_plan, restore_plan
-from backtrail.scaling.joins import lookup
+from backtrail.scaling.joins import join_many, lookup
 from backtrail.scaling.running import rows_so_far, running, sum_so_far
 from backtrail.sources.scratch import no_larger_than
 
@@ -140,7 +140,7 @@ def server_runbook(plan: DataFrame, placements: DataFrame) -> DataFrame:
         [F.col("rpo_minutes").asc_nulls_last(), "db"],
         lines_before=sum_so_far("lines", inclusive=False),
     )
-    return lookup(script_of_plan(plan, lengths.select("db")), offsets, ["db"]).select(
+    return join_many(script_of_plan(plan, lengths.select("db")), offsets, ["db"]).select(
         "server",
         (F.col("lines_before") + F.col("statement_no")).alias("line_no"),
         "db",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.scaling.graph import Graph, follow
-from backtrail.scaling.joins import lookup
+from backtrail.scaling.joins import join_many, lookup
 from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 LINEAGE = ("db", "database_backup_lsn")
@@ -39,9 +39,8 @@ def join_log_successor(logs: DataFrame) -> DataFrame:
     following = filter_empty_logs(logs).select(
         *LINEAGE, F.col("first_lsn").alias("link_lsn"), F.col("backup_set_id").alias("next_set_id")
     )
-    return previous.join(following, [*LINEAGE, "link_lsn"]).select(
-        "prev_set_id", "next_set_id", "db", "link_lsn"
-    )
+    pairs = join_many(view_of(logs, previous), view_of(logs, following), [*LINEAGE, "link_lsn"])
+    return pairs.select("prev_set_id", "next_set_id", "db", "link_lsn")
 
 
 def log_chain(logs: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from backtrail.operators import branches, roll_forward
 from backtrail.operators.bases import filter_max_full_date, packed_backup
 from backtrail.operators.catalog import Catalog
 from backtrail.operators.chain import chains_from, current_chains
-from backtrail.operators.protection import chain_reach
+from backtrail.operators.reach import chain_reach
 from backtrail.operators.requests import distinct_calls
 from backtrail.sources.store import job_output
 from backtrail.sources.tables import lsns_as_text, read_table

@@ -29,7 +29,7 @@ def stream_usable_files(
     """Match backups with their files while both arrive as separate streams."""
     tables = ["backup_sets", "backup_media"]
     store = _catch_up(spark, data_dir, out_dir, landing_dir, tables, backups.match_files)
-    return backups.matched_files(store)
+    return store.read(backups.USABLE_FILES)
 
 
 def stream_restore_plan(

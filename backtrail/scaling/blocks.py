@@ -1,12 +1,11 @@
 """Finding the groups that are too large for one task, and cutting them into ordered blocks."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.settings import task_rows
+from backtrail.settings import parallelism, task_rows
 from backtrail.sources.scratch import measure, stage, view_of
 
 BLOCK = "_block"
@@ -32,12 +31,11 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def oversized_groups(frame: DataFrame, by: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than a task should hold, with the `PIECES` each needs, or None.
+def oversized_groups(frame: DataFrame, by: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys with more rows than a limit, with the `PIECES` that each one needs, or None.
 
     The sizes are estimates. They only decide how work is divided, never what it yields.
     """
-    limit = task_rows(frame.sparkSession)
     expected = min(limit, _SAMPLED_PER_TASK)
     groups, found = measure(
         frame.select(*by)
@@ -52,11 +50,12 @@ def oversized_groups(frame: DataFrame, by: Sequence[str]) -> DataFrame | None:
 def split_oversized(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit a task, and the rows of the others (None if all fit)."""
     frame, rows = measure(frame)
-    if rows <= task_rows(frame.sparkSession):
+    limit = task_rows(frame.sparkSession)
+    if rows <= limit:
         return frame, None
     if not by:
         return frame.where(F.lit(False)), frame
-    groups = oversized_groups(frame, by)
+    groups = oversized_groups(frame, by, limit)
     if groups is None:
         return frame, None
     keys = broadcast_if_small(groups)
@@ -66,11 +65,20 @@ def split_oversized(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Dat
     )
 
 
+def block_count(frame: DataFrame) -> int:
+    """The number of blocks to aim for. They are a quarter full, which leaves room for chance."""
+    return 1 + 4 * measure(frame)[1] // task_rows(frame.sparkSession)
+
+
+def task_count(frame: DataFrame) -> int:
+    """The number of tasks that share a frame's blocks."""
+    return min(block_count(frame), parallelism(frame.sparkSession))
+
+
 def packed_blocks(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add a `BLOCK` that packs many small groups together and never separates a group."""
-    frame, rows = measure(frame)
-    blocks = 1 + 4 * rows // task_rows(frame.sparkSession)
-    return frame.withColumn(BLOCK, F.pmod(F.xxhash64(*by), F.lit(blocks)))
+    frame, _ = measure(frame)
+    return view_of(frame, frame.withColumn(BLOCK, F.pmod(F.xxhash64(*by), block_count(frame))))
 
 
 def ordered_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -79,17 +87,12 @@ def ordered_blocks(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame
     The result is staged because range boundaries are sampled: all its readers, and any retry,
     must see the same blocks.
     """
-    frame, rows = measure(frame)
-    spark = frame.sparkSession
-    limit = task_rows(spark)
-    parallelism = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    frame, _ = measure(frame)
     # The hash lets a long run of ties spread over several partitions.
     keys = [*order, F.xxhash64(*frame.columns)]
     return stage(
-        frame.repartitionByRange(min(parallelism, max(1, math.ceil(rows / limit))), *keys)
+        frame.repartitionByRange(task_count(frame), *keys)
         .sortWithinPartitions(*keys)
         .withColumn(POSITION, F.monotonically_increasing_id())
-        .withColumn(BLOCK, F.expr(f"{POSITION} div {limit}"))
+        .withColumn(BLOCK, F.expr(f"{POSITION} div {task_rows(frame.sparkSession)}"))
     )

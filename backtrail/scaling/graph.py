@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from backtrail.scaling import block_search
@@ -31,7 +31,14 @@ from backtrail.scaling.block_search import (
     label_block,
     search_block,
 )
-from backtrail.scaling.blocks import BLOCK, POSITION, ordered_blocks, packed_blocks, split_oversized
+from backtrail.scaling.blocks import (
+    BLOCK,
+    POSITION,
+    ordered_blocks,
+    packed_blocks,
+    split_oversized,
+    task_count,
+)
 from backtrail.scaling.joins import lookup
 from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
@@ -94,11 +101,11 @@ def _follow(links: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
     starts, _ = measure(starts)
     ordinary, oversized = split_oversized(links, by)
     packed = packed_blocks(ordinary, by).withColumn(LINK_ID, F.monotonically_increasing_id())
-    followed = _search(packed, _departures(starts), by, links.columns)
+    followed = _search(view_of(ordinary, packed), _departures(starts), by, links.columns)
     if oversized is None:
         return followed
 
-    blocks, link_count = _cut(oversized, by)
+    blocks, link_count = measure(_cut(oversized, by))
     gates = stage(
         lookup(blocks.select(*by, SOURCE, LINK_ID), starts, [*_shared(by, starts), SOURCE])
         .unionByName(_portals(blocks, by, SOURCE), allowMissingColumns=True)
@@ -136,7 +143,7 @@ def _search(
     links = blocks.select(*link_columns, BLOCK, LINK_ID, *([IS_EXIT] if to_portals else []))
     rows = lookup(links, entries, [*_shared(by, entries), SOURCE], "left", salt_by=link_columns)
     schema = rows.select(*link_columns, "start", "deadline", *ROUTE_MEASURES).schema
-    return rows.groupBy(BLOCK).applyInArrow(search, schema.toNullable())
+    return _by_block(rows, task_count(blocks)).applyInArrow(search, schema.toNullable())
 
 
 def _departures(starts: DataFrame) -> DataFrame:
@@ -183,8 +190,8 @@ def _components(links: DataFrame, by: list[str], depth: int = 0) -> DataFrame:
     if oversized is None:
         return labelled
 
-    blocks, link_count = _cut(oversized, by)
-    local = stage(_label(blocks.select(*links.columns, BLOCK), by))
+    blocks, link_count = measure(_cut(oversized, by))
+    local = stage(_label(view_of(blocks, blocks.select(*links.columns, BLOCK)), by))
     bridges, count = measure(
         lookup(_node_labels(local, by), _portals(blocks, by, "node"), [*by, "node"], "left_semi")
         .select(*by, F.col("component").alias(SOURCE), F.col("node").alias(TARGET))
@@ -205,7 +212,7 @@ def _label(blocks: DataFrame, by: list[str]) -> DataFrame:
         return label_block(links.drop_columns(BLOCK), by)
 
     schema = blocks.drop(BLOCK).withColumn("component", F.col(SOURCE)).schema
-    return blocks.groupBy(BLOCK).applyInArrow(label, schema.toNullable())
+    return _by_block(blocks, task_count(blocks)).applyInArrow(label, schema.toNullable())
 
 
 def _node_labels(labelled: DataFrame, by: list[str]) -> DataFrame:
@@ -234,12 +241,12 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, by: list[str]) ->
     )
 
 
-def _cut(links: DataFrame, by: list[str]) -> tuple[DataFrame, int]:
-    """The links in ordered blocks, and their number.
+def _cut(links: DataFrame, by: list[str]) -> DataFrame:
+    """The links in ordered blocks.
 
     A link is an exit unless its target lies strictly inside the range of its block's sources.
     """
-    blocks, count = measure(ordered_blocks(links, [*by, SOURCE, TARGET]))
+    blocks = ordered_blocks(links, [*by, SOURCE, TARGET])
     ranges = blocks.groupBy(*by, BLOCK).agg(
         F.min(SOURCE).alias("_lowest"), F.max(SOURCE).alias("_highest")
     )
@@ -250,7 +257,12 @@ def _cut(links: DataFrame, by: list[str]) -> tuple[DataFrame, int]:
         F.col(POSITION).alias(LINK_ID),
         F.coalesce(outside, F.lit(False)).alias(IS_EXIT),
     )
-    return marked, count
+    return view_of(blocks, marked)
+
+
+def _by_block(rows: DataFrame, tasks: int) -> GroupedData:
+    """Links compress so well that Spark, left to itself, would merge them into too few tasks."""
+    return rows.repartition(tasks, BLOCK).groupBy(BLOCK)
 
 
 def _portals(blocks: DataFrame, by: list[str], name: str) -> DataFrame:

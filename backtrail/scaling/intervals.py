@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import max_so_far, running, sum_so_far
-from backtrail.sources.scratch import stage
+from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
+_FEW_POINTS = 48
 _OPENS, _POINT, _CLOSES = 0, 1, 2
 
 
@@ -30,18 +31,31 @@ def merge_intervals(
 def least_cover(points: DataFrame, intervals: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each distinct `point`, the least `value` among the intervals `low` to `high` around it.
 
+    Where a group has only a few points, every interval is tried on them. Other groups are ranked.
+    """
+    points, _ = measure(no_larger_than(points, points.select(*by, "point").dropna().distinct()))
+    crowded, count = measure(points.groupBy(*by).count().where(F.col("count") > _FEW_POINTS))
+    few = view_of(points, lookup(points, crowded, by, "left_anti")) if count else points
+    covers = lookup(intervals, few, by).where(F.col("point").between(F.col("low"), F.col("high")))
+    covers = covers.select(*by, "point", "value")
+    if count:
+        sides = (lookup(side, crowded, by, "left_semi") for side in (points, intervals))
+        covers = covers.unionByName(_covers_by_rank(*sides, by))
+    return covers.groupBy(*by, "point").agg(F.min("value").alias("value"))
+
+
+def _covers_by_rank(points: DataFrame, intervals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A few values for each point, among them that of its least cover.
+
     One scan ranks the points, which turns each interval into a range of ranks. A range is filed
     under a few aligned cells of 1, 2, 4, ... ranks, and a point reads one cell of each size. The
     work stays near linear even if every interval covers every point.
     """
-    spans = (
-        intervals.where(F.col("low") <= F.col("high"))
-        .groupBy(*by, "low", "high")
-        .agg(F.min("value").alias("value"))
-        .withColumn("side", F.explode(F.lit([_OPENS, _CLOSES])))
+    spans = intervals.where(F.col("low") <= F.col("high")).withColumn(
+        "side", F.explode(F.lit([_OPENS, _CLOSES]))
     )
     marks = points.select(*by, F.col("point").alias("low"), F.lit(_POINT).alias("side"))
-    events = spans.unionByName(marks.dropna().distinct(), allowMissingColumns=True)
+    events = spans.unionByName(marks, allowMissingColumns=True)
     at = F.when(F.col("side") == _CLOSES, F.col("high")).otherwise(F.col("low"))
     points_before = sum_so_far((F.col("side") == _POINT).cast("int"), inclusive=False)
     ranked = stage(
@@ -67,5 +81,4 @@ def least_cover(points: DataFrame, intervals: DataFrame, by: Sequence[str]) -> D
     probes = sized.where(F.col("high").isNull()).select(
         *by, F.col("low").alias("point"), "size", F.expr("rank div size").alias("cell")
     )
-    found = lookup(probes, cells, [*by, "size", "cell"])
-    return found.groupBy(*by, "point").agg(F.min("value").alias("value"))
+    return lookup(probes, cells, [*by, "size", "cell"]).select(*by, "point", "value")

@@ -1,15 +1,21 @@
-"""An equi-join for a large side in which one key may hold a large share of the rows."""
+"""Equi-joins in which one key may hold a large share of the rows.
 
+Adaptive skew handling is not enough for them: it skips joins that share their shuffle with an
+aggregation or a window, and it goes by the size of a join's input rather than its output.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.scaling.blocks import PIECES, broadcast_if_small, join_groups, oversized_groups
-from backtrail.settings import task_rows
+from backtrail.settings import parallelism, task_rows
 from backtrail.sources.scratch import measure
 
-_SALT = "_salt"
+# Writing a joined row is cheap, so a task may produce this many times the rows it should hold.
+_OUTPUT_PER_TASK_ROW = 20
 
 
 def lookup(
@@ -19,28 +25,60 @@ def lookup(
     how: str = "inner",
     salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Join `rows` to `table` without sending any key of `rows` to a single task.
+    """Join `rows` to a `table` with few rows per key, without sending any key to a single task.
 
     A table measured to be small is broadcast. Otherwise the hot keys of `rows` are salted and
-    only their partners are copied. Adaptive skew handling is not enough here, since it skips
-    joins that share their shuffle with an aggregation.
-
-    The salt is a hash of `salt_by`, by default the whole row, so a retried task repeats it.
+    only their partners are copied. The salt is a hash of `salt_by`, by default the whole row, so
+    a retried task repeats it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of its table: {how}")
-    on = list(on)
+    on, limit = list(on), task_rows(rows.sparkSession)
     table, size = measure(table)
-    if size <= task_rows(rows.sparkSession):
+    if size <= limit:
         return rows.join(F.broadcast(table), on, how)
-    hot = oversized_groups(rows, on)
+    hot = oversized_groups(rows, on, limit)
     if hot is None:
         return rows.join(table, on, how)
-    hot = broadcast_if_small(hot)
-    pieces = F.coalesce(PIECES, F.lit(1))
-    salt = F.pmod(F.xxhash64(*(salt_by or rows.columns)), pieces)
-    salted = join_groups(rows, hot, on, "left").select(*rows.columns, salt.alias(_SALT))
-    copied = table.join(hot, on, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias(_SALT)
+    salted, copied = _salt(rows, table, hot, on, salt_by or rows.columns, "_salt")
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join whose result is large because a key can be frequent on both sides.
+
+    The result of each such key is divided into tiles of bounded size.
+    """
+    spark, on = left.sparkSession, list(on)
+    right, size = measure(right)
+    if size <= task_rows(spark):
+        return left.repartition(parallelism(spark)).join(F.broadcast(right), on)
+    left, _ = measure(left)
+    tile = math.isqrt(_OUTPUT_PER_TASK_ROW * task_rows(spark))
+    hot_left, hot_right = (oversized_groups(side, on, tile) for side in (left, right))
+    salts = []
+    if hot_left is not None:
+        salts.append("_left_salt")
+        left, right = _salt(left, right, hot_left, on, left.columns, salts[-1])
+    if hot_right is not None:
+        salts.append("_right_salt")
+        right, left = _salt(right, left, hot_right, on, right.columns, salts[-1])
+    return left.hint("merge").join(right, [*on, *salts]).drop(*salts)
+
+
+def _salt(
+    rows: DataFrame,
+    partners: DataFrame,
+    hot: DataFrame,
+    on: list[str],
+    salt_by: Sequence[str],
+    name: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one of the key's salts, and each of its partners all of them."""
+    hot, pieces = broadcast_if_small(hot), F.coalesce(PIECES, F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*salt_by), pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return (
+        join_groups(rows, hot, on, "left").select(*rows.columns, one_salt.alias(name)),
+        partners.join(hot, on, "left").select(*partners.columns, every_salt.alias(name)),
     )
-    return salted.join(copied, [*on, _SALT], how).drop(_SALT)

@@ -4,22 +4,23 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS_KEY = "spark.backtrail.taskRows"
 TABLE_BUCKETS_KEY = "spark.backtrail.tableBuckets"
-JOIN_SALTS_KEY = "spark.backtrail.streamJoinSalts"
 
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows to broadcast, or to leave together in one group before it is split."""
-    return _integer(spark, TASK_ROWS_KEY, default=200_000, minimum=4)
+    return _integer(spark, TASK_ROWS_KEY, default=200_000, minimum=16)
 
 
 def table_buckets(spark: SparkSession) -> int:
     """The number of folders a new upserted table gets; an upsert rewrites only those it hits."""
-    return _integer(spark, TABLE_BUCKETS_KEY, default=8, minimum=1)
+    cores = spark.sparkContext.defaultParallelism
+    return _integer(spark, TABLE_BUCKETS_KEY, default=cores, minimum=1)
 
 
-def stream_join_salts(spark: SparkSession) -> int:
-    """The number of state partitions over which a streaming join spreads one key."""
-    return _integer(spark, JOIN_SALTS_KEY, default=4, minimum=1)
+def parallelism(spark: SparkSession) -> int:
+    """The most tasks that a shuffle should be spread over."""
+    partitions = _integer(spark, "spark.sql.shuffle.partitions", default=1, minimum=1)
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def _integer(spark: SparkSession, key: str, default: int, minimum: int) -> int:

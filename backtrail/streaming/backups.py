@@ -15,47 +15,53 @@ from backtrail.operators.catalog import Catalog, join_backup_media, list_files
 from backtrail.operators.log_health import covered_stretches, gaps_between
 from backtrail.operators.plan import restore_plan
 from backtrail.operators.tail import filter_empty_logs
-from backtrail.settings import stream_join_salts
 from backtrail.sources.scratch import stage, view_of
 from backtrail.sources.store import Commit, Store
 from backtrail.sources.upsert import Upsert
-from backtrail.streaming.sink import CHECKPOINT, commit_each_batch
+from backtrail.streaming.sink import commit_each_batch
 
 USABLE_FILES = "usable_files"
+SEEN_BACKUPS = "seen_backups"
+SEEN_MEDIA = "seen_media"
 USABLE_BACKUPS = "usable_backups"
 PLAN = "plan"
 STRETCHES = "covered_stretches"
 ALERTS = "open_alerts"
 WINDOWS = "backup_windows"
 
+_MATCH_COLUMNS = (
+    "backup_set_id",
+    "db",
+    "backup_type",
+    "media_set_id",
+    "first_family_number",
+    "last_family_number",
+)
+
 
 def match_files(backup_sets: DataFrame, backup_media: DataFrame, store: Store) -> DataStreamWriter:
-    """Join two streams and append each usable file to the Parquet folder `usable_files`.
+    """Append each usable file to `usable_files` as soon as both of its halves have arrived.
 
-    The join is salted, so that the backups of one busy media set share out its state. The salt
-    count is part of that state and is therefore fixed at the first start.
+    Either half may wait for ever, so both sides are kept as tables and not as join state. A batch
+    is joined with just the range of media sets that it spans, which lets scans skip older files.
     """
-    salts = store.state.get("salts") or stream_join_salts(store.spark)
-    catalog = Catalog.of(backup_sets, backup_media)
-    joined = join_backup_media(
-        catalog.regular.withColumn("salt", F.pmod(F.hash("backup_set_id"), F.lit(salts))),
-        catalog.kept_media.withColumn("copy", F.explode(F.lit(list(range(salts))))),
-        also=F.col("salt") == F.col("copy"),
-    )
-    files = list_files(joined)
-    if "salts" not in store.state:
-        with store.commit() as commit:
-            commit.state.update(salts=salts, schema=files.schema.toNullable().toDDL())
-    return (
-        files.writeStream.format("parquet")
-        .option("path", store.folder.child(USABLE_FILES))
-        .option("checkpointLocation", store.folder.child(CHECKPOINT))
-    )
 
-
-def matched_files(store: Store) -> DataFrame:
-    """The files that `match_files` has appended so far."""
-    return store.spark.read.schema(store.state["schema"]).parquet(store.folder.child(USABLE_FILES))
+    def update(batch: DataFrame, commit: Commit) -> None:
+        backups, media = (batch.select(f"{side}.*").dropna(subset="media_set_id") for side in sides)
+        ids = F.coalesce(*(f"{side}.media_set_id" for side in sides))
+        in_span = F.col("media_set_id").between(*batch.agg(F.min(ids), F.max(ids)).first())
+        commit.append(SEEN_MEDIA, media)
+        files = join_backup_media(backups, commit.read(SEEN_MEDIA).where(in_span))
+        if SEEN_BACKUPS in commit:
+            files = files.union(join_backup_media(commit.read(SEEN_BACKUPS).where(in_span), media))
+        commit.append(SEEN_BACKUPS, backups)
+        commit.append(USABLE_FILES, list_files(files))
+
+    catalog, sides = Catalog.of(backup_sets, backup_media), ("backup", "stripe")
+    both = catalog.regular.select(F.struct(*_MATCH_COLUMNS).alias("backup")).unionByName(
+        catalog.kept_media.select(F.struct("*").alias("stripe")), allowMissingColumns=True
+    )
+    return commit_each_batch(both, store, update)
 
 
 def maintain_plans(backup_sets: DataFrame, store: Store, media: DataFrame) -> DataStreamWriter:

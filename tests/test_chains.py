@@ -1,5 +1,6 @@
 """Restore chains and scripts for histories that are small enough to work out by hand."""
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -13,11 +14,12 @@ from backtrail.operators.catalog import Catalog
 from backtrail.operators.log_health import unbroken_runs
 from backtrail.operators.plan import restore_plan
 from backtrail.operators.tail import log_chain
-from backtrail.plans import restore
+from backtrail.plans import recovery, restore
+from backtrail.plans.sql import expected_sql
 from backtrail.settings import TASK_ROWS_KEY
 from backtrail.sources.schemas import LSN
 from backtrail.sources.store import Store
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.fleet import write_tables
 from tests.histories import catalog_rows, numbers
 
@@ -141,6 +143,18 @@ def test_a_very_deep_chain_with_shortcuts_is_followed_to_its_end(spark):
     assert rows_of(tail) == [(depth + 100, 0)]
 
 
+def test_reach_of_many_fulls_in_one_lineage(spark, tmp_path):
+    chance = random.Random(3)
+    spans = [(n, n + 10) for n in range(0, 400, 10) if n != 300]
+    spans += [(n, n + chance.choice([5, 20, 30])) for n in chance.sample(range(0, 260, 10), 9)]
+    backups = [("L", *span) for span in spans] + [("D", n, n + 1) for n in range(2, 400, 14)]
+    history = " ".join(f"{kind}{n}({a},{b},day=1)" for n, (kind, a, b) in enumerate(backups))
+    rows = catalog_rows({"crowded": history, "plain": CURRENT["fork"][0]})
+    data_dir = write_tables(tmp_path, **rows)
+    result = recovery.restore_reach_per_full(spark, data_dir)
+    assert_matches_sql(result, data_dir, expected_sql("restore_reach_per_full"))
+
+
 def test_logs_that_only_start_or_end_together_are_separate_runs(catalog_of):
     rows = catalog_rows(
         {

@@ -11,7 +11,7 @@ from backtrail.scaling.blocks import BLOCK, ordered_blocks
 from backtrail.scaling.graph import Graph, components, follow
 from backtrail.scaling.ids import ids_at_ranks, with_ceiling
 from backtrail.scaling.intervals import least_cover
-from backtrail.scaling.joins import lookup
+from backtrail.scaling.joins import join_many, lookup
 from backtrail.scaling.running import max_so_far, rows_so_far, running, sum_so_far
 from backtrail.settings import task_rows
 from tests.compare import in_order, rows_of
@@ -73,6 +73,15 @@ def test_a_salted_lookup_equals_a_plain_join(cramped, how):
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_join_with_keys_that_are_hot_on_both_sides_is_tiled(cramped):
+    left = frame(cramped, enumerate([1] * 90 + [2] * 60 + [3, 4, None]), "n", "key")
+    right = frame(cramped, enumerate([1] * 70 + [3] * 60 + [2, 5, None]), "m", "key")
+    joined = join_many(left, right, ["key"])
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_left_salt" in plan and "_right_salt" in plan
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+
+
 @pytest.mark.parametrize("shape", ["thin", "wide"])
 def test_routes_across_blocks(cramped, shape):
     links = links_of(shape)
@@ -110,7 +119,7 @@ def test_components_across_blocks(cramped, shape):
 
 def test_least_cover_when_many_intervals_cover_many_points(spark):
     chance = random.Random(2)
-    points = [(chance.choice("ab"), chance.randrange(120)) for _ in range(150)]
+    points = [("a", chance.randrange(120)) for _ in range(150)] + [("b", 7), ("b", 7), ("b", 50)]
     intervals = [
         (chance.choice("ab"), chance.randrange(100), chance.randrange(100), chance.randrange(999))
         for _ in range(150)
