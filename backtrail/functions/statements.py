@@ -11,6 +11,7 @@ RESTORE_LOG = "restore log %s from %s with NORECOVERY"
 RECOVER = "RESTORE DATABASE %s WITH RECOVERY"
 DEVICE = "%s = %s"
 REPLACE_OPTION = " , REPLACE"
+STOP_OPTION = " , STOPAT = %s"
 FULL_SUFFIX = "bak"
 
 
@@ -35,6 +36,12 @@ def script_restore_log(name: Column, devices: Column) -> Column:
     return F.format_string(RESTORE_LOG, quote_identifier(name), devices)
 
 
+def stop_option(stop_at: Column) -> Column:
+    """The option that ends a log restore at a moment, written so that no locale can misread it."""
+    iso = F.replace(stop_at.cast("string"), F.lit(" "), F.lit("T"))
+    return F.format_string(STOP_OPTION, quote_text(F.regexp_replace(iso, r"(\.\d{3})\d+", "$1")))
+
+
 def script_recovery(name: Column) -> Column:
     """The statement that ends a restore and opens the database."""
     return F.format_string(RECOVER, quote_identifier(name))

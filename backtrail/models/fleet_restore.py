@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from backtrail.functions.labels import DISK_CODES, TAPE_CODES
 from backtrail.functions.names import fold
 from backtrail.functions.paths import storage_host
-from backtrail.models.restore_time import DurationModel
+from backtrail.models.restore_time import BACKUP_TRAITS, DurationModel
 from backtrail.operators.bases import recency
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import max_so_far, rows_so_far, running, sum_so_far
@@ -87,12 +87,11 @@ def schedule_restores(
 
 def _loads(files: DataFrame, model: DurationModel) -> DataFrame:
     """Per database and source, the bytes and the time to fetch them and to restore from disk."""
-    backup = ["backup_type", "backup_size", "first_family_number", "last_family_number"]
     original = F.min_by(F.struct("physical_device_name", "device_type"), "mirror")
     stripes = (
-        files.groupBy("db", "backup_set_id", "family_sequence_number", *backup)
+        files.groupBy("db", "backup_set_id", "family_sequence_number", *BACKUP_TRAITS)
         .agg(original.alias("original"))
-        .select("db", *backup, "original.*")
+        .select("db", *BACKUP_TRAITS, "original.*")
     )
     source = F.when(F.col("device_type").isin(*TAPE_CODES), TAPE_LIBRARY).otherwise(
         F.concat(F.lit("host "), storage_host(F.col("physical_device_name")))

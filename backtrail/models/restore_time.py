@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.functions.labels import DIFFERENTIAL, LOG, TAPE_CODES, URL_CODE, VIRTUAL_CODE
-from backtrail.operators.catalog import join_backup_media
+from backtrail.operators.bases import BACKUP_COLUMNS
+from backtrail.operators.catalog import Catalog
 from backtrail.scaling.joins import lookup
 from backtrail.sources.scratch import measure
 
+# What the model needs to know of a backup, besides the type of its device.
+BACKUP_TRAITS = ("backup_type", "backup_size", "first_family_number", "last_family_number")
+
 # A restore has a fixed overhead plus a time per byte. The size features bend at these sizes, so
 # that a line through them is flat for small backups and proportional for large ones.
 _SIZE_KNOTS = {"64mb": 2**26, "512mb": 2**29, "4gb": 2**32}
@@ -53,25 +57,18 @@ class DurationModel:
         return F.exp(F.least(F.greatest(line, F.lit(lowest)), F.lit(highest)))
 
 
-def past_restores(history: DataFrame, backups: DataFrame, media: DataFrame) -> DataFrame:
+def past_restores(history: DataFrame, catalog: Catalog) -> DataFrame:
     """Each restore of a known backup, with the backup's size, type, stripes and `device_type`."""
-    restores = history.join(backups, "backup_set_id").select(
-        "restore_id",
-        "restore_date",
-        "duration_seconds",
-        "backup_set_id",
-        "media_set_id",
-        "backup_type",
-        "backup_size",
-        "first_family_number",
-        "last_family_number",
+    restored = catalog.backups.select(*BACKUP_COLUMNS).join(
+        history.select("backup_set_id").distinct(), "backup_set_id"
     )
     preference = F.when(F.isnotnull("device_type"), F.struct("mirror", "family_sequence_number"))
-    return (
-        join_backup_media(restores, media, "left")
-        .groupBy(*restores.columns)
+    described = (
+        catalog.join_backup_media(restored, catalog.media, "left")
+        .groupBy("backup_set_id", *BACKUP_TRAITS)
         .agg(F.min_by("device_type", preference).alias("device_type"))
     )
+    return lookup(history, described, ["backup_set_id"], salt_by=["restore_id"])
 
 
 def holdout_errors(training: DataFrame, scored: DataFrame) -> dict[str, float | None]:

@@ -15,7 +15,7 @@ from backtrail.functions.labels import (
     type_letter,
 )
 from backtrail.functions.names import fold
-from backtrail.scaling.joins import lookup
+from backtrail.scaling.joins import HotIds, lookup
 from backtrail.sources.tables import conform, read_table
 
 Databases = Sequence[str] | DataFrame | None
@@ -61,28 +61,6 @@ def filter_null_device(media: DataFrame) -> DataFrame:
     return media.where(~fold("physical_device_name").isin(*NULL_DEVICES))
 
 
-def join_backup_media(backups: DataFrame, media: DataFrame, how: str = "inner") -> DataFrame:
-    """Match each backup with the stripes of its media set that lie in its family range."""
-    return backups.join(_stripes(media), _is_stripe_of(F.col), how).drop("_stripe_set_id")
-
-
-def has_file(media: DataFrame) -> Column:
-    """Whether `join_backup_media` would find a stripe for the backup in the current row."""
-    return _stripes(media).where(_is_stripe_of(lambda name: F.col(name).outer())).exists()
-
-
-def _stripes(media: DataFrame) -> DataFrame:
-    """Media with their own name for the set. The alias hides the old one from a subquery."""
-    return media.withColumnRenamed("media_set_id", "_stripe_set_id").alias("stripes")
-
-
-def _is_stripe_of(backup: Callable[[str], Column]) -> Column:
-    in_range = F.col("family_sequence_number").between(
-        backup("first_family_number"), backup("last_family_number")
-    )
-    return (F.col("_stripe_set_id") == backup("media_set_id")) & in_range
-
-
 def file_labels() -> list[Column]:
     """The columns that describe a file to whoever restores it."""
     return [
@@ -149,7 +127,7 @@ class Catalog:
             & ~F.col("is_copy_only")
             & F.col("backup_type").isin(*CHAIN_TYPES)
         )
-        usable = F.coalesce(regular, F.lit(False)) & has_file(self.kept_media)
+        usable = F.coalesce(regular, F.lit(False)) & self.has_file(self.kept_media)
         return self.backups.withColumn("usable", usable)
 
     def usable(self, *letters: str) -> DataFrame:
@@ -161,12 +139,49 @@ class Catalog:
 
         Unlike a semi join, the subquery stays behind any join that has thinned out the backups.
         """
-        return regular if self.all_usable else regular.where(has_file(self.kept_media))
+        return regular if self.all_usable else regular.where(self.has_file(self.kept_media))
 
     def discarded(self, *letters: str) -> DataFrame:
         """The regular backups of the given types that have no file."""
-        return filter_backup_type(self.regular, *letters).where(~has_file(self.kept_media))
+        return filter_backup_type(self.regular, *letters).where(~self.has_file(self.kept_media))
 
     def files(self, backups: DataFrame | None = None) -> DataFrame:
         """One row per usable file of the given backups, by default of all regular ones."""
-        return join_backup_media(self.regular if backups is None else backups, self.kept_media)
+        return self.join_backup_media(self.regular if backups is None else backups, self.kept_media)
+
+    def join_backup_media(
+        self, backups: DataFrame, media: DataFrame, how: str = "inner"
+    ) -> DataFrame:
+        """Match some backups with those media rows of their set that lie in their family range."""
+        joined = backups.join(self._stripes(media), self._is_stripe_of(F.col), how)
+        return joined.drop("_stripe_set_id", "_stripe_salt")
+
+    def has_file(self, media: DataFrame) -> Column:
+        """Whether `join_backup_media` would find a row for the backup in the current row."""
+        return self._stripes(media).where(self._is_stripe_of(_outer_column)).exists()
+
+    @cached_property
+    def _busy_sets(self) -> HotIds:
+        """Media sets to which a large share of the backups was appended."""
+        return HotIds.of(self.backups, "media_set_id")
+
+    def _stripes(self, media: DataFrame) -> DataFrame:
+        """Media with their own name for the set. The alias hides the old one from a subquery."""
+        if self._busy_sets.ids:
+            salts = self._busy_sets.every_salt(F.col("media_set_id"))
+            media = media.withColumn("_stripe_salt", salts)
+        return media.withColumnRenamed("media_set_id", "_stripe_set_id").alias("stripes")
+
+    def _is_stripe_of(self, backup: Callable[[str], Column]) -> Column:
+        in_range = F.col("family_sequence_number").between(
+            backup("first_family_number"), backup("last_family_number")
+        )
+        match = (F.col("_stripe_set_id") == backup("media_set_id")) & in_range
+        if self._busy_sets.ids:
+            salt = self._busy_sets.one_salt(backup("media_set_id"), backup("backup_set_id"))
+            match &= F.col("_stripe_salt") == salt
+        return match
+
+
+def _outer_column(name: str) -> Column:
+    return F.col(name).outer()

@@ -101,8 +101,11 @@ def archive_range(counters: DataFrame, store: Store, end: datetime | None, now:
             commit.put(ARCHIVE, filter_id_range(counters, bounds), reading_day_part())
 
 
-def remove_archived(counters: DataFrame, store: Store) -> None:
-    """Write the table without the archived range, if the archive holds exactly that range."""
+def archive_and_remove(
+    counters: DataFrame, store: Store, end: datetime | None, now: datetime
+) -> None:
+    """After `archive_range`, write the table without the range if the archive holds exactly it."""
+    archive_range(counters, store, end, now)
     if LIVE in store:
         return
     bounds = IdRange(store.state["begin_id"], store.state["end_id"])

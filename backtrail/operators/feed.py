@@ -6,7 +6,7 @@ columns would accept `12` for `"12"` and could not tell a malformed value from a
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,11 @@ from backtrail.sources.scratch import measure, no_larger_than
 
 UPSERT, DELETE = "upsert", "delete"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _LSN_FORM = r"\A[0-9]{1,25}\z"
 _TIME_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
@@ -208,16 +212,19 @@ def plan_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def _with_body(feed: DataFrame) -> DataFrame:
     """Add `body`: the payload's declared fields, or null unless it is exactly one JSON object.
 
-    The parser ignores whatever follows its first value. So the payload is read as a list that
-    ends in a marker, which is only reached if nothing else comes between. Being the payload's
-    own hash, the marker cannot be part of it.
+    The parser ignores whatever follows its first value. So the payload is read as the middle of a
+    list of three, between markers that stay in place only if it is a single value. Being the
+    payload's own hash, a marker cannot be part of it.
     """
-    fields = _variants([*BACKUP_FIELDS, "files"])
-    payload, marker = F.col("payload"), F.xxhash64("payload")
-    text = F.concat(F.lit("["), payload, F.lit(',{"end_marker":'), marker, F.lit("}]"))
-    items = F.from_json(text, f"array<struct<{fields}, end_marker bigint>>", _STRICT_JSON)
-    body = F.when(F.get("items", 1)["end_marker"] == marker, F.get("items", 0))
-    return feed.withColumn("items", items).select(*feed.columns, body.alias("body"))
+    marker = F.xxhash64("payload")
+    guard = F.concat(F.lit('{"marker":'), marker, F.lit("}"))
+    text = F.concat(F.lit('{"items":['), F.concat_ws(",", guard, "payload", guard), F.lit("]}"))
+    item = f"struct<{_variants([*BACKUP_FIELDS, 'files'])}, marker string>"
+    parsed = F.from_json(text, f"items array<{item}>, corrupt string", _STRICT_JSON)
+    before, body, after = (F.get("parsed.items", index) for index in range(3))
+    intact = (side["marker"] == marker.cast("string") for side in (before, after))
+    whole = reduce(and_, intact, F.isnull("parsed.corrupt"))
+    return feed.withColumn("parsed", parsed).withColumn("body", F.when(whole, body)).drop("parsed")
 
 
 def _variants(names: Iterable[str]) -> str:

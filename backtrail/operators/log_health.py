@@ -67,10 +67,10 @@ def count_discarded(gaps: DataFrame, discarded: DataFrame) -> DataFrame:
     )
 
 
-def covered_stretches(intervals: DataFrame) -> DataFrame:
+def covered_stretches(intervals: DataFrame, *totals: Column) -> DataFrame:
     """Intervals that touch, overlap or nest joined together; its output is valid input again."""
     apart = F.col("first_lsn") > F.col("reach")
-    return merge_intervals(intervals.select(*_INTERVAL), ["db"], "first_lsn", "last_lsn", apart)
+    return merge_intervals(intervals, ["db"], "first_lsn", "last_lsn", apart, *totals)
 
 
 def gaps_between(stretches: DataFrame) -> DataFrame:

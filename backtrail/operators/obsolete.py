@@ -10,7 +10,7 @@ from backtrail.functions.labels import FULL
 from backtrail.functions.names import fold
 from backtrail.functions.times import guarded_cutoff
 from backtrail.operators.bases import latest_full
-from backtrail.operators.catalog import Catalog, join_backup_media
+from backtrail.operators.catalog import Catalog
 from backtrail.operators.storage import stored_paths
 from backtrail.scaling.joins import lookup
 
@@ -44,10 +44,13 @@ def mark_obsolete(backup_sets: DataFrame, backup_media: DataFrame, now: datetime
     )
 
 
-def deletable_files(marked: DataFrame, backup_media: DataFrame, scan: DataFrame) -> DataFrame:
+def deletable_files(
+    backup_sets: DataFrame, backup_media: DataFrame, scan: DataFrame, now: datetime
+) -> DataFrame:
     """The stored paths that hold at least one backup, and only obsolete ones."""
     held = (
-        join_backup_media(marked, backup_media)
+        Catalog.of(backup_sets, backup_media)
+        .join_backup_media(mark_obsolete(backup_sets, backup_media, now), backup_media)
         .select(fold("physical_device_name").alias("path"), "backup_set_id", "obsolete")
         .distinct()
         .groupBy("path")

@@ -5,14 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.functions.labels import LOG
+from backtrail.functions.labels import CHAIN_TYPES, LOG
 from backtrail.functions.times import moment, seconds_between, whole_seconds_between
-from backtrail.operators.catalog import Catalog
+from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.chain import FULL_STAGE, Chains
-from backtrail.operators.tail import filter_empty_logs
+from backtrail.operators.log_health import covered_stretches
+from backtrail.operators.tail import LINEAGE, filter_empty_logs
 from backtrail.scaling.joins import lookup
-from backtrail.scaling.running import max_so_far, running
-from backtrail.sources.scratch import stage
+from backtrail.scaling.running import best_as_of, max_so_far, running
+from backtrail.sources.scratch import no_larger_than, stage, view_of
 
 
 def summarize_chains(files: DataFrame) -> DataFrame:
@@ -116,6 +117,34 @@ def lapses(usable: DataFrame, targets: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def recoverable_periods(catalog: Catalog) -> DataFrame:
+    """Each covered stretch of log in which a restorable backup ends, as a period of time.
+
+    It opens when the first such full or differential finished and closes with its last log.
+    """
+    finish = F.col("backup_finish_date")
+    backups = stage(
+        catalog.usable().select(
+            *LINEAGE, "backup_type", "first_lsn", "last_lsn", "checkpoint_lsn", finish
+        )
+    )
+    fulls, diffs, logs = (view_of(backups, filter_backup_type(backups, t)) for t in CHAIN_TYPES)
+    checkpoints = fulls.select("db", F.col("checkpoint_lsn").alias("database_backup_lsn"))
+    based_diffs = lookup(diffs, no_larger_than(fulls, checkpoints.distinct()), LINEAGE, "left_semi")
+    bases = fulls.unionByName(based_diffs).select("db", F.col("last_lsn").alias("lsn"), finish)
+
+    stretches = covered_stretches(filter_empty_logs(logs), F.max(finish).alias("window_end"))
+    stretch = F.struct("first_lsn", "last_lsn", "window_end").alias("stretch")
+    openings = stretches.select("db", F.col("first_lsn").alias("lsn"), stretch)
+    return (
+        best_as_of(bases.dropna(), openings, ["db"], "lsn", "stretch")
+        .where((F.col("lsn") < F.col("stretch.last_lsn")) & (finish <= F.col("stretch.window_end")))
+        .groupBy("db", "stretch.first_lsn", "stretch.last_lsn", "stretch.window_end")
+        .agg(F.min(finish).alias("window_start"), F.count("*").alias("starting_points"))
+        .select("db", "window_start", "window_end", "first_lsn", "last_lsn", "starting_points")
+    )
+
+
 def drill_coverage(catalog: Catalog, planned: DataFrame, history: DataFrame) -> DataFrame:
     """How many of each database's `planned` backups were ever restored, and its last recovery."""
     restored = history.groupBy("backup_set_id").agg(

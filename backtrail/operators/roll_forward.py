@@ -66,8 +66,12 @@ def point_in_time_steps(catalog: Catalog, calls: DataFrame) -> DataFrame:
         {"diff": F.col("diff.backup"), "deadline": epoch_micros(F.col("stop_at"))}
     )
     reaches_stop = F.coalesce(F.col("finished") >= F.col("deadline"), F.lit(False))
-    return _steps_from(catalog, bases, "request_id", "deadline").select(
-        "request_id", "step_no", "backup_set_id", "backup_type", reaches_stop.alias("reaches_stop")
+    return _steps_from(catalog, bases, "request_id", "stop_at", "deadline").select(
+        *asked.columns,
+        "step_no",
+        "backup_set_id",
+        "backup_type",
+        reaches_stop.alias("reaches_stop"),
     )
 
 

@@ -15,13 +15,14 @@ from backtrail.functions.statements import (
     script_recovery,
     script_restore_database,
     script_restore_log,
+    stop_option,
 )
 from backtrail.operators.catalog import Catalog
 from backtrail.operators.chain import CHAIN_ORDER
 from backtrail.operators.plan import relocate_plan, restore_plan
 from backtrail.scaling.joins import join_many, lookup
 from backtrail.scaling.running import rows_so_far, running, sum_so_far
-from backtrail.sources.scratch import no_larger_than
+from backtrail.sources.scratch import no_larger_than, stage
 
 # Output modes of a restore call.
 PLAN, SCRIPT, PLAN_AND_SCRIPT = 1, 2, 3
@@ -98,33 +99,41 @@ def script_of_plan(plan: DataFrame, databases: DataFrame) -> DataFrame:
 
 def striped_script(files: DataFrame) -> DataFrame:
     """From the files of chains, one statement per backup that names all its stripes."""
-    stripe = F.struct(
-        "family_sequence_number",
-        "mirror",
-        device_clause(device_keyword(F.col("device_type")), F.col("physical_device_name")).alias(
-            "clause"
-        ),
+    backups = _device_lists(files, ["db", *CHAIN_ORDER, "backup_type"])
+    numbered = running(backups, ["db"], CHAIN_ORDER, statement_no=rows_so_far())
+    closing = numbered.groupBy("db").agg((F.count("*") + 1).alias("statement_no"))
+    return numbered.unionByName(closing, allowMissingColumns=True).select(
+        "db", F.col("statement_no").cast("int"), "backup_set_id", _statement_of_backup()
+    )
+
+
+def point_in_time_script(catalog: Catalog, steps: DataFrame) -> DataFrame:
+    """The statements for `point_in_time_steps`; every log stops at the requested moment.
+
+    Only a script that reaches the moment ends with a recovery. Any other leaves the database
+    waiting, since opening it would rule out applying a log that turns up later.
+    """
+    steps = stage(steps)
+    closing = steps.where("reaches_stop").select(
+        "request_id", "db", (F.col("step_no") + 1).alias("step_no")
     )
-    backups = files.groupBy("db", *CHAIN_ORDER, "backup_type").agg(
-        F.sort_array(F.collect_list(stripe)).alias("stripes")
+    option = F.when(F.col("backup_type") == LOG, stop_option(F.col("stop_at"))).otherwise("")
+    return (
+        _with_devices(catalog, steps)
+        .unionByName(closing, allowMissingColumns=True)
+        .select(
+            "request_id",
+            F.col("step_no").alias("statement_no"),
+            F.concat(_statement_of_backup(), option).alias("statement"),
+        )
     )
 
-    def is_lowest_mirror(item: Column, index: Column) -> Column:
-        before = F.get("stripes", index - 1)
-        return ~item["family_sequence_number"].eqNullSafe(before["family_sequence_number"])
 
-    name, kind = F.col("db"), F.col("backup_type")
-    devices = F.array_join(F.filter("stripes", is_lowest_mirror)["clause"], ", ")
-    numbered = running(backups, ["db"], CHAIN_ORDER, statement_no=rows_so_far())
-    closing = numbered.groupBy("db").agg((F.count("*") + 1).alias("statement_no"))
-    return numbered.unionByName(closing, allowMissingColumns=True).select(
-        "db",
-        F.col("statement_no").cast("int"),
-        "backup_set_id",
-        F.when(kind.isNull(), script_recovery(name))
-        .when(kind == LOG, script_restore_log(name, devices))
-        .otherwise(script_restore_database(name, devices, kind == FULL))
-        .alias("statement"),
+def standby_script(catalog: Catalog, steps: DataFrame) -> DataFrame:
+    """The statements for `standby_steps`. They restore into the copy and leave it waiting."""
+    statement = script_restore_log(F.col("destination"), F.col("devices"))
+    return _with_devices(catalog, stage(steps)).select(
+        "destination", F.col("step_no").alias("statement_no"), statement.alias("statement")
     )
 
 
@@ -148,15 +157,33 @@ def server_runbook(plan: DataFrame, placements: DataFrame) -> DataFrame:
     )
 
 
-def script_text(script: DataFrame, subject: str, number: str, titled: bool = False) -> DataFrame:
-    """The lines of all scripts in order; if `titled`, each script begins with a comment.
+def _device_lists(files: DataFrame, backup: Sequence[str]) -> DataFrame:
+    """Per backup, its `devices`: each stripe once, from its lowest mirror."""
+    clause = device_clause(device_keyword(F.col("device_type")), F.col("physical_device_name"))
+    stripe = F.struct("family_sequence_number", "mirror", clause.alias("clause"))
 
-    The sort is by range, so a very long script continues in the next file instead of making one
-    task write it all.
-    """
-    line = F.col("statement")
-    if titled:
-        title = F.regexp_replace(F.col(subject).cast("string"), r"\R", " ")
-        heading = F.concat(F.lit(f"-- {subject} "), title, F.lit("\n"))
-        line = F.when(F.col(number) == 1, F.concat(heading, line)).otherwise(line)
-    return script.orderBy(subject, number).select(line)
+    def is_lowest_mirror(item: Column, index: Column) -> Column:
+        before = F.get("stripes", index - 1)
+        return ~item["family_sequence_number"].eqNullSafe(before["family_sequence_number"])
+
+    devices = F.array_join(F.filter("stripes", is_lowest_mirror)["clause"], ", ")
+    return (
+        files.groupBy(*backup)
+        .agg(F.sort_array(F.collect_list(stripe)).alias("stripes"))
+        .select(*backup, devices.alias("devices"))
+    )
+
+
+def _with_devices(catalog: Catalog, steps: DataFrame) -> DataFrame:
+    used = catalog.regular.join(steps.select("backup_set_id").distinct(), "backup_set_id")
+    return lookup(steps, _device_lists(catalog.files(used), ["backup_set_id"]), ["backup_set_id"])
+
+
+def _statement_of_backup() -> Column:
+    name, kind, devices = F.col("db"), F.col("backup_type"), F.col("devices")
+    return (
+        F.when(kind.isNull(), script_recovery(name))
+        .when(kind == LOG, script_restore_log(name, devices))
+        .otherwise(script_restore_database(name, devices, kind == FULL))
+        .alias("statement")
+    )

@@ -7,7 +7,7 @@ from backtrail.functions.labels import DISK_CODES, FULL, TAPE_CODES
 from backtrail.functions.names import fold
 from backtrail.functions.paths import Rewrites, storage_host, trace_rewrites
 from backtrail.operators.bases import CHAIN_INPUT_COLUMNS
-from backtrail.operators.catalog import Catalog, join_backup_media
+from backtrail.operators.catalog import Catalog
 from backtrail.scaling.joins import lookup
 from backtrail.sources.scratch import stage
 
@@ -55,7 +55,7 @@ def verified_catalog(catalog: Catalog, scan: DataFrame) -> Catalog:
     )
     families = F.col("last_family_number").cast("int") - F.col("first_family_number") + 1
     intact = (
-        join_backup_media(catalog.regular, present)
+        catalog.join_backup_media(catalog.regular, present)
         .groupBy(*CHAIN_INPUT_COLUMNS)
         .agg(F.count_distinct("family_sequence_number").alias("found"))
         .where(F.col("found") == families)

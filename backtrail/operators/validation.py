@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.functions.labels import DIFFERENTIAL, FULL, type_letter
-from backtrail.operators.catalog import Catalog, filter_backup_type, has_file
+from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.tail import LINEAGE
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import rows_so_far, running
@@ -19,6 +19,7 @@ def with_problems(backup_sets: DataFrame, media: DataFrame) -> DataFrame:
     def any_null(*names: str) -> Column:
         return F.greatest(*(F.isnull(name) for name in names))
 
+    named_media = media.where(F.isnotnull("physical_device_name"))
     checks = {
         "no_name": F.coalesce(F.rtrim("database_name"), F.lit("")) == "",
         "bad_type": type_letter("backup_type").isNull(),
@@ -27,7 +28,7 @@ def with_problems(backup_sets: DataFrame, media: DataFrame) -> DataFrame:
         "inverted_lsn": F.col("first_lsn") > F.col("last_lsn"),
         "no_date": any_null("backup_start_date", "backup_finish_date"),
         "finish_before_start": F.col("backup_finish_date") < F.col("backup_start_date"),
-        "no_file": ~has_file(media.where(F.col("physical_device_name").isNotNull())),
+        "no_file": ~Catalog.of(backup_sets, media).has_file(named_media),
     }
     found = F.array(*(F.when(check, problem) for problem, check in checks.items()))
     return backup_sets.withColumn("problems", F.array_compact(found))

@@ -16,13 +16,7 @@ from backtrail.functions.labels import (
 from backtrail.functions.paths import rewrite_path
 from backtrail.functions.statements import script_recovery
 from backtrail.operators import bases, plan, tail
-from backtrail.operators.catalog import (
-    FILE_KEY,
-    Catalog,
-    filter_backup_type,
-    filter_copy_only,
-    join_backup_media,
-)
+from backtrail.operators.catalog import FILE_KEY, Catalog, filter_backup_type, filter_copy_only
 from backtrail.operators.chain import current_chains
 from backtrail.operators.inventory import loss_targets
 from backtrail.operators.scripts import statement_of_step
@@ -84,7 +78,7 @@ def rewritten_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def backup_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stripe of every backup, usable or not."""
     catalog = Catalog.read(spark, data_dir)
-    stripes = join_backup_media(catalog.backups, catalog.media)
+    stripes = catalog.join_backup_media(catalog.backups, catalog.media)
     return stripes.select(*FILE_KEY, "db", "physical_device_name")
 
 

@@ -123,5 +123,4 @@ def backup_schedule_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _past_restores(spark: SparkSession, data_dir: str, catalog: Catalog) -> DataFrame:
-    history = read_table(spark, data_dir, "restore_history")
-    return restore_time.past_restores(history, catalog.backups, catalog.media)
+    return restore_time.past_restores(read_table(spark, data_dir, "restore_history"), catalog)

@@ -26,11 +26,10 @@ def deletable_backup_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The stored files that hold only obsolete backups, published as `deletion_manifest`."""
-    backup_sets, media = _catalog_tables(spark, data_dir)
     scan = read_table(spark, data_dir, "storage_files")
     with job_output(spark, data_dir, out_dir) as store:
-        marked = obsolete.mark_obsolete(backup_sets, media, now)
-        return store.publish("deletion_manifest", obsolete.deletable_files(marked, media, scan))
+        deletable = obsolete.deletable_files(*_catalog_tables(spark, data_dir), scan, now)
+        return store.publish("deletion_manifest", deletable)
 
 
 def catalog_history_purge(

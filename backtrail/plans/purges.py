@@ -160,13 +160,14 @@ def counter_archive_and_purge(
 ) -> DataFrame:
     """Move a purge's range to an `archive` of daily folders; returns what each day holds.
 
-    Removal is a separate step that starts from the stored state and first verifies the archive.
+    The job stops after archiving and starts again from the stored state. It then finds the
+    archive in place, verifies it, and only after that publishes the survivors.
     """
     counters = read_table(spark, data_dir, LIVE)
     with job_output(spark, data_dir, out_dir) as store:
         durable_purge.archive_range(counters, store, end, now)
         restarted = store.reopened()
-        durable_purge.remove_archived(counters, restarted)
+        durable_purge.archive_and_remove(counters, restarted, end, now)
     return (
         with_keys(restarted.read(ARCHIVE))
         .groupBy("sample_day")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backtrail.functions.labels import FULL
-from backtrail.operators import branches, roll_forward
+from backtrail.operators import branches, roll_forward, scripts
 from backtrail.operators.bases import filter_max_full_date, packed_backup
 from backtrail.operators.catalog import Catalog
 from backtrail.operators.chain import chains_from, current_chains
+from backtrail.operators.protection import recoverable_periods
 from backtrail.operators.reach import chain_reach
 from backtrail.operators.requests import distinct_calls
+from backtrail.sources.script_files import put_script
 from backtrail.sources.store import job_output
 from backtrail.sources.tables import lsns_as_text, read_table
 
@@ -16,7 +18,24 @@ from backtrail.sources.tables import lsns_as_text, read_table
 def point_in_time_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every call that names a moment, the backups that bring its database there."""
     calls = distinct_calls(read_table(spark, data_dir, "restore_requests"))
-    return roll_forward.point_in_time_steps(Catalog.read(spark, data_dir), calls)
+    steps = roll_forward.point_in_time_steps(Catalog.read(spark, data_dir), calls)
+    return steps.drop("db", "stop_at")
+
+
+def point_in_time_script(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The statements of each point-in-time restore, with a recovery only if it gets there."""
+    catalog = Catalog.read(spark, data_dir)
+    calls = distinct_calls(read_table(spark, data_dir, "restore_requests"))
+    with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
+        steps = roll_forward.point_in_time_steps(catalog, calls)
+        return put_script(commit, scripts.point_in_time_script(catalog, steps), "request_id")
+
+
+def recovery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods to any moment of which each database can be recovered."""
+    return lsns_as_text(recoverable_periods(Catalog.read(spark, data_dir)))
 
 
 def fallback_restore_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +49,17 @@ def standby_catchup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_forward.standby_steps(Catalog.read(spark, data_dir), history)
 
 
+def standby_catchup_script(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The statements that bring each waiting standby copy up to date and leave it waiting."""
+    catalog = Catalog.read(spark, data_dir)
+    history = read_table(spark, data_dir, "restore_history")
+    with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
+        steps = roll_forward.standby_steps(catalog, history)
+        return put_script(commit, scripts.standby_script(catalog, steps), "destination")
+
+
 def single_branch_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan as one sequence that can be applied, without dead-end forks or duplicates."""
     return branches.single_branch(current_chains(Catalog.read(spark, data_dir)))

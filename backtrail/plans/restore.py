@@ -16,7 +16,8 @@ from backtrail.operators.storage import verified_catalog
 from backtrail.plans.defaults import MAX_FULL_DATE
 from backtrail.scaling.joins import lookup
 from backtrail.sources.scratch import stage
-from backtrail.sources.store import Commit, job_output
+from backtrail.sources.script_files import put_script
+from backtrail.sources.store import job_output
 from backtrail.sources.tables import lsns_as_text, read_rewrites, read_table
 
 
@@ -64,7 +65,7 @@ def restore_script(
     with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
         catalog = Catalog.read(spark, data_dir).only(databases)
         script = scripts.restore_outputs(catalog, scripts.SCRIPT, max_full_date).script
-        return _put_script(commit, script.select("db", "statement_no", "statement"))
+        return put_script(commit, script.select("db", "statement_no", "statement"))
 
 
 def relocated_plan_and_script(
@@ -102,7 +103,7 @@ def relocated_outputs(
         with store.commit() as commit:
             if outputs.plan is not None:
                 commit.put("plan", outputs.plan)
-            return _put_script(commit, outputs.script)
+            return put_script(commit, outputs.script)
 
 
 def striped_restore_script(
@@ -114,7 +115,7 @@ def striped_restore_script(
     """Scripts with one statement per backup, which suit striped, mirrored, tape and URL backups."""
     with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
         catalog = Catalog.read(spark, data_dir).only(databases)
-        return _put_script(commit, scripts.striped_script(plan.chain_files(catalog)))
+        return put_script(commit, scripts.striped_script(plan.chain_files(catalog)))
 
 
 def server_recovery_runbook(
@@ -128,7 +129,7 @@ def server_recovery_runbook(
         planned = plan.restore_plan(Catalog.read(spark, data_dir))
         registered = placements(read_table(spark, data_dir, "database_inventory"))
         commit.put("unplanned", registered.join(planned.select("db").distinct(), "db", "left_anti"))
-        return _put_script(commit, scripts.server_runbook(planned, registered), "server", "line_no")
+        return put_script(commit, scripts.server_runbook(planned, registered), "server", "line_no")
 
 
 def requested_restore_plans(
@@ -147,7 +148,7 @@ def requested_restore_scripts(
     with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
         calls, plans = _resolve_calls(spark, data_dir, scripts.SCRIPT_MODES)
         script = requests.scripts_for_calls(calls, plans, read_rewrites(spark, data_dir))
-        return _put_script(commit, script, "request_id")
+        return put_script(commit, script, "request_id")
 
 
 def masked_restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,13 +209,3 @@ def _resolve_calls(
     calls = requests.choose_fulls(asked.where(F.col("output_mode").isin(*modes)), calendar)
     fulls = lookup(calendar, calls, ["full_set_id"], "left_semi")
     return calls, requests.plans_per_full(catalog, fulls)
-
-
-def _put_script(
-    commit: Commit, script: DataFrame, subject: str = "db", number: str = "statement_no"
-) -> DataFrame:
-    """Write a script as a table and as text. Statements name their database; others get titles."""
-    commit.put("script", script)
-    stored = commit.read("script")
-    commit.put_text("script_text", scripts.script_text(stored, subject, number, subject != "db"))
-    return stored

@@ -1,23 +1,10 @@
-WITH RECURSIVE $catalog, $chains,
-stripes AS (
-    SELECT DISTINCT ON (backup_set_id, family_sequence_number) *, format('{} = ''{}''',
-        CASE WHEN device_type = 'Tape' THEN 'TAPE' WHEN device_code = 9 THEN 'URL'
-            WHEN device_code = 7 THEN 'VIRTUAL_DEVICE' ELSE 'DISK' END,
-        replace(physical_file_name, '''', '''''')) AS item
-    FROM planned_files ORDER BY backup_set_id, family_sequence_number, mirror
-),
+WITH RECURSIVE $catalog, $chains, $device_lists,
 steps AS (
-    SELECT db AS name, backup_set_id, kind, restore_type, min(bak_id) AS place,
-        string_agg(item, ', ' ORDER BY family_sequence_number) AS devices
-    FROM stripes GROUP BY ALL
+    SELECT d.*, d.db AS name, stage, log_level FROM planned JOIN device_lists d USING (backup_set_id)
     UNION ALL BY NAME
-    SELECT DISTINCT db AS name FROM planned
+    SELECT DISTINCT db AS name, 5 AS stage FROM planned
 )
-SELECT name AS db,
-    row_number() OVER (PARTITION BY name ORDER BY place NULLS LAST)::INTEGER AS statement_no,
-    backup_set_id,
-    if(kind IS NULL, format('RESTORE DATABASE {} WITH RECOVERY', $quoted_name),
-        format('restore {} {} from {} with NORECOVERY{}',
-            lower(restore_type), $quoted_name, devices, if(kind = 'D', ' , REPLACE', ''))
-    ) AS statement
+SELECT name AS db, row_number() OVER (
+    PARTITION BY name ORDER BY stage, log_level, backup_set_id)::INTEGER AS statement_no,
+    backup_set_id, $striped_statement AS statement
 FROM steps

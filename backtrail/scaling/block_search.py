@@ -66,8 +66,10 @@ def _visits(rows: pa.Table, by: Sequence[str], to_portals: bool) -> Iterator[tup
     (sources, targets, starts), stops = nodes.tolist(), stops.tolist()
     costs, lengths, clocks = (rows[name].to_numpy().tolist() for name in LINK_MEASURES)
 
-    leaving = defaultdict(list)
-    for link in np.unique(rows[LINK_ID], return_index=True)[1].tolist():
+    links, leaving = range(rows.num_rows), defaultdict(list)
+    if LINK_ID in rows.column_names:
+        links = np.unique(rows[LINK_ID], return_index=True)[1].tolist()
+    for link in links:
         leaving[sources[link]].append(link)
     entries = defaultdict(list)
     for row in np.flatnonzero(rows["start"].is_valid()).tolist():

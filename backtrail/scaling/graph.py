@@ -100,8 +100,7 @@ def components(graph: Graph) -> DataFrame:
 def _follow(links: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
     starts, _ = measure(starts)
     ordinary, oversized = split_oversized(links, by)
-    packed = packed_blocks(ordinary, by).withColumn(LINK_ID, F.monotonically_increasing_id())
-    followed = _search(view_of(ordinary, packed), _departures(starts), by, links.columns)
+    followed = _search(packed_blocks(ordinary, by), _departures(starts), by, links.columns)
     if oversized is None:
         return followed
 
@@ -140,7 +139,7 @@ def _search(
         rows = pa.Table.from_batches(batches).combine_chunks()
         return search_block(rows, by, link_columns, to_portals)
 
-    links = blocks.select(*link_columns, BLOCK, LINK_ID, *([IS_EXIT] if to_portals else []))
+    links = blocks.select(*link_columns, BLOCK, *_shared([LINK_ID, IS_EXIT], blocks))
     rows = lookup(links, entries, [*_shared(by, entries), SOURCE], "left", salt_by=link_columns)
     schema = rows.select(*link_columns, "start", "deadline", *ROUTE_MEASURES).schema
     return _by_block(rows, task_count(blocks)).applyInArrow(search, schema.toNullable())
@@ -274,5 +273,5 @@ def _with_ends(graph: Graph) -> DataFrame:
     return graph.links.withColumns({SOURCE: F.col(graph.source), TARGET: F.col(graph.target)})
 
 
-def _shared(by: list[str], frame: DataFrame) -> list[str]:
-    return [name for name in by if name in frame.columns]
+def _shared(names: list[str], frame: DataFrame) -> list[str]:
+    return [name for name in names if name in frame.columns]

@@ -66,15 +66,17 @@ def with_ceiling(rows: DataFrame, column: str, limits: Iterable[int]) -> DataFra
     """Add `ceiling`, the least of the limits that the column does not exceed, or null.
 
     Grouping by it answers "how many rows up to each limit" in one scan. The binary search is
-    unrolled into projections, so it stays in generated code.
+    spelled out as nested conditions, so it stays in generated code.
     """
-    limits = sorted(set(limits))
-    ladder, below = integer_array(limits), F.col("_below")
-    rows = rows.withColumn("_below", F.when(F.col(column).isNotNull(), 0))
-    for bit in reversed(range(len(limits).bit_length())):
-        exceeds = F.col(column) > F.get(ladder, below + (2**bit - 1))
-        rows = rows.withColumn("_below", F.when(exceeds, below + 2**bit).otherwise(below))
-    return rows.withColumn("ceiling", F.get(ladder, below)).drop("_below")
+
+    def search(answers: list[str]) -> str:
+        if len(answers) == 1:
+            return answers[0]
+        lower, upper = answers[: len(answers) // 2], answers[len(answers) // 2 :]
+        return f"if(`{column}` <= {lower[-1]}, {search(lower)}, {search(upper)})"
+
+    ceilings = [f"{limit:d}L" for limit in sorted(set(limits))]
+    return rows.withColumn("ceiling", F.expr(search([*ceilings, "CAST(NULL AS bigint)"])))
 
 
 def integer_array(values: list[int]) -> Column:

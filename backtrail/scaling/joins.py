@@ -6,8 +6,9 @@ aggregation or a window, and it goes by the size of a join's input rather than i
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.scaling.blocks import PIECES, broadcast_if_small, join_groups, oversized_groups
@@ -16,6 +17,38 @@ from backtrail.sources.scratch import measure
 
 # Writing a joined row is cheap, so a task may produce this many times the rows it should hold.
 _OUTPUT_PER_TASK_ROW = 20
+_STORED_ROW_BYTES = 40
+
+
+@dataclass(frozen=True)
+class HotIds:
+    """The few values of an integer key that are too frequent for one task.
+
+    Their salts are plain expressions, so they also suit range joins and subqueries.
+    """
+
+    ids: Sequence[int] = ()
+    salts: int = 1
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "HotIds":
+        """Sample a frame, unless it is small. Only as many ids as tasks can overload a task."""
+        limit, tasks = task_rows(rows.sparkSession), parallelism(rows.sparkSession)
+        estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if estimated_bytes <= limit * _STORED_ROW_BYTES:
+            return cls()
+        if (hot := oversized_groups(rows, [key], limit)) is None:
+            return cls()
+        return cls([row[key] for row in hot.orderBy(F.desc(PIECES)).take(tasks)], tasks)
+
+    def one_salt(self, key: Column, row_id: Column) -> Column:
+        """The salt of a row on the skewed side."""
+        return F.when(key.isin(self.ids), F.pmod(F.hash(row_id), self.salts)).otherwise(0)
+
+    def every_salt(self, key: Column) -> Column:
+        """A copy of a row on the other side for each salt that its key has."""
+        last = F.when(key.isin(self.ids), self.salts - 1).otherwise(0)
+        return F.explode(F.sequence(F.lit(0), last))
 
 
 def lookup(

@@ -67,6 +67,8 @@ class Snapshot:
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or some of its parts."""
+        if table not in self:
+            raise LookupError(f"{self.folder.path} has no committed table {table}")
         entry = self._tables[table]
         return self.spark.read.load(self.paths(table, parts), entry["format"], entry["schema"])
 

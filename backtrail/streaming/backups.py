@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from backtrail.functions.labels import LOG
 from backtrail.operators.activity import merge_windows, single_backup_windows
 from backtrail.operators.bases import CHAIN_INPUT_COLUMNS
-from backtrail.operators.catalog import Catalog, join_backup_media, list_files
+from backtrail.operators.catalog import Catalog, list_files
 from backtrail.operators.log_health import covered_stretches, gaps_between
 from backtrail.operators.plan import restore_plan
 from backtrail.operators.tail import filter_empty_logs
@@ -51,9 +51,9 @@ def match_files(backup_sets: DataFrame, backup_media: DataFrame, store: Store) -
         ids = F.coalesce(*(f"{side}.media_set_id" for side in sides))
         in_span = F.col("media_set_id").between(*batch.agg(F.min(ids), F.max(ids)).first())
         commit.append(SEEN_MEDIA, media)
-        files = join_backup_media(backups, commit.read(SEEN_MEDIA).where(in_span))
+        files = _matches(backups, commit.read(SEEN_MEDIA).where(in_span))
         if SEEN_BACKUPS in commit:
-            files = files.union(join_backup_media(commit.read(SEEN_BACKUPS).where(in_span), media))
+            files = files.union(_matches(commit.read(SEEN_BACKUPS).where(in_span), media))
         commit.append(SEEN_BACKUPS, backups)
         commit.append(USABLE_FILES, list_files(files))
 
@@ -98,3 +98,7 @@ def maintain_windows(backup_sets: DataFrame, store: Store) -> DataStreamWriter:
         Upsert(commit, arrived, ["server"]).merge(WINDOWS, arrived, merge_windows)
 
     return commit_each_batch(backup_sets, store, update)
+
+
+def _matches(backups: DataFrame, media: DataFrame) -> DataFrame:
+    return Catalog(backups, media).join_backup_media(backups, media)

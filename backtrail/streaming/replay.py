@@ -1,5 +1,6 @@
 """Backfilling a streaming job from stored tables, as if their rows were arriving now."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import functions as F
@@ -39,14 +40,15 @@ def replay(
 
 
 def _deal(data_dir: str, table: str, store: Store) -> None:
-    if store.folder.exists(f"{_WAITING}/{table}/_SUCCESS"):
+    waiting, draft = f"{_WAITING}/{table}", f"{_WAITING}/draft-{uuid.uuid4().hex}"
+    if store.folder.exists(waiting):
         return
-    rows = read_table(store.spark, data_dir, table)
-    path = store.folder.child(f"{_WAITING}/{table}")
+    rows, path = read_table(store.spark, data_dir, table), store.folder.child(draft)
     turn = F.pmod(F.monotonically_increasing_id(), F.lit(DELIVERIES))
     rows.withColumn("delivery", turn).write.parquet(path, partitionBy="delivery")
     if rows.isEmpty():
         rows.write.parquet(f"{path}/delivery=0")
+    store.folder.move(draft, waiting)
 
 
 def _deliver(store: Store, tables: Sequence[str], delivery: int) -> None:

@@ -19,9 +19,6 @@ QUICK_START = {
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
     "spark.sql.shuffle.partitions": "2",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving time, on which no result may depend.
@@ -57,7 +54,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def fleet() -> Fleet:
-    return Fleet(seed=4)
+    return Fleet(seed=3)
 
 
 @pytest.fixture(scope="session")

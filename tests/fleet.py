@@ -63,7 +63,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 class Fleet:
-    """The rows of all input tables. The first database holds about half of the backups."""
+    """The rows of all input tables. The first database and the first media set are hot keys."""
 
     def __init__(self, seed: int, size: int = 30):
         self._random = random.Random(seed)
@@ -140,8 +140,10 @@ class Fleet:
         def lsn(value: int | None) -> Decimal | None:
             return None if value is None else self._maybe(Decimal(LSN_BASE + value), dirt)
 
-        shared = self.media and self._chance(0.1)
-        media_set_id = self._one(*self.media)["media_set_id"] if shared else next(self._ids)
+        shared = None
+        if self.media and self._chance(0.3):
+            shared = self._one(self.media[0], self._one(*self.media))
+        media_set_id = shared["media_set_id"] if shared else next(self._ids)
         families, start = self._one(1, 1, 1, 2, 3), self._time(progress)
         size = self._maybe(self._one(0, -5, 100, 200, 200, 400, 900, 10**12))
         finish = start + timedelta(hours=self._one(0, 0, 12, 60, -1))

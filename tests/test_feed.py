@@ -25,7 +25,7 @@ PAYLOADS = [
     (payload(), "upsert"),
     (f" \n{payload()} ", "upsert"),
     (payload(first_lsn="0" * 24 + "9", last_lsn="10", files=[FILE]), "upsert"),
-    (payload(first_lsn=None, files=None, end_marker="x", extra={"first_lsn": "n/a"}), "upsert"),
+    (payload(first_lsn=None, files=None, marker=[], corrupt="x", extra={"first_lsn": "n/a"}), "upsert"),
     (payload(FIRST_LSN="n/a", backup_finish_date="2024-02-29 23:59:59.999"), "upsert"),
     (payload()[:-1] + ', "extra": {"twice": 1, "twice": 2}, "huge": 1e999}', "upsert"),
     (None, "bad_json"),
@@ -39,6 +39,10 @@ PAYLOADS = [
     (f"[{payload()}]", "bad_json"),
     (payload().replace('"', "'"), "bad_json"),
     (payload(extra=float("nan")), "bad_json"),
+    (payload()[:-1] + ', "first_lsn": nope}', "bad_json"),
+    (payload()[:-1] + ', "backup_type": "\\q"}', "bad_json"),
+    (payload()[:-1] + ', "files": [{"mirror": 0, "mirror": 1}]}', "bad_json"),
+    (f'{payload()}], "items": [{{}}, {payload()}', "bad_json"),
     (payload(first_lsn=5), "bad_value"),
     (payload(first_lsn=""), "bad_value"),
     (payload(first_lsn="5\n"), "bad_value"),
@@ -57,6 +61,7 @@ PAYLOADS = [
     (payload(files="[]"), "bad_value"),
     (payload(files=[FILE, 7]), "bad_value"),
     (payload(files=[FILE | {"device_type": -1}], database_name=None), "bad_value"),
+    (payload(files=[None]), "bad_value"),
     ("{}", "missing_field"),
     (payload(files=[FILE, {"mirror": 0}], first_lsn="2", last_lsn="1"), "missing_field"),
     (payload(first_lsn="10", last_lsn="9"), "inverted"),

@@ -132,14 +132,13 @@ def test_a_purge_by_time_leaves_later_days_alone(spark, fleet, fleet_dir, out_di
 def test_nothing_is_removed_until_the_archive_is_complete(spark, table, out_dir):
     counters = table(LIVE, readings({1: 1, 2: None, 3: 90_000, 4: 2**31 - 1}))
     durable_purge.archive_range(counters, Store(spark, out_dir), None, SNAPSHOT_TIME)
-    restarted = Store(spark, out_dir)
-    durable_purge.archive_range(counters, restarted, None, SNAPSHOT_TIME)
+    restarted, altered = Store(spark, out_dir), counters.fillna(0.5, ["counter_value"])
 
     with pytest.raises(RuntimeError, match="nothing was removed"):
-        durable_purge.remove_archived(counters.fillna(0.5, ["counter_value"]), restarted)
+        durable_purge.archive_and_remove(altered, restarted, None, SNAPSHOT_TIME)
     assert LIVE not in restarted
 
-    durable_purge.remove_archived(counters, restarted)
+    durable_purge.archive_and_remove(counters, restarted, None, SNAPSHOT_TIME)
     assert (ids(restarted.read(ARCHIVE)), ids(restarted.read(LIVE))) == ([1, 2, 3], [4])
 
 
