@@ -15,7 +15,10 @@ from backtrail.functions.labels import (
     type_letter,
 )
 from backtrail.functions.names import fold
+from backtrail.scaling.blocks import looks_small
 from backtrail.scaling.joins import HotIds, lookup
+from backtrail.settings import task_rows
+from backtrail.sources.scratch import measure, stage
 from backtrail.sources.tables import conform, read_table
 
 Databases = Sequence[str] | DataFrame | None
@@ -101,7 +104,19 @@ class Catalog:
 
     def only(self, databases: Databases) -> "Catalog":
         """The catalog of some databases; see `filter_database`."""
-        return replace(self, backups=filter_database(self.backups, databases))
+        if databases is None:
+            return self
+        return replace(self, backups=filter_database(self.backups, databases)).narrowed()
+
+    def narrowed(self) -> "Catalog":
+        """If there are few backups, cut a large media table down to theirs without a shuffle."""
+        if looks_small(self.media):
+            return self
+        backups, count = measure(self.backups)
+        media = self.media
+        if count <= task_rows(backups.sparkSession):
+            media = stage(lookup(media, backups, ["media_set_id"], "left_semi"))
+        return replace(self, backups=backups, media=media)
 
     @cached_property
     def databases(self) -> DataFrame:

@@ -98,7 +98,8 @@ def stream_counter_daily(
     """Maintain daily counter summaries per database, so that raw readings can be purged later."""
     job = counters.summarize_daily
     store = _catch_up(spark, data_dir, out_dir, landing_dir, ["counter_samples"], job)
-    return store.read(counters.DAILY)
+    measures = ["samples", "last_id", "mean_value", "max_value"]
+    return store.read(counters.DAILY).select(*counters.DAILY_KEY, *measures)
 
 
 def _catch_up(

@@ -14,6 +14,13 @@ PIECES = "_pieces"
 
 # Groups are sized from a sample in which one of exactly the task size shows this many rows.
 _SAMPLED_PER_TASK = 200
+_STORED_ROW_BYTES = 40
+
+
+def looks_small(frame: DataFrame) -> bool:
+    """Spark's free estimate from file sizes: enough to skip a precaution, not to broadcast."""
+    estimated_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= task_rows(frame.sparkSession) * _STORED_ROW_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -21,29 +21,19 @@ def id_blocks(rows: DataFrame, id_col: str) -> DataFrame:
 
 
 def ids_at_ranks(rows: DataFrame, id_col: str, ranks: Iterable[int]) -> dict[int, int]:
-    """The id at each of a few ranks, from 1. Ranks beyond the table are left out."""
-    wanted = integer_array(sorted(set(ranks)))
-    ids = id_blocks(rows.select(id_col), id_col).toDF("id", "block")
-    sizes = ids.groupBy("block").agg(
-        F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high")
-    )
-    before = F.col("before")
-    hit = stage(
-        running(sizes, [], ["block"], before=sum_so_far("rows", inclusive=False)).where(
-            F.exists(wanted, lambda rank: rank.between(before + 1, before + F.col("rows")))
-        )
-    )
-    low, high = hit.agg(F.min("low"), F.max("high")).first()
-    if low is None:
-        return {}
-    rank = before + F.row_number().over(Window.partitionBy("block").orderBy("id"))
-    found = (
-        ids.where(F.col("id").between(low, high))
-        .join(broadcast_if_small(hit), "block")
-        .select(rank.alias("rank"), "id")
-        .where(F.array_contains(wanted, F.col("rank")))
-    )
-    return dict(found.collect())
+    """The id at each of a few ranks, from 1. Ranks beyond the table are left out.
+
+    If the lowest ids of all partitions together fit a task, a top-k finds them directly.
+    """
+    ranks = sorted(set(ranks))
+    ids, wanted, highest = rows.select(id_col).toDF("id"), integer_array(ranks), max([0, *ranks])
+    if highest * ids.rdd.getNumPartitions() <= task_rows(rows.sparkSession):
+        lowest = ids.orderBy("id").limit(highest)
+        ranked = lowest.withColumn("rank", F.row_number().over(Window.orderBy("id")))
+    else:
+        ranked = _rank_blocks_that_hold(ids, wanted)
+    found = ranked.where(F.array_contains(wanted, F.col("rank")))
+    return dict(found.select("rank", "id").collect())
 
 
 def ranks_of_ids(rows: DataFrame, id_col: str, ids: Iterable[int]) -> DataFrame:
@@ -82,3 +72,19 @@ def with_ceiling(rows: DataFrame, column: str, limits: Iterable[int]) -> DataFra
 def integer_array(values: list[int]) -> Column:
     """A list of integers as one literal, however long it is."""
     return F.from_json(F.lit(str(values)), "array<bigint>")
+
+
+def _rank_blocks_that_hold(ids: DataFrame, wanted: Column) -> DataFrame:
+    """The ids, with their `rank`, of just those blocks into which a wanted rank falls."""
+    ids, before = id_blocks(ids, "id").toDF("id", "block"), F.col("before")
+    sizes = ids.groupBy("block").agg(
+        F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high")
+    )
+    hit = stage(
+        running(sizes, [], ["block"], before=sum_so_far("rows", inclusive=False)).where(
+            F.exists(wanted, lambda rank: rank.between(before + 1, before + F.col("rows")))
+        )
+    )
+    spanned = F.col("id").between(*hit.agg(F.min("low"), F.max("high")).first())
+    rank = before + F.row_number().over(Window.partitionBy("block").orderBy("id"))
+    return ids.where(spanned).join(broadcast_if_small(hit), "block").withColumn("rank", rank)

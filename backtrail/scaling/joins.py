@@ -11,13 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.scaling.blocks import PIECES, broadcast_if_small, join_groups, oversized_groups
+from backtrail.scaling.blocks import (
+    PIECES,
+    broadcast_if_small,
+    join_groups,
+    looks_small,
+    oversized_groups,
+)
 from backtrail.settings import parallelism, task_rows
 from backtrail.sources.scratch import measure
 
 # Writing a joined row is cheap, so a task may produce this many times the rows it should hold.
 _OUTPUT_PER_TASK_ROW = 20
-_STORED_ROW_BYTES = 40
 
 
 @dataclass(frozen=True)
@@ -34,10 +39,7 @@ class HotIds:
     def of(cls, rows: DataFrame, key: str) -> "HotIds":
         """Sample a frame, unless it is small. Only as many ids as tasks can overload a task."""
         limit, tasks = task_rows(rows.sparkSession), parallelism(rows.sparkSession)
-        estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if estimated_bytes <= limit * _STORED_ROW_BYTES:
-            return cls()
-        if (hot := oversized_groups(rows, [key], limit)) is None:
+        if looks_small(rows) or (hot := oversized_groups(rows, [key], limit)) is None:
             return cls()
         return cls([row[key] for row in hot.orderBy(F.desc(PIECES)).take(tasks)], tasks)
 
@@ -83,10 +85,11 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     The result of each such key is divided into tiles of bounded size.
     """
     spark, on = left.sparkSession, list(on)
-    right, size = measure(right)
-    if size <= task_rows(spark):
-        return left.repartition(parallelism(spark)).join(F.broadcast(right), on)
-    left, _ = measure(left)
+    (left, left_rows), (right, right_rows) = measure(left), measure(right)
+    if right_rows <= task_rows(spark):
+        cores = spark.sparkContext.defaultParallelism
+        spread = left.repartition(cores) if left_rows < cores * task_rows(spark) else left
+        return spread.join(F.broadcast(right), on)
     tile = math.isqrt(_OUTPUT_PER_TASK_ROW * task_rows(spark))
     hot_left, hot_right = (oversized_groups(side, on, tile) for side in (left, right))
     salts = []

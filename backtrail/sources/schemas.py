@@ -88,6 +88,9 @@ TABLES = {
     },
 }
 
+# What a direct export from the servers calls some of these columns.
+EXPORT_NAMES = {"backup_type": "type", "tick": "timestamp"}
+
 
 def ddl(table: str) -> str:
     """A table's schema in the form that Spark's readers take."""

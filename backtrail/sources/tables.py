@@ -11,7 +11,7 @@ from pyspark.sql.types import (
 )
 
 from backtrail.sources.folders import Folder
-from backtrail.sources.schemas import LSN, TABLES, ddl
+from backtrail.sources.schemas import EXPORT_NAMES, LSN, TABLES, ddl
 from backtrail.sources.store import Store
 
 # File formats and their reader options. Paths are full of backslashes, so CSV must not escape
@@ -28,7 +28,9 @@ class SchemaError(ValueError):
 
 def conform(source: DataFrame, table: str) -> DataFrame:
     """The declared columns of a table, in their declared types, from any DataFrame."""
-    declared = TABLES[table]
+    declared, given = TABLES[table], {name.lower() for name in source.columns}
+    for name in (declared.keys() & EXPORT_NAMES.keys()) - given:
+        source = source.withColumnRenamed(EXPORT_NAMES[name], name)
     found = {field.name.lower(): field.dataType for field in source.schema}
     if missing := [name for name in declared if name not in found]:
         raise SchemaError(f"{table} lacks the columns {', '.join(missing)}")

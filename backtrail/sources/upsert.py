@@ -43,6 +43,14 @@ class Upsert:
         """Add rows and keep all that are stored."""
         self._commit.append(table, rows, self._part)
 
+    def insert_new(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add only the rows whose key is not stored yet, and return them."""
+        if table in self._commit:
+            known = self.read(table).select(self._key)
+            rows = rows.select("*", self._key).join(known, _KEY, "left_anti").drop(_KEY)
+        self.append(table, rows)
+        return rows
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Put `rows` in place of the touched keys' rows; a key without any rows disappears."""
         if table in self._commit:

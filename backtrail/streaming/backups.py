@@ -33,6 +33,7 @@ _MATCH_COLUMNS = (
     "backup_set_id",
     "db",
     "backup_type",
+    "is_copy_only",
     "media_set_id",
     "first_family_number",
     "last_family_number",
@@ -47,19 +48,20 @@ def match_files(backup_sets: DataFrame, backup_media: DataFrame, store: Store) -
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        backups, media = (batch.select(f"{side}.*").dropna(subset="media_set_id") for side in sides)
-        ids = F.coalesce(*(f"{side}.media_set_id" for side in sides))
+        backups = batch.where(F.isnotnull("backup")).select("backup.*")
+        media = batch.where(F.isnotnull("stripe")).select("stripe.*")
+        ids = F.coalesce("backup.media_set_id", "stripe.media_set_id")
         in_span = F.col("media_set_id").between(*batch.agg(F.min(ids), F.max(ids)).first())
         commit.append(SEEN_MEDIA, media)
-        files = _matches(backups, commit.read(SEEN_MEDIA).where(in_span))
+        files = Catalog(backups, commit.read(SEEN_MEDIA).where(in_span)).files()
         if SEEN_BACKUPS in commit:
-            files = files.union(_matches(commit.read(SEEN_BACKUPS).where(in_span), media))
+            files = files.union(Catalog(commit.read(SEEN_BACKUPS).where(in_span), media).files())
         commit.append(SEEN_BACKUPS, backups)
         commit.append(USABLE_FILES, list_files(files))
 
-    catalog, sides = Catalog.of(backup_sets, backup_media), ("backup", "stripe")
-    both = catalog.regular.select(F.struct(*_MATCH_COLUMNS).alias("backup")).unionByName(
-        catalog.kept_media.select(F.struct("*").alias("stripe")), allowMissingColumns=True
+    arriving = Catalog.of(backup_sets, backup_media)
+    both = arriving.regular.select(F.struct(*_MATCH_COLUMNS).alias("backup")).unionByName(
+        arriving.kept_media.select(F.struct("*").alias("stripe")), allowMissingColumns=True
     )
     return commit_each_batch(both, store, update)
 
@@ -68,11 +70,11 @@ def maintain_plans(backup_sets: DataFrame, store: Store, media: DataFrame) -> Da
     """Keep `plan` equal to the restore plan of all backups seen; only touched databases replan."""
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        arrived = stage(Catalog.of(batch, media).usable().select(*CHAIN_INPUT_COLUMNS))
+        arrived = stage(Catalog.of(batch, media).narrowed().usable().select(*CHAIN_INPUT_COLUMNS))
         databases = Upsert(commit, arrived, ["db"])
         databases.append(USABLE_BACKUPS, arrived)
         history = Catalog(databases.read(USABLE_BACKUPS), media, all_usable=True)
-        databases.replace(PLAN, restore_plan(history))
+        databases.replace(PLAN, restore_plan(history.narrowed()))
 
     return commit_each_batch(backup_sets, store, update)
 
@@ -81,7 +83,7 @@ def maintain_gap_alerts(backup_sets: DataFrame, store: Store, media: DataFrame)
     """Keep `open_alerts` equal to the gaps in the logs seen, remembering only covered stretches."""
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        logs = filter_empty_logs(Catalog.of(batch, media).usable(LOG))
+        logs = filter_empty_logs(Catalog.of(batch, media).narrowed().usable(LOG))
         arrived = stage(logs.select("db", "first_lsn", "last_lsn"))
         databases = Upsert(commit, arrived, ["db"])
         databases.merge(STRETCHES, arrived, covered_stretches)
@@ -98,7 +100,3 @@ def maintain_windows(backup_sets: DataFrame, store: Store) -> DataStreamWriter:
         Upsert(commit, arrived, ["server"]).merge(WINDOWS, arrived, merge_windows)
 
     return commit_each_batch(backup_sets, store, update)
-
-
-def _matches(backups: DataFrame, media: DataFrame) -> DataFrame:
-    return Catalog(backups, media).join_backup_media(backups, media)

@@ -1,5 +1,7 @@
 """Tables kept current from a stream of counter readings, however late they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from backtrail.functions.times import DAY_SECONDS, MIN_RETENTION_DAYS
 from backtrail.operators.counters import merge_summaries, reading_summaries
 from backtrail.operators.durable_purge import LIVE, day_part, expire_days, reading_day_part
+from backtrail.sources.scratch import no_larger_than
 from backtrail.sources.store import Commit, Store
 from backtrail.sources.upsert import Upsert
 from backtrail.streaming.sink import commit_each_batch
@@ -38,12 +41,11 @@ def retain_recent(counter_samples: DataFrame, store: Store) -> DataStreamWriter:
 
 def summarize_daily(counter_samples: DataFrame, store: Store) -> DataStreamWriter:
     """Keep a summary per day, database and counter; a batch rewrites only the days it changes."""
-    dated = counter_samples.where(F.isnotnull("tick"))
-    summaries = merge_summaries(reading_summaries(dated), DAILY_KEY).select(
-        *DAILY_KEY, "samples", "last_id", "mean_value", "max_value"
-    )
+    combine = partial(merge_summaries, by=DAILY_KEY)
 
-    def update(changed: DataFrame, commit: Commit) -> None:
-        Upsert(commit, changed, DAILY_KEY, day_part(F.col("sample_day"))).replace(DAILY, changed)
+    def update(batch: DataFrame, commit: Commit) -> None:
+        arrived = no_larger_than(batch, combine(reading_summaries(batch)))
+        days = Upsert(commit, arrived, ["sample_day"], day_part(F.col("sample_day")))
+        days.merge(DAILY, arrived, combine)
 
-    return commit_each_batch(summaries, store, update).outputMode("update")
+    return commit_each_batch(counter_samples.where(F.isnotnull("tick")), store, update)

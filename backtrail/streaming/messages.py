@@ -33,7 +33,7 @@ def maintain_changes(catalog_feed: DataFrame, store: Store) -> DataStreamWriter:
         accepted, rejected = feed.accepted_changes(changes), feed.rejected_changes(changes)
         backups = Upsert(commit, accepted, ["backup_set_id"])
         backups.merge(LATEST_CHANGES, accepted, feed.latest_per_backup)
-        Upsert(commit, rejected, ["change_id"]).replace(QUARANTINE, rejected)
+        Upsert(commit, rejected, ["change_id"]).insert_new(QUARANTINE, rejected)
 
     return commit_each_batch(catalog_feed, store, update)
 
@@ -59,12 +59,12 @@ def answer_calls(
     """Append the plan and the script of each call the first time that it is delivered."""
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        calls = requests.choose_fulls(requests.distinct_calls(batch), prepared.calendar)
-        commit.append(ANSWERED, batch)
+        fresh = Upsert(commit, batch, ["request_id"]).insert_new(ANSWERED, batch.distinct())
+        calls = requests.choose_fulls(requests.distinct_calls(fresh), prepared.calendar)
         commit.append(PLANS, requests.plans_for_calls(calls, prepared.plans))
         commit.append(SCRIPTS, requests.scripts_for_calls(calls, prepared.plans, prepared.rewrites))
 
-    return commit_each_batch(restore_requests.dropDuplicates(["request_id"]), store, update)
+    return commit_each_batch(restore_requests, store, update)
 
 
 def answer_counts(store: Store) -> DataFrame:

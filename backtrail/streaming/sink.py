@@ -20,16 +20,14 @@ def commit_each_batch(
     """A writer that turns every batch into one commit. The caller picks a trigger and starts it.
 
     The batch number is committed with the data, so a batch that Spark repeats after a failure
-    is recognised and skipped.
+    is recognised and skipped. `stream` must be stateless; state belongs in the store.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(store.spark):
-            # Even a repeated batch is read in full, because that is what saves operator state.
-            rows = stage(batch, store.spark)
-            if batch_id > store.state.get("batch_id", -1):
-                with store.commit(batch_id=batch_id) as commit:
-                    update(rows, commit)
+        if batch_id <= store.state.get("batch_id", -1):
+            return
+        with scratch_scope(store.spark), store.commit(batch_id=batch_id) as commit:
+            update(stage(batch, store.spark), commit)
         store.remove_superseded(_SPARE_COMMITS)
 
     writer = stream.writeStream.foreachBatch(process)

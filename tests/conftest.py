@@ -21,6 +21,8 @@ QUICK_START = {
     "spark.sql.shuffle.partitions": "2",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
+    # Any join without a condition fails.
+    "spark.sql.crossJoin.enabled": "false",
     # A zone with daylight saving time, on which no result may depend.
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }

@@ -25,7 +25,8 @@ PAYLOADS = [
     (payload(), "upsert"),
     (f" \n{payload()} ", "upsert"),
     (payload(first_lsn="0" * 24 + "9", last_lsn="10", files=[FILE]), "upsert"),
-    (payload(first_lsn=None, files=None, marker=[], corrupt="x", extra={"first_lsn": "n/a"}), "upsert"),
+    (payload(first_lsn=None, files=None), "upsert"),
+    (payload(marker=[], corrupt="x", extra={"first_lsn": "n/a"}), "upsert"),
     (payload(FIRST_LSN="n/a", backup_finish_date="2024-02-29 23:59:59.999"), "upsert"),
     (payload()[:-1] + ', "extra": {"twice": 1, "twice": 2}, "huge": 1e999}', "upsert"),
     (None, "bad_json"),

@@ -24,6 +24,14 @@ def test_a_missing_column_is_refused(table):
         scan_counters(table("counter_samples", []).drop("tick"))
 
 
+def test_a_direct_export_is_renamed_and_widened(spark, table):
+    export = spark.sql(
+        "VALUES (1, 2, 'db', 'dbo.t', 'size_kb', 3)"
+        " AS t(ID, Timestamp, database_name, object_name, counter_name, counter_value)"
+    )
+    assert conform(export, "counter_samples").dtypes == table("counter_samples", []).dtypes
+
+
 def test_lsns_that_have_lost_digits_are_refused(table):
     doubles = table("backup_sets", []).withColumn("last_lsn", F.lit(1e22))
     with pytest.raises(SchemaError, match="last_lsn"):
