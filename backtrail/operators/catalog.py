@@ -126,8 +126,7 @@ class Catalog:
     @cached_property
     def regular(self) -> DataFrame:
         """The backups that belong in a chain, whether or not their files were kept."""
-        named = self.backups.where(F.col("db").isNotNull())
-        return filter_backup_type(filter_copy_only(named), *CHAIN_TYPES)
+        return self.backups.where(_is_regular())
 
     @cached_property
     def kept_media(self) -> DataFrame:
@@ -137,28 +136,21 @@ class Catalog:
     @cached_property
     def flagged(self) -> DataFrame:
         """Every backup, with whether it is `usable`."""
-        regular = (
-            F.col("db").isNotNull()
-            & ~F.col("is_copy_only")
-            & F.col("backup_type").isin(*CHAIN_TYPES)
-        )
-        usable = F.coalesce(regular, F.lit(False)) & self.has_file(self.kept_media)
+        usable = F.coalesce(_is_regular(), F.lit(False)) & self.has_kept_file()
         return self.backups.withColumn("usable", usable)
 
     def usable(self, *letters: str) -> DataFrame:
         """The regular backups that have a file, each once; optionally of some types only."""
-        return self.with_a_file(filter_backup_type(self.regular, *letters or CHAIN_TYPES))
-
-    def with_a_file(self, regular: DataFrame) -> DataFrame:
-        """The usable ones among some regular backups.
-
-        Unlike a semi join, the subquery stays behind any join that has thinned out the backups.
-        """
-        return regular if self.all_usable else regular.where(self.has_file(self.kept_media))
+        backups = filter_backup_type(self.regular, *letters) if letters else self.regular
+        return backups.where(self.has_kept_file())
 
     def discarded(self, *letters: str) -> DataFrame:
         """The regular backups of the given types that have no file."""
-        return filter_backup_type(self.regular, *letters).where(~self.has_file(self.kept_media))
+        return filter_backup_type(self.regular, *letters).where(~self.has_kept_file())
+
+    def has_kept_file(self) -> Column:
+        """Whether the regular backup in the current row is usable."""
+        return F.lit(True) if self.all_usable else self.has_file(self.kept_media)
 
     def files(self, backups: DataFrame | None = None) -> DataFrame:
         """One row per usable file of the given backups, by default of all regular ones."""
@@ -198,5 +190,9 @@ class Catalog:
         return match
 
 
+def _is_regular() -> Column:
+    return F.isnotnull("db") & ~F.col("is_copy_only") & F.col("backup_type").isin(*CHAIN_TYPES)
+
+
 def _outer_column(name: str) -> Column:
     return F.col(name).outer()

@@ -80,8 +80,12 @@ def union_chain(heads: DataFrame, tails: DataFrame, by: Sequence[str] = ("db",))
 
 
 def _candidate_logs(catalog: Catalog, bases: DataFrame) -> DataFrame:
-    """Most logs end before the base, so that test comes ahead of the join with the media."""
-    return stage(catalog.with_a_file(logs_from(filter_backup_type(catalog.regular, LOG), bases)))
+    """Most logs end before the base, so only the others are looked up in the media.
+
+    `base_lsn` is never null here. Naming it keeps the optimizer from doing the lookup first.
+    """
+    later = logs_from(filter_backup_type(catalog.regular, LOG), bases)
+    return stage(later.where(catalog.has_kept_file() | F.isnull("base_lsn")))
 
 
 def _heads(bases: DataFrame) -> DataFrame:

@@ -124,16 +124,14 @@ def counter_purge_by_time(
     The first run makes the copy. Days without expired readings keep their files.
     """
     with job_output(spark, data_dir, out_dir) as store:
-        if "daily_counters" not in store:
+        if LIVE not in store:
             with store.commit() as commit:
                 counters = read_table(spark, data_dir, LIVE)
-                commit.put("daily_counters", counters, durable_purge.reading_day_part())
+                commit.put(LIVE, counters, durable_purge.reading_day_part())
         last_expired = spark.range(1).select(datetime_to_tick(guarded_cutoff(now))).first()[0]
         with store.commit() as commit:
-            deleted = durable_purge.expire_days(commit, "daily_counters", last_expired)
-            commit.state["records_deleted"] = deleted
-            before, after = store.read("daily_counters"), commit.read("daily_counters")
-            commit.put("days", durable_purge.daily_effect(before, after))
+            commit.state["records_deleted"] = durable_purge.expire_days(commit, LIVE, last_expired)
+            commit.put("days", durable_purge.daily_effect(store.read(LIVE), commit.read(LIVE)))
         store.remove_superseded()
         return store.read("days")
 

@@ -4,9 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs run as several short steps, and streams repeat them, so the cost per step matters.
@@ -21,5 +20,5 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. The library works with any other session too."""
-    builder = SparkSession.builder.appName("backtrail").config(map={**DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("backtrail").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

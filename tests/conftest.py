@@ -36,7 +36,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", QUICK_START)
+    session = build_session("local[*,2]", QUICK_START)
     session.sparkContext.setLogLevel("OFF")
     return session
 

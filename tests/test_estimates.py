@@ -15,6 +15,7 @@ from backtrail.plans.sql import expected_sql
 from backtrail.sources.store import Store
 from tests.compare import rows_of, run_sql
 from tests.fleet import write_tables
+from tests.histories import catalog_rows
 
 
 def select(data_dir, sql):
@@ -116,6 +117,19 @@ def test_without_training_rows_every_restore_takes_a_second(spark, fleet_dir):
     assert set(rows_of(predictions, "predicted_seconds")) == {(1.0,)}
 
 
+@pytest.mark.parametrize(("durations", "expected"), [([9], 9), ([4, 16], 8)])
+def test_restores_that_all_look_alike_predict_their_mean(spark, tmp_path, durations, expected):
+    earlier = DURATION_HOLDOUT_START - timedelta(days=1)
+    restores = [*((earlier, seconds) for seconds in durations), (DURATION_HOLDOUT_START, None)]
+    history = [
+        {"restore_id": n, "backup_set_id": 1, "restore_date": day, "duration_seconds": seconds}
+        for n, (day, seconds) in enumerate(restores)
+    ]
+    data_dir = write_tables(tmp_path, **catalog_rows({"db": "D1(1,2)"}), restore_history=history)
+    (row,) = forecasts.restore_duration_model(spark, data_dir).collect()
+    assert row.predicted_seconds == pytest.approx(expected, rel=1e-3)
+
+
 def test_loss_risk_ranks_the_databases_that_later_lose_a_log(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     losers = select(

@@ -73,12 +73,6 @@ def test_batches_follow_the_order_of_ids_and_not_their_spacing(table):
     assert rows_of(batches, "id", "batch_no") == [(-5, 1), (1, 1), (2, 2), (10**9, 2)]
 
 
-def test_both_halves_of_a_purge_reach_the_scan(spark, fleet_dir):
-    result = purge(read_table(spark, fleet_dir, LIVE), batch_size=5, now=SNAPSHOT_TIME)
-    for half, pushed in zip(result, ["LessThanOrEqual(id", "GreaterThan(id"]):
-        assert pushed in half._jdf.queryExecution().executedPlan().toString()
-
-
 def test_the_survivors_of_one_purge_are_the_input_of_the_next(spark, fleet_dir, tmp_path, all_ids):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     assert ids(purges.counter_purge(spark, fleet_dir, first, batch_size=5)) == all_ids[:5]

@@ -4,9 +4,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from backtrail.sources.scratch import CHECKPOINT_DIR_KEY, scratch_scope, shared_folder, stage
+from backtrail.sources.scratch import (
+    CHECKPOINT_DIR_KEY,
+    measure,
+    scratch_scope,
+    shared_folder,
+    stage,
+)
 from backtrail.sources.store import Store, job_output
 from backtrail.sources.tables import FORMATS, SchemaError, conform, read_table, scan_counters
 from backtrail.sources.upsert import Upsert
@@ -70,6 +77,16 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_task_that_fails_halfway_is_staged_and_counted_once(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    staged, rows = measure(spark.range(0, 50, numPartitions=2).mapInArrow(fail_once, "id long"))
+    assert rows == staged.count() == staged.distinct().count() == 50
+
+
 def test_a_target_inside_the_input_is_refused_also_through_a_link(spark, tmp_path):
     data_dir = tmp_path / "data"
     data_dir.mkdir()
