@@ -117,11 +117,11 @@ def covering_logs(later_logs: DataFrame) -> DataFrame:
 
 
 def first_log(later_logs: DataFrame) -> DataFrame:
-    """Per `db` and `base_lsn`, the `first_log`: the covering log that finished first."""
+    """Per `db`, its `base_lsn` and the `first_log`: the covering log that finished first."""
     return (
         covering_logs(later_logs)
-        .groupBy("db", "base_lsn")
-        .agg(F.min(_by_finish())["backup"].alias("first_log"))
+        .groupBy("db")
+        .agg(F.min("base_lsn").alias("base_lsn"), F.min(_by_finish())["backup"].alias("first_log"))
     )
 
 

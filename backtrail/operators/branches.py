@@ -49,13 +49,10 @@ def single_branch(chains: Chains) -> DataFrame:
     before = follow(Graph(ways_in, LINEAGE, "last_lsn", "first_lsn"), last)
 
     tail = ["db", "backup_set_id", (F.col("log_level") + 1).alias("step")]
-    first = chains.heads.select("db", "first_log.backup_set_id", F.lit(1).alias("step")).dropna()
+    first = chains.first_logs.select("db", "first_log.backup_set_id", F.lit(1).alias("step"))
     logs = first.union(last.select(*tail)).union(before.select(*tail))
-    bases = view_of(
-        chains.heads,
-        chains.heads.select("db", "full_set_id", F.col("diff.backup_set_id").alias("diff_set_id")),
-    )
-    return _sequence(bases, logs)
+    ids = (F.col(f"{name}.backup_set_id").alias(f"{name}_set_id") for name in ("full", "diff"))
+    return _sequence(view_of(chains.bases, chains.bases.select("db", *ids)), logs)
 
 
 def cheapest_paths(catalog: Catalog) -> CheapestPaths:

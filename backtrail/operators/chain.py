@@ -21,7 +21,7 @@ from backtrail.operators.bases import (
 from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.tail import log_chain
 from backtrail.scaling.joins import lookup
-from backtrail.sources.scratch import no_larger_than, stage
+from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 # The stages in between are the differential and the first log.
 FULL_STAGE, TAIL_STAGE = 1, 4
@@ -32,18 +32,31 @@ CHAIN_ORDER = ("stage", "log_level", "backup_set_id")
 class Chains:
     """A set of chains, each identified by its full.
 
-    `heads` has one row per chain: `db`, `full_set_id`, the backups `full`, `diff` and
-    `first_log`, `base_lsn`, and `seed_lsn`, where the first log ends. `logs` are the candidates
-    for the tails, which are only searched when they are asked for.
+    `bases` has one row per chain: `db`, the backups `full` and `diff`, and `base_lsn`.
+    `first_logs` has the `first_log` per `db` and `base_lsn`. `logs` are the candidates for the
+    tails, which are only searched when they are asked for.
     """
 
-    heads: DataFrame
+    bases: DataFrame
+    first_logs: DataFrame
     logs: DataFrame
 
+    @cached_property
+    def seeds(self) -> DataFrame:
+        """The first logs with the `seed_lsn` where each one ends and its tail has to start."""
+        seeds = self.first_logs.withColumn("seed_lsn", F.col("first_log.last_lsn"))
+        return view_of(self.first_logs, seeds)
+
+    @cached_property
+    def heads(self) -> DataFrame:
+        """The bases with their `full_set_id`, `first_log` and `seed_lsn`."""
+        named = self.bases.withColumn("full_set_id", F.col("full.backup_set_id"))
+        return no_larger_than(self.bases, lookup(named, self.seeds, ["db", "base_lsn"], "left"))
+
     @cached_property
     def tails(self) -> DataFrame:
         """The tail logs per `db` and `seed_lsn`; chains with the same seed share a tail."""
-        return log_chain(self.logs, self.heads)
+        return log_chain(self.logs, self.seeds)
 
     @cached_property
     def backups(self) -> DataFrame:
@@ -56,7 +69,8 @@ def current_chains(catalog: Catalog, max_full_date: date | None = None) -> Chain
     pairs = latest_full_and_diff(catalog.usable(FULL, DIFFERENTIAL), max_full_date)
     bases = stage(restore_base_lsn(pairs))
     logs = _candidate_logs(catalog, bases)
-    return Chains(_heads(bases.join(first_log(logs), ["db", "base_lsn"], "left")), logs)
+    first_logs, _ = measure(no_larger_than(logs, first_log(logs)))
+    return Chains(bases, first_logs, logs)
 
 
 def chains_from(catalog: Catalog, fulls: DataFrame) -> Chains:
@@ -64,8 +78,7 @@ def chains_from(catalog: Catalog, fulls: DataFrame) -> Chains:
     bases = stage(restore_base_lsn(join_diff_to_full(fulls, catalog.usable(DIFFERENTIAL))))
     earliest = no_larger_than(bases, bases.groupBy("db").agg(F.min("base_lsn").alias("base_lsn")))
     logs = _candidate_logs(catalog, earliest)
-    first_logs = first_log_per_base(logs, bases)
-    return Chains(_heads(lookup(bases, first_logs, ["db", "base_lsn"], "left")), logs)
+    return Chains(bases, stage(first_log_per_base(logs, bases)), logs)
 
 
 def union_chain(heads: DataFrame, tails: DataFrame, by: Sequence[str] = ("db",)) -> DataFrame:
@@ -86,8 +99,3 @@ def _candidate_logs(catalog: Catalog, bases: DataFrame) -> DataFrame:
     """
     later = logs_from(filter_backup_type(catalog.regular, LOG), bases)
     return stage(later.where(catalog.has_kept_file() | F.isnull("base_lsn")))
-
-
-def _heads(bases: DataFrame) -> DataFrame:
-    keys = {"full_set_id": F.col("full.backup_set_id"), "seed_lsn": F.col("first_log.last_lsn")}
-    return stage(bases.withColumns(keys))

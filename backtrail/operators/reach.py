@@ -50,13 +50,13 @@ def chain_reach(chains: Chains) -> DataFrame:
 def _tails_per_lineage(chains: Chains) -> DataFrame:
     narrow = chains.logs.select(*LINEAGE, "first_lsn", "last_lsn", "backup_set_id")
     logs = view_of(chains.logs, narrow)
-    seeds = join_log_anchor(logs, chains.heads).select(*LINEAGE, "first_lsn", "seed_lsn").distinct()
+    seeds = join_log_anchor(logs, chains.seeds).select(*LINEAGE, "first_lsn", "seed_lsn").distinct()
     shared, count = measure(
         seeds.dropna().groupBy(*LINEAGE).count().where(F.col("count") > MAX_DIRECT_CHAINS)
     )
     if count == 0:
-        return _pieces(log_chain(logs, chains.heads))
-    direct = _pieces(log_chain(lookup(logs, shared, LINEAGE, "left_anti"), chains.heads))
+        return _pieces(log_chain(logs, chains.seeds))
+    direct = _pieces(log_chain(lookup(logs, shared, LINEAGE, "left_anti"), chains.seeds))
     sections = _sections(lookup(filter_empty_logs(logs), shared, LINEAGE, "left_semi"), seeds)
     return direct.unionByName(_join_pieces(_pieces(_follow_sections(sections))))
 

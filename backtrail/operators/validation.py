@@ -1,5 +1,7 @@
 """Defects in the catalog that drop a backup from a chain or mislead it without any error."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,18 +10,33 @@ from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.tail import LINEAGE
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import rows_so_far, running
+from backtrail.sources.scratch import stage
 
 # A full's size is judged against this many fulls before it, and needs at least two.
 SIZE_HISTORY = 5
 
 
-def with_problems(backup_sets: DataFrame, media: DataFrame) -> DataFrame:
-    """The rows of `backup_sets`, unchanged, with the list of their `problems`."""
+class Validated(NamedTuple):
+    """The sound rows of `backup_sets`, and the others with the list of their `problems`."""
+
+    clean: DataFrame
+    quarantine: DataFrame
+
+
+def validate(backup_sets: DataFrame, media: DataFrame) -> Validated:
+    """Sort the backups by their defects. Only the columns that are checked get shuffled."""
+    key = ["backup_set_id"]
+    checked = backup_sets.select(*key, _problems(Catalog.of(backup_sets, media)).alias("problems"))
+    faulty = stage(checked.where(F.size("problems") > 0))
+    clean = lookup(backup_sets, faulty, key, "left_anti")
+    return Validated(clean, lookup(backup_sets, faulty, key))
+
 
+def _problems(catalog: Catalog) -> Column:
     def any_null(*names: str) -> Column:
         return F.greatest(*(F.isnull(name) for name in names))
 
-    named_media = media.where(F.isnotnull("physical_device_name"))
+    named_media = catalog.media.where(F.isnotnull("physical_device_name"))
     checks = {
         "no_name": F.coalesce(F.rtrim("database_name"), F.lit("")) == "",
         "bad_type": type_letter("backup_type").isNull(),
@@ -28,10 +45,9 @@ def with_problems(backup_sets: DataFrame, media: DataFrame) -> DataFrame:
         "inverted_lsn": F.col("first_lsn") > F.col("last_lsn"),
         "no_date": any_null("backup_start_date", "backup_finish_date"),
         "finish_before_start": F.col("backup_finish_date") < F.col("backup_start_date"),
-        "no_file": ~Catalog.of(backup_sets, media).has_file(named_media),
+        "no_file": ~catalog.has_file(named_media),
     }
-    found = F.array(*(F.when(check, problem) for problem, check in checks.items()))
-    return backup_sets.withColumn("problems", F.array_compact(found))
+    return F.array_compact(F.array(*(F.when(check, name) for name, check in checks.items())))
 
 
 def incomplete_backups(catalog: Catalog, planned: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from backtrail.operators.plan import planned_files
 from backtrail.operators.protection import stop_reasons
 from backtrail.operators.storage import missing_files
 from backtrail.operators.tail import join_log_successor
-from backtrail.sources.scratch import stage
 from backtrail.sources.store import job_output
 from backtrail.sources.tables import lsns_as_text, read_table
 
@@ -24,9 +23,9 @@ def catalog_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     backup_sets = read_table(spark, data_dir, "backup_sets")
     media = read_table(spark, data_dir, "backup_media")
     with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
-        checked = stage(validation.with_problems(backup_sets, media))
-        commit.put("clean", checked.where(F.size("problems") == 0).drop("problems"))
-        commit.put("quarantine", checked.where(F.size("problems") > 0))
+        clean, quarantine = validation.validate(backup_sets, media)
+        commit.put("clean", clean)
+        commit.put("quarantine", quarantine)
         return commit.read("quarantine").select(
             "backup_set_id", F.explode("problems").alias("problem"), "database_name"
         )

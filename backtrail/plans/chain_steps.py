@@ -127,13 +127,13 @@ def covering_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first log of each plan that has one."""
-    return _chosen(current_chains(Catalog.read(spark, data_dir)).heads, "first_log")
+    return _chosen(current_chains(Catalog.read(spark, data_dir)).first_logs, "first_log")
 
 
 def seed_lsns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each first log ends, which is where the tail has to start."""
-    heads = current_chains(Catalog.read(spark, data_dir)).heads
-    return lsns_as_text(heads.select("db", "seed_lsn").dropna())
+    seeds = current_chains(Catalog.read(spark, data_dir)).seeds
+    return lsns_as_text(seeds.select("db", "seed_lsn"))
 
 
 def advancing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def advancing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def anchor_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs that start exactly where a first log ends."""
     chains = current_chains(Catalog.read(spark, data_dir))
-    return tail.join_log_anchor(chains.logs, chains.heads).select("db", "backup_set_id")
+    return tail.join_log_anchor(chains.logs, chains.seeds).select("db", "backup_set_id")
 
 
 def tail_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def restore_duration_model(
 ) -> DataFrame:
     """Learn how long a backup takes to restore; returns `predictions` for the later restores.
 
-    The commit's state holds the model's `weights`, its `model_error` and the `baseline_error`.
+    The commit's state holds `model_error` beside `baseline_error`, and the model itself:
+    `DurationModel(**store.state["model"])` scores further restores.
     """
     earlier = F.col("restore_date") < moment(train_before)
     with job_output(spark, data_dir, out_dir) as store:
@@ -40,7 +41,7 @@ def restore_duration_model(
         errors = restore_time.holdout_errors(restores.where(earlier), scored)
         actual = F.col("duration_seconds").alias("actual_seconds")
         predictions = scored.select("restore_id", "backup_set_id", actual, "predicted_seconds")
-        return store.publish("predictions", predictions, **asdict(model), **errors)
+        return store.publish("predictions", predictions, model=asdict(model), **errors)
 
 
 def restore_time_estimates(
@@ -84,7 +85,7 @@ def log_loss_risk(
 ) -> DataFrame:
     """The chance that a discarded log breaks each database's chain in the days after training.
 
-    Publishes the `risks`; the commit's state holds the `model`.
+    Publishes the `risks`, and the model for `LossModel(**store.state["model"])`.
     """
     with job_output(spark, data_dir, out_dir) as store:
         records = stage(log_records(Catalog.read(spark, data_dir), train_before))

@@ -37,7 +37,10 @@ def ids_at_ranks(rows: DataFrame, id_col: str, ranks: Iterable[int]) -> dict[int
 
 
 def ranks_of_ids(rows: DataFrame, id_col: str, ids: Iterable[int]) -> DataFrame:
-    """For each of a few ids of the table: `id`, its `rank` from 1, and the table's `lowest_id`."""
+    """For each of a few ids of the table: `id`, its `rank` from 1, and the table's `lowest_id`.
+
+    The window sees one row per given id.
+    """
     bands = (
         with_ceiling(rows, id_col, ids)
         .where(F.col("ceiling").isNotNull())

@@ -20,7 +20,7 @@ from backtrail.scaling.blocks import (
     ordered_blocks,
     split_oversized,
 )
-from backtrail.sources.scratch import view_of
+from backtrail.sources.scratch import no_larger_than, view_of
 
 Order = Sequence[Column | str]
 
@@ -87,7 +87,7 @@ def best_as_of(
         probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
     )
     scanned = running(events, by, [at, "_is_probe"], **{value: max_so_far("_offer")})
-    return scanned.where("_is_probe").select(*probes.columns, value)
+    return no_larger_than(scanned, scanned.where("_is_probe").select(*probes.columns, value))
 
 
 def _scan(

@@ -29,6 +29,8 @@ class SchemaError(ValueError):
 def conform(source: DataFrame, table: str) -> DataFrame:
     """The declared columns of a table, in their declared types, from any DataFrame."""
     declared, given = TABLES[table], {name.lower() for name in source.columns}
+    if source.dtypes == list(declared.items()):
+        return source
     for name in (declared.keys() & EXPORT_NAMES.keys()) - given:
         source = source.withColumnRenamed(EXPORT_NAMES[name], name)
     found = {field.name.lower(): field.dataType for field in source.schema}

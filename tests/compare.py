@@ -1,11 +1,13 @@
-"""Holding a Spark result to the SQL that states it."""
+"""Reading results back, and holding them to the SQL that states them."""
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from backtrail.sources.schemas import TABLES
+from backtrail.sources.store import Store
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -28,6 +30,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in frame.select(*columns or "*").collect())
 
 
+def script_lines(store: Store) -> list[str]:
+    """The lines of a store's script text, as someone who opens its files in turn reads them."""
+    (folder,) = store.paths("script_text")
+    files = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+    return "".join(file.read_text() for file in files).splitlines()
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -33,6 +33,7 @@ REWRITES = (
     ("dépôt", "DÉPÔT"),
     ("e:\\backup", "E:\\Backup"),
 )
+NEVER_BACKED_UP = {"inventory_id": 1, "database_name": "Forgotten", "server_name": "sql-a"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -84,7 +85,7 @@ class Fleet:
             ],
             "catalog_feed": self._repeated([self._change() for _ in range(4 * size)]),
             "restore_history": [self._restore() for _ in range(4 * size)],
-            "database_inventory": [self._registration() for _ in range(14)],
+            "database_inventory": [NEVER_BACKED_UP, *(self._registration() for _ in range(14))],
             "storage_files": self._repeated(self._scan()),
         }
         for rows in self.tables.values():

@@ -2,7 +2,6 @@
 
 import random
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from backtrail.plans.sql import expected_sql
 from backtrail.settings import TASK_ROWS_KEY
 from backtrail.sources.schemas import LSN
 from backtrail.sources.store import Store
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, rows_of, script_lines
 from tests.fleet import write_tables
 from tests.histories import catalog_rows, numbers
 
@@ -120,9 +119,7 @@ def test_other_output_modes_give_nothing(catalog_of, mode):
 def test_script_text_of_named_databases_is_their_part_of_the_whole(spark, outputs, tmp_path):
     data_dir, out_dir = write_tables(tmp_path / "in", **histories(CURRENT)), str(tmp_path / "out")
     restore.restore_script(spark, data_dir, out_dir, databases=["STRIPED  ", "Fork", "absent"])
-    (folder,) = Store(spark, out_dir).paths("script_text")
-    files = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
-    lines = "".join(file.read_text() for file in files).splitlines()
+    lines = script_lines(Store(spark, out_dir))
     assert lines == statements(outputs, "fork") + statements(outputs, "striped")
 
 

@@ -9,10 +9,13 @@ import pytest
 
 from backtrail.models import backup_advice
 from backtrail.models.fleet_restore import TAPE_LIBRARY
+from backtrail.models.restore_time import DurationModel, past_restores
+from backtrail.operators.catalog import Catalog
 from backtrail.plans import forecasts, purge_planning, reports
 from backtrail.plans.defaults import DURATION_HOLDOUT_START, RISK_HOLDOUT_START
 from backtrail.plans.sql import expected_sql
 from backtrail.sources.store import Store
+from backtrail.sources.tables import read_table
 from tests.compare import rows_of, run_sql
 from tests.fleet import write_tables
 from tests.histories import catalog_rows
@@ -86,7 +89,8 @@ def test_series_per_day(spark, data_dir):
 
 
 def test_the_duration_model_beats_the_median_on_later_restores(spark, data_root, out_dir):
-    rows = forecasts.restore_duration_model(spark, str(data_root / "sf0.01"), out_dir).collect()
+    data_dir = str(data_root / "sf0.01")
+    rows = forecasts.restore_duration_model(spark, data_dir, out_dir).collect()
     labelled = [row for row in rows if (row.actual_seconds or 0) > 0]
     errors = [abs(math.log(row.predicted_seconds / row.actual_seconds)) for row in labelled]
     state = Store(spark, out_dir).state
@@ -94,6 +98,11 @@ def test_the_duration_model_beats_the_median_on_later_restores(spark, data_root,
     assert sum(errors) / len(errors) == pytest.approx(state["model_error"])
     assert state["model_error"] <= 0.6 * state["baseline_error"]
 
+    history = read_table(spark, data_dir, "restore_history")
+    restores = past_restores(history, Catalog.read(spark, data_dir))
+    rescored = restores.select("restore_id", DurationModel(**state["model"]).seconds())
+    assert {(row.restore_id, row.predicted_seconds) for row in rows} <= set(rows_of(rescored))
+
 
 def test_later_durations_never_affect_a_prediction(spark, fleet, fleet_dir, tmp_path):
     history = [
