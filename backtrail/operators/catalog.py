@@ -110,7 +110,7 @@ class Catalog:
 
     def narrowed(self) -> "Catalog":
         """If there are few backups, cut a large media table down to theirs without a shuffle."""
-        if looks_small(self.media):
+        if looks_small(self.backups) and looks_small(self.media):
             return self
         backups, count = measure(self.backups)
         media = self.media

@@ -16,7 +16,7 @@ from backtrail.operators.catalog import FILE_KEY
 from backtrail.operators.storage import MEDIA_KEY
 from backtrail.scaling.joins import lookup
 from backtrail.sources.schemas import LSN
-from backtrail.sources.scratch import measure, no_larger_than
+from backtrail.sources.scratch import measure, no_larger_than, stage
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -137,7 +137,7 @@ def rejected_changes(changes: DataFrame) -> DataFrame:
 def latest_per_backup(changes: DataFrame) -> DataFrame:
     """Per backup, the row with the highest `change_id`."""
     latest = F.max_by(F.struct(*changes.columns), "change_id").alias("change")
-    return no_larger_than(changes, changes.groupBy("backup_set_id").agg(latest).select("change.*"))
+    return changes.groupBy("backup_set_id").agg(latest).select("change.*")
 
 
 def merge_backups(backup_sets: DataFrame, changes: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def merge_backups(backup_sets: DataFrame, changes: DataFrame) -> DataFrame:
 
     The table is only filtered against the changes, so a small feed never shuffles it.
     """
-    latest, _ = measure(latest_per_backup(accepted_changes(changes)))
+    latest = stage(latest_per_backup(accepted_changes(changes)))
     key, sent = ["backup_set_id"], ["media_set_id", *BACKUP_FIELDS]
     kept = lookup(backup_sets, latest, key, "left_anti").withColumn("origin", F.lit("kept"))
     known = lookup(backup_sets.drop(*sent), latest, key, "left_semi")
@@ -161,7 +161,7 @@ def merge_backups(backup_sets: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_media(backup_media: DataFrame, changes: DataFrame) -> DataFrame:
     """`backup_media` after all accepted file entries, with the winning `change_id` or null."""
     last_entry = F.max(F.struct("change_id", "pos", "col.physical_device_name", "col.device_type"))
-    winners, _ = measure(
+    winners = stage(
         changes.select("change_id", "media_set_id", F.posexplode("files"))
         .groupBy("media_set_id", "col.family_sequence_number", "col.mirror")
         .agg(last_entry.alias("entry"))
