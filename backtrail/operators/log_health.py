@@ -42,7 +42,7 @@ def count_discarded(gaps: DataFrame, discarded: DataFrame) -> DataFrame:
         F.col("gap_start_lsn").alias("first_lsn"),
         F.col("gap_end_lsn").alias("last_lsn"),
         F.struct(*gaps.drop("db").columns).alias("gap"),
-    ).unionByName(discarded.select(*_INTERVAL).dropna(), allowMissingColumns=True)
+    ).unionByName(discarded.select(*_INTERVAL, "backup_set_id").dropna(), allowMissingColumns=True)
 
     is_gap, opens = F.col("gap").isNotNull(), F.col("opens")
     inverted = F.col("first_lsn") > F.col("last_lsn")

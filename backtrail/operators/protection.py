@@ -98,6 +98,7 @@ def lapses(usable: DataFrame, targets: DataFrame, now: datetime) -> DataFrame:
     moments = (
         usable.where(finish < moment(now))
         .select("db", finish.alias("lapse_end"))
+        .distinct()
         .union(targets.select("db", moment(now)))
     )
     start, end = F.col("lapse_start"), F.col("lapse_end")
@@ -108,7 +109,7 @@ def lapses(usable: DataFrame, targets: DataFrame, now: datetime) -> DataFrame:
         lapse_start=max_so_far("lapse_end", inclusive=False),
     )
     too_long = seconds_between(start, end) > F.col("rpo_minutes").cast("long") * 60
-    return periods.where((start < end) & too_long).select(
+    return periods.where(too_long).select(
         "db",
         start,
         end,
@@ -131,16 +132,17 @@ def recoverable_periods(catalog: Catalog) -> DataFrame:
     fulls, diffs, logs = (view_of(backups, filter_backup_type(backups, t)) for t in CHAIN_TYPES)
     checkpoints = fulls.select("db", F.col("checkpoint_lsn").alias("database_backup_lsn"))
     based_diffs = lookup(diffs, no_larger_than(fulls, checkpoints.distinct()), LINEAGE, "left_semi")
-    bases = fulls.unionByName(based_diffs).select("db", F.col("last_lsn").alias("lsn"), finish)
+    bases = fulls.union(based_diffs).groupBy("db", F.col("last_lsn").alias("lsn"), finish).count()
 
-    stretches = covered_stretches(filter_empty_logs(logs), F.max(finish).alias("window_end"))
-    stretch = F.struct("first_lsn", "last_lsn", "window_end").alias("stretch")
+    last_finish = F.max(finish).alias("backup_finish_date")
+    stretches = covered_stretches(filter_empty_logs(logs), last_finish)
+    stretch = F.struct("first_lsn", "last_lsn", finish.alias("window_end")).alias("stretch")
     openings = stretches.select("db", F.col("first_lsn").alias("lsn"), stretch)
     return (
         best_as_of(bases.dropna(), openings, ["db"], "lsn", "stretch")
         .where((F.col("lsn") < F.col("stretch.last_lsn")) & (finish <= F.col("stretch.window_end")))
         .groupBy("db", "stretch.first_lsn", "stretch.last_lsn", "stretch.window_end")
-        .agg(F.min(finish).alias("window_start"), F.count("*").alias("starting_points"))
+        .agg(F.min(finish).alias("window_start"), F.sum("count").alias("starting_points"))
         .select("db", "window_start", "window_end", "first_lsn", "last_lsn", "starting_points")
     )
 

@@ -19,12 +19,15 @@ def merge_intervals(
     """One row per run of intervals, with its `start`, its `end` and the given aggregates.
 
     `apart` says whether an interval begins a new run. It may use the column `reach`, the
-    greatest end among the intervals that start earlier.
+    greatest end among the intervals that start earlier. Equal intervals are combined first, so
+    each aggregate must be named like its input and give the same result when applied in steps.
     """
     order = [start, end]
-    reached = running(intervals, by, order, reach=max_so_far(end, inclusive=False))
+    distinct = intervals.groupBy(*by, *order).agg(F.count("*").alias("_copies"), *totals)
+    reach = max_so_far(end, inclusive=False)
+    reached = running(no_larger_than(intervals, distinct), by, order, reach=reach)
     opening = F.when(F.col("reach").isNull() | apart, F.col(start))
-    runs = running(reached, by, [*order, "reach"], _run=max_so_far(opening))
+    runs = running(reached, by, order, _run=max_so_far(opening))
     return runs.groupBy(*by, F.col("_run").alias(start)).agg(F.max(end).alias(end), *totals)
 
 

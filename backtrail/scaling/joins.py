@@ -70,6 +70,8 @@ def lookup(
         raise ValueError(f"a lookup cannot keep unmatched rows of its table: {how}")
     on, limit = list(on), task_rows(rows.sparkSession)
     table, size = measure(table)
+    if size > limit and how in ("left_semi", "left_anti"):
+        table, size = measure(table.select(*on).distinct())
     if size <= limit:
         return rows.join(F.broadcast(table), on, how)
     hot = oversized_groups(rows, on, limit)

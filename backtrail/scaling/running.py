@@ -53,7 +53,10 @@ def rows_so_far(*within: str) -> Total:
 
 
 def running(frame: DataFrame, by: Sequence[str], order: Order, **totals: Total) -> DataFrame:
-    """Add a column for each total, taken per group in the given order. `by` may be empty."""
+    """Add a column for each total, taken per group in the given order. `by` may be empty.
+
+    Rows that are equal in every column are sorted by one task, so combine such copies first.
+    """
     ordinary, oversized = split_oversized(frame, by)
     result = _scan(ordinary, by, order, totals)
     if oversized is None:
