@@ -98,32 +98,41 @@ def components(graph: Graph) -> DataFrame:
 
 
 def _follow(links: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
+    """`follow` for links with the standard columns, and for distinct starts."""
     starts, _ = measure(starts)
     ordinary, oversized = split_oversized(links, by)
     followed = _search(packed_blocks(ordinary, by), _departures(starts), by, links.columns)
     if oversized is None:
         return followed
 
-    blocks, link_count = measure(_cut(oversized, by))
+    blocks = _cut(oversized, by)
+    entries = _block_entries(blocks, starts, by)
+    return followed.unionByName(_search(blocks, entries, by, links.columns))
+
+
+def _block_entries(blocks: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
+    """The entries of each start of a cut graph: at its own node and at every portal it reaches."""
     gates = stage(
         lookup(blocks.select(*by, SOURCE, LINK_ID), starts, [*_shared(by, starts), SOURCE])
         .unionByName(_portals(blocks, by, SOURCE), allowMissingColumns=True)
         .groupBy(*by, SOURCE)
         .agg(F.max("deadline").alias("deadline"), F.max(IS_PORTAL).alias(IS_PORTAL))
     )
-    deadline = F.when(F.col(IS_PORTAL), _NO_DEADLINE).otherwise(F.col("deadline"))
-    from_gates = _departures(view_of(gates, gates.withColumn("deadline", deadline)))
-    bare = [*by, SOURCE, TARGET, *LINK_MEASURES]
-    at_portals = _best(_arrivals(_search(blocks, from_gates, by, bare, to_portals=True), by), by)
-    shortcuts, count = measure(at_portals.select(*by, "start", SOURCE, *ROUTE_MEASURES).toDF(*bare))
-
     own_starts = no_larger_than(gates, gates.drop(IS_PORTAL).dropna())
-    entries = _departures(own_starts)
-    if 2 * count <= link_count:
-        entries = _best(entries.unionByName(_arrivals(_follow(shortcuts, own_starts, by), by)), by)
-    else:
-        entries = _relax(shortcuts, entries, by)
-    return followed.unionByName(_search(blocks, entries, by, links.columns))
+    shortcuts = _shortcuts(blocks, gates, by)
+    if not _has_halved(blocks, shortcuts):
+        return _relax(shortcuts, _departures(own_starts), by)
+    at_portals = _arrivals(_follow(shortcuts, own_starts, by), by)
+    return _best(_departures(own_starts).unionByName(at_portals), by)
+
+
+def _shortcuts(blocks: DataFrame, gates: DataFrame, by: list[str]) -> DataFrame:
+    """The best route from each start or portal to each portal that comes next, as one link."""
+    deadline = F.when(F.col(IS_PORTAL), _NO_DEADLINE).otherwise(F.col("deadline"))
+    entries = _departures(view_of(gates, gates.withColumn("deadline", deadline)))
+    link_columns = [*by, SOURCE, TARGET, *LINK_MEASURES]
+    routes = _best(_arrivals(_search(blocks, entries, by, link_columns, to_portals=True), by), by)
+    return stage(routes.select(*by, "start", SOURCE, *ROUTE_MEASURES).toDF(*link_columns))
 
 
 def _search(
@@ -184,20 +193,21 @@ def _relax(links: DataFrame, entries: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _components(links: DataFrame, by: list[str], depth: int = 0) -> DataFrame:
+    """Label each block alone; bridges from its components to their portals then join them up."""
     ordinary, oversized = split_oversized(links, by)
     labelled = _label(packed_blocks(ordinary, by), by)
     if oversized is None:
         return labelled
 
-    blocks, link_count = measure(_cut(oversized, by))
+    blocks = _cut(oversized, by)
     local = stage(_label(view_of(blocks, blocks.select(*links.columns, BLOCK)), by))
-    bridges, count = measure(
+    bridges = stage(
         lookup(_node_labels(local, by), _portals(blocks, by, "node"), [*by, "node"], "left_semi")
         .select(*by, F.col("component").alias(SOURCE), F.col("node").alias(TARGET))
         .where(F.col(SOURCE) != F.col(TARGET))
         .distinct()
     )
-    if 2 * count > link_count:
+    if not _has_halved(blocks, bridges):
         merged = _merge_neighbours(bridges, by, seed=depth)
         local = _relabel(local, "component", merged, by)
         bridges = _relabel(_relabel(bridges, SOURCE, merged, by), TARGET, merged, by)
@@ -259,6 +269,10 @@ def _cut(links: DataFrame, by: list[str]) -> DataFrame:
     return view_of(blocks, marked)
 
 
+def _has_halved(links: DataFrame, summary: DataFrame) -> bool:
+    return 2 * measure(summary)[1] <= measure(links)[1]
+
+
 def _by_block(rows: DataFrame, tasks: int) -> GroupedData:
     """Links compress so well that Spark, left to itself, would merge them into too few tasks."""
     return rows.repartition(tasks, BLOCK).groupBy(BLOCK)
