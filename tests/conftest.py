@@ -17,8 +17,10 @@ QUICK_START = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
     "spark.sql.shuffle.partitions": "2",
+    "spark.default.parallelism": "2",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
     # Any join without a condition fails.
