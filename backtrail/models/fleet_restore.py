@@ -1,13 +1,15 @@
 """A timetable for restoring the whole fleet after the loss of a site.
 
 Each database is first fetched from every place that holds its files and then restored on its
-server. Storage hosts, the tape library and servers each have a fixed number of lanes. Work is
-dealt to the lanes in order of urgency and a lane does one thing at a time, so nothing is ever
-overloaded. Start times are running totals per lane; no step replays the fleet event by event.
+server. Storage hosts, the tape library and servers each have a fixed number of lanes, and a lane
+does one thing at a time, so nothing is ever overloaded. Fetches go in order of urgency. A server
+takes its databases as they arrive, so it never idles while one of them is ready.
 """
 
+import heapq
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,13 @@ from backtrail.models.restore_time import BACKUP_TRAITS, DurationModel
 from backtrail.operators.bases import recency
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import max_so_far, rows_so_far, running, sum_so_far
+from backtrail.settings import task_rows
 from backtrail.sources.scratch import stage, view_of
 
 TAPE_LIBRARY = "tape library"
 
+_WORK_COLUMNS = ("priority", "db", "rpo_minutes", "phase", "resource", "bytes")
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -116,25 +121,39 @@ def _loads(files: DataFrame, model: DurationModel) -> DataFrame:
 
 
 def _queue(work: DataFrame, lanes: Column) -> DataFrame:
-    """Deal each resource's work to its lanes; an item starts when it and its lane are ready.
+    """Time each resource's work; an item starts as soon as both it and its lane are ready.
 
-    An item ends after all the work of its lane so far plus the longest wait that any of those
-    items forced on the lane.
+    That is after all earlier work of the lane, plus the longest wait that any item so far has
+    forced on the lane.
     """
-    dealt = running(work, ["resource"], ["priority"], turn=rows_so_far())
-    placed = view_of(dealt, dealt.withColumn("lane", (F.col("turn") - 1) % lanes + 1))
+    items = work.select(*_WORK_COLUMNS, "ready", "seconds", lanes.alias("lanes"))
+    placed = _choose_lanes(running(items, ["resource"], ["ready", "priority"], turn=rows_so_far()))
     lane = ["resource", "lane"]
-    summed = running(placed, lane, ["priority"], busy=sum_so_far("seconds", inclusive=False))
-    timed = running(summed, lane, ["priority"], idle=max_so_far(F.col("ready") - F.col("busy")))
+    summed = running(placed, lane, ["turn"], busy=sum_so_far("seconds", inclusive=False))
+    timed = running(summed, lane, ["turn"], idle=max_so_far(F.col("ready") - F.col("busy")))
     start = F.col("busy") + F.col("idle")
+    finish = start + F.col("seconds")
     return timed.select(
-        "priority",
-        "db",
-        "rpo_minutes",
-        "phase",
-        "resource",
-        F.col("lane").cast("int"),
-        "bytes",
-        start.alias("start_seconds"),
-        (start + F.col("seconds")).alias("finish_seconds"),
+        *_WORK_COLUMNS, "lane", start.alias("start_seconds"), finish.alias("finish_seconds")
     )
+
+
+def _choose_lanes(queued: DataFrame) -> DataFrame:
+    """Give each item the `lane` that is free first.
+
+    A very long queue is balanced in stretches that each fit a task. That can cost some balance
+    but never feasibility, because the times are computed afterwards over whole lanes.
+    """
+
+    def balance(items: pa.Table) -> pa.Table:
+        items, chosen = items.sort_by("turn"), []
+        free = [(0, lane) for lane in range(1, items["lanes"][0].as_py() + 1)]
+        for ready, seconds in zip(items["ready"].to_pylist(), items["seconds"].to_pylist()):
+            at, lane = free[0]
+            heapq.heapreplace(free, (max(at, ready) + seconds, lane))
+            chosen.append(lane)
+        return items.append_column("lane", pa.array(chosen, pa.int32()))
+
+    cut = queued.withColumn("stretch", F.expr(f"turn div {task_rows(queued.sparkSession)}"))
+    schema = cut.withColumn("lane", F.lit(0)).schema.toNullable()
+    return cut.groupBy("resource", "stretch").applyInArrow(balance, schema)

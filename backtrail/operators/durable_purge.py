@@ -42,9 +42,19 @@ def reading_day_part() -> Column:
 
 
 def schedule_batches(
-    counters: DataFrame, store: Store, end: datetime | None, batch_size: int, now: datetime
+    counters: DataFrame,
+    source: str,
+    store: Store,
+    end: datetime | None,
+    batch_size: int,
+    now: datetime,
 ) -> None:
-    """Fix the id range of a batched purge and the ids of each batch, once."""
+    """Fix the id range of a batched purge and the ids of each batch, once.
+
+    `source` names the table. The ids mean nothing in another one, so that is refused.
+    """
+    if store.state.get("source", source) != source:
+        raise ValueError(f"this purge was started on {store.state['source']}, not on {source}")
     if SCHEDULE in store:
         return
     bounds = find_id_range(counters, end, now)
@@ -59,7 +69,7 @@ def schedule_batches(
         )
     )
     progress = {"batches_done": 0, "deleted_through": None, "records_deleted": 0}
-    with store.commit(**bounds._asdict(), **progress) as commit:
+    with store.commit(source=source, **bounds._asdict(), **progress) as commit:
         commit.state["batches"] = commit.put(SCHEDULE, batches)
         commit.put(LEDGER, commit.read(SCHEDULE, parts=[]))
 

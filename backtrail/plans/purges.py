@@ -23,6 +23,7 @@ from backtrail.operators.inventory import retention_wishes
 from backtrail.operators.purge import DEFAULT_BATCH_SIZE, DEFAULT_ITERATIONS, UNTIL_EMPTY, purge
 from backtrail.operators.purge_calls import apply_calls
 from backtrail.plans.defaults import BACKLOG_END, BATCHED_PURGE_END, FIRST_ROLLUP_END, SNAPSHOT_TIME
+from backtrail.sources.folders import Folder
 from backtrail.sources.store import Commit, job_output
 from backtrail.sources.tables import read_table
 
@@ -69,12 +70,12 @@ def counter_purge_in_batches(
 ) -> DataFrame:
     """Start or continue a purge in numbered batches, up to `max_batches`; returns its ledger.
 
-    The first run fixes the range and the batches; later runs on the same `out_dir` ignore `end`,
-    `batch_size` and `now`. The run that commits the last batch publishes the survivors.
+    The first run fixes the input, the range and the batches; later runs on the same `out_dir`
+    ignore `end`, `batch_size` and `now`. The one that ends the purge publishes the survivors.
     """
-    counters = read_table(spark, data_dir, LIVE)
+    counters, source = read_table(spark, data_dir, LIVE), Folder(spark, data_dir).path
     with job_output(spark, data_dir, out_dir) as store:
-        durable_purge.schedule_batches(counters, store, end, batch_size, now)
+        durable_purge.schedule_batches(counters, source, store, end, batch_size, now)
         durable_purge.commit_batches(store, max_batches)
         durable_purge.publish_remaining(counters, store)
         return store.read(LEDGER)

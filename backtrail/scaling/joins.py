@@ -37,7 +37,10 @@ class HotIds:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "HotIds":
-        """Sample a frame, unless it is small. Only as many ids as tasks can overload a task."""
+        """Find them in a sample of a frame, unless the frame is small.
+
+        At most one id per task is taken; any further one holds less than a task's fair share.
+        """
         limit, tasks = task_rows(rows.sparkSession), parallelism(rows.sparkSession)
         if looks_small(rows) or (hot := oversized_groups(rows, [key], limit)) is None:
             return cls()

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 from backtrail.cli import all_jobs, build_parser, main
 from backtrail.sources.store import Store
@@ -11,6 +12,11 @@ def test_every_job_is_listed_with_its_purpose():
     assert all(name in listing and job.__doc__ for name, job in all_jobs().items())
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in all_jobs() if f"| `{name}` |" not in catalogue] == []
+
+
 def test_options_are_typed_like_the_arguments_of_the_job():
     arguments = "restore_plan in --databases a b --max-full-date 2024-01-15".split()
     options = build_parser().parse_args(arguments)

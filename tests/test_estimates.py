@@ -186,13 +186,16 @@ def test_the_fleet_schedule_is_complete_feasible_and_never_idles_needlessly(spar
     targets = [math.inf if row.rpo_minutes is None else row.rpo_minutes for row in restores]
     assert all(earlier <= later for earlier, later in pairwise(targets))
 
-    free_at = defaultdict(int)
-    for row in rows:
+    def ready(row):
         fetched = [r.finish_seconds for r in rows if (r.db, r.phase) == (row.db, "fetch")]
-        ready = max(fetched) if row.phase == "restore" else 0
-        assert 1 <= row.lane <= (1 if row.resource == TAPE_LIBRARY else 2)
-        assert row.finish_seconds > row.start_seconds == max(ready, free_at[row.resource, row.lane])
-        free_at[row.resource, row.lane] = row.finish_seconds
+        return max(fetched) if row.phase == "restore" else 0
+
+    free_at = {row.resource: [0] if row.resource == TAPE_LIBRARY else [0, 0] for row in rows}
+    for row in sorted(rows, key=ready):
+        free = free_at[row.resource]
+        assert free[row.lane - 1] == min(free)
+        assert row.finish_seconds > row.start_seconds == max(ready(row), min(free))
+        free[row.lane - 1] = row.finish_seconds
 
 
 def test_advice_covers_every_registered_database_and_meets_possible_targets(spark, fleet_dir):

@@ -90,6 +90,8 @@ def test_a_batched_purge_resumes_with_the_range_it_started_with(spark, tmp_path,
     assert LIVE not in store
     assert ids(durable_purge.remaining_rows(counters, store)) == [5, 6, 7]
 
+    with pytest.raises(ValueError, match="was started on"):
+        purges.counter_purge_in_batches(spark, write_tables(tmp_path / "other"), out_dir)
     finished = purges.counter_purge_in_batches(spark, data_dir, out_dir, now=datetime(2099, 1, 1))
     assert rows_of(finished) == [*rows_of(stopped), (3, 5, 5, 1, 5)]
     store = store.reopened()
