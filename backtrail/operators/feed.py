@@ -236,7 +236,7 @@ def _decoded(sent: Column, fields: Mapping[str, Decoder]) -> list[Column]:
 
 
 def _is_malformed_file(entry: Column, decoded: Column) -> Column:
-    """Whether a list entry is no object, or has a value that did not survive decoding."""
+    """Whether a list entry is not an object, or has a value that did not survive decoding."""
     lost = (decoded[name].isNull() & _is_given(entry[name]) for name in FILE_FIELDS)
     return _any(entry.isNull(), *lost)
 

@@ -12,10 +12,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from backtrail.settings import task_rows
+from backtrail.sources.counted import write_counted
 from backtrail.sources.folders import Folder
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -43,10 +43,9 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     if (scope := _staged_in_scope.get()) is not None:
         scope.append(name)
     path = f"{shared_folder(spark)}/{name}"
-    written = Observation()
-    frame.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    rows = write_counted(frame, path)
     staged = spark.read.schema(frame.schema).parquet(path)
-    _row_bounds[staged] = written.get["rows"]
+    _row_bounds[staged] = rows
     return staged
 
 

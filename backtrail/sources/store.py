@@ -14,9 +14,9 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from backtrail.sources.counted import write_counted
 from backtrail.sources.folders import Folder
 from backtrail.sources.scratch import scratch_scope, shared_folder
 
@@ -99,19 +99,16 @@ class Commit(Snapshot):
             schema = rows.schema.toNullable().toDDL()
             self._tables[table] = {"format": "parquet", "schema": schema, "parts": {}}
         folder = self._new_folder(table)
-        if part is not None:
-            rows = rows.withColumn(_PART, part.cast("string")).hint("rebalance", _PART)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(
-            self.folder.child(folder), partitionBy=None if part is None else _PART
-        )
         if part is None:
+            count = write_counted(rows, self.folder.child(folder))
             self._register(table, "", folder)
-        else:
-            for name in self.folder.names(folder):
-                if name.startswith(f"{_PART}="):
-                    self._register(table, name.removeprefix(f"{_PART}="), f"{folder}/{name}")
-        return written.get["rows"]
+            return count
+        parted = rows.withColumn(_PART, part.cast("string")).hint("rebalance", _PART)
+        count = write_counted(parted, self.folder.child(folder), _PART)
+        for name in self.folder.names(folder):
+            if name.startswith(f"{_PART}="):
+                self._register(table, name.removeprefix(f"{_PART}="), f"{folder}/{name}")
+        return count
 
     def drop_parts(self, table: str, parts: Iterable[str]) -> None:
         """Take whole parts out of a table without reading them."""

@@ -87,6 +87,11 @@ def test_a_task_that_fails_halfway_is_staged_and_counted_once(spark):
     assert rows == staged.count() == staged.distinct().count() == 50
 
 
+def test_rows_are_still_counted_if_the_observed_count_is_lost(spark, monkeypatch):
+    monkeypatch.setattr("backtrail.sources.counted._arrives", lambda observation: False)
+    assert measure(spark.range(7))[1] == 7
+
+
 def test_a_target_inside_the_input_is_refused_also_through_a_link(spark, tmp_path):
     data_dir = tmp_path / "data"
     data_dir.mkdir()
