@@ -77,7 +77,19 @@ def lookup(
         table, size = measure(table.select(*on).distinct())
     if size <= limit:
         return rows.join(F.broadcast(table), on, how)
-    hot = oversized_groups(rows, on, limit)
+    return fetch(rows, table, on, how, salt_by)
+
+
+def fetch(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """`lookup` without the broadcast, for a table that is large or whose rows can be."""
+    on = list(on)
+    hot = oversized_groups(rows, on, task_rows(rows.sparkSession))
     if hot is None:
         return rows.join(table, on, how)
     salted, copied = _salt(rows, table, hot, on, salt_by or rows.columns, "_salt")
