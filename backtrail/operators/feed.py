@@ -1,12 +1,14 @@
 """Catalog change messages: decoding them strictly, and merging the good ones into the catalog.
 
-Fields are first read as variants, which keep their JSON type. Reading them straight into typed
-columns would accept `12` for `"12"` and could not tell a malformed value from an absent one.
+Reading fields straight into typed columns would accept `12` for `"12"` and could not tell a
+malformed value from an absent one. So every JSON string, keys included, first gets a tag, and the
+declared fields are read as text: those with the tag were strings, and the others are raw JSON.
+Nothing is decoded that is not declared, so unknown keys may hold anything.
 """
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,27 +27,28 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_TAG = "_"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+# The parser refuses very long numbers. With forty digits one is as valid, and still out of range.
+_SURPLUS_DIGITS = rf'("{_STRING_REST})|([0-9]{{40}})[0-9]++'
+_INTEGER_FORM = r"\A-?[0-9]+\z"
 _LSN_FORM = r"\A[0-9]{1,25}\z"
 _TIME_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 Decoder = Callable[[Column], Column]
 
 
-def _typed(value: Column, kind: str) -> Column:
-    return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))
-
-
 def _text(value: Column) -> Column:
-    return _typed(value, "STRING")
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
 
 
 def _flag(value: Column) -> Column:
-    return _typed(value, "BOOLEAN")
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def _byte(value: Column) -> Column:
-    number = value.try_cast("smallint")
-    return F.when((F.schema_of_variant(value) == "BIGINT") & number.between(0, 255), number)
+    number = F.regexp_extract(value, _INTEGER_FORM, 0).try_cast("smallint")
+    return F.when(number.between(0, 255), number)
 
 
 def _lsn(value: Column) -> Column:
@@ -86,11 +89,12 @@ def decode_changes(feed: DataFrame) -> DataFrame:
     Only an accepted upsert has typed fields and `files`; only a rejected change keeps its raw
     `payload`.
     """
-    body, entries = F.col("body"), F.col("entries")
+    body, entries, listed = F.col("body"), F.col("entries"), _field(F.col("body"), "files")
+    raw_entries = F.when(listed.startswith("["), F.from_json(listed, "array<string>"))
     decoded = (
         feed.distinct()
         .transform(_with_body)
-        .withColumn("entries", body["files"].try_cast(f"array<struct<{_variants(FILE_FIELDS)}>>"))
+        .withColumn("entries", F.transform(raw_entries, _parse_entry))
         .select(
             "*",
             *_decoded(body, BACKUP_FIELDS),
@@ -98,8 +102,8 @@ def decode_changes(feed: DataFrame) -> DataFrame:
         )
     )
     malformed = _any(
-        *(F.isnull(name) & _is_given(body[name]) for name in BACKUP_FIELDS),
-        _is_given(body["files"]) & entries.isNull(),
+        *(F.isnull(name) & _field(body, name).isNotNull() for name in BACKUP_FIELDS),
+        listed.isNotNull() & entries.isNull(),
         F.array_contains(F.zip_with(entries, "files", _is_malformed_file), True),
     )
     incomplete = _any(
@@ -145,7 +149,7 @@ def merge_backups(backup_sets: DataFrame, changes: DataFrame) -> DataFrame:
 
     The table is only filtered against the changes, so a small feed never shuffles it.
     """
-    latest = stage(latest_per_backup(accepted_changes(changes)))
+    latest, _ = measure(no_larger_than(changes, latest_per_backup(accepted_changes(changes))))
     key, sent = ["backup_set_id"], ["media_set_id", *BACKUP_FIELDS]
     kept = lookup(backup_sets, latest, key, "left_anti").withColumn("origin", F.lit("kept"))
     known = lookup(backup_sets.drop(*sent), latest, key, "left_semi")
@@ -212,39 +216,42 @@ def plan_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def _with_body(feed: DataFrame) -> DataFrame:
     """Add `body`: the payload's declared fields, or null unless it is exactly one JSON object.
 
-    The parser ignores whatever follows its first value. So the payload is read as the middle of a
-    list of three, between markers that stay in place only if it is a single value. Being the
-    payload's own hash, a marker cannot be part of it.
+    The parser ignores whatever follows its first value. So the payload is read as the first item
+    of a list, and the guard after it is the second only if the payload is a single value. The
+    guard's key has no tag, so no payload can imitate it.
     """
-    marker = F.xxhash64("payload")
-    guard = F.concat(F.lit('{"marker":'), marker, F.lit("}"))
-    text = F.concat(F.lit('{"items":['), F.concat_ws(",", guard, "payload", guard), F.lit("]}"))
-    item = f"struct<{_variants([*BACKUP_FIELDS, 'files'])}, marker string>"
+    shortened = F.regexp_replace("payload", _SURPLUS_DIGITS, "$1$2")
+    tagged = F.regexp_replace(shortened, f'"({_STRING_REST})', f'"{_TAG}$1')
+    text = F.concat(F.lit('{"items":['), tagged, F.lit(',{"guard":true}]}'))
+    item = f"struct<{_as_texts([*BACKUP_FIELDS, 'files'])}, guard boolean>"
     parsed = F.from_json(text, f"items array<{item}>, corrupt string", _STRICT_JSON)
-    before, body, after = (F.get("parsed.items", index) for index in range(3))
-    intact = (side["marker"] == marker.cast("string") for side in (before, after))
-    whole = reduce(and_, intact, F.isnull("parsed.corrupt"))
-    return feed.withColumn("parsed", parsed).withColumn("body", F.when(whole, body)).drop("parsed")
+    whole = F.isnull("parsed.corrupt") & F.get("parsed.items", 1)["guard"]
+    body = F.when(whole, F.get("parsed.items", 0))
+    return feed.withColumn("parsed", parsed).withColumn("body", body).drop("parsed")
+
+
+def _parse_entry(raw: Column) -> Column:
+    return F.when(raw.startswith("{"), F.from_json(raw, _as_texts(FILE_FIELDS)))
 
 
-def _variants(names: Iterable[str]) -> str:
-    return ", ".join(f"{name} variant" for name in names)
+def _as_texts(names: Iterable[str]) -> str:
+    return ", ".join(f"{_TAG}{name} string" for name in names)
+
+
+def _field(sent: Column, name: str) -> Column:
+    return sent[_TAG + name]
 
 
 def _decoded(sent: Column, fields: Mapping[str, Decoder]) -> list[Column]:
-    return [decode(sent[name]).alias(name) for name, decode in fields.items()]
+    return [decode(_field(sent, name)).alias(name) for name, decode in fields.items()]
 
 
 def _is_malformed_file(entry: Column, decoded: Column) -> Column:
     """Whether a list entry is not an object, or has a value that did not survive decoding."""
-    lost = (decoded[name].isNull() & _is_given(entry[name]) for name in FILE_FIELDS)
+    lost = (decoded[name].isNull() & _field(entry, name).isNotNull() for name in FILE_FIELDS)
     return _any(entry.isNull(), *lost)
 
 
-def _is_given(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def _is_accepted() -> Column:
     return F.col("status").isin(UPSERT, DELETE)
 

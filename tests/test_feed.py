@@ -29,6 +29,8 @@ PAYLOADS = [
     (payload(marker=[], corrupt="x", extra={"first_lsn": "n/a"}), "upsert"),
     (payload(FIRST_LSN="n/a", backup_finish_date="2024-02-29 23:59:59.999"), "upsert"),
     (payload()[:-1] + ', "extra": {"twice": 1, "twice": 2}, "huge": 1e999}', "upsert"),
+    (payload(files=[FILE | {"x": 1, "y": 2}]).replace('"y"', '"x"'), "upsert"),
+    (payload(extra=10**1200, quoted='\\"' + "7" * 50), "upsert"),
     (None, "bad_json"),
     ("", "bad_json"),
     ("null", "bad_json"),
@@ -42,7 +44,8 @@ PAYLOADS = [
     (payload(extra=float("nan")), "bad_json"),
     (payload()[:-1] + ', "first_lsn": nope}', "bad_json"),
     (payload()[:-1] + ', "backup_type": "\\q"}', "bad_json"),
-    (payload()[:-1] + ', "files": [{"mirror": 0, "mirror": 1}]}', "bad_json"),
+    (payload()[:-1] + ', "files": [{"x": "\\q"}]}', "bad_json"),
+    (payload() + ', {"guard": true}', "bad_json"),
     (f'{payload()}], "items": [{{}}, {payload()}', "bad_json"),
     (payload(first_lsn=5), "bad_value"),
     (payload(first_lsn=""), "bad_value"),
@@ -63,7 +66,10 @@ PAYLOADS = [
     (payload(files=[FILE, 7]), "bad_value"),
     (payload(files=[FILE | {"device_type": -1}], database_name=None), "bad_value"),
     (payload(files=[None]), "bad_value"),
+    (payload(files=[json.dumps(FILE)]), "bad_value"),
+    (payload()[:-1] + ', "backup_type": {"a": 1, "a": 2}}', "bad_value"),
     ("{}", "missing_field"),
+    (payload()[:-1] + ', "files": [{"mirror": 0, "mirror": 1}]}', "missing_field"),
     (payload(files=[FILE, {"mirror": 0}], first_lsn="2", last_lsn="1"), "missing_field"),
     (payload(first_lsn="10", last_lsn="9"), "inverted"),
 ]
