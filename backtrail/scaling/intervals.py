@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import max_so_far, running, sum_so_far
-from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
+from backtrail.sources.scratch import measure, no_larger_than, stage, stage_if_any, view_of
 
 _FEW_POINTS = 48
 _OPENS, _POINT, _CLOSES = 0, 1, 2
@@ -37,11 +37,11 @@ def least_cover(points: DataFrame, intervals: DataFrame, by: Sequence[str]) -> D
     Where a group has only a few points, every interval is tried on them. Other groups are ranked.
     """
     points, _ = measure(no_larger_than(points, points.select(*by, "point").dropna().distinct()))
-    crowded, count = measure(points.groupBy(*by).count().where(F.col("count") > _FEW_POINTS))
-    few = view_of(points, lookup(points, crowded, by, "left_anti")) if count else points
+    crowded = stage_if_any(points.groupBy(*by).count().where(F.col("count") > _FEW_POINTS))
+    few = points if crowded is None else view_of(points, lookup(points, crowded, by, "left_anti"))
     covers = lookup(intervals, few, by).where(F.col("point").between(F.col("low"), F.col("high")))
     covers = covers.select(*by, "point", "value")
-    if count:
+    if crowded is not None:
         sides = (lookup(side, crowded, by, "left_semi") for side in (points, intervals))
         covers = covers.unionByName(_covers_by_rank(*sides, by))
     return covers.groupBy(*by, "point").agg(F.min("value").alias("value"))

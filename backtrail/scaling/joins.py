@@ -19,7 +19,7 @@ from backtrail.scaling.blocks import (
     oversized_groups,
 )
 from backtrail.settings import parallelism, task_rows
-from backtrail.sources.scratch import measure
+from backtrail.sources.scratch import measure, row_bound
 
 # Writing a joined row is cheap, so a task may produce this many times the rows it should hold.
 _OUTPUT_PER_TASK_ROW = 20
@@ -72,9 +72,10 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of its table: {how}")
     on, limit = list(on), task_rows(rows.sparkSession)
+    is_small = (bound := row_bound(table)) is not None and bound <= limit
+    if how in ("left_semi", "left_anti") and not is_small:
+        table = table.select(*on).distinct()
     table, size = measure(table)
-    if size > limit and how in ("left_semi", "left_anti"):
-        table, size = measure(table.select(*on).distinct())
     if size <= limit:
         return rows.join(F.broadcast(table), on, how)
     return fetch(rows, table, on, how, salt_by)

@@ -58,7 +58,7 @@ def running(frame: DataFrame, by: Sequence[str], order: Order, **totals: Total)
     Rows that are equal in every column are sorted by one task, so combine such copies first.
     """
     ordinary, oversized = split_oversized(frame, by)
-    result = _scan(ordinary, by, order, totals)
+    result = running_in_windows(ordinary, by, order, **totals)
     if oversized is None:
         return view_of(ordinary, result)
     blocks = ordered_blocks(oversized, [*by, *order])
@@ -69,7 +69,7 @@ def running_in_blocks(
     blocks: DataFrame, by: Sequence[str], order: Order, **totals: Total
 ) -> DataFrame:
     """`running` for rows that already have a `BLOCK` of bounded size that rises with the order."""
-    scanned = _scan(blocks, [*by, BLOCK], order, totals)
+    scanned = running_in_windows(blocks, [*by, BLOCK], order, **totals)
     for within in dict.fromkeys(total.within for total in totals.values()):
         alike = {name: total for name, total in totals.items() if total.within == within}
         scanned = _add_earlier_blocks(scanned, blocks, [*by, *within], alike)
@@ -89,13 +89,16 @@ def best_as_of(
     events = offers.unionByName(
         probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
     )
+    events = no_larger_than([probes, history], events)
     scanned = running(events, by, [at, "_is_probe"], **{value: max_so_far("_offer")})
     return no_larger_than(scanned, scanned.where("_is_probe").select(*probes.columns, value))
 
 
-def _scan(
-    frame: DataFrame, by: Sequence[str], order: Order, totals: Mapping[str, Total]
+def running_in_windows(
+    frame: DataFrame, by: Sequence[str], order: Order, **totals: Total
 ) -> DataFrame:
+    """`running` for groups that are known to fit a task."""
+
     def column(total: Total) -> Column:
         window = Window.partitionBy(*by, *total.within).orderBy(*order)
         rows = window.rowsBetween(Window.unboundedPreceding, 0 if total.inclusive else -1)

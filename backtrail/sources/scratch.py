@@ -2,14 +2,17 @@
 
 Staging a result cuts its lineage and survives the loss of executors. As Parquet it also gives
 later steps column pruning and true sizes, and the write counts its rows at no extra cost. The
-helpers in `backtrail.scaling` choose their strategy from those counts.
+helpers in `backtrail.scaling` choose their strategy from those counts. A staged table is removed
+at the end of its `scratch_scope`, or else when the program ends.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,35 +23,48 @@ from backtrail.sources.folders import Folder
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+_Tables = list[tuple[Folder, str]]
+
 _row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
-_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_unscoped: _Tables = []
+_staged: ContextVar[_Tables] = ContextVar("staged", default=_unscoped)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset. It then gets one that lasts as long as the program.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="backtrail-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, now, and return it as read back by its own or another session."""
     spark = spark or frame.sparkSession
-    name = f"backtrail-stage-{uuid.uuid4().hex}"
-    if (scope := _staged_in_scope.get()) is not None:
-        scope.append(name)
-    path = f"{shared_folder(spark)}/{name}"
-    rows = write_counted(frame, path)
-    staged = spark.read.schema(frame.schema).parquet(path)
+    folder, name = Folder(spark, shared_folder(spark)), f"backtrail-stage-{uuid.uuid4().hex}"
+    _staged.get().append((folder, name))
+    rows = write_counted(frame, folder.child(name))
+    staged = spark.read.schema(frame.schema).parquet(folder.child(name))
     _row_bounds[staged] = rows
     return staged
 
 
+def stage_if_any(frame: DataFrame) -> DataFrame | None:
+    """For a frame that is nearly always empty: None if it is, and nothing is written."""
+    return stage(frame) if frame.count() else None
+
+
+def row_bound(frame: DataFrame) -> int | None:
+    """An upper bound on the rows of a frame, if one is known."""
+    return _row_bounds.get(frame)
+
+
 def measure(frame: DataFrame) -> tuple[DataFrame, int]:
     """The frame and an upper bound on its rows. It is staged unless the bound is known."""
     if frame not in _row_bounds:
@@ -56,13 +72,14 @@ def measure(frame: DataFrame) -> tuple[DataFrame, int]:
     return frame, _row_bounds[frame]
 
 
-def no_larger_than(source: DataFrame, derived: DataFrame) -> DataFrame:
-    """Return `derived`, which has at most the rows of `source`.
+def no_larger_than(source: DataFrame | list[DataFrame], derived: DataFrame) -> DataFrame:
+    """Return `derived`, which has at most the rows of a source, or of several together.
 
-    If the source is known to be small, so is the result, and measuring it needs no staging.
+    If that is known to be few, measuring the result needs no staging.
     """
-    if source in _row_bounds and _row_bounds[source] <= task_rows(source.sparkSession):
-        _row_bounds[derived] = _row_bounds[source]
+    bounds = [row_bound(frame) for frame in (source if isinstance(source, list) else [source])]
+    if None not in bounds and sum(bounds) <= task_rows(derived.sparkSession):
+        _row_bounds[derived] = sum(bounds)
     return derived
 
 
@@ -74,14 +91,27 @@ def view_of(source: DataFrame, derived: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the tables staged inside. Consume or publish results before that."""
-    names: list[str] = []
-    token = _staged_in_scope.set(names)
+    tables: _Tables = []
+    token = _staged.set(tables)
     try:
         yield
     finally:
-        _staged_in_scope.reset(token)
-        folder = Folder(spark, shared_folder(spark))
-        for name in names:
-            folder.remove(name)
+        _staged.reset(token)
+        _remove(tables)
+
+
+@cache
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="backtrail-")
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
+def _remove(tables: _Tables) -> None:
+    for folder, name in tables:
+        folder.remove(name)
+
+
+atexit.register(_remove, _unscoped)
