@@ -122,7 +122,7 @@ def unbroken_runs(logs: DataFrame) -> DataFrame:
         )
     )
     links = no_larger_than(logs, _without_loose_ends(logs))
-    linked = components(Graph(links, LINEAGE, "one_end", "other_end"))
+    linked = components(Graph(links, LINEAGE, "one_end", "other_end", rising=True))
     alone = links.where(F.isnull("database_backup_lsn") | F.isnull("one_end"))
     return (
         linked.unionByName(alone, allowMissingColumns=True)

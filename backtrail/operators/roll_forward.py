@@ -24,7 +24,7 @@ from backtrail.operators.tail import filter_empty_logs
 from backtrail.scaling.graph import Graph, follow
 from backtrail.scaling.joins import join_many, lookup
 from backtrail.scaling.running import best_as_of, max_so_far, running
-from backtrail.sources.scratch import measure, no_larger_than, stage
+from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 
 def roll_forward(logs: DataFrame, walkers: DataFrame) -> DataFrame:
@@ -34,12 +34,26 @@ def roll_forward(logs: DataFrame, walkers: DataFrame) -> DataFrame:
     that finished at or after it. `deadline` and `finished` are `epoch_micros`.
     """
     walkers, _ = measure(walkers)
-    links = _next_logs(logs, walkers)
-    steps = follow(Graph(links, ["db"], "position", "last_lsn", clock="finished"), walkers)
-    walked = join_many(steps, walkers, ["db", "start"])
-    if "deadline" in walkers.columns:
-        walked = walked.where(F.col("clock_before") < F.col("deadline"))
-    return walked.select(*walkers.columns, "step", "backup_set_id", "finished")
+    links, _ = measure(_next_logs(logs, walkers))
+    is_timed, shown = "deadline" in walkers.columns, ["step", "backup_set_id", "finished"]
+    # A walk can start inside a log. After that first step, a history without forks is a plain path.
+    from_start = view_of(links, links.withColumnRenamed("position", "start"))
+    first = stage(lookup(walkers, from_start, ["db", "start"]).withColumn("step", F.lit(1)))
+    going_on = first.where("finished IS NULL OR finished < deadline") if is_timed else first
+    resumed = going_on.select(
+        "db",
+        F.col("last_lsn").alias("start"),
+        F.struct(*walkers.columns).alias("walker"),
+        *["deadline"] * is_timed,
+    )
+    between_logs = view_of(links, links.where("follows_log"))
+    clock = "finished" if is_timed else None
+    graph = Graph(between_logs, ["db"], "position", "last_lsn", clock=clock, rising=True)
+    later = join_many(follow(graph, view_of(first, resumed)), resumed, ["db", "start"])
+    if is_timed:
+        later = later.where(F.col("clock_before") < F.col("deadline"))
+    later = later.withColumn("step", F.col("step") + 1).select("walker.*", *shown)
+    return first.select(*walkers.columns, *shown).union(later)
 
 
 def point_in_time_steps(catalog: Catalog, calls: DataFrame) -> DataFrame:
@@ -138,7 +152,7 @@ def _steps_from(catalog: Catalog, pairs: DataFrame, *carried: str) -> DataFrame:
 
 
 def _next_logs(logs: DataFrame, walkers: DataFrame) -> DataFrame:
-    """The log to apply at every `position` where a walk can stand."""
+    """The log to apply at every `position` where a walk can stand; a log may end there."""
     earliest = no_larger_than(walkers, walkers.groupBy("db").agg(F.min("start").alias("earliest")))
     offer = F.struct(
         "last_lsn", lowest_id_wins(), epoch_micros(F.col("backup_finish_date")).alias("finished")
@@ -150,17 +164,19 @@ def _next_logs(logs: DataFrame, walkers: DataFrame) -> DataFrame:
         "db",
         "position",
         F.when(F.col("position") == F.col("first_lsn"), F.col("offer")).alias("offer"),
+        (F.col("position") > F.col("first_lsn")).alias("follows_log"),
     )
     starts = walkers.select("db", F.col("start").alias("position")).dropna()
     positions = (
         ends.unionByName(starts, allowMissingColumns=True)
         .groupBy("db", "position")
-        .agg(F.max("offer").alias("offer"))
+        .agg(F.max("offer").alias("offer"), F.max("follows_log").alias("follows_log"))
     )
     scanned = running(positions, ["db"], ["position"], best=max_so_far("offer"))
     links = scanned.where(F.col("best.last_lsn") > F.col("position")).select(
         "db",
         "position",
+        "follows_log",
         "best.last_lsn",
         F.bitwise_not("best.inverse_id").alias("backup_set_id"),
         "best.finished",

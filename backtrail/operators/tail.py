@@ -43,10 +43,11 @@ def join_log_successor(logs: DataFrame) -> DataFrame:
     return pairs.select("prev_set_id", "next_set_id", "db", "link_lsn")
 
 
-def log_chain(logs: DataFrame, seeds: DataFrame) -> DataFrame:
+def log_chain(logs: DataFrame, seeds: DataFrame, one_seed: bool = False) -> DataFrame:
     """For each `db` and `seed_lsn`, every log that can be reached from it, with its `log_level`.
 
     The anchors have level 1. All branches of a fork count, each log once, at its lowest level.
+    `one_seed` promises that no database has more than one.
     """
     logs, _ = measure(logs)
     seeds, _ = measure(seeds)
@@ -57,9 +58,9 @@ def log_chain(logs: DataFrame, seeds: DataFrame) -> DataFrame:
             "continues_at": F.when(pointer.isNotNull(), F.col("last_lsn")),
         }
     )
-    graph = Graph(view_of(logs, links), ["db", "lineage"], "first_lsn", "continues_at")
+    graph = Graph(view_of(logs, links), ["db", "lineage"], "first_lsn", "continues_at", rising=True)
     starts = view_of(seeds, seeds.select("db", F.col("seed_lsn").alias("start")))
-    return follow(graph, starts).select(
+    return follow(graph, starts, one_seed).select(
         *logs.columns,
         F.col("start").alias("seed_lsn"),
         F.col("step").cast("int").alias("log_level"),

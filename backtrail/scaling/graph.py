@@ -1,22 +1,23 @@
 """Routes and connected components in graphs that are long and thin, like a log history.
 
-Joining once per level would take as many shuffles as a chain has logs. Instead the links are
-divided into blocks of bounded size and all blocks are searched at once. Graphs that fit a task
-share a block and need nothing more. A larger graph is cut along its node order, and the nodes at
-which a route can leave a block are its portals. A first search finds the shortcuts from portal
-to portal. They form a far smaller graph, which is solved in the same way and tells a second
-search where every route enters every block.
+Joining once per level would take as many shuffles as a chain has logs. Most such graphs never fork,
+and `paths` solves them by sorting. The links of the others are divided into blocks of bounded size
+and all blocks are searched at once. Graphs that fit a task share a block. A larger graph is cut
+along its node order, and the nodes at which a route can leave a block are its portals. A first
+search finds the shortcuts from portal to portal. They form a far smaller graph, which is solved in
+the same way and tells a second search where every route enters every block. A block that many
+starts enter is copied, and each copy is searched for a share of them.
 
 If cutting does not shrink a graph, most links jump out of their block. Such a graph is wide and
 shallow, and plain joins finish it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from backtrail.scaling import block_search
@@ -39,8 +40,11 @@ from backtrail.scaling.blocks import (
     split_oversized,
     task_count,
 )
-from backtrail.scaling.joins import lookup
-from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
+from backtrail.scaling.joins import join_many, lookup
+from backtrail.scaling.paths import PATH, split_paths
+from backtrail.scaling.running import Total, max_so_far, sum_so_far
+from backtrail.settings import parallelism, task_rows
+from backtrail.sources.scratch import measure, no_larger_than, stage, stage_if_any, view_of
 
 # The block search travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(block_search)
@@ -48,6 +52,9 @@ cloudpickle.register_pickle_by_value(block_search)
 _NO_CLOCK = -(2**63)
 _NO_DEADLINE = 2**63 - 1
 
+# A task's share of starts, times the links that they may reach, is this many times its rows.
+_VISITS_PER_TASK_ROW = 5
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -55,7 +62,8 @@ class Graph:
 
     `cost` and `hops` are non-negative integers that add up along a route; they default to 0 and
     1. `clock` is an integer time, of which a route keeps the latest. Links with a null in `by`
-    or `source` are ignored, and those with a null `target` lead nowhere.
+    or `source` are ignored, and those with a null `target` lead nowhere. `rising` says that links
+    usually lead to a higher node, which makes it worth looking for graphs that are plain paths.
     """
 
     links: DataFrame
@@ -65,14 +73,16 @@ class Graph:
     cost: str | None = None
     hops: str | None = None
     clock: str | None = None
+    rising: bool = False
 
 
-def follow(graph: Graph, starts: DataFrame) -> DataFrame:
+def follow(graph: Graph, starts: DataFrame, one_start: bool = False) -> DataFrame:
     """Every link once for each `start` that leads to it, with its `step` from 1.
 
     `cost_before`, `hops_before` and `clock_before` describe the cheapest, then shortest, route to
     the link. `starts` has `start`, some or all of the `by` columns, and optionally a `deadline`
-    at which a route's clock ends it. Of equal starts, the latest deadline counts.
+    at which a route's clock ends it. Of equal starts, the latest deadline counts. `one_start`
+    promises that no graph has more than one, which saves looking for work to share out.
     """
     by = list(graph.by)
     given = (graph.cost, graph.hops, graph.clock)
@@ -85,29 +95,81 @@ def follow(graph: Graph, starts: DataFrame) -> DataFrame:
     distinct_starts = starts.groupBy(*_shared(by, starts), F.col("start").alias(SOURCE)).agg(
         F.max(deadline).alias("deadline")
     )
-    followed = _follow(view_of(graph.links, links), no_larger_than(starts, distinct_starts), by)
+    links, starts = view_of(graph.links, links), measure(no_larger_than(starts, distinct_starts))[0]
+    if graph.rising and graph.clock is None:
+        along, knotted = (_from_only_start if one_start else _from_every_start)(links, starts, by)
+        searched = _follow(knotted, starts, by, one_start)
+        followed = searched.unionByName(along, allowMissingColumns=True)
+    else:
+        followed = _follow(links, starts, by, one_start)
     step = (F.col("hops_before") + 1).alias("step")
     return followed.select(*graph.links.columns, "start", step, *ROUTE_MEASURES)
 
 
 def components(graph: Graph) -> DataFrame:
     """The links with a `component`: one node that stands for all the links connected with it."""
-    links = _with_ends(graph).dropna(subset=[*graph.by, SOURCE, TARGET])
-    labelled = _components(view_of(graph.links, links), list(graph.by))
+    by, links = list(graph.by), _with_ends(graph).dropna(subset=[*graph.by, SOURCE, TARGET])
+    if graph.rising:
+        paths, knotted = split_paths(view_of(graph.links, links), by)
+        labelled = _components(knotted, by).unionByName(paths.withColumnRenamed(PATH, "component"))
+    else:
+        labelled = _components(view_of(graph.links, links), by)
     return labelled.select(*graph.links.columns, "component")
 
 
-def _follow(links: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
-    """`follow` for links with the standard columns, and for distinct starts."""
+def _from_only_start(
+    links: DataFrame, starts: DataFrame, by: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The followed links of the graphs that are paths, and the links of the other graphs."""
+    own = view_of(starts, starts.drop("deadline").withColumnRenamed(SOURCE, "start"))
+    started = view_of(links, lookup(links, own, _shared(by, starts)))
+    source, start = F.col(SOURCE), F.col("start")
+    onward = (F.when(source >= start, F.col(name)) for name in LINK_MEASURES)
+    paths, knotted = split_paths(started, by, _entered=max_so_far(source == start), **_sums(onward))
+    along = paths.where(F.col("_entered") & (F.col(PATH) <= start))
+    along = along.withColumn("clock_before", F.lit(_NO_CLOCK))
+    return along, view_of(knotted, knotted.drop("start"))
+
+
+def _from_every_start(
+    links: DataFrame, starts: DataFrame, by: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """`_from_only_start` for any number of starts. A tiled join spreads them over the tasks."""
+    paths, knotted = split_paths(links, by, **_sums(LINK_MEASURES))
+    paths, _ = measure(paths)
+    summed = ROUTE_MEASURES[:2]
+    origins = lookup(paths, starts, [*_shared(by, starts), SOURCE], "left_semi").select(
+        *by, PATH, F.col(SOURCE).alias("start"), F.struct(*summed).alias("_origin")
+    )
+    since = {name: F.col(name) - F.col("_origin")[name] for name in summed}
+    along = (
+        join_many(paths, no_larger_than(paths, origins), [*by, PATH])
+        .where(F.col(SOURCE) >= F.col("start"))
+        .withColumns({**since, "clock_before": F.lit(_NO_CLOCK)})
+    )
+    return along, knotted
+
+
+def _sums(measures: Iterable[Column | str]) -> dict[str, Total]:
+    """The cost and the hops of the earlier links."""
+    named = zip(ROUTE_MEASURES[:2], measures)
+    return {name: sum_so_far(value, inclusive=False) for name, value in named}
+
+
+def _follow(
+    links: DataFrame, starts: DataFrame, by: list[str], one_start: bool = False
+) -> DataFrame:
+    """`follow` by searching, for links with the standard columns and for distinct starts."""
     starts, _ = measure(starts)
     ordinary, oversized = split_oversized(links, by)
-    followed = _search(packed_blocks(ordinary, by), _departures(starts), by, links.columns)
+    search = _search_whole_blocks if one_start else _search
+    followed = search(packed_blocks(ordinary, by), _departures(starts), by, links.columns)
     if oversized is None:
         return followed
 
     blocks = _cut(oversized, by)
     entries = _block_entries(blocks, starts, by)
-    return followed.unionByName(_search(blocks, entries, by, links.columns))
+    return followed.unionByName(search(blocks, entries, by, links.columns))
 
 
 def _block_entries(blocks: DataFrame, starts: DataFrame, by: list[str]) -> DataFrame:
@@ -142,16 +204,59 @@ def _search(
     link_columns: list[str],
     to_portals: bool = False,
 ) -> DataFrame:
-    """Search all blocks. An entry says by which route a start has arrived at a node."""
+    """Search all blocks. An entry says by which route a start has arrived at a node.
+
+    The work is starts times links. Where that is too much for a task, the block is copied for each
+    share of its starts, and an entry goes only to the copy of its own share.
+    """
+    entries, _ = measure(entries)
+    on, part = [*_shared(by, entries), SOURCE], [*by, BLOCK]
+    if (busy := _busy_blocks(blocks, entries, by)) is None:
+        return _search_whole_blocks(blocks, entries, by, link_columns, to_portals)
+    quiet = view_of(blocks, lookup(blocks, busy, part, "left_anti"))
+    links = stage(lookup(blocks, busy, part).withColumn(LINK_ID, F.monotonically_increasing_id()))
+    copies = links.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    entered = join_many(links, entries, on).withColumn("_share", F.pmod(F.hash("start"), "_shares"))
+    rows = copies.unionByName(entered, allowMissingColumns=True)
+    rows = rows.withColumn(BLOCK, F.xxhash64(*part, "_share"))
+    shared = _search_rows(rows, parallelism(rows.sparkSession), by, link_columns, to_portals)
+    return shared.union(_search_whole_blocks(quiet, entries, by, link_columns, to_portals))
+
+
+def _busy_blocks(blocks: DataFrame, entries: DataFrame, by: list[str]) -> DataFrame | None:
+    """The graphs and blocks whose starts have to be divided, with their number of `_shares`."""
+    rows = task_rows(blocks.sparkSession)
+    visits = _VISITS_PER_TASK_ROW * rows
+    if measure(blocks)[1] * measure(entries)[1] <= visits:
+        return None
+    entered = lookup(blocks, entries, [*_shared(by, entries), SOURCE], "left")
+    starts = F.count_distinct("start")
+    shares = F.least(starts, F.ceil(starts * F.least(F.count("*"), F.lit(rows)) / visits))
+    loads = entered.groupBy(*by, BLOCK).agg(shares.alias("_shares"))
+    return stage_if_any(loads.where("_shares > 1"))
+
+
+def _search_whole_blocks(
+    blocks: DataFrame,
+    entries: DataFrame,
+    by: list[str],
+    link_columns: list[str],
+    to_portals: bool = False,
+) -> DataFrame:
+    links = blocks.select(*link_columns, BLOCK, *_shared([LINK_ID, IS_EXIT], blocks))
+    rows = lookup(links, entries, [*_shared(by, entries), SOURCE], "left", salt_by=link_columns)
+    return _search_rows(rows, task_count(blocks), by, link_columns, to_portals)
+
 
+def _search_rows(
+    rows: DataFrame, tasks: int, by: list[str], link_columns: list[str], to_portals: bool
+) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).combine_chunks()
         return search_block(rows, by, link_columns, to_portals)
 
-    links = blocks.select(*link_columns, BLOCK, *_shared([LINK_ID, IS_EXIT], blocks))
-    rows = lookup(links, entries, [*_shared(by, entries), SOURCE], "left", salt_by=link_columns)
     schema = rows.select(*link_columns, "start", "deadline", *ROUTE_MEASURES).schema
-    return _by_block(rows, task_count(blocks)).applyInArrow(search, schema.toNullable())
+    return _by_block(rows, tasks).applyInArrow(search, schema.toNullable())
 
 
 def _departures(starts: DataFrame) -> DataFrame:

@@ -1,0 +1,56 @@
+"""Graphs that are nothing but separate paths, solved by ordered scans without leaving the JVM.
+
+If every link leads to a higher node and no two links overlap, then sorting the links lines them up
+along their paths, and a new path begins wherever a link does not start at the end of the last one.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from backtrail.scaling.block_search import SOURCE, TARGET
+from backtrail.scaling.blocks import POSITION, ordered_blocks, split_oversized
+from backtrail.scaling.joins import lookup
+from backtrail.scaling.running import (
+    Total,
+    max_so_far,
+    running,
+    running_in_blocks,
+    running_in_windows,
+)
+from backtrail.sources.scratch import stage, view_of
+
+PATH = "_path"
+
+
+def split_paths(
+    links: DataFrame, by: Sequence[str], **totals: Total
+) -> tuple[DataFrame, DataFrame]:
+    """The links of the graphs that are only paths, and those of the others.
+
+    The former get their `PATH`, the node at which it begins, and running totals over their graph.
+    """
+    source, target, reach, order = F.col(SOURCE), F.col(TARGET), F.col("_reach"), [SOURCE, TARGET]
+    is_knot = F.coalesce(target <= source, F.lit(True)) | F.coalesce(reach > source, F.lit(False))
+    reached = {"_reach": max_so_far(TARGET, inclusive=False)}
+    totals = {PATH: max_so_far(F.when(~reach.eqNullSafe(source), source)), **totals}
+
+    ordinary, oversized = split_oversized(links, by)
+    in_graph = Window.partitionBy(*by).orderBy(*order)
+    whole_graph = in_graph.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = running_in_windows(ordinary, by, order, **reached)
+    marked = marked.withColumn("_knotted", F.max(is_knot).over(whole_graph))
+    paths = running_in_windows(marked.where(~F.col("_knotted")), by, order, **totals)
+    knotted = marked.where("_knotted").select(*links.columns)
+    if oversized is None:
+        return view_of(ordinary, paths.select(*links.columns, *totals)), view_of(ordinary, knotted)
+
+    blocks = ordered_blocks(oversized, [*by, *order])
+    scanned = running_in_blocks(blocks, by, [POSITION], **reached).drop(POSITION)
+    knots = stage(scanned.where(is_knot).select(*by).distinct())
+    long_paths = running(lookup(scanned, knots, by, "left_anti"), by, order, **totals)
+    return (
+        paths.drop("_knotted").unionByName(long_paths).drop("_reach"),
+        knotted.unionByName(lookup(oversized, knots, by, "left_semi")),
+    )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from backtrail.scaling.blocks import BLOCK, ordered_blocks
 from backtrail.scaling.graph import Graph, components, follow
-from backtrail.scaling.ids import ids_at_ranks, with_ceiling
+from backtrail.scaling.ids import ids_at_ranks, totals_up_to
 from backtrail.scaling.intervals import least_cover
 from backtrail.scaling.joins import join_many, lookup
 from backtrail.scaling.running import max_so_far, rows_so_far, running, sum_so_far
-from backtrail.settings import task_rows
+from backtrail.settings import TASK_ROWS_KEY, task_rows
 from tests.compare import in_order, rows_of
 
 
@@ -100,6 +100,41 @@ def test_routes_across_blocks(cramped, shape):
     assert rows_of(followed.drop("step", "clock_before")) == in_order(expected)
 
 
+@pytest.mark.parametrize("forks", [[], [(7, 8)]], ids=["path", "forked"])
+def test_many_starts_on_one_chain_are_shared_among_tasks(spark, forks):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_KEY, 5_000)
+    links = [("db", *link) for link in [*((n, n + 1) for n in range(2_000)), *forks]]
+    starts = [("db", start) for start in range(10, 2_000, 20)]
+    graph = Graph(frame(session, links, "name", "a", "b"), ["name"], "a", "b", rising=True)
+    followed = follow(graph, frame(session, starts, "name", "start"))
+    is_right = F.every(F.col("step") == F.col("a") - F.col("start") + 1)
+    tasks = followed.groupBy(F.spark_partition_id()).agg(F.count("*"), is_right).collect()
+    total = sum(2_000 - start for _, start in starts)
+    assert sum(rows for _, rows, right in tasks if right) == total
+    assert max(rows for _, rows, _ in tasks) < 0.9 * total
+
+
+@pytest.mark.parametrize("starts", [[5], [5, 5, 40, 70, 71, 500]])
+def test_paths_of_any_length_are_followed_without_a_search(cramped, monkeypatch, starts):
+    monkeypatch.setattr("backtrail.scaling.graph.search_block", None)
+    monkeypatch.setattr("backtrail.scaling.graph.label_block", None)
+    links = [("long", n, n + 1, 2) for n in range(120) if n != 70] + [("short", 5, 9, 1)]
+    named = frame(cramped, links, "name", "a", "b", "cost")
+    graph = Graph(named, ["name"], "a", "b", cost="cost", rising=True)
+    given = frame(cramped, [("short", 5), *(("long", n) for n in starts)], "name", "start")
+    followed = follow(graph, given, one_start=len(starts) == 1)
+    expected = [
+        ("long", start, n, n - start + 1, 2 * (n - start))
+        for start in set(starts)
+        for n in range(start, 70 if start <= 70 else 120)
+    ]
+    found = rows_of(followed, "name", "start", "a", "step", "cost_before")
+    assert found == sorted([*expected, ("short", 5, 5, 1, 0)])
+    sizes = components(graph).groupBy("name", "component").count()
+    assert rows_of(sizes, "count") == [(1,), (49,), (70,)]
+
+
 @pytest.mark.parametrize("shape", ["thin", "wide"])
 def test_components_across_blocks(cramped, shape):
     links, expected = links_of(shape), []
@@ -143,11 +178,19 @@ def test_ids_at_ranks_of_sparse_and_negative_ids(cramped):
     assert found == {rank: ids[rank - 1] for rank in ranks}
 
 
-@pytest.mark.parametrize("limits", [[], [4], [9, 0, 3, 3, 5, 6]])
-def test_with_ceiling(spark, limits):
-    values = [None, *range(-1, 12)]
-    expected = [
-        (value, min((n for n in limits if value is not None and n >= value), default=None))
-        for value in values
-    ]
-    assert rows_of(with_ceiling(frame(spark, zip(values), "value"), "value", limits)) == expected
+def test_totals_up_to_many_limits(cramped):
+    chance = random.Random(3)
+    rows = [(chance.randint(-9000, 9000) // 7 * 7, n) for n in range(-100, 200)]
+    near_keys = (key + n % 2 for n, (key, _) in enumerate(rows[:90]) if key > 0)
+    limits = [-(10**6), 0, 0, 1024, *near_keys]
+    found = totals_up_to(
+        frame(cramped, [*rows, (None, 999)], "key", "n"),
+        "key",
+        "n",
+        frame(cramped, zip([*limits, None]), "limit"),
+    )
+    below = {limit: [n for key, n in rows if key <= limit] for limit in limits}
+    assert rows_of(found) == sorted(
+        (limit, len(ids), min(ids, default=None), max(ids, default=None))
+        for limit, ids in below.items()
+    )
