@@ -2,14 +2,12 @@
 
 Each database is first fetched from every place that holds its files and then restored on its
 server. Storage hosts, the tape library and servers each have a fixed number of lanes, and a lane
-does one thing at a time, so nothing is ever overloaded. Fetches go in order of urgency. A server
-takes its databases as they arrive, so it never idles while one of them is ready.
+does one thing at a time, so nothing is ever overloaded. A free lane always takes the most urgent
+database that is ready for it, and never idles while there is one.
 """
 
-import heapq
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +15,20 @@ from backtrail.functions.labels import DISK_CODES, TAPE_CODES
 from backtrail.functions.names import fold
 from backtrail.functions.paths import storage_host
 from backtrail.models.restore_time import BACKUP_TRAITS, DurationModel
-from backtrail.operators.bases import recency
 from backtrail.scaling.joins import lookup
-from backtrail.scaling.running import max_so_far, rows_so_far, running, sum_so_far
-from backtrail.settings import task_rows
+from backtrail.scaling.queues import serve_queues
+from backtrail.scaling.running import rows_so_far, running
 from backtrail.sources.scratch import stage, view_of
 
 TAPE_LIBRARY = "tape library"
+SPARE_SERVER = "spare"
 
 _WORK_COLUMNS = ("priority", "db", "rpo_minutes", "phase", "resource", "bytes")
 
 
 @dataclass(frozen=True)
 class Capacity:
-    """How many things each kind of resource can do at once."""
+    """How many things each kind of resource can do at once, unless its own limit is recorded."""
 
     host_lanes: int = 4
     tape_drives: int = 4
@@ -41,53 +39,59 @@ class Capacity:
             raise ValueError(f"every resource needs at least one lane: {self}")
 
 
-def home_servers(backups: DataFrame, placements: DataFrame) -> DataFrame:
-    """Per `db`, its `rpo_minutes` and its strictest registered `server`, else its latest one."""
-    strictest = F.min_by("server", F.struct(F.isnull("rpo_minutes"), "rpo_minutes", "server"))
-    registered = placements.groupBy("db").agg(
-        strictest.alias("registered"), F.min("rpo_minutes").alias("rpo_minutes")
-    )
-    latest = F.max_by(fold("server_name"), F.when(F.isnotnull("server_name"), recency()))
-    server = F.coalesce("registered", "latest", F.lit("unassigned"))
-    return (
-        backups.groupBy("db")
-        .agg(latest.alias("latest"))
-        .join(registered, "db", "left")
-        .select("db", server.alias("server"), "rpo_minutes")
+def recorded_limits(capacities: DataFrame) -> DataFrame:
+    """Per `resource`, its `slots` and `bytes_per_second`: the lowest positive values, or null."""
+    lowest = (
+        F.min(F.when(F.col(name) > 0, F.col(name))).alias(name)
+        for name in ("slots", "bytes_per_second")
     )
+    resource = F.concat_ws(" ", fold("kind"), fold("resource")).alias("resource")
+    return capacities.groupBy(resource).agg(*lowest)
 
 
 def schedule_restores(
-    files: DataFrame, homes: DataFrame, model: DurationModel, capacity: Capacity
+    files: DataFrame,
+    placements: DataFrame,
+    limits: DataFrame,
+    model: DurationModel,
+    capacity: Capacity,
 ) -> DataFrame:
-    """One row per fetch and per restore of the chains' files, timed in seconds from the start."""
-    loads = stage(_loads(files, model))
+    """One row per fetch and per restore of the chains' files, timed in seconds from the start.
+
+    A database goes to the server of its strictest registration, or else to the spare one.
+    """
+    loads, limits = stage(_loads(files, model)), stage(limits)
     totals = loads.groupBy("db").agg(
         F.sum("bytes").alias("bytes"), F.sum("restore_seconds").alias("seconds")
     )
+    strictest = F.min_by("server", F.struct(F.isnull("rpo_minutes"), "rpo_minutes", "server"))
+    homes = placements.groupBy("db").agg(
+        strictest.alias("server"), F.min("rpo_minutes").alias("rpo_minutes")
+    )
+    housed = totals.join(homes, "db", "left").fillna(SPARE_SERVER, ["server"])
     urgency = [F.col("rpo_minutes").asc_nulls_last(), "seconds", "db"]
-    ranked = stage(running(totals.join(homes, "db"), [], urgency, priority=rows_so_far()))
-
-    local, on_tape = F.concat(F.lit("devices of "), "server"), F.col("source") == TAPE_LIBRARY
-    fetches = _queue(
-        lookup(loads, view_of(ranked, ranked.drop("bytes", "seconds")), ["db"]).withColumns(
-            {
-                "phase": F.lit("fetch"),
-                "resource": F.coalesce("source", local),
-                "seconds": F.col("fetch_seconds"),
-                "ready": F.lit(0),
-            }
-        ),
+    ranked = stage(running(housed, [], urgency, priority=rows_so_far()))
+
+    def queue(work: DataFrame, phase: str, resource: Column, lanes: Column) -> DataFrame:
+        placed = work.withColumns({"phase": F.lit(phase), "resource": resource})
+        seconds = F.greatest("seconds", F.ceil(F.col("bytes") / F.col("bytes_per_second")))
+        limited = lookup(placed, limits, ["resource"], "left").withColumns(
+            {"lanes": F.coalesce("slots", lanes), "seconds": seconds}
+        )
+        finish = (F.col("start_seconds") + F.col("seconds")).alias("finish_seconds")
+        return serve_queues(limited).select(*_WORK_COLUMNS, "lane", "start_seconds", finish)
+
+    needed = lookup(loads, view_of(ranked, ranked.drop("bytes", "seconds")), ["db"])
+    on_tape = F.col("source") == TAPE_LIBRARY
+    fetches = queue(
+        needed.withColumns({"seconds": F.col("fetch_seconds"), "ready": F.lit(0)}),
+        "fetch",
+        F.coalesce("source", F.concat(F.lit("devices of "), "server")),
         F.when(on_tape, capacity.tape_drives).otherwise(capacity.host_lanes),
     )
-    fetched = fetches.groupBy("db").agg(F.max("finish_seconds").alias("ready"))
-    restores = _queue(
-        ranked.join(fetched, "db").withColumns(
-            {"phase": F.lit("restore"), "resource": F.concat(F.lit("server "), "server")}
-        ),
-        F.lit(capacity.server_lanes),
-    )
-    return fetches.union(restores)
+    fetched = ranked.join(fetches.groupBy("db").agg(F.max("finish_seconds").alias("ready")), "db")
+    server = F.concat(F.lit("server "), "server")
+    return fetches.union(queue(fetched, "restore", server, F.lit(capacity.server_lanes)))
 
 
 def _loads(files: DataFrame, model: DurationModel) -> DataFrame:
@@ -118,42 +122,3 @@ def _loads(files: DataFrame, model: DurationModel) -> DataFrame:
             total_share(F.col("from_disk")).alias("restore_seconds"),
         )
     )
-
-
-def _queue(work: DataFrame, lanes: Column) -> DataFrame:
-    """Time each resource's work; an item starts as soon as both it and its lane are ready.
-
-    That is after all earlier work of the lane, plus the longest wait that any item so far has
-    forced on the lane.
-    """
-    items = work.select(*_WORK_COLUMNS, "ready", "seconds", lanes.alias("lanes"))
-    placed = _choose_lanes(running(items, ["resource"], ["ready", "priority"], turn=rows_so_far()))
-    lane = ["resource", "lane"]
-    summed = running(placed, lane, ["turn"], busy=sum_so_far("seconds", inclusive=False))
-    timed = running(summed, lane, ["turn"], idle=max_so_far(F.col("ready") - F.col("busy")))
-    start = F.col("busy") + F.col("idle")
-    finish = start + F.col("seconds")
-    return timed.select(
-        *_WORK_COLUMNS, "lane", start.alias("start_seconds"), finish.alias("finish_seconds")
-    )
-
-
-def _choose_lanes(queued: DataFrame) -> DataFrame:
-    """Give each item the `lane` that is free first.
-
-    A very long queue is balanced in stretches that each fit a task. That can cost some balance
-    but never feasibility, because the times are computed afterwards over whole lanes.
-    """
-
-    def balance(items: pa.Table) -> pa.Table:
-        items, chosen = items.sort_by("turn"), []
-        free = [(0, lane) for lane in range(1, items["lanes"][0].as_py() + 1)]
-        for ready, seconds in zip(items["ready"].to_pylist(), items["seconds"].to_pylist()):
-            at, lane = free[0]
-            heapq.heapreplace(free, (max(at, ready) + seconds, lane))
-            chosen.append(lane)
-        return items.append_column("lane", pa.array(chosen, pa.int32()))
-
-    cut = queued.withColumn("stretch", F.expr(f"turn div {task_rows(queued.sparkSession)}"))
-    schema = cut.withColumn("lane", F.lit(0)).schema.toNullable()
-    return cut.groupBy("resource", "stretch").applyInArrow(balance, schema)

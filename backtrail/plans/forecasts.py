@@ -17,6 +17,7 @@ from backtrail.operators.inventory import loss_targets, placements
 from backtrail.operators.plan import chain_files
 from backtrail.operators.validation import sized_fulls
 from backtrail.plans.defaults import DURATION_HOLDOUT_START, RISK_HOLDOUT_START, SNAPSHOT_TIME
+from backtrail.sources.schemas import ddl
 from backtrail.sources.scratch import stage
 from backtrail.sources.store import job_output
 from backtrail.sources.tables import read_table
@@ -102,14 +103,21 @@ def fleet_restore_schedule(
     tape_drives: int = Capacity.tape_drives,
     server_lanes: int = Capacity.server_lanes,
 ) -> DataFrame:
-    """A `schedule` that restores the most sensitive databases first and overloads no resource."""
+    """A `schedule` that restores the most sensitive databases first and overloads no resource.
+
+    The limits are those of `restore_capacities`; the arguments stand in where that has none.
+    """
     capacity = Capacity(host_lanes, tape_drives, server_lanes)
     catalog = Catalog.read(spark, data_dir)
     registered = placements(read_table(spark, data_dir, "database_inventory"))
+    try:
+        recorded = read_table(spark, data_dir, "restore_capacities")
+    except FileNotFoundError:
+        recorded = spark.createDataFrame([], ddl("restore_capacities"))
     with job_output(spark, data_dir, out_dir) as store:
         model = DurationModel.train(_past_restores(spark, data_dir, catalog))
-        homes = fleet_restore.home_servers(catalog.regular, registered)
-        schedule = fleet_restore.schedule_restores(chain_files(catalog), homes, model, capacity)
+        files, limits = chain_files(catalog), fleet_restore.recorded_limits(recorded)
+        schedule = fleet_restore.schedule_restores(files, registered, limits, model, capacity)
         return store.publish("schedule", schedule, **asdict(capacity))
 
 

@@ -1,0 +1,83 @@
+"""Serving queues by urgency on a few lanes each, with the same result however long they are.
+
+What a lane does next depends on all that came before, so one queue cannot be timed in parallel.
+But the next steps need only its most urgent ready items and its next arrivals. Each round gives
+every queue's task a bounded number of both. The task goes as far as it is sure not to miss an item
+that it was not given, and the next round continues from its clock and its lanes.
+"""
+
+import heapq
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from backtrail.scaling.joins import lookup
+from backtrail.scaling.running import rows_so_far, running
+from backtrail.settings import task_rows
+from backtrail.sources.scratch import stage, stage_if_any, view_of
+
+_SERVED = pa.schema(
+    {
+        "resource": pa.string(),
+        "priority": pa.int64(),
+        "lane": pa.int32(),
+        "clock": pa.int64(),
+        "free_at": pa.list_(pa.int64()),
+    }
+)
+
+
+def serve_queues(work: DataFrame) -> DataFrame:
+    """Add the `lane`, from 1, and the `start_seconds` of every item.
+
+    An item has a `resource` with its number of `lanes`, a `priority` that is unique there, the time
+    at which it is `ready`, and its length in `seconds`. Whenever a lane is free, it takes the ready
+    item with the lowest priority number. Of several free lanes, the one free for longest does.
+    """
+    work, size, key = stage(work), task_rows(work.sparkSession) // 2, ["resource", "priority"]
+    items = work.select(*key, "lanes", "ready", "seconds")
+    waiting, paused, rounds = view_of(work, items.withColumn("clock", F.lit(0))), None, []
+
+    def serve(rows: pa.Table) -> pa.Table:
+        """A row per item started, and if the queue is not done, one with its clock and lanes."""
+        given = rows.to_pylist()
+        arrivals = sorted((row for row in given if row["turn"]), key=lambda row: -row["ready"])
+        resource, clock, lanes = (arrivals[0][name] for name in ("resource", "clock", "lanes"))
+        lasts = [row["ready"] for row in arrivals if row["turn"] == size]
+        horizon = min((ready for ready in lasts if ready > clock), default=float("inf"))
+        used = next((row["free_at"] for row in given if not row["turn"]), [])
+        free, ready, served = sorted((at, lane) for lane, at in enumerate(used, 1)), [], []
+        while (arrivals or ready) and len(served) < size:
+            if len(free) < lanes:
+                heapq.heappush(free, (0, len(free) + 1))
+            clock = max(clock, free[0][0], 0 if ready else arrivals[-1]["ready"])
+            if clock >= horizon:
+                break
+            while arrivals and arrivals[-1]["ready"] <= clock:
+                heapq.heappush(ready, (arrivals[-1]["priority"], arrivals.pop()["seconds"]))
+            (priority, seconds), lane = heapq.heappop(ready), free[0][1]
+            heapq.heapreplace(free, (clock + seconds, lane))
+            served.append(dict(zip(_SERVED.names, (resource, priority, lane, clock))))
+        if arrivals or ready or lasts:
+            free_at = [at for at, _ in sorted(free, key=lambda lane: lane[1])]
+            served.append({"resource": resource, "clock": clock, "free_at": free_at})
+        return pa.Table.from_pylist(served, _SERVED)
+
+    while True:
+        timed = view_of(waiting, waiting.withColumn("is_ready", F.col("ready") <= F.col("clock")))
+        order = [F.greatest("ready", "clock"), "priority"]
+        numbered = running(timed, ["resource", "is_ready"], order, turn=rows_so_far())
+        given = numbered.where(F.col("turn") <= size)
+        if paused is not None:
+            resumed = paused.join(given, "resource", "left_semi")
+            given = given.unionByName(resumed, allowMissingColumns=True)
+        served = stage(given.groupBy("resource").applyInArrow(serve, from_arrow_schema(_SERVED)))
+        rounds.append(served.select(*key, "lane", F.col("clock").alias("start_seconds")))
+        paused = stage_if_any(served.where(F.isnull("lane")).select("resource", "clock", "free_at"))
+        if paused is None:
+            return work.join(reduce(DataFrame.union, rounds), key)
+        left = waiting.drop("clock").join(served, key, "left_anti")
+        waiting = stage(lookup(left, view_of(paused, paused.drop("free_at")), ["resource"]))

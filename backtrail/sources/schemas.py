@@ -86,6 +86,13 @@ TABLES = {
         "size_bytes": "bigint",
         "modified_at": "timestamp_ntz",
     },
+    "restore_capacities": {
+        "capacity_id": "bigint",
+        "kind": "string",
+        "resource": "string",
+        "slots": "int",
+        "bytes_per_second": "bigint",
+    },
 }
 
 # What a direct export from the servers calls some of these columns.

@@ -33,6 +33,12 @@ REWRITES = (
     ("dépôt", "DÉPÔT"),
     ("e:\\backup", "E:\\Backup"),
 )
+CAPACITIES = (
+    (1, "host", "VAULT-A ", 1, None),
+    (2, "Host", "vault-a", 5, 2),
+    (3, "host", "vault-b", 0, -1),
+    (4, "server", "sql-a", 3, None),
+)
 NEVER_BACKED_UP = {"inventory_id": 1, "database_name": "Forgotten", "server_name": "sql-a"}
 
 _ARROW_TYPES = {
@@ -87,6 +93,9 @@ class Fleet:
             "restore_history": [self._restore() for _ in range(4 * size)],
             "database_inventory": [NEVER_BACKED_UP, *(self._registration() for _ in range(14))],
             "storage_files": self._repeated(self._scan()),
+            "restore_capacities": [
+                dict(zip(TABLES["restore_capacities"], row)) for row in CAPACITIES
+            ],
         }
         for rows in self.tables.values():
             self._random.shuffle(rows)

@@ -190,12 +190,18 @@ def test_the_fleet_schedule_is_complete_feasible_and_never_idles_needlessly(spar
         fetched = [r.finish_seconds for r in rows if (r.db, r.phase) == (row.db, "fetch")]
         return max(fetched) if row.phase == "restore" else 0
 
-    free_at = {row.resource: [0] if row.resource == TAPE_LIBRARY else [0, 0] for row in rows}
-    for row in sorted(rows, key=ready):
-        free = free_at[row.resource]
+    recorded = {TAPE_LIBRARY: 1, "host vault-a": 1, "server sql-a": 3}
+    free_at = {row.resource: [0] * recorded.get(row.resource, 2) for row in rows}
+    waiting = sorted(rows, key=lambda row: row.start_seconds)
+    while waiting:
+        row, free = waiting[0], free_at[waiting[0].resource]
+        rivals = [other for other in waiting if other.resource == row.resource]
+        assert row.finish_seconds > row.start_seconds == max(min(map(ready, rivals)), min(free))
+        assert row.priority == min(r.priority for r in rivals if ready(r) <= row.start_seconds)
         assert free[row.lane - 1] == min(free)
-        assert row.finish_seconds > row.start_seconds == max(ready(row), min(free))
-        free[row.lane - 1] = row.finish_seconds
+        free[row.lane - 1] = waiting.pop(0).finish_seconds
+    throttled = [row for row in rows if row.resource == "host vault-a"]
+    assert throttled and all(r.bytes <= 2 * (r.finish_seconds - r.start_seconds) for r in throttled)
 
 
 def test_advice_covers_every_registered_database_and_meets_possible_targets(spark, fleet_dir):

@@ -1,0 +1,41 @@
+"""Queues served by urgency, against a simulation second by second."""
+
+import random
+from itertools import count
+
+from backtrail.scaling.queues import serve_queues
+from backtrail.settings import TASK_ROWS_KEY
+from tests.compare import rows_of
+
+ITEM = "resource string, priority long, lanes int, ready long, seconds long"
+
+
+def simulated(items):
+    starts, free_at, waiting = [], {}, sorted(items)
+    for now in count():
+        for item in list(waiting):
+            resource, priority, lanes, ready, seconds = item
+            free = free_at.setdefault(resource, [0] * lanes)
+            if ready <= now and min(free) <= now:
+                lane = free.index(min(free))
+                free[lane] = now + seconds
+                starts.append((resource, priority, lane + 1, now))
+                waiting.remove(item)
+        if not waiting:
+            return sorted(starts)
+
+
+def test_a_free_lane_takes_the_most_urgent_ready_item_whatever_the_task_size(spark):
+    chance = random.Random(0)
+    items = [("one lane", 3, 1, 0, 100), ("one lane", 2, 1, 10, 5000), ("one lane", 1, 1, 20, 7)]
+    for resource, lanes, latest in (("backlog", 4, 0), ("busy", 2, 150), ("idle", 3, 2000)):
+        readies = (chance.randint(0, latest) // 30 * 30 for _ in range(26))
+        items += [(resource, n, lanes, at, chance.randint(0, 40)) for n, at in enumerate(readies)]
+    expected = simulated(items)
+    assert ("one lane", 1, 1, 100) in expected
+
+    for task_rows in (16, 200_000):
+        session = spark.newSession()
+        session.conf.set(TASK_ROWS_KEY, task_rows)
+        served = serve_queues(session.createDataFrame(items, ITEM))
+        assert rows_of(served, "resource", "priority", "lane", "start_seconds") == expected
