@@ -8,6 +8,7 @@ import pkgutil
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass
 from datetime import date, datetime
 from types import UnionType
 
@@ -21,6 +22,7 @@ Job = Callable[..., DataFrame | None]
 
 _OPTION_TYPES = {
     str: {"type": str},
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
@@ -50,8 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+        for parameter in _parameters(job):
+            _add_option(command, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("--save", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
     return parser
@@ -61,11 +63,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job; each commit is logged with its location and its counts."""
     options = vars(build_parser().parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
+    given = {one.name: _value(options, one.name, one.annotation) for one in _parameters(job)}
     logging.basicConfig(stream=sys.stderr, format="%(message)s")
     logging.getLogger("backtrail").setLevel(logging.INFO)
     spark = spark or build_session()
-    with scratch_scope(spark):
-        result = job(spark, **options)
+    with scratch_scope():
+        result = job(spark, options["data_dir"], **given)
         if result is not None and save:
             result.write.parquet(save)
             result = spark.read.parquet(save)
@@ -73,16 +76,25 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             result.show(show, truncate=False)
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation
+def _parameters(job: Job) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    """An argument that is a dataclass becomes one option for each of its fields."""
+    if is_dataclass(kind):
+        for field in fields(kind):
+            _add_option(command, field.name, field.type, getattr(default, field.name))
+        return
     if isinstance(kind, UnionType):
         kind = typing.get_args(kind)[0]
-    default = parameter.default
-    if parameter.name == "now":
+    if name == "now":
         default = datetime.now().replace(microsecond=0)
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        default=default,
-        help="default: %(default)s",
-        **_OPTION_TYPES[kind],
-    )
+    flag = f"--{name.replace('_', '-')}"
+    command.add_argument(flag, default=default, help="default: %(default)s", **_OPTION_TYPES[kind])
+
+
+def _value(options: dict, name: str, kind: type) -> object:
+    if is_dataclass(kind):
+        return kind(*(_value(options, field.name, field.type) for field in fields(kind)))
+    return options[name]

@@ -1,6 +1,7 @@
 """Time arithmetic. Timestamps carry no zone, so nothing here depends on the session's."""
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,34 @@ DAY_SECONDS = 86_400
 MIN_RETENTION_DAYS = 16
 
 
+@dataclass(frozen=True)
+class Clock:
+    """How a table counts time: in whole ticks of `tick_seconds` since `epoch`."""
+
+    epoch: datetime = EPOCH
+    tick_seconds: int = 1
+
+    def __post_init__(self) -> None:
+        if self.tick_seconds <= 0:
+            raise ValueError(f"a tick must have a positive length, not {self.tick_seconds}")
+
+    def tick(self, time: Column) -> Column:
+        """The tick into which a timestamp falls."""
+        return datetime_to_tick(time, self.epoch, self.tick_seconds)
+
+    def day(self, tick: Column) -> Column:
+        """The date on which a tick begins."""
+        seconds = tick * self.tick_seconds + (self.epoch - EPOCH) // timedelta(seconds=1)
+        return F.date_from_unix_date(F.floor(seconds / DAY_SECONDS).cast("int"))
+
+    def time(self, tick: int) -> datetime:
+        """The moment at which one tick begins."""
+        return self.epoch + timedelta(seconds=tick * self.tick_seconds)
+
+
+UNIX_SECONDS = Clock()
+
+
 def moment(value: datetime | None) -> Column:
     """A timestamp literal without a zone."""
     return F.lit(value and value.isoformat(" ")).cast("timestamp_ntz")
@@ -37,11 +66,6 @@ def epoch_micros(time: Column) -> Column:
     return (seconds_between(moment(EPOCH), time) * 1_000_000).cast("long")
 
 
-def tick_day(tick: Column) -> Column:
-    """The date of a tick that counts seconds since 1970."""
-    return F.date_from_unix_date(F.floor(tick / DAY_SECONDS).cast("int"))
-
-
 def retention_cutoff(end: Column, now: Column, min_age_days: int = MIN_RETENTION_DAYS) -> Column:
     """The requested end if it is old enough, otherwise `now` less the minimum age.
 

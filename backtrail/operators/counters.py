@@ -11,13 +11,14 @@ from backtrail.functions.names import fold
 from backtrail.functions.times import (
     DAY_SECONDS,
     MIN_RETENTION_DAYS,
-    datetime_to_tick,
+    UNIX_SECONDS,
+    Clock,
     guarded_cutoff,
     moment,
-    tick_day,
+    whole_seconds_between,
 )
 from backtrail.operators.activity import QUANTILE_ACCURACY
-from backtrail.operators.purge import filter_id_range, find_id_range
+from backtrail.operators.purge import Layout, filter_id_range, find_id_range
 from backtrail.scaling.ids import id_blocks, ids_at_ranks, integer_array
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import max_so_far, running_in_blocks
@@ -39,10 +40,10 @@ class Resends(NamedTuple):
     survivors: DataFrame
 
 
-def with_keys(counters: DataFrame) -> DataFrame:
+def with_keys(counters: DataFrame, clock: Clock = UNIX_SECONDS) -> DataFrame:
     """Add each reading's `db` and `sample_day`."""
     return counters.withColumns(
-        {"db": fold("database_name"), "sample_day": tick_day(F.col("tick"))}
+        {"db": fold("database_name"), "sample_day": clock.day(F.col("tick"))}
     )
 
 
@@ -52,18 +53,23 @@ def finite_value() -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def unexpired_in_range(counters: DataFrame, now: datetime) -> DataFrame:
+def unexpired_in_range(
+    counters: DataFrame, now: datetime, clock: Clock = UNIX_SECONDS
+) -> DataFrame:
     """The rows that a purge by id range deletes early, with how many `seconds_early`."""
-    early = F.col("tick") - datetime_to_tick(guarded_cutoff(now))
-    in_range = filter_id_range(counters, find_id_range(counters, None, now))
+    early = (F.col("tick") - clock.tick(guarded_cutoff(now))) * clock.tick_seconds
+    in_range = filter_id_range(counters, find_id_range(counters, None, now, Layout(clock=clock)))
     return in_range.where(F.isnull("tick") | (early > 0)).withColumn("seconds_early", early)
 
 
-def mark_by_policy(counters: DataFrame, wishes: DataFrame, now: datetime) -> DataFrame:
+def mark_by_policy(
+    counters: DataFrame, wishes: DataFrame, now: datetime, clock: Clock = UNIX_SECONDS
+) -> DataFrame:
     """Each reading with its `db`, that database's `retention_days` and whether it is `expired`."""
     named = counters.withColumn("db", fold("database_name"))
     days = F.greatest("retention_days", F.lit(MIN_RETENTION_DAYS))
-    cutoff = datetime_to_tick(moment(now)) - days.cast("long") * DAY_SECONDS
+    elapsed = whole_seconds_between(moment(clock.epoch), moment(now))
+    cutoff = F.floor((elapsed - days.cast("long") * DAY_SECONDS) / clock.tick_seconds)
     return lookup(named, wishes, ["db"], "left", salt_by=["id"]).select(
         *named.columns,
         days.alias("retention_days"),
@@ -116,10 +122,10 @@ def lateness(counters: DataFrame) -> DataFrame:
     )
 
 
-def reading_summaries(counters: DataFrame) -> DataFrame:
+def reading_summaries(counters: DataFrame, clock: Clock = UNIX_SECONDS) -> DataFrame:
     """Each reading as a summary of itself, in the form that `merge_summaries` adds up."""
     value = finite_value()
-    return with_keys(counters).select(
+    return with_keys(counters, clock).select(
         *SERIES,
         "sample_day",
         F.lit(1).alias("samples"),

@@ -3,16 +3,20 @@
 Every step reads what it needs from the store's last commit and does nothing if it is done.
 """
 
-from datetime import date, datetime, timedelta
+from collections.abc import Mapping
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from backtrail.functions.times import EPOCH, tick_day
+from backtrail.functions.times import UNIX_SECONDS, Clock, guarded_cutoff
 from backtrail.operators.counters import SERIES, merge_summaries, reading_summaries
 from backtrail.operators.purge import (
     UNTIL_EMPTY,
     IdRange,
+    Layout,
+    counts_ticks,
     filter_id_range,
     find_id_range,
     last_deleted_id,
@@ -36,9 +40,38 @@ def day_part(day: Column) -> Column:
     return F.coalesce(day.cast("string"), F.lit(UNDATED))
 
 
-def reading_day_part() -> Column:
+def reading_day_part(clock: Clock = UNIX_SECONDS) -> Column:
     """The name of the daily folder in which a reading is kept."""
-    return day_part(tick_day(F.col("tick")))
+    return day_part(clock.day(F.col("tick")))
+
+
+def purge_tables(
+    commit: Commit,
+    tables: Mapping[str, tuple[DataFrame, Layout]],
+    end: datetime | None,
+    max_iterations: int,
+    batch_size: int,
+    now: datetime,
+) -> DataFrame:
+    """Make one call on each of some tables, each with its own columns and clock.
+
+    The survivors are written under the table's name, and the result has one row per table.
+    """
+    cutoff, reports = guarded_cutoff(now, end), []
+    for name, (rows, layout) in tables.items():
+        result = purge(rows, end, max_iterations, batch_size, now, layout)
+        left = commit.put(name, result.survivors)
+        figures = {
+            "cutoff_tick": layout.clock.tick(cutoff) if counts_ticks(rows, layout) else None,
+            **result.bounds._asdict(),
+            "records_deleted": rows.count() - left,
+            "rows_left": left,
+            "first_id_left": F.min(layout.id_col),
+        }
+        numbers = (F.lit(value).cast("long").alias(figure) for figure, value in figures.items())
+        named = F.lit(name).alias("table_name")
+        reports.append(commit.read(name).agg(named, cutoff.alias("cutoff"), *numbers))
+    return reduce(DataFrame.union, reports)
 
 
 def schedule_batches(
@@ -48,6 +81,7 @@ def schedule_batches(
     end: datetime | None,
     batch_size: int,
     now: datetime,
+    clock: Clock = UNIX_SECONDS,
 ) -> None:
     """Fix the id range of a batched purge and the ids of each batch, once.
 
@@ -57,7 +91,7 @@ def schedule_batches(
         raise ValueError(f"this purge was started on {store.state['source']}, not on {source}")
     if SCHEDULE in store:
         return
-    bounds = find_id_range(counters, end, now)
+    bounds = find_id_range(counters, end, now, Layout(clock=clock))
     batches = (
         purge_batches(filter_id_range(counters, bounds).select("id"), batch_size)
         .groupBy("batch_no")
@@ -103,19 +137,29 @@ def publish_remaining(counters: DataFrame, store: Store) -> None:
         store.publish(LIVE, remaining_rows(counters, store))
 
 
-def archive_range(counters: DataFrame, store: Store, end: datetime | None, now: datetime) -> None:
+def archive_range(
+    counters: DataFrame,
+    store: Store,
+    end: datetime | None,
+    now: datetime,
+    clock: Clock = UNIX_SECONDS,
+) -> None:
     """Copy a purge's whole id range to an archive of daily folders, once."""
     if ARCHIVE not in store:
-        bounds = find_id_range(counters, end, now)
+        bounds = find_id_range(counters, end, now, Layout(clock=clock))
         with store.commit(**bounds._asdict()) as commit:
-            commit.put(ARCHIVE, filter_id_range(counters, bounds), reading_day_part())
+            commit.put(ARCHIVE, filter_id_range(counters, bounds), reading_day_part(clock))
 
 
 def archive_and_remove(
-    counters: DataFrame, store: Store, end: datetime | None, now: datetime
+    counters: DataFrame,
+    store: Store,
+    end: datetime | None,
+    now: datetime,
+    clock: Clock = UNIX_SECONDS,
 ) -> None:
     """After `archive_range`, write the table without the range if the archive holds exactly it."""
-    archive_range(counters, store, end, now)
+    archive_range(counters, store, end, now, clock)
     if LIVE in store:
         return
     bounds = IdRange(store.state["begin_id"], store.state["end_id"])
@@ -127,7 +171,11 @@ def archive_and_remove(
 
 
 def summarize_and_purge(
-    counters: DataFrame, store: Store, end: datetime | None, now: datetime
+    counters: DataFrame,
+    store: Store,
+    end: datetime | None,
+    now: datetime,
+    clock: Clock = UNIX_SECONDS,
 ) -> None:
     """Empty one call's range and add its rows to the daily summaries, in one commit.
 
@@ -136,11 +184,12 @@ def summarize_and_purge(
     call, applied = f"{end} at {now}", store.state.get("calls", [])
     if call in applied:
         return
-    result = purge(store.read(LIVE) if LIVE in store else counters, end, UNTIL_EMPTY, now=now)
-    rows_by_day = dict(result.deleted.groupBy(reading_day_part()).count().collect())
+    current = store.read(LIVE) if LIVE in store else counters
+    result = purge(current, end, UNTIL_EMPTY, now=now, layout=Layout(clock=clock))
+    rows_by_day = dict(result.deleted.groupBy(reading_day_part(clock)).count().collect())
     total = store.state.get("records_deleted", 0) + sum(rows_by_day.values())
     with store.commit(calls=[*applied, call], records_deleted=total) as commit:
-        summaries = reading_summaries(result.deleted)
+        summaries = reading_summaries(result.deleted, clock)
         if SUMMARIES in commit:
             stored = commit.read(SUMMARIES, rows_by_day)
             summaries = summaries.unionByName(stored.select(*summaries.columns))
@@ -150,32 +199,37 @@ def summarize_and_purge(
         commit.put(LIVE, result.survivors)
 
 
-def expire_days(commit: Commit, table: str, last_expired_tick: int) -> int:
-    """Delete by time from a table of daily folders and return the number of rows deleted.
+def expire_days(
+    commit: Commit, table: str, last_expired_tick: int, clock: Clock = UNIX_SECONDS
+) -> dict[str, int]:
+    """Delete by time from a table of daily folders and return the rows deleted from each.
 
     Earlier days are dropped whole, at most one day is rewritten, and later ones are not read.
     """
-    last_day = (EPOCH + timedelta(seconds=last_expired_tick)).date()
+    last_day, by_day = clock.time(last_expired_tick).date(), reading_day_part(clock)
     dated = (part for part in commit.parts(table) if part != UNDATED)
     reached = commit.read(table, [part for part in dated if date.fromisoformat(part) <= last_day])
     expired = F.col("tick") <= last_expired_tick
-    rows_by_day = dict(reached.where(expired).groupBy(reading_day_part()).count().collect())
+    rows_by_day = dict(reached.where(expired).groupBy(by_day).count().collect())
     kept = commit.read(table, [str(last_day)]).where(~expired)
     commit.drop_parts(table, rows_by_day)
     if str(last_day) in rows_by_day:
-        commit.append(table, kept, reading_day_part())
-    return sum(rows_by_day.values())
+        commit.append(table, kept, by_day)
+    return rows_by_day
 
 
-def daily_effect(before: DataFrame, after: DataFrame) -> DataFrame:
+def daily_effect(deleted_by_day: Mapping[str, int], after: DataFrame, clock: Clock) -> DataFrame:
     """Per day of a purged table: the rows deleted and left, and what became of its folder."""
-    day = tick_day(F.col("tick")).alias("sample_day")
-    rows = before.select(day, F.lit(False).alias("left")).union(after.select(day, F.lit(True)))
-    left = F.count_if("left")
-    deleted = F.count_if(~F.col("left")) - left
+    counts = [(date.fromisoformat(day), rows) for day, rows in deleted_by_day.items()]
+    gone = after.sparkSession.createDataFrame(counts, "sample_day date, rows_deleted long")
+    deleted, left = F.zeroifnull("rows_deleted"), F.zeroifnull("count")
     outcome = F.when(deleted == 0, "untouched").when(left == 0, "dropped").otherwise("rewritten")
-    return rows.groupBy("sample_day").agg(
-        deleted.alias("rows_deleted"), left.alias("rows_left"), outcome.alias("outcome")
+    days = after.groupBy(clock.day(F.col("tick")).alias("sample_day")).count()
+    return days.join(gone, "sample_day", "full").select(
+        "sample_day",
+        deleted.alias("rows_deleted"),
+        left.alias("rows_left"),
+        outcome.alias("outcome"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from backtrail.functions.times import EPOCH, datetime_to_tick, guarded_cutoff
+from backtrail.functions.times import UNIX_SECONDS, Clock, guarded_cutoff
 from backtrail.scaling.ids import id_blocks, ids_at_ranks
 from backtrail.scaling.running import rows_so_far, running_in_blocks
 from backtrail.sources.tables import scan_counters
@@ -31,8 +31,7 @@ class Layout:
 
     id_col: str = "id"
     time_col: str = "tick"
-    epoch: datetime = EPOCH
-    tick_seconds: int = 1
+    clock: Clock = UNIX_SECONDS
 
 
 COUNTERS = Layout()
@@ -51,11 +50,12 @@ class IdRange(NamedTuple):
 
 
 class Purge(NamedTuple):
-    """The two halves of a purged table, and one row with `records_deleted`."""
+    """The two halves of a purged table, one row with `records_deleted`, and the id range."""
 
     deleted: DataFrame
     survivors: DataFrame
     summary: DataFrame
+    bounds: IdRange
 
 
 def purge(
@@ -72,7 +72,7 @@ def purge(
     bounds = find_id_range(counters, end, now or datetime.now(), layout)
     last_id = last_deleted_id(counters, bounds, budget, layout)
     deleted = counters.where(_up_to(last_id, layout))
-    return Purge(deleted, purge_survivors(counters, last_id, layout), purge_count(deleted))
+    return Purge(deleted, purge_survivors(counters, last_id, layout), purge_count(deleted), bounds)
 
 
 def row_budget(max_iterations: int, batch_size: int) -> int:
@@ -82,10 +82,15 @@ def row_budget(max_iterations: int, batch_size: int) -> int:
     return max(max_iterations, 0) * batch_size
 
 
+def counts_ticks(counters: DataFrame, layout: Layout) -> bool:
+    """Whether a table's time is an integer on its clock rather than a timestamp."""
+    return isinstance(counters.schema[layout.time_col].dataType, IntegralType)
+
+
 def is_expired(counters: DataFrame, cutoff: Column, layout: Layout = COUNTERS) -> Column:
     """Whether a row's time is at or before a timestamp; null for a row without a time."""
-    if isinstance(counters.schema[layout.time_col].dataType, IntegralType):
-        cutoff = datetime_to_tick(cutoff, layout.epoch, layout.tick_seconds)
+    if counts_ticks(counters, layout):
+        cutoff = layout.clock.tick(cutoff)
     return F.col(layout.time_col) <= cutoff
 
 

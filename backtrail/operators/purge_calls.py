@@ -3,28 +3,21 @@
 The counter table is scanned a fixed number of times, however many calls there are.
 """
 
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.functions.times import datetime_to_tick, retention_cutoff, tick_day
+from backtrail.functions.times import UNIX_SECONDS, Clock, retention_cutoff
 from backtrail.operators.purge import DEFAULT_BATCH_SIZE, DEFAULT_ITERATIONS, purge_survivors
-from backtrail.scaling.ids import ids_at_ranks, integer_array, ranks_of_ids, with_ceiling
-from backtrail.sources.scratch import stage
-from backtrail.sources.tables import settings_rows
-
-_OUTCOME = pa.schema(
-    {
-        "purge_id": pa.int64(),
-        "rejected": pa.bool_(),
-        "begin_id": pa.int64(),
-        "end_id": pa.int64(),
-        "records_deleted": pa.int64(),
-        "rows_left": pa.int64(),
-    }
-)
+from backtrail.scaling.ids import ids_by_rank, totals_up_to
+from backtrail.scaling.joins import lookup
+from backtrail.scaling.running import rows_so_far, running
+from backtrail.settings import task_rows
+from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 
 class AppliedCalls(NamedTuple):
@@ -34,7 +27,9 @@ class AppliedCalls(NamedTuple):
     survivors: DataFrame
 
 
-def preview_calls(counters: DataFrame, requests: DataFrame) -> DataFrame:
+def preview_calls(
+    counters: DataFrame, requests: DataFrame, clock: Clock = UNIX_SECONDS
+) -> DataFrame:
     """Each request with its cutoff, its id range and what it `would_delete` if it ran alone."""
     batch_size = F.coalesce("batch_size", F.lit(DEFAULT_BATCH_SIZE)).cast("long")
     iterations = F.coalesce("max_iterations", F.lit(DEFAULT_ITERATIONS))
@@ -42,31 +37,23 @@ def preview_calls(counters: DataFrame, requests: DataFrame) -> DataFrame:
     calls = requests.withColumns(
         {
             "cutoff": cutoff,
-            "cutoff_tick": datetime_to_tick(cutoff),
+            "cutoff_tick": clock.tick(cutoff),
             "rejected": batch_size < 0,
             "budget": F.greatest(batch_size, F.lit(0)) * F.greatest(iterations, F.lit(0)),
         }
     )
-    ticks = sorted({tick for (tick,) in settings_rows(calls.select("cutoff_tick"))})
-    every_cutoff = counters.sparkSession.tvf.explode(integer_array(ticks)).toDF("ceiling")
-    banded = (
-        with_ceiling(counters, "tick", ticks)
-        .select("ceiling", "id")
-        .unionByName(every_cutoff, allowMissingColumns=True)
-        .withColumnRenamed("ceiling", "cutoff_tick")
-    )
     in_range = F.col("range_rows")
-    return calls.join(_ranges(counters, banded, "cutoff_tick"), "cutoff_tick").withColumn(
+    return _with_ranges(calls, "cutoff_tick", counters, "tick").withColumn(
         "would_delete", F.when(in_range < 2, 0).otherwise(F.least(in_range, "budget"))
     )
 
 
-def backlog_by_day(counters: DataFrame) -> DataFrame:
+def backlog_by_day(counters: DataFrame, clock: Clock = UNIX_SECONDS) -> DataFrame:
     """For a cutoff at the end of each day, the id range and the default batches it takes."""
-    banded = counters.select(tick_day(F.col("tick")).alias("sample_day"), "id")
+    dated = counters.select(F.unix_date(clock.day(F.col("tick"))).alias("day"), "id")
     batches = F.expr(f"(range_rows - 1) div {DEFAULT_BATCH_SIZE} + 1")
-    return _ranges(counters, banded, "sample_day").select(
-        "sample_day",
+    return _with_ranges(dated.select("day").dropna().distinct(), "day", dated, "day").select(
+        F.date_from_unix_date("day").alias("sample_day"),
         "expired_rows",
         "end_id",
         "range_rows",
@@ -74,56 +61,68 @@ def backlog_by_day(counters: DataFrame) -> DataFrame:
     )
 
 
-def apply_calls(counters: DataFrame, requests: DataFrame) -> AppliedCalls:
+def apply_calls(
+    counters: DataFrame, requests: DataFrame, clock: Clock = UNIX_SECONDS
+) -> AppliedCalls:
     """Apply the requests in order of time, each to what the earlier ones left.
 
     All calls so far have deleted a prefix of the ids, so its length is all that one call passes
     to the next. The ids at those lengths are then looked up together.
     """
-    calls = settings_rows(preview_calls(counters, requests).orderBy("run_at", "purge_id"))
-    total, gone, steps = counters.count(), 0, []
-    for call in calls:
-        in_range = 0 if call.rejected else max(call.range_rows - gone, 0)
-        deleted = min(in_range, call.budget) if in_range > 1 else 0
-        steps.append((call, in_range > 0, gone, deleted))
-        gone += deleted
-
-    id_at = ids_at_ranks(counters, "id", [gone, *(before + 1 for _, _, before, _ in steps)])
-    outcomes = [
-        {
-            "purge_id": call.purge_id,
-            "rejected": call.rejected,
-            "begin_id": id_at[before + 1] if has_range else None,
-            "end_id": call.end_id if has_range else None,
-            "records_deleted": deleted,
-            "rows_left": total - before - deleted,
-        }
-        for call, has_range, before, deleted in steps
-    ]
-    return AppliedCalls(
-        counters.sparkSession.createDataFrame(pa.Table.from_pylist(outcomes, _OUTCOME)),
-        purge_survivors(counters, id_at.get(gone)),
+    steps, gone = _in_sequence(preview_calls(counters, requests, clock))
+    before = F.col("gone") - F.col("records_deleted")
+    steps = steps.withColumn("rank", before + 1)
+    ranks = steps.select(F.explode(F.array("rank", F.lit(gone))).alias("rank"))
+    ids = stage(ids_by_rank(counters, "id", ranks))
+    has_range = ~F.col("rejected") & (F.col("range_rows") > before)
+    outcomes = lookup(steps, ids, ["rank"], "left").select(
+        "purge_id",
+        "rejected",
+        F.when(has_range, F.col("id")).alias("begin_id"),
+        F.when(has_range, F.col("end_id")).alias("end_id"),
+        "records_deleted",
+        (counters.count() - F.col("gone")).alias("rows_left"),
     )
+    (last_id,) = ids.where(F.col("rank") == gone).agg(F.max("id")).first()
+    return AppliedCalls(outcomes, purge_survivors(counters, last_id))
 
 
-def _ranges(counters: DataFrame, banded: DataFrame, band: str) -> DataFrame:
-    """Per cutoff band of ids: `expired_rows`, `begin_id`, `end_id` and `range_rows`.
+def _in_sequence(previews: DataFrame) -> tuple[DataFrame, int]:
+    """The calls with their `records_deleted` and the rows `gone` after each, and the last of those.
 
-    There is one band per call or per calendar day, so the window over them stays small.
+    A task takes a bounded stretch of calls, and the next stretch continues from its result.
     """
-    so_far = Window.orderBy(band)
-    ends = stage(
-        banded.where(F.col(band).isNotNull())
-        .groupBy(band)
-        .agg(F.count("id").alias("rows"), F.max("id").alias("highest"))
-        .select(
-            band,
-            F.sum("rows").over(so_far).alias("expired_rows"),
-            F.max("highest").over(so_far).alias("end_id"),
-        )
-    )
-    end_ids = [end_id for (end_id,) in settings_rows(ends.select("end_id").dropna())]
-    ranks = ranks_of_ids(counters, "id", end_ids).withColumnsRenamed(
-        {"id": "end_id", "rank": "range_rows", "lowest_id": "begin_id"}
-    )
-    return ends.join(ranks, "end_id", "left").fillna(0, ["range_rows"])
+
+    def walk(calls: pa.Table) -> pa.Table:
+        calls, totals = calls.sort_by("turn"), [gone]
+        for range_rows, budget in zip(calls["range_rows"].to_pylist(), calls["budget"].to_pylist()):
+            in_range = range_rows - totals[-1]
+            totals.append(totals[-1] + (min(in_range, budget) if in_range > 1 else 0))
+        deleted = [after - before for before, after in pairwise(totals)]
+        return calls.append_column("records_deleted", [deleted]).append_column("gone", [totals[1:]])
+
+    numbered = running(previews, [], ["run_at", "purge_id"], turn=rows_so_far())
+    size, kept = task_rows(previews.sparkSession), ["rejected", "end_id", "range_rows", "budget"]
+    calls, count = measure(numbered.select("purge_id", "turn", *kept))
+    schema = f"{calls.schema.toNullable().toDDL()}, records_deleted long, gone long"
+    stretches, gone = [], 0
+    for first in range(1, max(count, 1) + 1, size):
+        stretch = calls.where(F.col("turn").between(first, first + size - 1))
+        stretches.append(stage(stretch.groupBy().applyInArrow(walk, schema)))
+        gone = stretches[-1].agg(F.max("gone")).first()[0] or 0
+    return reduce(DataFrame.union, stretches), gone
+
+
+def _with_ranges(calls: DataFrame, cutoff: str, counters: DataFrame, time: str) -> DataFrame:
+    """Add the `expired_rows`, `begin_id`, `end_id` and `range_rows` of each call's cutoff."""
+
+    def totals(key: str, asking: DataFrame, limit: str, *names: str) -> DataFrame:
+        limits = view_of(asking, asking.select(F.col(limit).alias("limit")))
+        found, _ = measure(totals_up_to(counters, key, "id", limits))
+        return view_of(found, found.toDF(limit, *names))
+
+    calls, _ = measure(calls)
+    expired = totals(time, calls, cutoff, "expired_rows", "first_expired_id", "end_id")
+    ranges = totals("id", expired, "end_id", "range_rows", "begin_id", "last_id")
+    ranged = lookup(lookup(calls, expired, [cutoff]), ranges, ["end_id"], "left")
+    return no_larger_than(calls, ranged.fillna(0, ["range_rows"]))

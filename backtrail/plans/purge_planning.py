@@ -4,17 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backtrail.functions.times import guarded_cutoff
+from backtrail.functions.times import UNIX_SECONDS, Clock, guarded_cutoff
 from backtrail.operators import counters, purge_calls
-from backtrail.operators.purge import filter_expired, filter_id_range, find_id_range
+from backtrail.operators.purge import Layout, filter_expired, filter_id_range, find_id_range
 from backtrail.plans.defaults import SNAPSHOT_TIME
 from backtrail.sources.tables import read_table
 
 
-def purge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_dry_run(spark: SparkSession, data_dir: str, clock: Clock = UNIX_SECONDS) -> DataFrame:
     """For every purge request alone: its guarded cutoff, id range and the rows it would remove."""
     requests = read_table(spark, data_dir, "purge_requests")
-    return purge_calls.preview_calls(_readings(spark, data_dir), requests).select(
+    return purge_calls.preview_calls(_readings(spark, data_dir), requests, clock).select(
         "purge_id",
         "cutoff",
         "cutoff_tick",
@@ -26,16 +26,18 @@ def purge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def purge_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_backlog_by_day(
+    spark: SparkSession, data_dir: str, clock: Clock = UNIX_SECONDS
+) -> DataFrame:
     """For each possible cutoff day, how many rows and default batches a purge would take."""
-    return purge_calls.backlog_by_day(_readings(spark, data_dir))
+    return purge_calls.backlog_by_day(_readings(spark, data_dir), clock)
 
 
 def purge_unexpired_rows(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, clock: Clock = UNIX_SECONDS
 ) -> DataFrame:
     """The readings that a purge by id range would delete although they have not expired."""
-    return counters.unexpired_in_range(_readings(spark, data_dir), now)
+    return counters.unexpired_in_range(_readings(spark, data_dir), now, clock)
 
 
 def counter_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +46,24 @@ def counter_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_purge_slices(
-    spark: SparkSession, data_dir: str, slices: int = 16, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    slices: int = 16,
+    now: datetime = SNAPSHOT_TIME,
+    clock: Clock = UNIX_SECONDS,
 ) -> DataFrame:
     """The purge's id range cut into slices of equal size, one for each maintenance window."""
     readings = _readings(spark, data_dir)
-    in_range = filter_id_range(readings, find_id_range(readings, None, now))
+    in_range = filter_id_range(readings, find_id_range(readings, None, now, Layout(clock=clock)))
     return counters.equal_slices(in_range, slices)
 
 
 def approx_expired_value_quantiles(
-    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME, clock: Clock = UNIX_SECONDS
 ) -> DataFrame:
     """A baseline of each database's counter values, from the readings about to be purged."""
-    return counters.value_quantiles(filter_expired(_readings(spark, data_dir), guarded_cutoff(now)))
+    expired = filter_expired(_readings(spark, data_dir), guarded_cutoff(now), Layout(clock=clock))
+    return counters.value_quantiles(expired)
 
 
 def approx_series_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Retention purges of the counter table.
 
 No job changes its input. Each publishes the surviving rows as the table `counter_samples`, and
-the commit's state reports `records_deleted`.
+the commit's state reports `records_deleted`. The `clock` says how to read the table's ticks; the
+guard on recent rows is only as good as that.
 """
 
 from datetime import datetime
@@ -9,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backtrail.functions.times import datetime_to_tick, guarded_cutoff
+from backtrail.functions.times import UNIX_SECONDS, Clock, guarded_cutoff
 from backtrail.operators import durable_purge
 from backtrail.operators.counters import (
     SERIES,
@@ -20,12 +21,19 @@ from backtrail.operators.counters import (
 )
 from backtrail.operators.durable_purge import ARCHIVE, LEDGER, LIVE, SUMMARIES
 from backtrail.operators.inventory import retention_wishes
-from backtrail.operators.purge import DEFAULT_BATCH_SIZE, DEFAULT_ITERATIONS, UNTIL_EMPTY, purge
+from backtrail.operators.purge import (
+    COUNTERS,
+    DEFAULT_BATCH_SIZE,
+    DEFAULT_ITERATIONS,
+    UNTIL_EMPTY,
+    Layout,
+    purge,
+)
 from backtrail.operators.purge_calls import apply_calls
 from backtrail.plans.defaults import BACKLOG_END, BATCHED_PURGE_END, FIRST_ROLLUP_END, SNAPSHOT_TIME
 from backtrail.sources.folders import Folder
 from backtrail.sources.store import Commit, job_output
-from backtrail.sources.tables import read_table
+from backtrail.sources.tables import read_any_table, read_table
 
 
 def counter_purge(
@@ -36,11 +44,12 @@ def counter_purge(
     max_iterations: int = DEFAULT_ITERATIONS,
     batch_size: int = DEFAULT_BATCH_SIZE,
     now: datetime = SNAPSHOT_TIME,
+    clock: Clock = UNIX_SECONDS,
 ) -> DataFrame:
     """One guarded purge of at most `max_iterations` batches; returns the deleted rows."""
     counters = read_table(spark, data_dir, LIVE)
     with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
-        result = purge(counters, end, max_iterations, batch_size, now)
+        result = purge(counters, end, max_iterations, batch_size, now, Layout(clock=clock))
         _put_survivors(commit, counters, result.survivors)
         return result.deleted
 
@@ -51,14 +60,38 @@ def counter_purge_drain(
     out_dir: str | None = None,
     end: datetime | None = BACKLOG_END,
     now: datetime = SNAPSHOT_TIME,
+    clock: Clock = UNIX_SECONDS,
 ) -> DataFrame:
     """Clear the whole backlog up to a cutoff in one call; returns the published survivors."""
     counters = read_table(spark, data_dir, LIVE)
     with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
-        _put_survivors(commit, counters, purge(counters, end, UNTIL_EMPTY, now=now).survivors)
+        result = purge(counters, end, UNTIL_EMPTY, now=now, layout=Layout(clock=clock))
+        _put_survivors(commit, counters, result.survivors)
         return commit.read(LIVE)
 
 
+def table_purge(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = LIVE,
+    layout: Layout = COUNTERS,
+    end: datetime | None = None,
+    max_iterations: int = DEFAULT_ITERATIONS,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """One guarded purge of any table with an integer id and a tick or timestamp; returns a report.
+
+    The survivors are published under the table's own name, and the report as `purges`.
+    """
+    tables = {table: (read_any_table(spark, data_dir, table), layout)}
+    with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
+        report = durable_purge.purge_tables(commit, tables, end, max_iterations, batch_size, now)
+        commit.put("purges", report)
+        return commit.read("purges")
+
+
 def counter_purge_in_batches(
     spark: SparkSession,
     data_dir: str,
@@ -67,15 +100,16 @@ def counter_purge_in_batches(
     batch_size: int = DEFAULT_BATCH_SIZE,
     max_batches: int = UNTIL_EMPTY,
     now: datetime = SNAPSHOT_TIME,
+    clock: Clock = UNIX_SECONDS,
 ) -> DataFrame:
     """Start or continue a purge in numbered batches, up to `max_batches`; returns its ledger.
 
     The first run fixes the input, the range and the batches; later runs on the same `out_dir`
-    ignore `end`, `batch_size` and `now`. The one that ends the purge publishes the survivors.
+    use only `max_batches`. The one that ends the purge publishes the survivors.
     """
     counters, source = read_table(spark, data_dir, LIVE), Folder(spark, data_dir).path
     with job_output(spark, data_dir, out_dir) as store:
-        durable_purge.schedule_batches(counters, source, store, end, batch_size, now)
+        durable_purge.schedule_batches(counters, source, store, end, batch_size, now, clock)
         durable_purge.commit_batches(store, max_batches)
         durable_purge.publish_remaining(counters, store)
         return store.read(LEDGER)
@@ -88,16 +122,17 @@ def counter_purge_resumed(
     end: datetime | None = BATCHED_PURGE_END,
     batch_size: int = DEFAULT_BATCH_SIZE,
     now: datetime = SNAPSHOT_TIME,
+    clock: Clock = UNIX_SECONDS,
 ) -> DataFrame:
     """A batched purge that stops after one batch and is finished from its stored state alone."""
     with job_output(spark, data_dir, out_dir) as store:
         out_dir = store.folder.path
-    counter_purge_in_batches(spark, data_dir, out_dir, end, batch_size, max_batches=1, now=now)
+    counter_purge_in_batches(spark, data_dir, out_dir, end, batch_size, 1, now, clock)
     return counter_purge_in_batches(spark, data_dir, out_dir)
 
 
 def counter_purge_call_sequence(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clock: Clock = UNIX_SECONDS
 ) -> DataFrame:
     """Apply the calls of `purge_requests` one after another; returns their stored `outcomes`.
 
@@ -110,7 +145,7 @@ def counter_purge_call_sequence(
             counters = store.read(LIVE)
             calls = calls.join(store.read("outcomes"), "purge_id", "left_anti")
         if "outcomes" not in store or not calls.isEmpty():
-            applied = apply_calls(counters, calls)
+            applied = apply_calls(counters, calls, clock)
             with store.commit() as commit:
                 commit.append("outcomes", applied.outcomes)
                 _put_survivors(commit, counters, applied.survivors)
@@ -118,7 +153,11 @@ def counter_purge_call_sequence(
 
 
 def counter_purge_by_time(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    clock: Clock = UNIX_SECONDS,
 ) -> DataFrame:
     """Purge strictly by time from a working copy in daily folders; returns the effect per day.
 
@@ -128,23 +167,28 @@ def counter_purge_by_time(
         if LIVE not in store:
             with store.commit() as commit:
                 counters = read_table(spark, data_dir, LIVE)
-                commit.put(LIVE, counters, durable_purge.reading_day_part())
-        last_expired = spark.range(1).select(datetime_to_tick(guarded_cutoff(now))).first()[0]
+                commit.put(LIVE, counters, durable_purge.reading_day_part(clock))
+        last_expired = spark.range(1).select(clock.tick(guarded_cutoff(now))).first()[0]
         with store.commit() as commit:
-            commit.state["records_deleted"] = durable_purge.expire_days(commit, LIVE, last_expired)
-            commit.put("days", durable_purge.daily_effect(store.read(LIVE), commit.read(LIVE)))
+            deleted_by_day = durable_purge.expire_days(commit, LIVE, last_expired, clock)
+            commit.state["records_deleted"] = sum(deleted_by_day.values())
+            commit.put("days", durable_purge.daily_effect(deleted_by_day, commit.read(LIVE), clock))
         store.remove_superseded()
         return store.read("days")
 
 
 def counter_purge_by_policy(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    now: datetime = SNAPSHOT_TIME,
+    clock: Clock = UNIX_SECONDS,
 ) -> DataFrame:
     """Purge each database by its owner's retention period, but never below the guarded minimum."""
     counters = read_table(spark, data_dir, LIVE)
     wishes = retention_wishes(read_table(spark, data_dir, "database_inventory"))
     with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
-        marked = mark_by_policy(counters, wishes, now)
+        marked = mark_by_policy(counters, wishes, now, clock)
         _put_survivors(commit, counters, marked.where(~F.col("expired")).select(counters.columns))
         commit.put("databases", policy_report(marked))
         return commit.read("databases")
@@ -156,6 +200,7 @@ def counter_archive_and_purge(
     out_dir: str | None = None,
     end: datetime | None = None,
     now: datetime = SNAPSHOT_TIME,
+    clock: Clock = UNIX_SECONDS,
 ) -> DataFrame:
     """Move a purge's range to an `archive` of daily folders; returns what each day holds.
 
@@ -164,11 +209,11 @@ def counter_archive_and_purge(
     """
     counters = read_table(spark, data_dir, LIVE)
     with job_output(spark, data_dir, out_dir) as store:
-        durable_purge.archive_range(counters, store, end, now)
+        durable_purge.archive_range(counters, store, end, now, clock)
         restarted = store.reopened()
-        durable_purge.archive_and_remove(counters, restarted, end, now)
+        durable_purge.archive_and_remove(counters, restarted, end, now, clock)
     return (
-        with_keys(restarted.read(ARCHIVE))
+        with_keys(restarted.read(ARCHIVE), clock)
         .groupBy("sample_day")
         .agg(
             F.count("*").alias("rows_archived"),
@@ -184,12 +229,13 @@ def counter_rollup_and_purge(
     out_dir: str | None = None,
     first_end: datetime | None = FIRST_ROLLUP_END,
     now: datetime = SNAPSHOT_TIME,
+    clock: Clock = UNIX_SECONDS,
 ) -> DataFrame:
     """Purge up to `first_end`, then up to the guard, keeping daily `summaries` of what goes."""
     counters = read_table(spark, data_dir, LIVE)
     with job_output(spark, data_dir, out_dir) as store:
         for end in (first_end, None):
-            durable_purge.summarize_and_purge(counters, store, end, now)
+            durable_purge.summarize_and_purge(counters, store, end, now, clock)
     return store.read(SUMMARIES).select(
         *SERIES, "sample_day", "samples", "min_value", "max_value", "mean_value"
     )

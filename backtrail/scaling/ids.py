@@ -1,7 +1,8 @@
-"""Order statistics on a unique integer key, without sorting the table.
+"""Order statistics on an integer key, without sorting the table.
 
-Because the ids are unique, a fixed-width range of them is a block of bounded size, however
-sparse they are. Counting rows per block is a map-side aggregation.
+Rows are counted per fixed-width block of the key, which is a map-side aggregation, and only the
+blocks into which a question falls are looked at more closely. If the key is a unique id, such a
+block is of bounded size however sparse the ids are.
 """
 
 from collections.abc import Iterable
@@ -9,10 +10,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backtrail.scaling.blocks import BLOCK, broadcast_if_small
-from backtrail.scaling.running import running, sum_so_far
+from backtrail.scaling.blocks import BLOCK
+from backtrail.scaling.joins import lookup
+from backtrail.scaling.running import best_as_of, max_so_far, running, sum_so_far
 from backtrail.settings import task_rows
-from backtrail.sources.scratch import stage
+from backtrail.sources.scratch import measure, no_larger_than, stage
+
+# `totals_up_to` tells apart the keys near a limit; the others are counted in this many at a time.
+_KEYS_PER_BAND = 1024
 
 
 def id_blocks(rows: DataFrame, id_col: str) -> DataFrame:
@@ -30,46 +35,55 @@ def ids_at_ranks(rows: DataFrame, id_col: str, ranks: Iterable[int]) -> dict[int
     if highest * ids.rdd.getNumPartitions() <= task_rows(rows.sparkSession):
         lowest = ids.orderBy("id").limit(highest)
         ranked = lowest.withColumn("rank", F.row_number().over(Window.orderBy("id")))
+        found = ranked.where(F.array_contains(wanted, F.col("rank")))
     else:
-        ranked = _rank_blocks_that_hold(ids, wanted)
-    found = ranked.where(F.array_contains(wanted, F.col("rank")))
+        found = ids_by_rank(rows, id_col, rows.sparkSession.tvf.explode(wanted).toDF("rank"))
     return dict(found.select("rank", "id").collect())
 
 
-def ranks_of_ids(rows: DataFrame, id_col: str, ids: Iterable[int]) -> DataFrame:
-    """For each of a few ids of the table: `id`, its `rank` from 1, and the table's `lowest_id`.
-
-    The window sees one row per given id.
-    """
-    bands = (
-        with_ceiling(rows, id_col, ids)
-        .where(F.col("ceiling").isNotNull())
-        .groupBy(F.col("ceiling").alias("id"))
-        .agg(F.count("*").alias("rows"), F.min(id_col).alias("lowest_id"))
+def ids_by_rank(rows: DataFrame, id_col: str, ranks: DataFrame) -> DataFrame:
+    """`ids_at_ranks` for a table of any number of ranks, as distinct rows of `rank` and `id`."""
+    ids, before = id_blocks(rows.select(id_col), id_col).toDF("id", "block"), F.col("before")
+    sizes = ids.groupBy("block").agg(
+        F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high")
     )
-    so_far = Window.orderBy("id")
-    return bands.select(
-        "id",
-        F.sum("rows").over(so_far).alias("rank"),
-        F.min("lowest_id").over(so_far).alias("lowest_id"),
+    blocks = running(sizes, [], ["block"], before=sum_so_far("rows", inclusive=False)).select(
+        (before + 1).alias("rank"), F.struct("before", "block", "low", "high").alias("holder")
     )
+    placed = stage(best_as_of(ranks.select("rank").distinct(), blocks, [], "rank", "holder"))
+    hit = no_larger_than(placed, placed.select("holder.*").distinct())
+    spanned = F.col("id").between(*hit.agg(F.min("low"), F.max("high")).first())
+    rank = before + F.row_number().over(Window.partitionBy("block").orderBy("id"))
+    ranked = lookup(ids.where(spanned), hit, ["block"]).select(rank.alias("rank"), "id")
+    return lookup(ranked, placed, ["rank"], "left_semi")
 
 
-def with_ceiling(rows: DataFrame, column: str, limits: Iterable[int]) -> DataFrame:
-    """Add `ceiling`, the least of the limits that the column does not exceed, or null.
+def totals_up_to(rows: DataFrame, key: str, id_col: str, limits: DataFrame) -> DataFrame:
+    """For each distinct `limit`: the `rows` with a key up to it, and their `lowest`, `highest` id.
 
-    Grouping by it answers "how many rows up to each limit" in one scan. The binary search is
-    spelled out as nested conditions, so it stays in generated code.
+    One scan answers any number of limits.
     """
-
-    def search(answers: list[str]) -> str:
-        if len(answers) == 1:
-            return answers[0]
-        lower, upper = answers[: len(answers) // 2], answers[len(answers) // 2 :]
-        return f"if(`{column}` <= {lower[-1]}, {search(lower)}, {search(upper)})"
-
-    ceilings = [f"{limit:d}L" for limit in sorted(set(limits))]
-    return rows.withColumn("ceiling", F.expr(search([*ceilings, "CAST(NULL AS bigint)"])))
+    limits, _ = measure(limits)
+    bands = limits.select(_band_of(F.col("limit")), F.lit(True).alias("is_near")).distinct()
+    keyed = rows.select(F.col(key).alias("key"), F.col(id_col).alias("id")).dropna(subset="key")
+    placed = lookup(
+        keyed.select("*", _band_of(F.col("key"))), no_larger_than(limits, bands), ["band"], "left"
+    ).select(F.when(F.col("is_near"), F.col("key")).otherwise(F.col("band")).alias("limit"), "id")
+    asked = limits.select("limit", F.lit(True).alias("asked")).dropna()
+    steps = (
+        placed.unionByName(asked, allowMissingColumns=True)
+        .groupBy("limit")
+        .agg(
+            F.count("id").alias("count"),
+            F.max(F.bitwise_not("id")).alias("inverse"),
+            F.max("id").alias("id"),
+            F.max("asked").alias("asked"),
+        )
+    )
+    ends = {"lowest": max_so_far("inverse"), "highest": max_so_far("id")}
+    answers = running(steps, [], ["limit"], rows=sum_so_far("count"), **ends).where("asked")
+    lowest = F.bitwise_not("lowest").alias("lowest")
+    return no_larger_than(limits, answers.select("limit", "rows", lowest, "highest"))
 
 
 def integer_array(values: list[int]) -> Column:
@@ -77,17 +91,5 @@ def integer_array(values: list[int]) -> Column:
     return F.from_json(F.lit(str(values)), "array<bigint>")
 
 
-def _rank_blocks_that_hold(ids: DataFrame, wanted: Column) -> DataFrame:
-    """The ids, with their `rank`, of just those blocks into which a wanted rank falls."""
-    ids, before = id_blocks(ids, "id").toDF("id", "block"), F.col("before")
-    sizes = ids.groupBy("block").agg(
-        F.count("*").alias("rows"), F.min("id").alias("low"), F.max("id").alias("high")
-    )
-    hit = stage(
-        running(sizes, [], ["block"], before=sum_so_far("rows", inclusive=False)).where(
-            F.exists(wanted, lambda rank: rank.between(before + 1, before + F.col("rows")))
-        )
-    )
-    spanned = F.col("id").between(*hit.agg(F.min("low"), F.max("high")).first())
-    rank = before + F.row_number().over(Window.partitionBy("block").orderBy("id"))
-    return ids.where(spanned).join(broadcast_if_small(hit), "block").withColumn("rank", rank)
+def _band_of(key: Column) -> Column:
+    return (key - F.pmod(key, F.lit(_KEYS_PER_BAND))).alias("band")

@@ -32,7 +32,7 @@ def retain_recent(counter_samples: DataFrame, store: Store) -> DataStreamWriter:
             last_expired = clock - MIN_RETENTION_DAYS * DAY_SECONDS
             batch = batch.where(F.isnull("tick") | (F.col("tick") > last_expired))
             if LIVE in commit:
-                deleted += expire_days(commit, LIVE, last_expired)
+                deleted += sum(expire_days(commit, LIVE, last_expired).values())
         kept = commit.append(LIVE, batch, reading_day_part())
         commit.state.update(clock=clock, records_deleted=deleted + arrived - kept)
 

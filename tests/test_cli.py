@@ -34,3 +34,14 @@ def test_a_purge_publishes_saves_and_reports(spark, fleet_dir, tmp_path, out_dir
     main(["counter_purge", fleet_dir, *options, "--now", "2024-02-01 12:00"], spark)
     assert spark.read.parquet(saved).count() == Store(spark, out_dir).state["records_deleted"] == 8
     assert "'records_deleted': 8" in caplog.text
+
+
+def test_any_table_is_purged_on_its_own_clock(spark, tmp_path, out_dir):
+    days = spark.range(30).selectExpr("id AS event_no", "id AS day")
+    days.write.parquet(str(tmp_path / "in" / "events.parquet"))
+    layout = "--table events --id-col event_no --time-col day"
+    clock = "--epoch 2024-01-01 --tick-seconds 86400"
+    options = [*layout.split(), *clock.split(), "--now", "2024-02-01 12:00", "--out-dir", out_dir]
+    main(["table_purge", str(tmp_path / "in"), *options], spark)
+    left = Store(spark, out_dir).read("events").sort("day").collect()
+    assert [row.day for row in left] == list(range(16, 30))

@@ -35,7 +35,7 @@ def test_ticks_go_down_also_before_the_epoch(value):
     half_second_before = moment(datetime(1969, 12, 31, 23, 59, 59, 500_000))
     assert value(times.datetime_to_tick(moment(GUARD))) == 1_705_406_400
     assert value(times.datetime_to_tick(half_second_before)) == -1
-    assert value(times.tick_day(F.lit(-1))) == date(1969, 12, 31)
+    assert value(times.UNIX_SECONDS.day(F.lit(-1))) == date(1969, 12, 31)
 
 
 def test_ticks_can_have_another_epoch_and_unit(value):

@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from backtrail.functions.times import EPOCH
+from backtrail.functions.times import EPOCH, Clock
 from backtrail.operators import durable_purge
 from backtrail.operators.durable_purge import ARCHIVE, LIVE, SUMMARIES
 from backtrail.operators.purge import Layout, purge, purge_batches
-from backtrail.plans import purges
+from backtrail.operators.purge_calls import preview_calls
+from backtrail.plans import purge_planning, purges
 from backtrail.plans.defaults import SNAPSHOT_TIME
 from backtrail.sources.store import Store
 from backtrail.sources.tables import read_table
@@ -67,6 +68,37 @@ def test_any_table_with_an_id_and_a_timestamp_can_be_purged(spark):
     assert rows_of(result.summary) == [(16,)]
 
 
+def test_the_guard_holds_on_a_clock_of_minutes_since_2000(spark, tmp_path):
+    clock, last_expired = Clock(datetime(2000, 1, 1), 60), 12_645_360
+    assert clock.time(last_expired) == SNAPSHOT_TIME - timedelta(days=16)
+    ticks = {1: last_expired - 1440, 2: last_expired, 3: last_expired + 1, 4: last_expired + 9999}
+    call = {"purge_id": 1, "run_at": SNAPSHOT_TIME}
+    data_dir = write_tables(tmp_path / "in", counter_samples=readings(ticks), purge_requests=[call])
+    for name in ("drain", "in_batches", "call_sequence", "by_time", "by_policy"):
+        out_dir = str(tmp_path / name)
+        getattr(purges, f"counter_purge_{name}")(spark, data_dir, out_dir, clock=clock)
+        assert ids(Store(spark, out_dir).read(LIVE)) == ([*ticks] if name == "drain" else [3, 4])
+    archived = purges.counter_archive_and_purge(spark, data_dir, clock=clock)
+    assert [str(day) for (day,) in rows_of(archived, "sample_day")] == ["2024-01-15", "2024-01-16"]
+    preview = purge_planning.purge_dry_run(spark, data_dir, clock)
+    assert rows_of(preview, "cutoff_tick", "would_delete") == [(last_expired, 2)]
+    with pytest.raises(ValueError, match="positive"):
+        Clock(tick_seconds=0)
+
+
+def test_any_number_of_requests_get_their_previews(spark, table):
+    requests = spark.range(150_000).selectExpr(
+        "id AS purge_id",
+        "TIMESTAMP_NTZ '2024-02-01' AS run_at",
+        "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, id) AS end_datetime",
+        "1 AS max_iterations",
+        "400 AS batch_size",
+    )
+    previews = preview_calls(table(LIVE, readings({n: 200 * n for n in range(1, 501)})), requests)
+    expected = "if(purge_id < 400, 0, least(purge_id div 200, 400))"
+    assert previews.where(f"would_delete = {expected}").count() == 150_000
+
+
 def test_batches_follow_the_order_of_ids_and_not_their_spacing(table):
     rows = table(LIVE, readings(dict.fromkeys([-5, 1, 2, 10**9, 10**12], 0)))
     batches = purge_batches(rows, batch_size=2, max_iterations=2)
@@ -120,7 +152,8 @@ def test_a_purge_by_time_leaves_later_days_alone(spark, fleet, fleet_dir, out_di
     kept = [row for row in fleet.tables[LIVE] if (row["tick"] or 2**31) > LAST_EXPIRED_TICK]
     for expected in (len(fleet.tables[LIVE]) - len(kept), 0):
         with store.commit() as commit:
-            assert durable_purge.expire_days(commit, LIVE, LAST_EXPIRED_TICK) == expected
+            deleted_by_day = durable_purge.expire_days(commit, LIVE, LAST_EXPIRED_TICK)
+        assert sum(deleted_by_day.values()) == expected
     assert store.paths(LIVE, later) == files
     assert ids(store.read(LIVE)) == sorted(row["id"] for row in kept)
 
