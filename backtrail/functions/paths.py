@@ -1,20 +1,24 @@
 """Relocating, masking and taking apart the paths of backup files."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Rewrites = Sequence[tuple[str, str]]
+Rewrites = Iterable[tuple[str, str]]
 
 _HOST = r"\A(?:\\\\|https://)([^\\/]*)"
 _SHARE_HOST = r"\A(\\\\)[^\\]*"
 
+# The capital I with a dot is the one letter whose lower case is two code points.
+_DOTTED_I = "(?-i:[iI]\u0307|\u0130)"
+
 
 def replace_ignoring_case(text: Column, old: Column, new: Column) -> Column:
     """Replace every literal occurrence of `old`; the rest of the text keeps its case."""
-    replaced = F.regexp_replace(text, F.concat(F.lit("(?iu)"), _literal(old)), _literal(new))
+    pattern = F.concat(F.lit("(?iu)"), F.regexp_replace(_literal(old), _DOTTED_I, _DOTTED_I))
+    replaced = F.regexp_replace(text, pattern, _literal(new))
     return F.when(old == "", text).otherwise(replaced)
 
 
@@ -43,11 +47,6 @@ def trace_rewrites(path: Column, rewrites: Rewrites) -> Column:
     return F.aggregate(F.from_json(F.lit(json.dumps(rules)), schema), state(path, F.lit(0)), apply)
 
 
-def rewrite_path(path: Column, rewrites: Rewrites) -> Column:
-    """The path after all rewrites, each working on the result of the one before."""
-    return trace_rewrites(path, rewrites)["path"] if rewrites else path
-
-
 def storage_host(path: Column) -> Column:
     """The lower-case host of a share or URL; null for drives, tapes and virtual devices."""
     host = F.regexp_extract(F.lower(path), _HOST, 1)

@@ -6,14 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.functions.paths import (
-    Rewrites,
-    mask_share_host,
-    replace_ignoring_case,
-    rewrite_path,
-)
+from backtrail.functions.paths import Rewrites, mask_share_host, replace_ignoring_case
 from backtrail.operators.catalog import Catalog, file_labels
 from backtrail.operators.chain import CHAIN_ORDER, FULL_STAGE, current_chains
+from backtrail.operators.relocation import relocate
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import rows_so_far, running
 from backtrail.sources.scratch import no_larger_than, view_of
@@ -29,10 +25,12 @@ PLAN_COLUMNS = (
 )
 
 
-def number_files(files: DataFrame, by: Sequence[str] = ("db",)) -> DataFrame:
+def number_files(
+    files: DataFrame, by: Sequence[str] = ("db",), order: Sequence[str] = FILE_ORDER
+) -> DataFrame:
     """Add each file's position: `bak_id` in its chain, `restore_order` within its stripe number."""
     numbers = {"bak_id": rows_so_far(), "restore_order": rows_so_far("family_sequence_number")}
-    numbered = running(files, by, FILE_ORDER, **numbers)
+    numbered = running(files, by, order, **numbers)
     narrowed = numbered.withColumns({name: F.col(name).cast("int") for name in numbers})
     return view_of(numbered, narrowed)
 
@@ -53,6 +51,12 @@ def as_plan(files: DataFrame, by: Sequence[str] = ("db",), also: Sequence[str] =
     return view_of(numbered, numbered.select(*by, *PLAN_COLUMNS, *also))
 
 
+def plan_of_steps(files: DataFrame) -> DataFrame:
+    """`as_plan` for the files of backups that are ordered by a `step_no`."""
+    numbered = number_files(files, order=["step_no", "family_sequence_number", "mirror"])
+    return numbered.select("db", "bak_id", "restore_order", "backup_set_id", *file_labels())
+
+
 def restore_plan(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
     """The plan of every database, from its latest full started by the given day."""
     return as_plan(chain_files(catalog, max_full_date))
@@ -89,8 +93,7 @@ def project_chain_columns(files: DataFrame) -> DataFrame:
 
 def relocate_plan(plan: DataFrame, rewrites: Rewrites) -> DataFrame:
     """A plan whose paths point to where the files have moved."""
-    moved = rewrite_path(F.col("physical_file_name"), rewrites)
-    return no_larger_than(plan, plan.withColumn("physical_file_name", moved))
+    return relocate(plan, "physical_file_name", rewrites)
 
 
 def mask_plan(plan: DataFrame) -> DataFrame:

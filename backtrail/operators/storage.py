@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from backtrail.functions.labels import DISK_CODES, FULL, TAPE_CODES
 from backtrail.functions.names import fold
-from backtrail.functions.paths import Rewrites, storage_host, trace_rewrites
+from backtrail.functions.paths import Rewrites, storage_host
 from backtrail.operators.bases import CHAIN_INPUT_COLUMNS
 from backtrail.operators.catalog import Catalog
+from backtrail.operators.relocation import relocate
 from backtrail.scaling.joins import lookup
 from backtrail.sources.scratch import stage
 
@@ -42,15 +43,16 @@ def missing_files(files: DataFrame, scan: DataFrame) -> DataFrame:
     )
 
 
-def verified_catalog(catalog: Catalog, scan: DataFrame) -> Catalog:
+def verified_catalog(catalog: Catalog, scan: DataFrame, trusted: Column | bool = False) -> Catalog:
     """The files that are present, and the backups that have every stripe among them.
 
-    Only disks are scanned, so files on any other device are taken on trust.
+    Only disks are scanned, so files on any other device are taken on trust, as are the media rows
+    that `trusted` marks.
     """
     found = stored_paths(scan).where(~F.col("empty")).select("path", "empty")
     present = stage(
         lookup(catalog.kept_media.select("*", _path()), found, ["path"], "left")
-        .where(~_on_disk() | F.isnotnull("empty"))
+        .where(~_on_disk() | F.isnotnull("empty") | trusted)
         .drop("path", "empty")
     )
     families = F.col("last_family_number").cast("int") - F.col("first_family_number") + 1
@@ -110,10 +112,8 @@ def tapes_needed(files: DataFrame) -> DataFrame:
 
 def relocate_media(media: DataFrame, rewrites: Rewrites) -> DataFrame:
     """Every media row with its `new_path` and the number of `rules_applied` to it."""
-    traced = media.withColumn("trace", trace_rewrites(F.col("physical_device_name"), rewrites))
-    return traced.select(
-        *media.columns, F.col("trace.path").alias("new_path"), "trace.rules_applied"
-    )
+    copied = media.withColumn("new_path", F.col("physical_device_name"))
+    return relocate(copied, "new_path", rewrites, count_as="rules_applied")
 
 
 def _on_disk() -> Column:

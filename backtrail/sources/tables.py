@@ -1,6 +1,8 @@
 """Reading the input tables against their declared schemas."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DecimalType,
     DoubleType,
@@ -10,6 +12,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from backtrail.settings import task_rows
 from backtrail.sources.folders import Folder
 from backtrail.sources.schemas import EXPORT_NAMES, LSN, TABLES, ddl
 from backtrail.sources.store import Store
@@ -18,9 +21,6 @@ from backtrail.sources.store import Store
 # with them.
 FORMATS = {"parquet": {}, "orc": {}, "csv": {"header": True, "escape": '"', "mode": "FAILFAST"}}
 
-# Rule and request tables are written by hand; one beyond this size is a mistake.
-MAX_SETTINGS_ROWS = 100_000
-
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in a type that loses information."""
@@ -48,7 +48,12 @@ def conform(source: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of a data folder, in its declared schema.
+    """One of the declared tables of a data folder, in its declared schema."""
+    return conform(read_any_table(spark, data_dir, table), table)
+
+
+def read_any_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of a data folder with the columns that it has.
 
     It is the file or folder `<table>.parquet`, `.orc` or `.csv`. The data folder may also be the
     output of an earlier job that published the table.
@@ -56,30 +61,26 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     folder = Folder(spark, data_dir)
     for kind, options in FORMATS.items():
         if folder.exists(f"{table}.{kind}"):
-            return conform(spark.read.load(folder.child(f"{table}.{kind}"), kind, **options), table)
+            return spark.read.load(folder.child(f"{table}.{kind}"), kind, **options)
     if table in (store := Store(spark, data_dir)):
-        return conform(store.read(table), table)
+        return store.read(table)
     raise FileNotFoundError(f"{data_dir} holds no table {table}")
 
 
-def read_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """The Parquet files that arrive anywhere under `<landing_dir>/<table>`, as a stream."""
+def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The Parquet files that are or arrive at `<table>` or `<table>.parquet`, as a stream."""
     reader = spark.readStream.schema(ddl(table)).option("recursiveFileLookup", True)
-    return reader.parquet(f"{landing_dir}/{table}")
-
-
-def settings_rows(table: DataFrame) -> list[Row]:
-    """The rows of a small table of rules or calls. Refuses one that is not small."""
-    rows = table.take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"a table of settings may have at most {MAX_SETTINGS_ROWS} rows")
-    return rows
+    return reader.parquet(f"{folder}/{{{table},{table}.parquet}}")
 
 
-def read_rewrites(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
-    """The (old, new) pairs of `path_rewrites`, in the order in which they apply."""
-    rules = sorted(settings_rows(read_table(spark, data_dir, "path_rewrites")))
-    return [(rule.old_text, rule.new_text) for rule in rules]
+def read_rewrites(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, str]]:
+    """The (old, new) pairs of `path_rewrites` in the order in which they apply, page by page."""
+    rules, size = read_table(spark, data_dir, "path_rewrites"), task_rows(spark)
+    page = rules.orderBy("rule_id").take(size)
+    while page:
+        yield from ((rule.old_text, rule.new_text) for rule in page)
+        later = rules.where(rules["rule_id"] > page[-1].rule_id)
+        page = later.orderBy("rule_id").take(size) if len(page) == size else []
 
 
 def lsns_as_text(result: DataFrame) -> DataFrame:
