@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from backtrail.functions.labels import DIFFERENTIAL, FULL
 from backtrail.scaling.intervals import least_cover
 from backtrail.scaling.joins import lookup
-from backtrail.sources.scratch import view_of
+from backtrail.sources.scratch import measure, no_larger_than, view_of
 
 BACKUP_COLUMNS = (
     "backup_set_id",
@@ -68,14 +68,23 @@ def latest_diff(diffs: DataFrame) -> DataFrame:
     )
 
 
-def join_diff_to_full(fulls: DataFrame, diffs: DataFrame) -> DataFrame:
+def join_diff_to_full(diffs: DataFrame, fulls: DataFrame) -> DataFrame:
+    """All the differentials that are based on one of the given rows of `db` and `full`."""
+    pointed_at = fulls.select("db", F.col("full.checkpoint_lsn").alias("database_backup_lsn"))
+    keys = pointed_at.columns
+    return lookup(diffs, view_of(fulls, pointed_at), keys, "left_semi", salt_by=["backup_set_id"])
+
+
+def with_latest_diff(fulls: DataFrame, diffs: DataFrame) -> DataFrame:
     """Add to each `full` its latest `diff`, or null."""
-    keys = ["db", "checkpoint_lsn"]
-    return lookup(full_checkpoint_lsn(fulls), latest_diff(diffs), keys, "left").drop(keys[1])
+    (fulls, _), keys = measure(fulls), ["db", "checkpoint_lsn"]
+    latest = no_larger_than(fulls, latest_diff(join_diff_to_full(diffs, fulls)))
+    paired = lookup(full_checkpoint_lsn(fulls), latest, keys, "left").drop("checkpoint_lsn")
+    return no_larger_than(fulls, paired)
 
 
 def latest_full_and_diff(backups: DataFrame, max_full_date: date | None = None) -> DataFrame:
-    """`latest_full` and `join_diff_to_full` in one pass over fulls and differentials together."""
+    """`latest_full` and `with_latest_diff` in one pass over fulls and differentials together."""
     kind = F.col("backup_type")
     checkpoint = F.when(kind == FULL, F.col("checkpoint_lsn")).otherwise(
         F.col("database_backup_lsn")

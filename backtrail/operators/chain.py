@@ -13,10 +13,10 @@ from backtrail.operators.bases import (
     BACKUP_COLUMNS,
     first_log,
     first_log_per_base,
-    join_diff_to_full,
     latest_full_and_diff,
     logs_from,
     restore_base_lsn,
+    with_latest_diff,
 )
 from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.tail import log_chain
@@ -40,6 +40,7 @@ class Chains:
     bases: DataFrame
     first_logs: DataFrame
     logs: DataFrame
+    one_per_database: bool = False
 
     @cached_property
     def seeds(self) -> DataFrame:
@@ -56,7 +57,7 @@ class Chains:
     @cached_property
     def tails(self) -> DataFrame:
         """The tail logs per `db` and `seed_lsn`; chains with the same seed share a tail."""
-        return log_chain(self.logs, self.seeds)
+        return log_chain(self.logs, self.seeds, self.one_per_database)
 
     @cached_property
     def backups(self) -> DataFrame:
@@ -70,15 +71,21 @@ def current_chains(catalog: Catalog, max_full_date: date | None = None) -> Chain
     bases = stage(restore_base_lsn(pairs))
     logs = _candidate_logs(catalog, bases)
     first_logs, _ = measure(no_larger_than(logs, first_log(logs)))
-    return Chains(bases, first_logs, logs)
+    return Chains(bases, first_logs, logs, one_per_database=True)
 
 
 def chains_from(catalog: Catalog, fulls: DataFrame) -> Chains:
     """The chain of each given `db` and `full`; a database may have any number of them."""
-    bases = stage(restore_base_lsn(join_diff_to_full(fulls, catalog.usable(DIFFERENTIAL))))
+    return chains_of_pairs(catalog, stage(with_latest_diff(fulls, catalog.usable(DIFFERENTIAL))))
+
+
+def chains_of_pairs(catalog: Catalog, pairs: DataFrame) -> Chains:
+    """The chain of each given `db`, `full` and `diff`, which may be null."""
+    bases, _ = measure(view_of(pairs, restore_base_lsn(pairs)))
     earliest = no_larger_than(bases, bases.groupBy("db").agg(F.min("base_lsn").alias("base_lsn")))
     logs = _candidate_logs(catalog, earliest)
-    return Chains(bases, stage(first_log_per_base(logs, bases)), logs)
+    first_logs, _ = measure(no_larger_than([bases, logs], first_log_per_base(logs, bases)))
+    return Chains(bases, first_logs, logs)
 
 
 def union_chain(heads: DataFrame, tails: DataFrame, by: Sequence[str] = ("db",)) -> DataFrame:

@@ -1,6 +1,8 @@
 """What the owners of databases ask for. Of several registrations, the strictest wish counts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrail.functions.names import fold
@@ -25,3 +27,11 @@ def placements(inventory: DataFrame) -> DataFrame:
     return inventory.groupBy(
         fold("server_name").alias("server"), fold("database_name").alias("db")
     ).agg(F.min("rpo_minutes").alias("rpo_minutes"))
+
+
+def spellings(spark: SparkSession, names: Sequence[str] | DataFrame) -> DataFrame:
+    """Each distinct `database_name` of a list or a table, exactly as spelled, with its `db`."""
+    if not isinstance(names, DataFrame):
+        listed = F.lit([names] if isinstance(names, str) else list(names)).cast("array<string>")
+        names = spark.tvf.explode(listed).toDF("database_name")
+    return names.select("database_name", fold("database_name").alias("db")).dropna().distinct()

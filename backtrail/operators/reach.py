@@ -9,12 +9,15 @@ section, and the pieces are then joined up by pointer doubling.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.operators.chain import Chains
+from backtrail.functions.labels import DIFFERENTIAL, FULL
+from backtrail.operators.bases import join_diff_to_full, latest_full, packed_backup, recency
+from backtrail.operators.catalog import Catalog
+from backtrail.operators.chain import Chains, chains_of_pairs
 from backtrail.operators.tail import LINEAGE, filter_empty_logs, join_log_anchor, log_chain
 from backtrail.scaling.graph import Graph, follow
 from backtrail.scaling.joins import lookup
-from backtrail.scaling.running import max_so_far, running, sum_so_far
-from backtrail.sources.scratch import measure, stage, view_of
+from backtrail.scaling.running import max_so_far, rows_so_far, running, sum_so_far
+from backtrail.sources.scratch import stage, stage_if_any, view_of
 
 # A lineage into which more chains than this lead is cut into sections.
 MAX_DIRECT_CHAINS = 16
@@ -22,39 +25,63 @@ MAX_DIRECT_CHAINS = 16
 
 def chain_reach(chains: Chains) -> DataFrame:
     """One row per chain: its members, the size of its tail and the LSN where it ends."""
+    return _measured(chains).select(
+        "full_set_id",
+        "db",
+        F.col("diff.backup_set_id").alias("diff_set_id"),
+        F.col("first_log.backup_set_id").alias("first_log_set_id"),
+        "tail_logs",
+        "tail_depth",
+        "end_lsn",
+    )
+
+
+def differential_choices(catalog: Catalog) -> DataFrame:
+    """Every differential of each latest full, the latest first, with the size of its own chain."""
+    fulls = stage(latest_full(catalog.usable(FULL)))
+    diffs = join_diff_to_full(catalog.usable(DIFFERENTIAL), fulls)
+    packed = diffs.select("db", packed_backup().alias("diff"), recency().alias("recency"))
+    numbered = running(packed, ["db"], [F.desc("recency")], choice_no=rows_so_far())
+    chains = chains_of_pairs(catalog, lookup(numbered, fulls, ["db"]))
+    sizes = (F.zeroifnull(f"{name}.backup_size") for name in ("full", "diff", "first_log"))
+    return _measured(chains).select(
+        F.col("diff.backup_set_id").alias("diff_set_id"),
+        "db",
+        "full_set_id",
+        F.col("choice_no").cast("int"),
+        (F.isnotnull("first_log").cast("int") + F.col("tail_logs")).alias("logs"),
+        sum(sizes, F.col("tail_bytes")).alias("restore_bytes"),
+        "end_lsn",
+    )
+
+
+def _measured(chains: Chains) -> DataFrame:
+    """The heads with their `tail_logs`, `tail_bytes`, `tail_depth` and `end_lsn`."""
     tails = (
         _tails_per_lineage(chains)
         .groupBy("db", "seed_lsn")
         .agg(
             F.sum("logs").alias("tail_logs"),
+            F.sum("bytes").alias("tail_bytes"),
             F.max("depth").cast("int").alias("tail_depth"),
             F.max("end_lsn").alias("tail_end"),
         )
     )
-    end = F.greatest("full.last_lsn", "diff.last_lsn", "seed_lsn", "tail_end")
     return (
-        lookup(chains.heads, tails, ["db", "seed_lsn"], "left", salt_by=["full_set_id"])
-        .fillna(0, ["tail_logs", "tail_depth"])
-        .select(
-            "full_set_id",
-            "db",
-            F.col("diff.backup_set_id").alias("diff_set_id"),
-            F.col("first_log.backup_set_id").alias("first_log_set_id"),
-            "tail_logs",
-            "tail_depth",
-            end.alias("end_lsn"),
-        )
+        lookup(chains.heads, tails, ["db", "seed_lsn"], "left")
+        .fillna(0, ["tail_logs", "tail_bytes", "tail_depth"])
+        .withColumn("end_lsn", F.greatest("full.last_lsn", "diff.last_lsn", "seed_lsn", "tail_end"))
     )
 
 
 def _tails_per_lineage(chains: Chains) -> DataFrame:
-    narrow = chains.logs.select(*LINEAGE, "first_lsn", "last_lsn", "backup_set_id")
+    narrow = chains.logs.select(*LINEAGE, "first_lsn", "last_lsn", "backup_set_id", "backup_size")
     logs = view_of(chains.logs, narrow)
     seeds = join_log_anchor(logs, chains.seeds).select(*LINEAGE, "first_lsn", "seed_lsn").distinct()
-    shared, count = measure(
+    shared = stage_if_any(
         seeds.dropna().groupBy(*LINEAGE).count().where(F.col("count") > MAX_DIRECT_CHAINS)
     )
-    if count == 0:
+    if shared is None:
         return _pieces(log_chain(logs, chains.seeds))
     direct = _pieces(log_chain(lookup(logs, shared, LINEAGE, "left_anti"), chains.seeds))
     sections = _sections(lookup(filter_empty_logs(logs), shared, LINEAGE, "left_semi"), seeds)
@@ -80,14 +107,15 @@ def _follow_sections(sections: DataFrame) -> DataFrame:
     by = [*LINEAGE, "section"]
     seeds = sections.select(*by, F.col("seed_lsn").alias("start")).dropna()
     starts = seeds.union(sections.groupBy(*by).agg(F.min("first_lsn")))
-    followed = follow(Graph(sections, by, "first_lsn", "last_lsn"), starts)
+    followed = follow(Graph(sections, by, "first_lsn", "last_lsn", rising=True), starts)
     return followed.withColumns({"seed_lsn": F.col("start"), "log_level": F.col("step")})
 
 
 def _pieces(tails: DataFrame) -> DataFrame:
-    """Per lineage and seed: its `logs`, their `depth`, and the `end_lsn` with the level there."""
+    """Per lineage and seed: its `logs`, `bytes` and `depth`, and the `end_lsn` with its level."""
     return tails.groupBy(*LINEAGE, "seed_lsn").agg(
         F.count("*").alias("logs"),
+        F.zeroifnull(F.sum("backup_size")).alias("bytes"),
         F.max("log_level").alias("depth"),
         F.max("last_lsn").alias("end_lsn"),
         F.min_by("log_level", F.struct(-F.col("last_lsn"), "log_level")).alias("end_level"),
@@ -109,6 +137,7 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
             *LINEAGE,
             "seed_lsn",
             (F.col("logs") + F.zeroifnull("next.logs")).alias("logs"),
+            (F.col("bytes") + F.zeroifnull("next.bytes")).alias("bytes"),
             F.greatest("depth", level + F.col("next.depth")).alias("depth"),
             F.coalesce("next.end_lsn", "end_lsn").alias("end_lsn"),
             (level + F.zeroifnull("next.end_level")).alias("end_level"),

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from backtrail.functions.labels import DIFFERENTIAL, FULL
 from backtrail.functions.names import fold
 from backtrail.functions.paths import Rewrites
-from backtrail.operators.bases import filter_max_full_date, packed_backup, recency
+from backtrail.operators.bases import (
+    filter_max_full_date,
+    full_checkpoint_lsn,
+    latest_diff,
+    packed_backup,
+    recency,
+)
 from backtrail.operators.catalog import Catalog
-from backtrail.operators.chain import chains_from, union_chain
+from backtrail.operators.chain import chains_of_pairs, union_chain
 from backtrail.operators.plan import PLAN_COLUMNS, as_plan, relocate_plan
 from backtrail.operators.scripts import (
     PLAN,
@@ -19,7 +26,7 @@ from backtrail.operators.scripts import (
 )
 from backtrail.scaling.joins import join_many, lookup
 from backtrail.scaling.running import best_as_of
-from backtrail.sources.scratch import no_larger_than, stage
+from backtrail.sources.scratch import measure, no_larger_than, view_of
 
 _CHAIN = ["full_set_id"]
 _ANY_DAY = 2**31 - 1
@@ -59,21 +66,34 @@ def full_calendar(fulls: DataFrame) -> DataFrame:
     )
 
 
-def choose_fulls(calls: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Give each call the `full_set_id` that its database and date lead to, or null."""
+def restore_points(catalog: Catalog) -> DataFrame:
+    """The `full_calendar` of a catalog, each full with its latest `diff` or null.
+
+    Neither side of the join has more rows for a key than the calendar has days.
+    """
+    calendar = full_checkpoint_lsn(full_calendar(catalog.usable(FULL)))
+    diffs = latest_diff(catalog.usable(DIFFERENTIAL))
+    return calendar.join(diffs, ["db", "checkpoint_lsn"], "left")
+
+
+def choose_fulls(calls: DataFrame, points: DataFrame) -> DataFrame:
+    """Give each call the `full_set_id` of the restore point for its database and date, or null."""
     day = F.coalesce(F.unix_date("max_full_date"), F.lit(_ANY_DAY))
-    entries = calendar.select(
+    entries = points.select(
         "db",
         F.unix_date("valid_from").alias("day"),
         F.struct("valid_from", "full_set_id").alias("entry"),
     )
-    chosen = best_as_of(calls.withColumn("day", day), entries, ["db"], "day", "entry")
-    return stage(chosen.select("request_id", "database_name", "output_mode", "entry.full_set_id"))
+    dated = view_of(calls, calls.withColumn("day", day))
+    chosen = best_as_of(dated, view_of(points, entries), ["db"], "day", "entry")
+    answered = chosen.select("request_id", "database_name", "output_mode", "entry.full_set_id")
+    return measure(no_larger_than(chosen, answered))[0]
 
 
-def plans_per_full(catalog: Catalog, fulls: DataFrame) -> DataFrame:
-    """The plan that starts from each given `db` and `full`, keyed by `full_set_id`."""
-    chains = chains_from(catalog, fulls.select("db", "full"))
+def plans_per_full(catalog: Catalog, points: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The plan of each restore point whose `full_set_id` is wanted, keyed by that."""
+    pairs = lookup(points, wanted, _CHAIN, "left_semi").select("db", "full", "diff")
+    chains = chains_of_pairs(catalog, pairs)
     tails = lookup(chains.tails, chains.heads, ["db", "seed_lsn"], salt_by=["backup_set_id"])
     return as_plan(catalog.files(union_chain(chains.heads, tails, _CHAIN)), _CHAIN)
 

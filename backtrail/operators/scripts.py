@@ -22,7 +22,7 @@ from backtrail.operators.chain import CHAIN_ORDER
 from backtrail.operators.plan import relocate_plan, restore_plan
 from backtrail.scaling.joins import join_many, lookup
 from backtrail.scaling.running import rows_so_far, running, sum_so_far
-from backtrail.sources.scratch import no_larger_than, stage
+from backtrail.sources.scratch import measure, no_larger_than, stage
 
 # Output modes of a restore call.
 PLAN, SCRIPT, PLAN_AND_SCRIPT = 1, 2, 3
@@ -42,14 +42,20 @@ def restore_outputs(
     output_mode: int = PLAN,
     max_full_date: date | None = None,
     rewrites: Rewrites = (),
+    names: DataFrame | None = None,
 ) -> RestoreOutputs:
-    """The plan, the script or both, from one resolution of the chains. Other modes give neither."""
+    """The plan, the script or both, from one resolution of the chains. Other modes give neither.
+
+    By default there is a script for every `db` of the catalog. Given `names`, as `spellings` makes
+    them, there is one for each name, with that spelling in its statements and as its `db`.
+    """
     if output_mode not in PLAN_MODES + SCRIPT_MODES:
         return RestoreOutputs(None, None)
     plan = relocate_plan(restore_plan(catalog, max_full_date), rewrites)
+    subjects = catalog.databases if names is None else names
     return RestoreOutputs(
         plan if output_mode in PLAN_MODES else None,
-        script_of_plan(plan, catalog.databases) if output_mode in SCRIPT_MODES else None,
+        script_of_plan(plan, subjects) if output_mode in SCRIPT_MODES else None,
     )
 
 
@@ -83,10 +89,15 @@ def statement_of_step(name: Column) -> Column:
 
 
 def script_of_plan(plan: DataFrame, databases: DataFrame) -> DataFrame:
-    """A statement per plan row, and a closing recovery statement for each of `databases`."""
-    steps = number_statements(plan, ["db"]).unionByName(
-        recovery_steps(databases, plan, ["db"]), allowMissingColumns=True
-    )
+    """A statement per plan row, and a closing recovery statement for each of `databases`.
+
+    If those have a `database_name`, it takes the place of their `db`.
+    """
+    files, closing = number_statements(plan, ["db"]), recovery_steps(databases, plan, ["db"])
+    name = "database_name" if "database_name" in databases.columns else "db"
+    if name != "db":
+        files = join_many(files, databases, ["db"])
+    steps = files.unionByName(closing, allowMissingColumns=True).withColumn("db", F.col(name))
     return steps.select(
         "db",
         F.col("statement_no").cast("int"),
@@ -107,6 +118,20 @@ def striped_script(files: DataFrame) -> DataFrame:
     )
 
 
+def striped_script_by_name(files: DataFrame, names: DataFrame) -> DataFrame:
+    """`striped_script` for files with a `step_no`, once for each `database_name` of their `db`.
+
+    A name without any files still gets its recovery statement.
+    """
+    backups = _device_lists(files, ["db", "step_no", "backup_set_id", "backup_type"])
+    numbered = backups.withColumnRenamed("step_no", "statement_no")
+    backups, _ = measure(no_larger_than(files, numbered))
+    closing = recovery_steps(names, backups, ["db"])
+    steps = join_many(backups, names, ["db"]).unionByName(closing, allowMissingColumns=True)
+    number, statement = F.col("statement_no").cast("int"), _statement_of_backup("database_name")
+    return steps.select("database_name", number, "backup_set_id", statement)
+
+
 def point_in_time_script(catalog: Catalog, steps: DataFrame) -> DataFrame:
     """The statements for `point_in_time_steps`; every log stops at the requested moment.
 
@@ -179,8 +204,8 @@ def _with_devices(catalog: Catalog, steps: DataFrame) -> DataFrame:
     return lookup(steps, _device_lists(catalog.files(used), ["backup_set_id"]), ["backup_set_id"])
 
 
-def _statement_of_backup() -> Column:
-    name, kind, devices = F.col("db"), F.col("backup_type"), F.col("devices")
+def _statement_of_backup(name_column: str = "db") -> Column:
+    name, kind, devices = F.col(name_column), F.col("backup_type"), F.col("devices")
     return (
         F.when(kind.isNull(), script_recovery(name))
         .when(kind == LOG, script_restore_log(name, devices))

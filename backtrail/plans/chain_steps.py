@@ -13,13 +13,13 @@ from backtrail.functions.labels import (
     label_device_type,
     label_restore_type,
 )
-from backtrail.functions.paths import rewrite_path
 from backtrail.functions.statements import script_recovery
 from backtrail.operators import bases, plan, tail
 from backtrail.operators.catalog import FILE_KEY, Catalog, filter_backup_type, filter_copy_only
 from backtrail.operators.chain import current_chains
 from backtrail.operators.inventory import loss_targets
 from backtrail.operators.scripts import statement_of_step
+from backtrail.operators.storage import relocate_media
 from backtrail.plans.defaults import MAX_FULL_DATE
 from backtrail.sources.tables import lsns_as_text, read_rewrites, read_table
 
@@ -71,8 +71,8 @@ def device_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rewritten_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every media row with its path after `path_rewrites`; a preview that writes nothing."""
-    new_path = rewrite_path(F.col("physical_device_name"), read_rewrites(spark, data_dir))
-    return media_families(spark, data_dir).withColumn("new_path", new_path)
+    moved = relocate_media(media_families(spark, data_dir), read_rewrites(spark, data_dir))
+    return moved.drop("rules_applied")
 
 
 def backup_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,12 @@ def full_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsns_as_text(bases.full_checkpoint_lsn(fulls).select("db", "checkpoint_lsn"))
 
 
-def fulls_with_differentials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each latest full with the latest differential based on it, or null."""
-    ids = [F.col(f"{name}.backup_set_id").alias(f"{name}_set_id") for name in ("full", "diff")]
+def matching_differentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All the usable differentials that are based on their database's latest full."""
     catalog = Catalog.read(spark, data_dir)
     fulls = bases.latest_full(catalog.usable(FULL))
-    return bases.join_diff_to_full(fulls, catalog.usable(DIFFERENTIAL)).select("db", *ids)
+    diffs = bases.join_diff_to_full(catalog.usable(DIFFERENTIAL), fulls)
+    return diffs.select("db", "backup_set_id", "backup_finish_date")
 
 
 def latest_differentials(spark: SparkSession, data_dir: str) -> DataFrame:

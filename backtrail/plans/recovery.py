@@ -7,8 +7,9 @@ from backtrail.operators import branches, roll_forward, scripts
 from backtrail.operators.bases import filter_max_full_date, packed_backup
 from backtrail.operators.catalog import Catalog
 from backtrail.operators.chain import chains_from, current_chains
+from backtrail.operators.irreplaceable import irreplaceable
 from backtrail.operators.protection import recoverable_periods
-from backtrail.operators.reach import chain_reach
+from backtrail.operators.reach import chain_reach, differential_choices
 from backtrail.operators.requests import distinct_calls
 from backtrail.sources.script_files import put_script
 from backtrail.sources.store import job_output
@@ -72,6 +73,16 @@ def restore_reach_per_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsns_as_text(chain_reach(chains_from(catalog, fulls)))
 
 
+def differential_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every differential of each chosen full, with how far and at what size it would restore."""
+    return lsns_as_text(differential_choices(Catalog.read(spark, data_dir)))
+
+
+def irreplaceable_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backups whose loss alone would cut how far their database can be recovered."""
+    return lsns_as_text(irreplaceable(Catalog.read(spark, data_dir)))
+
+
 def cheapest_restore_path(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,15 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backtrail.functions.labels import DIFFERENTIAL, FULL
 from backtrail.operators import plan, requests, scripts
-from backtrail.operators.bases import join_diff_to_full
-from backtrail.operators.catalog import Catalog, list_files
+from backtrail.operators.catalog import Catalog, filter_database, list_files
 from backtrail.operators.chain import current_chains
-from backtrail.operators.inventory import placements
+from backtrail.operators.inventory import placements, spellings
 from backtrail.operators.storage import verified_catalog
 from backtrail.plans.defaults import MAX_FULL_DATE
-from backtrail.scaling.joins import lookup
 from backtrail.sources.scratch import stage
 from backtrail.sources.script_files import put_script
 from backtrail.sources.store import job_output
@@ -57,14 +54,17 @@ def restore_script(
     out_dir: str | None = None,
     databases: Sequence[str] | None = None,
     max_full_date: date | None = None,
+    keep_spelling: bool = False,
 ) -> DataFrame:
     """The restore statements of each database, ending with its recovery. They are never run.
 
-    Publishes the table `script` and the text folder `script_text`.
+    With `keep_spelling`, each of `databases` gets a script under its name as given, even if the
+    catalog does not know it. Publishes the table `script` and the text folder `script_text`.
     """
+    names = _names(spark, databases, keep_spelling)
     with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
         catalog = Catalog.read(spark, data_dir).only(databases)
-        script = scripts.restore_outputs(catalog, scripts.SCRIPT, max_full_date).script
+        script = scripts.restore_outputs(catalog, scripts.SCRIPT, max_full_date, names=names).script
         return put_script(commit, script.select("db", "statement_no", "statement"))
 
 
@@ -88,16 +88,19 @@ def relocated_outputs(
     databases: Sequence[str] | None = None,
     max_full_date: date | None = None,
     output_mode: int = scripts.PLAN,
+    keep_spelling: bool = False,
 ) -> DataFrame | None:
     """The plan (mode 1), the script (2) or both (3), with the paths of `path_rewrites`.
 
     Both outputs come from one plan and are committed together. Returns the script if there is
-    one, otherwise the plan. Any other mode writes and returns nothing.
+    one, otherwise the plan. Any other mode writes and returns nothing. `keep_spelling` is as in
+    `restore_script`.
     """
+    names = _names(spark, databases, keep_spelling)
     with job_output(spark, data_dir, out_dir) as store:
         catalog = Catalog.read(spark, data_dir).only(databases)
         rewrites = read_rewrites(spark, data_dir)
-        outputs = scripts.restore_outputs(catalog, output_mode, max_full_date, rewrites)
+        outputs = scripts.restore_outputs(catalog, output_mode, max_full_date, rewrites, names)
         if outputs.script is None:
             return None if outputs.plan is None else store.publish("plan", outputs.plan)
         with store.commit() as commit:
@@ -191,10 +194,8 @@ def restore_chain_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_point_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every possible latest-full date, the full and differential that a plan would use."""
-    catalog = Catalog.read(spark, data_dir)
-    calendar = requests.full_calendar(catalog.usable(FULL))
     diff_set_id = F.col("diff.backup_set_id").alias("diff_set_id")
-    return join_diff_to_full(calendar, catalog.usable(DIFFERENTIAL)).select(
+    return requests.restore_points(Catalog.read(spark, data_dir)).select(
         "full_set_id", "db", "valid_from", "valid_to", diff_set_id
     )
 
@@ -203,9 +204,16 @@ def _resolve_calls(
     spark: SparkSession, data_dir: str, modes: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:
     """The calls of some output modes with their fulls, and the plans of just those fulls."""
-    catalog = Catalog.read(spark, data_dir)
-    asked = requests.distinct_calls(read_table(spark, data_dir, "restore_requests"))
-    calendar = stage(requests.full_calendar(catalog.usable(FULL)))
-    calls = requests.choose_fulls(asked.where(F.col("output_mode").isin(*modes)), calendar)
-    fulls = lookup(calendar, calls, ["full_set_id"], "left_semi")
-    return calls, requests.plans_per_full(catalog, fulls)
+    distinct = requests.distinct_calls(read_table(spark, data_dir, "restore_requests"))
+    asked = stage(distinct.where(F.col("output_mode").isin(*modes)))
+    whole = Catalog.read(spark, data_dir)
+    catalog = Catalog(filter_database(whole.backups, asked), whole.media)
+    points = stage(requests.restore_points(catalog))
+    calls = requests.choose_fulls(asked, points)
+    return calls, requests.plans_per_full(whole, points, calls)
+
+
+def _names(spark: SparkSession, databases: Sequence[str] | None, keep: bool) -> DataFrame | None:
+    if keep and databases is None:
+        raise ValueError("only the spelling of named databases can be kept")
+    return spellings(spark, databases) if keep else None

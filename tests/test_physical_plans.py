@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from backtrail.operators.catalog import Catalog
 from backtrail.operators.chain import current_chains
-from backtrail.plans import purges
+from backtrail.plans import purges, restore
 from backtrail.scaling.joins import lookup
 
 
@@ -47,6 +47,12 @@ def test_choosing_the_bases_needs_no_window_and_thins_out_logs_early(session, fl
     ]
 
 
+def test_a_table_of_calls_stages_few_tables(session, fleet_dir, written):
+    restore.requested_restore_plans(session, fleet_dir)
+    *staged, _ = written
+    assert len(staged) <= 5
+
+
 def test_a_purge_rewrites_the_table_without_a_shuffle(session, fleet_dir, written):
     deleted = purges.counter_purge(session, fleet_dir, batch_size=5)
     (survivors,) = written
