@@ -9,7 +9,7 @@ from backtrail.operators.plan import as_plan, chain_files
 from backtrail.sources.scratch import stage
 from backtrail.sources.store import job_output
 from backtrail.sources.tables import lsns_as_text, read_table
-from backtrail.sources.upsert import Upsert, key_bucket
+from backtrail.sources.upsert import Upsert, resize_buckets
 
 SHOWN_FIELDS = ("database_name", "backup_type", "first_lsn", "last_lsn", "backup_finish_date")
 
@@ -69,7 +69,8 @@ def restore_plan_refresh(
         if "current_plan" not in store:
             with store.commit() as commit:
                 old_plans = _plan_by_file(Catalog.of(backup_sets, media))
-                commit.put("current_plan", old_plans, key_bucket(commit, ["db"]))
+                Upsert(commit, old_plans, ["db"]).append("current_plan", old_plans)
+                resize_buckets(commit)
         changes = _decoded_feed(spark, data_dir)
         affected = stage(feed.affected_databases(backup_sets, changes))
         merged = Catalog.of(
@@ -81,6 +82,8 @@ def restore_plan_refresh(
             stored = databases.read("current_plan")
             commit.put("differences", feed.plan_differences(stored, new_plans))
             databases.replace("current_plan", new_plans)
+            resize_buckets(commit)
+        store.remove_superseded()
         return store.read("differences")
 
 

@@ -1,8 +1,8 @@
 """The streaming jobs, each run until it has caught up; it then returns the table it maintains.
 
 With a `landing_dir`, a job takes in the files that have arrived under `<landing_dir>/<table>`
-since its last run on the same `out_dir`. Without one, it replays the table in `data_dir`. To
-run without end, start the writers in `backtrail.streaming` with a trigger of your own.
+since its last run on the same `out_dir`. Without one, it reads the files of the table in `data_dir`
+where they are. To run without end, start the writers in `backtrail.streaming` with a trigger.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,11 +16,9 @@ from backtrail.operators.catalog import Catalog
 from backtrail.operators.durable_purge import LIVE
 from backtrail.operators.feed import DELETE
 from backtrail.plans.changes import SHOWN_FIELDS
-from backtrail.sources.scratch import scratch_scope
 from backtrail.sources.store import Store, job_output
 from backtrail.sources.tables import lsns_as_text, read_rewrites, read_stream, read_table
 from backtrail.streaming import backups, counters, messages
-from backtrail.streaming.replay import replay
 
 
 def stream_usable_files(
@@ -76,11 +74,9 @@ def stream_restore_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Answer restore calls as they arrive, once each; returns the size of every answer."""
-    with scratch_scope(spark):
-        catalog, rewrites = Catalog.read(spark, data_dir), read_rewrites(spark, data_dir)
-        prepared = messages.PreparedAnswers.prepare(catalog, rewrites)
-        job = partial(messages.answer_calls, prepared=prepared)
-        store = _catch_up(spark, data_dir, out_dir, landing_dir, ["restore_requests"], job)
+    catalog, rewrites = Catalog.read(spark, data_dir), partial(read_rewrites, spark, data_dir)
+    job = partial(messages.answer_calls, catalog=catalog, rewrites=rewrites)
+    store = _catch_up(spark, data_dir, out_dir, landing_dir, ["restore_requests"], job)
     return messages.answer_counts(store)
 
 
@@ -111,8 +107,6 @@ def _catch_up(
     job: Callable[..., DataStreamWriter],
 ) -> Store:
     with job_output(spark, data_dir, out_dir) as store:
-        if landing_dir is None:
-            return replay(data_dir, tables, store, job)
-        streams = [read_stream(spark, landing_dir, table) for table in tables]
+        streams = [read_stream(spark, landing_dir or data_dir, table) for table in tables]
         job(*streams, store).trigger(availableNow=True).start().awaitTermination()
         return store

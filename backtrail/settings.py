@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 TASK_ROWS_KEY = "spark.backtrail.taskRows"
-TABLE_BUCKETS_KEY = "spark.backtrail.tableBuckets"
+BUCKET_ROWS_KEY = "spark.backtrail.bucketRows"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -11,10 +11,9 @@ def task_rows(spark: SparkSession) -> int:
     return _integer(spark, TASK_ROWS_KEY, default=200_000, minimum=16)
 
 
-def table_buckets(spark: SparkSession) -> int:
-    """The number of folders a new upserted table gets; an upsert rewrites only those it hits."""
-    cores = spark.sparkContext.defaultParallelism
-    return _integer(spark, TABLE_BUCKETS_KEY, default=cores, minimum=1)
+def bucket_rows(spark: SparkSession) -> int:
+    """The rows to aim for in a bucket of an upserted table; an upsert rewrites those it hits."""
+    return _integer(spark, BUCKET_ROWS_KEY, default=50_000, minimum=1)
 
 
 def parallelism(spark: SparkSession) -> int:

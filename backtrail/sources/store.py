@@ -55,6 +55,10 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def tables(self) -> list[str]:
+        """The names of the tables."""
+        return sorted(self._tables)
+
     def parts(self, table: str) -> list[str]:
         """The parts that a table has."""
         return sorted(self._tables[table]["parts"])
@@ -115,6 +119,10 @@ class Commit(Snapshot):
         for part in parts:
             self._tables[table]["parts"].pop(part, None)
 
+    def drop_newest(self, table: str, part: str, folders: int) -> None:
+        """Take the folders that were added last out of a part."""
+        del self._tables[table]["parts"][part][-folders:]
+
     def _new_folder(self, table: str) -> str:
         return f"{table}/v{self.version}-{uuid.uuid4().hex[:12]}"
 
@@ -147,8 +155,8 @@ class Store(Snapshot):
 
         parts = (names for entry in self._tables.values() for names in entry["parts"].values())
         in_use = {name for names in parts for name in names}
-        own = in_use & {*self._own_folders, *commit.folders_written}
-        self._own_folders.update(dict.fromkeys(own, self.version))
+        own = in_use & self._own_folders.keys()
+        self._own_folders.update(dict.fromkeys([*own, *commit.folders_written], self.version))
 
     def publish(self, table: str, rows: DataFrame, **state: Any) -> DataFrame:
         """Commit one table and return it as read back."""
@@ -169,6 +177,9 @@ class Store(Snapshot):
             if last_used_in < self.version - spare_commits:
                 self.folder.remove(name)
                 del self._own_folders[name]
+                written = name.partition(f"/{_PART}=")[0]
+                if not any(entry.startswith(_PART) for entry in self.folder.names(written)):
+                    self.folder.remove(written)
 
 
 @contextmanager
@@ -181,5 +192,5 @@ def job_output(spark: SparkSession, data_dir: str, out_dir: str | None) -> Itera
         out_dir = f"{shared_folder(spark)}/backtrail-output-{uuid.uuid4().hex}"
     elif Folder(spark, data_dir).contains(Folder(spark, out_dir)):
         raise ValueError(f"the target {out_dir} lies inside the input {data_dir}")
-    with scratch_scope(spark):
+    with scratch_scope():
         yield Store(spark, out_dir)

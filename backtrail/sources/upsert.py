@@ -1,5 +1,6 @@
 """Changing the rows of some keys in a stored table without rewriting the rest of it."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -7,33 +8,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.scaling.joins import lookup
-from backtrail.settings import table_buckets
+from backtrail.settings import bucket_rows
 from backtrail.sources.scratch import measure, no_larger_than
 from backtrail.sources.store import Commit
 
 _KEY = "_key"
 
 
-def key_bucket(commit: Commit, by: Sequence[str]) -> Column:
-    """The hash bucket of a row's key. A store keeps the bucket count of its first use."""
-    buckets = commit.state.setdefault("buckets", table_buckets(commit.spark))
-    return F.pmod(F.xxhash64(*by), F.lit(buckets))
+def resize_buckets(commit: Commit) -> None:
+    """Give the bucketed tables of a store more buckets if they have outgrown the present ones.
+
+    They are then rewritten with room to double, so that happens ever more rarely. Their rows are
+    only counted once so many were written that they might have.
+    """
+    bucketed, size = commit.state.get("bucketed", {}), bucket_rows(commit.spark)
+    room = commit.state.get("buckets", 1) * size
+    if all(facts["rows_at_most"] <= 2 * room for facts in bucketed.values()):
+        return
+    counts = {table: commit.read(table).count() for table in bucketed}
+    is_outgrown = max(counts.values()) > room
+    if is_outgrown:
+        commit.state["buckets"] = 2 * math.ceil(max(counts.values()) / size)
+    for table, facts in bucketed.items():
+        facts["rows_at_most"] = counts[table]
+        if is_outgrown:
+            commit.put(table, commit.read(table), _bucket(commit, facts["by"]))
 
 
 class Upsert:
     """Reads and replaces, within a commit, the rows whose `by` columns occur in `touched`.
 
-    Tables are kept in parts that follow from the key, by default `key_bucket`. Only the parts
-    into which a touched key falls are read or written. Null keys match each other.
+    Tables are kept in parts that follow from the key, by default hash buckets whose number grows
+    with the rows. Only the parts into which a touched key falls are read or written. Null keys
+    match each other.
     """
 
     def __init__(
         self, commit: Commit, touched: DataFrame, by: Sequence[str], part: Column | None = None
     ):
-        self._commit = commit
+        self._commit, self._by, self._is_bucketed = commit, list(by), part is None
         self._touched, _ = measure(touched)
         self._key = F.struct(*by).alias(_KEY)
-        self._part = key_bucket(commit, by) if part is None else part
+        self._part = _bucket(commit, by) if part is None else part
 
     def read(self, table: str) -> DataFrame:
         """The stored rows of the touched keys."""
@@ -41,13 +57,22 @@ class Upsert:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows and keep all that are stored."""
-        self._commit.append(table, rows, self._part)
+        written = self._commit.append(table, rows, self._part)
+        if self._is_bucketed:
+            bucketed = self._commit.state.setdefault("bucketed", {})
+            facts = bucketed.setdefault(table, {"by": self._by, "rows_at_most": 0})
+            facts["rows_at_most"] += written
+
+    def unknown(self, table: str, rows: DataFrame) -> DataFrame:
+        """Of some rows with touched keys, those whose key is not stored."""
+        if table not in self._commit:
+            return rows
+        known = self.read(table).select(self._key).distinct()
+        return rows.select("*", self._key).join(known, _KEY, "left_anti").drop(_KEY)
 
     def insert_new(self, table: str, rows: DataFrame) -> DataFrame:
         """Add only the rows whose key is not stored yet, and return them."""
-        if table in self._commit:
-            known = self.read(table).select(self._key)
-            rows = rows.select("*", self._key).join(known, _KEY, "left_anti").drop(_KEY)
+        rows = self.unknown(table, rows)
         self.append(table, rows)
         return rows
 
@@ -76,3 +101,7 @@ class Upsert:
     def _stored(self, table: str, how: str) -> DataFrame:
         stored = self._commit.read(table, self._parts_hit).select("*", self._key)
         return lookup(stored, self._keys, [_KEY], how).drop(_KEY)
+
+
+def _bucket(commit: Commit, by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*by), F.lit(commit.state.get("buckets", 1)))

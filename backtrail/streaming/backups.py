@@ -23,12 +23,13 @@ from backtrail.streaming.sink import commit_each_batch
 USABLE_FILES = "usable_files"
 SEEN_BACKUPS = "seen_backups"
 SEEN_MEDIA = "seen_media"
-USABLE_BACKUPS = "usable_backups"
+REGULAR_BACKUPS = "regular_backups"
 PLAN = "plan"
 STRETCHES = "covered_stretches"
 ALERTS = "open_alerts"
 WINDOWS = "backup_windows"
 
+_RANGE_BITS = 14
 _MATCH_COLUMNS = (
     "backup_set_id",
     "db",
@@ -43,20 +44,23 @@ _MATCH_COLUMNS = (
 def match_files(backup_sets: DataFrame, backup_media: DataFrame, store: Store) -> DataStreamWriter:
     """Append each usable file to `usable_files` as soon as both of its halves have arrived.
 
-    Either half may wait for ever, so both sides are kept as tables and not as join state. A batch
-    is joined with just the range of media sets that it spans, which lets scans skip older files.
+    Either half may wait for ever, so both sides are kept as tables and not as join state. They are
+    divided by ranges of media set ids, and a batch reads only the ranges that it has rows in.
     """
+    id_range = F.shiftright("media_set_id", _RANGE_BITS)
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        backups = batch.where(F.isnotnull("backup")).select("backup.*")
-        media = batch.where(F.isnotnull("stripe")).select("stripe.*")
-        ids = F.coalesce("backup.media_set_id", "stripe.media_set_id")
-        in_span = F.col("media_set_id").between(*batch.agg(F.min(ids), F.max(ids)).first())
-        commit.append(SEEN_MEDIA, media)
-        files = Catalog(backups, commit.read(SEEN_MEDIA).where(in_span)).files()
+        backups, media = (
+            batch.where(F.isnotnull(half)).select(f"{half}.*").withColumn("id_range", id_range)
+            for half in ("backup", "stripe")
+        )
+        hit = backups.select("id_range").union(media.select("id_range"))
+        ranges = Upsert(commit, view_of(batch, hit), ["id_range"])
+        ranges.append(SEEN_MEDIA, media)
+        files = Catalog(backups, ranges.read(SEEN_MEDIA)).files()
         if SEEN_BACKUPS in commit:
-            files = files.union(Catalog(commit.read(SEEN_BACKUPS).where(in_span), media).files())
-        commit.append(SEEN_BACKUPS, backups)
+            files = files.union(Catalog(ranges.read(SEEN_BACKUPS), media).files())
+        ranges.append(SEEN_BACKUPS, backups)
         commit.append(USABLE_FILES, list_files(files))
 
     arriving = Catalog.of(backup_sets, backup_media)
@@ -70,10 +74,10 @@ def maintain_plans(backup_sets: DataFrame, store: Store, media: DataFrame) -> Da
     """Keep `plan` equal to the restore plan of all backups seen; only touched databases replan."""
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        arrived = stage(Catalog.of(batch, media).narrowed().usable().select(*CHAIN_INPUT_COLUMNS))
+        arrived = view_of(batch, Catalog.of(batch, media).regular.select(*CHAIN_INPUT_COLUMNS))
         databases = Upsert(commit, arrived, ["db"])
-        databases.append(USABLE_BACKUPS, arrived)
-        history = Catalog(databases.read(USABLE_BACKUPS), media, all_usable=True)
+        databases.append(REGULAR_BACKUPS, arrived)
+        history = Catalog(databases.read(REGULAR_BACKUPS), media)
         databases.replace(PLAN, restore_plan(history.narrowed()))
 
     return commit_each_batch(backup_sets, store, update)

@@ -1,16 +1,16 @@
 """Streams of messages that repeat and reorder: catalog changes and restore calls."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from backtrail.functions.labels import FULL
 from backtrail.functions.paths import Rewrites
 from backtrail.operators import feed, requests
-from backtrail.operators.catalog import Catalog
-from backtrail.sources.scratch import stage
+from backtrail.operators.catalog import Catalog, filter_database
+from backtrail.operators.scripts import PLAN_MODES, SCRIPT_MODES
+from backtrail.sources.scratch import no_larger_than, stage
 from backtrail.sources.store import Commit, Store
 from backtrail.sources.upsert import Upsert
 from backtrail.streaming.sink import commit_each_batch
@@ -18,6 +18,7 @@ from backtrail.streaming.sink import commit_each_batch
 LATEST_CHANGES = "latest_changes"
 QUARANTINE = "quarantine"
 ANSWERED = "answered_calls"
+PLANNED_FULLS = "planned_fulls"
 PLANS = "plans"
 SCRIPTS = "scripts"
 
@@ -38,31 +39,31 @@ def maintain_changes(catalog_feed: DataFrame, store: Store) -> DataStreamWriter:
     return commit_each_batch(catalog_feed, store, update)
 
 
-@dataclass(frozen=True)
-class PreparedAnswers:
-    """The plan of every full that a call could lead to, so that a batch only has to look it up."""
-
-    calendar: DataFrame
-    plans: DataFrame
-    rewrites: Rewrites
-
-    @classmethod
-    def prepare(cls, catalog: Catalog, rewrites: Rewrites) -> "PreparedAnswers":
-        """Resolve all the chains of a fixed catalog."""
-        calendar = stage(requests.full_calendar(catalog.usable(FULL)))
-        return cls(calendar, stage(requests.plans_per_full(catalog, calendar)), rewrites)
-
-
 def answer_calls(
-    restore_requests: DataFrame, store: Store, prepared: PreparedAnswers
+    restore_requests: DataFrame, store: Store, catalog: Catalog, rewrites: Callable[[], Rewrites]
 ) -> DataStreamWriter:
-    """Append the plan and the script of each call the first time that it is delivered."""
+    """Append the plan and the script of each call the first time that it is delivered.
+
+    A full is planned when a call first leads to it, and its plan is kept in `planned_fulls`. So
+    the catalog must not change during the life of a store.
+    """
 
     def update(batch: DataFrame, commit: Commit) -> None:
         fresh = Upsert(commit, batch, ["request_id"]).insert_new(ANSWERED, batch.distinct())
-        calls = requests.choose_fulls(requests.distinct_calls(fresh), prepared.calendar)
-        commit.append(PLANS, requests.plans_for_calls(calls, prepared.plans))
-        commit.append(SCRIPTS, requests.scripts_for_calls(calls, prepared.plans, prepared.rewrites))
+        has_output = F.col("output_mode").isin(*PLAN_MODES, *SCRIPT_MODES)
+        asked = stage(requests.distinct_calls(fresh).where(has_output))
+        named = Catalog(filter_database(catalog.backups, asked), catalog.media)
+        points = stage(requests.restore_points(named))
+        calls = stage(requests.choose_fulls(asked, points))
+
+        fulls = Upsert(commit, calls, ["full_set_id"])
+        new = fulls.unknown(PLANNED_FULLS, calls.select("full_set_id").dropna().distinct())
+        if PLANNED_FULLS not in commit or not new.isEmpty():
+            planned = requests.plans_per_full(catalog, points, no_larger_than(calls, new))
+            fulls.append(PLANNED_FULLS, planned)
+        plans = stage(fulls.read(PLANNED_FULLS))
+        commit.append(PLANS, requests.plans_for_calls(calls, plans))
+        commit.append(SCRIPTS, requests.scripts_for_calls(calls, plans, rewrites()))
 
     return commit_each_batch(restore_requests, store, update)
 

@@ -5,12 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from backtrail.sources.compaction import compact
 from backtrail.sources.scratch import scratch_scope, stage
 from backtrail.sources.store import Commit, Store
+from backtrail.sources.upsert import resize_buckets
 
 CHECKPOINT = "_checkpoint"
 
-# Readers may lag this many batches behind before the folders they read are removed.
+# Readers may lag this many commits behind before the folders they read are removed.
 _SPARE_COMMITS = 10
 
 
@@ -26,8 +28,10 @@ def commit_each_batch(
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.state.get("batch_id", -1):
             return
-        with scratch_scope(store.spark), store.commit(batch_id=batch_id) as commit:
+        with scratch_scope(), store.commit(batch_id=batch_id) as commit:
             update(stage(batch, store.spark), commit)
+            resize_buckets(commit)
+        compact(store)
         store.remove_superseded(_SPARE_COMMITS)
 
     writer = stream.writeStream.foreachBatch(process)

@@ -1,13 +1,15 @@
 """Every job that has an exact result returns what its SQL states."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from backtrail.cli import all_jobs
 from backtrail.plans.sql import expected_sql
 from tests.compare import assert_matches_sql
-from tests.fleet import write_tables
+from tests.fleet import arrow_table, write_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if expected_sql(name)}
 
@@ -20,6 +22,9 @@ SELECTIONS = {
         "restore_reach_per_full",
         "log_gaps",
         "counter_lateness",
+        "counter_purge_call_sequence",
+        "irreplaceable_backups",
+        "standby_catchup_logs",
     ),
     "fleet": tuple(sorted(JOBS, key=lambda name: not name.startswith("stream"))),
     "empty": ("restore_script", "counter_purge_resumed", "stream_counter_retention"),
@@ -27,6 +32,16 @@ SELECTIONS = {
 }
 
 
+def in_two_deliveries(job, fleet, folder):
+    """Land half of every table, in no order of time, and the rest after the job has stopped."""
+    for half in range(2):
+        for table, rows in fleet.tables.items():
+            (folder / table).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(table, rows[half::2]), folder / table / f"{half}.parquet")
+        result = job(str(folder / "out"), landing_dir=str(folder))
+    return result
+
+
 def pytest_generate_tests(metafunc):
     if "case" in metafunc.fixturenames:
         everything = metafunc.config.getoption("--every-dataset", default=False)
@@ -39,7 +54,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, cramped, fleet_dir, data_root, tmp_path_factory):
+def checks(request, spark, cramped, fleet, fleet_dir, data_root, tmp_path_factory):
     """The selected cases, running side by side because each one mostly waits."""
     setups = {
         "split": (cramped, fleet_dir),
@@ -50,7 +65,10 @@ def checks(request, spark, cramped, fleet_dir, data_root, tmp_path_factory):
 
     def check(dataset, name):
         session, data_dir = setups[dataset]
-        assert_matches_sql(JOBS[name](session, data_dir), data_dir, expected_sql(name))
+        job = partial(JOBS[name], session, data_dir)
+        if dataset == "fleet" and name.startswith("stream"):
+            job = partial(in_two_deliveries, job, fleet, tmp_path_factory.mktemp(name))
+        assert_matches_sql(job(), data_dir, expected_sql(name))
 
     items = (item for item in request.session.items if "checks" in item.fixturenames)
     cases = [item.callspec.params["case"] for item in items]

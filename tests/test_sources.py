@@ -1,5 +1,7 @@
 """Reading inputs, staging, and the guarantees of the output store."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +9,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from backtrail.operators.relocation import relocate
+from backtrail.sources.compaction import MAX_FOLDERS, compact
 from backtrail.sources.scratch import (
     CHECKPOINT_DIR_KEY,
     measure,
@@ -15,9 +19,17 @@ from backtrail.sources.scratch import (
     stage,
 )
 from backtrail.sources.store import Store, job_output
-from backtrail.sources.tables import FORMATS, SchemaError, conform, read_table, scan_counters
+from backtrail.sources.tables import (
+    FORMATS,
+    SchemaError,
+    conform,
+    read_rewrites,
+    read_table,
+    scan_counters,
+)
 from backtrail.sources.upsert import Upsert
 from tests.compare import rows_of
+from tests.fleet import write_tables
 
 
 def local(path: str) -> Path:
@@ -71,12 +83,35 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     outside = stage(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         inside = stage(spark.range(3)).inputFiles()
     assert not any(local(file).exists() for file in inside)
     assert outside.count() == 3
 
 
+def test_a_program_leaves_no_staged_table_behind(tmp_path):
+    program = f"""if True:
+        import os
+        from backtrail.session import build_session
+        from backtrail.sources.scratch import stage
+
+        spark = build_session("local[1]", {{"{CHECKPOINT_DIR_KEY}": "{tmp_path}"}})
+        stage(spark.range(3))
+        assert any(name.startswith("backtrail") for name in os.listdir("{tmp_path}"))
+        spark.stop()
+    """
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], check=True)
+    assert not list(tmp_path.glob("backtrail*"))
+
+
+def test_more_rewrite_rules_than_a_task_holds_apply_in_order(cramped, tmp_path):
+    rules = [{"rule_id": 7 * n, "old_text": f"<{n}>", "new_text": f"<{n + 1}>"} for n in range(70)]
+    rewrites = read_rewrites(cramped, write_tables(tmp_path, path_rewrites=rules[::-1]))
+    paths = cramped.sql("VALUES ('<0>'), ('<64>'), ('other') AS paths(path)")
+    moved = relocate(paths, "path", rewrites, count_as="rules")
+    assert rows_of(moved) == [("<70>", 6), ("<70>", 70), ("other", 0)]
+
+
 def test_a_task_that_fails_halfway_is_staged_and_counted_once(spark):
     def fail_once(batches):
         yield from batches
@@ -149,3 +184,18 @@ def test_an_upsert_replaces_its_keys_and_leaves_other_parts_alone(spark, out_dir
         Upsert(commit, touched, ["key"], part).replace("pairs", pairs("(1, 'A')", "(NULL, 'D')"))
     assert rows_of(store.read("pairs")) == [(None, "D"), (1, "A"), (3, "c"), (9, "e")]
     assert store.paths("pairs", ["true"]) == untouched
+
+
+def test_folders_stay_few_however_many_commits_add_one(spark, out_dir):
+    store, commits = Store(spark, out_dir), 3 * MAX_FOLDERS
+    for number in range(commits):
+        rows = spark.range(2 * number, 2 * number + 2, numPartitions=1)
+        with store.commit() as commit:
+            commit.append("plain", rows)
+            commit.append("parted", rows, F.col("id") % 2)
+        compact(store)
+        store.remove_superseded()
+        assert max(len(store.paths("plain")), len(store.paths("parted", ["1"]))) <= MAX_FOLDERS
+    assert rows_of(store.read("plain")) == [(n,) for n in range(2 * commits)]
+    assert rows_of(store.read("parted", ["1"])) == [(n,) for n in range(1, 2 * commits, 2)]
+    assert len(list(Path(out_dir).glob("p*/*"))) <= 2 * MAX_FOLDERS

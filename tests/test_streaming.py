@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from backtrail.functions.times import DAY_SECONDS
 from backtrail.plans import streams
+from backtrail.settings import BUCKET_ROWS_KEY
 from backtrail.sources.store import Store
 from tests.compare import rows_of
 from tests.fleet import arrow_table, write_tables
@@ -18,12 +19,12 @@ from tests.histories import catalog_rows, lsn
 def deliver(spark, tmp_path, out_dir):
     """Land some rows, run a job until it has caught up, and return what it maintains."""
 
-    def run(job, table, rows, data_dir=str(tmp_path / "in")):
+    def run(job, table, rows, data_dir=str(tmp_path / "in"), session=spark):
         folder = Path(tmp_path, "landing", table)
         folder.mkdir(parents=True, exist_ok=True)
         number = len(list(folder.iterdir()))
         pq.write_table(arrow_table(table, rows), folder / f"{number}.parquet")
-        return job(spark, data_dir, out_dir, landing_dir=str(folder.parent))
+        return job(session, data_dir, out_dir, landing_dir=str(folder.parent))
 
     return run
 
@@ -42,6 +43,28 @@ def test_a_late_log_splits_and_then_closes_an_alert(deliver, tmp_path):
         assert rows_of(alerts) == [("db", str(lsn(low)), str(lsn(high))) for low, high in gaps]
 
 
+def test_a_small_batch_leaves_most_stored_files_alone(spark, deliver, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS_KEY, 10)
+    rows = catalog_rows({f"db{n}": "D1(100,110) L2(90,150)" for n in range(30)})
+    write_tables(tmp_path / "in", backup_media=rows["backup_media"])
+    *early, late = rows["backup_sets"]
+    plan = deliver(streams.stream_restore_plan, "backup_sets", early, session=session)
+    before = plan.inputFiles()
+    plan = deliver(streams.stream_restore_plan, "backup_sets", [late], session=session)
+    assert plan.count() == 60
+    assert len(set(before) - set(plan.inputFiles())) == 1 < len(before) / 8
+
+
+def test_a_full_is_planned_once_and_only_when_a_call_asks(spark, deliver, tmp_path, out_dir):
+    write_tables(tmp_path / "in", **catalog_rows({"asked": "D1(1,2) D2(3,4)", "other": "D1(1,2)"}))
+    for number in (1, 2):
+        calls = [{"request_id": n, "database_name": "Asked"} for n in (1, number)]
+        answers = deliver(streams.stream_restore_requests, "restore_requests", calls)
+    assert rows_of(answers, "request_id", "plan_rows", "statements") == [(1, 1, 0), (2, 1, 0)]
+    assert rows_of(Store(spark, out_dir).read("planned_fulls"), "full_set_id") == [(2,)]
+
+
 def test_retention_follows_the_clock_and_counts_what_it_drops(spark, deliver, out_dir):
     job, table = streams.stream_counter_retention, "counter_samples"
     live = deliver(job, table, [reading(1, 1), reading(2, 5), reading(3, None)])
