@@ -45,7 +45,8 @@ def sample_terms(rows: DataFrame, terms: Column, by: Sequence[str], samples: int
     keys = [f"key_{number}" for number in range(len(by))]
     exploded = rows.select(*by, F.inline_outer(terms)).toDF(*keys, "term", "weight")
     winners = (f"hash(max({_priority(place)}))" for place in range(samples))
-    return exploded.groupBy(*keys).agg(F.expr(f"array({', '.join(winners)})")).toDF(*by, "signature")
+    signature = F.expr(f"array({', '.join(winners)})")
+    return exploded.groupBy(*keys).agg(signature).toDF(*by, "signature")
 
 
 def weighted_terms(text: Column) -> Column:
@@ -57,15 +58,13 @@ def weighted_terms(text: Column) -> Column:
         return F.sort_array(F.zip_with(left, right, lambda a, b: F.xxhash64(a, b)))
 
     def runs(terms: Column) -> Column:
+        def run(ends: Column, n: Column) -> Column:
+            begin = F.coalesce(F.get(ends, n - 1), F.lit(0))
+            return F.struct(terms[begin].alias("term"), (ends[n] - begin).alias("weight"))
+
         places = F.sequence(F.lit(1), F.size(terms))
         ends = F.filter(places, lambda end: ~F.get(terms, end).eqNullSafe(terms[end - 1]))
-        return let(ends, lambda ends: F.zip_with(ends, begins(ends), counted(terms)))
-
-    def begins(ends: Column) -> Column:
-        return F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
-
-    def counted(terms: Column):
-        return lambda end, begin: F.struct(terms[begin].alias("term"), (end - begin).alias("weight"))
+        return let(ends, lambda ends: F.transform(ends, lambda _, n: run(ends, n)))
 
     return let(let(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), sorted_pairs), runs)
 

@@ -131,7 +131,8 @@ def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _nearest(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text: its nearest language (-1 if none), the cosine and its band of length."""
-    nearest, scores, bands = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts), int)
+    nearest, bands = np.full(len(texts), -1), np.zeros(len(texts), int)
+    scores = np.zeros(len(texts))
     for row, text in enumerate(texts.to_pylist()):
         if any(map(str.isalpha, text)):
             dimensions, weights = _vector(text, model.idf)

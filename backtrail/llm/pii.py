@@ -47,12 +47,13 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
     width = len(LABELERS) + len(SHAPES)
     features = np.array([row["features"] for row in patterns], float).reshape(-1, width)
     kinds = np.eye(len(KINDS))[[KIND_NAMES.index(row["kind"]) for row in patterns]]
-    counts, votes = np.array([row["count"] for row in patterns], float), features[:, : len(LABELERS)]
+    counts = np.array([row["count"] for row in patterns], float)
+    votes = features[:, : len(LABELERS)]
 
     accuracies = estimate_accuracies(votes, counts, np.array([x.prior_accuracy for x in LABELERS]))
     targets = np.where(votes.any(axis=1), sigmoid(votes @ _log_odds(accuracies)), _UNVOTED_CHANCE)
     inputs = np.hstack([kinds, features])
-    prior = np.concatenate([np.full(len(KINDS), -0.5), _log_odds(accuracies), np.zeros(len(SHAPES))])
+    prior = np.array([*[-0.5] * len(KINDS), *_log_odds(accuracies), *[0.0] * len(SHAPES)])
     # Damped, or the commonest combination would drown the rare ones in a large corpus.
     emphasis = np.log1p(counts)
 

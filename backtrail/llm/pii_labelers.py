@@ -95,7 +95,11 @@ LEARNED_KINDS = (
         rf"(?=[0-9]){_ALONE}(?:[0-3]?[0-9][./][0-3]?[0-9][./](?:19|20)[0-9]{{2}}"
         rf"|(?:19|20)[0-9]{{2}}-[01][0-9]-[0-3][0-9]){_ENDS}",
     ),
-    Kind("address", _DIGIT, rf"(?=[0-9]){_ALONE}[0-9]{{1,5}}(?: {_CAPITALISED}){{1,3}} {_STREETS}\b"),
+    Kind(
+        "address",
+        _DIGIT,
+        rf"(?=[0-9]){_ALONE}[0-9]{{1,5}}(?: {_CAPITALISED}){{1,3}} {_STREETS}\b",
+    ),
     Kind(
         "secret",
         "[=:_-]|AKIA|ASIA|AIza",
@@ -205,7 +209,9 @@ def _iban_remainder(iban: Column) -> Column:
     return F.aggregate(F.split(F.regexp_replace(iban, "^(....)(.*)", "$2$1"), ""), F.lit(0), append)
 
 
-def _matching(part: str, patterns: str | Mapping[str, str], vote: int) -> Callable[[Column], Column]:
+def _matching(
+    part: str, patterns: str | Mapping[str, str], vote: int
+) -> Callable[[Column], Column]:
     """A labeler that votes where one part of a span matches a pattern, or that of its kind."""
 
     def labeler(span: Column) -> Column:

@@ -102,7 +102,8 @@ def judge_quality(
 
     def judge(texts: pa.Array) -> Results:
         lines = _Lines(texts)
-        margins, transitions = (lines.features() @ model.weights).tolist(), model.transitions.tolist()
+        margins = (lines.features() @ model.weights).tolist()
+        transitions = model.transitions.tolist()
         is_content = np.zeros(len(margins), bool)
         for first, beyond in zip(lines.bounds, lines.bounds[1:]):
             is_content[first:beyond] = viterbi(margins[first:beyond], transitions)
@@ -131,7 +132,8 @@ def judge_quality(
 def content_text() -> Column:
     """For rows of `judge_quality`, the text without its boilerplate and blank lines."""
     lines = F.split(text_or_empty(), "\n")
-    return F.array_join(F.zip_with(lines, "is_content", lambda line, keep: F.when(keep, line)), "\n")
+    content = F.zip_with(lines, "is_content", lambda line, keep: F.when(keep, line))
+    return F.array_join(content, "\n")
 
 
 class _Lines:

@@ -1,9 +1,9 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
 It is a logistic model over words and word beginnings. Training adds counterfactual logit pairing
-(Garg et al. 2019): the sentences of a labelled text that name a group are rewritten to name another,
-and any change in their score is penalised. Weights cannot be negative, and a long text scores as
-its worst passage, so harmless padding does not hide abuse.
+(Garg et al. 2019): the sentences of a labelled text that name a group are rewritten to name
+another, and any change in their score is penalised. Weights cannot be negative, and a long text
+scores as its worst passage, so harmless padding does not hide abuse.
 """
 
 import re
@@ -73,7 +73,7 @@ def fit_toxicity(
     are collected. `pairing_weight` scales the counterfactual penalty; 0 turns it off. Without
     toxic examples the model gives every text the same low score.
     """
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope():
         sample = stage(labelled_sample(docs, labels, "toxic", max_examples))
         features, scales = _choose_features(sample, max_features)
 
@@ -84,8 +84,8 @@ def fit_toxicity(
             )
             return {"variants": [list(map(finder.entries, texts)) for texts in variants]}
 
-        schema = "variants array<struct<passage array<int>, feature array<int>, value array<float>>>"
-        described = with_results(sample, describe, schema)
+        entries = "struct<passage array<int>, feature array<int>, value array<float>>"
+        described = with_results(sample, describe, f"variants array<{entries}>")
         examples = described.select(F.xxhash64("text").alias("key"), "label", "variants").toArrow()
     weights, bias = _train(examples.sort_by("key"), scales, pairing_weight)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
