@@ -23,6 +23,8 @@ _HASH_BITS = 16
 _DIMENSIONS = 1 << _HASH_BITS
 _LONGEST_NGRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# Counts are damped, so that one word repeated many times does not decide alone.
+_DAMPING = 0.75
 _LENGTH_BANDS = 32
 _CLUSTER_ROUNDS = 8
 
@@ -125,7 +127,7 @@ def _ngrams(text: str) -> np.ndarray:
 
 def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     dimensions, counts = np.unique(_ngrams(text), return_counts=True)
-    weights = np.sqrt(counts, dtype=np.float32) * idf[dimensions]
+    weights = counts.astype(np.float32) ** _DAMPING * idf[dimensions]
     return dimensions, weights / np.linalg.norm(weights)
 
 
