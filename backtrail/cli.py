@@ -7,10 +7,10 @@ import logging
 import pkgutil
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +32,13 @@ _OPTION_TYPES = {
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the job modules, by name."""
+    """The jobs of `backtrail.plans`."""
     names = (found.name for found in pkgutil.iter_modules(plans.__path__) if not found.ispkg)
-    modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names]
+    return jobs_of([importlib.import_module(f"{plans.__name__}.{name}") for name in names])
+
+
+def jobs_of(modules: Sequence[ModuleType]) -> dict[str, Job]:
+    """The public functions of some modules, by name."""
     return {
         name: job
         for module in modules
@@ -43,11 +47,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """The parser, derived from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="backtrail", description=plans.__doc__)
+    parser = argparse.ArgumentParser(prog="backtrail", description=None if jobs else plans.__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -59,9 +63,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] | None = None,
+) -> None:
     """Run one job; each commit is logged with its location and its counts."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     given = {one.name: _value(options, one.name, one.annotation) for one in _parameters(job)}
     logging.basicConfig(stream=sys.stderr, format="%(message)s")
