@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backtrail.cli import main
 from backtrail.llm import stages
 from backtrail.llm.corpus import read_documents
 from backtrail.sources.scratch import stage
@@ -21,3 +22,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
