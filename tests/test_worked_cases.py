@@ -144,3 +144,42 @@ def test_gaps_overlaps_and_runs_of_one_log_history(spark, folder):
         (4, "db", 0, 2, 0),
     ]
     assert rows_of(audits.unbroken_log_runs(spark, data_dir), "run_id", "logs") == [(1, 4), (6, 1)]
+
+
+def test_a_recovery_window_opens_with_a_base_and_closes_at_a_gap(spark, folder):
+    history = "D1(100,110) L2(90,150) I3(100,160) L4(150,200) L5(300,310) D6(320,330) L7(310,400)"
+    assert rows_of(recovery.recovery_windows(spark, folder({"db": history}))) == [
+        ("db", datetime(2024, 1, 1, 0, 5), datetime(2024, 1, 4, 0, 5), digits(90), digits(200), 2),
+        ("db", datetime(2024, 1, 6, 0, 5), datetime(2024, 1, 7, 0, 5), digits(300), digits(400), 1),
+    ]
+
+
+def test_why_chains_stop(spark, folder):
+    start = "D1(100,110) L2(90,150) L3(150,200)"
+    histories = {
+        "complete": start,
+        "gap": f"{start} L4(210,220) L5(220,230)",
+        "lineage_change": f"{start} L4(200,220,b=7)",
+        "no_full": "L1(0,10)",
+        "overlap": f"{start} L4(190,220)",
+        "unknown_end": "D1(100,null)",
+    }
+    reasons = audits.chain_stop_reasons(spark, folder(histories))
+    expected = zip(histories, histories, [0, 2, 1, None, 1, None])
+    assert rows_of(reasons, "db", "reason", "stranded_logs") == list(expected)
+
+
+def test_orphans_lost_stripes_and_missing_files(spark, tmp_path):
+    history = "D1(5,6,nul) I2(5,8,b=5) I3(7,9,b=7) I4(7,9,b=null) D5(100,110) L6(90,150,x2)"
+    rows = catalog_rows({"db": history})
+    del rows["backup_media"][-1]
+    scan = [{"file_path": "/BACKUPS/db/5_1.bak", "size_bytes": 0}]
+    data_dir = write_tables(tmp_path, **rows, storage_files=scan)
+    assert rows_of(audits.orphan_differentials(spark, data_dir)) == [
+        (2, "db", "base_unusable", 1, 1),
+        (3, "db", "base_missing", None, 1),
+        (4, "db", "no_pointer", None, 1),
+    ]
+    assert rows_of(audits.incomplete_backups(spark, data_dir)) == [(6, "db", 2, 1, 2, True)]
+    missing = audits.plan_missing_files(spark, data_dir)
+    assert rows_of(missing, "backup_set_id", "problem") == [(5, "empty"), (6, "missing")]
