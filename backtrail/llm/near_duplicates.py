@@ -2,7 +2,7 @@
 
 1. Documents with equal shingle sets are reduced to one representative.
 2. Each is posted under every (coordinate, value) of its signature. One that shares too few of them
-   with anybody is done; the others keep only their prefix, the entries with the shortest lists.
+   with anybody is done. The prefix of the others is their entries with the shortest lists.
 3. Every list has a leader, and a document follows the leader that it meets most often. The
    followers of one leader are dealt onto shelves of bounded size, and each shelf is searched
    together with its leader. That connects a group of near copies, however large, in linear time.
@@ -116,7 +116,7 @@ def _representative_sketches(sketches: DataFrame, members: DataFrame) -> DataFra
 
 
 def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """The documents that can have a link, with the shared entries of their `prefix`.
+    """The documents that can have a link, with their `shared` entries and those of their `prefix`.
 
     Entries that nobody shares are the rarest, so they use up the start of a prefix. `centrality`
     is high for the document from which the others of its group differ least.
@@ -135,6 +135,7 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
         .select(
             "doc_id",
             "centrality",
+            F.col("shared.entry").alias("shared"),
             F.slice("shared.entry", 1, F.size("shared") - beyond_prefix).alias("prefix"),
         )
     )
@@ -158,7 +159,7 @@ def _full_sets(
 
 def _shelve(prefixes: DataFrame, sets: DataFrame, shelf_shingles: int) -> DataFrame:
     """The `leader` of each document, and the number of its `shelf` among that leader's."""
-    postings = prefixes.select("doc_id", "centrality", F.explode("prefix").alias("entry"))
+    postings = prefixes.select("doc_id", "centrality", F.explode("shared").alias("entry"))
     leaders = postings.groupBy("entry").agg(F.max(F.struct("centrality", "doc_id")).alias("leader"))
     followers = stage(
         lookup(postings, leaders, ["entry"])
