@@ -121,11 +121,24 @@ def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     Entries that nobody shares are the rarest, so they use up the start of a prefix. `centrality`
     is high for the document from which the others of its group differ least.
     """
-    postings = sketches.select("doc_id", F.explode("signature").alias("entry"))
-    lengths = postings.groupBy("entry").agg(F.count("*").alias("length")).where("length > 1")
+    posted = ["doc_id", F.explode("signature").alias("entry")]
+    is_private = F.col("length") == 1
+    # One pass gives the length of each shared list, and the number of each document's own lists.
+    counts = stage(
+        sketches.select(*posted)
+        .groupBy("entry")
+        .agg(F.count("*").alias("length"), F.min("doc_id").alias("doc_id"))
+        .groupBy(is_private.alias("is_private"), F.expr("if(length = 1, doc_id, entry) AS key"))
+        .agg(F.sum("length").alias("length"))
+    )
+    lengths = counts.where(~F.col("is_private")).select(F.col("key").alias("entry"), "length")
+    too_many = F.col("is_private") & (F.col("length") > minhash.coordinates - minhash.matches)
+    hopeless = counts.where(too_many).select(F.col("key").alias("doc_id"))
+    hopeful = sketches.select("doc_id").join(hopeless, "doc_id", "left_anti")
+    postings = lookup(sketches, hopeful, ["doc_id"], "left_semi").select(*posted)
     beyond_prefix = minhash.coordinates - minhash.prefix_length
     return (
-        lookup(postings, lengths, ["entry"])
+        fetch(postings, lengths, ["entry"])
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set(F.struct("length", "entry"))).alias("shared"),
@@ -245,9 +258,10 @@ def _search(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
         return pa.table({**seated, "root": roots, "is_led": np.isin(roots, roots[is_leader])})
 
     seats, _ = measure(seats)
+    needed = lookup(sets.select("doc_id", "shingles"), seats, ["doc_id"], "left_semi")
     schema = "group array<long>, doc_id long, is_guest boolean, root long, is_led boolean"
     return (
-        fetch(seats, sets.select("doc_id", "shingles"), ["doc_id"])
+        fetch(seats, needed, ["doc_id"])
         .repartition(parallelism(seats.sparkSession), "group")
         .groupBy("group")
         .applyInArrow(search, schema)
