@@ -19,7 +19,7 @@ from backtrail.scaling.running import (
     running_in_blocks,
     running_in_windows,
 )
-from backtrail.sources.scratch import stage, view_of
+from backtrail.sources.scratch import no_larger_than, stage
 
 PATH = "_path"
 
@@ -43,14 +43,15 @@ def split_paths(
     marked = marked.withColumn("_knotted", F.max(is_knot).over(whole_graph))
     paths = running_in_windows(marked.where(~F.col("_knotted")), by, order, **totals)
     knotted = marked.where("_knotted").select(*links.columns)
+    paths = paths.select(*links.columns, *totals)
     if oversized is None:
-        return view_of(ordinary, paths.select(*links.columns, *totals)), view_of(ordinary, knotted)
+        return no_larger_than(ordinary, paths), no_larger_than(ordinary, knotted)
 
     blocks = ordered_blocks(oversized, [*by, *order])
     scanned = running_in_blocks(blocks, by, [POSITION], **reached).drop(POSITION)
     knots = stage(scanned.where(is_knot).select(*by).distinct())
     long_paths = running(lookup(scanned, knots, by, "left_anti"), by, order, **totals)
     return (
-        paths.drop("_knotted").unionByName(long_paths).drop("_reach"),
+        paths.unionByName(long_paths.drop("_reach")),
         knotted.unionByName(lookup(oversized, knots, by, "left_semi")),
     )
