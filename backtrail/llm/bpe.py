@@ -52,9 +52,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 400_000)
     )
     frequent = stage(_frequent_words(split, tokenizer, frequent_words))
     numbers = frequent.select("word", "number")
-    skeletons = join_by_position(
-        split, F.col("words"), numbers, _pack, "skeleton binary", without=("words",)
-    )
+    skeletons = join_by_position(split, "words", numbers, _pack, "skeleton binary")
     listed = frequent.select("number", "ids").toArrow().sort_by("number")["ids"].combine_chunks()
 
     def fill(rows: pa.StructArray) -> Results:
@@ -86,8 +84,8 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             return pc.binary_join(lists, pa.scalar(" ", found.type))
         return pa.array([decoder.decode(row.as_py()) for row in lists], found.type)
 
-    table = encoded.sparkSession.createDataFrame(pieces)
-    return join_by_position(encoded, F.col("ids"), table, glue, "decoded string", without=("ids",))
+    table = stage(encoded.sparkSession.createDataFrame(pieces))
+    return join_by_position(encoded, "ids", table, glue, "decoded string")
 
 
 def _frequent_words(split: DataFrame, tokenizer: Tokenizer, limit: int) -> DataFrame:

@@ -4,71 +4,73 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backtrail.llm.batches import as_lists
+from backtrail.llm.batches import as_lists, bounds_of
 
-_ROWS_PER_STEP = 200_000
+# Handing a row to Python costs far more than a join, so a row holds this many elements.
+_LANES = 12
+_ROWS_PER_STEP = 20_000
 
 
 def join_by_position(
     rows: DataFrame,
-    keys: Column,
+    keys: str,
     table: DataFrame,
     finish: Callable[[pa.ListArray], pa.Array],
     result: str,
-    without: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Look up an array of `keys` in a `table` of unique keys and their values, in that order.
+    """Look up the elements of the array column `keys` in a `table` of unique keys and values.
 
     `finish` turns each row's list of values, with null for a missing key, into the column that
-    `result` declares. The columns named in `without` are dropped. The table is broadcast, so its
-    size must be bounded. The elements of a row thus stay together and in order, and only the first
-    has to carry the row's other columns.
+    `result` declares, which takes the place of `keys`. The table is broadcast, so its size must be
+    bounded. The elements of a row thus stay together and in order, and only the first of them has
+    to carry the row's other columns.
     """
     [field] = StructType.fromDDL(result)
-    others = rows.drop(field.name, *without)
-    carried = [rows[f"`{name.replace('`', '``')}`"] for name in others.columns]
-    # A struct needs a field, and the count also proves that no element went astray.
-    count = F.greatest(F.size("keys"), F.lit(0)).alias("count")
+    others, at, lanes = rows.drop(field.name, keys).schema, F.col("at"), range(_LANES)
+    carried = [f"column_{number}" for number in range(len(others))]
+    count = F.greatest(F.size("keys"), F.lit(0))
     elements = (
-        rows.select(F.struct(F.lit(0).alias("_"), *carried).alias("row"), keys.alias("keys"))
-        .select(F.struct("row", count).alias("head"), F.posexplode_outer("keys").alias("at", "key"))
-        .join(F.broadcast(table.toDF("key", "value")), "key", "left")
-        .select(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("head")).alias("head"), "value")
+        rows.select(*(f"`{name.replace('`', '``')}`" for name in others.names), keys)
+        .toDF(*carried, "keys")
+        .withColumn("at", F.explode(F.sequence(F.lit(0), count, F.lit(_LANES))))
+        .select(
+            *(F.when(at == 0, F.col(name)).alias(name) for name in carried),
+            (count - at).alias("left"),
+            *(F.get("keys", at + lane).alias(f"key_{lane}") for lane in lanes),
+        )
     )
-    names = [*others.columns, field.name]
+    for lane in lanes:
+        copy = F.broadcast(table.toDF(f"key_{lane}", f"value_{lane}"))
+        elements = elements.join(copy, f"key_{lane}", "left")
+    values = F.array(*(f"value_{lane}" for lane in lanes)).alias("values")
+    schema = StructType([*others, field]).toNullable()
 
     def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for heads, values, firsts in _whole_rows(batches):
-            counts = heads.field("count").to_numpy()
-            if not np.array_equal(np.diff(firsts, append=len(values)), counts.clip(1)):
+        for batch in _whole_rows(batches):
+            left = batch["left"].to_numpy()
+            if np.any((left[:-1] >= _LANES) & (np.diff(left) != -_LANES)):
                 raise RuntimeError("the elements of a row did not arrive together")
-            if not counts.all():
-                values = values.filter(np.repeat(counts > 0, counts.clip(1)))
-            finished = finish(as_lists(values, np.append(0, counts.cumsum())))
-            yield pa.record_batch([*heads.field("row").flatten()[1:], finished], names)
+            firsts = np.flatnonzero(np.append(True, left[:-1] < _LANES))
+            found = batch["values"].flatten().filter((np.arange(_LANES) < left[:, None]).ravel())
+            finished = finish(as_lists(found, bounds_of(left[firsts])))
+            yield pa.record_batch([*(batch[n].take(firsts) for n in carried), finished], schema.names)
 
-    return elements.mapInArrow(regroup, StructType([*others.schema, field]).toNullable())
+    return elements.select(*carried, "left", values).mapInArrow(regroup, schema)
 
 
-def _whole_rows(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.StructArray, pa.Array, np.ndarray]]:
-    """Runs of complete rows: their heads, their values, and where each row's values begin."""
-    heads, values, firsts, held = [], [], [], 0
+def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut anew, so that each ends with the last elements of an array."""
+    held, size = [], 0
     for batch in batches:
-        starts = np.flatnonzero(batch["head"].is_valid())
-        if held >= _ROWS_PER_STEP and len(starts):
-            values.append(batch["value"][: starts[0]])
-            yield pa.concat_arrays(heads), pa.concat_arrays(values), np.concatenate(firsts)
-            heads, values, firsts, held = [], [], [], 0
-            batch, starts = batch.slice(starts[0]), starts - starts[0]
-        heads.append(batch["head"].take(starts))
-        values.append(batch["value"])
-        firsts.append(held + starts)
-        held += batch.num_rows
-    if held:
-        yield pa.concat_arrays(heads), pa.concat_arrays(values), np.concatenate(firsts)
+        lasts = np.flatnonzero(batch["left"].to_numpy() < _LANES)
+        if len(lasts) and size + batch.num_rows >= _ROWS_PER_STEP:
+            yield pa.concat_batches([*held, batch.slice(0, lasts[-1] + 1)])
+            held, size, batch = [], 0, batch.slice(lasts[-1] + 1)
+        held.append(batch)
+        size += batch.num_rows
+    if size:
+        yield pa.concat_batches(held)
