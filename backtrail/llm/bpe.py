@@ -21,6 +21,7 @@ from backtrail.llm.batches import (
     as_lists,
     bounds_of,
     list_bounds,
+    raw_bytes,
     text_or_empty,
     with_results,
 )
@@ -54,14 +55,16 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 400_000)
     numbers = frequent.select("word", "number")
     skeletons = join_by_position(split, "words", numbers, _pack, "skeleton binary")
     listed = frequent.select("number", "ids").toArrow().sort_by("number")["ids"].combine_chunks()
+    id_type = _id_type(tokenizer)
 
     def fill(rows: pa.StructArray) -> Results:
         unpacked = [_unpack(skeleton) for skeleton in rows.field("skeleton").to_pylist()]
         numbers, rare = np.concatenate(unpacked), rows.field("rare").flatten()
         places = numbers.astype(np.int64) - 1
         places[numbers == _GAP] = len(listed) + np.arange(len(rare))
-        ids = pa.concat_arrays([listed, rare.cast(listed.type)]).take(places)
-        return {"ids": as_lists(ids.flatten(), list_bounds(ids)[bounds_of([*map(len, unpacked)])])}
+        data, word_bounds = raw_bytes(pa.concat_arrays([listed, rare.cast(listed.type)]).take(places))
+        bounds = word_bounds[bounds_of([*map(len, unpacked)])] // id_type.itemsize
+        return {"ids": as_lists(data.view(id_type).astype(np.int32), bounds)}
 
     joined = skeletons.join(_rare_ids(split, numbers, tokenizer).hint("merge"), _KEY, "left")
     filled = with_results(joined, fill, "ids array<int>", of=F.struct("skeleton", "rare"))
@@ -105,28 +108,42 @@ def _frequent_words(split: DataFrame, tokenizer: Tokenizer, limit: int) -> DataF
 
 def _rare_ids(split: DataFrame, numbers: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """For each text with words of the long tail, their ids in order of position, as `rare`."""
+    # The text's key and the word's position travel as one number.
+    place = F.shiftleft(F.col("text_key").cast("long"), 32) + F.col("position")
+    key = [F.col("id_key"), F.shiftright("place", 32).cast("int")]
     places = (
         split.select(*_KEY, F.posexplode_outer("words").alias("position", "word"))
         .where(F.isnotnull("word"))
         .join(F.broadcast(numbers), "word", "left_anti")
+        .select("id_key", place.alias("place"), "word")
     )
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))
     return (
         _with_ids(places, tokenizer)
-        .repartition(parallelism(split.sparkSession), *_KEY)
-        .groupBy(*_KEY)
-        .agg(in_order["ids"].alias("rare"))
+        .repartition(parallelism(split.sparkSession), *key)
+        .groupBy(*key)
+        .agg(in_order["ids"])
+        .toDF(*_KEY, "rare")
     )
 
 
 def _with_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the `ids` of each row's `word`. Equal words are brought together and encoded once."""
-    encoder = WordEncoder(tokenizer)
-    tasks = parallelism(rows.sparkSession)
-    together = rows.repartition(tasks, "word").sortWithinPartitions("word")
-    return with_results(
-        together, lambda words: {"ids": encoder.encode_words(words)}, "ids array<int>", F.col("word")
-    )
+    """Add the `ids` of each `word`, as bytes. Equal words are brought together and encoded once."""
+    encoder, id_type = WordEncoder(tokenizer), _id_type(tokenizer)
+
+    def encode_words(words: pa.Array) -> Results:
+        ids = encoder.encode_words(words)
+        parts = list_bounds(ids) * id_type.itemsize, ids.flatten().to_numpy().astype(id_type)
+        buffers = [None, *map(pa.py_buffer, parts)]
+        return {"ids": pa.Array.from_buffers(pa.large_binary(), len(ids), buffers)}
+
+    word, tasks = F.col("word"), parallelism(rows.sparkSession)
+    together = rows.repartition(tasks, word).sortWithinPartitions(word)
+    return with_results(together, encode_words, "ids binary", of=word)
+
+
+def _id_type(tokenizer: Tokenizer) -> np.dtype:
+    return np.min_scalar_type(max(tokenizer.get_vocab().values()))
 
 
 def _pack(numbers: pa.ListArray) -> pa.Array:
