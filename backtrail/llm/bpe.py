@@ -32,7 +32,7 @@ from backtrail.sources.scratch import stage
 
 # Frequent words are picked in every so many texts. That only decides which way a word takes.
 _TEXTS_PER_SAMPLED = 8
-_LONGEST_FREQUENT_WORD = 32
+_LONGEST_FREQUENT_WORD = 48
 # The number that stands in a skeleton for a word of the long tail.
 _GAP = 0
 _KEY = ["id_key", "text_key"]
@@ -62,7 +62,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 400_000)
         numbers, rare = np.concatenate(unpacked), rows.field("rare").flatten()
         places = numbers.astype(np.int64) - 1
         places[numbers == _GAP] = len(listed) + np.arange(len(rare))
-        data, word_bounds = raw_bytes(pa.concat_arrays([listed, rare.cast(listed.type)]).take(places))
+        words = pa.concat_arrays([listed, rare.cast(listed.type)])
+        data, word_bounds = raw_bytes(words.take(places))
         bounds = word_bounds[bounds_of([*map(len, unpacked)])] // id_type.itemsize
         return {"ids": as_lists(data.view(id_type).astype(np.int32), bounds)}
 
@@ -93,15 +94,16 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def _frequent_words(split: DataFrame, tokenizer: Tokenizer, limit: int) -> DataFrame:
     """The commonest words with their `ids`, and a `number` from 1 that is low for the commonest."""
-    sampled = split.where(F.pmod("text_key", F.lit(_TEXTS_PER_SAMPLED)) == 0)
+    sampled = split.where(F.pmod(F.xxhash64(*_KEY), F.lit(_TEXTS_PER_SAMPLED)) == 0)
+    order = [F.desc("count"), "word"]
     commonest = (
         sampled.select(F.explode_outer("words").alias("word"))
         .where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
         .groupBy("word")
         .count()
-        .orderBy(F.desc("count"), "word")
+        .orderBy(*order)
         .limit(limit)
-        .select("word", F.row_number().over(Window.orderBy(F.desc("count"), "word")).alias("number"))
+        .select("word", F.row_number().over(Window.orderBy(*order)).alias("number"))
     )
     return _with_ids(commonest, tokenizer)
 
@@ -138,7 +140,9 @@ def _with_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return {"ids": pa.Array.from_buffers(pa.large_binary(), len(ids), buffers)}
 
     word, tasks = F.col("word"), parallelism(rows.sparkSession)
-    together = rows.repartition(tasks, word).sortWithinPartitions(word)
+    # A word too long to be broadcast can still be a hot key, so each task encodes it for itself.
+    salt = F.when(F.octet_length(word) > _LONGEST_FREQUENT_WORD, F.hash(*rows.columns))
+    together = rows.repartition(tasks, word, salt).sortWithinPartitions(word)
     return with_results(together, encode_words, "ids binary", of=word)
 
 

@@ -57,7 +57,8 @@ def join_by_position(
             firsts = np.flatnonzero(np.append(True, left[:-1] < _LANES))
             found = batch["values"].flatten().filter((np.arange(_LANES) < left[:, None]).ravel())
             finished = finish(as_lists(found, bounds_of(left[firsts])))
-            yield pa.record_batch([*(batch[n].take(firsts) for n in carried), finished], schema.names)
+            columns = batch.select(carried).take(firsts).columns
+            yield pa.record_batch([*columns, finished], schema.names)
 
     return elements.select(*carried, "left", values).mapInArrow(regroup, schema)
 
