@@ -8,6 +8,7 @@ compressed numbers of its frequent words, which is a third of the size of its te
 """
 
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 400_000)
     )
     frequent = stage(_frequent_words(split, tokenizer, frequent_words))
     numbers = frequent.select("word", "number")
-    skeletons = join_by_position(split, "words", numbers, _pack, "skeleton binary")
+    skeletons = join_by_position(split, "words", numbers, F.array, _pack, "skeleton binary")
     listed = frequent.select("number", "ids").toArrow().sort_by("number")["ids"].combine_chunks()
     id_type = _id_type(tokenizer)
 
@@ -78,18 +79,21 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Null ids and ids outside the vocabulary are skipped; a null or empty array gives "".
     """
     vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-
-    def glue(lists: pa.ListArray) -> pa.Array:
-        found = lists.flatten()
-        if found.null_count:
-            lists = as_lists(found.drop_null(), bounds_of(found.is_valid())[list_bounds(lists)])
+    separator = " " if decoder is None else "\0"
+    pieces = {
+        "id": pa.array(vocabulary.values(), pa.int32()),
+        "piece": [separator + piece for piece in vocabulary],
+    }
+
+    def glue(chunks: pa.ListArray, _: np.ndarray) -> pa.Array:
+        texts = pc.binary_join(chunks, pa.scalar("", chunks.type.value_type))
         if decoder is None:
-            return pc.binary_join(lists, pa.scalar(" ", found.type))
-        return pa.array([decoder.decode(row.as_py()) for row in lists], found.type)
+            return pc.binary_replace_slice(texts, 0, 1, "")
+        lists = (text.split(separator)[1:] for text in texts.to_pylist())
+        return pa.array(map(decoder.decode, lists), texts.type)
 
-    table = stage(encoded.sparkSession.createDataFrame(pieces))
-    return join_by_position(encoded, "ids", table, glue, "decoded string")
+    table = stage(encoded.sparkSession.createDataFrame(pa.table(pieces).sort_by("id")))
+    return join_by_position(encoded, "ids", table, partial(F.concat_ws, ""), glue, "decoded string")
 
 
 def _frequent_words(split: DataFrame, tokenizer: Tokenizer, limit: int) -> DataFrame:
@@ -105,7 +109,7 @@ def _frequent_words(split: DataFrame, tokenizer: Tokenizer, limit: int) -> DataF
         .limit(limit)
         .select("word", F.row_number().over(Window.orderBy(*order)).alias("number"))
     )
-    return _with_ids(commonest, tokenizer)
+    return _with_ids(commonest, tokenizer).sortWithinPartitions("number")
 
 
 def _rare_ids(split: DataFrame, numbers: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -150,11 +154,12 @@ def _id_type(tokenizer: Tokenizer) -> np.dtype:
     return np.min_scalar_type(max(tokenizer.get_vocab().values()))
 
 
-def _pack(numbers: pa.ListArray) -> pa.Array:
+def _pack(chunks: pa.ListArray, counts: np.ndarray) -> pa.Array:
     """Byte by byte, the high bytes of the numbers are mostly zero and compress to nothing."""
-    flat, bounds = numbers.flatten().fill_null(_GAP).to_numpy().astype("<u4"), list_bounds(numbers)
-    planes = flat.view(np.uint8).reshape(-1, 4).T
-    rows = (planes[:, first:beyond].tobytes() for first, beyond in zip(bounds, bounds[1:]))
+    numbers = chunks.flatten().flatten().fill_null(_GAP).to_numpy().astype("<u4")
+    planes = numbers.view(np.uint8).reshape(-1, 4).T
+    firsts = list_bounds(chunks.flatten())[list_bounds(chunks)]
+    rows = (planes[:, first : first + count].tobytes() for first, count in zip(firsts, counts))
     return pa.array(map(_compress, rows), pa.binary())
 
 

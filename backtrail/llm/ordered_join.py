@@ -4,11 +4,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backtrail.llm.batches import as_lists, bounds_of
+from backtrail.llm.batches import as_lists
 
 # Handing a row to Python costs far more than a join, so a row holds this many elements.
 _LANES = 12
@@ -19,15 +19,18 @@ def join_by_position(
     rows: DataFrame,
     keys: str,
     table: DataFrame,
-    finish: Callable[[pa.ListArray], pa.Array],
+    merge: Callable[..., Column],
+    finish: Callable[[pa.ListArray, np.ndarray], pa.Array],
     result: str,
 ) -> DataFrame:
     """Look up the elements of the array column `keys` in a `table` of unique keys and values.
 
-    `finish` turns each row's list of values, with null for a missing key, into the column that
-    `result` declares, which takes the place of `keys`. The table is broadcast, so its size must be
-    bounded. The elements of a row thus stay together and in order, and only the first of them has
-    to carry the row's other columns.
+    `merge` makes one chunk of a few consecutive values, which are null for a missing key and beyond
+    the array's end. From each row's list of chunks and its number of elements, `finish` makes the
+    column that `result` declares, which takes the place of `keys`.
+
+    The table is broadcast, so its size must be bounded. The chunks of a row thus stay together and
+    in order, and only the first of them has to carry the row's other columns.
     """
     [field] = StructType.fromDDL(result)
     others, at, lanes = rows.drop(field.name, keys).schema, F.col("at"), range(_LANES)
@@ -46,7 +49,7 @@ def join_by_position(
     for lane in lanes:
         copy = F.broadcast(table.toDF(f"key_{lane}", f"value_{lane}"))
         elements = elements.join(copy, f"key_{lane}", "left")
-    values = F.array(*(f"value_{lane}" for lane in lanes)).alias("values")
+    chunk = merge(*(f"value_{lane}" for lane in lanes)).alias("chunk")
     schema = StructType([*others, field]).toNullable()
 
     def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,12 +58,11 @@ def join_by_position(
             if np.any((left[:-1] >= _LANES) & (np.diff(left) != -_LANES)):
                 raise RuntimeError("the elements of a row did not arrive together")
             firsts = np.flatnonzero(np.append(True, left[:-1] < _LANES))
-            found = batch["values"].flatten().filter((np.arange(_LANES) < left[:, None]).ravel())
-            finished = finish(as_lists(found, bounds_of(left[firsts])))
+            finished = finish(as_lists(batch["chunk"], np.append(firsts, len(left))), left[firsts])
             columns = batch.select(carried).take(firsts).columns
             yield pa.record_batch([*columns, finished], schema.names)
 
-    return elements.select(*carried, "left", values).mapInArrow(regroup, schema)
+    return elements.select(*carried, "left", chunk).mapInArrow(regroup, schema)
 
 
 def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

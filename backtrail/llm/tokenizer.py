@@ -20,7 +20,11 @@ from backtrail.llm.batches import as_lists, list_bounds, raw_bytes
 
 _PUNCTUATION = '.,;:!?")#$%&*'
 _LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
-_WORD = rf"(?U)\s*+(?:[{_LATIN}]++(?:(?=[{_PUNCTUATION}])|\S*+)|\S++)|\s++"
+# The first two alternatives are the usual cases of the third, and much faster.
+_WORD = (
+    rf" [{_LATIN}]++(?=[ \n{_PUNCTUATION}])|[.,](?=[ \n])"
+    rf"|(?U)\s*+(?:[{_LATIN}]++(?:(?=[{_PUNCTUATION}])|\S*+)|\S++)|\s++"
+)
 _MAY_BE_CUT = re.compile(rf"\S\s|[{_LATIN}][{_PUNCTUATION}]")
 
 # There is a cut between two bytes if the first ends, and the second begins, the same kind of word.
