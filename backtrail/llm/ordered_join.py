@@ -14,6 +14,10 @@ from backtrail.llm.batches import as_lists
 _LANES = 12
 _ROWS_PER_STEP = 20_000
 
+# The JVM is the slower side here, and it reads results only once it can send no more. Results are
+# held back up to this size, so that the connection is seldom full in both directions at once.
+_HELD_RESULT_BYTES = 64 << 20
+
 
 def join_by_position(
     rows: DataFrame,
@@ -53,6 +57,7 @@ def join_by_position(
     schema = StructType([*others, field]).toNullable()
 
     def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = []
         for batch in _whole_rows(batches):
             left = batch["left"].to_numpy()
             if np.any((left[:-1] >= _LANES) & (np.diff(left) != -_LANES)):
@@ -60,7 +65,11 @@ def join_by_position(
             firsts = np.flatnonzero(np.append(True, left[:-1] < _LANES))
             finished = finish(as_lists(batch["chunk"], np.append(firsts, len(left))), left[firsts])
             columns = batch.select(carried).take(firsts).columns
-            yield pa.record_batch([*columns, finished], schema.names)
+            results.append(pa.record_batch([*columns, finished], schema.names))
+            if sum(held.nbytes for held in results) >= _HELD_RESULT_BYTES:
+                yield from results
+                results = []
+        yield from results
 
     return elements.select(*carried, "left", chunk).mapInArrow(regroup, schema)
 
