@@ -23,7 +23,7 @@ from backtrail.llm.batches import Results, text_or_empty, with_results
 from backtrail.llm.components import lowest_reachable
 from backtrail.llm.minhash import MinHash, merge_similar
 from backtrail.scaling.joins import fetch, join_many, lookup
-from backtrail.settings import parallelism
+from backtrail.settings import parallelism, task_rows
 from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 # A document takes at least this much of a shelf, so that a shelf is bounded in rows too.
@@ -257,12 +257,9 @@ def _search(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
         seated = {name: rows[name] for name in ("group", "doc_id", "is_guest")}
         return pa.table({**seated, "root": roots, "is_led": np.isin(roots, roots[is_leader])})
 
-    seats, _ = measure(seats)
-    needed = lookup(sets.select("doc_id", "shingles"), seats, ["doc_id"], "left_semi")
+    spark, sets, (seats, count) = sets.sparkSession, sets.drop("n_shingles"), measure(seats)
+    are_few = count <= task_rows(spark)
+    seated = lookup(sets, seats, ["doc_id"]) if are_few else fetch(seats, sets, ["doc_id"])
     schema = "group array<long>, doc_id long, is_guest boolean, root long, is_led boolean"
-    return (
-        fetch(seats, needed, ["doc_id"])
-        .repartition(parallelism(seats.sparkSession), "group")
-        .groupBy("group")
-        .applyInArrow(search, schema)
-    )
+    groups = seated.repartition(parallelism(spark), "group").groupBy("group")
+    return groups.applyInArrow(search, schema)

@@ -34,9 +34,9 @@ def tangled_texts():
     return dict(zip(chance.sample(range(-(10**12), 10**12), len(texts)), texts))
 
 
-def test_groups_equal_those_of_all_pairs_when_shelves_are_tiny(corpus):
+def test_groups_equal_those_of_all_pairs_when_shelves_and_tasks_are_tiny(corpus, cramped):
     texts = tangled_texts()
-    docs = corpus(list(texts.values()), list(texts), kept="clashes", digest=1)
+    docs = corpus(list(texts.values()), list(texts), cramped, kept="clashes", digest=1)
     groups = near_duplicate_groups(docs, shingle_words=4, shelf_shingles=12_000)
     assert rows_of(groups) == plain.near_duplicate_groups(texts, 4)
 
