@@ -3,17 +3,20 @@
 A notice is a small part of a document, so every line, every paragraph and the whole text are each
 compared with the templates. Dice is 2 |P and T| / (|P| + |T|), so a template can only reach the
 threshold if its size is close to the passage's, and all others are skipped by their sizes alone.
+A licence can also start and end in mid-line, so each template is compared with overlapping windows
+of about its length as well, wherever its bigrams occur.
 The templates are a constant of the plan; nothing is shuffled.
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrail.llm.batches import text_or_empty
-from backtrail.llm.expressions import let, with_fields
+from backtrail.llm.expressions import let, so_far, with_fields
 from backtrail.llm.license_templates import Template, standard_templates
 
 # A line that names years and holders. They differ in every copy; a reservation after them stays.
@@ -22,7 +25,10 @@ _HOLDERS = (
     r".*?(?=all rights|licensed under|released under|$)"
 )
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
-_TEMPLATES = "array<struct<license string, size int, bigrams array<long>>>"
+_TEMPLATES = (
+    "array<struct<license string, length int, size int,"
+    " bigrams array<long>, ends array<long>, telling array<long>>>"
+)
 
 
 def scan_licenses(
@@ -30,8 +36,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the best `license` with its `dice`, and the sorted list of all `licenses` found.
 
-    Each passage counts for its closest template, if that reaches the threshold. Ties go to the
-    licence that sorts first. Without a match, `license` is null, `dice` 0 and the list empty.
+    Each passage counts for its closest template, if that reaches the threshold, and so does the
+    strongest of windows that overlap. Ties go to the licence that sorts first. Without a match,
+    `license` is null, `dice` 0 and the list empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -72,15 +79,145 @@ def scan_licenses(
             F.sort_array(F.array_distinct(matches["license"])).alias("licenses"),
         )
 
-    passages = let(_normalise(text_or_empty()), _passages)
+    text = _normalise(text_or_empty())
+    passages = let(_without_holders(text), _passages)
     nearest = F.transform(passages, lambda passage: let(_bigrams(passage), measure))
     matches = F.filter(nearest, lambda match: -match["rank"] >= threshold)
-    return with_fields(docs, let(matches, summary))
+    # Windows read the holders' lines too, as a licence may follow on the same line.
+    windows = let(_bigrams(text), lambda bigrams: _windows(bigrams, table, vocabulary, threshold))
+    return with_fields(docs, let(F.concat(matches, let(windows, _strongest)), summary))
+
+
+def _windows(bigrams: Column, table: Column, vocabulary: list[int], threshold: float) -> Column:
+    """The matching windows of all templates of which the text has enough bigrams, in text order."""
+
+    def search(places: Column, known: Column) -> Column:
+        def may_reach(template: Column) -> Column:
+            def enough(shared: Column) -> Column:
+                return 2 * shared / (shared + template["size"]) >= threshold
+
+            return (
+                enough(F.size(known))
+                & F.arrays_overlap(known, template["telling"])
+                & let(F.size(F.array_intersect(known, template["bigrams"])), enough)
+            )
+
+        def matches(template: Column) -> Column:
+            own = F.filter(places, lambda at: F.array_contains(template["bigrams"], bigrams[at]))
+            return let(let(own, _runs), lambda runs: _matching(bigrams, runs, template, threshold))
+
+        return F.sort_array(F.flatten(F.transform(F.filter(table, may_reach), matches)))
+
+    def search_at(places: Column) -> Column:
+        known = F.array_distinct(F.transform(places, lambda at: bigrams[at]))
+        return let(known, lambda known: search(places, known))
+
+    marked = F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(vocabulary), at))
+    return let(F.filter(marked, lambda at: at.isNotNull()), search_at)
+
+
+def _runs(places: Column) -> Column:
+    """The `first` and `last` of each run of consecutive numbers."""
+    firsts = F.filter(places, lambda at, n: ~F.get(places, n - 1).eqNullSafe(at - 1))
+    lasts = F.filter(places, lambda at, n: ~F.get(places, n + 1).eqNullSafe(at + 1))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+
+def _matching(bigrams: Column, runs: Column, template: Column, threshold: float) -> Column:
+    """The windows that match a template, given the runs of its bigrams in the text.
+
+    A window spans whole runs, as neither cutting a run nor adding other words can raise Dice. One
+    that lacks an end of the template counts as at least the template's size, or it would gain by
+    stopping just before a word that differs. It also needs a `telling` bigram, one that at most
+    half of the licences use: "distributed under the terms of the" names none.
+    """
+    longest = F.ceil(template["length"] * (2 - threshold) / threshold)
+
+    def adds(run: Column, first: Column, last: Column) -> Column:
+        own, rest = _part(bigrams, run["first"], run["last"]), _part(bigrams, first, last)
+        return F.size(F.array_except(own, rest)) > 0
+
+    def score(start: Column, end: Column) -> Column:
+        first, last = start["first"], end["last"]
+        # An outer run that only repeats bigrams would chain neighbouring notices together.
+        tight = (first == end["first"]) | (
+            adds(start, start["last"] + 1, last) & adds(end, first, end["first"] - 1)
+        )
+
+        def judge(window: Column) -> Column:
+            shared = F.size(F.array_intersect(window, template["bigrams"]))
+            whole = F.forall(template["ends"], lambda end: F.array_contains(window, end))
+            size = F.greatest(F.size(window), F.when(~whole, template["size"]))
+            rank = -2 * shared / (size + template["size"])
+            found = F.struct(rank.alias("rank"), template["license"].alias("license"))
+            fields = {"first": first, "last": last, "shared": shared, "match": found}
+            return F.when(
+                (-rank >= threshold) & F.arrays_overlap(window, template["telling"]) & tight,
+                F.struct(*(value.alias(name) for name, value in fields.items())),
+            )
+
+        length = last - first + 1
+        return F.when(
+            2 * length / (length + template["size"]) >= threshold,
+            let(F.array_distinct(_part(bigrams, first, last)), judge),
+        )
+
+    def starting_with(run: Column, n: Column) -> Column:
+        ahead = _part(runs, n, F.least(n + longest, F.size(runs) - 1).cast("int"))
+        near = F.filter(ahead, lambda end: end["first"] < run["first"] + longest)
+        scored = F.transform(near, lambda end: score(run, end))
+        return F.filter(scored, lambda window: window.isNotNull())
+
+    return F.flatten(F.transform(runs, starting_with))
+
+
+def _strongest(windows: Column) -> Column:
+    """The matches left when windows are taken strongest first, each unless it overlaps one taken.
+
+    Strength is Dice times the shared bigrams, so an edited licence beats a shorter one that it
+    quotes exactly. The windows come in text order, and each cluster of them is settled by itself.
+    """
+
+    def ranked(window: Column) -> Column:
+        order = (window["shared"] * window["match"]["rank"]).alias("order")
+        return F.struct(order, *(window[name].alias(name) for name in ("match", "first", "last")))
+
+    def take(taken: Column, window: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["first"] <= window["last"]) & (window["first"] <= other["last"])
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(window)))
+
+    def settle(first: Column, following: Column) -> Column:
+        cluster = F.sort_array(F.transform(_part(windows, first, following - 1), ranked))
+        taken = let(cluster, lambda rivals: F.aggregate(rivals, F.slice(rivals, 1, 1), take))
+        return taken["match"]
+
+    def openers(reached: Column) -> Column:
+        marked = F.transform(windows, lambda window, n: F.when(window["first"] >= reached[n], n))
+        return F.filter(marked, lambda n: n.isNotNull())
+
+    def settle_all(firsts: Column) -> Column:
+        def following(n: Column) -> Column:
+            return F.coalesce(F.get(firsts, n + 1), F.size(windows))
+
+        return F.flatten(F.transform(firsts, lambda first, n: settle(first, following(n))))
+
+    ends = F.transform(windows, lambda window: window["last"] + 1)
+    return let(let(so_far(ends, lambda a, b: F.greatest(a, b)), openers), settle_all)
+
+
+def _part(items: Column, first: Column, last: Column) -> Column:
+    """The items from one index to another. `slice` would copy the whole array each time."""
+    return F.transform(F.sequence(first, last), lambda at: items[at])
 
 
 def _normalise(text: Column) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_replace(spelled, _HOLDERS, "")
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
+def _without_holders(text: Column) -> Column:
+    return F.regexp_replace(text, _HOLDERS, "")
 
 
 def _passages(text: Column) -> Column:
@@ -103,8 +240,19 @@ def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates as the very expressions that read the documents see them."""
     listed = json.dumps([{"license": name, "text": text} for name, text in templates])
     rows = F.inline(F.from_json(F.lit(listed), "array<struct<license string, text string>>"))
-    bigrams = F.array_distinct(_bigrams(_normalise(F.col("text"))))
+    bigrams = _bigrams(_without_holders(_normalise(F.col("text"))))
     measured = spark.range(1, numPartitions=1).select(rows).select("license", bigrams).collect()
+    uses = {(name, bigram) for name, found in measured for bigram in found}
+    users, half = Counter(bigram for _, bigram in uses), len({name for name, _ in uses}) / 2
     return [
-        {"license": name, "size": len(found), "bigrams": found} for name, found in measured if found
+        {
+            "license": name,
+            "length": len(found),
+            "size": len(set(found)),
+            "bigrams": sorted(set(found)),
+            "ends": [found[0], found[-1]],
+            "telling": [bigram for bigram in found if users[bigram] <= half] or found,
+        }
+        for name, found in measured
+        if found
     ]

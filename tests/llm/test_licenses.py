@@ -1,6 +1,7 @@
 """Licence scans, by example and against Dice computed for every template."""
 
 import random
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -34,6 +35,60 @@ def test_examples(corpus):
     assert all(row.dice >= 0.8 if row.licenses else row.dice == 0 for row in rows)
 
 
+def test_licences_are_found_in_mid_line_and_across_lines_of_long_prose(corpus):
+    spaced = TEXTS["BSD-3-Clause"].replace("\n2.", "\n\n2.").replace("\n3.", "\n\n3.")
+    # The holder is made up for the test.
+    inserts = {
+        **{text.strip(): [name] for name, text in TEXTS.items()},
+        spaced: ["BSD-3-Clause"],
+        "Released under the MIT License.\n": ["MIT"],
+        "This work is licensed under\nCC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        f"\nCopyright (c) 2020 A. Holder {' '.join(TEXTS['MIT'].split())}": ["MIT"],
+        "Licensed under the MIT License. Licensed under the Apache License, Version 2.0": [
+            "Apache-2.0",
+            "MIT",
+        ],
+        f"{TEXTS['GPL-2.0'].strip()} {TEXTS['GPL-3.0'].strip()}": ["GPL-2.0", "GPL-3.0"],
+        "Released under the ISC License. " * 5000: ["ISC"],
+        "the money was distributed under the terms of the will": [],
+        "This work is licensed under CC BY 3.0": [],
+    }
+    texts = [f"{prose(310, 3)} {insert} {prose(310, 4)}" for insert in inserts]
+    rows = scan_licenses(corpus(texts)).sort("doc_id").collect()
+    assert [row.licenses for row in rows] == list(inserts.values())
+    assert all(row.dice == 1 for row in rows if row.licenses)
+
+
+def test_an_edited_licence_in_prose_beats_the_shorter_one_that_it_quotes(corpus):
+    # The holders are made up for the test.
+    holders = ("name of Acme", f"name of {' '.join(words(30, 5))}")
+    edited = [TEXTS["BSD-3-Clause"].replace("name of the copyright holder", h) for h in holders]
+    texts = [f"{prose(1000, 3)} {text.strip()} {prose(1000, 4)}" for text in edited]
+    for row, text in zip(scan_licenses(corpus(texts)).sort("doc_id").collect(), edited):
+        assert row.licenses == ["BSD-3-Clause"]
+        assert row.dice == pytest.approx(plain.dice(text, TEXTS["BSD-3-Clause"]))
+
+
+def window_matches(text, templates, threshold):
+    """Negated Dice and licence of the windows that count, trying every start and every end."""
+    pairs, windows, taken = list(pairwise(text.split())), [], []
+    wordings = {t.license: list(pairwise(t.text.split())) for t in templates if " " in t.text}
+    for name, own in wordings.items():
+        telling = {p for p in own if 2 * sum(p in w for w in wordings.values()) <= len(wordings)}
+        for start, end in combinations(range(len(pairs) + 1), 2):
+            window = set(pairs[start:end])
+            if window & (telling or set(own)):
+                size = len(window) if {own[0], own[-1]} <= window else max(len(window), len(own))
+                shared = len(window & set(own))
+                dice = 2 * shared / (size + len(own))
+                if dice >= threshold and pairs[start] in own and pairs[end - 1] in own:
+                    windows.append((-shared * dice, -dice, name, start, end))
+    for _, rank, name, start, end in sorted(windows):
+        if all(end <= first or last <= start for first, last in taken):
+            taken.append((start, end))
+            yield rank, name
+
+
 def test_pruning_by_size_loses_no_match(corpus):
     chance, stock = random.Random(0), words(60, 0)
 
@@ -46,7 +101,8 @@ def test_pruning_by_size_loses_no_match(corpus):
     texts = [excerpt() for _ in range(300)]
     found = rows_of(scan_licenses(corpus(texts), templates, 0.6), "doc_id", "license", "dice")
     for (_, name, dice), text in zip(found, texts, strict=True):
-        rank, closest = min((-plain.dice(text, t.text), t.license) for t in templates)
+        whole = [(-plain.dice(text, t.text), t.license) for t in templates]
+        rank, closest = min([*whole, *window_matches(text, templates, 0.6)])
         assert (name, dice) == ((closest, pytest.approx(-rank)) if -rank >= 0.6 else (None, 0))
 
 
