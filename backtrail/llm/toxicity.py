@@ -3,9 +3,11 @@
 It is a logistic model over words and word beginnings. Training adds counterfactual logit pairing
 (Garg et al. 2019): the sentences of a labelled text that name a group are rewritten to name
 another, and any change in their score is penalised. Weights cannot be negative, and a long text
-scores as its worst passage, so harmless padding does not hide abuse.
+scores as its worst passage. Passages are short and overlap by half, so a burst of abuse lies whole
+in one of them, and no amount of harmless padding thins it beyond the length of a passage.
 """
 
+import math
 import re
 import zlib
 from collections.abc import Iterable, Sequence
@@ -36,7 +38,7 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "autistic", "elderly", "young"),
 )
 
-PASSAGE_WORDS = 1000
+PASSAGE_WORDS = 150
 
 _BEGINNINGS = (3, 4, 5, 6, 7)
 _BY_PLACE_IN_WORD = odd_numbers(64, seed=6)
@@ -85,7 +87,8 @@ def fit_toxicity(
             return {"variants": [list(map(finder.entries, texts)) for texts in variants]}
 
         entries = "struct<passage array<int>, feature array<int>, value array<float>>"
-        described = with_results(sample, describe, f"variants array<{entries}>")
+        extended = sample.unionByName(_clean_passages(sample))
+        described = with_results(extended, describe, f"variants array<{entries}>")
         examples = described.select(F.xxhash64("text").alias("key"), "label", "variants").toArrow()
     weights, bias = _train(examples.sort_by("key"), scales, pairing_weight)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
@@ -150,11 +153,14 @@ class _FeatureFinder:
         width = max(len(self._features), 1)
         places = np.searchsorted(self._features, hashes[likely]) % width
         chosen = self._features[places] == hashes[likely]
-        passages = 1 + words // PASSAGE_WORDS
-        passage = word_numbers[likely[chosen]] * passages // max(words, 1)
-        cells, counts = np.unique(passage * width + places[chosen], return_counts=True)
-        # A few chance hits mean less in a long passage; the factor is 1 at a typical length.
-        values = np.log1p(counts) * np.sqrt(300 / (30 + words / passages))
+        # Passage `n` consists of halves `n` and `n + 1`.
+        halves = max(math.ceil(2 * words / PASSAGE_WORDS), 2)
+        half = word_numbers[likely[chosen]] * halves // max(words, 1)
+        passage = np.stack([half - 1, half])
+        exists = (passage >= 0) & (passage < halves - 1)
+        cells, counts = np.unique((passage * width + places[chosen])[exists], return_counts=True)
+        # A few chance hits mean less in a longer passage.
+        values = np.log1p(counts) * np.sqrt(300 / (30 + 2 * words / halves))
         return _Entries(*np.array(np.divmod(cells, width), np.int32), values.astype(np.float32))
 
 
@@ -173,6 +179,22 @@ def _hash_features(text: str) -> tuple[np.ndarray, np.ndarray, int]:
     return np.concatenate(hashes), np.concatenate(word_numbers), len(starts)
 
 
+def _clean_passages(sample: DataFrame) -> DataFrame:
+    """The short clean texts, joined into further examples of about a passage each.
+
+    Short texts alone do not show how chance hits add up in the passages of a long clean text.
+    """
+    words = F.regexp_count("text", F.lit(r"[\p{L}\p{M}]+"))
+    short = sample.where((F.col("label") <= 0) & (words < PASSAGE_WORDS))
+    passages = 1 + (short.agg(F.sum(words)).first()[0] or 0) // PASSAGE_WORDS
+    return (
+        short.groupBy(F.pmod(F.xxhash64("text"), passages))
+        .agg(F.sort_array(F.collect_list("text")).alias("texts"))
+        .where(F.size("texts") > 1)
+        .select(F.array_join("texts", "\n").alias("text"), F.lit(0).alias("label"))
+    )
+
+
 def _choose_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The features most surely commoner in toxic texts, sorted, with their log-count ratios."""
     is_toxic = F.col("label") > 0

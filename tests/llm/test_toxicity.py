@@ -54,6 +54,14 @@ def test_abuse_at_the_end_of_a_very_long_text_is_found(model, scores):
     assert clean < 0.3 < abusive
 
 
+def test_two_insults_are_found_anywhere_in_a_very_long_text(model, scores):
+    long = words(19_500, 1, "south")
+    places = [0, *range(9_650, 9_850), len(long)]
+    texts = (" ".join([*long[:at], *INSULTS[:2], *long[at:]]) for at in places)
+    clean, *abusive = scores([" ".join(long), *texts], model)
+    assert clean < 0.3 < min(abusive)
+
+
 def test_odd_texts_score_low(model, scores):
     found = scores(ODD_TEXTS, model)
     assert 0 < found[0] == found[1] == min(found) <= max(found) < 0.3
