@@ -15,10 +15,12 @@ from backtrail.functions.times import UNIX_SECONDS, Clock, retention_cutoff
 from backtrail.operators.purge import DEFAULT_BATCH_SIZE, DEFAULT_ITERATIONS, purge_survivors
 from backtrail.scaling.ids import ids_by_rank, totals_up_to
 from backtrail.scaling.joins import lookup
-from backtrail.scaling.running import rows_so_far, running
+from backtrail.scaling.running import max_so_far, rows_so_far, running
 from backtrail.settings import task_rows
 from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
+_CALL_ORDER = ("run_at", "purge_id")
+
 
 class AppliedCalls(NamedTuple):
     """What each call of a sequence did, and the table after the last one."""
@@ -90,6 +92,21 @@ def apply_calls(
 def _in_sequence(previews: DataFrame) -> tuple[DataFrame, int]:
     """The calls with their `records_deleted` and the rows `gone` after each, and the last of those.
 
+    A call without a budget or a range of two rows deletes nothing whatever came before it, so it
+    only takes over the total so far.
+    """
+    kept = ["rejected", "end_id", "range_rows", "budget"]
+    calls = stage(previews.select(*_CALL_ORDER, *kept))
+    may_delete = (F.col("budget") > 0) & (F.col("range_rows") > 1)
+    walked, gone = _walk_calls(view_of(calls, calls.where(may_delete)))
+    idle = calls.where(~may_delete).withColumns({"records_deleted": F.lit(0), "gone": F.lit(0)})
+    steps = no_larger_than(calls, walked.unionByName(idle))
+    return running(steps, [], _CALL_ORDER, gone=max_so_far("gone")), gone
+
+
+def _walk_calls(previews: DataFrame) -> tuple[DataFrame, int]:
+    """`_in_sequence` for calls whose effect depends on the earlier ones.
+
     A task takes a bounded stretch of calls, and the next stretch continues from its result.
     """
 
@@ -101,16 +118,15 @@ def _in_sequence(previews: DataFrame) -> tuple[DataFrame, int]:
         deleted = [after - before for before, after in pairwise(totals)]
         return calls.append_column("records_deleted", [deleted]).append_column("gone", [totals[1:]])
 
-    numbered = running(previews, [], ["run_at", "purge_id"], turn=rows_so_far())
-    size, kept = task_rows(previews.sparkSession), ["rejected", "end_id", "range_rows", "budget"]
-    calls, count = measure(numbered.select("purge_id", "turn", *kept))
+    size = task_rows(previews.sparkSession)
+    calls, count = measure(stage(running(previews, [], _CALL_ORDER, turn=rows_so_far())))
     schema = f"{calls.schema.toNullable().toDDL()}, records_deleted long, gone long"
     stretches, gone = [], 0
     for first in range(1, max(count, 1) + 1, size):
         stretch = calls.where(F.col("turn").between(first, first + size - 1))
         stretches.append(stage(stretch.groupBy().applyInArrow(walk, schema)))
         gone = stretches[-1].agg(F.max("gone")).first()[0] or 0
-    return reduce(DataFrame.union, stretches), gone
+    return reduce(DataFrame.union, stretches).drop("turn"), gone
 
 
 def _with_ranges(calls: DataFrame, cutoff: str, counters: DataFrame, time: str) -> DataFrame:

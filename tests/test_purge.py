@@ -9,13 +9,14 @@ from backtrail.functions.times import EPOCH, Clock
 from backtrail.operators import durable_purge
 from backtrail.operators.durable_purge import ARCHIVE, LIVE, SUMMARIES
 from backtrail.operators.purge import Layout, purge, purge_batches
-from backtrail.operators.purge_calls import preview_calls
+from backtrail.operators.purge_calls import apply_calls, preview_calls
 from backtrail.plans import purge_planning, purges
 from backtrail.plans.defaults import SNAPSHOT_TIME
+from backtrail.sources.schemas import ddl
 from backtrail.sources.store import Store
 from backtrail.sources.tables import read_table
 from tests.compare import rows_of
-from tests.fleet import write_tables
+from tests.fleet import arrow_table, write_tables
 
 LAST_EXPIRED_TICK = 1_705_406_400
 SIX_ROWS = {n: n for n in range(1, 7)}
@@ -143,6 +144,30 @@ def test_a_rerun_applies_no_call_twice(spark, fleet_dir, out_dir, all_ids):
     assert store.reopened().version == store.version
 
 
+@pytest.mark.parametrize("deleting", [(10, 40, 70), ()])
+def test_only_calls_that_can_delete_are_taken_one_by_one(cramped, monkeypatch, deleting):
+    def frame(name, rows):
+        return cramped.createDataFrame(arrow_table(name, rows), ddl(name))
+
+    idle = [{"batch_size": 0}, {"batch_size": -1}, {"end_datetime": EPOCH + timedelta(seconds=1)}]
+    asked = [{"batch_size": 2} if n in deleting else idle[n % 3] for n in range(80)]
+    calls = [{"purge_id": n, "run_at": SNAPSHOT_TIME, **call} for n, call in enumerate(asked)]
+    counters, walked = frame(LIVE, readings(SIX_ROWS)), []
+    grouped = type(counters.groupBy())
+    apply_in_arrow = grouped.applyInArrow
+
+    def watched(group, *arguments):
+        walked.extend(group.agg(F.collect_list("purge_id")).first()[0])
+        return apply_in_arrow(group, *arguments)
+
+    monkeypatch.setattr(grouped, "applyInArrow", watched)
+    outcomes, _ = apply_calls(counters, frame("purge_requests", calls))
+    assert rows_of(outcomes, "purge_id", "records_deleted", "rows_left") == [
+        (n, 2 * (n in deleting), 6 - 2 * sum(at <= n for at in deleting)) for n in range(80)
+    ]
+    assert sorted(walked) == list(deleting)
+
+
 def test_a_purge_by_time_leaves_later_days_alone(spark, fleet, fleet_dir, out_dir):
     store = Store(spark, out_dir)
     with store.commit() as commit:
