@@ -15,6 +15,21 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`vec_id` and `embedding`."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`item_id` and `text` of the test items, which must not be trained on."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`conv_id`, `turn`, `role` and `text`."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """`doc_id`, `quality` and `toxic` of the labelled documents that are not held out."""
     return spark.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out())
