@@ -1,9 +1,10 @@
-"""Reports over the whole `documents` table of a corpus folder."""
+"""Reports over the whole tables of a corpus folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrail.llm import bpe
+from backtrail.llm.clustering import cluster_vectors
 from backtrail.llm.corpus import (
     END_OF_DOCUMENT,
     SEQUENCE_TOKENS,
@@ -11,14 +12,19 @@ from backtrail.llm.corpus import (
     TRAINING_TOKENIZER,
     WORD_END_TOKENIZER,
     is_held_out,
+    read_benchmark,
+    read_conversations,
     read_documents,
+    read_embeddings,
     read_training_labels,
 )
+from backtrail.llm.decontamination import find_contamination
 from backtrail.llm.language import fit_languages, identify_language
 from backtrail.llm.licenses import scan_licenses
 from backtrail.llm.near_duplicates import near_duplicate_groups
 from backtrail.llm.packing import cut_pieces, place_pieces
 from backtrail.llm.pii import BASE_KIND_NAMES, find_personal_data, fit_span_model
+from backtrail.llm.prefix_trie import prefix_trie
 from backtrail.llm.quality import fit_line_model, judge_quality
 from backtrail.llm.tokenizer import load_tokenizer
 from backtrail.llm.toxicity import fit_toxicity, score_toxicity
@@ -113,3 +119,45 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, model).select(
         "doc_id", *counts, "base_failed", "kept", "content_share"
     )
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: int = 64,
+    clusters: int = 40,
+    rounds: int = 5,
+    scale: int = 256,
+    seed: int = 2,
+) -> DataFrame:
+    """The cluster of each valid embedding, how tight it is, and a digest of its centroid."""
+    vectors = read_embeddings(spark, data_dir).select("vec_id", "embedding")
+    assigned, centroids = cluster_vectors(vectors, dimensions, clusters, rounds, scale, seed)
+    digests = F.array(*(F.sha2(F.lit(",".join(map(str, one))), 256) for one in centroids))
+    return assigned.withColumn("centroid_sha256", F.get(digests.cast("array<string>"), "cluster"))
+
+
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, window_words: int = 10, slop: int = 2
+) -> DataFrame:
+    """How many words of each document stand in passages of the benchmark, and of which items.
+
+    `n_near_items` counts further items whose words it has only slightly out of place.
+    """
+    docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, benchmark, window_words, slop).select(
+        "doc_id",
+        "n_words",
+        n_hit.cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opening of a conversation, with how many share it and what caching it would save."""
+    return prefix_trie(read_conversations(spark, data_dir)).nodes

@@ -10,15 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from backtrail.llm import jobs
+from backtrail.llm import jobs, sql
 from backtrail.llm.fingerprints import fingerprint
-from backtrail.llm.sql import NEAR_DUPLICATE_COMPONENTS
 from backtrail.sources.scratch import stage
-from tests.compare import rows_of
+from tests.compare import in_order, rows_of
 from tests.llm import plain
 
+STATED = {
+    jobs.near_duplicate_components: sql.NEAR_DUPLICATE_COMPONENTS,
+    jobs.embedding_clusters: sql.EMBEDDING_CLUSTERS,
+    jobs.benchmark_contamination: sql.BENCHMARK_CONTAMINATION,
+}
 REPORTS = (
-    jobs.near_duplicate_components,
+    *STATED,
     jobs.predicted_languages,
     jobs.toxicity_scores,
     jobs.quality_verdicts,
@@ -55,11 +59,14 @@ def report(spark, data_dir):
         yield lambda job: rows[job].result()
 
 
-def test_near_duplicates_match_their_sql(report, data_dir):
+@pytest.mark.parametrize("job", STATED)
+def test_reports_match_their_sql(report, data_dir, job):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
-        expected = connection.execute(NEAR_DUPLICATE_COMPONENTS).fetchall()
-    assert sorted(map(tuple, report(jobs.near_duplicate_components))) == sorted(expected)
+        for table in ("documents", "embeddings", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        expected = connection.sql(STATED[job])
+        stated = (tuple(row[name] for name in expected.columns) for row in report(job))
+        assert in_order(stated) == in_order(expected.fetchall())
 
 
 def test_held_out_languages(report, docs):
