@@ -1,11 +1,14 @@
 """Relocating, masking and taking apart the paths of backup files."""
 
 import json
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from backtrail.functions.text_index import texts_found
+
 Rewrites = Iterable[tuple[str, str]]
 
 _HOST = r"\A(?:\\\\|https://)([^\\/]*)"
@@ -14,6 +17,8 @@ _SHARE_HOST = r"\A(\\\\)[^\\]*"
 # The capital I with a dot is the one letter whose lower case is two code points.
 _DOTTED_I = "(?-i:[iI]\u0307|\u0130)"
 
+_LOOP_WIDTH = 8
+
 
 def replace_ignoring_case(text: Column, old: Column, new: Column) -> Column:
     """Replace every literal occurrence of `old`; the rest of the text keeps its case."""
@@ -25,26 +30,30 @@ def replace_ignoring_case(text: Column, old: Column, new: Column) -> Column:
 def trace_rewrites(path: Column, rewrites: Rewrites) -> Column:
     """Apply (old, new) pairs in order; gives a struct with `path` and `rules_applied`.
 
-    The rules are data, so their number does not deepen the plan. Most rules miss most paths, so
-    a plain search in a caseless copy of the path comes before each costly replacement.
+    Most rules miss most paths. An index of the rules finds the next one whose text occurs in a
+    caseless copy of the path, so a path costs one scan per rule that hits it, however many there
+    are. The rules are data and do not deepen the plan.
     """
-    rules = [{"old": old, "new": new, "caseless": old.lower().upper()} for old, new in rewrites]
-    schema = "array<struct<old string, new string, caseless string>>"
+    pairs = [{"old": old, "new": new} for old, new in rewrites]
+    rules = F.from_json(F.lit(json.dumps(pairs)), "array<struct<old string, new string>>")
+    caseless = [pair["old"].lower().upper() for pair in pairs]
+
+    def state(text: Column, applied: Column, number: Column) -> Column:
+        return F.struct(text.alias("path"), applied.alias("rules_applied"), number.alias("last"))
 
-    def state(text: Column, applied: Column) -> Column:
-        caseless = F.upper(F.lower(text)).alias("caseless")
-        return F.struct(text.alias("path"), caseless, applied.alias("rules_applied"))
+    def step(before: Column) -> Column:
+        text, applied = before["path"], before["rules_applied"]
 
-    def apply(before: Column, rule: Column) -> Column:
-        def advanced(after: Column) -> Column:
-            return state(after, before["rules_applied"] + (after != before["path"]).cast("int"))
+        def apply(number: Column) -> Column:
+            rule = F.get(rules, number)
+            replaced = _let(rule, lambda own: replace_ignoring_case(text, own["old"], own["new"]))
+            advanced = _let(replaced, lambda t: state(t, applied + (t != text).cast("int"), number))
+            return F.when(number.isNull(), state(text, applied, number)).otherwise(advanced)
 
-        # Going through a one-element array evaluates the replacement only once.
-        replaced = F.array(replace_ignoring_case(before["path"], rule["old"], rule["new"]))
-        may_match = before["caseless"].contains(rule["caseless"])
-        return F.when(may_match, F.transform(replaced, advanced)[0]).otherwise(before)
+        found = texts_found(F.upper(F.lower(text)), caseless)
+        return _let(F.array_min(F.filter(found, lambda number: number > before["last"])), apply)
 
-    return F.aggregate(F.from_json(F.lit(json.dumps(rules)), schema), state(path, F.lit(0)), apply)
+    return _repeat(state(path, F.lit(0), F.lit(-1)), step, len(pairs))
 
 
 def storage_host(path: Column) -> Column:
@@ -58,6 +67,26 @@ def mask_share_host(path: Column) -> Column:
     return F.regexp_replace(path, _SHARE_HOST, "$1masked")
 
 
+def _repeat(state: Column, step: Callable[[Column], Column], times: int) -> Column:
+    """Take at least so many steps, or stop as soon as the state's `last` is null.
+
+    An expression cannot leave a loop early, so short loops are nested: once the work is done, each
+    level idles through only a few more turns.
+    """
+
+    def turn(before: Column, _: Column) -> Column:
+        inner = math.ceil(times / _LOOP_WIDTH)
+        after = _repeat(before, step, inner) if inner > 1 else step(before)
+        return F.when(before["last"].isNull(), before).otherwise(after)
+
+    return F.aggregate(F.array_repeat(F.lit(0), min(times, _LOOP_WIDTH)), state, turn)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`; going through a one-element array evaluates the value only once."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def _literal(text: Column) -> Column:
     """Text that stands for itself, both in a pattern and in a replacement."""
     return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
