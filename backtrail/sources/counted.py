@@ -1,8 +1,9 @@
 """Writing Parquet and learning the number of rows without reading them again."""
 
 import time
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 _PATIENCE_SECONDS = 10
@@ -10,16 +11,25 @@ _POLL_SECONDS = 0.005
 
 
 def write_counted(frame: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Write a frame to a new folder and return its row count.
+    """Write a frame to a new folder and return its row count."""
+    return write_tallied(frame, path, [], partition_by)[0]
 
-    The count is observed during the write. It is reported by an event, which a busy cluster can
-    drop, so after a while the files are counted instead.
+
+def write_tallied(
+    frame: DataFrame, path: str, conditions: Sequence[Column], partition_by: str | None = None
+) -> list[int]:
+    """Write a frame to a new folder; returns its row count, then that for each condition.
+
+    The counts are observed during the write. They are reported by an event, which a busy cluster
+    can drop, so after a while the files are counted instead.
     """
-    written = Observation()
-    frame.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=partition_by)
+    counts = [F.count("*"), *map(F.count_if, conditions)]
+    written, counts = Observation(), [count.alias(f"count{n}") for n, count in enumerate(counts)]
+    frame.observe(written, *counts).write.parquet(path, partitionBy=partition_by)
     if _arrives(written):
-        return written.get["rows"]
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).count()
+        observed = written.get
+        return [observed[f"count{n}"] for n in range(len(counts))]
+    return list(frame.sparkSession.read.schema(frame.schema).parquet(path).agg(*counts).first())
 
 
 def _arrives(observation: Observation) -> bool:

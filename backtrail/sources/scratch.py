@@ -9,16 +9,16 @@ at the end of its `scratch_scope`, or else when the program ends.
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from backtrail.settings import task_rows
-from backtrail.sources.counted import write_counted
+from backtrail.sources.counted import write_tallied
 from backtrail.sources.folders import Folder
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -26,6 +26,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 _Tables = list[tuple[Folder, str]]
 
 _row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_locations: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
 _unscoped: _Tables = []
 _staged: ContextVar[_Tables] = ContextVar("staged", default=_unscoped)
 
@@ -46,13 +47,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute a frame once, now, and return it as read back by its own or another session."""
+    return stage_with_parts(frame, spark=spark)[0]
+
+
+def stage_with_parts(
+    frame: DataFrame, *conditions: Column, spark: SparkSession | None = None
+) -> list[DataFrame]:
+    """The staged frame, then the rows that meet each condition, all with their true sizes."""
     spark = spark or frame.sparkSession
     folder, name = Folder(spark, shared_folder(spark)), f"backtrail-stage-{uuid.uuid4().hex}"
     _staged.get().append((folder, name))
-    rows = write_counted(frame, folder.child(name))
+    counts = write_tallied(frame, folder.child(name), conditions)
     staged = spark.read.schema(frame.schema).parquet(folder.child(name))
-    _row_bounds[staged] = rows
-    return staged
+    parts, _locations[staged] = [staged, *map(staged.where, conditions)], (folder, name)
+    _row_bounds.update(zip(parts, counts))
+    return parts
+
+
+def stage_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of a computation, and remove whatever that staged on its way."""
+    outer = _staged.get()
+    with scratch_scope():
+        result = stage(compute())
+        outer.append(_staged.get().pop())
+    return result
+
+
+def discard(frame: DataFrame) -> None:
+    """Remove the table that `stage` returned this frame for; any other frame is left alone."""
+    if frame in _locations:
+        _remove([_locations.pop(frame)])
 
 
 def stage_if_any(frame: DataFrame) -> DataFrame | None:
@@ -72,6 +96,12 @@ def measure(frame: DataFrame) -> tuple[DataFrame, int]:
     return frame, _row_bounds[frame]
 
 
+def of_known_size(frame: DataFrame, rows: int) -> DataFrame:
+    """Return `frame`, a stored table whose rows were counted, so that it is not staged again."""
+    _row_bounds[frame] = rows
+    return frame
+
+
 def no_larger_than(source: DataFrame | list[DataFrame], derived: DataFrame) -> DataFrame:
     """Return `derived`, which has at most the rows of a source, or of several together.
 

@@ -3,12 +3,13 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from backtrail.session import build_session
 from backtrail.settings import TASK_ROWS_KEY
 from backtrail.sources.schemas import ddl
 from tests.fleet import Fleet, arrow_table, write_tables
+from tests.physical import physical_plan
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -16,7 +17,7 @@ pytest.register_assert_rewrite("tests.compare")
 QUICK_START = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m"
         " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
     "spark.sql.shuffle.partitions": "2",
@@ -51,6 +52,28 @@ def cramped(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def unhinted(spark) -> SparkSession:
+    """A session that, as on large tables, broadcasts nothing of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 2_000)
+    return session
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The physical plan of every Parquet write, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -13,10 +13,12 @@ from backtrail.operators.relocation import relocate
 from backtrail.sources.compaction import MAX_FOLDERS, compact
 from backtrail.sources.scratch import (
     CHECKPOINT_DIR_KEY,
+    discard,
     measure,
     scratch_scope,
     shared_folder,
     stage,
+    stage_alone,
 )
 from backtrail.sources.store import Store, job_output
 from backtrail.sources.tables import (
@@ -89,6 +91,17 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_result_can_outlive_its_steps_and_be_discarded_early(spark, fleet_dir):
+    steps = []
+    result = stage_alone(lambda: steps.append(stage(spark.range(3))) or steps[0])
+    assert not any(local(file).exists() for file in steps[0].inputFiles())
+    assert result.count() == 3
+    given = read_table(spark, fleet_dir, "backup_media")
+    for frame in (result, given):
+        discard(frame)
+        assert local(frame.inputFiles()[0]).exists() == (frame is given)
+
+
 def test_a_program_leaves_no_staged_table_behind(tmp_path):
     program = f"""if True:
         import os
