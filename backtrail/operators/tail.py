@@ -60,8 +60,5 @@ def log_chain(logs: DataFrame, seeds: DataFrame, one_seed: bool = False) -> Data
     )
     graph = Graph(view_of(logs, links), ["db", "lineage"], "first_lsn", "continues_at", rising=True)
     starts = view_of(seeds, seeds.select("db", F.col("seed_lsn").alias("start")))
-    return follow(graph, starts, one_seed).select(
-        *logs.columns,
-        F.col("start").alias("seed_lsn"),
-        F.col("step").cast("int").alias("log_level"),
-    )
+    followed = follow(graph, starts, one_seed)
+    return followed.selectExpr(*logs.columns, "start AS seed_lsn", "int(step) AS log_level")

@@ -1,24 +1,26 @@
 """Routes and connected components in graphs that are long and thin, like a log history.
 
-Joining once per level would take as many shuffles as a chain has logs. Most such graphs never fork,
-and `paths` solves them by sorting. The links of the others are divided into blocks of bounded size
-and all blocks are searched at once. Graphs that fit a task share a block. A larger graph is cut
-along its node order, and the nodes at which a route can leave a block are its portals. A first
-search finds the shortcuts from portal to portal. They form a far smaller graph, which is solved in
-the same way and tells a second search where every route enters every block. A block that many
-starts enter is copied, and each copy is searched for a share of them.
+Joining once per level would take as many shuffles as a chain has logs. Such graphs seldom fork, so
+`contraction` first reduces each unforked stretch to one link, which is all that most of them need.
+The links of the others are divided into blocks of bounded size and all blocks are searched at once.
+Graphs that fit a task share a block. A larger graph is cut along its node order, and the nodes at
+which a route can leave a block are its portals. A first search finds the shortcuts from portal to
+portal. They form a far smaller graph, which is solved in the same way and tells a second search
+where every route enters every block. A block that many starts enter is copied, and each copy is
+searched for a share of them.
 
 If cutting does not shrink a graph, most links jump out of their block. Such a graph is wide and
 shallow, and plain joins finish it.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from backtrail.scaling import block_search
 from backtrail.scaling.block_search import (
@@ -40,11 +42,26 @@ from backtrail.scaling.blocks import (
     split_oversized,
     task_count,
 )
+from backtrail.scaling.contraction import (
+    END,
+    KNOTTED,
+    OPENS,
+    STANDS_FOR,
+    STRETCH,
+    contract,
+    expand,
+    mark_stretches,
+)
 from backtrail.scaling.joins import join_many, lookup
-from backtrail.scaling.paths import PATH, split_paths
-from backtrail.scaling.running import Total, max_so_far, sum_so_far
 from backtrail.settings import parallelism, task_rows
-from backtrail.sources.scratch import measure, no_larger_than, stage, stage_if_any, view_of
+from backtrail.sources.scratch import (
+    measure,
+    no_larger_than,
+    stage,
+    stage_if_any,
+    stage_with_parts,
+    view_of,
+)
 
 # The block search travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(block_search)
@@ -63,7 +80,7 @@ class Graph:
     `cost` and `hops` are non-negative integers that add up along a route; they default to 0 and
     1. `clock` is an integer time, of which a route keeps the latest. Links with a null in `by`
     or `source` are ignored, and those with a null `target` lead nowhere. `rising` says that links
-    usually lead to a higher node, which makes it worth looking for graphs that are plain paths.
+    usually lead to a higher node, which makes it worth contracting their stretches.
     """
 
     links: DataFrame
@@ -84,76 +101,58 @@ def follow(graph: Graph, starts: DataFrame, one_start: bool = False) -> DataFram
     at which a route's clock ends it. Of equal starts, the latest deadline counts. `one_start`
     promises that no graph has more than one, which saves looking for work to share out.
     """
-    by = list(graph.by)
-    given = (graph.cost, graph.hops, graph.clock)
-    measures = {
-        name: (F.coalesce(column, F.lit(default)) if column else F.lit(default)).cast("long")
-        for name, column, default in zip(LINK_MEASURES, given, (0, 1, _NO_CLOCK))
-    }
-    links = _with_ends(graph).dropna(subset=[*by, SOURCE]).withColumns(measures)
+    by, links = list(graph.by), _with_measures(graph).dropna(subset=[*graph.by, SOURCE])
     deadline = F.col("deadline") if "deadline" in starts.columns else F.lit(_NO_DEADLINE)
     distinct_starts = starts.groupBy(*_shared(by, starts), F.col("start").alias(SOURCE)).agg(
         F.max(deadline).alias("deadline")
     )
     links, starts = view_of(graph.links, links), measure(no_larger_than(starts, distinct_starts))[0]
     if graph.rising and graph.clock is None:
-        along, knotted = (_from_only_start if one_start else _from_every_start)(links, starts, by)
-        searched = _follow(knotted, starts, by, one_start)
-        followed = searched.unionByName(along, allowMissingColumns=True)
+        followed = _follow_stretches(links, starts, by, one_start)
     else:
         followed = _follow(links, starts, by, one_start)
-    step = (F.col("hops_before") + 1).alias("step")
-    return followed.select(*graph.links.columns, "start", step, *ROUTE_MEASURES)
+    step = "hops_before + 1 AS step"
+    return followed.selectExpr(*graph.links.columns, "start", step, *ROUTE_MEASURES)
 
 
 def components(graph: Graph) -> DataFrame:
     """The links with a `component`: one node that stands for all the links connected with it."""
-    by, links = list(graph.by), _with_ends(graph).dropna(subset=[*graph.by, SOURCE, TARGET])
-    if graph.rising:
-        paths, knotted = split_paths(view_of(graph.links, links), by)
-        labelled = _components(knotted, by).unionByName(paths.withColumnRenamed(PATH, "component"))
-    else:
-        labelled = _components(view_of(graph.links, links), by)
+    links = (_with_measures if graph.rising else _with_ends)(graph)
+    links = view_of(graph.links, links.dropna(subset=[*graph.by, SOURCE, TARGET]))
+    labelled = (_stretch_components if graph.rising else _components)(links, list(graph.by))
     return labelled.select(*graph.links.columns, "component")
 
 
-def _from_only_start(
-    links: DataFrame, starts: DataFrame, by: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The followed links of the graphs that are paths, and the links of the other graphs."""
-    own = view_of(starts, starts.drop("deadline").withColumnRenamed(SOURCE, "start"))
-    started = view_of(links, lookup(links, own, _shared(by, starts)))
-    source, start = F.col(SOURCE), F.col("start")
-    onward = (F.when(source >= start, F.col(name)) for name in LINK_MEASURES)
-    paths, knotted = split_paths(started, by, _entered=max_so_far(source == start), **_sums(onward))
-    along = paths.where(F.col("_entered") & (F.col(PATH) <= start))
-    along = along.withColumn("clock_before", F.lit(_NO_CLOCK))
-    return along, view_of(knotted, knotted.drop("start"))
-
-
-def _from_every_start(
-    links: DataFrame, starts: DataFrame, by: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """`_from_only_start` for any number of starts. A tiled join spreads them over the tasks."""
-    paths, knotted = split_paths(links, by, **_sums(LINK_MEASURES))
-    paths, _ = measure(paths)
-    summed = ROUTE_MEASURES[:2]
-    origins = lookup(paths, starts, [*_shared(by, starts), SOURCE], "left_semi").select(
-        *by, PATH, F.col(SOURCE).alias("start"), F.struct(*summed).alias("_origin")
-    )
-    since = {name: F.col(name) - F.col("_origin")[name] for name in summed}
-    along = (
-        join_many(paths, no_larger_than(paths, origins), [*by, PATH])
-        .where(F.col(SOURCE) >= F.col("start"))
-        .withColumns({**since, "clock_before": F.lit(_NO_CLOCK)})
+def _follow_stretches(
+    links: DataFrame, starts: DataFrame, by: list[str], one_start: bool
+) -> DataFrame:
+    """`_follow` on contracted links. A start gets a link of its own to the end of its stretch."""
+    started = lookup(links, starts, [*_shared(by, starts), SOURCE], "left")
+    is_start, is_knotted = F.isnotnull("deadline"), F.col(KNOTTED)
+    marked, alone, knots, entered = stage_with_parts(
+        mark_stretches(view_of(links, started), by),
+        ~is_knotted & is_start,
+        is_knotted & (is_start | F.col(OPENS)),
+        is_knotted & is_start,
     )
-    return along, knotted
-
-
-def _sums(measures: Iterable[Column | str]) -> dict[str, Total]:
-    """The cost and the hops of the earlier links."""
-    named = zip(ROUTE_MEASURES[:2], measures)
-    return {name: sum_so_far(value, inclusive=False) for name, value in named}
+    reached = _departures(contract(alone, by))
+    if measure(entered)[1]:
+        nodes = entered.select(*by, SOURCE, "deadline").coalesce(task_count(entered))
+        own_starts = no_larger_than(entered, nodes.distinct())
+        searched = _follow(contract(knots, by), own_starts, by, one_start)
+        reached = searched.unionByName(reached, allowMissingColumns=True)
+    if one_start:
+        reached = no_larger_than([alone, knots], reached)
+    return expand(marked, reached, by, one_start)
+
+
+def _stretch_components(links: DataFrame, by: list[str]) -> DataFrame:
+    """`_components` on contracted links. A separate path is named by its end."""
+    marked, knots = stage_with_parts(mark_stretches(links, by), F.col(KNOTTED) & F.col(OPENS))
+    joined = _components(contract(knots, by), by)
+    labels = joined.select(*by, F.col(STANDS_FOR).alias(STRETCH), "component")
+    labelled = lookup(marked, no_larger_than(knots, labels), [*by, STRETCH], "left")
+    return labelled.withColumn("component", F.coalesce("component", END))
 
 
 def _follow(
@@ -243,7 +242,7 @@ def _search_whole_blocks(
     link_columns: list[str],
     to_portals: bool = False,
 ) -> DataFrame:
-    links = blocks.select(*link_columns, BLOCK, *_shared([LINK_ID, IS_EXIT], blocks))
+    links = blocks.selectExpr(*link_columns, BLOCK, *_shared([LINK_ID, IS_EXIT], blocks))
     rows = lookup(links, entries, [*_shared(by, entries), SOURCE], "left", salt_by=link_columns)
     return _search_rows(rows, task_count(blocks), by, link_columns, to_portals)
 
@@ -255,15 +254,15 @@ def _search_rows(
         rows = pa.Table.from_batches(batches).combine_chunks()
         return search_block(rows, by, link_columns, to_portals)
 
-    schema = rows.select(*link_columns, "start", "deadline", *ROUTE_MEASURES).schema
+    returned = (*link_columns, "start", "deadline", *ROUTE_MEASURES)
+    schema = StructType([rows.schema[name] for name in returned])
     return _by_block(rows, tasks).applyInArrow(search, schema.toNullable())
 
 
 def _departures(starts: DataFrame) -> DataFrame:
     """Each start as an entry at its own node."""
-    nothing = (F.lit(value).cast("long") for value in (0, 0, _NO_CLOCK))
-    entries = starts.withColumns({"start": F.col(SOURCE), **dict(zip(ROUTE_MEASURES, nothing))})
-    return view_of(starts, entries)
+    nothing = (f"{value}L AS {name}" for name, value in zip(ROUTE_MEASURES, (0, 0, _NO_CLOCK)))
+    return view_of(starts, starts.selectExpr("*", f"{SOURCE} AS start", *nothing))
 
 
 def _arrivals(followed: DataFrame, by: list[str]) -> DataFrame:
@@ -380,7 +379,7 @@ def _has_halved(links: DataFrame, summary: DataFrame) -> bool:
 
 def _by_block(rows: DataFrame, tasks: int) -> GroupedData:
     """Links compress so well that Spark, left to itself, would merge them into too few tasks."""
-    return rows.repartition(tasks, BLOCK).groupBy(BLOCK)
+    return (rows.repartition(tasks, BLOCK) if tasks > 1 else rows.coalesce(1)).groupBy(BLOCK)
 
 
 def _portals(blocks: DataFrame, by: list[str], name: str) -> DataFrame:
@@ -388,8 +387,15 @@ def _portals(blocks: DataFrame, by: list[str], name: str) -> DataFrame:
     return exits.select(*by, F.col(TARGET).alias(name), F.lit(True).alias(IS_PORTAL)).distinct()
 
 
-def _with_ends(graph: Graph) -> DataFrame:
-    return graph.links.withColumns({SOURCE: F.col(graph.source), TARGET: F.col(graph.target)})
+def _with_ends(graph: Graph, *further: str) -> DataFrame:
+    ends = f"{graph.source} AS {SOURCE}", f"{graph.target} AS {TARGET}"
+    return graph.links.selectExpr("*", *ends, *further)
+
+
+def _with_measures(graph: Graph) -> DataFrame:
+    given = zip(LINK_MEASURES, (graph.cost, graph.hops, graph.clock), (0, 1, _NO_CLOCK))
+    measures = (f"nvl(bigint({own or 'NULL'}), {other}L) AS {name}" for name, own, other in given)
+    return _with_ends(graph, *measures)
 
 
 def _shared(names: list[str], frame: DataFrame) -> list[str]:

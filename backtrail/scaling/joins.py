@@ -103,11 +103,13 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     The result of each such key is divided into tiles of bounded size.
     """
     spark, on = left.sparkSession, list(on)
-    (left, left_rows), (right, right_rows) = measure(left), measure(right)
+    (right, right_rows), left_rows = measure(right), row_bound(left)
     if right_rows <= task_rows(spark):
         cores = spark.sparkContext.defaultParallelism
-        spread = left.repartition(cores) if left_rows < cores * task_rows(spark) else left
-        return spread.join(F.broadcast(right), on)
+        if left_rows is None or left_rows < cores * task_rows(spark):
+            left = left.repartition(cores)
+        return left.join(F.broadcast(right), on)
+    left, _ = measure(left)
     tile = math.isqrt(_OUTPUT_PER_TASK_ROW * task_rows(spark))
     hot_left, hot_right = (oversized_groups(side, on, tile) for side in (left, right))
     salts = []
