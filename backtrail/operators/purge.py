@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegralType
 from backtrail.functions.times import UNIX_SECONDS, Clock, guarded_cutoff
 from backtrail.scaling.ids import id_blocks, ids_at_ranks
 from backtrail.scaling.running import rows_so_far, running_in_blocks
+from backtrail.sources.footers import lowest_value
 from backtrail.sources.tables import scan_counters
 
 DEFAULT_BATCH_SIZE = 1_000
@@ -99,20 +100,19 @@ def filter_expired(counters: DataFrame, cutoff: Column, layout: Layout = COUNTER
     return counters.where(is_expired(counters, cutoff, layout))
 
 
-def purge_bounds(counters: DataFrame, cutoff: Column, layout: Layout = COUNTERS) -> DataFrame:
-    """One row with `begin_id` and `end_id`, both from a single scan."""
-    row_id = F.col(layout.id_col)
-    end_id = F.max(F.when(is_expired(counters, cutoff, layout), row_id))
-    return counters.agg(
-        F.when(end_id.isNotNull(), F.min(row_id)).alias("begin_id"), end_id.alias("end_id")
-    )
-
-
 def find_id_range(
     counters: DataFrame, end: datetime | None, now: datetime, layout: Layout = COUNTERS
 ) -> IdRange:
-    """The id range of a call, after the guard on its requested end."""
-    return IdRange(*purge_bounds(counters, guarded_cutoff(now, end), layout).first())
+    """The id range of a call, after the guard on its requested end.
+
+    Neither end reads the whole table: the cutoff reaches the scan, and the lowest id comes from the
+    footers, or else from the rows up to the first expired one.
+    """
+    expired = filter_expired(counters, guarded_cutoff(now, end), layout)
+    first_expired, end_id = expired.agg(F.min(layout.id_col), F.max(layout.id_col)).first()
+    if end_id is None:
+        return IdRange(None, None)
+    return IdRange(lowest_value(counters, layout.id_col, first_expired), end_id)
 
 
 def filter_id_range(counters: DataFrame, bounds: IdRange, layout: Layout = COUNTERS) -> DataFrame:

@@ -17,6 +17,7 @@ from backtrail.scaling.ids import ids_by_rank, totals_up_to
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import max_so_far, rows_so_far, running
 from backtrail.settings import task_rows
+from backtrail.sources.footers import row_count
 from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 _CALL_ORDER = ("run_at", "purge_id")
@@ -83,7 +84,7 @@ def apply_calls(
         F.when(has_range, F.col("id")).alias("begin_id"),
         F.when(has_range, F.col("end_id")).alias("end_id"),
         "records_deleted",
-        (counters.count() - F.col("gone")).alias("rows_left"),
+        (row_count(counters) - F.col("gone")).alias("rows_left"),
     )
     (last_id,) = ids.where(F.col("rank") == gone).agg(F.max("id")).first()
     return AppliedCalls(outcomes, purge_survivors(counters, last_id))

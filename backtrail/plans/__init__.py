@@ -1,5 +1,6 @@
 """Runnable jobs. Each reads the tables in `data_dir` and returns its result as a DataFrame.
 
+`data_dir` is a folder, or `tables:<namespace>` for the tables of a namespace in Spark's catalog.
 A job that takes `out_dir` also publishes tables there (see `backtrail.sources.store`); without
 one it uses a new folder under `spark.checkpoint.dir`.
 """

@@ -39,13 +39,14 @@ def expired_readings(
 
 def range_bounds(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The lowest and the highest id of the range to purge."""
-    return purge.purge_bounds(counter_readings(spark, data_dir), guarded_cutoff(now))
+    bounds = purge.find_id_range(counter_readings(spark, data_dir), None, now)._asdict()
+    return spark.range(1).select([F.lit(bounds[end]).cast("long").alias(end) for end in bounds])
 
 
 def highest_expired_id(
     spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """The id at which the range ends; unlike `range_bounds` it skips files of recent readings."""
+    """The id at which the range ends; files of recent readings are skipped."""
     return expired_readings(spark, data_dir, now).agg(F.max("id").alias("end_id"))
 
 

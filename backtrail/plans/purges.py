@@ -32,6 +32,8 @@ from backtrail.operators.purge import (
 from backtrail.operators.purge_calls import apply_calls
 from backtrail.plans.defaults import BACKLOG_END, BATCHED_PURGE_END, FIRST_ROLLUP_END, SNAPSHOT_TIME
 from backtrail.sources.folders import Folder
+from backtrail.sources.footers import row_count
+from backtrail.sources.named import is_namespace
 from backtrail.sources.store import Commit, job_output
 from backtrail.sources.tables import read_any_table, read_table
 
@@ -107,7 +109,8 @@ def counter_purge_in_batches(
     The first run fixes the input, the range and the batches; later runs on the same `out_dir`
     use only `max_batches`. The one that ends the purge publishes the survivors.
     """
-    counters, source = read_table(spark, data_dir, LIVE), Folder(spark, data_dir).path
+    counters = read_table(spark, data_dir, LIVE)
+    source = data_dir if is_namespace(data_dir) else Folder(spark, data_dir).path
     with job_output(spark, data_dir, out_dir) as store:
         durable_purge.schedule_batches(counters, source, store, end, batch_size, now, clock)
         durable_purge.commit_batches(store, max_batches)
@@ -254,4 +257,4 @@ def counter_resend_cleanup(
 
 
 def _put_survivors(commit: Commit, counters: DataFrame, survivors: DataFrame) -> None:
-    commit.state["records_deleted"] = counters.count() - commit.put(LIVE, survivors)
+    commit.state["records_deleted"] = row_count(counters) - commit.put(LIVE, survivors)

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from backtrail.sources.counted import write_counted
 from backtrail.sources.folders import Folder
-from backtrail.sources.scratch import scratch_scope, shared_folder
+from backtrail.sources.named import is_namespace
+from backtrail.sources.scratch import of_known_size, scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +91,11 @@ class Commit(Snapshot):
         self._tables.pop(table, None)
         return self.append(table, rows, part)
 
+    def keep(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and return it as read back, to go on with in place of a staged copy."""
+        count = self.put(table, rows)
+        return of_known_size(self.read(table), count)
+
     def put_text(self, name: str, lines: DataFrame) -> None:
         """Replace a folder of text. Read in name order, its files keep the order of `lines`."""
         folder = self._new_folder(name)
@@ -190,7 +196,7 @@ def job_output(spark: SparkSession, data_dir: str, out_dir: str | None) -> Itera
     """
     if out_dir is None:
         out_dir = f"{shared_folder(spark)}/backtrail-output-{uuid.uuid4().hex}"
-    elif Folder(spark, data_dir).contains(Folder(spark, out_dir)):
+    elif not is_namespace(data_dir) and Folder(spark, data_dir).contains(Folder(spark, out_dir)):
         raise ValueError(f"the target {out_dir} lies inside the input {data_dir}")
     with scratch_scope():
         yield Store(spark, out_dir)

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
 
 from backtrail.settings import task_rows
 from backtrail.sources.folders import Folder
+from backtrail.sources.footers import same_rows, stored_in
+from backtrail.sources.named import NAMESPACE, MissingTableError, is_namespace, read_named
 from backtrail.sources.schemas import EXPORT_NAMES, LSN, TABLES, ddl
 from backtrail.sources.store import Store
 
@@ -26,8 +28,8 @@ class SchemaError(ValueError):
     """An input lacks a declared column or holds it in a type that loses information."""
 
 
-def conform(source: DataFrame, table: str) -> DataFrame:
-    """The declared columns of a table, in their declared types, from any DataFrame."""
+def conform(source: DataFrame, table: str, *further: str) -> DataFrame:
+    """The declared columns of a table in their declared types, and `further` ones as they are."""
     declared, given = TABLES[table], {name.lower() for name in source.columns}
     if source.dtypes == list(declared.items()):
         return source
@@ -43,28 +45,33 @@ def conform(source: DataFrame, table: str) -> DataFrame:
         *(
             name if found[name].simpleString() == kind else source[name].cast(kind).alias(name)
             for name, kind in declared.items()
-        )
+        ),
+        *further,
     )
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the declared tables of a data folder, in its declared schema."""
-    return conform(read_any_table(spark, data_dir, table), table)
+    source = read_any_table(spark, data_dir, table)
+    return same_rows(source, conform(source, table))
 
 
 def read_any_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder with the columns that it has.
 
     It is the file or folder `<table>.parquet`, `.orc` or `.csv`. The data folder may also be the
-    output of an earlier job that published the table.
+    output of an earlier job that published the table, or `tables:<namespace>` for named tables.
     """
+    if is_namespace(data_dir):
+        return read_named(spark, f"{data_dir.removeprefix(NAMESPACE)}.{table}")
     folder = Folder(spark, data_dir)
     for kind, options in FORMATS.items():
-        if folder.exists(f"{table}.{kind}"):
-            return spark.read.load(folder.child(f"{table}.{kind}"), kind, **options)
+        if folder.exists(name := f"{table}.{kind}"):
+            frame = spark.read.load(folder.child(name), kind, **options)
+            return stored_in(frame, [folder.child(name)]) if kind == "parquet" else frame
     if table in (store := Store(spark, data_dir)):
-        return store.read(table)
-    raise FileNotFoundError(f"{data_dir} holds no table {table}")
+        return stored_in(store.read(table), store.paths(table))
+    raise MissingTableError(f"{data_dir} holds no table {table}")
 
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
