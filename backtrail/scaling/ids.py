@@ -7,6 +7,7 @@ block is of bounded size however sparse the ids are.
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ from backtrail.sources.scratch import measure, no_larger_than, stage
 
 # `totals_up_to` tells apart the keys near a limit; the others are counted in this many at a time.
 _KEYS_PER_BAND = 1024
+# Up to this many limits are instead written into the plan.
+_FEW_LIMITS = 1024
+_TOTALS = pa.schema(dict.fromkeys(("limit", "rows", "lowest", "highest"), pa.int64()))
 
 
 def id_blocks(rows: DataFrame, id_col: str) -> DataFrame:
@@ -63,9 +67,12 @@ def totals_up_to(rows: DataFrame, key: str, id_col: str, limits: DataFrame) -> D
 
     One scan answers any number of limits.
     """
-    limits, _ = measure(limits)
-    bands = limits.select(_band_of(F.col("limit")), F.lit(True).alias("is_near")).distinct()
+    limits, count = measure(limits)
     keyed = rows.select(F.col(key).alias("key"), F.col(id_col).alias("id")).dropna(subset="key")
+    if count <= min(_FEW_LIMITS, task_rows(rows.sparkSession)):
+        few = sorted({limit for (limit,) in limits.select("limit").collect()} - {None})
+        return no_larger_than(limits, _totals_up_to_few(keyed, few))
+    bands = limits.select(_band_of(F.col("limit")), F.lit(True).alias("is_near")).distinct()
     placed = lookup(
         keyed.select("*", _band_of(F.col("key"))), no_larger_than(limits, bands), ["band"], "left"
     ).select(F.when(F.col("is_near"), F.col("key")).otherwise(F.col("band")).alias("limit"), "id")
@@ -91,5 +98,21 @@ def integer_array(values: list[int]) -> Column:
     return F.from_json(F.lit(str(values)), "array<bigint>")
 
 
+def _totals_up_to_few(keyed: DataFrame, limits: list[int]) -> DataFrame:
+    """Each row finds its lowest limit by binary search, so there is only one group per limit."""
+    placed = keyed.where(F.col("key") <= max(limits, default=None)).withColumn("place", F.lit(0))
+    for bit in reversed(range(len(limits).bit_length())):
+        is_beyond = F.col("key") > F.get(integer_array(limits), F.col("place") + (2**bit - 1))
+        placed = placed.withColumn("place", F.col("place") + F.when(is_beyond, 2**bit).otherwise(0))
+    counted = placed.groupBy("place").agg(F.count("id"), F.array(F.min("id"), F.max("id")))
+    groups = {place: (count, ends) for place, count, ends in counted.collect() if count}
+    totals, rows, ends = [], 0, []
+    for place, limit in enumerate(limits):
+        count, more = groups.get(place, (0, []))
+        rows, ends = rows + count, sorted(ends[:1] + ends[-1:] + more)
+        totals.append(dict(zip(_TOTALS.names, (limit, rows, *ends[:1], *ends[-1:]))))
+    return keyed.sparkSession.createDataFrame(pa.Table.from_pylist(totals, _TOTALS))
+
+
 def _band_of(key: Column) -> Column:
     return (key - F.pmod(key, F.lit(_KEYS_PER_BAND))).alias("band")
