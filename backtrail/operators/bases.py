@@ -32,7 +32,7 @@ CHAIN_INPUT_COLUMNS = ("db", *BACKUP_COLUMNS, "is_copy_only", "backup_start_date
 
 def packed_backup() -> Column:
     """The backup in the current row as one value."""
-    return F.struct(*BACKUP_COLUMNS)
+    return F.expr(f"struct({', '.join(BACKUP_COLUMNS)})")
 
 
 def lowest_id_wins() -> Column:
@@ -116,7 +116,7 @@ def logs_from(logs: DataFrame, bases: DataFrame) -> DataFrame:
     return (
         lookup(logs, bases, ["db"], salt_by=["backup_set_id"])
         .where(F.col("last_lsn") >= F.col("base_lsn"))
-        .select("db", *BACKUP_COLUMNS, "base_lsn")
+        .selectExpr("db", *BACKUP_COLUMNS, "base_lsn")
     )
 
 
@@ -128,7 +128,7 @@ def covering_logs(later_logs: DataFrame) -> DataFrame:
 def first_log(later_logs: DataFrame) -> DataFrame:
     """Per `db`, its `base_lsn` and the `first_log`: the covering log that finished first."""
     return (
-        covering_logs(later_logs)
+        covering_logs(later_logs.where(F.isnotnull("db")))
         .groupBy("db")
         .agg(F.min("base_lsn").alias("base_lsn"), F.min(_by_finish())["backup"].alias("first_log"))
     )

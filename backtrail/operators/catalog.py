@@ -1,7 +1,7 @@
 """The backup catalog, and which of its backups and files a restore can use."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,19 +15,28 @@ from backtrail.functions.labels import (
     type_letter,
 )
 from backtrail.functions.names import fold
-from backtrail.scaling.blocks import looks_small
+from backtrail.operators.inventory import spellings
+from backtrail.scaling.blocks import is_bucketed, looks_small
+from backtrail.scaling.bloom import bloom_thinned
 from backtrail.scaling.joins import HotIds, lookup
 from backtrail.settings import task_rows
+from backtrail.sources.catalog_layout import DB_KEY, in_shards_of, is_sharded
 from backtrail.sources.scratch import measure, stage
-from backtrail.sources.tables import conform, read_table
+from backtrail.sources.tables import conform, read_any_table
 
 Databases = Sequence[str] | DataFrame | None
 
 FILE_KEY = ("backup_set_id", "family_sequence_number", "mirror")
 
+# More databases than this are hardly worth skipping shards for.
+_FEW_DATABASES = 1_000
+
 
 def scan_backup_sets(source: DataFrame) -> DataFrame:
     """Backup history with `db`, the key of its database, and the type as one capital letter."""
+    if is_sharded(source):
+        backups = conform(source, "backup_sets", DB_KEY).withColumnRenamed(DB_KEY, "db")
+        return backups.withColumn("backup_type", type_letter("backup_type"))
     return conform(source, "backup_sets").withColumns(
         {"backup_type": type_letter("backup_type"), "db": fold("database_name")}
     )
@@ -83,40 +92,61 @@ class Catalog:
     """Backup history, as `scan_backup_sets` gives it, together with its media.
 
     `all_usable` says that every backup is already known to be usable, which saves a join.
+    `sharded` is the table behind `backups`, if that is stored by database.
     """
 
     backups: DataFrame
     media: DataFrame
     all_usable: bool = False
+    sharded: DataFrame | None = None
 
     @classmethod
     def of(cls, backup_sets: DataFrame, backup_media: DataFrame) -> "Catalog":
         """A catalog from two frames of any origin that have the declared columns."""
-        return cls(scan_backup_sets(backup_sets), scan_media_families(backup_media))
+        backups, media = scan_backup_sets(backup_sets), scan_media_families(backup_media)
+        return cls(backups, media, sharded=backup_sets if is_sharded(backup_sets) else None)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Catalog":
-        """The catalog stored in a folder."""
-        return cls(
-            scan_backup_sets(read_table(spark, data_dir, "backup_sets")),
-            read_table(spark, data_dir, "backup_media"),
-        )
+        """The catalog stored in a folder or a namespace."""
+        tables = ("backup_sets", "backup_media")
+        return cls.of(*(read_any_table(spark, data_dir, table) for table in tables))
 
-    def only(self, databases: Databases) -> "Catalog":
-        """The catalog of some databases; see `filter_database`."""
+    def with_backups(self, backups: DataFrame) -> "Catalog":
+        """The catalog of some of these backups."""
+        return Catalog(backups, self.media, self.all_usable)
+
+    def named(self, databases: Databases) -> "Catalog":
+        """The catalog of some databases, as in `filter_database`; only their shards are read."""
         if databases is None:
             return self
-        return replace(self, backups=filter_database(self.backups, databases)).narrowed()
+        if self.sharded is not None and (keys := self._few_keys(databases)) is not None:
+            return self.with_backups(scan_backup_sets(self.sharded.where(in_shards_of(keys))))
+        return self.with_backups(filter_database(self.backups, databases))
+
+    def only(self, databases: Databases) -> "Catalog":
+        """`named`, with the media `narrowed` to match."""
+        return self if databases is None else self.named(databases).narrowed()
 
     def narrowed(self) -> "Catalog":
-        """If there are few backups, cut a large media table down to theirs without a shuffle."""
+        """Cut a large media table down to about that of the backups, once and without a shuffle.
+
+        Few backups are broadcast, and more of them go into a Bloom filter. That would gain nothing
+        for bucketed media, which no join shuffles.
+        """
         if looks_small(self.backups) and looks_small(self.media):
             return self
-        backups, count = measure(self.backups)
-        media = self.media
+        (backups, count), thinned = measure(self.backups), None
         if count <= task_rows(backups.sparkSession):
-            media = stage(lookup(media, backups, ["media_set_id"], "left_semi"))
-        return replace(self, backups=backups, media=media)
+            thinned = lookup(self.media, backups, ["media_set_id"], "left_semi")
+        elif self.shuffles_media:
+            thinned = bloom_thinned(self.media, backups, "media_set_id")
+        return Catalog(backups, self.media if thinned is None else stage(thinned), self.all_usable)
+
+    @cached_property
+    def shuffles_media(self) -> bool:
+        """Whether each join with many backups would shuffle a large media table."""
+        return not looks_small(self.media) and not is_bucketed(self.media, "media_set_id")
 
     @cached_property
     def databases(self) -> DataFrame:
@@ -160,34 +190,71 @@ class Catalog:
         self, backups: DataFrame, media: DataFrame, how: str = "inner"
     ) -> DataFrame:
         """Match some backups with those media rows of their set that lie in their family range."""
-        joined = backups.join(self._stripes(media), self._is_stripe_of(F.col), how)
-        return joined.drop("_stripe_set_id", "_stripe_salt")
+        if not self._has_busy_bucket(media):
+            return _join_stripes(backups, media, self._busy_sets, how)
+        is_busy = F.col("media_set_id").isin(self._busy_sets.ids)
+        busy = _join_stripes(backups.where(is_busy), media.where(is_busy), self._busy_sets, how)
+        calm = backups.where(~is_busy | is_busy.isNull())
+        return _join_stripes(calm, media, HotIds(), how).union(busy)
 
     def has_file(self, media: DataFrame) -> Column:
         """Whether `join_backup_media` would find a row for the backup in the current row."""
-        return self._stripes(media).where(self._is_stripe_of(_outer_column)).exists()
+        busy_sets = self._busy_sets
+        if not self._has_busy_bucket(media):
+            return _has_stripe(media, busy_sets, _outer_column)
+
+        def scattered(name: str) -> Column:
+            """The backups of busy sets pass through the bucketed join under arbitrary set ids."""
+            value, elsewhere = _outer_column(name), F.xxhash64(_outer_column("backup_set_id"))
+            if name != "media_set_id":
+                return value
+            return F.when(value.isin(busy_sets.ids), elsewhere).otherwise(value)
+
+        is_busy = F.col("media_set_id").isin(busy_sets.ids)
+        in_busy_set = _has_stripe(media.where(is_busy), busy_sets, _outer_column)
+        return F.when(is_busy, in_busy_set).otherwise(_has_stripe(media, HotIds(), scattered))
 
     @cached_property
     def _busy_sets(self) -> HotIds:
         """Media sets to which a large share of the backups was appended."""
         return HotIds.of(self.backups, "media_set_id")
 
-    def _stripes(self, media: DataFrame) -> DataFrame:
-        """Media with their own name for the set. The alias hides the old one from a subquery."""
-        if self._busy_sets.ids:
-            salts = self._busy_sets.every_salt(F.col("media_set_id"))
-            media = media.withColumn("_stripe_salt", salts)
-        return media.withColumnRenamed("media_set_id", "_stripe_set_id").alias("stripes")
-
-    def _is_stripe_of(self, backup: Callable[[str], Column]) -> Column:
-        in_range = F.col("family_sequence_number").between(
-            backup("first_family_number"), backup("last_family_number")
-        )
-        match = (F.col("_stripe_set_id") == backup("media_set_id")) & in_range
-        if self._busy_sets.ids:
-            salt = self._busy_sets.one_salt(backup("media_set_id"), backup("backup_set_id"))
-            match &= F.col("_stripe_salt") == salt
-        return match
+    def _has_busy_bucket(self, media: DataFrame) -> bool:
+        """Salting would shuffle bucketed media after all, so their busy sets are joined apart."""
+        return bool(self._busy_sets.ids) and is_bucketed(media, "media_set_id")
+
+    def _few_keys(self, databases: Sequence[str] | DataFrame) -> list[str] | None:
+        if not isinstance(databases, DataFrame):
+            databases = spellings(self.backups.sparkSession, databases)
+        keys = databases.select("db").dropna().distinct().take(_FEW_DATABASES + 1)
+        return [key for (key,) in keys] if len(keys) <= _FEW_DATABASES else None
+
+
+def _join_stripes(backups: DataFrame, media: DataFrame, busy_sets: HotIds, how: str) -> DataFrame:
+    joined = backups.join(_stripes(media, busy_sets), _is_stripe_of(F.col, busy_sets), how)
+    return joined.drop("_stripe_set_id", "_stripe_salt")
+
+
+def _has_stripe(media: DataFrame, busy_sets: HotIds, backup: Callable[[str], Column]) -> Column:
+    return _stripes(media, busy_sets).where(_is_stripe_of(backup, busy_sets)).exists()
+
+
+def _stripes(media: DataFrame, busy_sets: HotIds) -> DataFrame:
+    """Media with their own name for the set. The alias hides the old one from a subquery."""
+    if busy_sets.ids:
+        media = media.withColumn("_stripe_salt", busy_sets.every_salt(F.col("media_set_id")))
+    return media.withColumnRenamed("media_set_id", "_stripe_set_id").alias("stripes")
+
+
+def _is_stripe_of(backup: Callable[[str], Column], busy_sets: HotIds) -> Column:
+    in_range = F.col("family_sequence_number").between(
+        backup("first_family_number"), backup("last_family_number")
+    )
+    match = (F.col("_stripe_set_id") == backup("media_set_id")) & in_range
+    if busy_sets.ids:
+        salt = busy_sets.one_salt(backup("media_set_id"), backup("backup_set_id"))
+        match &= F.col("_stripe_salt") == salt
+    return match
 
 
 def _is_regular() -> Column:

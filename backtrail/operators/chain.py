@@ -21,6 +21,7 @@ from backtrail.operators.bases import (
 from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.tail import log_chain
 from backtrail.scaling.joins import lookup
+from backtrail.settings import task_rows
 from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 # The stages in between are the differential and the first log.
@@ -33,10 +34,12 @@ class Chains:
     """A set of chains, each identified by its full.
 
     `bases` has one row per chain: `db`, the backups `full` and `diff`, and `base_lsn`.
-    `first_logs` has the `first_log` per `db` and `base_lsn`. `logs` are the candidates for the
-    tails, which are only searched when they are asked for.
+    `first_logs` has the `first_log` per `db` and `base_lsn`; unless there is one chain per
+    database, the bases carry it too. `logs` are the candidates for the tails, which are only
+    searched when they are asked for. `catalog` has the media of all these.
     """
 
+    catalog: Catalog
     bases: DataFrame
     first_logs: DataFrame
     logs: DataFrame
@@ -52,6 +55,8 @@ class Chains:
     def heads(self) -> DataFrame:
         """The bases with their `full_set_id`, `first_log` and `seed_lsn`."""
         named = self.bases.withColumn("full_set_id", F.col("full.backup_set_id"))
+        if not self.one_per_database:
+            return view_of(self.bases, named.withColumn("seed_lsn", F.col("first_log.last_lsn")))
         return no_larger_than(self.bases, lookup(named, self.seeds, ["db", "base_lsn"], "left"))
 
     @cached_property
@@ -62,16 +67,27 @@ class Chains:
     @cached_property
     def backups(self) -> DataFrame:
         """For one chain per database: a row per `db` and backup, with `stage` and `log_level`."""
-        return union_chain(self.heads, self.tails)
+        leading = self.bases.unionByName(self.first_logs, allowMissingColumns=True)
+        return union_chain(leading, self.tails)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """The usable files of `backups`."""
+        return self.catalog.files(self.backups)
+
+    @property
+    def are_short(self) -> bool:
+        """Whether every chain is known to fit a task."""
+        return measure(self.logs)[1] <= task_rows(self.logs.sparkSession)
 
 
 def current_chains(catalog: Catalog, max_full_date: date | None = None) -> Chains:
     """The chain of every database, from its latest full started by the given day."""
     pairs = latest_full_and_diff(catalog.usable(FULL, DIFFERENTIAL), max_full_date)
     bases = stage(restore_base_lsn(pairs))
-    logs = _candidate_logs(catalog, bases)
+    catalog, logs = _candidates(catalog, bases, bases)
     first_logs, _ = measure(no_larger_than(logs, first_log(logs)))
-    return Chains(bases, first_logs, logs, one_per_database=True)
+    return Chains(catalog, bases, first_logs, logs, one_per_database=True)
 
 
 def chains_from(catalog: Catalog, fulls: DataFrame) -> Chains:
@@ -83,26 +99,37 @@ def chains_of_pairs(catalog: Catalog, pairs: DataFrame) -> Chains:
     """The chain of each given `db`, `full` and `diff`, which may be null."""
     bases, _ = measure(view_of(pairs, restore_base_lsn(pairs)))
     earliest = no_larger_than(bases, bases.groupBy("db").agg(F.min("base_lsn").alias("base_lsn")))
-    logs = _candidate_logs(catalog, earliest)
-    first_logs, _ = measure(no_larger_than([bases, logs], first_log_per_base(logs, bases)))
-    return Chains(bases, first_logs, logs)
+    catalog, logs = _candidates(catalog, bases, earliest)
+    found, key = no_larger_than([bases, logs], first_log_per_base(logs, bases)), ["db", "base_lsn"]
+    bases = stage(lookup(bases, found, key, "left"))
+    first_logs = bases.select(*key, "first_log").where(F.isnotnull("first_log")).distinct()
+    return Chains(catalog, bases, measure(no_larger_than(bases, first_logs))[0], logs)
 
 
 def union_chain(heads: DataFrame, tails: DataFrame, by: Sequence[str] = ("db",)) -> DataFrame:
     """The four stages of every chain as rows of backups; `by` tells the chains apart."""
     leading = (
-        heads.select(*by, F.posexplode(F.array("full", "diff", "first_log")))
-        .where(F.col("col").isNotNull())
-        .select(*by, "col.*", (F.col("pos") + FULL_STAGE).alias("stage"))
+        heads.selectExpr(*by, "posexplode(array(`full`, diff, first_log))")
+        .where("col IS NOT NULL")
+        .selectExpr(*by, "col.*", f"pos + {FULL_STAGE} AS stage")
     )
-    following = tails.select(*by, *BACKUP_COLUMNS, F.lit(TAIL_STAGE).alias("stage"), "log_level")
+    following = tails.selectExpr(*by, *BACKUP_COLUMNS, f"{TAIL_STAGE} AS stage", "log_level")
     return leading.unionByName(following, allowMissingColumns=True)
 
 
-def _candidate_logs(catalog: Catalog, bases: DataFrame) -> DataFrame:
-    """Most logs end before the base, so only the others are looked up in the media.
+def _candidates(
+    catalog: Catalog, bases: DataFrame, earliest: DataFrame
+) -> tuple[Catalog, DataFrame]:
+    """A catalog for the rest of the work, and the usable logs from the `earliest` bases on.
 
-    `base_lsn` is never null here. Naming it keeps the optimizer from doing the lookup first.
+    Most logs end before the base, so only the others are looked up in the media. `base_lsn` is
+    never null for them; naming it keeps the optimizer from doing the lookup first. Media that each
+    join would shuffle are first cut down to those of the bases and of these logs.
     """
-    later = logs_from(filter_backup_type(catalog.regular, LOG), bases)
-    return stage(later.where(catalog.has_kept_file() | F.isnull("base_lsn")))
+    later = logs_from(filter_backup_type(catalog.regular, LOG), earliest)
+    if catalog.shuffles_media:
+        chosen = bases.select("db", F.inline(F.array_compact(F.array("full", "diff"))))
+        wanted = later.unionByName(chosen, allowMissingColumns=True)
+        catalog = catalog.with_backups(wanted).narrowed()
+        later = filter_backup_type(catalog.backups, LOG)
+    return catalog, stage(later.where(catalog.has_kept_file() | F.isnull("base_lsn")))

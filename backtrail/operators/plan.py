@@ -11,8 +11,8 @@ from backtrail.operators.catalog import Catalog, file_labels
 from backtrail.operators.chain import CHAIN_ORDER, FULL_STAGE, current_chains
 from backtrail.operators.relocation import relocate
 from backtrail.scaling.joins import lookup
-from backtrail.scaling.running import rows_so_far, running
-from backtrail.sources.scratch import no_larger_than, view_of
+from backtrail.scaling.running import rows_so_far, running, running_in_windows
+from backtrail.sources.scratch import measure, no_larger_than, view_of
 
 FILE_ORDER = (*CHAIN_ORDER, "family_sequence_number", "mirror")
 PLAN_COLUMNS = (
@@ -26,18 +26,24 @@ PLAN_COLUMNS = (
 
 
 def number_files(
-    files: DataFrame, by: Sequence[str] = ("db",), order: Sequence[str] = FILE_ORDER
+    files: DataFrame,
+    by: Sequence[str] = ("db",),
+    order: Sequence[str] = FILE_ORDER,
+    are_short: bool = False,
 ) -> DataFrame:
-    """Add each file's position: `bak_id` in its chain, `restore_order` within its stripe number."""
+    """Add each file's position: `bak_id` in its chain, `restore_order` within its stripe number.
+
+    `are_short` promises that every chain fits a task, which saves measuring the files.
+    """
     numbers = {"bak_id": rows_so_far(), "restore_order": rows_so_far("family_sequence_number")}
-    numbered = running(files, by, order, **numbers)
+    numbered = (running_in_windows if are_short else running)(files, by, order, **numbers)
     narrowed = numbered.withColumns({name: F.col(name).cast("int") for name in numbers})
     return view_of(numbered, narrowed)
 
 
 def chain_files(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
     """The files of every database's chain, with all that is known about them."""
-    return catalog.files(current_chains(catalog, max_full_date).backups)
+    return current_chains(catalog, max_full_date).files
 
 
 def planned_files(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
@@ -45,9 +51,11 @@ def planned_files(catalog: Catalog, max_full_date: date | None = None) -> DataFr
     return number_files(chain_files(catalog, max_full_date))
 
 
-def as_plan(files: DataFrame, by: Sequence[str] = ("db",), also: Sequence[str] = ()) -> DataFrame:
+def as_plan(
+    files: DataFrame, by: Sequence[str] = ("db",), also: Sequence[str] = (), are_short: bool = False
+) -> DataFrame:
     """The files of chains as a plan, optionally keeping some of the columns that order them."""
-    numbered = number_files(files.select(*by, *FILE_ORDER, *file_labels()), by)
+    numbered = number_files(files.select(*by, *FILE_ORDER, *file_labels()), by, are_short=are_short)
     return view_of(numbered, numbered.select(*by, *PLAN_COLUMNS, *also))
 
 
@@ -59,7 +67,8 @@ def plan_of_steps(files: DataFrame) -> DataFrame:
 
 def restore_plan(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
     """The plan of every database, from its latest full started by the given day."""
-    return as_plan(chain_files(catalog, max_full_date))
+    chains = current_chains(catalog, max_full_date)
+    return as_plan(chains.files, are_short=chains.are_short)
 
 
 def sort_plan(plan: DataFrame, by: str = "bak_id") -> DataFrame:
@@ -98,6 +107,7 @@ def relocate_plan(plan: DataFrame, rewrites: Rewrites) -> DataFrame:
 
 def mask_plan(plan: DataFrame) -> DataFrame:
     """A plan for outsiders: databases become db1, db2, ... and share hosts are hidden."""
+    plan, _ = measure(plan)
     databases = no_larger_than(plan, plan.select("db").distinct())
     positions = running(databases, [], ["db"], position=rows_so_far())
     alias = F.concat(F.lit("db"), "position")

@@ -93,9 +93,10 @@ def choose_fulls(calls: DataFrame, points: DataFrame) -> DataFrame:
 def plans_per_full(catalog: Catalog, points: DataFrame, wanted: DataFrame) -> DataFrame:
     """The plan of each restore point whose `full_set_id` is wanted, keyed by that."""
     pairs = lookup(points, wanted, _CHAIN, "left_semi").select("db", "full", "diff")
-    chains = chains_of_pairs(catalog, pairs)
+    chains = chains_of_pairs(catalog, no_larger_than(points, pairs))
     tails = lookup(chains.tails, chains.heads, ["db", "seed_lsn"], salt_by=["backup_set_id"])
-    return as_plan(catalog.files(union_chain(chains.heads, tails, _CHAIN)), _CHAIN)
+    files = chains.catalog.files(union_chain(chains.heads, tails, _CHAIN))
+    return as_plan(files, _CHAIN, are_short=chains.are_short)
 
 
 def plans_for_calls(calls: DataFrame, plans: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def plans_for_calls(calls: DataFrame, plans: DataFrame) -> DataFrame:
 def scripts_for_calls(calls: DataFrame, plans: DataFrame, rewrites: Rewrites) -> DataFrame:
     """The statements of every call that asks for a script, in the caller's own spelling."""
     asking = no_larger_than(calls, calls.where(F.col("output_mode").isin(*SCRIPT_MODES)))
-    needed = no_larger_than(plans, lookup(plans, asking, _CHAIN, "left_semi"))
+    needed, _ = measure(no_larger_than(plans, lookup(plans, asking, _CHAIN, "left_semi")))
     files = join_many(relocate_plan(number_statements(needed, _CHAIN), rewrites), asking, _CHAIN)
     steps = files.unionByName(recovery_steps(asking, needed, _CHAIN), allowMissingColumns=True)
     return steps.select(

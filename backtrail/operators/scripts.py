@@ -1,6 +1,6 @@
 """Restore scripts: plans put into words."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -43,20 +43,22 @@ def restore_outputs(
     max_full_date: date | None = None,
     rewrites: Rewrites = (),
     names: DataFrame | None = None,
+    keep_plan: Callable[[DataFrame], DataFrame] = stage,
 ) -> RestoreOutputs:
     """The plan, the script or both, from one resolution of the chains. Other modes give neither.
 
     By default there is a script for every `db` of the catalog. Given `names`, as `spellings` makes
-    them, there is one for each name, with that spelling in its statements and as its `db`.
+    them, there is one for each name, with that spelling in its statements and as its `db`. The
+    script is made from the stored plan that `keep_plan` returns.
     """
     if output_mode not in PLAN_MODES + SCRIPT_MODES:
         return RestoreOutputs(None, None)
     plan = relocate_plan(restore_plan(catalog, max_full_date), rewrites)
-    subjects = catalog.databases if names is None else names
-    return RestoreOutputs(
-        plan if output_mode in PLAN_MODES else None,
-        script_of_plan(plan, subjects) if output_mode in SCRIPT_MODES else None,
-    )
+    if output_mode == PLAN:
+        return RestoreOutputs(plan, None)
+    plan = keep_plan(plan)
+    script = script_of_plan(plan, catalog.databases if names is None else names)
+    return RestoreOutputs(plan if output_mode in PLAN_MODES else None, script)
 
 
 def number_statements(plan: DataFrame, by: Sequence[str]) -> DataFrame:

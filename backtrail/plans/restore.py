@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrail.operators import plan, requests, scripts
-from backtrail.operators.catalog import Catalog, filter_database, list_files
+from backtrail.operators.catalog import Catalog, list_files
 from backtrail.operators.chain import current_chains
 from backtrail.operators.inventory import placements, spellings
 from backtrail.operators.storage import verified_catalog
@@ -97,16 +98,14 @@ def relocated_outputs(
     `restore_script`.
     """
     names = _names(spark, databases, keep_spelling)
-    with job_output(spark, data_dir, out_dir) as store:
+    if output_mode not in scripts.PLAN_MODES + scripts.SCRIPT_MODES:
+        return None
+    with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
         catalog = Catalog.read(spark, data_dir).only(databases)
         rewrites = read_rewrites(spark, data_dir)
-        outputs = scripts.restore_outputs(catalog, output_mode, max_full_date, rewrites, names)
-        if outputs.script is None:
-            return None if outputs.plan is None else store.publish("plan", outputs.plan)
-        with store.commit() as commit:
-            if outputs.plan is not None:
-                commit.put("plan", outputs.plan)
-            return put_script(commit, outputs.script)
+        keep = partial(commit.keep, "plan") if output_mode in scripts.PLAN_MODES else stage
+        both = scripts.restore_outputs(catalog, output_mode, max_full_date, rewrites, names, keep)
+        return keep(both.plan) if both.script is None else put_script(commit, both.script)
 
 
 def striped_restore_script(
@@ -129,7 +128,7 @@ def server_recovery_runbook(
     Also publishes `unplanned`, the registered databases that cannot be restored.
     """
     with job_output(spark, data_dir, out_dir) as store, store.commit() as commit:
-        planned = plan.restore_plan(Catalog.read(spark, data_dir))
+        planned = stage(plan.restore_plan(Catalog.read(spark, data_dir)))
         registered = placements(read_table(spark, data_dir, "database_inventory"))
         commit.put("unplanned", registered.join(planned.select("db").distinct(), "db", "left_anti"))
         return put_script(commit, scripts.server_runbook(planned, registered), "server", "line_no")
@@ -207,10 +206,12 @@ def _resolve_calls(
     distinct = requests.distinct_calls(read_table(spark, data_dir, "restore_requests"))
     asked = stage(distinct.where(F.col("output_mode").isin(*modes)))
     whole = Catalog.read(spark, data_dir)
-    catalog = Catalog(filter_database(whole.backups, asked), whole.media)
+    catalog = whole.named(asked)
     points = stage(requests.restore_points(catalog))
     calls = requests.choose_fulls(asked, points)
-    return calls, requests.plans_per_full(whole, points, calls)
+    # The fulls select their own logs, so naming their databases again only helps to skip shards.
+    with_logs = whole if whole.sharded is None else catalog
+    return calls, requests.plans_per_full(with_logs, points, calls)
 
 
 def _names(spark: SparkSession, databases: Sequence[str] | None, keep: bool) -> DataFrame | None:

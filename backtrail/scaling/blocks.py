@@ -1,5 +1,6 @@
 """Finding the groups that are too large for one task, and cutting them into ordered blocks."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,12 @@ def looks_small(frame: DataFrame) -> bool:
     return estimated_bytes <= task_rows(frame.sparkSession) * _STORED_ROW_BYTES
 
 
+def is_bucketed(frame: DataFrame, key: str) -> bool:
+    """Whether a frame is already divided by a key, so that a join on it need not shuffle it."""
+    partitioning = frame._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    return re.fullmatch(rf"hashpartitioning\({key}#\w+, \d+\)", partitioning) is not None
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a frame for broadcast only if its measured size allows it."""
     frame, rows = measure(frame)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from backtrail.functions.paths import Rewrites
 from backtrail.operators import feed, requests
-from backtrail.operators.catalog import Catalog, filter_database
+from backtrail.operators.catalog import Catalog
 from backtrail.operators.scripts import PLAN_MODES, SCRIPT_MODES
 from backtrail.sources.scratch import no_larger_than, stage
 from backtrail.sources.store import Commit, Store
@@ -52,8 +52,7 @@ def answer_calls(
         fresh = Upsert(commit, batch, ["request_id"]).insert_new(ANSWERED, batch.distinct())
         has_output = F.col("output_mode").isin(*PLAN_MODES, *SCRIPT_MODES)
         asked = stage(requests.distinct_calls(fresh).where(has_output))
-        named = Catalog(filter_database(catalog.backups, asked), catalog.media)
-        points = stage(requests.restore_points(named))
+        points = stage(requests.restore_points(catalog.named(asked)))
         calls = stage(requests.choose_fulls(asked, points))
 
         fulls = Upsert(commit, calls, ["full_set_id"])

@@ -2,43 +2,23 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from backtrail.operators.catalog import Catalog
 from backtrail.operators.chain import current_chains
-from backtrail.plans import purges, restore
+from backtrail.operators.purge import find_id_range
+from backtrail.plans import purge_planning, purges, restore
+from backtrail.plans.defaults import SNAPSHOT_TIME
 from backtrail.scaling.joins import lookup
+from backtrail.sources.footers import row_count
+from backtrail.sources.tables import read_any_table
+from tests.physical import jobs_run, physical_plan
 
 
-def physical_plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def session(spark):
-    """A session that, as on large tables, broadcasts nothing of its own accord."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.maxMetadataStringLength", 2_000)
-    return session
-
-
-@pytest.fixture
-def written(monkeypatch):
-    """The physical plan of every Parquet write, in order."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, *arguments, **options):
-        plans.append(physical_plan(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
-
-
-def test_choosing_the_bases_needs_no_window_and_thins_out_logs_early(session, fleet_dir, written):
-    current_chains(Catalog.read(session, fleet_dir))
+def test_choosing_the_bases_needs_no_window_and_thins_out_logs_early(unhinted, fleet_dir, written):
+    current_chains(Catalog.read(unhinted, fleet_dir))
     assert not any("Window" in plan or "description" in plan for plan in written)
     candidate_logs = written[1]
     assert re.findall(r"\w+(?:Merge|Hash)Join", candidate_logs) == [
@@ -47,14 +27,14 @@ def test_choosing_the_bases_needs_no_window_and_thins_out_logs_early(session, fl
     ]
 
 
-def test_a_table_of_calls_stages_few_tables(session, fleet_dir, written):
-    restore.requested_restore_plans(session, fleet_dir)
+def test_a_table_of_calls_stages_few_tables(unhinted, fleet_dir, written):
+    restore.requested_restore_plans(unhinted, fleet_dir)
     *staged, _ = written
     assert len(staged) <= 5
 
 
-def test_a_purge_rewrites_the_table_without_a_shuffle(session, fleet_dir, written):
-    deleted = purges.counter_purge(session, fleet_dir, batch_size=5)
+def test_a_purge_rewrites_the_table_without_a_shuffle(unhinted, fleet_dir, written):
+    deleted = purges.counter_purge(unhinted, fleet_dir, batch_size=5)
     (survivors,) = written
     assert "Exchange" not in survivors
     assert "GreaterThan(id" in survivors
@@ -62,7 +42,38 @@ def test_a_purge_rewrites_the_table_without_a_shuffle(session, fleet_dir, writte
 
 
 @pytest.mark.parametrize(("rows", "is_broadcast"), [(100, True), (101, False)])
-def test_only_a_table_measured_to_be_small_is_broadcast(session, rows, is_broadcast):
-    session.conf.set("spark.backtrail.taskRows", 100)
-    joined = lookup(session.range(10), session.range(rows), ["id"])
+def test_only_a_table_measured_to_be_small_is_broadcast(unhinted, rows, is_broadcast):
+    unhinted.conf.set("spark.backtrail.taskRows", 100)
+    joined = lookup(unhinted.range(10), unhinted.range(rows), ["id"])
     assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [
+        (restore.restore_plan, 20),
+        (restore.requested_restore_plans, 46),
+        (purge_planning.purge_dry_run, 12),
+    ],
+)
+def test_the_main_jobs_take_few_spark_jobs(spark, data_root, job, most):
+    assert jobs_run(spark, lambda: job(spark, str(data_root / "sf0.001")).collect()) <= most
+
+
+@pytest.mark.parametrize("has_statistics", [True, False])
+def test_the_id_range_takes_no_unfiltered_scan(unhinted, tmp_path, monkeypatch, has_statistics):
+    late_first = pa.table({"id": [3, 5, 8, 9], "tick": [2**31 - 1, 0, 0, None]})
+    pq.write_table(late_first, tmp_path / "t.parquet", 2, write_statistics=has_statistics)
+    counters, plans = read_any_table(unhinted, str(tmp_path), "t"), []
+    collect = type(counters).collect
+
+    def record(frame):
+        rows = collect(frame)
+        plans.append(physical_plan(frame))
+        return rows
+
+    monkeypatch.setattr(type(counters), "collect", record)
+    assert find_id_range(counters, None, SNAPSHOT_TIME) == (3, 8) and row_count(counters) == 4
+    end, begin, count = plans
+    assert "LessThanOrEqual(tick" in end and "PushedAggregation: [COUNT(*)]" in count
+    assert ("PushedAggregation: [MIN(id)]" if has_statistics else "LessThanOrEqual(id,5)") in begin
