@@ -23,7 +23,7 @@ from backtrail.streaming.sink import commit_each_batch
 USABLE_FILES = "usable_files"
 SEEN_BACKUPS = "seen_backups"
 SEEN_MEDIA = "seen_media"
-REGULAR_BACKUPS = "regular_backups"
+USABLE_BACKUPS = "usable_backups"
 PLAN = "plan"
 STRETCHES = "covered_stretches"
 ALERTS = "open_alerts"
@@ -71,14 +71,19 @@ def match_files(backup_sets: DataFrame, backup_media: DataFrame, store: Store) -
 
 
 def maintain_plans(backup_sets: DataFrame, store: Store, media: DataFrame) -> DataStreamWriter:
-    """Keep `plan` equal to the restore plan of all backups seen; only touched databases replan."""
+    """Keep `plan` equal to the restore plan of all backups seen; only touched databases replan.
+
+    A backup is found usable once, when it arrives. Of the history, only the chosen backups are
+    looked up in the media again.
+    """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        arrived = view_of(batch, Catalog.of(batch, media).regular.select(*CHAIN_INPUT_COLUMNS))
+        usable = Catalog.of(batch, media).narrowed().usable()
+        arrived = stage(usable.select(*CHAIN_INPUT_COLUMNS))
         databases = Upsert(commit, arrived, ["db"])
-        databases.append(REGULAR_BACKUPS, arrived)
-        history = Catalog(databases.read(REGULAR_BACKUPS), media)
-        databases.replace(PLAN, restore_plan(history.narrowed()))
+        databases.append(USABLE_BACKUPS, arrived)
+        history = Catalog(databases.read(USABLE_BACKUPS), media, all_usable=True)
+        databases.replace(PLAN, restore_plan(history))
 
     return commit_each_batch(backup_sets, store, update)
 
