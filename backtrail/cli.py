@@ -20,6 +20,7 @@ from backtrail.sources.scratch import scratch_scope
 
 Job = Callable[..., DataFrame | None]
 
+_FOLDER = "the folder that holds the input tables, or tables:NAMESPACE"
 _OPTION_TYPES = {
     str: {"type": str},
     bool: {"action": "store_true"},
@@ -55,7 +56,6 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in _parameters(job):
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("--save", help="write the result as Parquet to this new folder")
@@ -76,7 +76,7 @@ def main(
     logging.getLogger("backtrail").setLevel(logging.INFO)
     spark = spark or build_session()
     with scratch_scope():
-        result = job(spark, options["data_dir"], **given)
+        result = job(spark, **given)
         if result is not None and save:
             result.write.parquet(save)
             result = spark.read.parquet(save)
@@ -85,11 +85,14 @@ def main(
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+    return list(inspect.signature(job).parameters.values())[1:]
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    """An argument that is a dataclass becomes one option for each of its fields."""
+    """An argument without a default is positional; a dataclass gives an option for each field."""
+    if default is inspect.Parameter.empty:
+        command.add_argument(name, help=_FOLDER if name.endswith("_dir") else "a table's name")
+        return
     if is_dataclass(kind):
         for field in fields(kind):
             _add_option(command, field.name, field.type, getattr(default, field.name))

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from inspect import signature
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,7 +83,8 @@ def test_job_matches_its_sql(checks, case):
 
 
 def test_only_estimates_and_advice_have_no_sql():
-    assert set(all_jobs()) - set(JOBS) == {
+    on_folders = {n for n, job in all_jobs().items() if "data_dir" in signature(job).parameters}
+    assert on_folders - set(JOBS) == {
         "approx_backup_duration_quantiles",
         "approx_expired_value_quantiles",
         "approx_series_per_day",
