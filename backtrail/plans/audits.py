@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from backtrail.functions.labels import LOG
 from backtrail.operators import log_health, validation
-from backtrail.operators.catalog import Catalog
+from backtrail.operators.catalog import Catalog, scan_backup_sets
 from backtrail.operators.chain import current_chains
+from backtrail.operators.overwrites import overwritten_files
 from backtrail.operators.plan import planned_files
 from backtrail.operators.protection import stop_reasons
+from backtrail.operators.restore_audit import audit_restores
 from backtrail.operators.storage import missing_files
 from backtrail.operators.tail import join_log_successor
 from backtrail.sources.store import job_output
@@ -79,3 +81,15 @@ def plan_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_size_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fulls whose size jumped or collapsed, so that a restore can start from an earlier one."""
     return validation.size_outliers(validation.sized_fulls(Catalog.read(spark, data_dir)))
+
+
+def overwritten_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a later backup has written over, and whether a plan still relies on them."""
+    catalog = Catalog.read(spark, data_dir)
+    return overwritten_files(catalog, current_chains(catalog).backups)
+
+
+def restore_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which recorded restores rest on an unbroken sequence from a full, and why others do not."""
+    backups = scan_backup_sets(read_table(spark, data_dir, "backup_sets"))
+    return audit_restores(read_table(spark, data_dir, "restore_history"), backups)

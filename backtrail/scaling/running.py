@@ -47,6 +47,11 @@ def max_so_far(value: Column | str, inclusive: bool = True) -> Total:
     return Total(value, inclusive, F.max, F.greatest, None)
 
 
+def min_so_far(value: Column | str, inclusive: bool = True) -> Total:
+    """The least non-null value up to this row, or up to the one before."""
+    return Total(value, inclusive, F.min, F.least, None)
+
+
 def rows_so_far(*within: str) -> Total:
     """The row's number from 1, optionally among the rows that agree in some further columns."""
     return replace(sum_so_far(F.lit(1)), within=within)
