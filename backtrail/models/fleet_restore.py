@@ -1,42 +1,37 @@
 """A timetable for restoring the whole fleet after the loss of a site.
 
-Each database is first fetched from every place that holds its files and then restored on its
-server. Storage hosts, the tape library and servers each have a fixed number of lanes, and a lane
-does one thing at a time, so nothing is ever overloaded. A free lane always takes the most urgent
-database that is ready for it, and never idles while there is one.
+While a database is restored, it holds one slot on its server, on each of its storage hosts and, if
+it has tapes, in the tape library. Running sums over each resource, the most sensitive databases
+first, tell when a database is due: how soon it could be back if nothing else were in the way. The
+databases are cut into waves by that time. The waves are packed side by side, each in its own task,
+and a running sum of their lengths puts them one after another.
 """
 
-from dataclasses import dataclass
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.functions.labels import DISK_CODES, TAPE_CODES
+from backtrail.functions.labels import TAPE_CODES
 from backtrail.functions.names import fold
 from backtrail.functions.paths import storage_host
-from backtrail.models.restore_time import BACKUP_TRAITS, DurationModel
+from backtrail.models.restore_time import estimate_by_curves
+from backtrail.operators.chain import Chains
 from backtrail.scaling.joins import lookup
-from backtrail.scaling.queues import serve_queues
-from backtrail.scaling.running import rows_so_far, running
-from backtrail.sources.scratch import stage, view_of
+from backtrail.scaling.running import max_so_far, rows_so_far, running, sum_so_far
+from backtrail.sources.scratch import measure, no_larger_than, stage
 
 TAPE_LIBRARY = "tape library"
 SPARE_SERVER = "spare"
 
-_WORK_COLUMNS = ("priority", "db", "rpo_minutes", "phase", "resource", "bytes")
-
+# Slots stand idle at the end of each wave, so smaller waves give a longer timetable.
+WAVE_SIZE = 512
 
-@dataclass(frozen=True)
-class Capacity:
-    """How many things each kind of resource can do at once, unless its own limit is recorded."""
+# A curve can be extrapolated to nonsense. Such a restore is booked for half a million years, so
+# that the sums still fit 64 bits.
+LONGEST_SECONDS = 2**44
 
-    host_lanes: int = 4
-    tape_drives: int = 4
-    server_lanes: int = 2
-
-    def __post_init__(self) -> None:
-        if min(self.host_lanes, self.tape_drives, self.server_lanes) < 1:
-            raise ValueError(f"every resource needs at least one lane: {self}")
+_RESTORE = ("db", "rpo_minutes", "server", "duration_seconds")
 
 
 def recorded_limits(capacities: DataFrame) -> DataFrame:
@@ -49,76 +44,99 @@ def recorded_limits(capacities: DataFrame) -> DataFrame:
     return capacities.groupBy(resource).agg(*lowest)
 
 
-def schedule_restores(
-    files: DataFrame,
-    placements: DataFrame,
-    limits: DataFrame,
-    model: DurationModel,
-    capacity: Capacity,
+def restore_demands(
+    chains: Chains, curves: DataFrame, placements: DataFrame, limits: DataFrame
 ) -> DataFrame:
-    """One row per fetch and per restore of the chains' files, timed in seconds from the start.
+    """Per planned `db`: its `rpo_minutes`, `server`, `duration_seconds` and what it `needs`.
 
-    A database goes to the server of its strictest registration, or else to the spare one.
+    It goes to the server of its strictest registration, or else to the spare one. It takes as long
+    as the curves say, or as its slowest resource needs for its bytes. A resource without a recorded
+    limit has one slot and any speed.
     """
-    loads, limits = stage(_loads(files, model)), stage(limits)
-    totals = loads.groupBy("db").agg(
-        F.sum("bytes").alias("bytes"), F.sum("restore_seconds").alias("seconds")
-    )
+    planned = stage(chains.backups)
+    sizes = planned.groupBy("db").agg(F.sum("backup_size").alias("bytes"))
     strictest = F.min_by("server", F.struct(F.isnull("rpo_minutes"), "rpo_minutes", "server"))
     homes = placements.groupBy("db").agg(
         strictest.alias("server"), F.min("rpo_minutes").alias("rpo_minutes")
     )
-    housed = totals.join(homes, "db", "left").fillna(SPARE_SERVER, ["server"])
-    urgency = [F.col("rpo_minutes").asc_nulls_last(), "seconds", "db"]
-    ranked = stage(running(housed, [], urgency, priority=rows_so_far()))
-
-    def queue(work: DataFrame, phase: str, resource: Column, lanes: Column) -> DataFrame:
-        placed = work.withColumns({"phase": F.lit(phase), "resource": resource})
-        seconds = F.greatest("seconds", F.ceil(F.col("bytes") / F.col("bytes_per_second")))
-        limited = lookup(placed, limits, ["resource"], "left").withColumns(
-            {"lanes": F.coalesce("slots", lanes), "seconds": seconds}
+    housed = estimate_by_curves(planned, curves).join(sizes, "db").join(homes, "db", "left")
+    housed = stage(housed.fillna(SPARE_SERVER, ["server"]))
+
+    host = F.concat(F.lit("host "), storage_host(F.col("physical_device_name")))
+    tape = F.when(F.col("device_type").isin(*TAPE_CODES), TAPE_LIBRARY)
+    sources = chains.catalog.files(planned).select("db", F.explode(F.array(host, tape)))
+    servers = housed.select("db", F.concat(F.lit("server "), "server").alias("resource"))
+    needs = (
+        lookup(servers.union(sources).dropna().distinct(), limits, ["resource"], "left")
+        .fillna(1, ["slots"])
+        .groupBy("db")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("resource", "slots"))).alias("needs"),
+            F.min("bytes_per_second").alias("speed"),
         )
-        finish = (F.col("start_seconds") + F.col("seconds")).alias("finish_seconds")
-        return serve_queues(limited).select(*_WORK_COLUMNS, "lane", "start_seconds", finish)
-
-    needed = lookup(loads, view_of(ranked, ranked.drop("bytes", "seconds")), ["db"])
-    on_tape = F.col("source") == TAPE_LIBRARY
-    fetches = queue(
-        needed.withColumns({"seconds": F.col("fetch_seconds"), "ready": F.lit(0)}),
-        "fetch",
-        F.coalesce("source", F.concat(F.lit("devices of "), "server")),
-        F.when(on_tape, capacity.tape_drives).otherwise(capacity.host_lanes),
-    )
-    fetched = ranked.join(fetches.groupBy("db").agg(F.max("finish_seconds").alias("ready")), "db")
-    server = F.concat(F.lit("server "), "server")
-    return fetches.union(queue(fetched, "restore", server, F.lit(capacity.server_lanes)))
-
-
-def _loads(files: DataFrame, model: DurationModel) -> DataFrame:
-    """Per database and source, the bytes and the time to fetch them and to restore from disk."""
-    original = F.min_by(F.struct("physical_device_name", "device_type"), "mirror")
-    stripes = (
-        files.groupBy("db", "backup_set_id", "family_sequence_number", *BACKUP_TRAITS)
-        .agg(original.alias("original"))
-        .select("db", *BACKUP_TRAITS, "original.*")
-    )
-    source = F.when(F.col("device_type").isin(*TAPE_CODES), TAPE_LIBRARY).otherwise(
-        F.concat(F.lit("host "), storage_host(F.col("physical_device_name")))
     )
-    families = F.col("last_family_number").cast("int") - F.col("first_family_number") + 1
+    duration = F.greatest(F.lit(1.0), "estimated_seconds", F.col("bytes") / F.col("speed"))
+    timed = housed.join(needs, "db").withColumn("duration_seconds", duration)
+    return timed.select(*_RESTORE, "needs")
 
-    def total_share(per_backup: Column) -> Column:
-        return F.ceil(F.sum((per_backup / families).cast("decimal(24,3)"))).cast("long")
 
-    predicted = model.seconds()
-    return (
-        stripes.withColumns({"source": source, "from_source": predicted})
-        .withColumn("device_type", F.lit(DISK_CODES[0]))
-        .withColumn("from_disk", predicted)
-        .groupBy("db", "source")
-        .agg(
-            total_share(F.greatest("backup_size", F.lit(0))).alias("bytes"),
-            total_share(F.col("from_source")).alias("fetch_seconds"),
-            total_share(F.col("from_disk")).alias("restore_seconds"),
-        )
+def schedule_restores(demands: DataFrame, wave_size: int = WAVE_SIZE) -> DataFrame:
+    """Give each of `restore_demands` its `start_second` and `end_second`, overloading no resource.
+
+    Of two databases that need the same resources, the more sensitive never starts later.
+    """
+    if wave_size < 1:
+        raise ValueError(f"a wave needs at least one database, not {wave_size}")
+    ranked = running(_with_due_times(demands), [], ["due", *_urgency()], rank=rows_so_far())
+    packed = stage(_pack(ranked.withColumn("wave", F.expr(f"(rank - 1) div {wave_size}"))))
+    lengths = packed.groupBy("wave").agg(F.max(F.col("delay") + _seconds()).alias("length"))
+    earlier = sum_so_far("length", inclusive=False)
+    waves = running(no_larger_than(packed, lengths), [], ["wave"], opens_at=earlier)
+    start = F.col("opens_at") + F.col("delay")
+    return lookup(packed, waves, ["wave"]).select(
+        *_RESTORE, start.alias("start_second"), (start + _seconds()).alias("end_second")
     )
+
+
+def _with_due_times(demands: DataFrame) -> DataFrame:
+    """Add `due`, which among databases with the same needs never falls as urgency does."""
+    demands, _ = measure(demands)
+    uses = demands.select(*_RESTORE, F.inline("needs"))
+    queued = running(uses, ["resource"], _urgency(), work=sum_so_far(_seconds()))
+    due = F.max(F.greatest("duration_seconds", F.col("work") / F.col("slots"))).alias("due")
+    dated = no_larger_than(demands, demands.join(queued.groupBy("db").agg(due), "db"))
+    return running(dated, ["needs"], _urgency(), due=max_so_far("due"))
+
+
+def _pack(waves: DataFrame) -> DataFrame:
+    """Add each `delay` within its wave. Whichever can start first goes next, the urgent on ties."""
+
+    def pack(wave: pa.Table) -> pa.Table:
+        wave = wave.sort_by([(name, "ascending") for name in ("rpo_minutes", "seconds", "db")])
+        needs, seconds = wave["needs"].to_pylist(), wave["seconds"].to_pylist()
+        users, free_at = {}, {}
+        for number, own in enumerate(needs):
+            for need in own:
+                users.setdefault(need["resource"], []).append(number)
+                free_at[need["resource"]] = np.zeros(min(need["slots"], len(wave)), np.int64)
+        delays, waiting = np.zeros(len(wave), np.int64), np.ones(len(wave), bool)
+        while waiting.any():
+            chosen = np.flatnonzero(waiting)[delays[waiting].argmin()]
+            waiting[chosen] = False
+            for need in needs[chosen]:
+                slots, rivals = free_at[need["resource"]], users[need["resource"]]
+                slots[slots.argmin()] = delays[chosen] + seconds[chosen]
+                delays[rivals] = np.maximum(delays[rivals], slots.min() * waiting[rivals])
+        return wave.drop_columns("needs").append_column("delay", [delays])
+
+    rows = waves.select(*_RESTORE, "wave", _seconds().alias("seconds"), "needs")
+    schema = rows.drop("needs").schema.toNullable().add("delay", "long")
+    return rows.groupBy("wave").applyInArrow(pack, schema)
+
+
+def _seconds() -> Column:
+    return F.least(F.ceil("duration_seconds"), F.lit(LONGEST_SECONDS))
+
+
+def _urgency() -> list[Column]:
+    return [F.col("rpo_minutes").asc_nulls_last(), _seconds(), F.col("db")]

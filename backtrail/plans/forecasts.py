@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from backtrail.functions.times import MIN_RETENTION_DAYS, moment
 from backtrail.models import backup_advice, fleet_restore, growth, restore_time
-from backtrail.models.fleet_restore import Capacity
 from backtrail.models.log_loss import LossModel, log_records
 from backtrail.models.restore_time import DurationModel
 from backtrail.operators.catalog import Catalog
 from backtrail.operators.chain import current_chains
 from backtrail.operators.inventory import loss_targets, placements
-from backtrail.operators.plan import chain_files
 from backtrail.operators.validation import sized_fulls
 from backtrail.plans.defaults import DURATION_HOLDOUT_START, RISK_HOLDOUT_START, SNAPSHOT_TIME
 from backtrail.sources.schemas import ddl
@@ -99,15 +97,12 @@ def fleet_restore_schedule(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    host_lanes: int = Capacity.host_lanes,
-    tape_drives: int = Capacity.tape_drives,
-    server_lanes: int = Capacity.server_lanes,
+    wave_size: int = fleet_restore.WAVE_SIZE,
 ) -> DataFrame:
     """A `schedule` that restores the most sensitive databases first and overloads no resource.
 
-    The limits are those of `restore_capacities`; the arguments stand in where that has none.
+    The limits are those of `restore_capacities`; where that has none, a resource has one slot.
     """
-    capacity = Capacity(host_lanes, tape_drives, server_lanes)
     catalog = Catalog.read(spark, data_dir)
     registered = placements(read_table(spark, data_dir, "database_inventory"))
     try:
@@ -115,10 +110,11 @@ def fleet_restore_schedule(
     except FileNotFoundError:
         recorded = spark.createDataFrame([], ddl("restore_capacities"))
     with job_output(spark, data_dir, out_dir) as store:
-        model = DurationModel.train(_past_restores(spark, data_dir, catalog))
-        files, limits = chain_files(catalog), fleet_restore.recorded_limits(recorded)
-        schedule = fleet_restore.schedule_restores(files, registered, limits, model, capacity)
-        return store.publish("schedule", schedule, **asdict(capacity))
+        history = read_table(spark, data_dir, "restore_history")
+        curves = restore_time.fit_curves(history, catalog.usable())
+        limits = fleet_restore.recorded_limits(recorded)
+        demands = fleet_restore.restore_demands(current_chains(catalog), curves, registered, limits)
+        return store.publish("schedule", fleet_restore.schedule_restores(demands, wave_size))
 
 
 def backup_schedule_advice(spark: SparkSession, data_dir: str) -> DataFrame:

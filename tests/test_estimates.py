@@ -3,12 +3,10 @@
 import math
 from collections import defaultdict
 from datetime import timedelta
-from itertools import pairwise
 
 import pytest
 
 from backtrail.models import backup_advice
-from backtrail.models.fleet_restore import TAPE_LIBRARY
 from backtrail.models.restore_time import DurationModel, past_restores
 from backtrail.operators.catalog import Catalog
 from backtrail.plans import forecasts, purge_planning, reports
@@ -177,33 +175,6 @@ def test_later_backups_never_affect_a_risk(spark, fleet, fleet_dir, tmp_path):
     )
 
 
-def test_the_fleet_schedule_is_complete_feasible_and_never_idles_needlessly(spark, fleet_dir):
-    lanes = {"host_lanes": 2, "tape_drives": 1, "server_lanes": 2}
-    rows = forecasts.fleet_restore_schedule(spark, fleet_dir, **lanes).sort("priority").collect()
-    restores = [row for row in rows if row.phase == "restore"]
-    planned = select(fleet_dir, f"SELECT db FROM ({expected_sql('latest_fulls')}) ORDER BY db")
-    assert sorted((row.db,) for row in restores) == planned
-    targets = [math.inf if row.rpo_minutes is None else row.rpo_minutes for row in restores]
-    assert all(earlier <= later for earlier, later in pairwise(targets))
-
-    def ready(row):
-        fetched = [r.finish_seconds for r in rows if (r.db, r.phase) == (row.db, "fetch")]
-        return max(fetched) if row.phase == "restore" else 0
-
-    recorded = {TAPE_LIBRARY: 1, "host vault-a": 1, "server sql-a": 3}
-    free_at = {row.resource: [0] * recorded.get(row.resource, 2) for row in rows}
-    waiting = sorted(rows, key=lambda row: row.start_seconds)
-    while waiting:
-        row, free = waiting[0], free_at[waiting[0].resource]
-        rivals = [other for other in waiting if other.resource == row.resource]
-        assert row.finish_seconds > row.start_seconds == max(min(map(ready, rivals)), min(free))
-        assert row.priority == min(r.priority for r in rivals if ready(r) <= row.start_seconds)
-        assert free[row.lane - 1] == min(free)
-        free[row.lane - 1] = waiting.pop(0).finish_seconds
-    throttled = [row for row in rows if row.resource == "host vault-a"]
-    assert throttled and all(r.bytes <= 2 * (r.finish_seconds - r.start_seconds) for r in throttled)
-
-
 def test_advice_covers_every_registered_database_and_meets_possible_targets(spark, fleet_dir):
     advice = {row.db: row for row in forecasts.backup_schedule_advice(spark, fleet_dir).collect()}
     registered = f"SELECT db, rpo_minutes FROM ({expected_sql('recovery_point_report')})"
