@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from backtrail.llm.batches import text_or_empty
 from backtrail.scaling.joins import lookup
-from backtrail.sources.scratch import no_larger_than, stage, view_of
+from backtrail.sources.scratch import stage, view_of
 
 # Everything except ASCII controls, spaces and punctuation.
 _WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
@@ -25,7 +25,8 @@ _LEADING = 2
 
 def words_of(text: Column) -> Column:
     """The runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,12 @@ class PhraseIndex:
             entries = lookup(entries, wanted, ["term"], "left", salt_by=["doc_id", "position"])
             entries = entries.withColumn("term", F.when(F.col("wanted"), F.col("term")))
         about = F.when(is_first, F.struct("doc_id", "n_words")).alias("about")
-        stored = stage(
-            entries.where(is_first | F.isnotnull("term")).select("term", "doc_no", "position", about)
-        )
+        kept = entries.where(is_first | F.isnotnull("term"))
+        stored = stage(kept.select("term", "doc_no", "position", about))
         postings = stored.where(F.isnotnull("term")).drop("about")
         documents = stored.where(F.isnotnull("about.n_words")).select("doc_no", "about.*")
-        return cls(postings, documents, postings.groupBy("term").agg(F.count("*").alias("frequency")))
+        frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency"))
+        return cls(postings, documents, frequencies)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, in term order; a long list spans several files."""
@@ -113,7 +114,7 @@ class PhraseIndex:
         return pairs.unionByName(anchors.where("length = 1").withColumn("drift", F.lit(0)))
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """The words of each phrase, numbered from the rarest. One unknown word rules a phrase out."""
+        """The words of each phrase, numbered from the rarest. An unknown word rules it out."""
         words = F.posexplode("words").alias("offset", "term")
         slots = phrases.select("phrase_id", F.size("words").alias("length"), words)
         rarest_first = Window.partitionBy("phrase_id").orderBy("frequency", "offset")

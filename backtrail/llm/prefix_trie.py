@@ -20,7 +20,7 @@ from backtrail.sources.scratch import no_larger_than, stage
 
 
 class Trie(NamedTuple):
-    """A trie as three tables. `depth` and `first_rank` identify a node, as do `depth` and `conv_id`.
+    """A trie as three tables. A node is identified by `depth` with `first_rank` or `conv_id`.
 
     `members` gives each `conv_id` its `rank` from 0; a node has the `n_convs` from `first_rank` on.
 
@@ -41,7 +41,7 @@ def prefix_trie(turns: DataFrame, roster: DataFrame | None = None) -> Trie:
     """The trie of rows of `conv_id`, `turn`, `role` and `text`, from a root of depth 0.
 
     A `roster` of `conv_id`s adds the conversations that have no turns. A null role or text is
-    empty, a null `turn` comes first, and rows without a `conv_id` are ignored, as are other columns.
+    empty, a null `turn` comes first, and rows without a `conv_id` are ignored, like other columns.
     Every row is a turn, so a repeated row counts twice; rows of one `turn` are put in an order that
     depends on their content alone. Without conversations there is no node, not even the root. Turns
     of any length are compared by 128 bits of their SHA-256, and their texts are never shuffled.
@@ -58,7 +58,8 @@ def prefix_trie(turns: DataFrame, roster: DataFrame | None = None) -> Trie:
     )
     joined = no_larger_than(edges, joined)
     whole = no_larger_than(joined, joined.select("depth", "node_rank", "conv_id"))
-    wholes = stage(lookup(edges.select("depth", "node_rank", "first_rank"), whole, whole.columns[:2]))
+    pieces = edges.select("depth", "node_rank", "first_rank")
+    wholes = stage(lookup(pieces, whole, ["depth", "node_rank"]))
 
     parents = wholes.selectExpr("depth + 1 AS depth", "first_rank AS parent_rank", "conv_id AS top")
     nodes = inner.unionByName(joined, allowMissingColumns=True)

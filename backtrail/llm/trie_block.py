@@ -1,4 +1,4 @@
-"""What one task makes of a bounded block of sorted conversations; `prefix_trie` joins the blocks."""
+"""What a task makes of a bounded block of sorted conversations; `prefix_trie` joins the blocks."""
 
 import numpy as np
 import pyarrow as pa

@@ -34,7 +34,8 @@ def plain_matches(own, phrase, frequency, slop):
 def plain_contamination(ids, texts, items, size, slop):
     frequency = Counter(word for text in texts for word in plain_words(text))
     split = [(item, plain_words(text)) for item, text in items if item is not None]
-    windows = [(i, w[n : n + size]) for i, w in split if w for n in range(max(len(w) - size, 0) + 1)]
+    starts = ((i, w, n) for i, w in split if w for n in range(max(len(w) - size, 0) + 1))
+    windows = [(item, own[n : n + size]) for item, own, n in starts]
     for doc_id, own in zip(ids, map(plain_words, texts)):
         found = [(i, w, *one) for i, w in windows for one in plain_matches(own, w, frequency, slop)]
         hit = {start + n for _, w, start, drift in found if not drift for n in range(len(w))}

@@ -59,7 +59,8 @@ def check(session, conversations):
 def test_the_sparse_table_equals_a_scan(values, least):
     table, places = SparseTable(np.array(values)), np.arange(len(values) + 1)
     first, last = np.triu_indices(len(values))
-    assert table.minima(first, last).tolist() == [min(values[a : b + 1]) for a, b in zip(first, last)]
+    minima = [min(values[a : b + 1]) for a, b in zip(first, last)]
+    assert table.minima(first, last).tolist() == minima
     low = [-1, *(n for n, value in enumerate(values) if value < least), len(values)]
     assert table.run_ends(places, least).tolist() == [min(n for n in low if n >= p) for p in places]
     starts = [1 + max(n for n in low if n < place) for place in places]
@@ -82,7 +83,7 @@ def test_common_openings_and_many_copies(request, session):
     chance = random.Random(5)
 
     def turns():
-        sayings = chance.choices(["", "a", "é😀", "long answer"], [1, 6, 2, 1], k=chance.randint(0, 6))
+        sayings = chance.choices(["", "a", "é😀", "an answer"], [1, 6, 2, 1], k=chance.randrange(7))
         return [(chance.choice(["user"] * 5 + ["bot"]), text) for text in sayings]
 
     conversations = {chance.randrange(-(2**62), 2**62): turns() for _ in range(300)}
