@@ -1,41 +1,42 @@
 """The wording by which common licences are recognised: short notices, headers and whole texts."""
 
+import re
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence, which is named by its SPDX identifier."""
+    """One wording of a licence, which is named by its SPDX identifier.
+
+    `naming` are the phrases that tell it from other licences. A match must have those of their
+    bigrams that the wording has, however close it comes otherwise.
+    """
 
     license: str
     text: str
+    naming: tuple[str, ...] = ()
 
 
-# The names under which each licence is cited.
+# The names under which each licence is cited, with their naming phrases in brackets.
+_COMMONS = "a Creative Commons [Attribution{} 4.0] International License"
 _NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the AGPLv3"),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GPLv2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GPLv3"),
-    "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "AGPL-3.0": ("the GNU [Affero General] Public License, [version 3]", "[the AGPLv3]"),
+    "Apache-2.0": ("the [Apache License], Version [2.0]", "the [Apache 2.0] License"),
+    "BSD-2-Clause": ("the [BSD 2]-Clause License",),
+    "BSD-3-Clause": ("the [BSD 3]-Clause License",),
+    "CC-BY-4.0": ("CC [BY 4.0]", _COMMONS.format("")),
+    "CC-BY-NC-4.0": ("CC [BY-NC 4.0]", _COMMONS.format("-NonCommercial")),
+    "CC-BY-NC-SA-4.0": ("CC [BY-NC-SA 4.0]", _COMMONS.format("-NonCommercial-ShareAlike")),
+    "CC-BY-NC-ND-4.0": ("CC [BY-NC-ND 4.0]", _COMMONS.format("-NonCommercial-NoDerivatives")),
+    "CC-BY-ND-4.0": ("CC [BY-ND 4.0]", _COMMONS.format("-NoDerivatives")),
+    "CC-BY-SA-4.0": ("CC [BY-SA 4.0]", _COMMONS.format("-ShareAlike")),
+    "CC0-1.0": ("[CC0 1.0] Universal",),
+    "GPL-2.0": ("the [GNU General] Public License, [version 2]", "[the GPLv2]"),
+    "GPL-3.0": ("the [GNU General] Public License, [version 3]", "[the GPLv3]"),
+    "ISC": ("the [ISC License]",),
+    "LGPL-2.1": ("the GNU [Lesser General] Public License, [version 2.1]",),
+    "LGPL-3.0": ("the GNU [Lesser General] Public License, [version 3]",),
+    "MIT": ("the [MIT License]",),
+    "MPL-2.0": ("the [Mozilla Public] License, version [2.0]",),
 }
 
 # The sentences in which a notice cites a name.
@@ -138,15 +139,22 @@ TEXTS = {
 
 def standard_templates() -> list[Template]:
     """Every notice with every name, SPDX tags, and each text whole and by its opening paragraph."""
+
+    def naming(name: str) -> tuple[str, ...]:
+        return tuple(re.findall(r"\[(.*?)]", name))
+
     wordings = [
         *(
-            (key, notice.format(name))
+            (key, notice.format(re.sub(r"[][]", "", name)), naming(name))
             for key, names in _NAMES.items()
             for name in names
             for notice in _NOTICES
         ),
-        *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
-        *TEXTS.items(),
-        *((key, text.partition("\n\n")[0]) for key, text in TEXTS.items()),
+        *((key, f"SPDX-License-Identifier: {key}", (f"Identifier: {key}",)) for key in _NAMES),
+        *(
+            (key, part, naming(_NAMES.get(key, [""])[0]))
+            for key, text in TEXTS.items()
+            for part in (text, text.partition("\n\n")[0])
+        ),
     ]
     return [Template(*wording) for wording in dict.fromkeys(wordings)]

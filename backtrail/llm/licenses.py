@@ -4,7 +4,8 @@ A notice is a small part of a document, so every line, every paragraph and the w
 compared with the templates. Dice is 2 |P and T| / (|P| + |T|), so a template can only reach the
 threshold if its size is close to the passage's, and all others are skipped by their sizes alone.
 A licence can also start and end in mid-line, so each template is compared with overlapping windows
-of about its length as well, wherever its bigrams occur.
+of about its length as well, wherever its bigrams occur. Related licences differ in only a word or
+two, so on every path a match must also have the bigrams that name its licence.
 The templates are a constant of the plan; nothing is shuffled.
 """
 
@@ -27,7 +28,7 @@ _HOLDERS = (
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 _TEMPLATES = (
     "array<struct<license string, length int, size int,"
-    " bigrams array<long>, ends array<long>, telling array<long>>>"
+    " bigrams array<long>, ends array<long>, telling array<long>, naming array<long>>>"
 )
 
 
@@ -51,7 +52,8 @@ def scan_licenses(
             return 2 * shared / (passage["size"] + template["size"])
 
         def may_reach(template: Column) -> Column:
-            return dice(F.least(template["size"], F.size(passage["known"])), template) >= threshold
+            most = dice(F.least(template["size"], F.size(passage["known"])), template)
+            return (most >= threshold) & _names(passage["known"], template)
 
         def match(template: Column) -> Column:
             shared = F.size(F.array_intersect(passage["known"], template["bigrams"]))
@@ -98,6 +100,7 @@ def _windows(bigrams: Column, table: Column, vocabulary: list[int], threshold: f
 
             return (
                 enough(F.size(known))
+                & _names(known, template)
                 & F.arrays_overlap(known, template["telling"])
                 & let(F.size(F.array_intersect(known, template["bigrams"])), enough)
             )
@@ -116,6 +119,10 @@ def _windows(bigrams: Column, table: Column, vocabulary: list[int], threshold: f
     return let(F.filter(marked, lambda at: at.isNotNull()), search_at)
 
 
+def _names(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["naming"], lambda bigram: F.array_contains(bigrams, bigram))
+
+
 def _runs(places: Column) -> Column:
     """The `first` and `last` of each run of consecutive numbers."""
     firsts = F.filter(places, lambda at, n: ~F.get(places, n - 1).eqNullSafe(at - 1))
@@ -151,8 +158,9 @@ def _matching(bigrams: Column, runs: Column, template: Column, threshold: float)
             rank = -2 * shared / (size + template["size"])
             found = F.struct(rank.alias("rank"), template["license"].alias("license"))
             fields = {"first": first, "last": last, "shared": shared, "match": found}
+            tells = F.arrays_overlap(window, template["telling"]) & _names(window, template)
             return F.when(
-                (-rank >= threshold) & F.arrays_overlap(window, template["telling"]) & tight,
+                (-rank >= threshold) & tells & tight,
                 F.struct(*(value.alias(name) for name, value in fields.items())),
             )
 
@@ -238,11 +246,13 @@ def _bigrams(passage: Column) -> Column:
 
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates as the very expressions that read the documents see them."""
-    listed = json.dumps([{"license": name, "text": text} for name, text in templates])
-    rows = F.inline(F.from_json(F.lit(listed), "array<struct<license string, text string>>"))
+    listed = json.dumps([template._asdict() for template in templates])
+    schema = "array<struct<license string, text string, naming array<string>>>"
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), schema)))
     bigrams = _bigrams(_without_holders(_normalise(F.col("text"))))
-    measured = spark.range(1, numPartitions=1).select(rows).select("license", bigrams).collect()
-    uses = {(name, bigram) for name, found in measured for bigram in found}
+    phrases = F.transform("naming", lambda phrase: _bigrams(_normalise(phrase)))
+    measured = rows.select("license", bigrams, F.flatten(phrases)).collect()
+    uses = {(name, bigram) for name, found, _ in measured for bigram in found}
     users, half = Counter(bigram for _, bigram in uses), len({name for name, _ in uses}) / 2
     return [
         {
@@ -252,7 +262,8 @@ def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
             "bigrams": sorted(set(found)),
             "ends": [found[0], found[-1]],
             "telling": [bigram for bigram in found if users[bigram] <= half] or found,
+            "naming": [bigram for bigram in naming if bigram in found],
         }
-        for name, found in measured
+        for name, found, naming in measured
         if found
     ]

@@ -12,6 +12,7 @@ from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, prose, words
 
 COMMENTED = "\n".join(f"# {line}" for line in TEXTS["GPL-2.0"].splitlines())
+COMMONS = "This work is licensed under a Creative Commons Attribution{} International License"
 EXAMPLES = {
     f"{prose(40_000, 0)}\nReleased under the MIT licence.": ["MIT"],
     f"LICENSED UNDER CC BY-NC 4.0\n{prose(90, 1)}": ["CC-BY-NC-4.0"],
@@ -22,6 +23,16 @@ EXAMPLES = {
         "Apache-2.0",
         "LicenseRef-All-Rights-Reserved",
     ],
+    COMMONS.format("-NoDerivatives 4.0"): ["CC-BY-ND-4.0"],
+    COMMONS.format("-NonCommercial-NoDerivatives 4.0"): ["CC-BY-NC-ND-4.0"],
+    COMMONS.format("-NonCommercial-ShareAlike 4.0"): ["CC-BY-NC-SA-4.0"],
+    COMMONS.format(" 4.0").replace("International ", ""): ["CC-BY-4.0"],
+    COMMONS.format("-NoDerivs 4.0"): [],
+    COMMONS.format(" 3.0"): [],
+    "This work is licensed under the SSPL": [],
+    "Licensed under the GNU General Public License": [],
+    TEXTS["GPL-2.0"].replace("version 2", "version 1"): [],
+    "The prisoner was\nreleased under the\nterms of the amnesty.": [],
     "The bar was licensed under the old law.": [],
     **{text: [] for text in ODD_TEXTS},
 }
@@ -69,15 +80,21 @@ def test_an_edited_licence_in_prose_beats_the_shorter_one_that_it_quotes(corpus)
         assert row.dice == pytest.approx(plain.dice(text, TEXTS["BSD-3-Clause"]))
 
 
+def is_named(template, pairs):
+    named = {pair for phrase in template.naming for pair in pairwise(phrase.split())}
+    return named & set(pairwise(template.text.split())) <= set(pairs)
+
+
 def window_matches(text, templates, threshold):
     """Negated Dice and licence of the windows that count, trying every start and every end."""
     pairs, windows, taken = list(pairwise(text.split())), [], []
     wordings = {t.license: list(pairwise(t.text.split())) for t in templates if " " in t.text}
+    by_name = {template.license: template for template in templates}
     for name, own in wordings.items():
         telling = {p for p in own if 2 * sum(p in w for w in wordings.values()) <= len(wordings)}
         for start, end in combinations(range(len(pairs) + 1), 2):
             window = set(pairs[start:end])
-            if window & (telling or set(own)):
+            if window & (telling or set(own)) and is_named(by_name[name], window):
                 size = len(window) if {own[0], own[-1]} <= window else max(len(window), len(own))
                 shared = len(window & set(own))
                 dice = 2 * shared / (size + len(own))
@@ -97,11 +114,12 @@ def test_pruning_by_size_loses_no_match(corpus):
         run = stock[start : start + chance.randrange(40)]
         return " ".join(word for word in run if chance.random() < 0.95)
 
-    templates = [Template(f"L{n:02}", excerpt()) for n in range(12)]
+    templates = [Template(f"L{n:02}", excerpt(), (" ".join(stock[n : 2 * n]),)) for n in range(12)]
     texts = [excerpt() for _ in range(300)]
     found = rows_of(scan_licenses(corpus(texts), templates, 0.6), "doc_id", "license", "dice")
     for (_, name, dice), text in zip(found, texts, strict=True):
-        whole = [(-plain.dice(text, t.text), t.license) for t in templates]
+        named = (t for t in templates if is_named(t, pairwise(text.split())))
+        whole = [(-plain.dice(text, t.text), t.license) for t in named]
         rank, closest = min([*whole, *window_matches(text, templates, 0.6)])
         assert (name, dice) == ((closest, pytest.approx(-rank)) if -rank >= 0.6 else (None, 0))
 
