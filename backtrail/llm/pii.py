@@ -86,7 +86,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.6
     Places count code points from 0, ends excluded, and spans are sorted by kind as in `KINDS`,
     then by start. Every email address, and every IP address, card and international phone number
     that passes its check, is a base span whatever its score. A span of another kind is added if it
-    scores at least `threshold` and touches no base span. A text without any has an empty list.
+    scores at least `threshold` and lies within no base span. A text without any has an empty list.
     """
     kind_weights = F.map_from_arrays(F.lit(KIND_NAMES), F.lit(model.kind_weights))
 
@@ -101,7 +101,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.6
         return span["is_base"] | (is_learned & (span["score"] >= threshold))
 
     spans = F.filter(F.transform(_proposals(text_or_empty()), judged), accepted)
-    spans = let(_sorted_by(spans, lambda span: span["start"]), _clear_of_base_spans)
+    in_order = _sorted_by(spans, lambda span: F.struct(span["start"], ~span["is_base"]))
+    spans = let(in_order, _beyond_base_spans)
     spans = _sorted_by(spans, lambda span: F.array_position(F.lit(KIND_NAMES), span["kind"]))
     return with_fields(docs, F.struct(spans.alias("spans")))
 
@@ -190,24 +191,15 @@ def _describe(span: Column) -> Column:
     return F.struct(*places, is_base.alias("is_base"), F.array(*votes, *shapes).alias("features"))
 
 
-def _clear_of_base_spans(spans: Column) -> Column:
-    """Of spans sorted by start, the base ones and those that overlap no base one."""
-    far = 2**31 - 1
+def _beyond_base_spans(spans: Column) -> Column:
+    """Of spans sorted by start, base ones first: those, and the others that none of them covers."""
 
-    def greatest_base(ordered: Column, measure: Callable[[Column], Column]) -> Column:
-        values = F.transform(ordered, lambda s: F.when(s["is_base"], measure(s)).otherwise(0))
-        return so_far(values, lambda a, b: F.greatest(a, b))
+    def uncovered(reached: Column) -> Column:
+        return F.filter(spans, lambda span, n: span["is_base"] | (span["end"] > reached[n]))
 
-    def is_clear(limits: Column, span: Column, n: Column) -> Column:
-        return (limits["ended"][n] <= span["start"]) & (span["end"] <= far - limits["ahead"][n + 1])
-
-    ended = greatest_base(spans, lambda span: span["end"])
-    ahead = F.reverse(greatest_base(F.reverse(spans), lambda span: far - span["start"]))
-    cleared = let(
-        F.struct(ended.alias("ended"), ahead.alias("ahead")),
-        lambda limits: F.filter(spans, lambda s, n: s["is_base"] | is_clear(limits, s, n)),
-    )
-    return F.when(F.size(spans) > 1, cleared).otherwise(spans)
+    base_ends = F.transform(spans, lambda span: F.when(span["is_base"], span["end"]).otherwise(0))
+    kept = let(so_far(base_ends, lambda a, b: F.greatest(a, b)), uncovered)
+    return F.when(F.size(spans) > 1, kept).otherwise(spans)
 
 
 def _sorted_by(items: Column, key: Callable[[Column], Column]) -> Column:

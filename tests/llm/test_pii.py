@@ -24,6 +24,7 @@ REDACTIONS = {
     "jo [at] example [dot] org": "[MAILBOX]",
     "born on 1980-02-03, released 1999-01-01": "born on [BIRTHDATE], released 1999-01-01",
     'token = "made0up1for2the3test" x=abcdefgh': 'token = "[SECRET]" x=abcdefgh',
+    "password=abc4111111111111111xyzSECRETPART": "password=[SECRET]",
     "password=changeme": None,
     "We met Mary Smith and Dr. Quorn in New York City.": (
         "We met [NAME] and Dr. [NAME] in New York City."
@@ -76,5 +77,11 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert estimate_accuracies(*patterns, np.full(4, 0.7)) == pytest.approx(accuracies, abs=0.02)
 
 
+def test_repeated_rows_are_each_answered(corpus):
+    docs = corpus(["to a@b.cc"] * 3, [1, 1, None])
+    found = find_personal_data(docs, fit_span_model(docs)).select("spans.start").collect()
+    assert found == [([3],)] * 3
+
+
 def test_an_empty_table(corpus):
     assert find_personal_data(corpus([]), fit_span_model(corpus([]))).collect() == []
