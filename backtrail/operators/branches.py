@@ -28,7 +28,8 @@ class CheapestPaths(NamedTuple):
 def single_branch(chains: Chains) -> DataFrame:
     """Each database's chain reduced to the one branch that reaches furthest.
 
-    The branch is found backwards: every LSN has one preferred log that ends there.
+    The branch is found backwards: every LSN has one preferred log that ends there. Negated, the
+    LSNs rise along that way, so its unforked stretches can be contracted.
     """
     preferred = F.min(F.struct("log_level", "backup_set_id", "first_lsn")).alias("log")
     ways_in = stage(
@@ -44,9 +45,10 @@ def single_branch(chains: Chains) -> DataFrame:
         ways_in.groupBy("db")
         .agg(ending.alias("log"))
         .select("db", "log.*")
-        .withColumnRenamed("first_lsn", "start")
+        .withColumn("start", -F.col("first_lsn"))
     )
-    before = follow(Graph(ways_in, LINEAGE, "last_lsn", "first_lsn"), last)
+    ways_back = view_of(ways_in, ways_in.selectExpr("*", "-last_lsn AS high", "-first_lsn AS low"))
+    before = follow(Graph(ways_back, LINEAGE, "high", "low", rising=True), last, one_start=True)
 
     tail = ["db", "backup_set_id", (F.col("log_level") + 1).alias("step")]
     first = chains.first_logs.select("db", "first_log.backup_set_id", F.lit(1).alias("step"))

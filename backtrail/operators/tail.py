@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.scaling.graph import Graph, follow
+from backtrail.scaling.graph import Graph, follow, stretches
 from backtrail.scaling.joins import join_many, lookup
 from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
@@ -62,3 +62,22 @@ def log_chain(logs: DataFrame, seeds: DataFrame, one_seed: bool = False) -> Data
     starts = view_of(seeds, seeds.select("db", F.col("seed_lsn").alias("start")))
     followed = follow(graph, starts, one_seed)
     return followed.selectExpr(*logs.columns, "start AS seed_lsn", "int(step) AS log_level")
+
+
+def unforked_stretches(logs: DataFrame) -> DataFrame:
+    """The log graph as `log_chain` contracts it: one row per stretch, with its `logs` and `bytes`.
+
+    A stretch runs on from one log to the next for as long as no other log of the lineage starts or
+    ends inside the first or where the two meet.
+    """
+    sized = filter_empty_logs(logs).select(
+        "backup_set_id", *LINEAGE, "first_lsn", "last_lsn", F.expr("greatest(backup_size, 0) size")
+    )
+    return stretches(Graph(sized, LINEAGE, "first_lsn", "last_lsn", cost="size")).selectExpr(
+        "backup_set_id AS first_set_id",
+        *LINEAGE,
+        "first_lsn",
+        "`end` AS last_lsn",
+        "hops AS logs",
+        "cost AS bytes",
+    )

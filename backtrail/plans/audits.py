@@ -12,7 +12,7 @@ from backtrail.operators.plan import planned_files
 from backtrail.operators.protection import stop_reasons
 from backtrail.operators.restore_audit import audit_restores
 from backtrail.operators.storage import missing_files
-from backtrail.operators.tail import join_log_successor
+from backtrail.operators.tail import join_log_successor, unforked_stretches
 from backtrail.sources.store import job_output
 from backtrail.sources.tables import lsns_as_text, read_table
 
@@ -61,6 +61,11 @@ def unbroken_log_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsns_as_text(log_health.unbroken_runs(Catalog.read(spark, data_dir).usable(LOG)))
 
 
+def log_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape of every log history: its unforked stretches, and so where it forks or breaks."""
+    return lsns_as_text(unforked_stretches(Catalog.read(spark, data_dir).usable(LOG)))
+
+
 def incomplete_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Striped backups that look usable but lack a stripe, and whether a plan relies on them."""
     catalog = Catalog.read(spark, data_dir)

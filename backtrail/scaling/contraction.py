@@ -4,8 +4,8 @@ The two ends of every link are sorted by node and scanned from the highest node
 into another if theirs are the only two ends at that node and no other end lies in between. The scan
 meets the last link of a stretch first, so running totals tell each link what is left of it.
 
-A graph that is too large for a task is scanned in ordered blocks. That leaves a few links per
-block, which are contracted in the same way to join the stretches up across the blocks.
+A graph that is too large for a task is scanned in ordered blocks that overlap by a few rows, and
+the totals are carried from block to block. Its marks are the same as if one task had scanned it.
 """
 
 from collections.abc import Sequence
@@ -16,23 +16,32 @@ from pyspark.sql import functions as F
 from backtrail.scaling.block_search import LINK_MEASURES, SOURCE, TARGET
 from backtrail.scaling.blocks import BLOCK, POSITION, ordered_blocks, split_oversized
 from backtrail.scaling.joins import join_many, lookup
-from backtrail.sources.scratch import measure, no_larger_than, stage, stage_with_parts, view_of
+from backtrail.scaling.running import max_so_far, rows_so_far, running_in_blocks, sum_so_far
+from backtrail.settings import task_rows
+from backtrail.sources.scratch import no_larger_than, stage, view_of
 
 STRETCH, END, OPENS, KNOTTED = "_stretch", "_end", "_opens", "_knotted"
+LEFT = ("_cost_left", "_hops_left")
 STANDS_FOR = "_stands_for"
 
 _COST, _HOPS, _CLOCK = LINK_MEASURES
 
+# At the last link of a stretch: its place in the scan, its end, and the totals before it.
+_LAST = f"""if(_leaves AND NOT _runs_on, struct(
+    _place, _aim, _costs - _link.{_COST} AS _costs, _steps - _link.{_HOPS} AS _steps), NULL)"""
+
 
 def mark_stretches(links: DataFrame, by: Sequence[str]) -> DataFrame:
     """The links, each with the number of its `STRETCH` and the node at the `END` of that.
 
-    `OPENS` marks the first link of a stretch. `KNOTTED` is false only in a graph of separate paths,
-    where no stretch touches another.
+    `LEFT` are the cost and the hops from the link to there, and `OPENS` marks the first link.
+    `KNOTTED` is false only in a graph of separate paths, where no stretch touches another.
     """
     ordinary, oversized = split_oversized(links, by)
     marked = _scan(_link_ends(ordinary, by), by)
-    return marked if oversized is None else marked.unionByName(_scan_blocks(oversized, by))
+    if oversized is None:
+        return marked
+    return marked.unionByName(_scan_blocks(_link_ends(oversized, by), by))
 
 
 def contract(marked: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -71,67 +80,77 @@ def expand(marked: DataFrame, reached: DataFrame, by: Sequence[str], one_start:
 
 
 def _link_ends(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A row at each end's `_node`. The one that `_leaves` it carries the `_link`."""
+    """A row at each end's `_node`; the one that `_leaves` it for its `_aim` has the `_link`."""
     return links.selectExpr("*", "explode(array(true, false)) AS _leaves").selectExpr(
         *by,
         f"if(_leaves, {SOURCE}, {TARGET}) AS _node",
         "_leaves",
+        f"{TARGET} AS _aim",
         f"if(_leaves, struct(* EXCEPT ({', '.join(by)}, _leaves)), NULL) AS _link",
     )
 
 
-def _scan(ends: DataFrame, by: Sequence[str], in_blocks: bool = False) -> DataFrame:
+def _scan(ends: DataFrame, by: Sequence[str]) -> DataFrame:
     """The marks of the links, from one sort of their ends."""
-    keys = ", ".join(by)
-    group = f"PARTITION BY {keys}, {BLOCK}" if in_blocks else f"PARTITION BY {keys}"
-    down = f"{group} ORDER BY _node DESC, _leaves DESC"
+    down = f"PARTITION BY {', '.join(by)} ORDER BY _node DESC, _leaves DESC, _aim"
     so_far = f"{down} ROWS UNBOUNDED PRECEDING"
     whole = f"{down} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    turn = POSITION if in_blocks else f"bigint(row_number() OVER ({down}))"
     scanned = ends.selectExpr(
         "*",
-        f"""ifnull(
-            lag(_node, 1) OVER ({down}) = _link.{TARGET} AND NOT lag(_leaves, 1) OVER ({down})
-            AND lag(_node, 2) OVER ({down}) = _link.{TARGET} AND lag(_leaves, 2) OVER ({down})
-            AND lag(_node, 3) OVER ({down}) != _link.{TARGET}, false) AS _runs_on""",
-        f"lag(_node, 1) OVER ({down}) = _node AS _meets",
-        f"{turn} AS _turn",
+        *_junctions(down),
+        f"bigint(row_number() OVER ({down})) AS _place",
         f"sum(_link.{_COST}) OVER ({so_far}) AS _costs",
         f"sum(_link.{_HOPS}) OVER ({so_far}) AS _steps",
-    )
-    beyond = f"_costs - _link.{_COST} AS _costs, _steps - _link.{_HOPS} AS _steps"
-    last = f"if(_leaves AND NOT _runs_on, struct(_turn, _link.{TARGET} AS {END}, {beyond}), NULL)"
-    marked = scanned.selectExpr(
+    ).selectExpr(
         "*",
-        f"last({last}, true) OVER ({so_far}) AS _last",
-        f"NOT lead(_runs_on, 2, false) OVER ({down}) AS {OPENS}",
+        _opens(down),
+        f"last({_LAST}, true) OVER ({so_far}) AS _last",
         f"count_if(_meets) OVER ({whole}) > count_if(_runs_on) OVER ({whole}) AS {KNOTTED}",
     )
-    return marked.where("_leaves").selectExpr(
+    return _marked_links(scanned, by)
+
+
+def _scan_blocks(ends: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`_scan` for oversized graphs. A block also gets the three rows before it and two after."""
+    size = task_rows(ends.sparkSession)
+    blocks = ordered_blocks(ends, [*by, F.desc("_node"), F.desc("_leaves"), "_aim"])
+    sums = {"_costs": sum_so_far(f"_link.{_COST}"), "_steps": sum_so_far(f"_link.{_HOPS}")}
+    down = f"PARTITION BY {', '.join(by)}, {BLOCK} ORDER BY _place"
+    nearby = F.expr(f"sequence((_place - 2) div {size}, (_place + 3) div {size})")
+    scanned = stage(
+        running_in_blocks(blocks, by, [POSITION], _place=rows_so_far(), **sums)
+        .withColumn(BLOCK, F.explode(nearby))
+        .selectExpr("*", *_junctions(down))
+        .selectExpr("*", _opens(down))
+        .where(f"{BLOCK} = _place div {size}")
+    )
+    is_knotted = (F.count_if("_meets") > F.count_if("_runs_on")).alias(KNOTTED)
+    ended = running_in_blocks(scanned, by, ["_place"], _last=max_so_far(F.expr(_LAST)))
+    return _marked_links(lookup(ended, scanned.groupBy(*by).agg(is_knotted), by), by)
+
+
+def _junctions(down: str) -> tuple[str, str]:
+    """Whether a link `_runs_on` into another, and whether an end `_meets` the one before it."""
+    runs_on = f"""
+        lag(_node, 1) OVER ({down}) = _aim AND NOT lag(_leaves, 1) OVER ({down})
+        AND lag(_node, 2) OVER ({down}) = _aim AND lag(_leaves, 2) OVER ({down})
+        AND lag(_node, 3) OVER ({down}) != _aim"""
+    meets = f"lag(_node, 1) OVER ({down}) = _node"
+    return f"ifnull(_leaves AND {runs_on}, false) AS _runs_on", f"{meets} AS _meets"
+
+
+def _opens(down: str) -> str:
+    return f"NOT lead(_runs_on, 2, false) OVER ({down}) AS {OPENS}"
+
+
+def _marked_links(scanned: DataFrame, by: Sequence[str]) -> DataFrame:
+    return scanned.where("_leaves").selectExpr(
         *by,
         "_link.*",
-        f"_last._turn AS {STRETCH}",
-        f"_last.{END}",
+        f"_last._place AS {STRETCH}",
+        f"_last._aim AS {END}",
         "_costs - _last._costs AS _cost_left",
         "_steps - _last._steps AS _hops_left",
         OPENS,
         KNOTTED,
     )
-
-
-def _scan_blocks(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`_scan` for oversized graphs. Those that hardly shrink keep the stretches of their blocks."""
-    blocks = ordered_blocks(_link_ends(links, by), [*by, "_node", "_leaves"])
-    local, firsts = stage_with_parts(_scan(blocks, by, in_blocks=True), F.col(OPENS))
-    if 2 * measure(firsts)[1] > measure(local)[1]:
-        return local.withColumn(KNOTTED, F.lit(True))
-
-    joined, whole = stage(mark_stretches(contract(firsts, by), by)), F.col("_whole")
-    wholes = joined.select(*by, F.col(STANDS_FOR).alias(STRETCH), F.struct("*").alias("_whole"))
-    marks = {
-        **{name: whole[name] for name in (STRETCH, END, KNOTTED)},
-        "_cost_left": F.col("_cost_left") + whole["_cost_left"] - whole[_COST],
-        "_hops_left": F.col("_hops_left") + whole["_hops_left"] - whole[_HOPS],
-        OPENS: F.col(OPENS) & whole[OPENS],
-    }
-    return lookup(local, view_of(joined, wholes), [*by, STRETCH]).withColumns(marks).drop("_whole")

@@ -45,6 +45,7 @@ from backtrail.scaling.blocks import (
 from backtrail.scaling.contraction import (
     END,
     KNOTTED,
+    LEFT,
     OPENS,
     STANDS_FOR,
     STRETCH,
@@ -123,6 +124,13 @@ def components(graph: Graph) -> DataFrame:
     return labelled.select(*graph.links.columns, "component")
 
 
+def stretches(graph: Graph) -> DataFrame:
+    """The first link of each unforked stretch, with that stretch's `end`, `cost` and `hops`."""
+    links = view_of(graph.links, _with_measures(graph).dropna(subset=[*graph.by, SOURCE]))
+    totals = (f"{own} AS {name}" for own, name in zip((END, *LEFT), ("`end`", "cost", "hops")))
+    return mark_stretches(links, graph.by).where(OPENS).selectExpr(*graph.links.columns, *totals)
+
+
 def _follow_stretches(
     links: DataFrame, starts: DataFrame, by: list[str], one_start: bool
 ) -> DataFrame:

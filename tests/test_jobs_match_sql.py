@@ -22,6 +22,7 @@ SELECTIONS = {
         "point_in_time_restore",
         "restore_reach_per_full",
         "log_gaps",
+        "log_stretches",
         "counter_lateness",
         "counter_purge_call_sequence",
         "irreplaceable_backups",
