@@ -30,6 +30,8 @@ def replace_ignoring_case(text: Column, old: Column, new: Column) -> Column:
 def trace_rewrites(path: Column, rewrites: Rewrites) -> Column:
     """Apply (old, new) pairs in order; gives a struct with `path` and `rules_applied`.
 
+    Its `numbers` are those of the rules that changed the path, from 0.
+
     Most rules miss most paths. An index of the rules finds the next one whose text occurs in a
     caseless copy of the path, so a path costs one scan per rule that hits it, however many there
     are. The rules are data and do not deepen the plan.
@@ -38,22 +40,26 @@ def trace_rewrites(path: Column, rewrites: Rewrites) -> Column:
     rules = F.from_json(F.lit(json.dumps(pairs)), "array<struct<old string, new string>>")
     caseless = [pair["old"].lower().upper() for pair in pairs]
 
-    def state(text: Column, applied: Column, number: Column) -> Column:
-        return F.struct(text.alias("path"), applied.alias("rules_applied"), number.alias("last"))
+    def state(text: Column, numbers: Column, last: Column) -> Column:
+        fields = {"path": text, "rules_applied": F.size(numbers), "numbers": numbers, "last": last}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def step(before: Column) -> Column:
-        text, applied = before["path"], before["rules_applied"]
+        text, numbers = before["path"], before["numbers"]
 
         def apply(number: Column) -> Column:
+            def advanced(after: Column) -> Column:
+                more = F.when(after != text, F.array_append(numbers, number)).otherwise(numbers)
+                return state(F.coalesce(after, text), more, number)
+
             rule = F.get(rules, number)
             replaced = _let(rule, lambda own: replace_ignoring_case(text, own["old"], own["new"]))
-            advanced = _let(replaced, lambda t: state(t, applied + (t != text).cast("int"), number))
-            return F.when(number.isNull(), state(text, applied, number)).otherwise(advanced)
+            return _let(replaced, advanced)
 
         found = texts_found(F.upper(F.lower(text)), caseless)
         return _let(F.array_min(F.filter(found, lambda number: number > before["last"])), apply)
 
-    return _repeat(state(path, F.lit(0), F.lit(-1)), step, len(pairs))
+    return _repeat(state(path, F.array().cast("array<int>"), F.lit(-1)), step, len(pairs))
 
 
 def storage_host(path: Column) -> Column:

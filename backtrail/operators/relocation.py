@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.functions.paths import Rewrites, trace_rewrites
+from backtrail.scaling.running import rows_so_far, running
 from backtrail.settings import task_rows
 from backtrail.sources.scratch import no_larger_than, stage
 
@@ -13,17 +14,39 @@ from backtrail.sources.scratch import no_larger_than, stage
 def relocate(
     rows: DataFrame, column: str, rewrites: Rewrites, count_as: str | None = None
 ) -> DataFrame:
-    """Rewrite the paths in a column; `count_as` adds the number of rules that changed each.
+    """Rewrite the paths in a column; `count_as` adds the number of rules that changed each."""
+    moved = _traced(rows, column, rewrites)
+    counted = moved.withColumn(count_as, F.size("_turns")) if count_as else moved
+    return no_larger_than(rows, counted.drop("_turns"))
+
+
+def rule_usage(paths: DataFrame, rules: DataFrame, rewrites: Rewrites) -> DataFrame:
+    """Per `rule_id`: how many of a column of paths it changes in its turn, and the first of them.
+
+    `rewrites` are the texts of `rules` in the order of their ids.
+    """
+    copied = paths.toDF("original").withColumn("path", F.col("original"))
+    usage = (
+        _traced(copied, "path", rewrites)
+        .select(F.explode_outer("_turns").alias("turn"), "original")
+        .groupBy("turn")
+        .agg(F.count("*").alias("files_changed"), F.min("original").alias("first_path"))
+    )
+    numbered = running(rules.select("rule_id"), [], ["rule_id"], turn=rows_so_far())
+    return numbered.join(usage, "turn", "left").fillna(0, ["files_changed"]).drop("turn")
+
+
+def _traced(rows: DataFrame, column: str, rewrites: Rewrites) -> DataFrame:
+    """The rewritten rows with the `_turns`, from 1, of the rules that changed them.
 
     A pass holds a bounded number of rules, and the next one continues from its result.
     """
     rules, size = iter(rewrites), task_rows(rows.sparkSession)
-    moved, passes = rows.withColumn("_applied", F.lit(0)), 0
+    moved, done = rows.withColumn("_turns", F.array().cast("array<long>")), 0
     while some := list(islice(rules, size)):
         trace = trace_rewrites(F.col(column), some)
-        traced = (stage(moved) if passes else moved).withColumn("_trace", trace)
-        path, applied = F.col("_trace.path"), F.col("_applied") + F.col("_trace.rules_applied")
-        moved = traced.withColumns({column: path, "_applied": applied}).drop("_trace")
-        passes += 1
-    counted = moved.withColumnRenamed("_applied", count_as) if count_as else moved.drop("_applied")
-    return no_larger_than(rows, counted)
+        traced = (stage(moved) if done else moved).withColumn("_trace", trace)
+        turns = F.expr(f"_turns || transform(_trace.numbers, number -> number + {done + 1}L)")
+        moved = traced.withColumns({column: F.col("_trace.path"), "_turns": turns}).drop("_trace")
+        done += len(some)
+    return moved

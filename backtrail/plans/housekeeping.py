@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrail.operators import obsolete, storage
+from backtrail.operators.relocation import rule_usage
 from backtrail.plans.defaults import SNAPSHOT_TIME
 from backtrail.sources.scratch import stage
 from backtrail.sources.store import job_output
@@ -72,3 +73,10 @@ def relocated_media_catalog(
 
 def _catalog_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "backup_sets"), read_table(spark, data_dir, "backup_media")
+
+
+def rewrite_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files each relocation rule changes, to find dead or shadowed rules before a move."""
+    paths = read_table(spark, data_dir, "backup_media").select("physical_device_name")
+    rules = read_table(spark, data_dir, "path_rewrites")
+    return rule_usage(paths, rules, read_rewrites(spark, data_dir))
