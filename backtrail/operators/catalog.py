@@ -28,8 +28,8 @@ Databases = Sequence[str] | DataFrame | None
 
 FILE_KEY = ("backup_set_id", "family_sequence_number", "mirror")
 
-# More databases than this are hardly worth skipping shards for.
-_FEW_DATABASES = 1_000
+# Up to this many databases or media sets are written into a filter, by which a scan skips files.
+_FEW_KEYS = 1_000
 
 
 def scan_backup_sets(source: DataFrame) -> DataFrame:
@@ -131,13 +131,17 @@ class Catalog:
     def narrowed(self) -> "Catalog":
         """Cut a large media table down to about that of the backups, once and without a shuffle.
 
-        Few backups are broadcast, and more of them go into a Bloom filter. That would gain nothing
-        for bucketed media, which no join shuffles.
+        The sets of a few backups become a filter that skips buckets and row groups. More of them
+        are broadcast, and still more go into a Bloom filter. That last would gain nothing for
+        bucketed media, which no join shuffles.
         """
         if looks_small(self.backups) and looks_small(self.media):
             return self
         (backups, count), thinned = measure(self.backups), None
-        if count <= task_rows(backups.sparkSession):
+        if count <= min(_FEW_KEYS, task_rows(backups.sparkSession)):
+            sets = [row.media_set_id for row in backups.select("media_set_id").collect()]
+            thinned = self.media.where(F.col("media_set_id").isin(list(set(sets))))
+        elif count <= task_rows(backups.sparkSession):
             thinned = lookup(self.media, backups, ["media_set_id"], "left_semi")
         elif self.shuffles_media:
             thinned = bloom_thinned(self.media, backups, "media_set_id")
@@ -226,8 +230,8 @@ class Catalog:
     def _few_keys(self, databases: Sequence[str] | DataFrame) -> list[str] | None:
         if not isinstance(databases, DataFrame):
             databases = spellings(self.backups.sparkSession, databases)
-        keys = databases.select("db").dropna().distinct().take(_FEW_DATABASES + 1)
-        return [key for (key,) in keys] if len(keys) <= _FEW_DATABASES else None
+        keys = databases.select("db").dropna().distinct().take(_FEW_KEYS + 1)
+        return [key for (key,) in keys] if len(keys) <= _FEW_KEYS else None
 
 
 def _join_stripes(backups: DataFrame, media: DataFrame, busy_sets: HotIds, how: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from backtrail.operators.catalog import Catalog
+from backtrail.operators.catalog import FILE_KEY, Catalog
 from backtrail.plans import restore
 from backtrail.plans.named_tables import organize_catalog
 from backtrail.plans.sql import expected_sql
@@ -15,6 +15,8 @@ from backtrail.sources.catalog_layout import sharded_backups
 from backtrail.sources.named import create_namespace
 from backtrail.sources.tables import read_table
 from tests.compare import assert_matches_sql, rows_of
+from tests.fleet import write_tables
+from tests.histories import catalog_rows
 from tests.physical import physical_plan, scan_metrics, shuffled_inputs
 
 
@@ -61,6 +63,31 @@ def test_a_call_for_one_database_reads_only_its_file(spark, organized, fleet_dir
     assert scan_metrics(backups, "numFiles", "numOutputRows") == (1, len(expected))
 
 
+def test_a_call_for_a_small_database_skips_most_media_buckets(unhinted, tmp_path, written):
+    tables = catalog_rows({f"db{n}": "D1(100,110) L2(90,150,x2)" for n in range(30)})
+    namespace = create_namespace(unhinted)
+    organize_catalog(unhinted, write_tables(tmp_path, **tables), namespace, shards=2, buckets=8)
+    unhinted.conf.set(TASK_ROWS_KEY, 16)
+    # Buckets are skipped either way, but only then does the plan say how many.
+    unhinted.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", False)
+    catalog = Catalog.read(unhinted, f"tables:{namespace}").only(["DB7"])
+    assert rows_of(catalog.files(), "backup_set_id") == [(701,), (702,), (702,)]
+    (media_scan,) = filter(reads_media, written)
+    assert re.search("SelectedBucketsCount: [12] out of 8", media_scan)
+
+
+@pytest.mark.parametrize("task_rows", [200_000, 100, 16], ids=["broadcast", "Bloom", "whole"])
+def test_narrowing_keeps_every_file_however_many_backups_there_are(unhinted, data_root, task_rows):
+    catalog = Catalog.read(unhinted, str(data_root / "sf0.01"))
+    # Spark takes a frame that has been through Python for a very large one.
+    some = catalog.backups.where("backup_set_id % 4 = 0").rdd.toDF(catalog.backups.schema)
+    expected = rows_of(catalog.with_backups(some).files(), *FILE_KEY)
+    unhinted.conf.set(TASK_ROWS_KEY, task_rows)
+    narrowed = catalog.with_backups(some).narrowed()
+    assert rows_of(narrowed.files(), *FILE_KEY) == expected
+    assert (2 * narrowed.media.count() < catalog.media.count()) == (task_rows > 16)
+
+
 def test_odd_names_and_rows_appended_under_more_shards_are_found(spark, fleet_dir, tmp_path):
     backup_sets, media = (read_table(spark, fleet_dir, n) for n in ("backup_sets", "backup_media"))
     for half, shards in enumerate((1, 8)):
