@@ -93,17 +93,23 @@ def totals_up_to(rows: DataFrame, key: str, id_col: str, limits: DataFrame) -> D
     return no_larger_than(limits, answers.select("limit", "rows", lowest, "highest"))
 
 
+def with_place(rows: DataFrame, key: str, limits: list[int]) -> DataFrame:
+    """Add each row's `place`: how many of some sorted limits its key exceeds, by binary search."""
+    placed, listed = rows.withColumn("place", F.lit(0)), integer_array(limits)
+    for bit in reversed(range(len(limits).bit_length())):
+        is_beyond = F.col(key) > F.get(listed, F.col("place") + (2**bit - 1))
+        placed = placed.withColumn("place", F.col("place") + F.when(is_beyond, 2**bit).otherwise(0))
+    return placed
+
+
 def integer_array(values: list[int]) -> Column:
     """A list of integers as one literal, however long it is."""
     return F.from_json(F.lit(str(values)), "array<bigint>")
 
 
 def _totals_up_to_few(keyed: DataFrame, limits: list[int]) -> DataFrame:
-    """Each row finds its lowest limit by binary search, so there is only one group per limit."""
-    placed = keyed.where(F.col("key") <= max(limits, default=None)).withColumn("place", F.lit(0))
-    for bit in reversed(range(len(limits).bit_length())):
-        is_beyond = F.col("key") > F.get(integer_array(limits), F.col("place") + (2**bit - 1))
-        placed = placed.withColumn("place", F.col("place") + F.when(is_beyond, 2**bit).otherwise(0))
+    """Each row is counted under its lowest limit, so there are only as many groups as limits."""
+    placed = with_place(keyed.where(F.col("key") <= max(limits, default=None)), "key", limits)
     counted = placed.groupBy("place").agg(F.count("id"), F.array(F.min("id"), F.max("id")))
     groups = {place: (count, ends) for place, count, ends in counted.collect() if count}
     totals, rows, ends = [], 0, []
