@@ -8,6 +8,8 @@
    together with its leader. That connects a group of near copies, however large, in linear time.
 4. Shelves that are not known to be connected are joined on their prefix entries, and the pairs
    with enough collisions are searched too. So no link depends on the choice of leaders.
+5. A list that many unconnected shelves share, as the pages of one template do, would pair them all.
+   Its documents are joined on their rarest shingles instead, which loses no link either.
 
 A search counts collisions by prefix and skip merging and confirms what passes on the full sets.
 Pairs of documents never become rows; a task returns at most one link for each of its documents.
@@ -19,15 +21,17 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backtrail.llm.batches import Results, text_or_empty, with_results
+from backtrail.llm.batches import Results, as_lists, raw_bytes, text_or_empty, with_results
 from backtrail.llm.components import lowest_reachable
 from backtrail.llm.minhash import MinHash, merge_similar
 from backtrail.scaling.joins import fetch, join_many, lookup
 from backtrail.settings import parallelism, task_rows
-from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
+from backtrail.sources.scratch import measure, no_larger_than, stage, stage_alone, view_of
 
 # A document takes at least this much of a shelf, so that a shelf is bounded in rows too.
 _LEAST_SHELF_SPACE = 1000
+# A list with more half shelves than this outside its largest circle is crowded.
+_FEW_OUTSIDERS = 2
 
 
 def near_duplicate_groups(
@@ -57,7 +61,7 @@ def near_duplicate_groups(
     sets = stage(_full_sets(texts, members, prefixes, minhash))
 
     shelved = stage(_search_shelves(_shelve(prefixes, sets, shelf_shingles), sets, minhash))
-    crossed = _search(_shelf_pairs(shelved, prefixes, minhash), sets, minhash)
+    crossed = _search(_shelf_pairs(shelved, prefixes, sets, minhash), sets, minhash)
     found = shelved.unionByName(crossed).select("doc_id", "root").where("root < doc_id")
     lowest = lowest_reachable(found.toDF("high", "low"))
 
@@ -73,7 +77,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of the document with the lowest id in each group of `near_duplicate_groups`."""
-    kept = near_duplicate_groups(docs, **options).where("kept").select("doc_id")
+    kept = stage_alone(lambda: near_duplicate_groups(docs, **options).where("kept"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     survivors = rows.join(kept, "doc_id", "left_semi").withColumn("turn", turn)
@@ -203,7 +207,9 @@ def _search_shelves(shelved: DataFrame, sets: DataFrame, minhash: MinHash) -> Da
     return _search(seats.withColumns({"root": alone, "side": alone}), sets, minhash)
 
 
-def _shelf_pairs(searched: DataFrame, prefixes: DataFrame, minhash: MinHash) -> DataFrame:
+def _shelf_pairs(
+    searched: DataFrame, prefixes: DataFrame, sets: DataFrame, minhash: MinHash
+) -> DataFrame:
     """The documents of every pair of half shelves that may hold a link not yet known.
 
     A shelf has two halves: the documents connected with its leader, and the rest. The first halves
@@ -218,16 +224,12 @@ def _shelf_pairs(searched: DataFrame, prefixes: DataFrame, minhash: MinHash) ->
         F.array(leader, F.when(is_led, -1).otherwise(shelf)).alias("circle"),
     )
     entries = seats.join(prefixes, "doc_id").withColumn("entry", F.explode("prefix"))
-    postings = stage(entries.select("entry", "half", "circle").distinct())
-    contested = (
-        postings.groupBy("entry", "circle")
-        .count()
-        .groupBy("entry")
-        .agg(F.max(F.struct("count", "circle")).alias("largest"), F.count("*").alias("circles"))
-        .where("circles > 1")
-    )
-    is_inside = (F.col("circle") == F.col("largest.circle")).alias("is_inside")
-    listed = stage(lookup(postings, contested, ["entry"]).select(*postings.columns, is_inside))
+    listed, is_crowded = _contested_lists(entries, 1), F.col("outsiders") > _FEW_OUTSIDERS
+    if not (crowded := view_of(listed, listed.where(is_crowded))).isEmpty():
+        crowd = lookup(entries, crowded, ["entry"], "left_semi").select(*seats.columns).distinct()
+        rarest = _rarest_shingles(lookup(sets, crowd, ["doc_id"]), minhash.percent)
+        relisted = _contested_lists(rarest, minhash.prefix_collisions)
+        listed = stage(listed.where(~is_crowded).unionByName(relisted))
     outside = listed.where(~F.col("is_inside")).select(
         "entry", F.col("half").alias("other_half"), F.col("circle").alias("other_circle")
     )
@@ -236,14 +238,55 @@ def _shelf_pairs(searched: DataFrame, prefixes: DataFrame, minhash: MinHash) ->
         .where("circle != other_circle AND (is_inside OR half < other_half)")
         .where(F.slice("half", 1, 2) != F.slice("other_half", 1, 2))
         .groupBy(F.sort_array(F.array("half", "other_half")).alias("halves"))
-        .count()
-        .where(F.col("count") >= minhash.prefix_collisions)
+        .agg(F.sum("weight").alias("collisions"))
+        .where(F.col("collisions") >= minhash.prefix_collisions)
         .select(F.flatten("halves").alias("group"), F.posexplode("halves").alias("side", "half"))
     )
     paired = join_many(view_of(searched, seats), pairs, ["half"])
     return paired.select("group", "doc_id", "root", "side", F.lit(False).alias("is_guest"))
 
 
+def _contested_lists(entries: DataFrame, weight: int) -> DataFrame:
+    """Each `half` in each list that spans circles. Meeting there counts as `weight` collisions."""
+    postings = stage(entries.select("entry", "half", "circle").distinct())
+    largest, outsiders = F.max(F.struct("count", "circle")), F.sum("count") - F.max("count")
+    contested = (
+        postings.groupBy("entry", "circle")
+        .count()
+        .groupBy("entry")
+        .agg(largest["circle"].alias("largest"), outsiders.alias("outsiders"))
+        .where("outsiders > 0")
+    )
+    marks = {"is_inside": F.col("circle") == F.col("largest"), "weight": F.lit(weight)}
+    return stage(lookup(postings, contested, ["entry"]).withColumns(marks).drop("largest"))
+
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Each document under the `entry`s of its rarest shingles, of which a link shares at least one.
+
+    A link needs `percent` of a set, so all but that many, less one, will do. Those that no other
+    document has are the rarest, and for most pages of a template nothing is left after them.
+    """
+
+    def unpack(packed: pa.Array) -> Results:
+        data, bounds = raw_bytes(packed)
+        return {"entries": as_lists(data.view(np.int64), bounds // 8)}
+
+    unpacked = with_results(sets, unpack, "entries array<long>", of=F.col("shingles"))
+    crowd = stage(unpacked.drop("shingles"))
+    postings = crowd.select("doc_id", F.explode("entries").alias("entry"))
+    shared = postings.groupBy("entry").count().where("count > 1")
+    spare = F.size("shared") - F.expr(f"(n_shingles * {percent} + 99) div 100").cast("int")
+    return (
+        lookup(postings, shared, ["entry"])
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "entry")))["entry"].alias("shared"))
+        .join(crowd.drop("entries"), "doc_id")
+        .where(spare >= 0)
+        .select("half", "circle", F.explode(F.slice("shared", 1, spare + 1)).alias("entry"))
+    )
+
+
 def _search(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Lower the `root` of each seat to the lowest that it is connected with inside its `group`.
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from backtrail.llm import near_duplicates
 from backtrail.llm.components import lowest_reachable
 from backtrail.llm.minhash import MinHash, PostingLists
 from backtrail.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -41,6 +42,23 @@ def test_groups_equal_those_of_all_pairs_when_shelves_and_tasks_are_tiny(corpus,
     assert rows_of(groups) == plain.near_duplicate_groups(texts, 4)
 
 
+def test_pages_of_one_template_are_not_all_paired_and_lose_no_link(corpus, monkeypatch):
+    seats, search = [], near_duplicates._search
+
+    def counted(seated, *arguments):
+        seats.append(seated.count())
+        return search(seated, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_search", counted)
+    template = words(160, 0)
+    pages = [template + words(40, seed) for seed in range(1, 1_500)]
+    pages += [pages[n][: 172 + 3 * n] + words(28 - 3 * n, n + 9_000) for n in range(5)]
+    texts = dict(enumerate(map(" ".join, pages)))
+    groups = rows_of(near_duplicate_groups(corpus(list(texts.values())), shelf_shingles=50_000))
+    assert groups == plain.near_duplicate_groups(texts, 5)
+    assert sum(not kept for *_, kept in groups) == 2 and sum(seats) < 2 * len(pages)
+
+
 def test_one_row_of_each_group_stays(corpus):
     text, other = prose(200, 1), prose(200, 2)
     rows = [(3, text), (3, text), (4, f"{text} more"), (5, other), (None, other), (6, None)]
