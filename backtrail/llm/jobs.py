@@ -19,7 +19,7 @@ from backtrail.llm.corpus import (
     read_training_labels,
 )
 from backtrail.llm.decontamination import find_contamination
-from backtrail.llm.language import fit_languages, identify_language
+from backtrail.llm.language import label_corpus
 from backtrail.llm.licenses import scan_licenses
 from backtrail.llm.near_duplicates import near_duplicate_groups
 from backtrail.llm.packing import cut_pieces, place_pieces
@@ -66,8 +66,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest language of each document, and whether it is too far away to be trusted."""
-    docs = read_documents(spark, data_dir)
-    return identify_language(docs, fit_languages(docs.where(~is_held_out()))).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    return label_corpus(docs, is_training=~is_held_out()).select(
         "doc_id",
         is_held_out().alias("held_out"),
         F.col("nearest_language").alias("lang_pred"),

@@ -6,16 +6,27 @@ rejected if it lies much further from its nearest centroid than the language's o
 length do, as happens to gibberish and to languages that were never learned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backtrail.llm.batches import Results, bounds_of, run_numbers, text_or_empty, with_results
+from backtrail.llm.batches import (
+    Results,
+    bounds_of,
+    list_bounds,
+    run_numbers,
+    text_or_empty,
+    with_results,
+)
 from backtrail.llm.words import letters
+from backtrail.scaling.joins import lookup
+from backtrail.settings import parallelism
+from backtrail.sources.scratch import stage
 
 UNDETERMINED = "und"
 
@@ -27,93 +38,161 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _DAMPING = 0.75
 _LENGTH_BANDS = 32
 _CLUSTER_ROUNDS = 8
+# A centroid takes 256 KB in every task, so one pass over the texts holds only this many.
+_CENTROIDS_PER_PASS = 256
+
+_BAND = ["nearest_language", "length_band"]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Column `c` of `centroids` belongs to `languages[owners[c]]`.
+    """The sorted `languages`, the weight of each dimension, and two staged tables.
 
-    `typical[l, b]` is the mean cosine of language `l` for texts whose length has `b` binary digits.
+    `centroids` has each `lang` with its vectors and their `count`. `typical` has the mean cosine
+    per `nearest_language` and `length_band`, which is the number of binary digits of a length.
     """
 
     languages: tuple[str, ...]
     idf: np.ndarray
-    centroids: np.ndarray
-    owners: np.ndarray
-    typical: np.ndarray
+    centroids: DataFrame
+    typical: DataFrame | None = None
 
 
 def fit_languages(
-    docs: DataFrame,
-    centroids_per_language: int = 4,
-    max_examples: int = 1000,
-    max_languages: int = 256,
+    docs: DataFrame, centroids_per_language: int = 4, max_examples: int = 1000
 ) -> LanguageModel:
-    """Learn from the rows that have a `lang` and a letter in their `text`.
+    """Learn any number of languages from the rows that have a `lang` and a letter in their `text`.
 
     Document frequencies and typical distances cover all those rows. Each language is clustered
-    on at most `max_examples` distinct texts. The model takes 256 KB per centroid and goes to every
-    task, so more than `max_languages` labels are refused.
+    on at most `max_examples` distinct texts.
     """
-    labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).where(
-        F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
-    )
-    luck = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
-    sizes = labelled.groupBy("lang").agg(F.count("*"), F.min(luck)).take(max_languages + 1)
-    if len(sizes) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
-    if not sizes:
-        return _knowing_nothing()
-    idf = _inverse_frequencies(labelled, sum(count for _, count, _ in sizes))
-
-    rates = {lang: max(1.5 * max_examples / count, luckiest) for lang, count, luckiest in sizes}
-    rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("lang")]
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(luck, "text"))
-    drawn = labelled.where(luck <= rate).distinct().withColumn("turn", turn)
-
-    def cluster(rows: pa.Table) -> pa.Table:
-        centroids = _cluster(rows.sort_by("turn")["text"].to_pylist(), idf, centroids_per_language)
-        return pa.table({"lang": rows["lang"][:1], "centroids": [centroids.tobytes()]})
-
-    sample = drawn.where(F.col("turn") <= max_examples).groupBy("lang")
-    clustered = sorted(sample.applyInArrow(cluster, "lang string, centroids binary").collect())
-    blocks = [np.frombuffer(raw, np.float32).reshape(-1, _DIMENSIONS) for _, raw in clustered]
-    model = LanguageModel(
-        languages=tuple(lang for lang, _ in clustered),
-        idf=idf,
-        centroids=np.ascontiguousarray(np.vstack(blocks).T),
-        owners=run_numbers(bounds_of([len(block) for block in blocks])),
-        typical=np.zeros((len(blocks), _LENGTH_BANDS)),
-    )
-    return replace(model, typical=_typical_cosines(labelled, model))
+    labelled = _labelled(docs)
+    model = _fit_centroids(labelled, centroids_per_language, max_examples)
+    return replace(model, typical=_typical_scores(_with_nearest(labelled, model)))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5) -> DataFrame:
     """Add `nearest_language`, its cosine as `score`, `rejected` and the verdict `language`.
 
     A text is rejected, and its `language` is "und", if its score is at most `tolerance` times the
-    typical one. Without a letter in the text, or a language in the model, the nearest language is
-    "und" too and the score is 0. A tie goes to the language that sorts first.
+    `typical_score` of its `length_band`, which are added too. Without a letter in the text, or a
+    language in the model, the nearest language is "und" and the score is 0. A tie goes to the
+    language that sorts first.
+    """
+    return _with_verdicts(_with_nearest(docs, model), model.typical, tolerance)
+
+
+def label_corpus(
+    docs: DataFrame,
+    is_training: Column,
+    centroids_per_language: int = 4,
+    max_examples: int = 1000,
+    tolerance: float = 0.5,
+) -> DataFrame:
+    """`identify_language` after `fit_languages` on some of the same rows, without their `text`.
+
+    The training rows are scored only once, for both their own verdicts and the typical scores.
     """
-    names = np.array([*model.languages, UNDETERMINED], dtype=object)
+    model = _fit_centroids(_labelled(docs.where(is_training)), centroids_per_language, max_examples)
+    teaches = is_training & F.isnotnull("lang")
+    # The mark borrows a column that the verdict replaces anyway.
+    scored = stage(_with_nearest(docs.withColumn("language", teaches), model).drop("text"))
+    return _with_verdicts(scored, _typical_scores(scored.where("language")), tolerance)
+
+
+def _labelled(docs: DataFrame) -> DataFrame:
+    texts = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    return texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
 
-    def identify(texts: pa.Array) -> Results:
-        nearest, scores, bands = _nearest(texts, model)
-        rejected = scores <= tolerance * model.typical[nearest, bands]
-        return {
-            "nearest_language": names[nearest],
-            "score": scores,
-            "rejected": rejected,
-            "language": names[np.where(rejected, -1, nearest)],
-        }
 
-    schema = "nearest_language string, score double, rejected boolean, language string"
-    return with_results(docs, identify, schema)
+def _fit_centroids(labelled: DataFrame, clusters: int, max_examples: int) -> LanguageModel:
+    """A language's task gets vectors, whose size is bounded, rather than texts."""
+    luck = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
+    rate = F.greatest(1.5 * max_examples / F.count("*"), F.min(luck)).alias("rate")
+    sizes = stage(labelled.groupBy("lang").agg(F.count("*").alias("texts"), rate))
+    counts = dict(sizes.select("lang", "texts").collect())
+    idf = _inverse_frequencies(labelled, sum(counts.values()))
+
+    def vectorise(texts: pa.Array) -> Results:
+        vectors = [_vector(text, idf) for text in texts.to_pylist()]
+        return dict(zip(("dimensions", "weights"), zip(*vectors)))
+
+    def cluster(rows: pa.Table) -> pa.Table:
+        found = _cluster(rows.sort_by("turn"), clusters)
+        return pa.table({"lang": rows["lang"][:1], "count": [len(found)], "raw": [found.tobytes()]})
+
+    drawn = lookup(labelled, sizes, ["lang"]).where(luck <= F.col("rate")).distinct()
+    spread = drawn.repartition(parallelism(labelled.sparkSession))
+    sample = (
+        with_results(spread, vectorise, "dimensions array<int>, weights array<float>")
+        .select("lang", luck.alias("luck"), "dimensions", "weights")
+        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("luck")))
+        .where(F.col("turn") <= max_examples)
+    )
+    centroids = sample.groupBy("lang").applyInArrow(cluster, "lang string, count long, raw binary")
+    return LanguageModel(tuple(sorted(counts)), idf, stage(centroids))
+
 
+def _with_nearest(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add `nearest_language`, `score` and `length_band`. Each page of languages tries to win."""
+    band = F.length(F.bin(F.length(text_or_empty())))
+    nothing = {"nearest_language": F.lit(UNDETERMINED), "score": F.lit(-1.0), "length_band": band}
+    docs = docs.withColumns(nothing)
+    for number, page in enumerate(_pages(model)):
+        docs = _challenge(stage(docs) if number else docs, model, page)
+    return docs.withColumn("score", F.greatest("score", F.lit(0.0)))
 
-def _knowing_nothing() -> LanguageModel:
-    idf, centroids = np.ones(_DIMENSIONS, np.float32), np.zeros((_DIMENSIONS, 1), np.float32)
-    return LanguageModel((), idf, centroids, np.array([-1]), np.zeros((1, _LENGTH_BANDS)))
+
+def _pages(model: LanguageModel) -> Iterator[list[str]]:
+    sizes = sorted(model.centroids.select("lang", "count").collect())
+    numbers = bounds_of([count for _, count in sizes]) // _CENTROIDS_PER_PASS
+    for _, page in groupby(zip(numbers, sizes), key=lambda entry: entry[0]):
+        yield [lang for _, (lang, _) in page]
+
+
+def _challenge(docs: DataFrame, model: LanguageModel, page: Sequence[str]) -> DataFrame:
+    stored = dict(model.centroids.where(F.col("lang").isin(page)).select("lang", "raw").collect())
+    blocks = [np.frombuffer(stored[lang], np.float32).reshape(-1, _DIMENSIONS) for lang in page]
+    centroids, idf = np.ascontiguousarray(np.vstack(blocks).T), model.idf
+    owners = [lang for lang, block in zip(page, blocks) for _ in block]
+
+    def nearest(rows: pa.StructArray) -> Results:
+        texts, names, scores = (field.to_pylist() for field in rows.flatten())
+        for row, text in enumerate(texts):
+            if any(map(str.isalpha, text)):
+                dimensions, weights = _vector(text, idf)
+                cosines = np.einsum("d,dc->c", weights, centroids.take(dimensions, 0)).clip(max=1)
+                if cosines[best := cosines.argmax()] > scores[row]:
+                    names[row], scores[row] = owners[best], float(cosines[best])
+        return {"nearest_language": names, "score": scores}
+
+    so_far = F.struct(text_or_empty().alias("text"), "nearest_language", "score")
+    return with_results(docs, nearest, "nearest_language string, score double", of=so_far)
+
+
+def _with_verdicts(scored: DataFrame, typical: DataFrame, tolerance: float) -> DataFrame:
+    own = scored.drop("typical_score")
+    compared = lookup(own.select(*_BAND, F.struct("*").alias("row")), typical, _BAND, "left")
+    rejected = F.col("score") <= tolerance * F.col("typical_score")
+    language = F.when(rejected, UNDETERMINED).otherwise(F.col("nearest_language"))
+    unpacked = compared.select("row.*", F.zeroifnull("typical_score").alias("typical_score"))
+    return unpacked.withColumns({"rejected": rejected, "language": language})
+
+
+def _typical_scores(scored: DataFrame) -> DataFrame:
+    """Bands without texts are filled in from their neighbours, and fall to 0 for no length."""
+
+    def fill(means: pa.Table) -> pa.Table:
+        means, bands = means.sort_by("length_band"), np.arange(_LENGTH_BANDS, dtype=np.int32)
+        known = ([0, *means[name].to_pylist()] for name in ("length_band", "mean"))
+        scores = np.interp(bands, *known)
+        language = pa.repeat(means["nearest_language"][0], _LENGTH_BANDS)
+        return pa.table([language, bands, scores], [*_BAND, "typical_score"])
+
+    # Decimal sums do not depend on the order of the rows.
+    mean = F.avg(F.col("score").cast("decimal(7,6)")).cast("double").alias("mean")
+    schema = "nearest_language string, length_band int, typical_score double"
+    return stage(scored.groupBy(*_BAND).agg(mean).groupBy(_BAND[0]).applyInArrow(fill, schema))
 
 
 def _ngrams(text: str) -> np.ndarray:
@@ -128,21 +207,7 @@ def _ngrams(text: str) -> np.ndarray:
 def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     dimensions, counts = np.unique(_ngrams(text), return_counts=True)
     weights = counts.astype(np.float32) ** _DAMPING * idf[dimensions]
-    return dimensions, weights / np.linalg.norm(weights)
-
-
-def _nearest(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text: its nearest language (-1 if none), the cosine and its band of length."""
-    nearest, bands = np.full(len(texts), -1), np.zeros(len(texts), int)
-    scores = np.zeros(len(texts))
-    for row, text in enumerate(texts.to_pylist()):
-        if any(map(str.isalpha, text)):
-            dimensions, weights = _vector(text, model.idf)
-            cosines = weights @ model.centroids.take(dimensions, axis=0)
-            best = cosines.argmax()
-            nearest[row], scores[row] = model.owners[best], min(cosines[best], 1)
-            bands[row] = len(text).bit_length()
-    return nearest, scores, bands
+    return dimensions.view(np.int32), weights / np.linalg.norm(weights)
 
 
 def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
@@ -162,12 +227,12 @@ def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
     return np.log1p((documents + 1) / (frequencies + 1)).astype(np.float32)
 
 
-def _cluster(texts: list[str], idf: np.ndarray, clusters: int) -> np.ndarray:
-    """Spherical k-means, seeded with the first texts. A cluster that empties is dropped."""
-    vectors = [_vector(text, idf) for text in texts]
-    bounds = bounds_of([len(dimensions) for dimensions, _ in vectors])
-    dimensions, weights = map(np.concatenate, zip(*vectors))
-    text_numbers, nearest = run_numbers(bounds), np.arange(len(texts))
+def _cluster(vectors: pa.Table, clusters: int) -> np.ndarray:
+    """Spherical k-means, seeded with the first vectors. A cluster that empties is dropped."""
+    lists = [vectors[name].combine_chunks() for name in ("dimensions", "weights")]
+    dimensions, weights = (own.flatten().to_numpy() for own in lists)
+    bounds = list_bounds(lists[0])
+    text_numbers, nearest = run_numbers(bounds), np.arange(len(vectors))
     for _ in range(_CLUSTER_ROUNDS):
         members = (nearest[text_numbers] == cluster for cluster in range(clusters))
         sums = (np.bincount(dimensions[own], weights[own], _DIMENSIONS) for own in members)
@@ -175,20 +240,3 @@ def _cluster(texts: list[str], idf: np.ndarray, clusters: int) -> np.ndarray:
         cosines = [np.add.reduceat(row[dimensions] * weights, bounds[:-1]) for row in centroids]
         nearest = np.argmax(cosines, axis=0)
     return centroids
-
-
-def _typical_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
-    """Bands without texts are filled in from their neighbours, and fall to 0 for no length."""
-
-    def measure(texts: pa.Array) -> Results:
-        return dict(zip(("nearest", "score", "band"), _nearest(texts, model)))
-
-    # Decimal sums do not depend on the order of the rows.
-    mean = F.avg(F.col("score").cast("decimal(7,6)")).cast("double")
-    measured = with_results(labelled, measure, "nearest long, score double, band long")
-    means = sorted(measured.groupBy("nearest", "band").agg(mean).collect())
-    typical = np.zeros_like(model.typical)
-    for language in range(len(typical)):
-        known = [(0, 0.0), *((band, mean) for nearest, band, mean in means if nearest == language)]
-        typical[language] = np.interp(np.arange(_LENGTH_BANDS), *zip(*known))
-    return typical

@@ -1,8 +1,13 @@
 """Language identification on invented languages."""
 
+import math
+import re
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from backtrail.llm.language import fit_languages, identify_language
+from backtrail.llm.language import fit_languages, identify_language, label_corpus
 from tests.compare import rows_of
 from tests.llm.samples import ODD_TEXTS, prose
 
@@ -45,3 +50,46 @@ def test_without_examples_everything_is_undetermined(corpus):
     untrained = fit_languages(corpus([], lang="none"))
     assert set(rows_of(identify_language(corpus(ODD_TEXTS), untrained), "language")) == {("und",)}
     assert identify_language(corpus([]), untrained).collect() == []
+
+
+def ngram_counts(text):
+    spaced, counts = f" {' '.join(re.findall(r'[a-zа-я]+', text.lower()))} ", Counter()
+    for start in range(len(spaced)):
+        hashed = 0
+        for letter in spaced[start : start + 4]:
+            hashed = (hashed + ord(letter)) * 0x9E3779B1 % 2**32
+            counts[hashed >> 16] += 1
+    return counts
+
+
+def unit(vector):
+    length = math.hypot(*vector.values())
+    return Counter({key: value / length for key, value in vector.items()})
+
+
+def test_scores_are_plain_cosines_and_ignore_the_labels_of_other_rows(corpus):
+    taught = [(prose(30, n, style), style) for style in STYLES for n in (1, 2, 3, 3)]
+    others = [(prose(9, 7, style), "misleading") for style in [*STYLES, "east"]]
+    texts, langs = map(list, zip(*taught, *others))
+    seen = Counter(key for text, _ in taught for key in ngram_counts(text))
+
+    def vector(text):
+        counts = ngram_counts(text)
+        idf = {key: math.log1p((len(taught) + 1) / (seen[key] + 1)) for key in counts}
+        return unit({key: count**0.75 * idf[key] for key, count in counts.items()})
+
+    members = {style: {text for text, own in taught if own == style} for style in STYLES}
+    centroids = {style: unit(sum(map(vector, own), Counter())) for style, own in members.items()}
+    found = label_corpus(corpus(texts, lang=langs), F.col("doc_id") < len(taught), 1)
+    for n, language, score in rows_of(found, "doc_id", "nearest_language", "score"):
+        own = vector(texts[n])
+        best = max((sum(own[key] * c[key] for key in own), name) for name, c in centroids.items())
+        assert (score, language) == (pytest.approx(best[0], abs=1e-5), best[1])
+
+
+def test_more_languages_than_one_pass_holds_and_ties_between_passes(corpus):
+    texts = ["".join(chr(0x4E00 + 5 * n + k) for k in range(5)) for n in range(300)]
+    texts[7] = texts[299] = texts[3]
+    docs = corpus(texts, lang=[f"l{n:03}" for n in range(300)])
+    found = rows_of(label_corpus(docs, F.lit(True)), "doc_id", "language")
+    assert found == [(n, f"l{texts.index(text):03}") for n, text in enumerate(texts)]
