@@ -1,16 +1,15 @@
 """A linear-chain conditional random field with two states: 0, boilerplate, and 1, content."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from backtrail.llm.batches import run_numbers
-from backtrail.llm.training import descend
 
-# Training cuts long documents into chains of this many lines, to treat all chains in step.
-_CHAIN_LINES = 16
-_L2, _STEPS = 1.0, 150
+_L2 = 1.0
+_NUDGE = 1e-5
+_MOST_PASSES, _LEAST_GAIN = 40, 1e-2
 
 
 @dataclass(frozen=True)
@@ -38,50 +37,83 @@ def viterbi(margins: Sequence[float], transitions: Sequence[Sequence[float]]) ->
     return states[::-1]
 
 
-def fit_crf(
-    features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, prior: LineModel
-) -> LineModel:
-    """Maximise the likelihood of the labels, with a Gaussian prior around the given model.
+def fit_crf(misfit_at: Callable[[np.ndarray], np.ndarray], prior: LineModel) -> LineModel:
+    """Maximise the likelihood by Newton's method, with a Gaussian prior around the given model.
 
-    Document `i` has the lines `bounds[i]` up to `bounds[i + 1]`.
+    `misfit_at` adds up the `misfit` of all training documents for some parameters. Each call is a
+    pass over them, and Newton's method needs only about ten.
     """
-    if not len(labels):
-        return prior
-    place = (np.arange(len(labels)) - bounds[run_numbers(bounds)]) % _CHAIN_LINES
-    steps = [np.flatnonzero(place == step) for step in range(1, _CHAIN_LINES)]
-    followers = np.flatnonzero(place)
-    observed = np.bincount(2 * labels[followers - 1] + labels[followers], minlength=4)
     start = np.append(prior.weights, prior.transitions)
+    best, least, step = start, np.inf, np.zeros_like(start)
+    for _ in range(_MOST_PASSES):
+        trial = best + step
+        totals, moved = misfit_at(trial), trial - start
+        loss = totals[0, 0] + _L2 * moved @ moved / 2
+        if not loss <= least:
+            step /= 4
+            continue
+        best, least, slopes = trial, loss, totals[0, 1:] + _L2 * moved
+        step = -np.linalg.solve(totals[1:, 1:] + _L2 * np.eye(len(start)), slopes)
+        if -slopes @ step < _LEAST_GAIN:
+            break
+    # Sums depend on the order of their terms in the last digits.
+    return _unpack(best.round(4))
+
+
+def misfit(
+    features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, parameters: np.ndarray
+) -> np.ndarray:
+    """Row 0 has the labels' negative log-likelihood and its gradient; the others, their slopes.
+
+    Document `i` has the lines `bounds[i]` up to `bounds[i + 1]`, and is one chain however long.
+    """
+    places = np.arange(len(labels)) - bounds[run_numbers(bounds)]
+    followers = np.flatnonzero(places)
+    moves = np.bincount(2 * labels[followers - 1] + labels[followers], minlength=4)
+    observed = np.append(labels @ features, moves)
 
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        model = _unpack(parameters)
-        content, expected = expectations(features @ model.weights, model.transitions, steps)
-        slopes = np.append((content - labels) @ features, expected.ravel() - observed)
-        return slopes + _L2 * (parameters - start)
+    def loss_and_gradient(at: np.ndarray) -> np.ndarray:
+        model = _unpack(at)
+        margins = features @ model.weights
+        content, moves, log_total = expectations(margins, model.transitions, places)
+        return np.append(log_total - observed @ at, np.append(content @ features, moves) - observed)
 
-    return _unpack(descend(gradient, start, _STEPS, rate=0.2))
+    here = loss_and_gradient(parameters)
+    nudged = map(loss_and_gradient, parameters + _NUDGE * np.eye(len(parameters)))
+    return np.array([here, *((there - here) / _NUDGE for there in nudged)])
 
 
 def expectations(
-    margins: np.ndarray, transitions: np.ndarray, steps: Sequence[np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward: each line's chance of being content, and the expected transition counts.
+    margins: np.ndarray, transitions: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Forward-backward over chains in which each line has `places` lines before it.
 
-    `steps[n]` lists the lines that have `n + 1` lines before them in their chain.
+    Gives each line's chance of being content, the expected transition counts, and the logarithm
+    of the total weight of all labellings.
     """
-    moves = np.exp(transitions)
-    emitted = np.exp(-np.logaddexp(0, np.stack([margins, -margins])))
-    forward, backward, counts = emitted.copy(), np.ones_like(emitted), np.zeros((2, 2))
-    for lines in steps:
-        reached = moves.T @ forward[:, lines - 1] * emitted[:, lines]
-        forward[:, lines] = reached / reached.sum(axis=0)
-    for lines in reversed(steps):
-        before, ahead = forward[:, lines - 1], emitted[:, lines] * backward[:, lines]
-        onward = moves @ ahead
-        counts += moves * (before / (before * onward).sum(axis=0) @ ahead.T)
-        backward[:, lines - 1] = onward / onward.sum(axis=0)
-    both = forward * backward
-    return both[1] / both.sum(axis=0), counts
+    follows = places > 0
+    moves = follows * transitions[:, :, None] + np.outer([0, 1], margins)
+    forward = _running_products(moves, places)[0]
+    onward = np.roll(moves * follows, -1, axis=2).swapaxes(0, 1)[:, :, ::-1]
+    ends = np.flatnonzero(~np.roll(follows, -1))
+    lines_after = ends[np.cumsum(~follows) - 1] - np.arange(len(places))
+    backward = _running_products(onward, lines_after[::-1])[0, :, ::-1]
+
+    scores = np.roll(forward, 1, axis=1)[:, None] + moves + backward
+    chances = np.exp(scores - scores.max(axis=(0, 1)))
+    chances /= chances.sum(axis=(0, 1))
+    return chances[:, 1].sum(axis=0), chances @ follows, np.logaddexp(*forward[:, ends]).sum()
+
+
+def _running_products(moves: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Multiply 2 x 2 matrices of logarithms along each chain, doubling their reach every step."""
+    products, reach = moves.copy(), 1
+    while len(lines := np.flatnonzero(places >= reach)):
+        earlier, later = products[:, :, lines - reach], products[:, :, lines]
+        one, other = (earlier[:, [through]] + later[through] for through in range(2))
+        products[:, :, lines] = np.maximum(one, other) + np.log(1 + np.exp(-np.abs(one - other)))
+        reach *= 2
+    return products
 
 
 def _unpack(parameters: np.ndarray) -> LineModel:

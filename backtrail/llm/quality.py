@@ -21,9 +21,10 @@ from backtrail.llm.batches import (
     text_or_empty,
     with_results,
 )
-from backtrail.llm.line_crf import LineModel, fit_crf, viterbi
-from backtrail.llm.training import labelled_sample
+from backtrail.llm.line_crf import LineModel, fit_crf, misfit, viterbi
+from backtrail.llm.training import labelled_sample, summed
 from backtrail.llm.words import split_words
+from backtrail.sources.scratch import measure, scratch_scope
 
 SYMBOLS = "#*$%&|<>"
 
@@ -60,28 +61,24 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_examples: int = 5000)
     """Train on the texts of at most `max_examples` rows of `labels` (`doc_id`, `quality` 0 or 1).
 
     The lines of a good document count as content, except where they repeat an earlier line, and
-    those of a bad one as boilerplate. Only their features are collected. Without labelled lines
-    the result is `UNTRAINED`.
+    those of a bad one as boilerplate. They stay on the executors, which return only sums.
+    Without labelled lines the result is `UNTRAINED`.
     """
 
     def describe(texts: pa.Array) -> Results:
         lines = _Lines(texts)
-        features = lines.features().astype(np.float32).ravel()
-        return {"features": as_lists(features, lines.bounds * len(_PRIOR_WEIGHTS))}
-
-    sample = labelled_sample(docs, labels, "quality", max_examples)
-    examples = (
-        with_results(sample, describe, "features array<float>")
-        .select(F.xxhash64("text").alias("key"), "label", "features")
-        .toArrow()
-        .sort_by("key")
-    )
-    lists = examples["features"].combine_chunks()
-    features = lists.flatten().to_numpy().astype(float).reshape(-1, len(_PRIOR_WEIGHTS))
-    bounds = list_bounds(lists) // len(_PRIOR_WEIGHTS)
-    is_good = examples["label"].to_numpy()[run_numbers(bounds)] > 0
-    is_new = features[:, list(_PRIOR_WEIGHTS).index("repeated_line")] == 0
-    return fit_crf(features, (is_good & is_new).astype(int), bounds, UNTRAINED)
+        per_text = np.split(lines.features().astype(np.float32), lines.bounds[1:-1])
+        return {"features": [features.tobytes() for features in per_text]}
+
+    def misfit_at(parameters: np.ndarray) -> np.ndarray:
+        totals = summed(examples, lambda batch: misfit(*_labelled_lines(batch), parameters))
+        return totals.reshape(len(parameters) + 1, -1)
+
+    has_words = F.col("text").rlike(r"\S")
+    sample = labelled_sample(docs, labels, "quality", max_examples).where(has_words)
+    with scratch_scope():
+        examples, count = measure(with_results(sample, describe, "features binary").drop("text"))
+        return fit_crf(misfit_at, UNTRAINED) if count else UNTRAINED
 
 
 def judge_quality(
@@ -136,6 +133,16 @@ def content_text() -> Column:
     return F.array_join(content, "\n")
 
 
+def _labelled_lines(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features and the labels of the lines of some documents, and the bounds of each one's."""
+    data, byte_bounds = raw_bytes(examples["features"])
+    features = data.view(np.float32).reshape(-1, len(_PRIOR_WEIGHTS))
+    bounds = byte_bounds // features[0].nbytes
+    is_good = examples["label"].to_numpy()[run_numbers(bounds)] > 0
+    is_new = features[:, list(_PRIOR_WEIGHTS).index("repeated_line")] == 0
+    return features.astype(float), (is_good & is_new).astype(int), bounds
+
+
 class _Lines:
     """Measures of the lines that have a word. Text `i` has `bounds[i]` up to `bounds[i + 1]`."""
 

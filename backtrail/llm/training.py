@@ -1,13 +1,13 @@
-"""What the small models share: a bounded sample of labelled texts, and an optimiser."""
+"""What the small models share: a bounded sample of labelled texts, and ways to fit to it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.llm.batches import text_or_empty
-from backtrail.settings import parallelism
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
@@ -27,12 +27,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     return (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .repartition(parallelism(docs.sparkSession), "text")
         .groupBy("text")
         .agg(F.max("label").alias("label"))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
     )
 
 
+def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The flat sum of an array of fixed size over all batches. Each task returns only its total."""
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if np.ndim(total := sum(map(measure, batches))):
+            yield pa.record_batch({"total": [total.ravel()]})
+
+    per_task = rows.mapInArrow(totals, "total array<double>").collect()
+    return np.sum([row.total for row in per_task], axis=0)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -1,12 +1,13 @@
 """Quality counts against plain Python, and the line model against exhaustive search."""
 
 import random
+from functools import partial
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
-from backtrail.llm.line_crf import LineModel, expectations, fit_crf, viterbi
+from backtrail.llm.line_crf import LineModel, expectations, fit_crf, misfit, viterbi
 from backtrail.llm.quality import UNTRAINED, content_text, fit_line_model, judge_quality
 from tests.compare import rows_of
 from tests.llm import plain
@@ -22,18 +23,42 @@ def test_decoding_and_marginals_equal_a_search_of_all_labellings(lines):
     paths = np.array(list(product([0, 1], repeat=lines)))
     scores = [path @ margins + sum(transitions[step] for step in pairwise(path)) for path in paths]
     chances = np.exp(scores) / np.exp(scores).sum()
-    content, moves = expectations(margins, transitions, np.arange(1, lines)[:, None])
+    content, moves, log_total = expectations(margins, transitions, np.arange(lines))
+    assert log_total == pytest.approx(np.logaddexp.reduce(scores))
     assert viterbi(margins.tolist(), transitions.tolist()) == list(paths[np.argmax(scores)])
     assert content == pytest.approx(chances @ paths)
     assert moves[0, 1] == pytest.approx(chances @ (np.diff(paths) > 0).sum(axis=1))
 
 
+def test_a_tie_goes_to_content():
+    assert viterbi([0.0, 0.0, 0.0], [[0.0, 0.0], [0.0, 0.0]]) == [True] * 3
+
+
+def test_the_gradient_is_that_of_whole_uncut_documents():
+    chance, bounds = np.random.default_rng(0), np.array([0, 40, 41, 41, 341])
+    features, labels = chance.normal(size=(341, 3)), chance.integers(0, 2, 341)
+
+    def plain_loss(parameters):
+        margins, transitions, loss = features @ parameters[:3], parameters[3:].reshape(2, 2), 0
+        for lines in filter(None, (range(*ends) for ends in pairwise(bounds))):
+            totals = np.array([0, margins[lines[0]]])
+            for line in lines[1:]:
+                totals = np.logaddexp.reduce(totals[:, None] + transitions) + [0, margins[line]]
+            moves = sum(transitions[move] for move in pairwise(labels[lines]))
+            loss += np.logaddexp(*totals) - labels[lines] @ margins[lines] - moves
+        return loss
+
+    at = chance.normal(size=7)
+    slopes = [(plain_loss(at + step) - plain_loss(at - step)) / 2e-5 for step in 1e-5 * np.eye(7)]
+    assert misfit(features, labels, bounds, at)[0] == pytest.approx([plain_loss(at), *slopes])
+
+
 def test_training_learns_that_labels_come_in_runs():
     chance = np.random.default_rng(0)
     labels = np.repeat(chance.integers(0, 2, 600), 8)
     features = (2 * labels - 1 + chance.normal(0, 1.3, len(labels)))[:, None]
     blank = LineModel(np.zeros(1), np.zeros((2, 2)))
-    model = fit_crf(features[:2400], labels[:2400], np.arange(0, 2401, 60), blank)
+    model = fit_crf(partial(misfit, features[:2400], labels[:2400], np.arange(0, 2401, 60)), blank)
     decoded = viterbi((features[2400:] @ model.weights).tolist(), model.transitions.tolist())
     assert np.mean(decoded == labels[2400:]) > np.mean((features[:, 0] > 0) == labels) + 0.08
 
