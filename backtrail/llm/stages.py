@@ -41,7 +41,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every row, with tags in place of its personal data. `n_chars` follows a changed text."""
+    """Every row, with tags in place of its personal data. `n_chars` follows a changed text.
+
+    Null and empty texts stay as they are, and so do repeated rows.
+    """
     found = find_personal_data(_boxed(docs), fit_span_model(docs))
     text = F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans")))
     row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
@@ -52,7 +55,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of every row with their `ids`, a checksum, and their places in the sequences."""
+    """The pieces of every row with their `ids`, a checksum, and their places in the sequences.
+
+    A null or empty text is one piece, the end mark alone. No column but `doc_id` is kept.
+    """
     tokenizer = load_tokenizer(TRAINING_TOKENIZER)
     pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
