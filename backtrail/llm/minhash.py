@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
@@ -82,6 +83,25 @@ class MinHash:
         winners = finalists[np.arange(len(factors)), (factors * short[finalists]).argmin(axis=1)]
         return (shingles[winners] ^ self.salts).view(np.int64)
 
+    def rarest(
+        self, sets: Sequence[np.ndarray], shared: np.ndarray, totals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The `shared` shingles that are among the rarest of a set, and whether they are its core.
+
+        Linked sets have `percent` of the larger in common, and still more of the smaller. So the
+        rarest of their common shingles is among the rarest of the one, and in the core of the
+        other. `totals` are the counts of the shared shingles; all others are rarer.
+        """
+        order, share = np.argsort(shared), Fraction(self.percent, 100)
+        shared, totals, marks = shared[order], totals[order], np.zeros((2, len(shared)), bool)
+        for shingles in sets if len(shared) else ():
+            places = np.searchsorted(shared, shingles[_is_among(shingles, shared)])
+            places = places[np.argsort(totals[places], kind="stable")]
+            for marked, needed in zip(marks, (share, 2 * share / (1 + share))):
+                spare = len(places) + 1 - math.ceil(needed * len(shingles))
+                marked[places[: max(spare, 0)]] = True
+        return shared[marks[0]], marks[1, marks[0]]
+
     def are_similar(self, shingles: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
         """Whether each of the other sets reaches the Jaccard similarity with this one."""
         sizes, joined = np.array([len(other) for other in others]), np.concatenate(others)

@@ -18,10 +18,10 @@ Pairs of documents never become rows; a task returns at most one link for each o
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from backtrail.llm.batches import Results, as_lists, raw_bytes, text_or_empty, with_results
+from backtrail.llm.batches import Results, text_or_empty, with_results
 from backtrail.llm.components import lowest_reachable
 from backtrail.llm.minhash import MinHash, merge_similar
 from backtrail.scaling.joins import fetch, join_many, lookup
@@ -224,18 +224,20 @@ def _shelf_pairs(
         F.array(leader, F.when(is_led, -1).otherwise(shelf)).alias("circle"),
     )
     entries = seats.join(prefixes, "doc_id").withColumn("entry", F.explode("prefix"))
-    listed, is_crowded = _contested_lists(entries, 1), F.col("outsiders") > _FEW_OUTSIDERS
+    listed = _contested_lists(entries.withColumn("is_core", F.lit(True)), 1)
+    is_crowded = F.col("outsiders") > _FEW_OUTSIDERS
     if not (crowded := view_of(listed, listed.where(is_crowded))).isEmpty():
         crowd = lookup(entries, crowded, ["entry"], "left_semi").select(*seats.columns).distinct()
-        rarest = _rarest_shingles(lookup(sets, crowd, ["doc_id"]), minhash.percent)
+        rarest = _rarest_shingles(lookup(sets, crowd, ["doc_id"]), minhash)
         relisted = _contested_lists(rarest, minhash.prefix_collisions)
         listed = stage(listed.where(~is_crowded).unionByName(relisted))
-    outside = listed.where(~F.col("is_inside")).select(
-        "entry", F.col("half").alias("other_half"), F.col("circle").alias("other_circle")
+    outside = listed.where(~F.col("is_inside")).selectExpr(
+        "entry", "half AS other_half", "circle AS other_circle", "is_core AS other_is_core"
     )
     pairs = (
         join_many(view_of(listed, outside), listed, ["entry"])
         .where("circle != other_circle AND (is_inside OR half < other_half)")
+        .where("is_core OR other_is_core")
         .where(F.slice("half", 1, 2) != F.slice("other_half", 1, 2))
         .groupBy(F.sort_array(F.array("half", "other_half")).alias("halves"))
         .agg(F.sum("weight").alias("collisions"))
@@ -248,43 +250,53 @@ def _shelf_pairs(
 
 def _contested_lists(entries: DataFrame, weight: int) -> DataFrame:
     """Each `half` in each list that spans circles. Meeting there counts as `weight` collisions."""
-    postings = stage(entries.select("entry", "half", "circle").distinct())
+    postings = stage(entries.select("entry", "half", "circle", "is_core").distinct())
     largest, outsiders = F.max(F.struct("count", "circle")), F.sum("count") - F.max("count")
     contested = (
         postings.groupBy("entry", "circle")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if("is_core").alias("cores"))
         .groupBy("entry")
-        .agg(largest["circle"].alias("largest"), outsiders.alias("outsiders"))
-        .where("outsiders > 0")
+        .agg(largest.alias("largest"), outsiders.alias("outsiders"), F.sum("cores").alias("cores"))
+        .where("outsiders > 0 AND cores > 0")
+        .drop("cores")
     )
-    marks = {"is_inside": F.col("circle") == F.col("largest"), "weight": F.lit(weight)}
+    marks = {"is_inside": F.col("circle") == F.col("largest.circle"), "weight": F.lit(weight)}
     return stage(lookup(postings, contested, ["entry"]).withColumns(marks).drop("largest"))
 
 
-def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """Each document under the `entry`s of its rarest shingles, of which a link shares at least one.
+def _rarest_shingles(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each half shelf under the `entry`s of its documents' rarest shingles.
 
-    A link needs `percent` of a set, so all but that many, less one, will do. Those that no other
-    document has are the rarest, and for most pages of a template nothing is left after them.
+    Shingles are counted within each half first, so one of a template is a single row there. Those
+    that no other document has are the rarest, and for most pages nothing is left after them.
     """
 
-    def unpack(packed: pa.Array) -> Results:
-        data, bounds = raw_bytes(packed)
-        return {"entries": as_lists(data.view(np.int64), bounds // 8)}
+    def listed(keys: pa.Table, entries: np.ndarray) -> pa.Table:
+        repeated = keys.take(np.zeros(len(entries), int))
+        return repeated.append_column("entry", [entries.view(np.int64)])
 
-    unpacked = with_results(sets, unpack, "entries array<long>", of=F.col("shingles"))
-    crowd = stage(unpacked.drop("shingles"))
-    postings = crowd.select("doc_id", F.explode("entries").alias("entry"))
-    shared = postings.groupBy("entry").count().where("count > 1")
-    spare = F.size("shared") - F.expr(f"(n_shingles * {percent} + 99) div 100").cast("int")
-    return (
-        lookup(postings, shared, ["entry"])
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "entry")))["entry"].alias("shared"))
-        .join(crowd.drop("entries"), "doc_id")
-        .where(spare >= 0)
-        .select("half", "circle", F.explode(F.slice("shared", 1, spare + 1)).alias("entry"))
-    )
+    def count(half: pa.Table) -> pa.Table:
+        entries, counts = np.unique(np.concatenate(_unpacked(half)), return_counts=True)
+        return listed(half.select(["half"]), entries).append_column("count", [counts])
+
+    def choose(half: pa.Table, known: pa.Table) -> pa.Table:
+        shared, totals = known["entry"].to_numpy().view(np.uint64), known["total"].to_numpy()
+        entries, is_core = minhash.rarest(_unpacked(half), shared, totals)
+        return listed(half.select(["half", "circle"]), entries).append_column("is_core", [is_core])
+
+    def by_half(rows: DataFrame) -> GroupedData:
+        return rows.repartition(parallelism(rows.sparkSession), "half").groupBy("half")
+
+    halves = by_half(stage(sets.select("half", "circle", "shingles")))
+    counts = stage(halves.applyInArrow(count, "half array<long>, entry long, count long"))
+    shared = counts.groupBy("entry").agg(F.sum("count").alias("total")).where("total > 1")
+    with_totals = halves.cogroup(by_half(lookup(counts, shared, ["entry"])))
+    schema = "half array<long>, circle array<long>, entry long, is_core boolean"
+    return with_totals.applyInArrow(choose, schema)
+
+
+def _unpacked(rows: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(raw, np.uint64) for raw in rows["shingles"].to_pylist()]
 
 
 def _search(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -294,7 +306,7 @@ def _search(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """
 
     def search(rows: pa.Table) -> pa.Table:
-        shingles = [np.frombuffer(raw, np.uint64) for raw in rows["shingles"].to_pylist()]
+        shingles = _unpacked(rows)
         roots = merge_similar(shingles, rows["root"].to_numpy(), rows["side"].to_numpy(), minhash)
         is_leader = rows["doc_id"].to_numpy() == rows["group"][0][0].as_py()
         seated = {name: rows[name] for name in ("group", "doc_id", "is_guest")}

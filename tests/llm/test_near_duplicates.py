@@ -82,6 +82,19 @@ def test_skip_merging_finds_exactly_the_signatures_with_enough_matches():
         assert sorted(lists.colliding(probe, everyone, minhash)) == list(expected)
 
 
+def test_linked_sets_always_share_one_of_their_rarest_shingles():
+    chance, minhash = np.random.default_rng(2), MinHash.of(5, 80, 96, 1e-7)
+    stock = np.sort(chance.integers(0, 2**64, 40, np.uint64))
+    sets = [stock[chance.random(40) < np.linspace(1.6, -0.6, 40)] for _ in range(80)]
+    shingles, totals = np.unique(np.concatenate(sets), return_counts=True)
+    found = [minhash.rarest([own], shingles[totals > 1], totals[totals > 1]) for own in sets]
+    rarest, cores = [set(few) for few, _ in found], [set(few[core]) for few, core in found]
+    links = [(a, b) for b in range(80) for a in np.flatnonzero(minhash.are_similar(sets[b], sets))]
+    rising = [(a, b) for a, b in links if a != b and len(sets[a]) <= len(sets[b])]
+    assert len(rising) > 60 and all(cores[a] & rarest[b] for a, b in rising)
+    assert all(len(few) <= 1 + len(own) // 5 for few, own in zip(rarest, sets))
+
+
 def test_signatures_collide_at_the_jaccard_rate_and_independently():
     chance, minhash = np.random.default_rng(1), MinHash.of(5, 80, 96, 1e-7)
     unions = (chance.integers(0, 2**64, size, np.uint64) for size in [10, 100, 5000] * 400)
