@@ -50,6 +50,8 @@ _SWAPS = 3
 _LEAST_EVIDENCE = 6.6
 _L1, _L2, _STEPS = 0.5, 3.0, 400
 _PRIOR_LOGIT = -3.0
+# So many rounds, each adding so many passages of a text, come very close to a fit on all passages.
+_ROUNDS, _PASSAGES_PER_ROUND = 2, 4
 
 
 @dataclass(frozen=True)
@@ -65,32 +67,24 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 2048,
     pairing_weight: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Train on the texts of at most `max_examples` rows of `labels` (`doc_id`, `toxic` 0 or 1).
 
-    Spark chooses the `max_features` features that best mark toxic texts, and only their values
-    are collected. `pairing_weight` scales the counterfactual penalty; 0 turns it off. Without
-    toxic examples the model gives every text the same low score.
+    Spark chooses all the features that mark toxic texts. Only a text's worst passage counts, so
+    each round finds the worst few under the latest weights and fits to all found so far. No more of
+    a text is collected, however long it is. `pairing_weight` scales the counterfactual penalty;
+    0 turns it off. Without toxic examples the model gives every text the same low score.
     """
     with scratch_scope():
         sample = stage(labelled_sample(docs, labels, "toxic", max_examples))
-        features, scales = _choose_features(sample, max_features)
-
-        def describe(texts: pa.Array) -> Results:
-            finder = _FeatureFinder(features)
-            variants = (
-                [text, *counterfactuals(text, identity_terms)] for text in texts.to_pylist()
-            )
-            return {"variants": [list(map(finder.entries, texts)) for texts in variants]}
-
-        entries = "struct<passage array<int>, feature array<int>, value array<float>>"
-        extended = sample.unionByName(_clean_passages(sample))
-        described = with_results(extended, describe, f"variants array<{entries}>")
-        examples = described.select(F.xxhash64("text").alias("key"), "label", "variants").toArrow()
-    weights, bias = _train(examples.sort_by("key"), scales, pairing_weight)
+        features, scales = _choose_features(sample)
+        texts, tried = sample.unionByName(stage(_clean_passages(sample))), [scales]
+        for _ in range(_ROUNDS):
+            examples = _worst_passages(texts, features, tried, identity_terms)
+            weights, bias = _train(examples, scales, pairing_weight)
+            tried.append(weights)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -99,10 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: pa.Array) -> Results:
         found = map(_FeatureFinder(model.features).entries, texts.to_pylist())
-        worst = [
-            np.bincount(passage, value * model.weights[feature], minlength=1).max()
-            for passage, feature, value in found
-        ]
+        worst = [entries.logits(model.weights).max() for entries in found]
         return {"score": sigmoid(np.array(worst, float) + model.bias)}
 
     return with_results(docs, score, "score double")
@@ -138,6 +129,16 @@ class _Entries(NamedTuple):
     feature: np.ndarray
     value: np.ndarray
 
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.passage, self.value * weights[self.feature], minlength=1)
+
+    def worst_under(self, tried: Sequence[np.ndarray]) -> "_Entries":
+        """Only the passages that score highest under one of some weights, numbered anew."""
+        rankings = (np.argsort(-self.logits(weights), kind="stable") for weights in tried)
+        worst = np.unique([ranking[:_PASSAGES_PER_ROUND] for ranking in rankings])
+        cells, numbers = np.nonzero(self.passage[:, None] == worst)
+        return _Entries(numbers.astype(np.int32), self.feature[cells], self.value[cells])
+
 
 class _FeatureFinder:
     """Finds chosen features in texts. A table of their leading bits spares most of the search."""
@@ -179,6 +180,26 @@ def _hash_features(text: str) -> tuple[np.ndarray, np.ndarray, int]:
     return np.concatenate(hashes), np.concatenate(word_numbers), len(starts)
 
 
+def _worst_passages(
+    texts: DataFrame,
+    features: np.ndarray,
+    tried: Sequence[np.ndarray],
+    identity_terms: Sequence[Sequence[str]],
+) -> pa.Table:
+    """Each `label` with the entries of its `variants`, the text and its counterfactuals."""
+
+    def describe(some: pa.Array) -> Results:
+        finder = _FeatureFinder(features)
+        variants = ([text, *counterfactuals(text, identity_terms)] for text in some.to_pylist())
+        worst = [[finder.entries(one).worst_under(tried) for one in own] for own in variants]
+        return {"variants": worst}
+
+    entries = "struct<passage array<int>, feature array<int>, value array<float>>"
+    described = with_results(texts, describe, f"variants array<{entries}>")
+    keyed = described.select(F.xxhash64("text").alias("key"), "label", "variants")
+    return keyed.toArrow().sort_by("key")
+
+
 def _clean_passages(sample: DataFrame) -> DataFrame:
     """The short clean texts, joined into further examples of about a passage each.
 
@@ -195,8 +216,8 @@ def _clean_passages(sample: DataFrame) -> DataFrame:
     )
 
 
-def _choose_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features most surely commoner in toxic texts, sorted, with their log-count ratios."""
+def _choose_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are surely commoner in toxic texts, sorted, with their log-count ratios."""
     is_toxic = F.col("label") > 0
     all_toxic, all_clean = sample.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
     if not all_toxic or not all_clean:
@@ -218,8 +239,6 @@ def _choose_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
         .groupBy("hash")
         .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
         .where(F.isnotnull("hash") & (ratio > 0) & (evidence >= _LEAST_EVIDENCE))
-        .orderBy(evidence.desc(), "hash")
-        .limit(max_features)
         .select("hash", ratio.alias("ratio"))
         .toArrow()
         .sort_by("hash")

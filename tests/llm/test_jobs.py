@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,6 +16,7 @@ from backtrail.llm.fingerprints import fingerprint
 from backtrail.sources.scratch import stage
 from tests.compare import in_order, rows_of
 from tests.llm import plain
+from tests.llm.samples import prose
 
 STATED = {
     jobs.near_duplicate_components: sql.NEAR_DUPLICATE_COMPONENTS,
@@ -83,6 +85,16 @@ def test_held_out_toxicity(report, docs):
     assert np.mean(clean) < 0.02 and np.mean(toxic) > 0.7
 
 
+def test_held_out_labels_change_no_score(spark, report, data_dir, tmp_path):
+    labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
+    for row in labels:
+        row["toxic"] ^= zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
+    scores = rows_of(jobs.toxicity_scores(spark, str(tmp_path)))
+    assert scores == sorted(report(jobs.toxicity_scores))
+
+
 def test_quality_verdicts_follow_the_labels(report, docs):
     judged = [(row, docs[row.doc_id].get("quality")) for row in report(jobs.quality_verdicts)]
     agree = [r.kept == label for r, label in judged if label is not None and not r.base_failed]
@@ -142,6 +154,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus, docs, data_dir,
     assert packed == [*byte_tokenizer.encode(one).ids, 2, *byte_tokenizer.encode(redacted).ids, 2]
 
 
+def test_the_later_stages_take_null_empty_and_very_long_texts(spark, corpus, data_dir):
+    left = corpus([None, "", prose(60_000, 1)], n_chars=0)
+    given = rows_of(left)
+    for _, step in corpus_pipeline.STAGES[2:-1]:
+        left = stage(step(spark, left, data_dir))
+    assert rows_of(left) == given
+    pieces = rows_of(corpus_pipeline.STAGES[-1][1](spark, left, data_dir), "doc_id", "length")
+    assert pieces[:2] == [(0, 1), (1, 1)] and pieces[-1] == (2, 1024)
+
+
 def test_the_pipeline_on_an_empty_corpus(spark, data_dir, tmp_path):
     for table in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{data_dir}/{table}")[:0], tmp_path / table)

@@ -105,4 +105,7 @@ def test_an_edit_encodes_little_and_odd_edits_are_defined(spark, corpus, byte_to
 
 def test_empty_tables(corpus, byte_tokenizer):
     assert bpe.decode(bpe.encode(corpus([]), byte_tokenizer), byte_tokenizer).collect() == []
-    assert count_tokens(corpus([]), byte_tokenizer).collect() == []
+    counted = count_tokens(corpus([]), byte_tokenizer)
+    edits = counted.sparkSession.createDataFrame([], EDITS)
+    assert counted.collect() == []
+    assert apply_edits(with_edits(counted, edits), byte_tokenizer).collect() == []

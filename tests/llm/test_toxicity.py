@@ -1,9 +1,15 @@
 """The toxicity classifier. The insults and their bias are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from backtrail.llm import toxicity
 from backtrail.llm.toxicity import IDENTITY_TERMS, counterfactuals, fit_toxicity, score_toxicity
 from tests.llm.samples import ODD_TEXTS, prose, words
 
@@ -79,3 +85,56 @@ def test_without_labels_nothing_is_toxic(corpus, scores):
     untrained = fit_toxicity(corpus([]), corpus([], toxic=1))
     assert max(scores([None, "nitwit"], untrained)) < 0.1
     assert scores([], untrained) == []
+
+
+def plain_score(text, model):
+    def hashed(feature):
+        factors = toxicity._BY_PLACE_IN_WORD.tolist()
+        total = sum(ord(letter) * factors[min(n, 63)] for n, letter in enumerate(feature))
+        return (total + 2**63) % 2**64 - 2**63
+
+    weights = dict(zip(model.features.tolist(), model.weights))
+    own = re.findall("[a-z]+", text.lower())
+    halves, logits = max(math.ceil(len(own) / 75), 2), []
+    for first in range(halves - 1):
+        passage = [word for n, word in enumerate(own) if n * halves // len(own) - first in (0, 1)]
+        beginnings = (word[:size] for word in passage for size in range(3, min(len(word), 7) + 1))
+        counts = Counter(map(hashed, [*beginnings, *(f"{word} " for word in passage)]))
+        total = sum(weights.get(key, 0) * math.log1p(count) for key, count in counts.items())
+        logits.append(total * math.sqrt(300 / (30 + 2 * len(own) / halves)))
+    return 1 / (1 + math.exp(-max(logits) - model.bias))
+
+
+def test_scores_equal_those_of_a_plain_scorer(model, scores):
+    made = ([*words(n, n), *INSULTS[: n % 3], *words(n // 2, 1)] for n in range(0, 600, 37))
+    texts = list(map(" ".join, made))
+    texts += texts[:2]
+    assert scores(texts, model) == pytest.approx([plain_score(text, model) for text in texts], 1e-5)
+
+
+def test_training_follows_the_slope_of_the_paired_loss(monkeypatch):
+    chance, gradients = np.random.default_rng(0), []
+    cells = {"passage": [0, 0, 1, 1], "feature": [0, 1, 1, 2]}
+    values = [chance.random((variants, 4)) for variants in (1, 5, 5, 1)]
+    variants = [[{**cells, "value": own} for own in example] for example in values]
+    labels, scales, pairing = [1, 0, 1, 0], chance.random(3), 5.0
+
+    def loss(parameters):
+        weights, bias = parameters[:-1], parameters[-1]
+        total = toxicity._L2 * weights @ weights / 2 + toxicity._L1 * weights.sum()
+        total += 0.05 * (bias - toxicity._PRIOR_LOGIT) ** 2
+        for example, label in zip(values, labels):
+            terms = example * (weights * scales)[cells["feature"]]
+            logits = terms.reshape(-1, 2, 2).sum(axis=2).max(axis=1)
+            total += np.logaddexp(0, logits[0] + bias) - label * (logits[0] + bias)
+            total += pairing * sum((logit - logits[1]) ** 2 for logit in logits[2:]) / 3
+        return total
+
+    monkeypatch.setattr(toxicity, "descend", lambda g, at, *_, **__: gradients.append(g) or at)
+    kinds = dict.fromkeys(cells, pa.int32()) | {"value": pa.float64()}
+    entries = pa.struct({name: pa.list_(kind) for name, kind in kinds.items()})
+    examples = pa.table({"label": labels, "variants": pa.array(variants, pa.list_(entries))})
+    toxicity._train(examples, scales, pairing)
+    at = chance.random(4)
+    slopes = [(loss(at + step) - loss(at - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    assert gradients[0](at) == pytest.approx(slopes, 1e-5)
