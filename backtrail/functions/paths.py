@@ -28,13 +28,11 @@ def replace_ignoring_case(text: Column, old: Column, new: Column) -> Column:
 
 
 def trace_rewrites(path: Column, rewrites: Rewrites) -> Column:
-    """Apply (old, new) pairs in order; gives a struct with `path` and `rules_applied`.
+    """Apply (old, new) pairs in order; gives the `path`, the `rules_applied` and their `numbers`.
 
-    Its `numbers` are those of the rules that changed the path, from 0.
-
-    Most rules miss most paths. An index of the rules finds the next one whose text occurs in a
-    caseless copy of the path, so a path costs one scan per rule that hits it, however many there
-    are. The rules are data and do not deepen the plan.
+    Only rules that change the path count, and they are numbered from 0. Most rules miss most paths.
+    An index finds the next one whose text occurs in a caseless copy of the path, so a path costs
+    one scan per rule that hits it, however many there are. They are data and do not deepen plans.
     """
     pairs = [{"old": old, "new": new} for old, new in rewrites]
     rules = F.from_json(F.lit(json.dumps(pairs)), "array<struct<old string, new string>>")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backtrail.settings import task_rows
 from backtrail.sources.store import Commit
 
 
@@ -14,11 +15,12 @@ def put_script(
     Statements name their database, so only scripts for another subject get a title. The sort is
     by range: a very long script continues in the next file rather than burden a single task.
     """
-    commit.put("script", script)
+    files = 1 + commit.put("script", script) // task_rows(commit.spark)
     stored, line = commit.read("script"), F.col("statement")
     if subject != "db":
         title = F.regexp_replace(F.col(subject).cast("string"), r"\R", " ")
         heading = F.concat(F.lit(f"-- {subject} "), title, F.lit("\n"))
         line = F.when(F.col(number) == 1, F.concat(heading, line)).otherwise(line)
-    commit.put_text("script_text", stored.orderBy(subject, number).select(line))
+    ranges = stored.repartitionByRange(files, subject, number)
+    commit.put_text("script_text", ranges.sortWithinPartitions(subject, number).select(line))
     return stored

@@ -4,6 +4,7 @@ from itertools import groupby
 
 from backtrail.plans import audits, housekeeping, purges, restore, streams
 from backtrail.plans.sql import expected_sql
+from backtrail.sources.script_files import put_script
 from backtrail.sources.store import Store
 from tests.compare import assert_matches_sql, rows_of, run_sql, script_lines
 
@@ -64,3 +65,11 @@ def test_a_stream_quarantines_each_rejected_change_once(spark, fleet_dir, out_di
     """
     quarantine = Store(spark, out_dir).read("quarantine").select("change_id", "status", "payload")
     assert_matches_sql(quarantine, fleet_dir, rejected)
+
+
+def test_a_long_script_continues_in_order_across_files(cramped, out_dir):
+    steps = cramped.range(200).selectExpr("'a' db", "-id statement_no", "string(id) statement")
+    with (store := Store(cramped, out_dir)).commit() as commit:
+        put_script(commit, steps)
+    assert script_lines(store) == [str(n) for n in reversed(range(200))]
+    assert len(store.read("script_text").inputFiles()) > 4
