@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from backtrail.functions.text_index import texts_found
+from backtrail.functions.text_index import let, texts_found
 
 Rewrites = Iterable[tuple[str, str]]
 
@@ -51,11 +51,11 @@ def trace_rewrites(path: Column, rewrites: Rewrites) -> Column:
                 return state(F.coalesce(after, text), more, number)
 
             rule = F.get(rules, number)
-            replaced = _let(rule, lambda own: replace_ignoring_case(text, own["old"], own["new"]))
-            return _let(replaced, advanced)
+            replaced = let(rule, lambda own: replace_ignoring_case(text, own["old"], own["new"]))
+            return let(replaced, advanced)
 
         found = texts_found(F.upper(F.lower(text)), caseless)
-        return _let(F.array_min(F.filter(found, lambda number: number > before["last"])), apply)
+        return let(F.array_min(F.filter(found, lambda number: number > before["last"])), apply)
 
     return _repeat(state(path, F.array().cast("array<int>"), F.lit(-1)), step, len(pairs))
 
@@ -86,11 +86,6 @@ def _repeat(state: Column, step: Callable[[Column], Column], times: int) -> Colu
     return F.aggregate(F.array_repeat(F.lit(0), min(times, _LOOP_WIDTH)), state, turn)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`; going through a one-element array evaluates the value only once."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _literal(text: Column) -> Column:
     """Text that stands for itself, both in a pattern and in a replacement."""
     return F.regexp_replace(text, r"\p{Punct}", r"\\$0")

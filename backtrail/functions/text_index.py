@@ -9,7 +9,7 @@ import json
 import math
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby
 from os.path import commonprefix
 
@@ -20,20 +20,24 @@ from pyspark.sql import functions as F
 _KEY_CHARS = 200
 # Alternatives are tried in turn, so more than this many are first told apart by ranges.
 _FAN_OUT = 4
+# Up to this many texts, a plain search for each is quicker than any regular expression.
+_FEW_TEXTS = 24
 
 
 def texts_found(value: Column, texts: Sequence[str]) -> Column:
     """The numbers, from 0, of the non-empty texts that occur in a value, in no order.
 
-    A number can appear several times, and a very long text counts if its beginning occurs.
+    A number can appear several times, and a very long text may count if its beginning occurs.
     """
-    numbers = defaultdict(list)
-    for number, text in enumerate(texts):
-        if text:
-            numbers[text[:_KEY_CHARS]].append(number)
-    if not numbers:
-        return F.array().cast("array<int>")
+    listed = [{"number": number, "text": text} for number, text in enumerate(texts) if text]
+    if len(listed) <= _FEW_TEXTS:
+        few = F.from_json(F.lit(json.dumps(listed)), "array<struct<number int, text string>>")
+        occurring = let(value, lambda own: F.filter(few, lambda one: own.contains(one["text"])))
+        return occurring["number"]
 
+    numbers = defaultdict(list)
+    for one in listed:
+        numbers[one["text"][:_KEY_CHARS]].append(one["number"])
     slots = [{} for _ in numbers]
     for key in numbers:
         implied = [n for size in range(len(key)) for n in numbers.get(key[: size + 1], ())]
@@ -43,10 +47,17 @@ def texts_found(value: Column, texts: Sequence[str]) -> Column:
     def numbers_of(key: Column) -> Column:
         return F.get(table, (F.crc32(key.cast("binary")) % len(slots)).cast("int"))[key]
 
-    longest = F.regexp_extract_all(value, F.lit(f"(?=({trie_pattern(sorted(numbers))}))"), 1)
+    initials = {_escaped(key[0]) if key[0].isascii() else r"\P{ASCII}" for key in numbers}
+    pattern = f"(?=[{''.join(sorted(initials))}])(?=({trie_pattern(sorted(numbers))}))"
+    longest = F.regexp_extract_all(value, F.lit(pattern), 1)
     return F.flatten(F.transform(F.array_distinct(longest), numbers_of))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`; going through a one-element array evaluates the value only once."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def trie_pattern(keys: Sequence[str]) -> str:
     """A pattern for the longest of some sorted and distinct texts."""
     stem = commonprefix(keys)

@@ -31,8 +31,9 @@ def test_the_trie_matches_the_longest_text(keys, value):
     assert (found and found[0]) == max(filter(value.startswith, keys), key=len, default=None)
 
 
-def test_texts_that_overlap_repeat_or_begin_each_other_are_all_found(spark):
-    texts = ["abc", "ab", "", "bcd", "ab", "cb", "d", "abcde", "\0"]
+@pytest.mark.parametrize("others", [0, 50])
+def test_texts_that_overlap_repeat_or_begin_each_other_are_all_found(spark, others):
+    texts = ["abc", "ab", "", "bcd", "ab", "cb", "d", "abcde", "\0", *map(str, range(others))]
     found = F.sort_array(F.array_distinct(texts_found(F.lit("abcd\0"), texts)))
     assert spark.range(1).select(found).first()[0] == [0, 1, 3, 4, 6, 8]
 
