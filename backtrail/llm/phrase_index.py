@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from backtrail.llm.batches import text_or_empty
 from backtrail.scaling.joins import lookup
-from backtrail.sources.scratch import stage, view_of
+from backtrail.sources.scratch import stage, stage_with_parts, view_of
 
 # Everything except ASCII controls, spaces and punctuation.
 _WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
@@ -91,10 +91,11 @@ class PhraseIndex:
         def ranked(condition: str) -> DataFrame:
             return view_of(slots, slots.where(condition))
 
-        places = stage(self._shared_starts(ranked(f"rarity <= {_LEADING}"), slop))
-        nearby = lookup(self.postings, places, ["doc_no"], "left_semi")
         is_short = F.col("length") <= _LEADING
-        confirmed = _confirm(places.where(~is_short), ranked(f"rarity > {_LEADING}"), nearby, slop)
+        starts = self._shared_starts(ranked(f"rarity <= {_LEADING}"), slop)
+        places, unsure = stage_with_parts(starts, ~is_short)
+        nearby = lookup(self.postings, unsure, ["doc_no"], "left_semi")
+        confirmed = _confirm(unsure, ranked(f"rarity > {_LEADING}"), nearby, slop)
         return places.where(is_short).unionByName(confirmed)
 
     def _shared_starts(self, slots: DataFrame, slop: int) -> DataFrame:
