@@ -10,7 +10,7 @@ in one of them, and no amount of harmless padding thins it beyond the length of
 import math
 import re
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -50,6 +50,7 @@ _SWAPS = 3
 _LEAST_EVIDENCE = 6.6
 _L1, _L2, _STEPS = 0.5, 3.0, 400
 _PRIOR_LOGIT = -3.0
+_TEXTS_PER_BATCH = 200
 # So many rounds, each adding so many passages of a text, come very close to a fit on all passages.
 _ROUNDS, _PASSAGES_PER_ROUND = 2, 4
 
@@ -82,8 +83,9 @@ def fit_toxicity(
         features, scales = _choose_features(sample)
         texts, tried = sample.unionByName(stage(_clean_passages(sample))), [scales]
         for _ in range(_ROUNDS):
-            examples = _worst_passages(texts, features, tried, identity_terms)
-            weights, bias = _train(examples, scales, pairing_weight)
+            weights, bias = _train(
+                _worst_passages(texts, features, tried, identity_terms), scales, pairing_weight
+            )
             tried.append(weights)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
@@ -195,9 +197,10 @@ def _worst_passages(
         return {"variants": worst}
 
     entries = "struct<passage array<int>, feature array<int>, value array<float>>"
-    described = with_results(texts, describe, f"variants array<{entries}>")
-    keyed = described.select(F.xxhash64("text").alias("key"), "label", "variants")
-    return keyed.toArrow().sort_by("key")
+    # A fixed order makes the sums repeat to the last digit.
+    key, cores = F.xxhash64("text"), texts.sparkSession.sparkContext.defaultParallelism
+    ordered = texts.repartition(cores, key).sortWithinPartitions(key, "label")
+    return with_results(ordered, describe, f"variants array<{entries}>").drop("text").toArrow()
 
 
 def _clean_passages(sample: DataFrame) -> DataFrame:
@@ -257,11 +260,27 @@ def _entropy(some: Column, others: Column) -> Column:
 def _train(examples: pa.Table, scales: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
     """Minimise the log loss of the texts plus the squared logit gaps of their counterfactuals.
 
+    The gradient is summed over batches, so that its working arrays stay small.
+    """
+    batches = [_slopes_of(batch, pairing) for batch in examples.to_batches(_TEXTS_PER_BATCH)]
+
+    def gradient(parameters: np.ndarray) -> np.ndarray:
+        weights, bias, stretch = parameters[:-1], parameters[-1], np.append(scales, 1)
+        priors, at = np.append(_L2 * weights + _L1, 0.1 * (bias - _PRIOR_LOGIT)), weights * scales
+        return priors + stretch * sum(slopes(at, bias) for slopes in batches)
+
+    start = np.append(np.zeros(len(scales)), _PRIOR_LOGIT)
+    fitted = descend(gradient, start, _STEPS, lowest=np.append(start[:-1], -np.inf))
+    return fitted[:-1] * scales, float(fitted[-1])
+
+
+def _slopes_of(batch: pa.RecordBatch, pairing: float) -> Callable[[np.ndarray, float], np.ndarray]:
+    """The gradient of some examples' loss, as a function of the weights and the bias.
+
     Variant 0 of an example is its text, 1 its sentences that name a group, and the rest swaps.
     """
-    lists = examples["variants"].combine_chunks()
-    variants, example_bounds = lists.flatten(), list_bounds(lists)
-    labelled, labels = example_bounds[:-1], examples["label"].to_numpy() > 0
+    variants, example_bounds = batch["variants"].flatten(), list_bounds(batch["variants"])
+    labelled, labels = example_bounds[:-1], batch["label"].to_numpy() > 0
     originals = labelled[run_numbers(example_bounds)] + 1
     swapped = np.flatnonzero(np.arange(len(variants)) > originals)
     originals = originals[swapped]
@@ -271,22 +290,20 @@ def _train(examples: pa.Table, scales: np.ndarray, pairing: float) -> tuple[np.n
     passage_counts = np.ones(len(variants), np.int64)
     np.maximum.at(passage_counts, variant, passage + 1)
     passage_bounds = bounds_of(passage_counts)
-    owner, row = run_numbers(passage_bounds), passage_bounds[variant] + passage
-    feature, value = feature.astype(np.int64), value * scales[feature]
+    owner = run_numbers(passage_bounds)
+    cells = np.bincount(passage_bounds[variant] + passage, minlength=len(owner))
+    filled, firsts = cells > 0, bounds_of(cells[cells > 0])[:-1]
 
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        weights, bias = parameters[:-1], parameters[-1]
-        by_passage = np.bincount(row, value * weights[feature], len(owner))
+    def slopes(weights: np.ndarray, bias: float) -> np.ndarray:
+        by_passage, pulls = np.zeros(len(owner)), np.zeros(len(passage_counts))
+        by_passage[filled] = np.add.reduceat(value * weights.take(feature), firsts)
         logits = np.maximum.reduceat(by_passage, passage_bounds[:-1])
-        pulls = np.zeros(len(variants))
         pulls[labelled] = sigmoid(logits[labelled] + bias) - labels
         pulls[swapped] = 2 * pairing / _SWAPS * (logits[swapped] - logits[originals])
         np.subtract.at(pulls, originals, pulls[swapped])
         is_worst = by_passage == logits[owner]
-        shared = is_worst * (pulls / np.bincount(owner, is_worst, len(variants)))[owner]
-        slopes = np.bincount(feature, value * shared[row], len(weights)) + _L2 * weights + _L1
-        return np.append(slopes, pulls[labelled].sum() + 0.1 * (bias - _PRIOR_LOGIT))
+        shared = is_worst * (pulls / np.bincount(owner, is_worst, len(pulls)))[owner]
+        by_feature = np.bincount(feature, value * shared.repeat(cells), len(weights))
+        return np.append(by_feature, pulls[labelled].sum())
 
-    start = np.append(np.zeros(len(scales)), _PRIOR_LOGIT)
-    fitted = descend(gradient, start, _STEPS, lowest=np.append(start[:-1], -np.inf))
-    return fitted[:-1] * scales, float(fitted[-1])
+    return slopes
