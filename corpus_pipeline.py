@@ -1,11 +1,13 @@
 """From a folder of raw documents to packed training sequences."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from backtrail.cli import main
 from backtrail.llm import stages
 from backtrail.llm.corpus import read_documents
-from backtrail.sources.scratch import stage
+from backtrail.sources.scratch import discard, stage_alone
 
 STAGES = [
     ("toxicity", stages.remove_toxic),
@@ -17,10 +19,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
+    """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
+
+    A result is removed as soon as the next one is written.
+    """
     docs = read_documents(spark, sf_dir)
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        earlier, docs = docs, stage_alone(partial(step, spark, docs, sf_dir))
+        discard(earlier)
     return docs
 
 
