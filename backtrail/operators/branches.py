@@ -10,10 +10,11 @@ from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.chain import Chains
 from backtrail.operators.roll_forward import base_steps, log_steps
 from backtrail.operators.tail import LINEAGE, filter_empty_logs
+from backtrail.scaling.blocks import undivided
 from backtrail.scaling.graph import Graph, follow
 from backtrail.scaling.joins import lookup
 from backtrail.scaling.running import max_so_far, running
-from backtrail.sources.scratch import no_larger_than, stage, view_of
+from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 _STEP_COLUMNS = ("db", "step_no", "backup_set_id", "backup_type")
 
@@ -32,21 +33,14 @@ def single_branch(chains: Chains) -> DataFrame:
     LSNs rise along that way, so its unforked stretches can be contracted.
     """
     preferred = F.min(F.struct("log_level", "backup_set_id", "first_lsn")).alias("log")
-    ways_in = stage(
-        chains.tails.groupBy(*LINEAGE, "last_lsn")
-        .agg(preferred)
-        .select(*LINEAGE, "last_lsn", "log.*")
-    )
+    by_end = chains.tails.groupBy(*LINEAGE, "last_lsn").agg(preferred)
+    ways_in = undivided(stage(by_end.select(*LINEAGE, "last_lsn", "log.*")))
     ending = F.min_by(
         F.struct("database_backup_lsn", "log_level", "backup_set_id", "first_lsn"),
         F.struct(-F.col("last_lsn"), "log_level", "backup_set_id"),
     )
-    last = stage(
-        ways_in.groupBy("db")
-        .agg(ending.alias("log"))
-        .select("db", "log.*")
-        .withColumn("start", -F.col("first_lsn"))
-    )
+    endings = ways_in.groupBy("db").agg(ending.alias("log")).select("db", "log.*")
+    last, _ = measure(no_larger_than(ways_in, endings.withColumn("start", -F.col("first_lsn"))))
     ways_back = view_of(ways_in, ways_in.selectExpr("*", "-last_lsn AS high", "-first_lsn AS low"))
     before = follow(Graph(ways_back, LINEAGE, "high", "low", rising=True), last, one_start=True)
 

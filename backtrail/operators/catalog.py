@@ -69,8 +69,10 @@ def filter_backup_type(backups: DataFrame, *letters: str) -> DataFrame:
 
 
 def filter_null_device(media: DataFrame) -> DataFrame:
-    """Drop files that were thrown away or have no path."""
-    return media.where(~fold("physical_device_name").isin(*NULL_DEVICES))
+    """Drop files that were thrown away or have no path. Only very short paths need folding."""
+    path = F.col("physical_device_name")
+    is_long = F.octet_length(F.rtrim(path)) > max(map(len, NULL_DEVICES))
+    return media.where(is_long | ~fold(path).isin(*NULL_DEVICES))
 
 
 def file_labels() -> list[Column]:

@@ -20,8 +20,8 @@ from backtrail.operators.bases import (
 )
 from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.tail import log_chain
+from backtrail.scaling.blocks import split_oversized, undivided
 from backtrail.scaling.joins import lookup
-from backtrail.settings import task_rows
 from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 # The stages in between are the differential and the first log.
@@ -75,16 +75,16 @@ class Chains:
         """The usable files of `backups`."""
         return self.catalog.files(self.backups)
 
-    @property
+    @cached_property
     def are_short(self) -> bool:
-        """Whether every chain is known to fit a task."""
-        return measure(self.logs)[1] <= task_rows(self.logs.sparkSession)
+        """Whether every chain fits a task, however many there are."""
+        return split_oversized(self.logs, ["db"])[1] is None
 
 
 def current_chains(catalog: Catalog, max_full_date: date | None = None) -> Chains:
     """The chain of every database, from its latest full started by the given day."""
     pairs = latest_full_and_diff(catalog.usable(FULL, DIFFERENTIAL), max_full_date)
-    bases = stage(restore_base_lsn(pairs))
+    bases = undivided(stage(restore_base_lsn(pairs)))
     catalog, logs = _candidates(catalog, bases, bases)
     first_logs, _ = measure(no_larger_than(logs, first_log(logs)))
     return Chains(catalog, bases, first_logs, logs, one_per_database=True)
@@ -101,7 +101,7 @@ def chains_of_pairs(catalog: Catalog, pairs: DataFrame) -> Chains:
     earliest = no_larger_than(bases, bases.groupBy("db").agg(F.min("base_lsn").alias("base_lsn")))
     catalog, logs = _candidates(catalog, bases, earliest)
     found, key = no_larger_than([bases, logs], first_log_per_base(logs, bases)), ["db", "base_lsn"]
-    bases = stage(lookup(bases, found, key, "left"))
+    bases = undivided(stage(lookup(bases, found, key, "left")))
     first_logs = bases.select(*key, "first_log").where(F.isnotnull("first_log")).distinct()
     return Chains(catalog, bases, measure(no_larger_than(bases, first_logs))[0], logs)
 
@@ -132,4 +132,4 @@ def _candidates(
         wanted = later.unionByName(chosen, allowMissingColumns=True)
         catalog = catalog.with_backups(wanted).narrowed()
         later = filter_backup_type(catalog.backups, LOG)
-    return catalog, stage(later.where(catalog.has_kept_file() | F.isnull("base_lsn")))
+    return catalog, undivided(stage(later.where(catalog.has_kept_file() | F.isnull("base_lsn"))))

@@ -18,10 +18,10 @@ from backtrail.functions.statements import (
     stop_option,
 )
 from backtrail.operators.catalog import Catalog
-from backtrail.operators.chain import CHAIN_ORDER
-from backtrail.operators.plan import relocate_plan, restore_plan
+from backtrail.operators.chain import CHAIN_ORDER, current_chains
+from backtrail.operators.plan import as_plan, relocate_plan
 from backtrail.scaling.joins import join_many, lookup
-from backtrail.scaling.running import rows_so_far, running, sum_so_far
+from backtrail.scaling.running import rows_so_far, running, running_in_windows, sum_so_far
 from backtrail.sources.scratch import measure, no_larger_than, stage
 
 # Output modes of a restore call.
@@ -48,23 +48,27 @@ def restore_outputs(
     """The plan, the script or both, from one resolution of the chains. Other modes give neither.
 
     By default there is a script for every `db` of the catalog. Given `names`, as `spellings` makes
-    them, there is one for each name, with that spelling in its statements and as its `db`. The
-    script is made from the stored plan that `keep_plan` returns.
+    them, there is one for each name, with that spelling in its statements and as its `db`. A
+    plan that is needed more than once is first stored by `keep_plan`.
     """
     if output_mode not in PLAN_MODES + SCRIPT_MODES:
         return RestoreOutputs(None, None)
-    plan = relocate_plan(restore_plan(catalog, max_full_date), rewrites)
+    chains = current_chains(catalog, max_full_date)
+    plan = relocate_plan(as_plan(chains.files, are_short=chains.are_short), rewrites)
     if output_mode == PLAN:
         return RestoreOutputs(plan, None)
-    plan = keep_plan(plan)
-    script = script_of_plan(plan, catalog.databases if names is None else names)
+    if chains.are_short and names is None:
+        plan = plan if output_mode == SCRIPT else keep_plan(plan)
+        script = _script_of_short_plans(plan, catalog.databases)
+    else:
+        plan = keep_plan(plan)
+        script = script_of_plan(plan, catalog.databases if names is None else names)
     return RestoreOutputs(plan if output_mode in PLAN_MODES else None, script)
 
 
 def number_statements(plan: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add `statement_no`: database files before log files, each by `restore_order`."""
-    order = [F.col("restore_type") == "Log", "restore_order", "bak_id"]
-    return running(plan, by, order, statement_no=rows_so_far())
+    return running(plan, by, _statement_order(), statement_no=rows_so_far())
 
 
 def recovery_steps(subjects: DataFrame, plan: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -99,15 +103,8 @@ def script_of_plan(plan: DataFrame, databases: DataFrame) -> DataFrame:
     name = "database_name" if "database_name" in databases.columns else "db"
     if name != "db":
         files = join_many(files, databases, ["db"])
-    steps = files.unionByName(closing, allowMissingColumns=True).withColumn("db", F.col(name))
-    return steps.select(
-        "db",
-        F.col("statement_no").cast("int"),
-        statement_of_step(F.col("db")).alias("statement"),
-        "bak_id",
-        "restore_order",
-        "physical_file_name",
-    )
+    steps = files.unionByName(closing, allowMissingColumns=True)
+    return _in_words(steps.withColumn("db", F.col(name)))
 
 
 def striped_script(files: DataFrame) -> DataFrame:
@@ -184,6 +181,28 @@ def server_runbook(plan: DataFrame, placements: DataFrame) -> DataFrame:
     )
 
 
+def _script_of_short_plans(plan: DataFrame, databases: DataFrame) -> DataFrame:
+    """`script_of_plan` in one pass over plans that each fit a task: the recovery sorts last."""
+    steps = plan.unionByName(databases, allowMissingColumns=True)
+    order = [F.isnull("bak_id"), *_statement_order()]
+    return _in_words(running_in_windows(steps, ["db"], order, statement_no=rows_so_far()))
+
+
+def _statement_order() -> list[Column | str]:
+    return [F.col("restore_type") == "Log", "restore_order", "bak_id"]
+
+
+def _in_words(steps: DataFrame) -> DataFrame:
+    return steps.select(
+        "db",
+        F.col("statement_no").cast("int"),
+        statement_of_step(F.col("db")).alias("statement"),
+        "bak_id",
+        "restore_order",
+        "physical_file_name",
+    )
+
+
 def _device_lists(files: DataFrame, backup: Sequence[str]) -> DataFrame:
     """Per backup, its `devices`: each stripe once, from its lowest mirror."""
     clause = device_clause(device_keyword(F.col("device_type")), F.col("physical_device_name"))

@@ -13,6 +13,7 @@ from backtrail.operators.inventory import spellings
 from backtrail.operators.plan import plan_of_steps
 from backtrail.operators.relocation import relocate
 from backtrail.operators.storage import verified_catalog
+from backtrail.scaling.blocks import undivided
 from backtrail.scaling.joins import lookup
 from backtrail.sources.scratch import stage
 from backtrail.sources.script_files import put_script
@@ -46,7 +47,8 @@ def recovery_kit(
 
         steps = single_branch(current_chains(catalog)).select("backup_set_id", "step_no")
         files = catalog.files(catalog.backups.join(steps, "backup_set_id"))
-        files = stage(relocate(files, "physical_device_name", read_rewrites(spark, data_dir)))
+        moved = relocate(files, "physical_device_name", read_rewrites(spark, data_dir))
+        files = undivided(stage(moved))
         commit.put("quarantine", feed.rejected_changes(changes))
         commit.put("plan", plan_of_steps(files))
         commit.put("unplanned", lookup(names, files, ["db"], "left_anti").select("database_name"))

@@ -13,6 +13,7 @@ from backtrail.operators.chain import current_chains
 from backtrail.operators.inventory import placements, spellings
 from backtrail.operators.storage import verified_catalog
 from backtrail.plans.defaults import MAX_FULL_DATE
+from backtrail.scaling.blocks import undivided
 from backtrail.sources.scratch import stage
 from backtrail.sources.script_files import put_script
 from backtrail.sources.store import job_output
@@ -204,10 +205,10 @@ def _resolve_calls(
 ) -> tuple[DataFrame, DataFrame]:
     """The calls of some output modes with their fulls, and the plans of just those fulls."""
     distinct = requests.distinct_calls(read_table(spark, data_dir, "restore_requests"))
-    asked = stage(distinct.where(F.col("output_mode").isin(*modes)))
+    asked = undivided(stage(distinct.where(F.col("output_mode").isin(*modes))))
     whole = Catalog.read(spark, data_dir)
     catalog = whole.named(asked)
-    points = stage(requests.restore_points(catalog))
+    points = undivided(stage(requests.restore_points(catalog)))
     calls = requests.choose_fulls(asked, points)
     # The fulls select their own logs, so naming their databases again only helps to skip shards.
     with_logs = whole if whole.sharded is None else catalog

@@ -89,6 +89,15 @@ def task_count(frame: DataFrame) -> int:
     return min(block_count(frame), parallelism(frame.sparkSession))
 
 
+def undivided(table: DataFrame) -> DataFrame:
+    """A stored table of narrow rows as one partition, if it is measured to fill only one block.
+
+    Groups and windows on it then need no shuffle. Pass nothing but a whole stored table: any
+    work that a frame still has to do would fall to that one task too.
+    """
+    return view_of(table, table.coalesce(1)) if block_count(table) == 1 else table
+
+
 def packed_blocks(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add a `BLOCK` that packs many small groups together and never separates a group."""
     frame, _ = measure(frame)

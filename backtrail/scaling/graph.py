@@ -41,6 +41,7 @@ from backtrail.scaling.blocks import (
     packed_blocks,
     split_oversized,
     task_count,
+    undivided,
 )
 from backtrail.scaling.contraction import (
     END,
@@ -151,7 +152,7 @@ def _follow_stretches(
         reached = searched.unionByName(reached, allowMissingColumns=True)
     if one_start:
         reached = no_larger_than([alone, knots], reached)
-    return expand(marked, reached, by, one_start)
+    return expand(undivided(marked), reached, by, one_start)
 
 
 def _stretch_components(links: DataFrame, by: list[str]) -> DataFrame:

@@ -21,6 +21,6 @@ def put_script(
         title = F.regexp_replace(F.col(subject).cast("string"), r"\R", " ")
         heading = F.concat(F.lit(f"-- {subject} "), title, F.lit("\n"))
         line = F.when(F.col(number) == 1, F.concat(heading, line)).otherwise(line)
-    ranges = stored.repartitionByRange(files, subject, number)
+    ranges = stored.repartitionByRange(files, subject, number) if files > 1 else stored.coalesce(1)
     commit.put_text("script_text", ranges.sortWithinPartitions(subject, number).select(line))
     return stored

@@ -7,13 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from backtrail.operators.catalog import Catalog
-from backtrail.operators.chain import current_chains
+from backtrail.operators.chain import Chains, current_chains
 from backtrail.operators.purge import find_id_range
+from backtrail.operators.scripts import SCRIPT, restore_outputs
 from backtrail.plans import purge_planning, purges, restore
 from backtrail.plans.defaults import SNAPSHOT_TIME
+from backtrail.scaling.blocks import undivided
 from backtrail.scaling.joins import lookup
 from backtrail.sources.footers import row_count
+from backtrail.sources.scratch import stage
 from backtrail.sources.tables import read_any_table
+from tests.compare import rows_of
 from tests.physical import jobs_run, physical_plan
 
 
@@ -48,11 +52,35 @@ def test_only_a_table_measured_to_be_small_is_broadcast(unhinted, rows, is_broad
     assert ("Broadcast" in physical_plan(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize(("rows", "is_shuffled"), [(0, False), (24, False), (25, True)])
+def test_only_a_table_of_one_block_is_grouped_without_a_shuffle(unhinted, rows, is_shuffled):
+    unhinted.conf.set("spark.backtrail.taskRows", 100)
+    counted = undivided(stage(unhinted.range(rows, numPartitions=3))).groupBy("id").count()
+    assert ("Exchange" in physical_plan(counted)) == is_shuffled
+    assert rows_of(counted) == [(number, 1) for number in range(rows)]
+
+
+@pytest.mark.parametrize(("db", "are_short"), [("id % 50", True), ("least(id, 200)", False)])
+def test_chains_are_short_unless_one_of_them_exceeds_a_task(cramped, db, are_short):
+    logs = stage(cramped.range(300).selectExpr(f"string({db}) AS db"))
+    assert Chains(catalog=None, bases=None, first_logs=None, logs=logs).are_short == are_short
+
+
+def test_short_plans_are_scripted_without_being_stored(spark, cramped, fleet_dir, written):
+    in_one_pass = rows_of(restore_outputs(Catalog.read(spark, fleet_dir), SCRIPT).script)
+    assert not any("restore_order" in plan for plan in written)
+    in_blocks = rows_of(restore_outputs(Catalog.read(cramped, fleet_dir), SCRIPT).script)
+    assert any("restore_order" in plan for plan in written)
+    assert in_one_pass == in_blocks
+
+
 @pytest.mark.parametrize(
     ("job", "most"),
     [
-        (restore.restore_plan, 20),
-        (restore.requested_restore_plans, 46),
+        (restore.restore_plan, 16),
+        (restore.restore_script, 19),
+        (restore.relocated_plan_and_script, 22),
+        (restore.requested_restore_plans, 34),
         (purge_planning.purge_dry_run, 12),
     ],
 )
