@@ -4,23 +4,18 @@ Spark splits the texts into words, each distinct word is encoded once, and the i
 to the places where it stood. The word table has two parts. The frequent words would be hot keys in
 a shuffle; their part has a fixed size and is broadcast. The long tail has no bound, so its words
 are shuffled to where they are encoded. A document travels to meet their ids as a skeleton, the
-compressed numbers of its frequent words, which is a third of the size of its text.
+numbers of its frequent words, of which the commonest take one byte each.
 """
 
-import zlib
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from backtrail.llm.batches import (
     Results,
     as_lists,
-    bounds_of,
     list_bounds,
     raw_bytes,
     text_or_empty,
@@ -36,13 +31,16 @@ _TEXTS_PER_SAMPLED = 8
 _LONGEST_FREQUENT_WORD = 48
 # The number that stands in a skeleton for a word of the long tail.
 _GAP = 0
+# A byte of a skeleton holds seven bits of a number, the lowest first, and this flag if more follow.
+_BITS, _MORE = 7, 0x80
 _KEY = ["id_key", "text_key"]
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 400_000) -> DataFrame:
-    """Only `doc_id` and `ids`: what the tokenizer gives for the text, without special tokens.
+    """`doc_id` and `ids`: what the tokenizer gives for the text, without special tokens.
 
-    Every row is encoded, whether its id is repeated or null, and a null text has no ids.
+    Every row is encoded, whether its id is repeated or null, and a null text has no ids. Other
+    columns give way to `id_key` and `text_key`, by which the result is partitioned.
     `frequent_words` bounds the broadcast part of the word table and never changes the result.
     """
     text = text_or_empty()
@@ -53,51 +51,56 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 400_000)
         words_of(text).alias("words"),
     )
     frequent = stage(_frequent_words(split, tokenizer, frequent_words))
-    numbers = frequent.select("word", "number")
-    skeletons = join_by_position(split, "words", numbers, F.array, _pack, "skeleton binary")
+    numbers = frequent.select("word", "skeleton")
+    skeletons = join_by_position(split, "words", numbers, _KEY, missing=bytes([_GAP]))
     listed = frequent.select("number", "ids").toArrow().sort_by("number")["ids"].combine_chunks()
     id_type = _id_type(tokenizer)
 
     def fill(rows: pa.StructArray) -> Results:
-        unpacked = [_unpack(skeleton) for skeleton in rows.field("skeleton").to_pylist()]
-        numbers, rare = np.concatenate(unpacked), rows.field("rare").flatten()
-        places = numbers.astype(np.int64) - 1
+        numbers, text_bounds = _unpack(rows.field("skeleton"))
+        rare, places = rows.field("rare").flatten(), numbers - 1
         places[numbers == _GAP] = len(listed) + np.arange(len(rare))
         words = pa.concat_arrays([listed, rare.cast(listed.type)])
         data, word_bounds = raw_bytes(words.take(places))
-        bounds = word_bounds[bounds_of([*map(len, unpacked)])] // id_type.itemsize
+        bounds = word_bounds[text_bounds] // id_type.itemsize
         return {"ids": as_lists(data.view(id_type).astype(np.int32), bounds)}
 
     joined = skeletons.join(_rare_ids(split, numbers, tokenizer).hint("merge"), _KEY, "left")
     filled = with_results(joined, fill, "ids array<int>", of=F.struct("skeleton", "rare"))
-    return filled.select("doc_id", "ids")
+    return filled.select("doc_id", "ids", *_KEY)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace the array `ids` by the `decoded` text, special tokens included.
 
-    Null ids and ids outside the vocabulary are skipped; a null or empty array gives "".
+    Null ids and ids outside the vocabulary are skipped; a null or empty array gives "". Rows that
+    come straight from `encode` are not shuffled.
     """
     vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
     separator = " " if decoder is None else "\0"
     pieces = {
         "id": pa.array(vocabulary.values(), pa.int32()),
-        "piece": [separator + piece for piece in vocabulary],
+        "decoded": [separator + piece for piece in vocabulary],
     }
 
-    def glue(chunks: pa.ListArray, _: np.ndarray) -> pa.Array:
-        texts = pc.binary_join(chunks, pa.scalar("", chunks.type.value_type))
-        if decoder is None:
-            return pc.binary_replace_slice(texts, 0, 1, "")
+    def apply_decoder(texts: pa.Array) -> Results:
         lists = (text.split(separator)[1:] for text in texts.to_pylist())
-        return pa.array(map(decoder.decode, lists), texts.type)
+        return {"decoded": list(map(decoder.decode, lists))}
 
     table = stage(encoded.sparkSession.createDataFrame(pa.table(pieces).sort_by("id")))
-    return join_by_position(encoded, "ids", table, partial(F.concat_ws, ""), glue, "decoded string")
+    if set(_KEY) <= set(encoded.columns):
+        joined = join_by_position(encoded, "ids", table, _KEY)
+    else:
+        known = [name for name in ("doc_id", "ids") if name in encoded.columns]
+        keyed = encoded.withColumn("_spread", F.hash(*known))
+        joined = join_by_position(keyed, "ids", table, ["_spread"]).drop("_spread")
+    if decoder is None:
+        return joined.withColumn("decoded", F.substr("decoded", F.lit(len(separator) + 1)))
+    return with_results(joined, apply_decoder, "decoded string", of=F.col("decoded"))
 
 
 def _frequent_words(split: DataFrame, tokenizer: Tokenizer, limit: int) -> DataFrame:
-    """The commonest words with their `ids`, and a `number` from 1 that is low for the commonest."""
+    """The commonest words with their `ids`, their rank as `number`, and that as a `skeleton`."""
     sampled = split.where(F.pmod(F.xxhash64(*_KEY), F.lit(_TEXTS_PER_SAMPLED)) == 0)
     order = [F.desc("count"), "word"]
     commonest = (
@@ -109,7 +112,8 @@ def _frequent_words(split: DataFrame, tokenizer: Tokenizer, limit: int) -> DataF
         .limit(limit)
         .select("word", F.row_number().over(Window.orderBy(*order)).alias("number"))
     )
-    return _with_ids(commonest, tokenizer).sortWithinPartitions("number")
+    encoded = _with_ids(commonest, tokenizer).withColumn("skeleton", _pack(F.col("number")))
+    return encoded.sortWithinPartitions("number")
 
 
 def _rare_ids(split: DataFrame, numbers: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -154,20 +158,25 @@ def _id_type(tokenizer: Tokenizer) -> np.dtype:
     return np.min_scalar_type(max(tokenizer.get_vocab().values()))
 
 
-def _pack(chunks: pa.ListArray, counts: np.ndarray) -> pa.Array:
-    """Byte by byte, the high bytes of the numbers are mostly zero and compress to nothing."""
-    numbers = chunks.flatten().flatten().fill_null(_GAP).to_numpy().astype("<u4")
-    planes = numbers.view(np.uint8).reshape(-1, 4).T
-    firsts = list_bounds(chunks.flatten())[list_bounds(chunks)]
-    rows = (planes[:, first : first + count].tobytes() for first, count in zip(firsts, counts))
-    return pa.array(map(_compress, rows), pa.binary())
+def _pack(number: Column) -> Column:
+    """A positive integer in as few bytes as it needs."""
 
+    def byte(rest: Column) -> Column:
+        flagged = F.when(rest < _MORE, rest).otherwise(rest % _MORE + _MORE)
+        return F.when(rest > 0, F.lpad(F.hex(flagged), 2, "0"))
 
-def _compress(data: bytes) -> bytes:
-    compressor = zlib.compressobj(wbits=-9, memLevel=4, strategy=zlib.Z_RLE)
-    return compressor.compress(data) + compressor.flush()
+    rests = (F.shiftright(number, shift) for shift in range(0, 32, _BITS))
+    return F.unhex(F.concat_ws("", *map(byte, rests)))
 
 
-def _unpack(skeleton: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(skeleton, wbits=-9), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<u4")
+def _unpack(skeletons: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in some skeletons, and the bounds of each skeleton among them."""
+    data, bounds = raw_bytes(skeletons)
+    firsts = np.flatnonzero(np.append(True, data < _MORE))[:-1]
+    numbers = (data[firsts] % _MORE).astype(np.int32)
+    longer, offset = np.flatnonzero(data[firsts] >= _MORE), 1
+    while len(longer):
+        following = data[firsts[longer] + offset].astype(np.int32)
+        numbers[longer] += following % _MORE << _BITS * offset
+        longer, offset = longer[following >= _MORE], offset + 1
+    return numbers, np.searchsorted(firsts, bounds)

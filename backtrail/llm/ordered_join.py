@@ -1,88 +1,60 @@
-"""Joining every element of an array to a small table, without a shuffle to restore the arrays."""
+"""Joining every element of an array to a small table, and putting the values back in order."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from backtrail.llm.batches import as_lists
+from backtrail.settings import parallelism
 
-# Handing a row to Python costs far more than a join, so a row holds this many elements.
+# Regrouping a row costs far more than a join, so a row holds this many elements.
 _LANES = 12
-_ROWS_PER_STEP = 20_000
-
-# The JVM is the slower side here, and it reads results only once it can send no more. Results are
-# held back up to this size, so that the connection is seldom full in both directions at once.
-_HELD_RESULT_BYTES = 64 << 20
 
 
 def join_by_position(
-    rows: DataFrame,
-    keys: str,
-    table: DataFrame,
-    merge: Callable[..., Column],
-    finish: Callable[[pa.ListArray, np.ndarray], pa.Array],
-    result: str,
+    rows: DataFrame, keys: str, table: DataFrame, by: Sequence[str], missing: str | bytes = ""
 ) -> DataFrame:
-    """Look up the elements of the array column `keys` in a `table` of unique keys and values.
+    """Replace the array column `keys` by the concatenated values that a `table` has for them.
 
-    `merge` makes one chunk of a few consecutive values, which are null for a missing key and beyond
-    the array's end. From each row's list of chunks and its number of elements, `finish` makes the
-    column that `result` declares, which takes the place of `keys`.
+    The table has unique keys and then string or binary values, whose column names the result. It is
+    broadcast, so its size must be bounded. An unknown key gives `missing`; a null key or a null
+    array gives nothing. Every row is answered, repeated or not, and keeps its other columns.
 
-    The table is broadcast, so its size must be bounded. The chunks of a row thus stay together and
-    in order, and only the first of them has to carry the row's other columns.
+    The values are regrouped by row and position, in partitions by the columns `by`. Rows that are
+    already partitioned that way are not shuffled again.
     """
-    [field] = StructType.fromDDL(result)
-    others, at, lanes = rows.drop(field.name, keys).schema, F.col("at"), range(_LANES)
+    value, at, lanes = table.schema[1], F.col("at"), range(_LANES)
+    others = rows.drop(value.name, keys, *by).columns
     carried = [f"column_{number}" for number in range(len(others))]
-    count = F.greatest(F.size("keys"), F.lit(0))
+    last = F.greatest(F.size("keys") - 1, F.lit(0))
     elements = (
-        rows.select(*(f"`{name.replace('`', '``')}`" for name in others.names), keys)
-        .toDF(*carried, "keys")
-        .withColumn("at", F.explode(F.sequence(F.lit(0), count, F.lit(_LANES))))
+        rows.select(*by, *(f"`{name.replace('`', '``')}`" for name in others), keys)
+        .toDF(*by, *carried, "keys")
+        # This number only tells rows apart. It picks no partition, so a retry may change it.
+        .withColumn("row_no", F.monotonically_increasing_id())
+        .withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(_LANES))))
         .select(
+            *by,
+            "row_no",
+            at,
             *(F.when(at == 0, F.col(name)).alias(name) for name in carried),
-            (count - at).alias("left"),
             *(F.get("keys", at + lane).alias(f"key_{lane}") for lane in lanes),
         )
     )
+    nothing, unknown = (F.lit(filler).cast(value.dataType) for filler in ("", missing))
+    found = []
     for lane in lanes:
-        copy = F.broadcast(table.toDF(f"key_{lane}", f"value_{lane}"))
-        elements = elements.join(copy, f"key_{lane}", "left")
-    chunk = merge(*(f"value_{lane}" for lane in lanes)).alias("chunk")
-    schema = StructType([*others, field]).toNullable()
-
-    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = []
-        for batch in _whole_rows(batches):
-            left = batch["left"].to_numpy()
-            if np.any((left[:-1] >= _LANES) & (np.diff(left) != -_LANES)):
-                raise RuntimeError("the elements of a row did not arrive together")
-            firsts = np.flatnonzero(np.append(True, left[:-1] < _LANES))
-            finished = finish(as_lists(batch["chunk"], np.append(firsts, len(left))), left[firsts])
-            columns = batch.select(carried).take(firsts).columns
-            results.append(pa.record_batch([*columns, finished], schema.names))
-            if sum(held.nbytes for held in results) >= _HELD_RESULT_BYTES:
-                yield from results
-                results = []
-        yield from results
-
-    return elements.select(*carried, "left", chunk).mapInArrow(regroup, schema)
-
-
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches cut anew, so that each ends with the last elements of an array."""
-    held, size = [], 0
-    for batch in batches:
-        lasts = np.flatnonzero(batch["left"].to_numpy() < _LANES)
-        if len(lasts) and size + batch.num_rows >= _ROWS_PER_STEP:
-            yield pa.concat_batches([*held, batch.slice(0, lasts[-1] + 1)])
-            held, size, batch = [], 0, batch.slice(lasts[-1] + 1)
-        held.append(batch)
-        size += batch.num_rows
-    if size:
-        yield pa.concat_batches(held)
+        key, looked_up = f"key_{lane}", f"value_{lane}"
+        elements = elements.join(F.broadcast(table.toDF(key, looked_up)), key, "left")
+        found.append(F.coalesce(looked_up, F.nvl2(key, unknown, nothing)))
+    return (
+        elements.select(*by, "row_no", at, *carried, F.concat(*found).alias("chunk"))
+        .repartition(parallelism(rows.sparkSession), *by)
+        .groupBy(*by, "row_no")
+        .agg(
+            *(F.first(name, ignorenulls=True) for name in carried),
+            F.expr("listagg(chunk) WITHIN GROUP (ORDER BY at)"),
+        )
+        .drop("row_no")
+        .toDF(*by, *others, value.name)
+    )
