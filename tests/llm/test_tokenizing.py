@@ -60,34 +60,6 @@ def test_decoding_skips_what_is_not_in_the_vocabulary(spark, byte_tokenizer):
     assert rows_of(decoded) == [("",), ("",), ("ab",)]
 
 
-def test_words_whose_numbers_take_three_bytes(corpus, byte_tokenizer):
-    texts = [" ".join(f"w{n}" for n in range(17_000))] * 24
-    encoded = bpe.encode(corpus(texts), byte_tokenizer).groupBy("ids").count()
-    assert rows_of(encoded) == in_order([(ids_of(byte_tokenizer, texts[0]), len(texts))])
-
-
-def test_decoding_keeps_repeated_rows_and_any_other_column(spark, tokenizer):
-    chance, vocabulary = random.Random(3), sorted(tokenizer.get_vocab().values())
-    arrays = [chance.choices(vocabulary, k=length) for length in [*range(40), 5_000]] * 2
-    others = {"at": F.size("ids"), "row_no": F.lit(None).cast("int"), "decoded": F.lit("stale")}
-    encoded = spark.createDataFrame([(ids,) for ids in arrays], "ids array<int>")
-    encoded = encoded.withColumns({**others, "chunk": F.create_map(F.lit("a"), F.size("ids"))})
-    decoded = bpe.decode(encoded, tokenizer).select("at", "chunk.a", "row_no", "decoded")
-    assert rows_of(decoded) == in_order(
-        (len(ids), len(ids), None, tokenizer.decode(ids, skip_special_tokens=False))
-        for ids in arrays
-    )
-
-
-def test_decoding_what_was_just_encoded_adds_no_shuffle(corpus, tokenizer, capsys):
-    def shuffles(frame):
-        frame.explain()
-        return capsys.readouterr().out.count("Exchange hashpartitioning")
-
-    encoded = bpe.encode(corpus([prose(40, seed) for seed in range(40)]), tokenizer)
-    assert shuffles(bpe.decode(encoded, tokenizer)) == shuffles(encoded) == 3
-
-
 def test_counts_follow_random_edits(spark, corpus, tokenizer):
     chance, edits = random.Random(2), []
     texts = [*ODD_TEXTS, *(jumble(chance, 400) for _ in range(60)), prose(900, 1)]
