@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from backtrail.functions.labels import (
     CHAIN_TYPES,
+    LOG,
     NULL_DEVICES,
     label_device_type,
     label_restore_type,
@@ -176,8 +177,15 @@ class Catalog:
         return self.backups.withColumn("usable", usable)
 
     def usable(self, *letters: str) -> DataFrame:
-        """The regular backups that have a file, each once; optionally of some types only."""
+        """The regular backups that have a file, each once; optionally of some types only.
+
+        Most media hold logs. If none are asked for, a Bloom filter keeps theirs out of the shuffle.
+        """
         backups = filter_backup_type(self.regular, *letters) if letters else self.regular
+        if letters and LOG not in letters and not self.all_usable and self.shuffles_media:
+            thinned = bloom_thinned(self.kept_media, backups.select("media_set_id"), "media_set_id")
+            if thinned is not None:
+                return backups.where(self.has_file(thinned))
         return backups.where(self.has_kept_file())
 
     def discarded(self, *letters: str) -> DataFrame:

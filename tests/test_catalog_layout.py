@@ -111,10 +111,12 @@ def test_a_bloom_filter_keeps_every_partner_and_few_others(spark):
     assert bloom_thinned(rows, session.range(12_801), "id") is None
 
 
-def test_plain_media_are_thinned_once_for_all_but_the_first_join(unhinted, fleet_dir, written):
+def test_plain_media_are_thinned_ahead_of_every_shuffle(unhinted, fleet_dir, written):
     unhinted.conf.set(TASK_ROWS_KEY, 64)
     plan = restore.restore_plan(unhinted, fleet_dir)
     assert_matches_sql(plan, fleet_dir, expected_sql("restore_plan"))
-    _, thinning = filter(reads_media, written)
+    choosing, thinning = filter(reads_media, written)
+    shuffled = list(filter(reads_media, shuffled_inputs(choosing)))
+    assert shuffled and all(re.search(r"LeftSemi.*_bloom_7", below) for below in shuffled)
     assert re.search(r"BroadcastHashJoin .*LeftSemi.*_bloom_7", thinning)
     assert not any(map(reads_media, shuffled_inputs(thinning)))
