@@ -81,10 +81,15 @@ class Chains:
         return split_oversized(self.logs, ["db"])[1] is None
 
 
+def current_bases(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
+    """Per `db`, its latest `full` started by the given day, its `diff` and the `base_lsn`."""
+    pairs = latest_full_and_diff(catalog.usable(FULL, DIFFERENTIAL), max_full_date)
+    return undivided(stage(restore_base_lsn(pairs)))
+
+
 def current_chains(catalog: Catalog, max_full_date: date | None = None) -> Chains:
     """The chain of every database, from its latest full started by the given day."""
-    pairs = latest_full_and_diff(catalog.usable(FULL, DIFFERENTIAL), max_full_date)
-    bases = undivided(stage(restore_base_lsn(pairs)))
+    bases = current_bases(catalog, max_full_date)
     catalog, logs = _candidates(catalog, bases, bases)
     first_logs, _ = measure(no_larger_than(logs, first_log(logs)))
     return Chains(catalog, bases, first_logs, logs, one_per_database=True)

@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backtrail.operators import activity, protection, storage
+from backtrail.operators import activity, horizon, protection, storage
 from backtrail.operators.catalog import Catalog
-from backtrail.operators.chain import current_chains
+from backtrail.operators.chain import current_bases, current_chains
 from backtrail.operators.inventory import loss_targets
 from backtrail.operators.plan import chain_files, planned_files
 from backtrail.plans.defaults import SNAPSHOT_TIME
@@ -18,6 +18,14 @@ def chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsns_as_text(protection.summarize_chains(chain_files(Catalog.read(spark, data_dir))))
 
 
+def live_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each database's usable backups from its current full on: those to keep on fast storage."""
+    catalog = Catalog.read(spark, data_dir)
+    live = horizon.live_backups(catalog.usable(), current_bases(catalog))
+    shown = ["db", "backup_set_id", "backup_type", "backup_size", "horizon AS horizon_lsn"]
+    return lsns_as_text(live.selectExpr(*shown))
+
+
 def recovery_point_report(
     spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

@@ -12,8 +12,10 @@ from backtrail.functions.labels import LOG
 from backtrail.operators.activity import merge_windows, single_backup_windows
 from backtrail.operators.bases import CHAIN_INPUT_COLUMNS
 from backtrail.operators.catalog import Catalog, list_files
+from backtrail.operators.chain import current_chains
+from backtrail.operators.horizon import live_backups, with_arrivals
 from backtrail.operators.log_health import covered_stretches, gaps_between
-from backtrail.operators.plan import restore_plan
+from backtrail.operators.plan import as_plan
 from backtrail.operators.tail import filter_empty_logs
 from backtrail.sources.scratch import stage, view_of
 from backtrail.sources.store import Commit, Store
@@ -24,6 +26,7 @@ USABLE_FILES = "usable_files"
 SEEN_BACKUPS = "seen_backups"
 SEEN_MEDIA = "seen_media"
 USABLE_BACKUPS = "usable_backups"
+LIVE_BACKUPS = "live_backups"
 PLAN = "plan"
 STRETCHES = "covered_stretches"
 ALERTS = "open_alerts"
@@ -73,17 +76,26 @@ def match_files(backup_sets: DataFrame, backup_media: DataFrame, store: Store) -
 def maintain_plans(backup_sets: DataFrame, store: Store, media: DataFrame) -> DataStreamWriter:
     """Keep `plan` equal to the restore plan of all backups seen; only touched databases replan.
 
-    A backup is found usable once, when it arrives. Of the history, only the chosen backups are
-    looked up in the media again.
+    A backup is found usable once, when it arrives, and only chosen backups are looked up in the
+    media again. A database is planned from its `live_backups`, which begin at its current full. The
+    history in `usable_backups` is read only when a chain comes to start before them.
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
+        def history_of(some: DataFrame) -> DataFrame:
+            return Upsert(commit, some, ["db"]).read(USABLE_BACKUPS)
+
+        if USABLE_BACKUPS in commit and LIVE_BACKUPS not in commit:
+            raise ValueError(f"this store has no {LIVE_BACKUPS}; replay the stream into a new one")
         usable = Catalog.of(batch, media).narrowed().usable()
-        arrived = stage(usable.select(*CHAIN_INPUT_COLUMNS))
+        backups = arrived = stage(usable.select(*CHAIN_INPUT_COLUMNS))
         databases = Upsert(commit, arrived, ["db"])
+        if LIVE_BACKUPS in commit:
+            backups = with_arrivals(databases.read(LIVE_BACKUPS), arrived, history_of)
+        chains = current_chains(Catalog(backups, media, all_usable=True))
         databases.append(USABLE_BACKUPS, arrived)
-        history = Catalog(databases.read(USABLE_BACKUPS), media, all_usable=True)
-        databases.replace(PLAN, restore_plan(history))
+        databases.replace(LIVE_BACKUPS, live_backups(backups, chains.bases))
+        databases.replace(PLAN, as_plan(chains.files, are_short=chains.are_short))
 
     return commit_each_batch(backup_sets, store, update)
 
