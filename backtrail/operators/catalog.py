@@ -136,7 +136,8 @@ class Catalog:
 
         The sets of a few backups become a filter that skips buckets and row groups. More of them
         are broadcast, and still more go into a Bloom filter. That last would gain nothing for
-        bucketed media, which no join shuffles.
+        bucketed media, which no join shuffles. Both read only the range of ids that the sets span,
+        which for recent backups leaves the files of older media unread.
         """
         if looks_small(self.backups) and looks_small(self.media):
             return self
@@ -145,9 +146,9 @@ class Catalog:
             sets = [row.media_set_id for row in backups.select("media_set_id").collect()]
             thinned = self.media.where(F.col("media_set_id").isin(list(set(sets))))
         elif count <= task_rows(backups.sparkSession):
-            thinned = lookup(self.media, backups, ["media_set_id"], "left_semi")
+            thinned = lookup(self._spanned_media(backups), backups, ["media_set_id"], "left_semi")
         elif self.shuffles_media:
-            thinned = bloom_thinned(self.media, backups, "media_set_id")
+            thinned = bloom_thinned(self._spanned_media(backups), backups, "media_set_id")
         return Catalog(backups, self.media if thinned is None else stage(thinned), self.all_usable)
 
     @cached_property
@@ -233,6 +234,10 @@ class Catalog:
         """Media sets to which a large share of the backups was appended."""
         return HotIds.of(self.backups, "media_set_id")
 
+    def _spanned_media(self, backups: DataFrame) -> DataFrame:
+        lowest, highest = backups.agg(F.min("media_set_id"), F.max("media_set_id")).first()
+        return self.media.where(F.col("media_set_id").between(F.lit(lowest), F.lit(highest)))
+
     def _has_busy_bucket(self, media: DataFrame) -> bool:
         """Salting would shuffle bucketed media after all, so their busy sets are joined apart."""
         return bool(self._busy_sets.ids) and is_bucketed(media, "media_set_id")

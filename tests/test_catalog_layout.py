@@ -88,6 +88,19 @@ def test_narrowing_keeps_every_file_however_many_backups_there_are(unhinted, dat
     assert (2 * narrowed.media.count() < catalog.media.count()) == (task_rows > 16)
 
 
+@pytest.mark.parametrize("task_rows", [2_000, 100], ids=["broadcast", "Bloom"])
+def test_the_id_range_of_recent_backups_reaches_the_scan(unhinted, data_root, written, task_rows):
+    catalog = Catalog.read(unhinted, str(data_root / "sf0.01"))
+    recent = catalog.with_backups(catalog.backups.orderBy(F.desc("backup_set_id")).limit(1_500))
+    lowest, highest = recent.backups.agg(F.min("media_set_id"), F.max("media_set_id")).first()
+    expected = rows_of(recent.files(), *FILE_KEY)
+    unhinted.conf.set(TASK_ROWS_KEY, task_rows)
+    assert rows_of(recent.narrowed().files(), *FILE_KEY) == expected
+    (media_scan,) = filter(reads_media, written)
+    assert f"GreaterThanOrEqual(media_set_id,{lowest})" in media_scan
+    assert f"LessThanOrEqual(media_set_id,{highest})" in media_scan
+
+
 def test_odd_names_and_rows_appended_under_more_shards_are_found(spark, fleet_dir, tmp_path):
     backup_sets, media = (read_table(spark, fleet_dir, n) for n in ("backup_sets", "backup_media"))
     for half, shards in enumerate((1, 8)):
