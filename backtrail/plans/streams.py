@@ -2,7 +2,8 @@
 
 With a `landing_dir`, a job takes in the files that have arrived under `<landing_dir>/<table>`
 since its last run on the same `out_dir`. Without one, it reads the files of the table in `data_dir`
-where they are. To run without end, start the writers in `backtrail.streaming` with a trigger.
+where they are. Either may be `tables:<namespace>`, to follow the appends to named tables. To run
+without end, start the writers in `backtrail.streaming` with a trigger.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,8 +17,9 @@ from backtrail.operators.catalog import Catalog
 from backtrail.operators.durable_purge import LIVE
 from backtrail.operators.feed import DELETE
 from backtrail.plans.changes import SHOWN_FIELDS
+from backtrail.sources.named import is_namespace, location_of
 from backtrail.sources.store import Store, job_output
-from backtrail.sources.tables import lsns_as_text, read_rewrites, read_stream, read_table
+from backtrail.sources.tables import lsns_as_text, name_in, read_rewrites, read_stream, read_table
 from backtrail.streaming import backups, counters, messages
 
 
@@ -106,7 +108,22 @@ def _catch_up(
     tables: Sequence[str],
     job: Callable[..., DataStreamWriter],
 ) -> Store:
+    source = landing_dir or data_dir
     with job_output(spark, data_dir, out_dir) as store:
-        streams = [read_stream(spark, landing_dir or data_dir, table) for table in tables]
+        if is_namespace(source):
+            _pin_locations(store, [name_in(source, table) for table in tables])
+        streams = [read_stream(spark, source, table) for table in tables]
         job(*streams, store).trigger(availableNow=True).start().awaitTermination()
         return store
+
+
+def _pin_locations(store: Store, names: Sequence[str]) -> None:
+    """A stream knows rows by their files, so it would take a rewritten table in a second time."""
+    locations = [location_of(store.spark, name) for name in names]
+    if None in locations:
+        raise ValueError(f"a stream cannot follow the view {names[locations.index(None)]}")
+    if "locations" not in store.state:
+        with store.commit(locations=locations):
+            pass
+    if store.state["locations"] != locations:
+        raise ValueError(f"{' or '.join(names)} has been rewritten; follow it into a new store")

@@ -74,6 +74,13 @@ def read_named(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(quoted(name))
 
 
+def location_of(spark: SparkSession, name: str) -> str | None:
+    """The folder that a table's files are in; None for a view."""
+    if not spark.catalog.tableExists(quoted(name)):
+        raise MissingTableError(f"there is no table {name}")
+    return _about(spark, name).get("location")
+
+
 def layout_of(spark: SparkSession, name: str) -> TableLayout:
     """The layout of a table, or the default if there is none. Refuses what cannot be rewritten."""
     return _layout(_describe(spark, name) or {})
@@ -144,10 +151,14 @@ def _point_partitions(spark: SparkSession, name: str, draft: str, folder: str) -
             spark.sql(f"ALTER TABLE {name} DROP PARTITION ({values})")
 
 
+def _about(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(name)} AS JSON").collect()[0][0])
+
+
 def _describe(spark: SparkSession, name: str) -> dict | None:
     if not spark.catalog.tableExists(quoted(name)):
         return None
-    about = json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(name)} AS JSON").collect()[0][0])
+    about = _about(spark, name)
     if about.get("provider", "").lower() not in _REWRITABLE:
         raise ValueError(f"{name} is not a Parquet or ORC table, so it cannot be given new rows")
     return about

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 from backtrail.settings import task_rows
 from backtrail.sources.folders import Folder
 from backtrail.sources.footers import same_rows, stored_in
-from backtrail.sources.named import NAMESPACE, MissingTableError, is_namespace, read_named
+from backtrail.sources.named import NAMESPACE, MissingTableError, is_namespace, quoted, read_named
 from backtrail.sources.schemas import EXPORT_NAMES, LSN, TABLES, ddl
 from backtrail.sources.store import Store
 
@@ -63,7 +63,7 @@ def read_any_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     output of an earlier job that published the table, or `tables:<namespace>` for named tables.
     """
     if is_namespace(data_dir):
-        return read_named(spark, f"{data_dir.removeprefix(NAMESPACE)}.{table}")
+        return read_named(spark, name_in(data_dir, table))
     folder = Folder(spark, data_dir)
     for kind, options in FORMATS.items():
         if folder.exists(name := f"{table}.{kind}"):
@@ -74,8 +74,18 @@ def read_any_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     raise MissingTableError(f"{data_dir} holds no table {table}")
 
 
+def name_in(data_dir: str, table: str) -> str:
+    """The name of a table of `tables:<namespace>`."""
+    return f"{data_dir.removeprefix(NAMESPACE)}.{table}"
+
+
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that are or arrive at `<table>` or `<table>.parquet`, as a stream."""
+    """The Parquet files that are or arrive at `<table>` or `<table>.parquet`, as a stream.
+
+    For `tables:<namespace>` it is the rows of the named table, and those appended to it later.
+    """
+    if is_namespace(folder):
+        return conform(spark.readStream.table(quoted(name_in(folder, table))), table)
     reader = spark.readStream.schema(ddl(table)).option("recursiveFileLookup", True)
     return reader.parquet(f"{folder}/{{{table},{table}.parquet}}")
 

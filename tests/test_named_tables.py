@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from backtrail.cli import main
 from backtrail.operators.purge import UNTIL_EMPTY
-from backtrail.plans import purges, restore
+from backtrail.plans import purges, restore, streams
 from backtrail.plans.named_tables import nightly_upkeep
 from backtrail.plans.sql import expected_sql
+from backtrail.sources.catalog_layout import sharded_backups
 from backtrail.sources.named import (
     MissingTableError,
     TableLayout,
@@ -55,6 +56,31 @@ def test_any_job_reads_a_namespace(spark, catalog, fleet_dir, out_dir):
         purges.counter_purge(spark, f"tables:{catalog}")
 
 
+def test_a_stream_follows_the_appends_to_a_sharded_table(spark, catalog, fleet_dir, out_dir):
+    own, backup_sets = create_namespace(spark), read_table(spark, fleet_dir, "backup_sets")
+    for half in range(2):
+        rows, layout = sharded_backups(backup_sets.where(f"pmod(backup_set_id, 2) = {half}"), 4)
+        writer = rows.write.partitionBy(*layout.partition_columns)
+        writer.saveAsTable(f"{own}.backup_sets", mode="append")
+        plan = streams.stream_restore_plan(spark, f"tables:{catalog}", out_dir, f"tables:{own}")
+    assert_matches_sql(plan, fleet_dir, expected_sql("restore_plan"))
+
+
+def test_a_stream_takes_no_row_of_a_named_table_twice(spark, fleet_dir, out_dir):
+    def summarize():
+        return streams.stream_counter_daily(spark, f"tables:{own}", out_dir)
+
+    own, readings = create_namespace(spark), read_table(spark, fleet_dir, "counter_samples")
+    with pytest.raises(MissingTableError, match="counter_samples"):
+        summarize()
+    readings.write.saveAsTable(f"{own}.counter_samples", "orc")
+    for _ in range(2):
+        assert_matches_sql(summarize(), fleet_dir, expected_sql("stream_counter_daily"))
+    replace_tables({f"{own}.counter_samples": (readings, TableLayout("orc"))})
+    with pytest.raises(ValueError, match="has been rewritten"):
+        summarize()
+
+
 def test_upkeep_leaves_the_given_files_and_a_second_call_changes_no_rows(spark, names, fleet_dir):
     counters, plan, script = names[2:]
     given = spark.catalog.createTable(counters, f"{fleet_dir}/counter_samples.parquet", "parquet")
