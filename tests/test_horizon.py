@@ -100,4 +100,5 @@ def test_every_batch_leaves_the_plan_of_all_backups_so_far(spark, replay, tmp_pa
         so_far = write_tables(tmp_path / f"seen{len(seen)}", backup_sets=seen, backup_media=media)
         assert_matches_sql(plan, so_far, expected_sql("restore_plan"))
         live = Store(spark, out_dir).read(LIVE_BACKUPS).select("backup_set_id")
-        assert_matches_sql(live, so_far, f"SELECT backup_set_id FROM ({expected_sql(LIVE_BACKUPS)})")
+        live_sql = f"SELECT backup_set_id FROM ({expected_sql('live_backups')})"
+        assert_matches_sql(live, so_far, live_sql)
