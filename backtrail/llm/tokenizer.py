@@ -8,15 +8,16 @@ and none depends on what lies beyond it. The ids of a text are those of its word
 import os
 import re
 import string
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from backtrail.llm.batches import as_lists, list_bounds, raw_bytes
+from backtrail.llm.batches import as_lists, bounds_of, list_bounds, raw_bytes
 
 _PUNCTUATION = '.,;:!?")#$%&*'
 _LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -41,7 +42,9 @@ _BEGINS = bytes(
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 _PROBE = ("It's", " fine", ",", "  isn't", " it", "?", "\n\nYes", ":", " 42", " \t")
-_CACHED_WORDS, _CACHED_CHARS, _WORDS_PER_CALL = 400_000, 40, 2_000
+_CACHED_BYTES, _WORDS_PER_CALL = 32 << 20, 32
+# Passing over this many remembered words still costs less than encoding one anew.
+_SEARCHED_PER_WORD = 32
 
 
 def load_tokenizer(file: str, folder: str | None = None) -> Tokenizer:
@@ -92,13 +95,13 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._divider = _divider_of(tokenizer)
+        self._words, self._packed = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
-        encoded = words.dictionary_encode()
-        packed = pa.array(self._packed_ids(encoded.dictionary.to_pylist()), pa.large_binary())
-        data, bounds = raw_bytes(packed.take(encoded.indices))
+        encoded = words.cast(pa.large_string()).dictionary_encode()
+        data, bounds = raw_bytes(self._packed_ids(encoded.dictionary).take(encoded.indices))
         return as_lists(data.view(np.int32), bounds // 4)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -107,19 +110,53 @@ class WordEncoder:
         ids = self.encode_words(words.flatten())
         return as_lists(ids.values, ids.offsets.to_numpy()[list_bounds(words)])
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        searched = self._words[: _SEARCHED_PER_WORD * len(distinct)]
+        met, places = pc.index_in(searched, distinct), np.full(len(distinct), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        if len(new := distinct.filter(places < 0)):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._packed = pa.concat_arrays([self._packed, self._encode_new(new)])
+        packed = self._packed.take(places)
+        if self._words.nbytes + self._packed.nbytes > _CACHED_BYTES:
+            self._words, self._packed = distinct, packed
+        return packed
+
+    def _encode_new(self, new: pa.Array) -> pa.Array:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {word: self._known[word] for word in words if word in self._known}
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, word, encoding in zip(places, new, encodings):
-                packed[place] = array("i", encoding.ids).tobytes()
-                if len(word) <= _CACHED_CHARS:
-                    self._known[word] = packed[place]
-        return packed
+        words, step = new.to_numpy(zero_copy_only=False).tolist(), _WORDS_PER_CALL
+        calls = (words[first : first + step] for first in range(0, len(words), step))
+        ids = np.concatenate([self._divided_ids(some) for some in calls])
+        sizes = np.diff(np.flatnonzero(ids < 0), prepend=-1) - 1
+        buffers = [None, pa.py_buffer(4 * bounds_of(sizes)), pa.py_buffer(ids[ids >= 0])]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def _divided_ids(self, words: list[str]) -> np.ndarray:
+        """The ids of some words, with -1 after each word.
+
+        A tokenizer encodes the two sides of a special token apart, so the words go as one text with
+        the divider after each. They go singly if it also turns up in a word or among its ids.
+        """
+        encode = self._tokenizer.encode_batch_fast
+        if self._divider is not None:
+            divider, divider_id = self._divider
+            text = divider.join(words) + divider
+            ids = np.array(encode([text], add_special_tokens=False)[0].ids, np.int32)
+            if np.count_nonzero(ids == divider_id) == text.count(divider) == len(words):
+                ids[ids == divider_id] = -1
+                return ids
+        ended = ([*one.ids, -1] for one in encode(words, add_special_tokens=False))
+        return np.fromiter(chain.from_iterable(ended), np.int32)
+
+
+def _divider_of(tokenizer: Tokenizer) -> tuple[str, int] | None:
+    """The shortest added token that is matched verbatim and cannot overlap itself, and its id."""
+    usable = (
+        (token.content, number)
+        for number, token in tokenizer.get_added_tokens_decoder().items()
+        if not token.normalized and token.content[:1] not in token.content[1:]
+    )
+    return min(usable, key=lambda divider: len(divider[0]), default=None)

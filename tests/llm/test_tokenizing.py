@@ -1,5 +1,6 @@
 """Word-wise encoding, BPE round trips and token counts, all held to the tokenizer itself."""
 
+import json
 import random
 
 import pyarrow as pa
@@ -33,6 +34,21 @@ def test_words_encode_like_the_whole_text(tokenizer, texts):
     assert encoded.to_pylist() == [ids_of(tokenizer, text) for text in texts]
 
 
+@pytest.mark.parametrize("has_divider", [True, False])
+def test_remembered_and_forgotten_words_keep_their_ids(tokenizer, monkeypatch, has_divider):
+    if not has_divider:
+        plain = {**json.loads(tokenizer.to_str()), "added_tokens": []}
+        tokenizer = type(tokenizer).from_str(json.dumps(plain))
+    monkeypatch.setattr("backtrail.llm.tokenizer._CACHED_BYTES", 20_000)
+    chance, encoder = random.Random(4), WordEncoder(tokenizer)
+    halves = ["", "<|endof", "text|>", "<", "|>", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    words = [*halves, *(jumble(chance, 3) for _ in range(100)), *(f" w{n}" for n in range(900))]
+    for count in [0, 1, 300, 2, 700, 0, 50, 3_000, 5]:
+        some = chance.choices(words, k=count)
+        encoded = encoder.encode_words(pa.array(some, pa.string()))
+        assert encoded.to_pylist() == [ids_of(tokenizer, word) for word in some]
+
+
 def test_a_tokenizer_whose_tokens_span_words_is_refused(byte_tokenizer, tmp_path):
     changed = type(byte_tokenizer).from_str(byte_tokenizer.to_str())
     changed.add_tokens(["New York"])
