@@ -22,7 +22,7 @@ from backtrail.scaling.bloom import bloom_thinned
 from backtrail.scaling.joins import HotIds, lookup
 from backtrail.settings import task_rows
 from backtrail.sources.catalog_layout import DB_KEY, in_shards_of, is_sharded
-from backtrail.sources.scratch import measure, stage
+from backtrail.sources.scratch import measure, no_larger_than, stage
 from backtrail.sources.tables import conform, read_any_table
 
 Databases = Sequence[str] | DataFrame | None
@@ -32,6 +32,8 @@ FILE_KEY = ("backup_set_id", "family_sequence_number", "mirror")
 # Up to this many databases or media sets are written into a filter, by which a scan skips files.
 _FEW_KEYS = 1_000
 
+_STRIPE_RANGE = ("media_set_id", "first_family_number", "last_family_number")
+
 
 def scan_backup_sets(source: DataFrame) -> DataFrame:
     """Backup history with `db`, the key of its database, and the type as one capital letter."""
@@ -189,6 +191,20 @@ class Catalog:
                 return backups.where(self.has_file(thinned))
         return backups.where(self.has_kept_file())
 
+    def usable_by_exclusion(self) -> DataFrame:
+        """`usable` for backups that are wanted with all their columns, such as a new batch.
+
+        Only keys meet the media. The stripe ranges without a file are then taken out, and as long
+        as those are few, the backups themselves are not shuffled.
+        """
+        stripes = self.kept_media.select("media_set_id", "family_sequence_number")
+        keys = Catalog(self.backups, stripes).narrowed()
+        backups = keys.regular.dropna(subset=_STRIPE_RANGE)
+        lost = backups.where(~keys.has_file(keys.media)).select(*_STRIPE_RANGE)
+        lost = no_larger_than(keys.backups, lost)
+        usable = lookup(backups, lost, _STRIPE_RANGE, "left_anti", salt_by=["backup_set_id"])
+        return usable.select(*backups.columns)
+
     def discarded(self, *letters: str) -> DataFrame:
         """The regular backups of the given types that have no file."""
         return filter_backup_type(self.regular, *letters).where(~self.has_kept_file())

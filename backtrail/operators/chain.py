@@ -137,4 +137,6 @@ def _candidates(
         wanted = later.unionByName(chosen, allowMissingColumns=True)
         catalog = catalog.with_backups(wanted).narrowed()
         later = filter_backup_type(catalog.backups, LOG)
+        if catalog.all_usable:
+            return catalog, undivided(view_of(catalog.backups, later))
     return catalog, undivided(stage(later.where(catalog.has_kept_file() | F.isnull("base_lsn"))))

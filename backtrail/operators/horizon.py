@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from backtrail.functions.labels import DIFFERENTIAL, FULL, LOG
 from backtrail.operators.bases import latest_full_and_diff, restore_base_lsn
 from backtrail.operators.catalog import filter_backup_type
-from backtrail.scaling.blocks import undivided
 from backtrail.scaling.joins import lookup
-from backtrail.sources.scratch import measure, stage, view_of
+from backtrail.sources.scratch import measure, view_of
 
 
 def live_backups(usable: DataFrame, bases: DataFrame) -> DataFrame:
@@ -37,11 +36,12 @@ def with_arrivals(
     `history_of` gives all the earlier usable backups for a frame of `db`. It is only asked for the
     databases that get their first horizon or a lower one, and not called if there are none.
     """
-    known = undivided(stage(live.unionByName(arrived, allowMissingColumns=True)))
+    known = live.unionByName(arrived, allowMissingColumns=True)
     bases = restore_base_lsn(latest_full_and_diff(filter_backup_type(known, FULL, DIFFERENTIAL)))
-    before = known.groupBy("db").agg(F.min("horizon").alias("kept_from"))
-    rewound, count = measure(_horizons(bases).join(before, "db").where(_not_kept(F.col("horizon"))))
-    backups = view_of(known, known.select(*arrived.columns))
+    before = live.groupBy("db").agg(F.min("horizon").alias("kept_from"))
+    horizons = _horizons(bases).join(before, "db", "left")
+    rewound, count = measure(horizons.where(_not_kept(F.col("horizon"))))
+    backups = known.select(*arrived.columns)
     if not count:
         return backups
     # A differential found here can lower the horizon once more, so all that was not kept is taken.

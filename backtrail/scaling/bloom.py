@@ -20,6 +20,7 @@ def bloom_thinned(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame |
 
     The filter is a table with one row per block, aggregated on the executors and broadcast. It
     never has more blocks than a task holds rows, and serves over a hundred times as many keys.
+    The keys are shuffled before they are aggregated, or every task would send a whole filter.
     """
     (partners, count), limit = measure(partners), task_rows(rows.sparkSession)
     if count > limit * _MOST_KEYS_PER_BLOCK:
@@ -29,7 +30,7 @@ def bloom_thinned(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame |
     block = F.pmod(F.hash(value), blocks)
     bits = {f"_bloom_{word}": _bit(F.xxhash64(value), word) for word in range(_WORDS)}
     words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
-    table = partners.groupBy(block.alias("_bloom_block")).agg(*words)
+    table = partners.select(key).repartition(block).groupBy(block.alias("_bloom_block")).agg(*words)
     are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
     return rows.join(F.broadcast(table), [block == F.col("_bloom_block"), *are_set], "left_semi")
 

@@ -9,26 +9,29 @@ from pyspark.sql import functions as F
 
 from backtrail.scaling.joins import lookup
 from backtrail.settings import bucket_rows
-from backtrail.sources.scratch import measure, no_larger_than
+from backtrail.sources.scratch import measure, no_larger_than, of_known_size
 from backtrail.sources.store import Commit
 
 _KEY = "_key"
 
 
-def resize_buckets(commit: Commit) -> None:
+def resize_buckets(commit: Commit, arriving: int = 0) -> None:
     """Give the bucketed tables of a store more buckets if they have outgrown the present ones.
 
     They are then rewritten with room to double, so that happens ever more rarely. Their rows are
-    only counted once so many were written that they might have.
+    only counted once so many were written that they might have. Making room for `arriving` rows
+    before they are added saves rewriting those.
     """
     bucketed, size = commit.state.get("bucketed", {}), bucket_rows(commit.spark)
     room = commit.state.get("buckets", 1) * size
-    if all(facts["rows_at_most"] <= 2 * room for facts in bucketed.values()):
+    written = max((facts["rows_at_most"] for facts in bucketed.values()), default=0)
+    if written + arriving <= 2 * room:
         return
     counts = {table: commit.read(table).count() for table in bucketed}
-    is_outgrown = max(counts.values()) > room
+    needed = max(counts.values(), default=0) + arriving
+    is_outgrown = needed > room
     if is_outgrown:
-        commit.state["buckets"] = 2 * math.ceil(max(counts.values()) / size)
+        commit.state["buckets"] = 2 * math.ceil(needed / size)
     for table, facts in bucketed.items():
         facts["rows_at_most"] = counts[table]
         if is_outgrown:
@@ -55,13 +58,21 @@ class Upsert:
         """The stored rows of the touched keys."""
         return self._stored(table, "left_semi")
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows and keep all that are stored."""
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add rows and keep all that are stored. Returns the number of rows written."""
         written = self._commit.append(table, rows, self._part)
         if self._is_bucketed:
             bucketed = self._commit.state.setdefault("bucketed", {})
             facts = bucketed.setdefault(table, {"by": self._by, "rows_at_most": 0})
             facts["rows_at_most"] += written
+        return written
+
+    def keep(self, table: str, rows: DataFrame) -> DataFrame:
+        """Append rows and return them as read back, to go on with in place of a staged copy."""
+        commit, earlier = self._commit, len(self._commit.folders_written)
+        count = self.append(table, rows)
+        paths = [commit.folder.child(name) for name in commit.folders_written[earlier:]]
+        return of_known_size(commit.spark.read.load(paths, "parquet", rows.schema), count)
 
     def unknown(self, table: str, rows: DataFrame) -> DataFrame:
         """Of some rows with touched keys, those whose key is not stored."""

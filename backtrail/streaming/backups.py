@@ -17,9 +17,9 @@ from backtrail.operators.horizon import live_backups, with_arrivals
 from backtrail.operators.log_health import covered_stretches, gaps_between
 from backtrail.operators.plan import as_plan
 from backtrail.operators.tail import filter_empty_logs
-from backtrail.sources.scratch import stage, view_of
+from backtrail.sources.scratch import measure, stage, view_of
 from backtrail.sources.store import Commit, Store
-from backtrail.sources.upsert import Upsert
+from backtrail.sources.upsert import Upsert, resize_buckets
 from backtrail.streaming.sink import commit_each_batch
 
 USABLE_FILES = "usable_files"
@@ -80,24 +80,26 @@ def maintain_plans(backup_sets: DataFrame, store: Store, media: DataFrame) -> Da
     media again. A database is planned from its `live_backups`, which begin at its current full. The
     history in `usable_backups` is read only when a chain comes to start before them.
     """
+    arriving = Catalog.of(backup_sets, media)
 
-    def update(batch: DataFrame, commit: Commit) -> None:
-        def history_of(some: DataFrame) -> DataFrame:
-            return Upsert(commit, some, ["db"]).read(USABLE_BACKUPS)
+    def history_of(some: DataFrame) -> DataFrame:
+        """As of the last commit, and so without the batch at hand."""
+        return Upsert(Commit(store), some, ["db"]).read(USABLE_BACKUPS)
 
+    def update(batch: DataFrame, commit: Commit) -> None:
         if USABLE_BACKUPS in commit and LIVE_BACKUPS not in commit:
             raise ValueError(f"this store has no {LIVE_BACKUPS}; replay the stream into a new one")
-        usable = Catalog.of(batch, media).narrowed().usable()
-        backups = arrived = stage(usable.select(*CHAIN_INPUT_COLUMNS))
+        resize_buckets(commit, arriving=measure(batch)[1])
+        usable = arriving.with_backups(batch).usable_by_exclusion()
+        backups = arrived = Upsert(commit, batch, ["db"]).keep(USABLE_BACKUPS, usable)
         databases = Upsert(commit, arrived, ["db"])
         if LIVE_BACKUPS in commit:
             backups = with_arrivals(databases.read(LIVE_BACKUPS), arrived, history_of)
         chains = current_chains(Catalog(backups, media, all_usable=True))
-        databases.append(USABLE_BACKUPS, arrived)
         databases.replace(LIVE_BACKUPS, live_backups(backups, chains.bases))
         databases.replace(PLAN, as_plan(chains.files, are_short=chains.are_short))
 
-    return commit_each_batch(backup_sets, store, update)
+    return commit_each_batch(arriving.regular.select(*CHAIN_INPUT_COLUMNS), store, update)
 
 
 def maintain_gap_alerts(backup_sets: DataFrame, store: Store, media: DataFrame) -> DataStreamWriter:

@@ -1,12 +1,15 @@
 """Plans kept current from the live backups alone equal those made from the whole history."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from backtrail.plans import reports, streams
 from backtrail.plans.sql import expected_sql
+from backtrail.settings import BUCKET_ROWS_KEY, TASK_ROWS_KEY
 from backtrail.sources.store import Store
 from backtrail.sources.upsert import Upsert
 from backtrail.streaming.backups import LIVE_BACKUPS, USABLE_BACKUPS
@@ -19,13 +22,13 @@ from tests.histories import IDS_PER_DATABASE, catalog_rows, numbers
 def replay(spark, tmp_path, out_dir):
     """Deliver backups batch by batch, and give the plan after each."""
 
-    def run(media, batches):
+    def run(media, batches, session=spark):
         data_dir = write_tables(tmp_path / "in", backup_media=media)
         folder = tmp_path / "landing" / "backup_sets"
         folder.mkdir(parents=True)
         for number, batch in enumerate(batches):
             pq.write_table(arrow_table("backup_sets", batch), folder / f"{number}.parquet")
-            yield streams.stream_restore_plan(spark, data_dir, out_dir, str(folder.parent))
+            yield streams.stream_restore_plan(session, data_dir, out_dir, str(folder.parent))
 
     return run
 
@@ -89,6 +92,27 @@ def test_the_history_is_read_only_for_chains_that_move_back(replay, reread):
     assert [numbers(plan, "late_full", "bak_id") for plan in plans] == [[], [], [8, 1, 5]]
 
 
+def test_a_superseded_backup_is_written_only_twice(spark, replay, tmp_path, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        write(writer, path, **options)
+        for file in Path(path.removeprefix("file:")).rglob("*.parquet"):
+            stored.extend(pq.read_table(file).to_pydict().get("backup_set_id", ()))
+
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_KEY, 32)
+    session.conf.set(BUCKET_ROWS_KEY, 40)
+    history = "L1(10,20) L2(20,30) D3(100,110) L4(90,150) L5(150,200,nul) L6(200,250)"
+    tables = catalog_rows({f"db{n}": history for n in range(40)})
+    batches = [tables["backup_sets"][first::2] for first in range(2)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    *_, plan = replay(tables["backup_media"], batches, session)
+    assert_matches_sql(plan, write_tables(tmp_path / "all", **tables), expected_sql("restore_plan"))
+    # Once with its batch, and once into the history.
+    assert (stored.count(1), stored.count(2)) == (2, 2)
+
+
 def test_every_batch_leaves_the_plan_of_all_backups_so_far(spark, replay, tmp_path, out_dir):
     chance, seen = random.Random(7), []
     tables = catalog_rows({f"db{n}": tangled_history(chance) for n in range(150)})
