@@ -19,7 +19,7 @@ from backtrail.operators.bases import (
     with_latest_diff,
 )
 from backtrail.operators.catalog import Catalog, filter_backup_type
-from backtrail.operators.tail import log_chain
+from backtrail.operators.tail import filter_later_lineages, log_chain
 from backtrail.scaling.blocks import split_oversized, undivided
 from backtrail.scaling.joins import lookup
 from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
@@ -90,7 +90,7 @@ def current_bases(catalog: Catalog, max_full_date: date | None = None) -> DataFr
 def current_chains(catalog: Catalog, max_full_date: date | None = None) -> Chains:
     """The chain of every database, from its latest full started by the given day."""
     bases = current_bases(catalog, max_full_date)
-    catalog, logs = _candidates(catalog, bases, bases)
+    catalog, logs = _candidates(catalog, bases, _later_logs(catalog, bases))
     first_logs, _ = measure(no_larger_than(logs, first_log(logs)))
     return Chains(catalog, bases, first_logs, logs, one_per_database=True)
 
@@ -104,7 +104,10 @@ def chains_of_pairs(catalog: Catalog, pairs: DataFrame) -> Chains:
     """The chain of each given `db`, `full` and `diff`, which may be null."""
     bases, _ = measure(view_of(pairs, restore_base_lsn(pairs)))
     earliest = no_larger_than(bases, bases.groupBy("db").agg(F.min("base_lsn").alias("base_lsn")))
-    catalog, logs = _candidates(catalog, bases, earliest)
+    later = _later_logs(catalog, earliest)
+    if catalog.shuffles_media:
+        later = filter_later_lineages(later, bases)
+    catalog, logs = _candidates(catalog, bases, later)
     found, key = no_larger_than([bases, logs], first_log_per_base(logs, bases)), ["db", "base_lsn"]
     bases = undivided(stage(lookup(bases, found, key, "left")))
     first_logs = bases.select(*key, "first_log").where(F.isnotnull("first_log")).distinct()
@@ -122,16 +125,17 @@ def union_chain(heads: DataFrame, tails: DataFrame, by: Sequence[str] = ("db",))
     return leading.unionByName(following, allowMissingColumns=True)
 
 
-def _candidates(
-    catalog: Catalog, bases: DataFrame, earliest: DataFrame
-) -> tuple[Catalog, DataFrame]:
-    """A catalog for the rest of the work, and the usable logs from the `earliest` bases on.
+def _later_logs(catalog: Catalog, earliest: DataFrame) -> DataFrame:
+    return logs_from(filter_backup_type(catalog.regular, LOG), earliest)
+
+
+def _candidates(catalog: Catalog, bases: DataFrame, later: DataFrame) -> tuple[Catalog, DataFrame]:
+    """A catalog for the rest of the work, and the usable ones of the logs `later` than the bases.
 
     Most logs end before the base, so only the others are looked up in the media. `base_lsn` is
     never null for them; naming it keeps the optimizer from doing the lookup first. Media that each
     join would shuffle are first cut down to those of the bases and of these logs.
     """
-    later = logs_from(filter_backup_type(catalog.regular, LOG), earliest)
     if catalog.shuffles_media:
         chosen = bases.select("db", F.inline(F.array_compact(F.array("full", "diff"))))
         wanted = later.unionByName(chosen, allowMissingColumns=True)

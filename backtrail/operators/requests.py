@@ -7,13 +7,14 @@ from backtrail.functions.labels import DIFFERENTIAL, FULL
 from backtrail.functions.names import fold
 from backtrail.functions.paths import Rewrites
 from backtrail.operators.bases import (
+    CHAIN_INPUT_COLUMNS,
     filter_max_full_date,
     full_checkpoint_lsn,
     latest_diff,
     packed_backup,
     recency,
 )
-from backtrail.operators.catalog import Catalog
+from backtrail.operators.catalog import Catalog, filter_backup_type
 from backtrail.operators.chain import chains_of_pairs, union_chain
 from backtrail.operators.plan import PLAN_COLUMNS, as_plan, relocate_plan
 from backtrail.operators.scripts import (
@@ -24,13 +25,17 @@ from backtrail.operators.scripts import (
     recovery_steps,
     statement_of_step,
 )
+from backtrail.scaling.blocks import undivided
 from backtrail.scaling.joins import join_many, lookup
 from backtrail.scaling.running import best_as_of
-from backtrail.sources.scratch import measure, no_larger_than, view_of
+from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 _CHAIN = ["full_set_id"]
 _ANY_DAY = 2**31 - 1
 
+# These neither choose a log nor show in a plan.
+_UNUSED_OF_LOGS = ("checkpoint_lsn", "backup_size")
+
 
 def distinct_calls(requests: DataFrame) -> DataFrame:
     """Each call that names a database, once, with its `db` and its output mode filled in."""
@@ -69,8 +74,13 @@ def full_calendar(fulls: DataFrame) -> DataFrame:
 def restore_points(catalog: Catalog) -> DataFrame:
     """The `full_calendar` of a catalog, each full with its latest `diff` or null.
 
-    Neither side of the join has more rows for a key than the calendar has days.
+    Neither side of the join has more rows for a key than the calendar has days. A large catalog is
+    read only once, for its fulls and differentials together.
     """
+    if catalog.shuffles_media and not catalog.all_usable:
+        backups = filter_backup_type(catalog.regular, FULL, DIFFERENTIAL)
+        catalog = catalog.with_backups(stage(backups.select(*CHAIN_INPUT_COLUMNS)))
+        catalog = Catalog(stage(catalog.usable(FULL, DIFFERENTIAL)), catalog.media, all_usable=True)
     calendar = full_checkpoint_lsn(full_calendar(catalog.usable(FULL)))
     diffs = latest_diff(catalog.usable(DIFFERENTIAL))
     return calendar.join(diffs, ["db", "checkpoint_lsn"], "left")
@@ -93,7 +103,10 @@ def choose_fulls(calls: DataFrame, points: DataFrame) -> DataFrame:
 def plans_per_full(catalog: Catalog, points: DataFrame, wanted: DataFrame) -> DataFrame:
     """The plan of each restore point whose `full_set_id` is wanted, keyed by that."""
     pairs = lookup(points, wanted, _CHAIN, "left_semi").select("db", "full", "diff")
-    chains = chains_of_pairs(catalog, no_larger_than(points, pairs))
+    pairs = undivided(stage(pairs)) if catalog.shuffles_media else no_larger_than(points, pairs)
+    schema = catalog.backups.schema
+    unread = {name: F.lit(None).cast(schema[name].dataType) for name in _UNUSED_OF_LOGS}
+    chains = chains_of_pairs(catalog.with_backups(catalog.backups.withColumns(unread)), pairs)
     tails = lookup(chains.tails, chains.heads, ["db", "seed_lsn"], salt_by=["backup_set_id"])
     files = chains.catalog.files(union_chain(chains.heads, tails, _CHAIN))
     return as_plan(files, _CHAIN, are_short=chains.are_short)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from backtrail.scaling.graph import Graph, follow, stretches
 from backtrail.scaling.joins import join_many, lookup
+from backtrail.settings import task_rows
 from backtrail.sources.scratch import measure, no_larger_than, stage, view_of
 
 LINEAGE = ("db", "database_backup_lsn")
@@ -43,6 +44,30 @@ def join_log_successor(logs: DataFrame) -> DataFrame:
     return pairs.select("prev_set_id", "next_set_id", "db", "link_lsn")
 
 
+def filter_later_lineages(logs: DataFrame, bases: DataFrame) -> DataFrame:
+    """Drop the lineages that begin too late for a chain from any `base_lsn` of their `db`.
+
+    A first log starts at or before its base, and a tail stays in the lineages that have a log
+    starting where the first log ends. So a chain from an old full needs little of what came later.
+    """
+    logs, count = measure(logs)
+    if count <= task_rows(logs.sparkSession):
+        return logs
+    latest = no_larger_than(bases, bases.groupBy("db").agg(F.max("base_lsn").alias("last_base")))
+    seed = F.when(F.col("first_lsn") <= F.col("last_base"), F.col("last_lsn"))
+    lineages = stage(
+        lookup(logs, latest, ["db"], salt_by=["backup_set_id"])
+        .groupBy(*LINEAGE)
+        .agg(F.min("first_lsn").alias("begins"), F.max(seed).alias("seed"))
+    )
+    seeds = lineages.groupBy("db").agg(F.max("seed").alias("last_seed"))
+    late = lookup(lineages, no_larger_than(bases, seeds), ["db"]).where(
+        F.isnull("last_seed") | (F.col("begins") > F.col("last_seed"))
+    )
+    late = no_larger_than(lineages, late.select(*LINEAGE))
+    return lookup(logs, late, LINEAGE, "left_anti", ["backup_set_id"]).select(*logs.columns)
+
+
 def log_chain(logs: DataFrame, seeds: DataFrame, one_seed: bool = False) -> DataFrame:
     """For each `db` and `seed_lsn`, every log that can be reached from it, with its `log_level`.
 

@@ -10,7 +10,8 @@ from backtrail.functions.paths import Rewrites
 from backtrail.operators import feed, requests
 from backtrail.operators.catalog import Catalog
 from backtrail.operators.scripts import PLAN_MODES, SCRIPT_MODES
-from backtrail.sources.scratch import no_larger_than, stage
+from backtrail.scaling.joins import lookup
+from backtrail.sources.scratch import measure, stage
 from backtrail.sources.store import Commit, Store
 from backtrail.sources.upsert import Upsert
 from backtrail.streaming.sink import commit_each_batch
@@ -18,6 +19,7 @@ from backtrail.streaming.sink import commit_each_batch
 LATEST_CHANGES = "latest_changes"
 QUARANTINE = "quarantine"
 ANSWERED = "answered_calls"
+RESTORE_POINTS = "restore_points"
 PLANNED_FULLS = "planned_fulls"
 PLANS = "plans"
 SCRIPTS = "scripts"
@@ -44,22 +46,30 @@ def answer_calls(
 ) -> DataStreamWriter:
     """Append the plan and the script of each call the first time that it is delivered.
 
-    A full is planned when a call first leads to it, and its plan is kept in `planned_fulls`. So
-    the catalog must not change during the life of a store.
+    The catalog's `restore_points` are found once and kept, unless it is stored by database. A full
+    is planned when a call first leads to it, and its plan is kept in `planned_fulls`. So the
+    catalog must not change during the life of a store.
     """
 
+    def points_for(asked: DataFrame, commit: Commit) -> DataFrame:
+        if catalog.sharded is not None:
+            return requests.restore_points(catalog.named(asked))
+        if RESTORE_POINTS not in commit:
+            commit.put(RESTORE_POINTS, requests.restore_points(catalog))
+        return lookup(commit.read(RESTORE_POINTS), asked, ["db"], "left_semi")
+
     def update(batch: DataFrame, commit: Commit) -> None:
         fresh = Upsert(commit, batch, ["request_id"]).insert_new(ANSWERED, batch.distinct())
         has_output = F.col("output_mode").isin(*PLAN_MODES, *SCRIPT_MODES)
         asked = stage(requests.distinct_calls(fresh).where(has_output))
-        points = stage(requests.restore_points(catalog.named(asked)))
+        points = stage(points_for(asked, commit))
         calls = stage(requests.choose_fulls(asked, points))
 
         fulls = Upsert(commit, calls, ["full_set_id"])
         new = fulls.unknown(PLANNED_FULLS, calls.select("full_set_id").dropna().distinct())
-        if PLANNED_FULLS not in commit or not new.isEmpty():
-            planned = requests.plans_per_full(catalog, points, no_larger_than(calls, new))
-            fulls.append(PLANNED_FULLS, planned)
+        new, count = measure(new)
+        if count or PLANNED_FULLS not in commit:
+            fulls.append(PLANNED_FULLS, requests.plans_per_full(catalog, points, new))
         plans = stage(fulls.read(PLANNED_FULLS))
         commit.append(PLANS, requests.plans_for_calls(calls, plans))
         commit.append(SCRIPTS, requests.scripts_for_calls(calls, plans, rewrites()))

@@ -1,5 +1,6 @@
 """What the streaming jobs show between batches, and how they come back from a failure."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from backtrail.functions.times import DAY_SECONDS
+from backtrail.operators import chain, requests
 from backtrail.plans import streams
 from backtrail.settings import BUCKET_ROWS_KEY
 from backtrail.sources.store import Store
@@ -65,6 +67,39 @@ def test_a_full_is_planned_once_and_only_when_a_call_asks(spark, deliver, tmp_pa
     assert rows_of(Store(spark, out_dir).read("planned_fulls"), "full_set_id") == [(2,)]
 
 
+def test_restore_points_are_found_once_for_all_batches(deliver, tmp_path, monkeypatch):
+    searches, search = [], requests.restore_points
+
+    def record(catalog):
+        searches.append(catalog)
+        return search(catalog)
+
+    monkeypatch.setattr(requests, "restore_points", record)
+    write_tables(tmp_path / "in", **catalog_rows({"a": "D1(1,2)", "b": "D1(100,110) L2(90,150)"}))
+    for number, name in enumerate("ab"):
+        calls = [{"request_id": number, "database_name": name, "output_mode": 3}]
+        answers = deliver(streams.stream_restore_requests, "restore_requests", calls)
+    assert rows_of(answers, "request_id", "plan_rows", "statements") == [(0, 1, 2), (1, 2, 3)]
+    assert len(searches) == 1
+
+
+def test_a_call_for_an_old_full_skips_later_lineages(cramped, deliver, tmp_path, monkeypatch):
+    searched, search = [], chain.log_chain
+
+    def record(logs, *arguments):
+        searched.extend(rows_of(logs, "backup_set_id"))
+        return search(logs, *arguments)
+
+    monkeypatch.setattr(chain, "log_chain", record)
+    early = "D1(100,110) L2(90,150) L3(150,200,b=160) L4(200,300,b=160) L5(150,170,b=null)"
+    later = " ".join(f"L{n}({n + 293},{n + 294},b=290,day=7)" for n in range(7, 90))
+    write_tables(tmp_path / "in", **catalog_rows({"db": f"{early} D6(290,295) {later}"}))
+    calls = [{"request_id": 1, "database_name": "db", "max_full_date": date(2024, 1, 1)}]
+    answers = deliver(streams.stream_restore_requests, "restore_requests", calls, session=cramped)
+    assert rows_of(answers, "plan_rows") == [(5,)]
+    assert searched == [(2,), (3,), (4,), (5,)]
+
+
 def test_retention_follows_the_clock_and_counts_what_it_drops(spark, deliver, out_dir):
     job, table = streams.stream_counter_retention, "counter_samples"
     live = deliver(job, table, [reading(1, 1), reading(2, 5), reading(3, None)])
