restore_plan_refresh: stop rereading the backup history

Symptom: A refresh scanned backup_sets eight times and its merged copy six times, stored the first plan twice and numbered the new one twice.
Evidence: On 1.0 million backups it read 24,885,570 rows in 71 scans and 104 stages; the Bloom keys, the busy-set sample, the media id range and each kind of changed id took a pass of their own.
Fix: Steps share their passes: fulls and differentials are staged once, the id range is observed while staging, one scan finds the affected databases, a large feed finds its updates through a Bloom filter, only what chains read is staged, and each plan is numbered and stored once.
Effect: at 1 GB of input CPU 2023 -> 1712 s, shuffle 2.62 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 6.40 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 509 -> 509 MB; at 6 GB of input CPU 6908 -> 4700 s, shuffle 46.80 -> 41.35 GB, spill 0.12 -> 0.02 GB, read 39.01 -> 36.09 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1883 -> 1652 s, shuffle 3.00 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 6.95 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -22,7 +22,7 @@ from backtrail.scaling.bloom import bloom_thinned
 from backtrail.scaling.joins import HotIds, lookup
 from backtrail.settings import task_rows
 from backtrail.sources.catalog_layout import DB_KEY, in_shards_of, is_sharded
-from backtrail.sources.scratch import measure, no_larger_than, stage
+from backtrail.sources.scratch import measure_with_range, no_larger_than, stage, value_range
 from backtrail.sources.tables import conform, read_any_table
 
 Databases = Sequence[str] | DataFrame | None
@@ -143,7 +143,7 @@ class Catalog:
         """
         if looks_small(self.backups) and looks_small(self.media):
             return self
-        (backups, count), thinned = measure(self.backups), None
+        (backups, count), thinned = measure_with_range(self.backups, "media_set_id"), None
         if count <= min(_FEW_KEYS, task_rows(backups.sparkSession)):
             sets = [row.media_set_id for row in backups.select("media_set_id").collect()]
             thinned = self.media.where(F.col("media_set_id").isin(list(set(sets))))
@@ -179,16 +179,22 @@ class Catalog:
         usable = F.coalesce(_is_regular(), F.lit(False)) & self.has_kept_file()
         return self.backups.withColumn("usable", usable)
 
-    def usable(self, *letters: str) -> DataFrame:
+    def usable(self, *letters: str, columns: Sequence[str] = ()) -> DataFrame:
         """The regular backups that have a file, each once; optionally of some types only.
 
         Most media hold logs. If none are asked for, a Bloom filter keeps theirs out of the shuffle.
+        Given the wanted `columns`, media set and family range among them, those are staged first,
+        so that the filter, the search for busy sets and the join share one scan of the history.
         """
         backups = filter_backup_type(self.regular, *letters) if letters else self.regular
+        backups = backups.select(*columns) if columns else backups
         if letters and LOG not in letters and not self.all_usable and self.shuffles_media:
-            thinned = bloom_thinned(self.kept_media, backups.select("media_set_id"), "media_set_id")
-            if thinned is not None:
-                return backups.where(self.has_file(thinned))
+            catalog, sets = self, backups.select("media_set_id")
+            if columns:
+                backups = sets = stage(backups)
+                catalog = self.with_backups(backups)
+            thinned = bloom_thinned(self.kept_media, sets, "media_set_id")
+            return backups.where(catalog.has_file(self.kept_media if thinned is None else thinned))
         return backups.where(self.has_kept_file())
 
     def usable_by_exclusion(self) -> DataFrame:
@@ -251,7 +257,7 @@ class Catalog:
         return HotIds.of(self.backups, "media_set_id")
 
     def _spanned_media(self, backups: DataFrame) -> DataFrame:
-        lowest, highest = backups.agg(F.min("media_set_id"), F.max("media_set_id")).first()
+        lowest, highest = value_range(backups, "media_set_id")
         return self.media.where(F.col("media_set_id").between(F.lit(lowest), F.lit(highest)))
 
     def _has_busy_bucket(self, media: DataFrame) -> bool:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from backtrail.functions.labels import DIFFERENTIAL, FULL, LOG
 from backtrail.operators.bases import (
     BACKUP_COLUMNS,
+    CHAIN_INPUT_COLUMNS,
     first_log,
     first_log_per_base,
     latest_full_and_diff,
@@ -81,10 +82,15 @@ class Chains:
         return split_oversized(self.logs, ["db"])[1] is None
 
 
+def chain_inputs(catalog: Catalog) -> Catalog:
+    """A catalog without the backups and columns that no chain reads, for staging less of it."""
+    return catalog.with_backups(catalog.regular.select(*CHAIN_INPUT_COLUMNS))
+
+
 def current_bases(catalog: Catalog, max_full_date: date | None = None) -> DataFrame:
     """Per `db`, its latest `full` started by the given day, its `diff` and the `base_lsn`."""
-    pairs = latest_full_and_diff(catalog.usable(FULL, DIFFERENTIAL), max_full_date)
-    return undivided(stage(restore_base_lsn(pairs)))
+    usable = catalog.usable(FULL, DIFFERENTIAL, columns=CHAIN_INPUT_COLUMNS)
+    return undivided(stage(restore_base_lsn(latest_full_and_diff(usable, max_full_date))))
 
 
 def current_chains(catalog: Catalog, max_full_date: date | None = None) -> Chains:

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from backtrail.functions.names import fold
 from backtrail.operators.catalog import FILE_KEY
 from backtrail.operators.storage import MEDIA_KEY
+from backtrail.scaling.blocks import broadcast_if_small
+from backtrail.scaling.bloom import bloom_thinned
 from backtrail.scaling.joins import lookup
+from backtrail.settings import task_rows
 from backtrail.sources.schemas import LSN
 from backtrail.sources.scratch import measure, no_larger_than, stage
 
@@ -147,12 +150,16 @@ def latest_per_backup(changes: DataFrame) -> DataFrame:
 def merge_backups(backup_sets: DataFrame, changes: DataFrame) -> DataFrame:
     """`backup_sets` after the last accepted change to each backup, with each row's `origin`.
 
-    The table is only filtered against the changes, so a small feed never shuffles it.
+    The table is only filtered against the changes, so a small feed never shuffles it. A large one
+    shuffles it once: a Bloom filter finds the rows to update, and their join ignores any others.
     """
-    latest, _ = measure(no_larger_than(changes, latest_per_backup(accepted_changes(changes))))
+    latest, count = measure(no_larger_than(changes, latest_per_backup(accepted_changes(changes))))
     key, sent = ["backup_set_id"], ["media_set_id", *BACKUP_FIELDS]
     kept = lookup(backup_sets, latest, key, "left_anti").withColumn("origin", F.lit("kept"))
-    known = lookup(backup_sets.drop(*sent), latest, key, "left_semi")
+    unsent, is_large = backup_sets.drop(*sent), count > task_rows(changes.sparkSession)
+    known = bloom_thinned(unsent, latest, "backup_set_id") if is_large else None
+    if known is None:
+        known = lookup(unsent, latest, key, "left_semi")
     upserted = (
         latest.where(F.col("status") == UPSERT)
         .select(*key, *sent)
@@ -176,13 +183,22 @@ def merge_media(backup_media: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def affected_databases(backup_sets: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every `db` that a change names, takes a backup from, or shares a media set with."""
-    accepted, _ = measure(accepted_changes(changes))
+    """Every `db` that a change names, takes a backup from, or shares a media set with.
+
+    One scan of the history meets both kinds of id. Only a media set can be a hot key.
+    """
+    accepted = accepted_changes(measure(changes)[0])
+    media_sets, backups = (
+        no_larger_than(accepted, accepted.select(key).distinct().withColumn(mark, F.lit(True)))
+        for key, mark in (("media_set_id", "shares_media"), ("backup_set_id", "is_changed"))
+    )
     owners = backup_sets.select("backup_set_id", "media_set_id", "database_name")
-    names = accepted.select("database_name")
-    for key in ("backup_set_id", "media_set_id"):
-        keys = no_larger_than(accepted, accepted.select(key).distinct())
-        names = names.union(lookup(owners, keys, [key], "left_semi").select("database_name"))
+    touched = (
+        lookup(owners, media_sets, ["media_set_id"], "left")
+        .join(broadcast_if_small(backups), "backup_set_id", "left")
+        .where("shares_media OR is_changed")
+    )
+    names = accepted.select("database_name").union(touched.select("database_name"))
     return names.select(fold("database_name").alias("db")).dropna().distinct()
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from backtrail.operators import feed
 from backtrail.operators.catalog import Catalog
+from backtrail.operators.chain import chain_inputs
 from backtrail.operators.plan import as_plan, chain_files
-from backtrail.sources.scratch import stage
+from backtrail.sources.scratch import measure, stage
 from backtrail.sources.store import job_output
 from backtrail.sources.tables import lsns_as_text, read_table
 from backtrail.sources.upsert import Upsert, resize_buckets
@@ -69,19 +70,20 @@ def restore_plan_refresh(
         if "current_plan" not in store:
             with store.commit() as commit:
                 old_plans = _plan_by_file(Catalog.of(backup_sets, media))
+                old_plans, rows = measure(old_plans)
+                resize_buckets(commit, arriving=rows)
                 Upsert(commit, old_plans, ["db"]).append("current_plan", old_plans)
-                resize_buckets(commit)
         changes = _decoded_feed(spark, data_dir)
         affected = stage(feed.affected_databases(backup_sets, changes))
         merged = Catalog.of(
             feed.merge_backups(backup_sets, changes), feed.merge_media(media, changes)
         )
-        new_plans = _plan_by_file(merged.only(affected))
+        new_plans = _plan_by_file(chain_inputs(merged).only(affected))
         with store.commit() as commit:
             databases = Upsert(commit, affected, ["db"])
             stored = databases.read("current_plan")
-            commit.put("differences", feed.plan_differences(stored, new_plans))
             databases.replace("current_plan", new_plans)
+            commit.put("differences", feed.plan_differences(stored, databases.read("current_plan")))
             resize_buckets(commit)
         store.remove_superseded()
         return store.read("differences")

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def write_tallied(
     return list(frame.sparkSession.read.schema(frame.schema).parquet(path).agg(*counts).first())
 
 
+def reported(observation: Observation) -> dict[str, Any] | None:
+    """What was observed during a write that has ended, or None if the event was dropped."""
+    return observation.get if _arrives(observation) else None
+
+
 def _arrives(observation: Observation) -> bool:
     """`Observation.get` has no timeout, so its future is watched."""
     future, deadline = observation._jo.future(), time.monotonic() + _PATIENCE_SECONDS

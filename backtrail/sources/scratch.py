@@ -13,12 +13,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from backtrail.settings import task_rows
-from backtrail.sources.counted import write_tallied
+from backtrail.sources.counted import reported, write_tallied
 from backtrail.sources.folders import Folder
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -26,6 +28,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 _Tables = list[tuple[Folder, str]]
 
 _row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_ranges: WeakKeyDictionary[DataFrame, dict[str, tuple[Any, Any]]] = WeakKeyDictionary()
 _locations: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
 _unscoped: _Tables = []
 _staged: ContextVar[_Tables] = ContextVar("staged", default=_unscoped)
@@ -96,6 +99,23 @@ def measure(frame: DataFrame) -> tuple[DataFrame, int]:
     return frame, _row_bounds[frame]
 
 
+def measure_with_range(frame: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """`measure`; if that stages the frame, the write also finds the `value_range` of a column."""
+    if frame in _row_bounds:
+        return measure(frame)
+    ends = Observation()
+    watched = frame.observe(ends, F.min(column).alias("lowest"), F.max(column).alias("highest"))
+    staged, rows = measure(watched)
+    if seen := reported(ends):
+        _ranges[staged] = {column: (seen["lowest"], seen["highest"])}
+    return staged, rows
+
+
+def value_range(frame: DataFrame, column: str) -> tuple[Any, Any]:
+    """The lowest and the highest value of a column. The frame is read unless they are known."""
+    return _ranges.get(frame, {}).get(column) or frame.agg(F.min(column), F.max(column)).first()
+
+
 def of_known_size(frame: DataFrame, rows: int) -> DataFrame:
     """Return `frame`, a stored table whose rows were counted, so that it is not staged again."""
     _row_bounds[frame] = rows

@@ -21,6 +21,11 @@ def shuffled_inputs(plan: str) -> Iterator[str]:
             yield "\n".join(text for _, text in below)
 
 
+def scans_of(table: str, *plans: str) -> int:
+    """How often some plans scan the files of a table."""
+    return len(re.findall(rf"FileScan[^\n]*/{table}[./]", "\n".join(plans)))
+
+
 def scan_metrics(frame: DataFrame, *names: str) -> tuple[int, ...]:
     """Run a frame that has one scan and no shuffle, and report on that scan."""
     frame.collect()

@@ -6,12 +6,14 @@ import pytest
 
 from backtrail.operators import feed
 from backtrail.plans.changes import restore_plan_refresh
+from backtrail.settings import BUCKET_ROWS_KEY, TASK_ROWS_KEY
 from backtrail.sources.scratch import stage
 from backtrail.sources.store import Store
 from backtrail.sources.tables import read_table
 from tests.compare import rows_of
 from tests.fleet import write_tables
 from tests.histories import catalog_rows, numbers
+from tests.physical import physical_plan, scans_of
 
 MINIMAL = {"database_name": "Sales ", "first_family_number": 1, "last_family_number": 1}
 FILE = {"family_sequence_number": 1, "mirror": 0}
@@ -110,3 +112,62 @@ def test_a_refresh_stores_the_new_plans_and_a_rerun_keeps_them(spark, tmp_path,
         assert rows_of(differences, "backup_set_id", "difference") == expected
         stored = Store(spark, out_dir).read("current_plan").collect()
         assert [numbers(stored, db, "bak_id") for db in ("shrinks", "stays")] == [[1], [1]]
+
+
+@pytest.fixture(params=[200_000, 16], ids=["small feed", "large feed"])
+def odd_inputs(request, unhinted, tmp_path):
+    """A history with null and repeated ids, and changes that hit it by backup or by media set."""
+    unhinted.conf.set(TASK_ROWS_KEY, request.param)
+    columns = ("backup_set_id", "media_set_id", "database_name", "backup_size")
+    stored = [
+        (1, 1, "Moved", 10),
+        (1, 2, "same_id", 20),
+        (2, None, "deleted", 30),
+        (None, 9, "sharer", 40),
+        (None, None, "no_ids", 50),
+        (3, 9, None, 60),
+        (9, 3, "bystander", 70),
+    ]
+    sent = [("upsert", 1, 9), ("delete", 2, None), ("upsert", None, None), ("purge", 9, 3)]
+    sent += [("delete", unknown, unknown) for unknown in range(100, 120)]
+    messages = [
+        dict(change_id=number, op=op, backup_set_id=backup, media_set_id=media, payload=payload())
+        for number, (op, backup, media) in enumerate(sent)
+    ]
+    history = [dict(zip(columns, row)) for row in stored]
+    data_dir = write_tables(tmp_path, backup_sets=history, catalog_feed=messages * 2)
+    changes = stage(feed.decode_changes(read_table(unhinted, data_dir, "catalog_feed")))
+    return read_table(unhinted, data_dir, "backup_sets"), changes
+
+
+def test_affected_databases_are_found_in_one_scan(odd_inputs):
+    affected = feed.affected_databases(*odd_inputs)
+    assert rows_of(affected) == [("deleted",), ("moved",), ("sales",), ("same_id",), ("sharer",)]
+    assert scans_of("backup_sets", physical_plan(affected)) == 1
+
+
+def test_a_merge_samples_the_history_at_most_once(odd_inputs, written):
+    assert rows_of(feed.merge_backups(*odd_inputs), "backup_size", "database_name", "origin") == [
+        (None, "Sales ", "inserted"),
+        (10, "Sales ", "updated"),
+        (20, "Sales ", "updated"),
+        (40, "sharer", "kept"),
+        (50, "no_ids", "kept"),
+        (60, None, "kept"),
+        (70, "bystander", "kept"),
+    ]
+    assert scans_of("backup_sets", *written) <= 1
+
+
+def test_a_refresh_numbers_and_stores_each_plan_once(spark, tmp_path, out_dir, written):
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS_KEY, 4)
+    rows = catalog_rows({f"db{n}": "D1(100,110) L2(90,150)" for n in range(10)})
+    delete = {"change_id": 1, "op": "delete", "backup_set_id": 2, "media_set_id": 2}
+    data_dir = write_tables(tmp_path / "in", **rows, catalog_feed=[delete])
+    differences = restore_plan_refresh(session, data_dir, out_dir)
+    assert rows_of(differences, "backup_set_id", "difference") == [(2, "removed")]
+    store = Store(session, out_dir)
+    assert store.read("current_plan").count() == 19 and len(store.parts("current_plan")) > 1
+    assert sum("REBALANCE" in plan for plan in written) == 2
+    assert sum("Window" in plan and "bak_id" in plan for plan in written) == 2

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from backtrail.operators.catalog import Catalog
-from backtrail.operators.chain import Chains, current_chains
+from backtrail.operators.chain import Chains, current_bases, current_chains
 from backtrail.operators.purge import find_id_range
 from backtrail.operators.scripts import SCRIPT, restore_outputs
 from backtrail.plans import purge_planning, purges, restore
@@ -15,10 +15,10 @@ from backtrail.plans.defaults import SNAPSHOT_TIME
 from backtrail.scaling.blocks import undivided
 from backtrail.scaling.joins import lookup
 from backtrail.sources.footers import row_count
-from backtrail.sources.scratch import stage
+from backtrail.sources.scratch import measure_with_range, stage, value_range
 from backtrail.sources.tables import read_any_table
 from tests.compare import rows_of
-from tests.physical import jobs_run, physical_plan
+from tests.physical import jobs_run, physical_plan, scans_of
 
 
 def test_choosing_the_bases_needs_no_window_and_thins_out_logs_early(unhinted, fleet_dir, written):
@@ -31,6 +31,22 @@ def test_choosing_the_bases_needs_no_window_and_thins_out_logs_early(unhinted, f
     ]
 
 
+def test_choosing_the_bases_scans_a_large_history_once(spark, unhinted, fleet_dir, written):
+    expected = rows_of(current_bases(Catalog.read(spark, fleet_dir)))
+    written.clear()
+    unhinted.conf.set("spark.backtrail.taskRows", 16)
+    assert rows_of(current_bases(Catalog.read(unhinted, fleet_dir))) == expected
+    assert scans_of("backup_sets", *written) == 1
+
+
+@pytest.mark.parametrize(("rows", "ends"), [(0, (None, None)), (1, (None, None)), (9, (1, 8))])
+def test_a_range_found_while_staging_takes_no_job(spark, rows, ends):
+    ids = spark.range(rows).selectExpr("nullif(id, 0) AS id")
+    staged, count = measure_with_range(ids, "id")
+    assert count == rows and value_range(staged, "id") == value_range(ids, "id") == ends
+    assert jobs_run(spark, lambda: value_range(staged, "id")) == 0
+
+
 def test_a_table_of_calls_stages_few_tables(unhinted, fleet_dir, written):
     restore.requested_restore_plans(unhinted, fleet_dir)
     *staged, _ = written
