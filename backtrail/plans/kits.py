@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backtrail.operators import feed, scripts
 from backtrail.operators.branches import single_branch
 from backtrail.operators.catalog import Catalog, scan_backup_sets
-from backtrail.operators.chain import current_chains
+from backtrail.operators.chain import chain_inputs, current_chains
 from backtrail.operators.inventory import spellings
 from backtrail.operators.plan import plan_of_steps
 from backtrail.operators.relocation import relocate
@@ -43,13 +43,24 @@ def recovery_kit(
         names, changes = stage(spellings(spark, asked)), stage(feed.decode_changes(messages))
         backups = scan_backup_sets(feed.merge_backups(backup_sets, changes))
         merged = Catalog(backups, feed.merge_media(media, changes))
-        catalog = verified_catalog(merged.only(names), scan, trusted=F.isnotnull("change_id"))
-
-        steps = single_branch(current_chains(catalog)).select("backup_set_id", "step_no")
-        files = catalog.files(catalog.backups.join(steps, "backup_set_id"))
+        named = chain_inputs(merged).only(names)
+        files = _branch_files(verified_catalog(named, scan, trusted=F.isnotnull("change_id")))
         moved = relocate(files, "physical_device_name", read_rewrites(spark, data_dir))
         files = undivided(stage(moved))
         commit.put("quarantine", feed.rejected_changes(changes))
         commit.put("plan", plan_of_steps(files))
         commit.put("unplanned", lookup(names, files, ["db"], "left_anti").select("database_name"))
         return put_script(commit, scripts.striped_script_by_name(files, names), "database_name")
+
+
+def _branch_files(verified: Catalog) -> DataFrame:
+    """The files of each database's one branch, with the `step_no` of their backup.
+
+    Verified backups are all usable, so the branches are chosen without the media. Only the chosen
+    backups then meet those, and only they are searched for busy media sets.
+    """
+    chains = current_chains(Catalog(verified.backups, verified.media.limit(0), all_usable=True))
+    steps = single_branch(chains).select("backup_set_id", "step_no")
+    needed = ("db", "backup_type", "media_set_id", "first_family_number", "last_family_number")
+    chosen = stage(verified.backups.join(steps, "backup_set_id").select(*steps.columns, *needed))
+    return verified.with_backups(chosen).files(chosen)
