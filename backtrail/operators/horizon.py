@@ -15,7 +15,7 @@ from backtrail.functions.labels import DIFFERENTIAL, FULL, LOG
 from backtrail.operators.bases import latest_full_and_diff, restore_base_lsn
 from backtrail.operators.catalog import filter_backup_type
 from backtrail.scaling.joins import lookup
-from backtrail.sources.scratch import measure, view_of
+from backtrail.sources.scratch import measure, stage, stage_with_parts, view_of
 
 
 def live_backups(usable: DataFrame, bases: DataFrame) -> DataFrame:
@@ -23,9 +23,8 @@ def live_backups(usable: DataFrame, bases: DataFrame) -> DataFrame:
 
     A database without a base has none, and one whose horizon is null has only its full.
     """
-    is_live = (F.col("backup_set_id") == F.col("full_set_id")) | (_reach() >= F.col("horizon"))
     marked = lookup(usable, _horizons(bases), ["db"], salt_by=["backup_set_id"])
-    return marked.where(is_live).drop("full_set_id")
+    return marked.where(_is_live()).drop("full_set_id")
 
 
 def with_arrivals(
@@ -35,18 +34,21 @@ def with_arrivals(
 
     `history_of` gives all the earlier usable backups for a frame of `db`. It is only asked for the
     databases that get their first horizon or a lower one, and not called if there are none.
+    The result is read several times, so what it needs of the arrivals and the history is staged.
     """
     known = live.unionByName(arrived, allowMissingColumns=True)
     bases = restore_base_lsn(latest_full_and_diff(filter_backup_type(known, FULL, DIFFERENTIAL)))
     before = live.groupBy("db").agg(F.min("horizon").alias("kept_from"))
-    horizons = _horizons(bases).join(before, "db", "left")
-    rewound, count = measure(horizons.where(_not_kept(F.col("horizon"))))
-    backups = known.select(*arrived.columns)
-    if not count:
-        return backups
-    # A differential found here can lower the horizon once more, so all that was not kept is taken.
-    earlier = lookup(history_of(rewound), rewound, ["db"], salt_by=["backup_set_id"])
-    return backups.union(earlier.where(_not_kept(_reach())).select(*arrived.columns))
+    is_rewound = _not_kept(F.col("horizon"))
+    horizons, rewound = stage_with_parts(_horizons(bases).join(before, "db", "left"), is_rewound)
+    # A differential in the history can lower a horizon once more, so a rewound database takes all
+    # its arrivals, and all that was not kept.
+    marked = lookup(arrived, horizons, ["db"], salt_by=["backup_set_id"])
+    added = marked.where(_is_live() | is_rewound).select(*arrived.columns)
+    if measure(rewound)[1]:
+        earlier = lookup(history_of(rewound), rewound, ["db"], salt_by=["backup_set_id"])
+        added = added.union(earlier.where(_not_kept(_reach())).select(*arrived.columns))
+    return live.select(*arrived.columns).union(stage(added))
 
 
 def _horizons(bases: DataFrame) -> DataFrame:
@@ -64,5 +66,9 @@ def _reach() -> Column:
     return F.when(kind == LOG, F.col("last_lsn")).when(kind == DIFFERENTIAL, pointer)
 
 
+def _is_live() -> Column:
+    return (F.col("backup_set_id") == F.col("full_set_id")) | (_reach() >= F.col("horizon"))
+
+
 def _not_kept(lsn: Column) -> Column:
     return lsn.isNotNull() & (F.isnull("kept_from") | (lsn < F.col("kept_from")))

@@ -17,6 +17,7 @@ from backtrail.operators.horizon import live_backups, with_arrivals
 from backtrail.operators.log_health import covered_stretches, gaps_between
 from backtrail.operators.plan import as_plan
 from backtrail.operators.tail import filter_empty_logs
+from backtrail.scaling.blocks import undivided
 from backtrail.sources.scratch import measure, stage, view_of
 from backtrail.sources.store import Commit, Store
 from backtrail.sources.upsert import Upsert, resize_buckets
@@ -91,10 +92,13 @@ def maintain_plans(backup_sets: DataFrame, store: Store, media: DataFrame) -> Da
             raise ValueError(f"this store has no {LIVE_BACKUPS}; replay the stream into a new one")
         resize_buckets(commit, arriving=measure(batch)[1])
         usable = arriving.with_backups(batch).usable_by_exclusion()
-        backups = arrived = Upsert(commit, batch, ["db"]).keep(USABLE_BACKUPS, usable)
-        databases = Upsert(commit, arrived, ["db"])
+        arrived = Upsert(commit, batch, ["db"]).keep(USABLE_BACKUPS, usable)
         if LIVE_BACKUPS in commit:
+            # Every read of a stored table asks which databases are touched.
+            databases = Upsert(commit, undivided(stage(arrived.select("db").distinct())), ["db"])
             backups = with_arrivals(databases.read(LIVE_BACKUPS), arrived, history_of)
+        else:
+            databases, backups = Upsert(commit, arrived, ["db"]), arrived
         chains = current_chains(Catalog(backups, media, all_usable=True))
         databases.replace(LIVE_BACKUPS, live_backups(backups, chains.bases))
         databases.replace(PLAN, as_plan(chains.files, are_short=chains.are_short))

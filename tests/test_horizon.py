@@ -16,6 +16,7 @@ from backtrail.streaming.backups import LIVE_BACKUPS, USABLE_BACKUPS
 from tests.compare import assert_matches_sql
 from tests.fleet import arrow_table, write_tables
 from tests.histories import IDS_PER_DATABASE, catalog_rows, numbers
+from tests.physical import scans_of
 
 
 @pytest.fixture
@@ -92,6 +93,33 @@ def test_the_history_is_read_only_for_chains_that_move_back(replay, reread):
     assert [numbers(plan, "late_full", "bak_id") for plan in plans] == [[], [], [8, 1, 5]]
 
 
+def test_a_batch_scans_its_arrivals_three_times_and_the_history_once(unhinted, replay, written):
+    tables = catalog_rows({"late_full": "L1(90,150) L2(150,200) D3(100,110)"})
+    *logs, full = tables["backup_sets"]
+    plans = replay(tables["backup_media"], [logs, [full]], unhinted)
+    next(plans)
+    written.clear()
+    assert numbers(next(plans).collect(), "late_full", "bak_id") == [3, 1, 2]
+    assert scans_of(USABLE_BACKUPS, *written) == 3 + 1
+
+
+def test_arrivals_with_nulls_repeated_ids_or_lsns_below_the_horizon(replay):
+    tables = catalog_rows(
+        {
+            "twice": "D1(100,110) L5(90,150) L6(10,20)",
+            "nulls": "D1(100,110) L2(90,150) D5(null,null) L6(null,null) D7(300,310)",
+            "lowered": "I1(5,8) L5(6,9) D6(100,110)",
+        }
+    )
+    by_id = {row["backup_set_id"]: row for row in tables["backup_sets"]}
+    by_id[IDS_PER_DATABASE + 7]["database_name"] = None
+    early = [row for set_id, row in by_id.items() if set_id % IDS_PER_DATABASE < 5]
+    late = [row for row in by_id.values() if row not in early]
+    *_, plan = replay(tables["backup_media"], [early, [*late, by_id[5]], []])
+    found = {db: numbers(plan.collect(), db, "bak_id") for db in ("twice", "nulls", "lowered")}
+    assert found == {"twice": [1, 5], "nulls": [5], "lowered": [6, 1, 5]}
+
+
 def test_a_superseded_backup_is_written_only_twice(spark, replay, tmp_path, monkeypatch):
     stored, write = [], DataFrameWriter.parquet
 
